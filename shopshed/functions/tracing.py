@@ -1,0 +1,101 @@
+"""Tracing the outline of a set of grid cells. This is the one step that runs as Python, once per outline."""
+
+from __future__ import annotations
+
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
+from pyspark import cloudpickle
+
+Corner = tuple[int, int]
+Ring = list[Corner]
+# A row, its first filled column, and the column after the last. Runs in one row do not touch.
+Run = tuple[int, int, int]
+
+# Ship these functions with the job, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def runs_to_wkt(runs: Iterable[Run], cell_degrees: float, offset_degrees: float) -> str:
+    """The multipolygon that the runs fill, as well-known text."""
+
+    def degrees(index: int, limit: float) -> str:
+        return f"{max(-limit, min(limit, index * cell_degrees + offset_degrees)):.6f}"
+
+    def listed(parts: Iterable[str]) -> str:
+        return f"({', '.join(parts)})"
+
+    def ring_text(ring: Ring) -> str:
+        return listed(f"{degrees(x, 180)} {degrees(y, 90)}" for x, y in ring)
+
+    return "MULTIPOLYGON" + listed(listed(map(ring_text, rings)) for rings in trace_polygons(runs))
+
+
+def trace_polygons(runs: Iterable[Run]) -> list[list[Ring]]:
+    """The polygons that the runs fill: each an anticlockwise shell followed by its clockwise holes."""
+    rings = sorted((_area(ring), ring) for ring in map(_corners_only, _walk(_boundary(runs))))
+    smallest_first = [[ring] for area, ring in rings if area > 0]
+    for area, hole in rings:
+        if area < 0:
+            next(polygon for polygon in smallest_first if _surrounds(polygon[0], min(hole))).append(hole)
+    return smallest_first
+
+
+def _boundary(runs: Iterable[Run]) -> dict[Corner, list[Corner]]:
+    """The directed sides that have filled cells on their left, by starting corner."""
+    sides = defaultdict(list)
+    steps: dict[int, dict[int, int]] = defaultdict(lambda: defaultdict(int))
+    for y, west, east in runs:
+        sides[west, y + 1].append((west, y))
+        sides[east, y].append((east, y + 1))
+        for line, sign in ((y, 1), (y + 1, -1)):
+            steps[line][west] += sign
+            steps[line][east] -= sign
+    for y, changes in steps.items():
+        above_minus_below = 0
+        for west, east in pairwise(sorted(changes)):
+            above_minus_below += changes[west]
+            if above_minus_below > 0:
+                sides[west, y].append((east, y))
+            elif above_minus_below < 0:
+                sides[east, y].append((west, y))
+    return sides
+
+
+def _walk(sides: dict[Corner, list[Corner]]) -> Iterator[Ring]:
+    """Use up the sides in simple rings, turning left wherever two cells meet only at a corner."""
+    for start in sorted(sides):
+        path, place = [start], {start: 0}
+        behind = start
+        while onward := sides[here := path[-1]]:
+            ahead = max((_turn(behind, here, corner), corner) for corner in onward)[1]
+            onward.remove(ahead)
+            if ahead in place:
+                ring = path[place[ahead] :]
+                del path[place[ahead] :]
+                for corner in ring:
+                    del place[corner]
+                yield ring
+            behind, place[ahead] = here, len(path)
+            path.append(ahead)
+
+
+def _turn(a: Corner, b: Corner, c: Corner) -> int:
+    return (b[0] - a[0]) * (c[1] - b[1]) - (b[1] - a[1]) * (c[0] - b[0])
+
+
+def _corners_only(ring: Ring) -> Ring:
+    """The ring, closed, without the points at which it goes straight on."""
+    corners = [b for a, b, c in zip(ring[-1:] + ring[:-1], ring, ring[1:] + ring[:1]) if _turn(a, b, c)]
+    return corners + corners[:1]
+
+
+def _area(ring: Ring) -> int:
+    return sum(a[0] * (b[1] - a[1]) for a, b in pairwise(ring))
+
+
+def _surrounds(ring: Ring, cell: Corner) -> bool:
+    x, y = cell
+    return sum(a[0] > x and (a[1] > y) != (b[1] > y) for a, b in pairwise(ring)) % 2 == 1
