@@ -31,6 +31,11 @@ def to_number(cell: ColumnOrName) -> Column:
     return F.when(cell.rlike(rf"\A *{DECIMAL_PATTERN} *\z"), finite(cell.try_cast("double")))
 
 
+def money_text(amount: ColumnOrName) -> Column:
+    """An amount written with 2 decimals. Only one too large for that is left in scientific notation."""
+    return F.coalesce(column(amount).try_cast("decimal(38, 2)").cast("string"), column(amount).cast("string"))
+
+
 def zone_label(zone_id: ColumnOrName = "zone_id", is_partial: ColumnOrName = "is_partial") -> Column:
     """The zone's id, marked if the zone is partial."""
     return F.when(column(is_partial), F.concat(zone_id, F.lit(PARTIAL_MARK))).otherwise(column(zone_id))

@@ -11,6 +11,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopshed.operators.cleaning import complete
 from shopshed.operators.ordering import with_running_totals
 from shopshed.session import concurrently
 from shopshed.sources.scratch import materialize
@@ -65,7 +66,7 @@ def cross_fit(
 
 def error_report(scored: DataFrame, actual: str, predicted: str) -> DataFrame:
     """One row: the held-out mean absolute error, beside that of always predicting the median."""
-    labelled = scored.dropna(subset="fold")
+    labelled = complete(scored, "fold")
     median = F.lit(labelled.agg(F.percentile_approx(actual, 0.5)).first()[0]).cast("double")
     errors = labelled.agg(
         F.count("*").alias("labelled_rows"),
@@ -78,7 +79,7 @@ def error_report(scored: DataFrame, actual: str, predicted: str) -> DataFrame:
 def ranking_report(scored: DataFrame, actual: str, probability: str) -> DataFrame:
     """One row: the held-out area under the ROC curve, with ties counting half."""
     levels = (
-        scored.dropna(subset="fold")
+        complete(scored, "fold")
         .groupBy(probability)
         .agg(F.count_if(actual).cast("double").alias("hits"), F.count_if(~F.col(actual)).alias("misses"))
     )

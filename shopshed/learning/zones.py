@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopshed.functions.numbers import or_zero
 from shopshed.learning.validation import FOLDS, fold_of
-from shopshed.session import concurrently
+from shopshed.session import concurrently, small_frame
 from shopshed.sources.scratch import materialize
 
 # A group's mean is drawn towards that of the wider group as if by this many blocks.
@@ -69,11 +69,11 @@ def segment_zones(clean_blocks: DataFrame, links: DataFrame, count: int = 5) ->
     moments = (F.array(F.avg(log), F.when(F.min(log) < F.max(log), F.stddev_pop(log))) for log in logs)
     zone_count, *scalings = zones.agg(F.count("*"), *moments).first()
     if not zone_count:
-        return Segmentation(zones.withColumn("segment", F.lit(0)), spark.createDataFrame([], SEGMENT_SCHEMA))
-    scaled = [F.round((log - mean) / spread, 9) if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, scalings)]
+        return Segmentation(zones.withColumn("segment", F.lit(0)), small_frame(spark, [], SEGMENT_SCHEMA))
+    scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, scalings)]
     # The seeding samples by position, so the layout is fixed by the data rather than by the cluster's size.
     points = (
-        zones.withColumn("features", array_to_vector(F.array(*scaled)))
+        zones.withColumn("features", array_to_vector(F.array(*(F.round(value, 9) for value in scaled))))
         .repartition(max(4, math.ceil(zone_count / ZONES_PER_TASK)), "zone_id")
         .sortWithinPartitions("zone_id")
     )
@@ -88,4 +88,4 @@ def segment_zones(clean_blocks: DataFrame, links: DataFrame, count: int = 5) ->
         for segment, centre in enumerate(best.clusterCenters())
         for name, scaling, value in zip(SEGMENT_MEASURES, scalings, centre)
     ]
-    return Segmentation(best.transform(points).drop("features"), spark.createDataFrame(segments, SEGMENT_SCHEMA))
+    return Segmentation(best.transform(points).drop("features"), small_frame(spark, segments, SEGMENT_SCHEMA))

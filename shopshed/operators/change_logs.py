@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopshed.functions.text import is_filled, utc_month
-from shopshed.operators.cleaning import first_reason
+from shopshed.operators.cleaning import complete, first_reason
 
 DISCOVER, EVALUATE = "discover", "evaluate"
 REQUEST_ORDER = ["requested_at", "request_id"]
@@ -44,7 +44,7 @@ def valid_requests(requests: DataFrame) -> DataFrame:
 
 def invalid_requests(requests: DataFrame) -> DataFrame:
     """The other requests, once each, with the missing or bad argument as ``reason``."""
-    return requests.select("*", _request_fault()).dropna(subset="reason").distinct()
+    return complete(requests.select("*", _request_fault()), "reason").distinct()
 
 
 def deciding_requests(requests: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def revised_states(states: DataFrame, revisions: DataFrame) -> DataFrame:
 
     A retired block keeps a state, so that an older revision arriving late cannot bring it back.
     """
-    revisions = revisions.dropna(subset="block_id")
+    revisions = complete(revisions, "block_id")
     before = states.join(revisions.select("block_id").distinct(), "block_id", "left_semi")
     former = live_blocks(before).select("block_id", F.col("zone_id").alias("former_zone_id"))
     return latest(before.unionByName(revisions), ["block_id"], REVISION_ORDER).join(former, "block_id", "left")
@@ -119,7 +119,7 @@ def live_blocks(states: DataFrame) -> DataFrame:
 def touched_zones(revised: DataFrame) -> DataFrame:
     """The zones that held a revised block before, or hold one now."""
     former = revised.select(F.col("former_zone_id").alias("zone_id"))
-    return live_blocks(revised).select("zone_id").unionByName(former).dropna().distinct()
+    return complete(live_blocks(revised).select("zone_id").unionByName(former)).distinct()
 
 
 def block_versions(blocks: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -127,7 +127,8 @@ def block_versions(blocks: DataFrame, revisions: DataFrame) -> DataFrame:
 
     A null limit is open. The window holds at most one row per month, however often a block is revised.
     """
-    states = unrevised(blocks).unionByName(revisions.dropna(subset="block_id"))
-    monthly = latest(states.withColumn("first_month", utc_month("revised_at")), ["block_id", "first_month"], REVISION_ORDER)
+    states = unrevised(blocks).unionByName(complete(revisions, "block_id"))
+    dated = states.withColumn("first_month", utc_month("revised_at"))
+    monthly = latest(dated, ["block_id", "first_month"], REVISION_ORDER)
     next_month = F.lead("first_month").over(Window.partitionBy("block_id").orderBy("first_month"))
     return live_blocks(monthly.withColumn("next_month", next_month)).select(*BLOCK_COLUMNS, "first_month", "next_month")

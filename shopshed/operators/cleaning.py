@@ -14,6 +14,11 @@ from shopshed.functions.geo import is_placed, latitude, longitude
 from shopshed.functions.numbers import finite
 
 
+def complete(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows with no null in the given columns, or in any. Unlike ``dropna``, the test reaches the scan."""
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns or rows.columns))
+
+
 def first_reason(**tests: Column) -> Column:
     """The name of the first test that holds, as ``reason``; null if none does."""
     return F.coalesce(*(F.when(test, name) for name, test in tests.items())).alias("reason")
@@ -32,7 +37,7 @@ def ambiguous_keys(rows: DataFrame, key: list[str]) -> DataFrame:
 def _extremes(rows: DataFrame, key: list[str]) -> DataFrame:
     """The first and last row of each key in sort order: however often a key repeats, a task ships two rows."""
     values = F.struct(*(name for name in rows.columns if name not in key))
-    return rows.dropna(subset=key).groupBy(*key).agg(F.min(values).alias("_least"), F.max(values).alias("_most"))
+    return complete(rows, *key).groupBy(*key).agg(F.min(values).alias("_least"), F.max(values).alias("_most"))
 
 
 def accept_blocks(blocks: DataFrame) -> DataFrame:
@@ -77,7 +82,7 @@ def rejected_sites(raw_sites: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def known_links(store_zones: DataFrame, stores: DataFrame) -> DataFrame:
     """Each complete link once, with its number of ``copies`` and the columns of its accepted store."""
-    return store_zones.dropna().groupBy("store", "zone_id").agg(F.count("*").alias("copies")).join(stores, "store")
+    return complete(store_zones).groupBy("store", "zone_id").agg(F.count("*").alias("copies")).join(stores, "store")
 
 
 def accept_links(store_zones: DataFrame, stores: DataFrame, accepted_blocks: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopshed.functions.geo import HERE, SITE, STORE, centroid, distance_m, is_placed, position_as
 from shopshed.functions.numbers import or_zero, truncate
 from shopshed.functions.text import is_blank
-from shopshed.operators.cleaning import first_reason, known_links
+from shopshed.operators.cleaning import complete, first_reason, known_links
 from shopshed.operators.joins import fan_out_join
 from shopshed.operators.ordering import with_position
 from shopshed.operators.proximity import within_reach
@@ -34,18 +34,18 @@ def store_formats(stores: DataFrame) -> DataFrame:
 def unsearchable_sites(sites: DataFrame) -> DataFrame:
     """The sites around which nothing can be found, with the ``reason``."""
     reason = first_reason(no_position=~is_placed(), no_radius=F.isnull("radius_km") | (F.col("radius_km") <= 0))
-    return sites.select("*", reason).dropna(subset="reason")
+    return complete(sites.select("*", reason), "reason")
 
 
 def blocks_within_radius(blocks: DataFrame, sites: DataFrame) -> DataFrame:
     """The block ids strictly inside each site's own radius, with the metres to the id's nearest row."""
-    inside = _inside_radius(blocks.select("block_id", "lon", "lat").dropna(subset="block_id"), sites)
+    inside = _inside_radius(complete(blocks.select("block_id", "lon", "lat"), "block_id"), sites)
     return inside.groupBy("scenario_id", "block_id").agg(F.min("distance_m").alias("distance_m"))
 
 
 def reached_zones(blocks: DataFrame, sites: DataFrame) -> DataFrame:
     """The zones with a block inside each site's radius. One block brings in the whole zone."""
-    inside = _inside_radius(blocks.select("zone_id", "lon", "lat").dropna(subset="zone_id"), sites)
+    inside = _inside_radius(complete(blocks.select("zone_id", "lon", "lat"), "zone_id"), sites)
     return inside.select(*SCENARIO_ZONE).distinct()
 
 
@@ -56,13 +56,23 @@ def _inside_radius(points: DataFrame, sites: DataFrame) -> DataFrame:
 
 def zone_centroids(blocks: DataFrame) -> DataFrame:
     """The plain mean position of each zone's rows."""
-    return blocks.dropna(subset="zone_id").groupBy("zone_id").agg(*centroid())
+    return complete(blocks, "zone_id").groupBy("zone_id").agg(*centroid())
 
 
-def with_site_distance(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add ``distance_m`` from each row's position to the site of its scenario."""
+def _with_site_distance(rows: DataFrame, sites: DataFrame, key: list[str]) -> DataFrame:
     placed = rows.join(sites.select("scenario_id", *position_as(SITE)), "scenario_id")
-    return placed.select(*rows.columns, distance_m(HERE, SITE).alias("distance_m"))
+    return placed.select(*key, distance_m(HERE, SITE).alias("distance_m"))
+
+
+def zone_distances(blocks: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each site's zones, with the metres to the whole zone's centroid. These may be more than the radius."""
+    zones = reached_zones(blocks, sites).join(zone_centroids(blocks), "zone_id")
+    return _with_site_distance(zones, sites, SCENARIO_ZONE)
+
+
+def store_distances(names: DataFrame, stores: DataFrame, sites: DataFrame) -> DataFrame:
+    """The stores named for each scenario, with the metres to its site; null for a store without a position."""
+    return _with_site_distance(names.join(stores, "store"), sites, SCENARIO_STORE)
 
 
 def nearest_first(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -71,9 +81,9 @@ def nearest_first(rows: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def trade_zones(blocks: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each site's zones, nearest first. The distance is to the whole zone's centroid, so it may pass the radius."""
-    zones = with_site_distance(reached_zones(blocks, sites).join(zone_centroids(blocks), "zone_id"), sites)
-    return nearest_first(zones.select(*SCENARIO_ZONE, truncate("distance_m", 2).alias("distance_m")), "zone_id", "zone_pos")
+    """Each site's zones, nearest first, with the distance cut to centimetres."""
+    zones = zone_distances(blocks, sites).withColumn("distance_m", truncate("distance_m", 2))
+    return nearest_first(zones, "zone_id", "zone_pos")
 
 
 def walkable_pairs(blocks: DataFrame, stores: DataFrame, reach_m: float = WALKING_M) -> DataFrame:
@@ -84,7 +94,7 @@ def walkable_pairs(blocks: DataFrame, stores: DataFrame, reach_m: float = WALKIN
 
 def stores_near_blocks(blocks: DataFrame, stores: DataFrame, reach_m: float = WALKING_M) -> DataFrame:
     """One row per block id and store within walking distance, with the metres from the id's nearest row."""
-    pairs = walkable_pairs(blocks.dropna(subset="block_id"), stores, reach_m)
+    pairs = walkable_pairs(complete(blocks, "block_id"), stores, reach_m)
     return pairs.groupBy("block_id", "store").agg(F.min("distance_m").alias("distance_m"))
 
 
@@ -97,8 +107,9 @@ def format_filter(rows: DataFrame, formats: DataFrame) -> DataFrame:
 
 def nearby_stores(zones: DataFrame, blocks: DataFrame, stores: DataFrame, reach_m: float = WALKING_M) -> DataFrame:
     """The stores, with their format, within walking distance of any block of each scenario's zones."""
-    near = walkable_pairs(in_zones(blocks, zones), stores, reach_m).select("zone_id", "store", "store_format").distinct()
-    return fan_out_join(zones.select(*SCENARIO_ZONE), near, ["zone_id"]).select(*SCENARIO_STORE, "store_format").distinct()
+    near = walkable_pairs(in_zones(blocks, zones), stores, reach_m).select("zone_id", "store", "store_format")
+    pairs = fan_out_join(zones.select(*SCENARIO_ZONE), near.distinct(), ["zone_id"])
+    return pairs.select(*SCENARIO_STORE, "store_format").distinct()
 
 
 def coverage_pairs(zones: DataFrame, stores: DataFrame, store_zones: DataFrame) -> DataFrame:
@@ -135,8 +146,7 @@ def competitor_stores(
 ) -> DataFrame:
     """The stores that compete in each site's zones, nearest to the site first."""
     names = competitor_names(zones, blocks, stores, store_zones, formats, reach_m)
-    measured = with_site_distance(names.join(stores, "store"), sites)
-    return nearest_first(measured.select(*SCENARIO_STORE, "distance_m"), "store", "store_pos")
+    return nearest_first(store_distances(names, stores, sites), "store", "store_pos")
 
 
 def factor_sheet(competitors: DataFrame, stores: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopshed.functions.geo import HERE, STORE, distance_m, is_placed, position_as
+from shopshed.operators.cleaning import complete
 from shopshed.operators.discovery import nonblank_formats, walkable_pairs
 from shopshed.operators.receipts import purchases
 from shopshed.sources.scratch import materialize
@@ -21,7 +22,7 @@ SPEND_PERCENTILES = (10, 25, 50, 75, 90, 99)
 
 def format_reach(blocks: DataFrame, stores: DataFrame) -> DataFrame:
     """About how many block ids have a store of each format in walking distance, by city and (null) overall."""
-    pairs = walkable_pairs(blocks.dropna(subset="block_id"), nonblank_formats(stores))
+    pairs = walkable_pairs(complete(blocks, "block_id"), nonblank_formats(stores))
     # Ids are hashed first because the sketch skips empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("block_id"), SKETCH_BITS).alias("sketch")
     by_city = materialize(pairs.groupBy("store_format", "city").agg(sketch))
@@ -34,7 +35,7 @@ def spend_quantiles(clean_blocks: DataFrame, percentiles: Sequence[int] = SPEND_
     """Approximate percentiles of block spend in each city. Each is a value that occurs."""
     quantiles = F.percentile_approx("spend", [pct / 100 for pct in percentiles], QUANTILE_ACCURACY)
     return (
-        clean_blocks.dropna(subset=["city", "spend"])
+        complete(clean_blocks, "city", "spend")
         .groupBy("city")
         .agg(F.count("*").alias("block_count"), F.lit(list(percentiles)).alias("pct"), quantiles.alias("spend"))
         .select("city", "block_count", F.inline(F.arrays_zip("pct", "spend")))

@@ -2,7 +2,7 @@
 
 Block and store pairs are by far the largest relation, so they are neither shuffled nor stored. Blocks and
 offers are partitioned by area; the task that pairs them also adds up each block's pull, hands out the spend
-and sums it per offer. Only the few ids that sit on several differing rows need their totals from elsewhere.
+and sums it per offer. Only the few ids that sit on several rows need their totals from elsewhere.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from shopshed.functions import ColumnOrName, column
 from shopshed.functions.geo import HERE, STORE, centroid, distance_m, metres_to_km
 from shopshed.functions.numbers import round_half_away, rounded_sum
 from shopshed.functions.text import zone_label
-from shopshed.operators.joins import TiledJoin, fan_out_join, numbered, with_group_totals
+from shopshed.operators.cleaning import complete
+from shopshed.operators.joins import Tiling, fan_out_join, numbered, with_group_totals
 from shopshed.operators.scenarios import (
     AREA,
     SCENARIO_ZONE,
@@ -27,8 +28,6 @@ from shopshed.operators.scenarios import (
     area_blocks,
     assign_areas,
     distinct_blocks,
-    in_zones,
-    scenario_slice,
     weighted_offers,
 )
 from shopshed.session import concurrently
@@ -74,32 +73,34 @@ def gravity_pull(factor: ColumnOrName, weight: ColumnOrName, metres: ColumnOrNam
 class Allocation:
     """One run of the model.
 
-    ``blocks`` hold the area, ``block_no``, ``block_id``, ``lon``, ``lat``, ``spend`` and, if ids may repeat,
-    ``shares_id``. ``offers`` hold the area, ``offer_no``, ``scenario_id``, ``store``, ``is_candidate``,
-    ``store_lon``, ``store_lat``, ``factor`` and ``weight``. Both come from ``joins.numbered``.
+    ``blocks`` hold the area, ``block_id``, ``lon``, ``lat``, ``spend`` and, if ids may repeat, ``shares_id``.
+    ``offers`` hold the area, ``scenario_id``, ``is_candidate``, ``store_lon``, ``store_lat``, ``factor`` and
+    ``weight``. ``extent`` is a block table and a weight table, as cheap as may be, from which to spot hot zones.
     """
 
-    def __init__(self, blocks: DataFrame, offers: DataFrame, variants: Sequence[Variant] = ()) -> None:
-        self.blocks = blocks
-        self.offers = offers
+    def __init__(
+        self,
+        blocks: DataFrame,
+        offers: DataFrame,
+        extent: tuple[DataFrame, DataFrame],
+        variants: Sequence[Variant] = (),
+    ) -> None:
         self.variants = (SAVED, *variants)
-
-    @classmethod
-    def prepare(cls, blocks: DataFrame, offers: DataFrame, variants: Sequence[Variant] = ()) -> Allocation:
-        """Number the blocks and the offers, and set up the model on them."""
-        sides = concurrently(
-            blocks.sparkSession, lambda: numbered(blocks.drop("city"), "block_no"), lambda: numbered(offers, "offer_no")
+        self.blocks, self.offers, self._tiling = concurrently(
+            blocks.sparkSession,
+            lambda: numbered(blocks.drop("city"), "block_no"),
+            lambda: numbered(offers, "offer_no"),
+            lambda: Tiling(*extent, ["zone_id"], together=["scenario_id"]),
         )
-        return cls(*sides, variants)
 
     @classmethod
     def of(cls, inputs: Scenarios, variants: Sequence[Variant] = (), offers: DataFrame | None = None) -> Allocation:
-        """Set up the model on scenarios. Variants that need more than ``weighted_offers`` bring their ``offers``."""
-        blocks = in_zones(inputs.blocks, inputs.weights)
+        """Set up the model on scenarios. ``offers`` may stand in for their ``weighted_offers``."""
+        blocks = area_blocks(inputs.blocks, inputs.block_filter)
         if not inputs.unique_blocks:
-            blocks = distinct_blocks(blocks)
+            blocks = distinct_blocks(blocks, inputs.blocks)
         offers = assign_areas(weighted_offers(inputs) if offers is None else offers, inputs.blocks, inputs.block_filter)
-        return cls.prepare(area_blocks(blocks, inputs.block_filter), offers, variants)
+        return cls(blocks, offers, (inputs.blocks, inputs.weights), variants)
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -110,38 +111,39 @@ class Allocation:
         pulls = {variant.total: F.col(variant.pull) for variant in self.variants}
         ids_may_repeat = "shares_id" in self.blocks.columns
         lone = self.blocks.where("NOT shares_id") if ids_may_repeat else self.blocks
-        join = TiledJoin(lone, self.offers, AREA, together=["scenario_id"])
-        pairs = join.with_row_totals(self._with_pulls(join.pairs), ["block_no", "scenario_id"], **pulls)
+        pairs = self._with_pulls(self._tiling.join(lone, self.offers, AREA))
+        pairs = self._tiling.with_row_totals(pairs, ["block_no", "scenario_id", *AREA], **pulls)
         if ids_may_repeat:
             shared = self._with_pulls(fan_out_join(self.blocks.where("shares_id"), self.offers, AREA))
             pooled = with_group_totals(shared, ["scenario_id", "block_id"], **pulls)
             pairs = pairs.select(*pooled.columns).unionByName(pooled)
-        outcomes = {}
-        for variant in self.variants:
-            outcomes[variant.name] = round_half_away(F.try_divide(F.col("spend") * F.col(variant.pull), variant.total), 2)
-            outcomes[variant.fails] = (column(variant.distance_m) == 0) | (F.col(variant.total) == 0)
-        return pairs.withColumns(outcomes)
+        amounts = {v.name: F.try_divide(F.col("spend") * F.col(v.pull), v.total) for v in self.variants}
+        failures = {v.fails: (column(v.distance_m) == 0) | (F.col(v.total) == 0) for v in self.variants}
+        return pairs.withColumns(amounts | failures).withColumns({name: round_half_away(name, 2) for name in amounts})
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        """Every offer that meets an identified block: each variant's sum and failure, and the area's centroid."""
-        sums = [rounded_sum(variant.name).alias(variant.name) for variant in self.variants]
-        failures = [(F.count_if(variant.fails) > 0).alias(variant.fails) for variant in self.variants]
-        by_offer = self.pairs.groupBy("offer_no").agg(*sums, *failures, *centroid(), F.max("has_id").alias("has_id"))
-        return materialize(self.offers.join(by_offer.where("has_id").drop("has_id"), "offer_no"))
+        """Every offer that meets an identified block, with each variant's sum and whether it fails.
 
-    def failed_scenarios(self) -> DataFrame:
-        """The scenarios with a store exactly on a block, or with a block whose pulls add up to zero."""
-        return self.outcomes.where(SAVED.fails).select("scenario_id").distinct()
+        ``lon`` and ``lat`` are the area's centroid. Each problem's column has the number of a block that has it.
+        """
+        by_offer = self.pairs.groupBy("offer_no").agg(
+            *(rounded_sum(variant.name).alias(variant.name) for variant in self.variants),
+            *((F.count_if(variant.fails) > 0).alias(variant.fails) for variant in self.variants),
+            *(F.min(F.when(test, F.col("block_no"))).alias(problem) for problem, test in _problems().items()),
+            *centroid(),
+            F.max("has_id").alias("has_id"),
+        )
+        return materialize(self.offers.join(by_offer.where("has_id").drop("has_id"), "offer_no"))
 
-    def results(self) -> DataFrame:
-        """The outcomes of the scenarios that do not fail."""
-        return self.outcomes.join(self.failed_scenarios(), "scenario_id", "left_anti")
+    def without_failed(self, rows: DataFrame) -> DataFrame:
+        """Leave out the scenarios with a store exactly on a block, or with a block whose pulls add up to zero."""
+        return rows.join(self.outcomes.where(SAVED.fails).select("scenario_id"), "scenario_id", "left_anti")
 
     def failures(self) -> DataFrame:
-        """The blocks that make scenarios fail: ``scenario_id``, ``problem`` and ``block_id``."""
-        offers = scenario_slice(self.offers, self.failed_scenarios())
-        return offending_blocks(Allocation(in_zones(self.blocks, offers), materialize(offers)))
+        """Why scenarios fail: ``scenario_id``, ``problem`` and a ``block_id`` for each zone and store that has it."""
+        faults = self.outcomes.where(SAVED.fails).unpivot("scenario_id", list(_problems()), "problem", "block_no")
+        return faults.join(self.blocks, "block_no").select("scenario_id", "problem", "block_id").distinct()
 
     def _with_pulls(self, pairs: DataFrame) -> DataFrame:
         has_id = F.isnotnull("block_id")
@@ -153,23 +155,25 @@ class Allocation:
         )
 
 
+def _problems() -> dict[str, Column]:
+    return {"zero_distance": F.col("distance_m") == 0, "zero_pull": F.col(SAVED.total) == 0}
+
+
 def offending_blocks(allocation: Allocation) -> DataFrame:
-    """Each scenario's blocks with a ``zero_distance`` or ``zero_pull`` problem."""
-    problems = F.array(F.when(F.col("distance_m") == 0, "zero_distance"), F.when(F.col(SAVED.total) == 0, "zero_pull"))
-    failing = allocation.pairs.where(SAVED.fails)
-    return failing.select("scenario_id", F.explode(problems).alias("problem"), "block_id").dropna().distinct()
+    """Every block with a ``zero_distance`` or ``zero_pull`` problem, by scenario."""
+    problems = F.explode(F.array(*(F.when(test, problem) for problem, test in _problems().items()))).alias("problem")
+    return complete(allocation.pairs.where(SAVED.fails).select("scenario_id", problems, "block_id")).distinct()
 
 
 def block_capture(allocation: Allocation) -> DataFrame:
     """What each store takes from each identified block, in the scenarios that do not fail."""
-    sound_offers = materialize(allocation.offers.join(allocation.failed_scenarios(), "scenario_id", "left_anti"))
-    pairs = Allocation(allocation.blocks.where(F.isnotnull("block_id")), sound_offers).pairs
+    pairs = allocation.without_failed(allocation.pairs.where("has_id"))
     return pairs.select(*SCENARIO_ZONE, "block_id", "store", "distance_m", "capture")
 
 
 def demand_capture(allocation: Allocation) -> DataFrame:
     """What each store takes from each zone, with its distance to the zone, its area and its effective factor."""
-    return allocation.results().select(
+    return allocation.without_failed(allocation.outcomes).select(
         *SCENARIO_ZONE_STORE,
         zone_label().alias("zone_label"),
         "is_partial",

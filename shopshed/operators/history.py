@@ -13,7 +13,6 @@ from shopshed.operators.scenarios import (
     SCENARIO_ZONE,
     Scenarios,
     area_blocks,
-    in_zones,
     partial_zones,
     weighted_offers,
     with_area,
@@ -28,13 +27,10 @@ def capture_history(inputs: Scenarios, revisions: DataFrame) -> DataFrame:
     The model runs once per version of a block, not once per month: most blocks never change. A zone can be
     partial in some months only, so such zones are worked out both ways, and each month takes its own.
     """
-    versions, offers = materialize_all(
-        in_zones(block_versions(inputs.blocks, revisions), inputs.weights), weighted_offers(inputs)
-    )
+    versions, offers = materialize_all(block_versions(inputs.blocks, revisions), weighted_offers(inputs))
     narrowed = offers.join(partial_zones(versions, inputs.block_filter), SCENARIO_ZONE, "left_semi")
-    allocation = Allocation.prepare(
-        area_blocks(versions, inputs.block_filter), with_area(offers, False).unionByName(with_area(narrowed, True))
-    )
+    offers = with_area(offers, False).unionByName(with_area(narrowed, True))
+    allocation = Allocation(area_blocks(versions, inputs.block_filter), offers, (versions, inputs.weights))
     spells = allocation.pairs.groupBy(*SCENARIO_ZONE, "is_partial", "first_month", "next_month").agg(
         F.sum(of_candidate("capture")).alias("own"),
         F.sum("capture").alias("all"),

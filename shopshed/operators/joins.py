@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopshed.operators.cleaning import complete
+from shopshed.session import small_frame
 from shopshed.sources.scratch import materialize, stored_bytes
 
 # A key with more pairs than the square of this is cut into tiles of about that size.
@@ -15,48 +17,66 @@ MAX_SLICES = 4_096
 # Only the heaviest keys are cut, which bounds the list of them. Any other key holds under 1/10,000 of the pairs.
 HOT_KEYS = 10_000
 # The most partners of one row that a task may add up on its own.
-WINDOW_ROWS = 100_000
+WINDOW_ROWS = 250_000
 
+ROW_SLICE, PARTNER_SLICE = "_row_slice", "_partner_slice"
 
-class TiledJoin:
-    """An inner join whose output is spread evenly over the tasks, however the keys are distributed.
+
+class Tiling:
+    """How to spread the output of a join evenly over the tasks, however its keys are distributed.
 
     Adaptive execution looks at what goes into a join, not at what comes out. So both sides are counted by key
-    first. For a hot key each side is cut into slices, and every pair of slices, a tile, goes its own way.
+    first; cheaper rows with the same keys will do for that. For a hot key each side is cut into slices, and
+    every pair of slices, a tile, goes its own way.
 
     Partners that agree in the key and in the ``together`` columns are never cut apart. A row then meets all of
     them in one task, and ``with_row_totals`` can add them up there without moving the pairs.
     """
 
     def __init__(
-        self, rows: DataFrame, partners: DataFrame, on: Sequence[str], together: Sequence[str] | None = None
+        self, rows: DataFrame, partners: DataFrame, key: Sequence[str], together: Sequence[str] | None = None
     ) -> None:
-        census = _census(rows, partners, list(on), together)
+        self.key, self.together = list(key), together
+        census = _census(rows, partners, self.key, together)
         hot_keys = census.collect()
-        self.is_crowded = any(key.largest_group > WINDOW_ROWS for key in hot_keys)
-        self.tile = list(on)
-        if hot_keys:
-            slices = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, census.schema).drop("largest_group"))
-            partner_identity = partners.columns if together is None else [*on, *together]
-            rows = _slice(rows.join(slices, self.tile, "left"), rows.columns, "_row_slice", "_partner_slice")
-            partners = _slice(partners.join(slices, self.tile, "left"), partner_identity, "_partner_slice", "_row_slice")
-            self.tile = [*on, "_row_slice", "_partner_slice"]
-        self.pairs = rows.join(partners.hint("merge"), self.tile)
+        self.is_crowded = any(hot.largest_group > WINDOW_ROWS for hot in hot_keys)
+        self.slice_columns = [ROW_SLICE, PARTNER_SLICE] if hot_keys else []
+        self._slices = small_frame(rows.sparkSession, hot_keys, census.schema) if hot_keys else None
+
+    def join(self, rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The inner join, partitioned by ``on``, which includes the key, and by the ``slice_columns``."""
+        if self._slices is not None:
+            partner_identity = partners.columns if self.together is None else [*self.key, *self.together]
+            rows = self._cut(rows, rows.columns, ROW_SLICE, PARTNER_SLICE)
+            partners = self._cut(partners, partner_identity, PARTNER_SLICE, ROW_SLICE)
+        return rows.join(partners.hint("merge"), [*on, *self.slice_columns])
 
     def with_row_totals(self, pairs: DataFrame, row: Sequence[str], **values: Column) -> DataFrame:
-        """Add each value's sum over the pairs that agree in ``row``. ``pairs`` are this join's, with more columns."""
+        """Add each value's sum over the joined pairs that agree in ``row``, which includes the join columns."""
         if self.is_crowded:
             return with_group_totals(pairs, row, **values)
-        same_row = Window.partitionBy(*row, *self.tile)
+        same_row = Window.partitionBy(*row, *self.slice_columns)
         return pairs.withColumns({name: F.sum(value).over(same_row) for name, value in values.items()})
 
+    def _cut(self, side: DataFrame, identity: Sequence[str], own: str, other: str) -> DataFrame:
+        """Put each row in one slice of its own side, and copy it to every slice of the other.
+
+        The slice follows from the row's values, so a task that is run again sends every row the same way.
+        """
+        one = F.lit(1).cast("long")
+        return (
+            side.join(F.broadcast(self._slices.drop("largest_group")), self.key, "left")
+            .withColumn(own, F.pmod(F.xxhash64(*identity), F.coalesce(own, one)) + 1)
+            .withColumn(other, F.explode(F.sequence(one, F.coalesce(other, one))))
+        )
+
 
 def fan_out_join(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join of each row with its many partners: a broadcast if they measure small enough, else in tiles."""
     partners = materialize(partners)
     if fits_broadcast(partners):
         return rows.join(F.broadcast(partners), list(on))
-    return TiledJoin(rows, partners, on).pairs.drop("_row_slice", "_partner_slice")
+    return Tiling(rows, partners, on).join(rows, partners, on).drop(ROW_SLICE, PARTNER_SLICE)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -76,32 +96,17 @@ def numbered(rows: DataFrame, name: str) -> DataFrame:
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
-def _census(rows: DataFrame, partners: DataFrame, on: list[str], together: Sequence[str] | None) -> DataFrame:
+def _census(rows: DataFrame, partners: DataFrame, key: list[str], together: Sequence[str] | None) -> DataFrame:
     """The hot keys, with the number of slices for each side."""
-    if together is None:
-        groups = partners.select(*on, F.lit(1).alias("count"))
-    else:
-        groups = partners.groupBy(*on, *together).count()
-    partner_counts = groups.groupBy(*on).agg(F.sum("count").alias("partners"), F.max("count").alias("largest_group"))
-    pairs = F.col("count").cast("double") * F.col("partners")
-    partner_slices = F.least(F.ceil(F.col("partners") / F.greatest("largest_group", F.lit(TILE_SIDE))), F.lit(MAX_SLICES))
-    row_slices = F.least(F.ceil(pairs / partner_slices / TILE_SIDE**2), "count", F.lit(MAX_SLICES))
-    return (
-        rows.groupBy(*on)
-        .count()
-        .join(partner_counts, on)
-        .where(pairs > TILE_SIDE**2)
-        .orderBy(pairs.desc())
-        .limit(HOT_KEYS)
-        .select(*on, row_slices.alias("_row_slice"), partner_slices.alias("_partner_slice"), "largest_group")
+    groups = partners.selectExpr(*key, "1L") if together is None else partners.groupBy(*key, *together).count()
+    groups = groups.drop(*together or []).toDF(*key, "partners")
+    counts = (
+        complete(rows.selectExpr(*key, "1L AS rows").unionByName(groups, allowMissingColumns=True), *key)
+        .groupBy(*key)
+        .agg(F.sum("rows").alias("rows"), F.sum("partners").alias("partners"), F.max("partners").alias("largest_group"))
     )
-
-
-def _slice(side: DataFrame, identity: Sequence[str], own: str, other: str) -> DataFrame:
-    """Turn slice counts into slice numbers: a row is in one slice of its own side and meets all of the other.
-
-    The slice follows from the row's values, so a task that is run again sends every row the same way.
-    """
-    one = F.lit(1).cast("long")
-    sliced = side.withColumn(own, F.pmod(F.xxhash64(*identity), F.coalesce(own, one)) + 1)
-    return sliced.withColumn(other, F.explode(F.sequence(one, F.coalesce(other, one))))
+    pairs, most = F.col("rows").cast("double") * F.col("partners"), F.lit(MAX_SLICES)
+    partner_slices = F.least(F.ceil(F.col("partners") / F.greatest("largest_group", F.lit(TILE_SIDE))), most)
+    row_slices = F.least(F.ceil(pairs / partner_slices / TILE_SIDE**2), "rows", most)
+    heaviest = counts.where(pairs > TILE_SIDE**2).orderBy(pairs.desc()).limit(HOT_KEYS)
+    return heaviest.select(*key, row_slices.alias(ROW_SLICE), partner_slices.alias(PARTNER_SLICE), "largest_group")

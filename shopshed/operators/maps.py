@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopshed.functions.geo import is_placed, latitude, longitude
 from shopshed.functions.numbers import or_zero, rounded_total, share
 from shopshed.functions.text import to_number
-from shopshed.operators.cleaning import first_reason
+from shopshed.operators.cleaning import complete, first_reason
 from shopshed.operators.joins import fan_out_join
 from shopshed.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def parse_outlines(outline_rows: DataFrame) -> DataFrame:
         too_few_points=F.size("ring") < 4,
         not_closed=F.element_at("ring", 1) != F.element_at("ring", -1),
     )
-    parsed = outline_rows.dropna(subset="zone_id").distinct().withColumn("ring", F.transform(points, point))
+    parsed = complete(outline_rows, "zone_id").distinct().withColumn("ring", F.transform(points, point))
     return materialize(parsed.select("zone_id", "ring", reason))
 
 
@@ -44,7 +44,7 @@ def usable_outlines(outlines: DataFrame) -> DataFrame:
 def outline_problems(outlines: DataFrame) -> DataFrame:
     """The zones with rows that lack an outline or carry a bad one, and whether another row has a usable one."""
     usable = usable_outlines(outlines).select("zone_id", F.lit(True).alias("has_usable_outline")).distinct()
-    return outlines.select("zone_id", "reason").dropna().distinct().join(usable, "zone_id", "left").fillna(False)
+    return complete(outlines.select("zone_id", "reason")).distinct().join(usable, "zone_id", "left").fillna(False)
 
 
 def ring_sides() -> Column:

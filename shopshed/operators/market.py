@@ -6,17 +6,15 @@ metre, and amounts are rounded only once they are summed.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopshed.functions import ColumnOrName
 from shopshed.functions.geo import HERE, SITE, STORE, distance_m, is_placed, position_as
 from shopshed.functions.numbers import or_zero, rounded_sum
-from shopshed.operators.cleaning import known_links
+from shopshed.operators.cleaning import accept_blocks, known_links
 from shopshed.operators.discovery import zone_centroids
-from shopshed.operators.joins import TiledJoin, fan_out_join, numbered
+from shopshed.operators.joins import Tiling, fan_out_join, numbered
 from shopshed.operators.ordering import with_position
 from shopshed.operators.proximity import within_reach
 from shopshed.operators.scenarios import SCENARIO_STORE, Scenarios, weighted_offers
@@ -41,39 +39,34 @@ def with_pull(pairs: DataFrame) -> DataFrame:
 
 
 class Market:
-    """Accepted blocks, and the active stores linked to their zones."""
+    """The accepted blocks, and the active stores linked to their zones. ``blocks`` and ``store_zones`` are raw."""
 
     def __init__(self, blocks: DataFrame, stores: DataFrame, store_zones: DataFrame) -> None:
         links = known_links(store_zones, active_stores(stores))
         self.stores = stores
-        self.blocks, self.offers = concurrently(
+        self.blocks, self.offers, self._tiling = concurrently(
             blocks.sparkSession,
-            lambda: numbered(blocks, "block_no"),
+            lambda: numbered(accept_blocks(blocks), "block_no"),
             lambda: numbered(links.select("zone_id", "store", *position_as(STORE), "factor"), "offer_no"),
+            lambda: Tiling(blocks, store_zones, ["zone_id"], together=[]),
         )
 
-    @cached_property
-    def join(self) -> TiledJoin:
-        """Blocks joined to offers so that a block meets all its stores in one task."""
-        return TiledJoin(self.blocks, self.offers, ["zone_id"], together=[])
-
     def pairs(self) -> DataFrame:
-        """Every block with each of its stores: ``distance_m`` and ``pull``."""
-        return with_pull(self.join.pairs)
+        """Every block with each of its stores, all in one task: ``distance_m`` and ``pull``."""
+        return with_pull(self._tiling.join(self.blocks, self.offers, ["zone_id"]))
 
     def amounts(self) -> DataFrame:
         """The pairs with their block's ``total_pull`` and their unrounded ``amount`` of its spend."""
-        pairs = self.join.with_row_totals(self.pairs(), ["block_no"], total_pull=F.col("pull"))
+        pairs = self._tiling.with_row_totals(self.pairs(), ["block_no", "zone_id"], total_pull=F.col("pull"))
         return pairs.withColumn("amount", F.try_divide("pull", "total_pull") * or_zero("spend"))
 
     def blocks_with_pull(self) -> DataFrame:
         """Every block with the ``existing_pull`` of all its stores, 0 if it has none."""
-        columns = ["block_no", "lon", "lat", "spend"]
-        served = self.pairs().groupBy(*columns, *self.join.tile).agg(F.sum("pull").alias("existing_pull"))
+        columns = ["block_no", "zone_id", "lon", "lat", "spend"]
+        served = self.pairs().groupBy(*columns, *self._tiling.slice_columns).agg(F.sum("pull").alias("existing_pull"))
         unserved = self.blocks.join(self.offers.select("zone_id").distinct(), "zone_id", "left_anti")
-        return served.select("zone_id", *columns, "existing_pull").unionByName(
-            unserved.select("zone_id", *columns, F.lit(0.0).alias("existing_pull"))
-        )
+        unserved = unserved.select(*columns, F.lit(0.0).alias("existing_pull"))
+        return served.select(*unserved.columns).unionByName(unserved)
 
 
 def market_capture(market: Market) -> DataFrame:
@@ -119,8 +112,9 @@ def planned_offers(inputs: Scenarios) -> DataFrame:
 def joint_opening(market: Market, planned: DataFrame) -> DataFrame:
     """What each new store captures from today's market when it opens alone, and when all of them open."""
     blocks, openings = materialize_all(market.blocks_with_pull(), planned.join(market.stores, "store", "left_anti"))
-    join = TiledJoin(blocks, openings, ["zone_id"], together=[])
-    pairs = join.with_row_totals(with_pull(join.pairs), ["block_no"], new_pull=F.col("pull"))
+    tiling = Tiling(blocks, openings, ["zone_id"], together=[])
+    pairs = with_pull(tiling.join(blocks, openings, ["zone_id"]))
+    pairs = tiling.with_row_totals(pairs, ["block_no", "zone_id"], new_pull=F.col("pull"))
 
     def capture(added_pull: str) -> Column:
         return rounded_sum(F.try_divide(or_zero("spend") * F.col("pull"), F.col("existing_pull") + F.col(added_pull)))

@@ -21,17 +21,18 @@ def with_running_totals(
     """Add the running total of each value within its group, the row itself included. ``order`` must not tie.
 
     A window sorts each group in one task, which will not do for the capital or for a ranking over everything.
-    So the rows are cut into ranges of the sort order. Each range runs its own window, and adds the totals of
-    the group's earlier ranges. Null is a group like any other.
+    So unless the rows measure small, they are cut into ranges of the sort order. Each range runs its own window,
+    and adds the totals of the group's earlier ranges. Null is a group like any other.
     """
-    if groups:
-        rows = materialize(rows)
-        if stored_bytes(rows) <= PLAIN_WINDOW_BYTES:
-            return rows.withColumns(_running_sums(values, groups, order))
+    if not groups:
+        return with_running_totals(rows.withColumn("_all", F.lit(True)), ["_all"], order, **values).drop("_all")
+    rows = materialize(rows)
+    if stored_bytes(rows) <= PLAIN_WINDOW_BYTES:
+        return rows.withColumns(_running_sums(values, groups, order))
     # Range limits come from a sample, so they are fixed by writing the rows before anything depends on them.
     ranged = materialize(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
     piece = F.struct(*groups, "_range").alias("_piece")
-    earlier = Window.partitionBy(*groups or [F.lit(0)]).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(*groups, "_range")
         .agg(*(F.sum(value).alias(name) for name, value in values.items()))
@@ -52,7 +53,9 @@ def with_position(
     return with_running_totals(rows, groups, order, **{name: F.lit(1)}).withColumn(name, F.col(name).cast(kind))
 
 
-def first_few(rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], count: int, name: str) -> DataFrame:
+def first_few(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], count: int, name: str
+) -> DataFrame:
     """The first ``count`` rows of each group, numbered. Spark applies the limit before the shuffle as well."""
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn(name, position).where(F.col(name) <= count)

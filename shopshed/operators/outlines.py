@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopshed.functions.geo import METRES_PER_DEGREE, is_placed
 from shopshed.functions.tracing import runs_to_wkt
+from shopshed.operators.cleaning import complete
 from shopshed.operators.joins import fan_out_join
 from shopshed.operators.maps import crossing_lon, ring_sides, usable_outlines
 from shopshed.operators.scenarios import SCENARIO_ZONE, assign_areas, in_zones, listed_blocks
@@ -36,7 +37,9 @@ def trade_area_outlines(zones: DataFrame, outlines: DataFrame, blocks: DataFrame
     cell_degrees = F.col("scale") * CELL_DEGREES
     cell_km2 = F.pow(cell_degrees * METRES_PER_DEGREE / 1000, 2.0) * F.cos(F.radians(F.col("y") * cell_degrees))
     trace = F.udf(runs_to_wkt, "string", useArrow=True)
-    drawn = runs.groupBy("scenario_id", "scale").agg(
+    # Tracing costs far more than its few bytes suggest, so the number of tasks is not left to the shuffle's size.
+    spread = runs.repartition(zones.sparkSession.sparkContext.defaultParallelism, "scenario_id")
+    drawn = spread.groupBy("scenario_id", "scale").agg(
         F.round(F.sum((F.col("east") - F.col("west")) * cell_km2), 4).alias("area_km2"),
         F.round(cell_degrees * METRES_PER_DEGREE, 1).alias("cell_m"),
         trace(F.collect_list(F.array("y", "west", "east")), cell_degrees, F.lit(-CELL_DEGREES / 2)).alias("outline"),
@@ -117,7 +120,7 @@ def _within_budget(runs: DataFrame) -> DataFrame:
     """Add ``scale``, the cell size in fine cells. Oversized outlines are redrawn whole in larger cells."""
     extent = F.greatest(F.max("east") - F.min("west"), F.max("y") - F.min("y") + 1)
     needed = F.when(F.count("*") > MOST_RUNS, F.ceil(extent / COARSE_CELLS_ACROSS)).alias("scale")
-    oversized = materialize(runs.groupBy("scenario_id").agg(needed).dropna())
+    oversized = materialize(complete(runs.groupBy("scenario_id").agg(needed)))
     scale = F.col("scale")
     coarse = runs.join(oversized, "scenario_id").select(
         "scenario_id",

@@ -83,7 +83,7 @@ def _starts(demand: DataFrame) -> DataFrame:
         .agg(*moments)
         .select("site_no", F.array(F.array(*overall), F.when(is_far, F.array(*own))).alias("towards"))
         .select("site_no", F.explode("towards").alias("towards"))
-        .dropna()
+        .where(F.isnotnull("towards"))
         .distinct()
         .withColumns({"start": F.xxhash64("towards"), "to_beat": F.lit(None).cast("double"), "trial": F.lit(0)})
     )

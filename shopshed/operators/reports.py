@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopshed.functions.geo import is_placed
 from shopshed.functions.numbers import guarded_share, or_zero, rounded_total
-from shopshed.operators.cleaning import ambiguous_keys
+from shopshed.operators.cleaning import ambiguous_keys, complete
 from shopshed.operators.gravity import Allocation, offending_blocks
 from shopshed.operators.ordering import with_position
 from shopshed.operators.scenarios import (
@@ -108,8 +108,11 @@ def compare_captures(saved: DataFrame, edited: DataFrame) -> DataFrame:
 def reconcile_capture(inputs: Scenarios) -> DataFrame:
     """The spending available in each scenario's zone against the spending that the model hands out there."""
     allocation = Allocation.of(inputs)
-    available = allocation.blocks.groupBy(*AREA).agg(F.count("*").alias("block_rows"), rounded_total("spend").alias("spend"))
-    allocated = allocation.results().groupBy(*SCENARIO_ZONE).agg(rounded_total("capture").alias("allocated"))
+    available = allocation.blocks.groupBy(*AREA).agg(
+        F.count("*").alias("block_rows"), rounded_total("spend").alias("spend")
+    )
+    sound = allocation.without_failed(allocation.outcomes)
+    allocated = sound.groupBy(*SCENARIO_ZONE).agg(rounded_total("capture").alias("allocated"))
     return (
         assign_areas(weighted_zones(inputs.weights), inputs.blocks, inputs.block_filter)
         .join(available, AREA)
@@ -129,19 +132,20 @@ def scenario_offenders(inputs: Scenarios) -> DataFrame:
     def unknown(rows: DataFrame, key: str) -> DataFrame:
         return rows.join(inputs.blocks.select(key).distinct(), key, "left_anti")
 
-    scenarios = inputs.weights.select("scenario_id").dropna().distinct()
+    scenarios = complete(inputs.weights.select("scenario_id")).distinct()
     sites = scenarios.join(inputs.sites.withColumn("has_site", F.lit(True)), "scenario_id", "left")
     stores = resolve_stores(weighted_stores(inputs.weights), inputs.stores, inputs.sites, inputs.factors)
     listed = inputs.block_filter.distinct().join(scenarios, "scenario_id", "left_semi")
     known = F.col("is_known")
+    unrated = known & F.isnull("factor")
     findings = [
         finding(sites, "scenario_id", no_site=F.isnull("has_site"), unnamed_site=F.col("has_site") & F.isnull("store")),
-        finding(stores, "store", unknown_store=~known, unplaced_store=known & ~is_placed(), no_factor=known & F.isnull("factor")),
+        finding(stores, "store", unknown_store=~known, unplaced_store=known & ~is_placed(), no_factor=unrated),
         finding(unknown(weighted_zones(inputs.weights), "zone_id"), "zone_id", unknown_zone=F.lit(True)),
         finding(unknown(listed, "block_id"), "block_id", unknown_block=F.lit(True)),
         offending_blocks(Allocation.of(inputs)).withColumnRenamed("block_id", "offender"),
     ]
-    return reduce(DataFrame.unionByName, findings).dropna()
+    return complete(reduce(DataFrame.unionByName, findings))
 
 
 def conflicting_inputs(stores: DataFrame, sites: DataFrame, factors: DataFrame) -> DataFrame:
@@ -149,7 +153,7 @@ def conflicting_inputs(stores: DataFrame, sites: DataFrame, factors: DataFrame)
     conflicts = {
         "stores": ambiguous_keys(stores, ["store"]).withColumn("scenario_id", F.lit(None).cast("string")),
         "sites": ambiguous_keys(sites, ["scenario_id"]).withColumn("store", F.lit(None).cast("string")),
-        "factors": ambiguous_keys(factors.dropna(), SCENARIO_STORE),
+        "factors": ambiguous_keys(complete(factors), SCENARIO_STORE),
     }
     named = (keys.select(F.lit(name).alias("table_name"), *SCENARIO_STORE) for name, keys in conflicts.items())
     return reduce(DataFrame.unionByName, named)

@@ -11,9 +11,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopshed.operators.cleaning import ambiguous_keys, unambiguous
+from shopshed.operators.cleaning import complete
 from shopshed.operators.joins import fan_out_join
-from shopshed.sources.scratch import materialize_all
 
 SCENARIO_ZONE = ["scenario_id", "zone_id"]
 SCENARIO_STORE = ["scenario_id", "store"]
@@ -38,9 +37,12 @@ class Scenarios:
     unique_blocks: bool = False
 
     def only(self, chosen: DataFrame | str | None) -> Scenarios:
-        """Narrow the scenario tables as ``scenario_slice`` does."""
-        tables = ("sites", "weights", "factors", "block_filter")
-        return replace(self, **{name: scenario_slice(getattr(self, name), chosen) for name in tables})
+        """Keep the scenarios that ``scenario_slice`` would, and only the blocks of their zones."""
+        if chosen is None:
+            return self
+        names = ("sites", "weights", "factors", "block_filter")
+        tables = {name: scenario_slice(getattr(self, name), chosen) for name in names}
+        return replace(self, blocks=in_zones(self.blocks, tables["weights"]), **tables)
 
     def on_clean_blocks(self, blocks: DataFrame) -> Scenarios:
         """The same scenarios on a block table with one row per id."""
@@ -50,29 +52,29 @@ class Scenarios:
 def scenario_slice(rows: DataFrame, chosen: DataFrame | str | None) -> DataFrame:
     """The rows of one scenario given by id, or of those named in a DataFrame. ``None`` keeps every row."""
     if isinstance(chosen, DataFrame):
-        return rows.join(chosen.select("scenario_id").distinct(), "scenario_id", "left_semi")
+        return rows.join(chosen.select("scenario_id"), "scenario_id", "left_semi")
     return rows if chosen is None else rows.where(F.col("scenario_id") == chosen)
 
 
 def weighted_zones(weights: DataFrame) -> DataFrame:
     """The zones that each scenario's weights name. They alone set the scope of the model."""
-    return weights.select(*SCENARIO_ZONE).dropna().distinct()
+    return complete(weights.select(*SCENARIO_ZONE)).distinct()
 
 
 def weighted_stores(weights: DataFrame) -> DataFrame:
     """The store names in each scenario's weights."""
-    return weights.select(*SCENARIO_STORE).dropna().distinct()
+    return complete(weights.select(*SCENARIO_STORE)).distinct()
 
 
 def min_weights(weights: DataFrame) -> DataFrame:
     """One weight per scenario, zone and store: the smallest given."""
-    return weights.dropna(subset=SCENARIO_ZONE_STORE).groupBy(*SCENARIO_ZONE_STORE).agg(F.min("weight").alias("weight"))
+    return complete(weights, *SCENARIO_ZONE_STORE).groupBy(*SCENARIO_ZONE_STORE).agg(F.min("weight").alias("weight"))
 
 
 def settled_factors(factors: DataFrame) -> DataFrame:
     """The factor of each scenario and store for which exactly one value is given."""
-    spans = factors.dropna().groupBy(*SCENARIO_STORE).agg(F.min("factor").alias("factor"), F.max("factor").alias("top"))
-    return spans.where(F.col("factor") == F.col("top")).drop("top")
+    agreed = F.when(F.min("factor") == F.max("factor"), F.min("factor")).alias("factor")
+    return complete(complete(factors).groupBy(*SCENARIO_STORE).agg(agreed), "factor")
 
 
 def in_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
@@ -82,12 +84,12 @@ def in_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
 def listed_blocks(blocks: DataFrame, block_filter: DataFrame) -> DataFrame:
     """The block rows that each scenario's filter lists."""
-    return blocks.join(block_filter.dropna().distinct(), "block_id")
+    return blocks.join(complete(block_filter).distinct(), "block_id")
 
 
 def partial_zones(blocks: DataFrame, block_filter: DataFrame) -> DataFrame:
     """The zones of each scenario that hold a listed block."""
-    return listed_blocks(blocks, block_filter).select(*SCENARIO_ZONE).dropna().distinct()
+    return complete(listed_blocks(blocks, block_filter).select(*SCENARIO_ZONE)).distinct()
 
 
 def with_area(rows: DataFrame, is_partial: Column | bool) -> DataFrame:
@@ -108,12 +110,11 @@ def area_blocks(blocks: DataFrame, block_filter: DataFrame) -> DataFrame:
     return with_area(blocks, False).unionByName(listed)
 
 
-def distinct_blocks(blocks: DataFrame) -> DataFrame:
-    """Each different block row once. ``shares_id`` marks the rows whose id is also on a differing row."""
-    shared = blocks.join(ambiguous_keys(blocks, ["block_id"]), "block_id", "left_semi")
-    odd = shared.unionByName(blocks.where(F.isnull("block_id"))).distinct()
-    lone = unambiguous(blocks, ["block_id"])
-    return lone.withColumn("shares_id", F.lit(False)).unionByName(odd.withColumn("shares_id", F.isnotnull("block_id")))
+def distinct_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each different row once. ``shares_id`` marks the rows whose id is on several rows of ``blocks``."""
+    repeated = complete(blocks.select("block_id")).groupBy("block_id").count().where(F.col("count") > 1)
+    counted = rows.distinct().join(repeated, "block_id", "left")
+    return counted.select(*rows.columns, F.isnotnull("count").alias("shares_id"))
 
 
 def effective_blocks(blocks: DataFrame, weights: DataFrame, block_filter: DataFrame) -> DataFrame:
@@ -121,10 +122,8 @@ def effective_blocks(blocks: DataFrame, weights: DataFrame, block_filter: DataFr
 
     A zone with a listed block keeps only its listed blocks; every other zone stays whole.
     """
-    rows, areas = materialize_all(
-        in_zones(blocks, weights).distinct(), assign_areas(weighted_zones(weights), blocks, block_filter)
-    )
-    kept = fan_out_join(area_blocks(rows, block_filter), areas, AREA)
+    areas = assign_areas(weighted_zones(weights), blocks, block_filter)
+    kept = fan_out_join(area_blocks(blocks, block_filter).distinct(), areas, AREA)
     return kept.select(*SCENARIO_ZONE, "block_id", "city", "lon", "lat", "spend", "is_partial")
 
 

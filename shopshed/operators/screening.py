@@ -11,7 +11,7 @@ from shopshed.operators.cleaning import known_links
 from shopshed.operators.discovery import reached_zones
 from shopshed.operators.gravity import Allocation
 from shopshed.operators.joins import fan_out_join
-from shopshed.operators.scenarios import SCENARIO_ZONE, distinct_blocks, in_zones, with_area
+from shopshed.operators.scenarios import SCENARIO_ZONE, distinct_blocks, with_area
 from shopshed.sources.scratch import materialize, materialize_all
 
 
@@ -27,14 +27,15 @@ def default_allocation(blocks: DataFrame, stores: DataFrame, store_zones: DataFr
         .select(*SCENARIO_ZONE, F.isnull("store").alias("is_candidate"), *position_as(STORE), "factor")
         .withColumn("weight", F.lit(1.0))
     )
-    return Allocation.prepare(with_area(distinct_blocks(in_zones(blocks, zones)), False), with_area(offers, False))
+    rows = distinct_blocks(with_area(blocks, False), blocks)
+    return Allocation(rows, with_area(offers, False), (blocks, offers))
 
 
 def screened_zones(allocation: Allocation) -> DataFrame:
     """Per scenario and zone: the number of rivals, the candidate's capture and theirs."""
     is_candidate = F.col("is_candidate")
     return (
-        allocation.results()
+        allocation.without_failed(allocation.outcomes)
         .groupBy(*SCENARIO_ZONE)
         .agg(
             F.count_if(~is_candidate).alias("competitors"),

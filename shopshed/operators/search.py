@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopshed.operators.cleaning import complete
 from shopshed.sources.scratch import materialize
 
 
@@ -32,7 +33,7 @@ def first_crossing(
         if_none = F.lit(probes if scan else None)
         found = F.coalesce(F.nullif(F.array_position("passed", True), F.lit(0)), if_none) - 1
         brackets = materialize(
-            brackets.join(tested.select(*key, found.alias("first_passed")).dropna(), key).select(
+            brackets.join(complete(tested.select(*key, found.alias("first_passed"))), key).select(
                 *key,
                 (F.col("low") + F.greatest(first - 1, F.lit(0)) * step).alias("low"),
                 F.when(first > 0, step).otherwise(0.0).alias("width"),

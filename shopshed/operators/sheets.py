@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopshed.functions import ColumnOrName, column
-from shopshed.functions.text import is_blank, is_filled, to_number
-from shopshed.operators.cleaning import first_reason
+from shopshed.functions.text import is_blank, is_filled, money_text, to_number
+from shopshed.operators.cleaning import complete, first_reason
 from shopshed.operators.joins import fan_out_join
 from shopshed.operators.scenarios import SCENARIO_STORE, SCENARIO_ZONE, SCENARIO_ZONE_STORE, Scenarios, scenario_slice
 
@@ -40,8 +40,9 @@ def matrix_columns(sheet_rows: DataFrame) -> DataFrame:
 
 def matrix_rows(sheet_rows: DataFrame) -> DataFrame:
     """The lines of the weight matrices that name a zone."""
-    lines = sheet_rows.where((F.col("sheet") == "weights") & (F.col("row_no") != 0))
-    return lines.select("scenario_id", "row_no", F.get("cells", 0).alias("zone_id"), "cells").where(is_filled("zone_id"))
+    zone_id = F.get("cells", 0)
+    lines = sheet_rows.where((F.col("sheet") == "weights") & (F.col("row_no") != 0) & is_filled(zone_id))
+    return lines.select("scenario_id", "row_no", zone_id.alias("zone_id"), "cells")
 
 
 def candidate_rows(rows: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def list_sheet_problems(sheet_rows: DataFrame) -> DataFrame:
         .where(F.isnull("factor") & ~is_blank("cell"))
         .select(*SHEET, F.lit("unreadable_factor").alias("reason"), "row_no", "cell")
     )
-    rejected = _list_layouts(sheet_rows).select(*SHEET, "reason").dropna()
+    rejected = complete(_list_layouts(sheet_rows).select(*SHEET, "reason"))
     return unreadable.unionByName(rejected, allowMissingColumns=True)
 
 
@@ -169,7 +170,7 @@ def edited_scenarios(saved: Scenarios, imported_weights: DataFrame, imported_lis
 
 def capture_cells(sheet_rows: DataFrame, capture: DataFrame) -> DataFrame:
     """Capture on the axes of each evaluated scenario's own matrix; 0 where the pair was not evaluated."""
-    rows = scenario_slice(matrix_rows(sheet_rows), capture).drop("cells")
+    rows = scenario_slice(matrix_rows(sheet_rows), capture.select("scenario_id").distinct()).drop("cells")
     amounts = capture.select(*SCENARIO_ZONE_STORE, "capture", F.lit(True).alias("evaluated"))
     amount = F.when(F.col("evaluated"), F.col("capture")).otherwise(0.0)
     return (
@@ -222,7 +223,5 @@ def capture_lines(cells: DataFrame) -> DataFrame:
     """The result of ``capture_cells`` as wide sheets, in each sheet's own row and column order."""
     columns = cells.select("scenario_id", F.lit(0).alias("row_no"), "column_no", "store").distinct()
     head = columns.groupBy("scenario_id", "row_no").agg(_line(F.lit("zone_id"), "column_no", "store"))
-    body = cells.groupBy("scenario_id", "row_no", "zone_id").agg(
-        _line("zone_id", "column_no", F.col("capture").cast("string"))
-    )
+    body = cells.groupBy("scenario_id", "row_no", "zone_id").agg(_line("zone_id", "column_no", money_text("capture")))
     return head.unionByName(body.drop("zone_id"))

@@ -1,5 +1,5 @@
 """The jobs. Each takes a session and the location of the input tables, and returns its result.
 
-Jobs that save anything also take ``out_dir``, the workspace. Without one they write to a fresh scratch folder,
-which suits a trial run. Any job can be run again after a stop and leaves the same output.
+Jobs that save anything, or work on saved scenarios, also take ``out_dir``, the workspace. Without one they use a
+fresh scratch folder, which suits a trial run. Any job can be run again after a stop and leaves the same output.
 """

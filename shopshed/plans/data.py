@@ -1,4 +1,4 @@
-"""The input tables of one job."""
+"""The input tables and the workspace of one job."""
 
 from __future__ import annotations
 
@@ -12,16 +12,22 @@ from shopshed.operators.scenarios import Scenarios
 from shopshed.session import concurrently
 from shopshed.sources.inputs import null_unknowns, read_raw
 from shopshed.sources.scratch import materialize
+from shopshed.sources.workspace import Workspace
 
 
 class Data:
-    """Opens each table at ``location`` when it is first needed. ``data[name]`` has unknown numbers as null."""
+    """Opens each table at ``data_dir`` when it is first needed. ``data[name]`` has unknown numbers as null.
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        if not location or not location.strip():
+    The scenario tables start as the input tables of their name. Once a job has saved one in the workspace, at
+    ``out_dir``, it lives there.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
+        if not data_dir or not data_dir.strip():
             raise ValueError("the location of the input tables is empty")
         self.spark = spark
-        self.location = location
+        self.location = data_dir
+        self.workspace = Workspace(spark, out_dir)
         self._raw: dict[str, DataFrame] = {}
         self._tables: dict[str, DataFrame] = {}
 
@@ -61,13 +67,27 @@ class Data:
         blocks = materialize(self.open("blocks", "stores", "store_zones").clean_blocks)
         return blocks, cleaning.accept_links(self["store_zones"], self.stores, blocks)
 
+    def saved(self, name: str) -> DataFrame:
+        """A scenario table as last saved."""
+        initial = self._initial(name)
+        return self.workspace.table(name).read_or(initial).select(*initial.columns)
+
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the scenarios in ``rows`` in a scenario table, and return the whole table."""
+        initial = self._initial(name)
+        self.workspace.table(name).create(initial).replace(rows.select(*initial.columns))
+        return self.saved(name)
+
     def scenarios(self) -> Scenarios:
         """The scenarios as last saved, on the raw blocks."""
-        self.open("blocks", "stores", "sites", "weights", "factors", "block_filter")
-        lists = {name: self[name] for name in ("weights", "factors", "block_filter")}
-        return Scenarios(self["blocks"], self.stores, self.sites, **lists)
+        names = ("sites", "weights", "factors", "block_filter")
+        self.open("blocks", "stores", *names)
+        return Scenarios(self["blocks"], self.stores, **{name: self.saved(name) for name in names})
 
     def market(self) -> Market:
         """Today's market."""
         self.open("blocks", "stores", "store_zones")
-        return Market(self.clean_blocks, self.stores, self["store_zones"])
+        return Market(self["blocks"], self.stores, self["store_zones"])
+
+    def _initial(self, name: str) -> DataFrame:
+        return self.sites if name == "sites" else self[name]

@@ -12,20 +12,18 @@ from shopshed.operators.scenarios import scenario_slice
 from shopshed.plans.data import Data
 from shopshed.session import concurrently
 from shopshed.sources.scratch import materialize, materialize_all
-from shopshed.sources.workspace import Workspace
 
 
 class Discovery:
     """The zones and competitors of some sites, and the steps that save and export them."""
 
-    def __init__(self, data: Data, workspace: Workspace, sites: DataFrame) -> None:
-        self.workspace = workspace
+    def __init__(self, data: Data, sites: DataFrame) -> None:
+        self.workspace = data.workspace
         self.store_zones = data.open("blocks", "stores", "store_zones", "formats")["store_zones"]
-        formats = workspace.table("formats").read_or(data["formats"])
         self.sites, self.stores = materialize_all(sites, data.stores)
         self.zones = discovery.trade_zones(data["blocks"], self.sites)
         self.competitors = discovery.competitor_stores(
-            self.zones, data["blocks"], self.stores, self.store_zones, self.sites, formats
+            self.zones, data["blocks"], self.stores, self.store_zones, self.sites, data.saved("formats")
         )
 
     def save(self, name: str, rows: DataFrame) -> None:
@@ -44,16 +42,19 @@ class Discovery:
         """Replace the factor sheets of these scenarios."""
         self.workspace.sheets("factors").replace(sheets.factor_lines(self.factors(), self.sites))
 
-    def export_coverage_matrices(self) -> None:
-        """Replace the wide 0/1 matrices of these scenarios. One without zones is left without a matrix."""
+    def coverage_lines(self) -> DataFrame:
+        """The wide 0/1 matrices of known links."""
         covered = discovery.coverage_pairs(self.zones, self.stores, self.store_zones)
-        lines = sheets.coverage_lines(self.zones, self.competitors, covered)
-        self.workspace.sheets("coverage").replace(lines, self.sites)
+        return sheets.coverage_lines(self.zones, self.competitors, covered)
+
+    def export_coverage_matrices(self) -> None:
+        """Replace the matrices of these scenarios. One without zones is left without a matrix."""
+        self.workspace.sheets("coverage").replace(self.coverage_lines(), self.sites)
 
 
 def _discover(spark: SparkSession, data_dir: str, out_dir: str | None, scenario_id: str | None) -> Discovery:
-    data = Data(spark, data_dir)
-    return Discovery(data, Workspace(spark, out_dir), scenario_slice(data.sites, scenario_id))
+    data = Data(spark, data_dir, out_dir)
+    return Discovery(data, scenario_slice(data.saved("sites"), scenario_id))
 
 
 def new_site(
@@ -90,13 +91,13 @@ def discover_sites(
 
     Returns the coverage matrices with one row per cell.
     """
-    data, workspace = Data(spark, data_dir), Workspace(spark, out_dir)
+    data = Data(spark, data_dir, out_dir)
     given = (scenario_id, lon, lat, radius_km)
-    found = Discovery(data, workspace, data.sites if given == (None,) * len(given) else new_site(spark, *given))
+    found = Discovery(data, data.sites if given == (None,) * len(given) else new_site(spark, *given))
     cells, *_ = concurrently(
         spark,
         lambda: discovery.coverage_cells(found.zones, found.factors(), found.store_zones),
-        lambda: found.save("sites", found.sites),
+        lambda: data.save("sites", found.sites),
         lambda: found.save("trade_zones", found.zones),
         lambda: found.save("competitors", found.competitors),
         found.report_unsearchable,
@@ -110,10 +111,10 @@ def trade_zones(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, scenario_id: str | None = None
 ) -> DataFrame:
     """List and save the zones within reach of each site, nearest first."""
-    data = Data(spark, data_dir)
-    sites = materialize(scenario_slice(data.sites, scenario_id))
+    data = Data(spark, data_dir, out_dir).open("blocks", "sites")
+    sites = materialize(scenario_slice(data.saved("sites"), scenario_id))
     zones = discovery.trade_zones(data["blocks"], sites)
-    Workspace(spark, out_dir).table("trade_zones").replace(zones, sites)
+    data.workspace.table("trade_zones").replace(zones, sites)
     return zones
 
 

@@ -1,7 +1,6 @@
 """Taking in the sheets that analysts hand back.
 
-Sheets come from the ``sheet_rows`` table, or from delimited files if ``sheets_dir`` is given. The saved scenario
-tables start as copies of the input tables, and from then on live in the workspace.
+Sheets come from the ``sheet_rows`` table, or from delimited files if ``sheets_dir`` is given.
 """
 
 from __future__ import annotations
@@ -24,12 +23,6 @@ def handed_in(data: Data, sheets_dir: str | None) -> DataFrame:
     return data["sheet_rows"] if sheets_dir is None else materialize(read_sheet_files(data.spark, sheets_dir))
 
 
-def save_edits(data: Data, workspace: Workspace, name: str, edited: DataFrame) -> DataFrame:
-    """Replace the edited scenarios in a saved scenario table, and return the whole table."""
-    columns = data[name].columns
-    return workspace.table(name).create(data[name]).replace(edited.select(*columns)).read().select(*columns)
-
-
 def report_weight_sheets(workspace: Workspace, lines: DataFrame, weights: DataFrame) -> None:
     """Replace the problems on record for the scenarios in ``lines`` with those of their weight sheets."""
     problems = sheets.weight_sheet_problems(lines, weights)
@@ -45,9 +38,10 @@ def import_weight_sheets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets_dir: str | None = None
 ) -> DataFrame:
     """Turn wide zone by store matrices into weights, and report what cannot be read."""
-    lines = handed_in(Data(spark, data_dir), sheets_dir)
+    data = Data(spark, data_dir, out_dir)
+    lines = handed_in(data, sheets_dir)
     weights = materialize(sheets.import_weights(lines))
-    report_weight_sheets(Workspace(spark, out_dir), lines, weights)
+    report_weight_sheets(data.workspace, lines, weights)
     return weights
 
 
@@ -55,8 +49,9 @@ def import_list_sheets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets_dir: str | None = None
 ) -> DataFrame:
     """Turn factor, block filter and format sheets into typed rows, and report what cannot be read."""
-    lines = handed_in(Data(spark, data_dir), sheets_dir)
-    report_list_sheets(Workspace(spark, out_dir), lines)
+    data = Data(spark, data_dir, out_dir)
+    lines = handed_in(data, sheets_dir)
+    report_list_sheets(data.workspace, lines)
     return sheets.import_lists(lines)
 
 
@@ -64,8 +59,8 @@ def replace_scenario_weights(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets_dir: str | None = None
 ) -> DataFrame:
     """Replace the saved weights of every scenario whose sheet gives any, and return the whole table."""
-    data = Data(spark, data_dir)
-    return save_edits(data, Workspace(spark, out_dir), "weights", sheets.import_weights(handed_in(data, sheets_dir)))
+    data = Data(spark, data_dir, out_dir)
+    return data.save("weights", sheets.import_weights(handed_in(data, sheets_dir)))
 
 
 def replace_scenario_lists(
@@ -75,11 +70,11 @@ def replace_scenario_lists(
 
     An absent, rejected or empty sheet leaves the saved list in force.
     """
-    data, workspace = Data(spark, data_dir), Workspace(spark, out_dir)
+    data = Data(spark, data_dir, out_dir)
     lists = materialize(sheets.import_lists(handed_in(data, sheets_dir)))
 
     def save(name: str) -> DataFrame:
-        table = save_edits(data, workspace, name, sheets.list_rows(lists, name))
+        table = data.save(name, sheets.list_rows(lists, name))
         return table.withColumnRenamed(sheets.ENTRY_COLUMNS[name], "entry").select(F.lit(name).alias("table_name"), "*")
 
     tables = concurrently(spark, *(partial(save, name) for name in sheets.ENTRY_COLUMNS))

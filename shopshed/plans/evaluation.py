@@ -38,42 +38,38 @@ def evaluate_sites(
     has_area = isinstance(sales_area, int | float) and math.isfinite(sales_area)
     if (scenario_id, sales_area) != (None, None) and not (scenario_id and has_area):
         raise ValueError("evaluating one scenario takes both its scenario_id and a finite sales_area")
-    data, workspace = Data(spark, data_dir), Workspace(spark, out_dir)
+    data = Data(spark, data_dir, out_dir)
     data.open("blocks", "stores", "sites", "weights", "factors", "block_filter")
     lines = scenario_slice(editing.handed_in(data, sheets_dir), scenario_id)
     weights, lists = materialize_all(sheets.import_weights(lines), sheets.import_lists(lines))
     candidates = sheets.sheet_candidates(weights)
     changes = candidates.withColumn("sales_area", F.lit(float(sales_area))) if has_area else candidates
 
-    def name_sites() -> DataFrame:
-        table = workspace.table("sites").create(data.sites)
-        return table.replace(sheets.update_sites(table.read(), changes)).read()
-
     def save_list(name: str) -> DataFrame:
-        return editing.save_edits(data, workspace, name, scenario_slice(sheets.list_rows(lists, name), candidates))
+        return data.save(name, scenario_slice(sheets.list_rows(lists, name), candidates))
 
     sites, factors, block_filter, *_ = concurrently(
         spark,
-        name_sites,
+        lambda: data.save("sites", sheets.update_sites(data.saved("sites"), changes)),
         lambda: save_list("factors"),
         lambda: save_list("block_filter"),
-        lambda: editing.save_edits(data, workspace, "weights", weights),
-        lambda: editing.report_weight_sheets(workspace, lines, weights),
-        lambda: editing.report_list_sheets(workspace, lines),
+        lambda: data.save("weights", weights),
+        lambda: editing.report_weight_sheets(data.workspace, lines, weights),
+        lambda: editing.report_list_sheets(data.workspace, lines),
     )
     allocation = Allocation.of(Scenarios(data["blocks"], data.stores, sites, weights, factors, block_filter))
     capture = gravity.demand_capture(allocation)
 
     def export_report() -> DataFrame:
         report = materialize(reports.with_zone_order(reports.zone_report(capture, candidates), weights))
-        saved = workspace.table("evaluations").replace(report, candidates).read()
-        workspace.export("evaluations", saved, "scenario_id", "zone_pos", "row_pos")
+        saved = data.workspace.table("evaluations").replace(report, candidates).read()
+        data.workspace.export("evaluations", saved, "scenario_id", "zone_pos", "row_pos")
         return report
 
     def export_matrices() -> None:
-        workspace.sheets("capture").replace(sheets.capture_lines(sheets.capture_cells(lines, capture)), candidates)
+        data.workspace.sheets("capture").replace(sheets.capture_lines(sheets.capture_cells(lines, capture)), candidates)
 
-    return concurrently(spark, export_report, export_matrices, lambda: report_failures(workspace, allocation))[0]
+    return concurrently(spark, export_report, export_matrices, lambda: report_failures(data.workspace, allocation))[0]
 
 
 def edited_capture(data: Data, lines: DataFrame) -> DataFrame:
@@ -86,18 +82,20 @@ def capture_matrix(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets_dir: str | None = None
 ) -> DataFrame:
     """Export the edited scenarios' capture on the axes of each analyst's own matrix, and return its cells."""
-    data = Data(spark, data_dir)
+    data = Data(spark, data_dir, out_dir)
     lines = editing.handed_in(data, sheets_dir)
     cells = materialize(sheets.capture_cells(lines, edited_capture(data, lines)))
-    Workspace(spark, out_dir).sheets("capture").replace(sheets.capture_lines(cells))
+    data.workspace.sheets("capture").replace(sheets.capture_lines(cells))
     return cells
 
 
-def compare_scenario_edits(spark: SparkSession, data_dir: str, sheets_dir: str | None = None) -> DataFrame:
+def compare_scenario_edits(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets_dir: str | None = None
+) -> DataFrame:
     """Show what unsaved sheet edits change against the saved evaluation."""
-    data = Data(spark, data_dir)
+    data = Data(spark, data_dir, out_dir)
     lines = editing.handed_in(data, sheets_dir)
-    inputs = data.scenarios().only(lines)
+    inputs = data.scenarios().only(lines.where("sheet = 'weights' AND row_no = 0"))
     saved, edited = concurrently(
         spark, lambda: gravity.demand_capture(Allocation.of(inputs)), lambda: edited_capture(data, lines)
     )
@@ -108,11 +106,11 @@ def demand_capture(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, scenario_id: str | None = None
 ) -> DataFrame:
     """Work out how much of each zone's spending goes to the candidate and to each rival."""
-    workspace = Workspace(spark, out_dir)
-    allocation = Allocation.of(Data(spark, data_dir).scenarios().only(scenario_id))
+    data = Data(spark, data_dir, out_dir)
+    allocation = Allocation.of(data.scenarios().only(scenario_id))
     capture = gravity.demand_capture(allocation)
     ordered, _ = concurrently(
-        spark, lambda: reports.in_capture_order(capture), lambda: report_failures(workspace, allocation)
+        spark, lambda: reports.in_capture_order(capture), lambda: report_failures(data.workspace, allocation)
     )
     return ordered
 
@@ -121,41 +119,43 @@ def block_capture(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, scenario_id: str | None = None
 ) -> DataFrame:
     """Split each block's spending among the stores that serve its zone."""
-    allocation = Allocation.of(Data(spark, data_dir).scenarios().only(scenario_id))
-    report_failures(Workspace(spark, out_dir), allocation)
+    data = Data(spark, data_dir, out_dir)
+    allocation = Allocation.of(data.scenarios().only(scenario_id))
+    report_failures(data.workspace, allocation)
     return gravity.block_capture(allocation)
 
 
 def zone_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export each store's share of selling area and of captured spending in every scenario's zones."""
-    inputs = Data(spark, data_dir).scenarios()
+    data = Data(spark, data_dir, out_dir)
+    inputs = data.scenarios()
     report = materialize(reports.zone_report(gravity.demand_capture(Allocation.of(inputs)), inputs.sites))
-    Workspace(spark, out_dir).export("zone_report", report, "scenario_id", "zone_id", "row_pos")
+    data.workspace.export("zone_report", report, "scenario_id", "zone_id", "row_pos")
     return report
 
 
-def effective_blocks(spark: SparkSession, data_dir: str, scenario_id: str | None = None) -> DataFrame:
+def effective_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the blocks that count in each scenario's zones once its block filter is applied."""
-    data = Data(spark, data_dir).open("blocks", "weights", "block_filter")
-    weights = scenario_slice(data["weights"], scenario_id)
-    return scenarios.effective_blocks(data["blocks"], weights, data["block_filter"])
+    data = Data(spark, data_dir, out_dir).open("blocks", "weights", "block_filter")
+    return scenarios.effective_blocks(data["blocks"], data.saved("weights"), data.saved("block_filter"))
 
 
 def scenario_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List each scenario's candidate and weighted rivals, and report the inputs that contradict themselves."""
-    data = Data(spark, data_dir).open("stores", "sites", "weights", "factors")
-    conflicts = reports.conflicting_inputs(data["stores"], data["sites"], data["factors"])
-    Workspace(spark, out_dir).problems("conflicting_inputs").overwrite(conflicts)
-    return scenarios.scenario_stores(data.stores, data.sites, data["weights"], data["factors"])
+    data = Data(spark, data_dir, out_dir).open("stores", "sites", "weights", "factors")
+    factors = data.saved("factors")
+    conflicts = reports.conflicting_inputs(data["stores"], data["sites"], factors)
+    data.workspace.problems("conflicting_inputs").overwrite(conflicts)
+    return scenarios.scenario_stores(data.stores, data.saved("sites"), data.saved("weights"), factors)
 
 
 def validate_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count what will make each saved scenario fail or lose capture, and save the offending names and ids."""
-    offenders = reports.scenario_offenders(Data(spark, data_dir).scenarios())
-    saved = Workspace(spark, out_dir).problems("scenarios").overwrite(offenders).read()
+    data = Data(spark, data_dir, out_dir)
+    saved = data.workspace.problems("scenarios").overwrite(reports.scenario_offenders(data.scenarios())).read()
     return saved.groupBy("scenario_id", "problem").agg(F.count("*").alias("offenders"))
 
 
-def reconcile_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_capture(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check that the money adds up: spending available in each scenario's zones against spending handed out."""
-    return reports.reconcile_capture(Data(spark, data_dir).scenarios())
+    return reports.reconcile_capture(Data(spark, data_dir, out_dir).scenarios())

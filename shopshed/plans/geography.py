@@ -53,12 +53,12 @@ def demand_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.demand_grid(data.clean_blocks, data.stores)
 
 
-def trade_area_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_area_outlines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dissolve each site's zones into one map outline, trimmed to the listed blocks in partial zones."""
-    data = Data(spark, data_dir).open("blocks", "sites", "block_filter")
+    data = Data(spark, data_dir, out_dir).open("blocks", "sites", "block_filter")
     zones, parsed = concurrently(
         spark,
-        lambda: discovery.reached_zones(data["blocks"], data.sites),
+        lambda: discovery.reached_zones(data["blocks"], data.saved("sites")),
         lambda: maps.parse_outlines(read_outlines(spark, data_dir)),
     )
-    return outlines.trade_area_outlines(zones, parsed, data["blocks"], data["block_filter"])
+    return outlines.trade_area_outlines(zones, parsed, data["blocks"], data.saved("block_filter"))

@@ -6,40 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopshed.operators import cleaning, discovery
 from shopshed.plans.data import Data
-from shopshed.sources import migrations
 from shopshed.sources.workspace import Workspace
 
 
 def load_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish one clean row per block, for work on the whole market."""
-    data, workspace = Data(spark, data_dir), Workspace(spark, out_dir)
-    accepted = workspace.table("blocks").overwrite(data.clean_blocks).read()
-    workspace.problems("blocks").overwrite(cleaning.rejected_blocks(data.raw("blocks"), accepted))
+    data = Data(spark, data_dir, out_dir)
+    accepted = data.workspace.table("blocks").overwrite(data.clean_blocks).read()
+    data.workspace.problems("blocks").overwrite(cleaning.rejected_blocks(data.raw("blocks"), accepted))
     return accepted
 
 
 def load_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the stores whose name means one store."""
-    data, workspace = Data(spark, data_dir), Workspace(spark, out_dir)
-    accepted = workspace.table("stores").overwrite(data.stores).read()
-    workspace.problems("stores").overwrite(cleaning.rejected_stores(data.raw("stores"), accepted))
+    data = Data(spark, data_dir, out_dir)
+    accepted = data.workspace.table("stores").overwrite(data.stores).read()
+    data.workspace.problems("stores").overwrite(cleaning.rejected_stores(data.raw("stores"), accepted))
     return accepted
 
 
 def load_store_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the store-serves-zone links whose two ends exist."""
-    data, workspace = Data(spark, data_dir), Workspace(spark, out_dir)
+    data = Data(spark, data_dir, out_dir)
     links = cleaning.accept_links(data["store_zones"], data.stores, data.clean_blocks)
-    accepted = workspace.table("store_zones").overwrite(links).read()
-    workspace.problems("store_zones").overwrite(cleaning.rejected_links(data["store_zones"], data.stores, accepted))
+    accepted = data.workspace.table("store_zones").overwrite(links).read()
+    rejected = cleaning.rejected_links(data["store_zones"], data.stores, accepted)
+    data.workspace.problems("store_zones").overwrite(rejected)
     return accepted
 
 
 def load_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Register a batch of sites, each in place of its scenario's earlier one, and return the batch as saved."""
-    data, workspace = Data(spark, data_dir), Workspace(spark, out_dir)
-    saved = workspace.table("sites").replace(data.sites).read()
-    workspace.problems("sites").overwrite(cleaning.rejected_sites(data.raw("sites"), data.sites))
+    data = Data(spark, data_dir, out_dir)
+    saved = data.workspace.table("sites").replace(data.sites).read()
+    data.workspace.problems("sites").overwrite(cleaning.rejected_sites(data.raw("sites"), data.sites))
     return saved.join(data.sites, "scenario_id", "left_semi").select(*data.sites.columns)
 
 
@@ -47,8 +47,3 @@ def refresh_format_list(spark: SparkSession, data_dir: str, out_dir: str | None
     """Publish the list of store formats that analysts choose competitors from."""
     formats = discovery.store_formats(Data(spark, data_dir)["stores"])
     return Workspace(spark, out_dir).export("format_list", formats, "store_format")
-
-
-def upgrade_workspace(spark: SparkSession, out_dir: str) -> None:
-    """Create the scenario tables, or bring those of an older layout up to date without losing rows."""
-    migrations.upgrade(Workspace(spark, out_dir))

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopshed.operators import change_logs, gravity
+from shopshed.operators.cleaning import complete
 from shopshed.operators.gravity import Allocation
 from shopshed.operators.scenarios import SCENARIO_ZONE_STORE, Scenarios, in_zones, scenario_slice
 from shopshed.plans.data import Data
 from shopshed.session import concurrently
 from shopshed.sources.scratch import materialize
-from shopshed.sources.workspace import Workspace
 
 # Brings a table that depends on the blocks up to date, given all current blocks and the zones that changed.
 Refresh = Callable[[DataFrame, DataFrame], None]
@@ -25,12 +25,12 @@ Refresh = Callable[[DataFrame, DataFrame], None]
 class SavedSites:
     """The workspace's site table, which starts from the accepted sites."""
 
-    def __init__(self, data: Data, workspace: Workspace) -> None:
+    def __init__(self, data: Data) -> None:
         self.columns = [*data.sites.columns, "last_request_id"]
         untouched = data.sites.withColumn("last_request_id", F.lit(None).cast("bigint"))
-        self.sites = workspace.table("sites").create(untouched).ensure("last_request_id bigint")
-        self.deciding = workspace.table("deciding_requests")
-        self.quarantine = workspace.problems("site_requests", "request_id")
+        self.sites = data.workspace.table("sites").create(untouched).ensure("last_request_id bigint")
+        self.deciding = data.workspace.table("deciding_requests")
+        self.quarantine = data.workspace.problems("site_requests", "request_id")
 
     def merge(self, requests: DataFrame) -> None:
         """Apply the requests. They are weighed against the earlier deciding ones, since they may be late."""
@@ -45,7 +45,7 @@ class SavedSites:
         return self.sites.read().select(*self.columns)
 
     def _apply(self, requests: DataFrame) -> None:
-        earlier = scenario_slice(self.deciding.read_or(requests.limit(0)), requests)
+        earlier = scenario_slice(self.deciding.read_or(requests.limit(0)), requests.select("scenario_id").distinct())
         deciding = materialize(change_logs.deciding_requests(earlier.unionByName(requests)))
         self.deciding.replace(deciding)
         self.sites.replace(change_logs.requested_sites(self.sites.read(), deciding))
@@ -54,9 +54,9 @@ class SavedSites:
 class SavedBlocks:
     """A workspace table of block states, which starts from the accepted blocks."""
 
-    def __init__(self, data: Data, workspace: Workspace, name: str = "block_states") -> None:
-        self.states = workspace.table(name, "block_id").create(change_logs.unrevised(data.clean_blocks))
-        self.quarantine = workspace.problems(name, "revision_id")
+    def __init__(self, data: Data, name: str = "block_states") -> None:
+        self.states = data.workspace.table(name, "block_id").create(change_logs.unrevised(data.clean_blocks))
+        self.quarantine = data.workspace.problems(name, "revision_id")
 
     def merge(self, revisions: DataFrame, refresh: Refresh | None = None) -> None:
         """Apply the revisions.
@@ -85,31 +85,31 @@ class SavedBlocks:
 
 def affected_scenarios(inputs: Scenarios, zones: DataFrame) -> DataFrame:
     """The scenarios whose weights name one of the zones."""
-    return materialize(in_zones(inputs.weights, zones).select("scenario_id").dropna().distinct())
+    return materialize(complete(in_zones(inputs.weights, zones).select("scenario_id")).distinct())
 
 
 def apply_site_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the analysts' discover and evaluate requests into the saved sites."""
-    data = Data(spark, data_dir).open("sites", "site_requests")
-    sites = SavedSites(data, Workspace(spark, out_dir))
+    data = Data(spark, data_dir, out_dir).open("sites", "site_requests")
+    sites = SavedSites(data)
     sites.merge(data["site_requests"])
     return sites.read()
 
 
 def merge_block_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update, insert and retire saved blocks by their latest revision."""
-    data = Data(spark, data_dir).open("blocks", "block_revisions")
-    blocks = SavedBlocks(data, Workspace(spark, out_dir))
+    data = Data(spark, data_dir, out_dir).open("blocks", "block_revisions")
+    blocks = SavedBlocks(data)
     blocks.merge(data["block_revisions"])
     return blocks.read()
 
 
 def refresh_capture(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the saved capture up to date with block revisions, running only the scenarios they touch."""
-    data, workspace = Data(spark, data_dir), Workspace(spark, out_dir)
+    data = Data(spark, data_dir, out_dir)
     inputs, revisions = data.scenarios(), data["block_revisions"]
-    blocks = SavedBlocks(data, workspace, "capture_block_states")
-    table = workspace.table("capture")
+    blocks = SavedBlocks(data, "capture_block_states")
+    table = data.workspace.table("capture")
 
     def capture(scenarios: Scenarios, refreshed: bool) -> DataFrame:
         rows = gravity.demand_capture(Allocation.of(scenarios))
@@ -117,7 +117,7 @@ def refresh_capture(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     def refresh(current: DataFrame, zones: DataFrame) -> None:
         affected = affected_scenarios(inputs, zones)
-        table.replace(capture(inputs.only(affected).on_clean_blocks(current), refreshed=True), affected)
+        table.replace(capture(inputs.on_clean_blocks(current).only(affected), refreshed=True), affected)
 
     if not table.exists():
         table.overwrite(capture(inputs.on_clean_blocks(blocks.read()), refreshed=False))

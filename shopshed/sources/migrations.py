@@ -30,6 +30,6 @@ def apply_layout(workspace: Workspace, layout: dict[str, str]) -> None:
 
 
 def upgrade(workspace: Workspace) -> None:
-    """Take a workspace through every layout in turn. Rows from before ``scenario_id`` keep a null one."""
+    """Create the scenario tables, or bring them up to date. Rows older than a column have null in it."""
     for layout in (SINGLE_USER_LAYOUT, MULTI_SCENARIO_LAYOUT):
         apply_layout(workspace, layout)

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopshed.session import small_frame
 from shopshed.sources import folders
 from shopshed.sources.saved_table import SavedTable
 from shopshed.sources.scratch import materialize
@@ -57,7 +58,7 @@ def write_sheet_files(lines: DataFrame, path: str, delimiter: str = ",") -> None
     )
 
 
-def _read_lines(spark: SparkSession, path: str, delimiter: str) -> DataFrame:
+def _read_lines(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
     """The lines of the sheets under a folder, by ``scenario`` folder name. An empty unquoted cell is null."""
     stop = re.escape(delimiter)
     in_quotes = r'"(?:[^"]++|"")*+"'
@@ -123,8 +124,8 @@ class SheetShelf:
         """The lines of all current sheets."""
         index = self._index.read()
         exports = [entry.export for entry in index.select("export").distinct().collect()]
-        files = [_read_lines(self.spark, f"{self.path}/{name}", ",").withColumn("export", F.lit(name)) for name in exports]
-        if not files:
-            return self.spark.createDataFrame([], "scenario_id string, row_no int, cells array<string>")
+        if not exports:
+            return small_frame(self.spark, [], "scenario_id string, row_no int, cells array<string>")
+        files = (_read_lines(self.spark, f"{self.path}/{name}").withColumn("export", F.lit(name)) for name in exports)
         current = reduce(DataFrame.unionByName, files).join(index, ["export", "scenario"])
         return current.select("scenario_id", "row_no", "cells")

@@ -17,6 +17,7 @@ from shopshed.sources import folders
 
 MARKER = "_COMMITTED"
 FULL, PATCH = "full", "patch"
+FOLDER_NAME = re.compile(rf"\d+-({FULL}|{PATCH})")
 
 
 @dataclass(frozen=True)
@@ -50,4 +51,4 @@ class Versions:
         return [folder for name in self._names() if live and (folder := f"{self.path}/{name}") < live[0]]
 
     def _names(self) -> list[str]:
-        return [name for name in folders.children(self.spark, self.path) if re.fullmatch(rf"\d+-({FULL}|{PATCH})", name)]
+        return [name for name in folders.children(self.spark, self.path) if FOLDER_NAME.fullmatch(name)]

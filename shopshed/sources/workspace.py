@@ -17,6 +17,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# With its default null marker, the reader would take a quoted empty text for null as well as an empty cell.
+NEVER_A_VALUE = "\0"
 
 
 class Workspace:
@@ -48,8 +50,12 @@ class Workspace:
         """Where a stream keeps its progress."""
         return f"{self.path}/streams/{name}"
 
+    def publish(self, name: str, rows: DataFrame, file_format: str) -> str:
+        """Write the rows as ``parquet`` or ``csv`` in place of the previous output, and return their folder."""
+        writer = rows.write.format(file_format).options(**CSV_OPTIONS if file_format == "csv" else {})
+        return Versions(self.spark, f"{self.path}/{name}").add(writer.save)
+
     def export(self, name: str, rows: DataFrame, *order: str) -> DataFrame:
-        """Publish the rows as CSV in place of the previous export, sorted across its files, and read them back."""
-        ordered = rows.orderBy(*order) if order else rows
-        folder = Versions(self.spark, f"{self.path}/exports/{name}").add(ordered.write.options(**CSV_OPTIONS).csv)
-        return self.spark.read.schema(rows.schema).options(**CSV_OPTIONS).csv(folder)
+        """Publish the rows as CSV, sorted across the files, and read them back."""
+        folder = self.publish(f"exports/{name}", rows.orderBy(*order), "csv")
+        return self.spark.read.schema(rows.schema).options(**CSV_OPTIONS).csv(folder, nullValue=NEVER_A_VALUE)

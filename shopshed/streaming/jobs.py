@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopshed.operators import change_logs, receipts, what_if
+from shopshed.operators.cleaning import complete
 from shopshed.operators.gravity import Allocation
 from shopshed.operators.market_reports import zone_demand
 from shopshed.operators.scenarios import SCENARIO_STORE, in_zones, scenario_slice, weighted_offers
@@ -23,7 +24,6 @@ from shopshed.plans.updates import SavedBlocks, SavedSites, affected_scenarios
 from shopshed.session import concurrently
 from shopshed.sources.scratch import materialize, materialize_all
 from shopshed.sources.versions import Versions
-from shopshed.sources.workspace import Workspace
 from shopshed.streaming.feeds import Sink, read_log, replay_log, run
 
 
@@ -37,9 +37,9 @@ def stream_site_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the saved sites current as the analysts' requests arrive."""
-    data, workspace = Data(spark, data_dir), Workspace(spark, out_dir)
-    folder = workspace.stream_folder("sites")
-    sites = SavedSites(data, workspace)
+    data = Data(spark, data_dir, out_dir)
+    folder = data.workspace.stream_folder("sites")
+    sites = SavedSites(data)
     run(folder, every, Sink("merge", _feed(data, "site_requests", folder, log_dir), sites.merge))
     return sites.read()
 
@@ -48,12 +48,12 @@ def stream_discovery(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Serve discovery continuously: a scenario's last discover request decides its saved zones and competitors."""
-    data, workspace = Data(spark, data_dir), Workspace(spark, out_dir)
-    folder = workspace.stream_folder("discovery")
+    data = Data(spark, data_dir, out_dir)
+    folder = data.workspace.stream_folder("discovery")
     requests = _feed(data, "site_requests", folder, log_dir).where(F.col("request_kind") == change_logs.DISCOVER)
 
     def rediscover(sites: DataFrame) -> None:
-        found = Discovery(data, workspace, sites)
+        found = Discovery(data, sites)
         taken = sites.select("scenario_id", "request_id")
         concurrently(
             spark,
@@ -63,8 +63,8 @@ def stream_discovery(
 
     def entries(list_name: str, table: str, entry: str, position: str) -> DataFrame:
         layout = f"scenario_id string, {entry} string, distance_m double, {position} int, request_id bigint"
-        saved = workspace.table(table).ensure(layout).read().dropna(subset="request_id")
-        named = saved.withColumn("list_name", F.lit(list_name)).withColumnsRenamed({entry: "entry", position: "list_pos"})
+        saved = complete(data.workspace.table(table).ensure(layout).read(), "request_id")
+        named = saved.withColumns({"list_name": F.lit(list_name), "entry": F.col(entry), "list_pos": F.col(position)})
         return named.select("scenario_id", "list_name", "entry", "distance_m", "list_pos", "request_id")
 
     run(folder, every, Sink("lists", change_logs.deciding_requests(requests), rediscover))
@@ -76,10 +76,10 @@ def stream_zone_demand(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep every zone's spending and centroid current as block revisions arrive."""
-    data, workspace = Data(spark, data_dir), Workspace(spark, out_dir)
-    folder = workspace.stream_folder("zone_demand")
-    blocks = SavedBlocks(data, workspace, "zone_demand_block_states")
-    table = workspace.table("zone_demand", "zone_id").create(zone_demand(blocks.read()))
+    data = Data(spark, data_dir, out_dir)
+    folder = data.workspace.stream_folder("zone_demand")
+    blocks = SavedBlocks(data, "zone_demand_block_states")
+    table = data.workspace.table("zone_demand", "zone_id").create(zone_demand(blocks.read()))
 
     def refresh(current: DataFrame, zones: DataFrame) -> None:
         table.replace(zone_demand(in_zones(current, zones)), zones)
@@ -93,18 +93,18 @@ def stream_candidate_capture(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep every candidate's capture current as block revisions arrive, running only the scenarios they touch."""
-    data, workspace = Data(spark, data_dir), Workspace(spark, out_dir)
-    folder = workspace.stream_folder("candidate_capture")
+    data = Data(spark, data_dir, out_dir)
+    folder = data.workspace.stream_folder("candidate_capture")
     inputs = data.scenarios()
     blocks, offers = concurrently(
         spark,
-        lambda: SavedBlocks(data, workspace, "candidate_capture_block_states"),
+        lambda: SavedBlocks(data, "candidate_capture_block_states"),
         lambda: materialize(weighted_offers(inputs)),
     )
-    table = workspace.table("candidate_capture")
+    table = data.workspace.table("candidate_capture")
 
     def capture(current: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
-        allocation = Allocation.of(inputs.only(chosen).on_clean_blocks(current), offers=scenario_slice(offers, chosen))
+        allocation = Allocation.of(inputs.on_clean_blocks(current).only(chosen), offers=scenario_slice(offers, chosen))
         return what_if.site_totals(allocation).select(*SCENARIO_STORE, "zone_count", "capture", "capture_share")
 
     def refresh(current: DataFrame, zones: DataFrame) -> None:
@@ -122,16 +122,16 @@ def stream_observed_capture(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Accumulate each store's monthly takings by the shoppers' home zone, to hold against the model."""
-    data, workspace = Data(spark, data_dir), Workspace(spark, out_dir)
-    folder = workspace.stream_folder("observed_capture")
+    data = Data(spark, data_dir, out_dir)
+    folder = data.workspace.stream_folder("observed_capture")
     blocks, stores = materialize_all(data.clean_blocks.select("block_id", "zone_id"), data.stores.select("store"))
     zoned = receipts.zoned_receipts(_feed(data, "receipts", folder, log_dir), blocks, stores)
-    table = workspace.table("observed_capture", "month_start", "zone_id", "store")
-    quarantine = workspace.problems("receipts", "receipt_id")
+    table = data.workspace.table("observed_capture", "month_start", "zone_id", "store")
+    quarantine = data.workspace.problems("receipts", "receipt_id")
     run(
         folder,
         every,
         Sink("takings", receipts.monthly_takings(zoned), table.replace),
-        Sink("quarantine", zoned.dropna(subset="reason"), lambda batch: quarantine.replace(batch.distinct())),
+        Sink("quarantine", complete(zoned, "reason"), lambda batch: quarantine.replace(batch.distinct())),
     )
     return table.ensure("month_start date, zone_id string, store string, receipt_count bigint, takings double").read()

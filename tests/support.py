@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -14,7 +16,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from shopshed.functions.geo import EARTH_RADIUS_M
+from shopshed.jobs import JOBS
+from shopshed.plans.plain_sql import plain_sql
 from shopshed.sources.schemas import SCHEMAS, column_types
+from shopshed.sources.scratch import scratch_scope
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -61,7 +66,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value is None for value in row], [round(value, 4) for value in row if isinstance(value, float)]
+    leading_digits = [float(f"{value:.7g}") for value in row if isinstance(value, float)]
+    return exact, [value is None for value in row], leading_digits
 
 
 def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -99,3 +105,31 @@ def metres(lon_a, lat_a, lon_b, lat_b):
 
     a, b = vector(lon_a, lat_a), vector(lon_b, lat_b)
     return 2 * EARTH_RADIUS_M * np.arctan2(np.linalg.norm(a - b, axis=-1), np.linalg.norm(a + b, axis=-1))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def run_jobs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future[pa.Table]]:
+    """Run jobs side by side, since on small tables each mostly waits. A failure shows on asking for its result."""
+
+    def run(name: str) -> pa.Table:
+        with scratch_scope(spark):
+            return JOBS[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+def defined(data_dir: str, name: str) -> pa.Table:
+    """What the plain SQL of that name gives."""
+    return run_sql(data_dir, plain_sql(name))
