@@ -10,11 +10,12 @@ import random
 from datetime import datetime, timedelta, timezone
 
 TOWNS = {"Dateline": (179.995, -16.5), "Far North": (40.0, 89.9), "": (-0.004, -0.003)}
-ODD_NAMES = ["", " padded ", "O'Hara, \"B\" `2.º`", "two\nlines", "ÑANDÚ", "ñandú", "\U0001f6d2", "～", "a\\", "007"]
+ODD_NAMES = ["", " padded ", "O'Hara, \"B\" `2.º`", "two\nlines", "ÑANDÚ", "ñandú", "\U0001f6d2", "\uff5e", "a\\", "07"]
 ODD_SCENARIOS = ["", "año/v=2", "007", "a b+c%20*~", "..", "S1", "s1", "x" * 300]
-FORMATS = ["super", "super", "express", "express", "hyper", "SUPER", "super ", "", "\t", " ", None]
+FORMATS = ["super", "super", "express", "express", "hyper", "SUPER", "super ", "", "\t", "\xa0", None]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -999.0]
-CELLS = ["1", "1", "1", "0.5", "2e0", " .25 ", "+3.", "0", "0", "", None, "-1", "0,5", "NaN", "50%", "1e999", "1d", "\t1"]
+CELLS = ["1", "1", "1", "0.5", "2e0", " .25 ", "+3.", "0", "0", "", None, "-1"]
+CELLS += ["0,5", "NaN", "50%", "1e999", "1d", "\t1"]
 START = datetime(2025, 1, 29, tzinfo=timezone.utc)
 
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from shopshed.functions.geo import EARTH_RADIUS_M
@@ -133,3 +135,14 @@ def run_jobs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[s
 def defined(data_dir: str, name: str) -> pa.Table:
     """What the plain SQL of that name gives."""
     return run_sql(data_dir, plain_sql(name))
+
+
+def selected(request: pytest.FixtureRequest) -> list[str]:
+    """The job names of the tests in this run that use the fixture."""
+    return [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
