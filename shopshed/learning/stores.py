@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from shopshed.functions.geo import METRES_PER_DEGREE, SITE, STORE, centroid, is_placed, position_as
 from shopshed.functions.numbers import or_zero, rounded_sum
-from shopshed.learning.validation import Fit, cross_fit, fold_of
+from shopshed.learning.validation import Fit, cross_fit, dealt_folds
+from shopshed.operators.cleaning import complete
 from shopshed.operators.joins import numbered
 from shopshed.operators.proximity import within_reach
 from shopshed.operators.receipts import purchases
 from shopshed.operators.siting import ring_sums
 from shopshed.session import concurrently
+from shopshed.sources.scratch import materialize
 
 LINK_REACH_M = 2000.0
 SURROUNDINGS_M = (500, 1000)
@@ -46,8 +48,9 @@ def learn_store_factor(stores: DataFrame) -> Fit:
         "format_key": "lower(trim(coalesce(store_format, '')))",
         "format_if_no_area": "if(sales_area > 0, NULL, format_key)",
     }
+    stores = materialize(stores.select("store", "store_format", "sales_area", "factor"))
     return cross_fit(
-        stores.select("store", "store_format", "sales_area", "factor", fold_of("store", F.col("factor") > 0)),
+        stores.join(dealt_folds(stores.where(F.col("factor") > 0), "store"), "store", "left"),
         label=F.ln("factor"),
         features=[_terms(terms), FeatureHasher(inputCols=list(terms), outputCol="features", numFeatures=512)],
         estimator=GeneralizedLinearRegression(regParam=1e-3),
@@ -78,11 +81,11 @@ def learn_store_links(candidates: DataFrame, links: DataFrame) -> Fit:
         "log_blocks": "ln(block_count)",
         "log_spread": "ln(1 + zone_spread_m)",
     }
-    linked = F.when(F.col("has_links"), F.isnotnull("copies")).alias("linked")
+    candidates = materialize(candidates)
     rows = (
         candidates.join(links, ["store", "zone_id"], "left")
-        .join(links.select("store", F.lit(True).alias("has_links")).distinct(), "store", "left")
-        .select(*candidates.columns, linked, fold_of("store", F.col("has_links")))
+        .join(dealt_folds(candidates.join(links, "store", "left_semi"), "store"), "store", "left")
+        .select(*candidates.columns, F.when(F.isnotnull("fold"), F.isnotnull("copies")).alias("linked"), "fold")
     )
     return cross_fit(
         rows,
@@ -130,12 +133,14 @@ def forecast_takings(stores: DataFrame, sites: DataFrame, clean_blocks: DataFram
         return rows.where(is_placed()).select(*identity, "lon", "lat", "sales_area", *extra)
 
     takings = purchases(receipts).groupBy("store").agg(rounded_sum("amount").alias("takings"))
-    existing = as_places(stores.join(takings, "store", "left"), "store", "store", "takings")
+    stores = materialize(stores.where(is_placed()).join(takings, "store", "left"))
+    folds = dealt_folds(complete(stores, "takings"), "store")
+    existing = as_places(stores.join(folds, "store", "left"), "store", "store", "takings", "fold")
     places = existing.unionByName(as_places(sites, "site", "scenario_id"), allowMissingColumns=True)
     described = place_surroundings(places, clean_blocks, stores)
     around = {f"log_{name}": f"ln(1 + greatest({name}, 0))" for name in described.drop(*places.columns).columns}
     return cross_fit(
-        described.select("*", fold_of("place", F.isnotnull("takings"))),
+        described,
         label=F.log1p("takings"),
         features=_numeric_features({**AREA_TERMS, **around}),
         estimator=GeneralizedLinearRegression(regParam=1e-2),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopshed.operators.cleaning import complete
-from shopshed.operators.ordering import with_running_totals
+from shopshed.operators.ordering import with_position, with_running_totals
 from shopshed.session import concurrently
 from shopshed.sources.scratch import materialize
 
@@ -27,11 +27,17 @@ class Fit:
     model: PipelineModel | None
 
 
-def fold_of(key: str, is_labelled: Column) -> Column:
-    """The ``fold`` of a labelled row. It follows from the key alone, so it survives reruns and new rows."""
+def hashed_fold(key: str, is_labelled: Column) -> Column:
+    """The ``fold`` of a labelled row, from its key alone. This is even enough for tables with many rows."""
     return F.when(is_labelled, F.pmod(F.xxhash64(key), F.lit(FOLDS)).cast("int")).alias("fold")
 
 
+def dealt_folds(labelled: DataFrame, key: str) -> DataFrame:
+    """The ``fold`` of each key, dealt in turn in hash order, so that even a few keys are split evenly."""
+    turns = with_position(labelled.select(key).distinct(), [], [F.xxhash64(key), key], "turn", "bigint")
+    return turns.select(key, (F.col("turn") % FOLDS).cast("int").alias("fold"))
+
+
 def cross_fit(
     rows: DataFrame,
     label: Column,

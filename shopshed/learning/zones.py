@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopshed.functions.numbers import or_zero
-from shopshed.learning.validation import FOLDS, fold_of
+from shopshed.learning.validation import FOLDS, hashed_fold
 from shopshed.session import concurrently, small_frame
 from shopshed.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def impute_spend(clean_blocks: DataFrame) -> DataFrame:
     huge values. All folds are served by one aggregate: a group's sums are kept per fold, and each block adds up
     the folds other than its own.
     """
-    fold = fold_of("block_id", F.isnotnull("spend"))
+    fold = hashed_fold("block_id", F.isnotnull("spend"))
     blocks = materialize(clean_blocks.select("block_id", "zone_id", "city", "spend", fold))
     known = blocks.where(F.col("spend") > 0)
     in_fold = [F.when(F.col("fold") == number, F.ln("spend")) for number in range(FOLDS)]

@@ -7,7 +7,7 @@ and sums it per offer. Only the few ids that sit on several rows need their tota
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -73,22 +73,23 @@ def gravity_pull(factor: ColumnOrName, weight: ColumnOrName, metres: ColumnOrNam
 class Allocation:
     """One run of the model.
 
-    ``blocks`` hold the area, ``block_id``, ``lon``, ``lat``, ``spend`` and, if ids may repeat, ``shares_id``.
+    ``find_blocks`` gives the area, ``block_id``, ``lon``, ``lat``, ``spend`` and, if ids may repeat, ``shares_id``.
     ``offers`` hold the area, ``scenario_id``, ``is_candidate``, ``store_lon``, ``store_lat``, ``factor`` and
     ``weight``. ``extent`` is a block table and a weight table, as cheap as may be, from which to spot hot zones.
+    The three are prepared at the same time.
     """
 
     def __init__(
         self,
-        blocks: DataFrame,
+        find_blocks: Callable[[], DataFrame],
         offers: DataFrame,
         extent: tuple[DataFrame, DataFrame],
         variants: Sequence[Variant] = (),
     ) -> None:
         self.variants = (SAVED, *variants)
         self.blocks, self.offers, self._tiling = concurrently(
-            blocks.sparkSession,
-            lambda: numbered(blocks.drop("city"), "block_no"),
+            offers.sparkSession,
+            lambda: numbered(find_blocks().drop("city"), "block_no"),
             lambda: numbered(offers, "offer_no"),
             lambda: Tiling(*extent, ["zone_id"], together=["scenario_id"]),
         )
@@ -96,11 +97,13 @@ class Allocation:
     @classmethod
     def of(cls, inputs: Scenarios, variants: Sequence[Variant] = (), offers: DataFrame | None = None) -> Allocation:
         """Set up the model on scenarios. ``offers`` may stand in for their ``weighted_offers``."""
-        blocks = area_blocks(inputs.blocks, inputs.block_filter)
-        if not inputs.unique_blocks:
-            blocks = distinct_blocks(blocks, inputs.blocks)
+
+        def find_blocks() -> DataFrame:
+            blocks = inputs.blocks if inputs.unique_blocks else distinct_blocks(inputs.blocks)
+            return area_blocks(blocks, inputs.block_filter)
+
         offers = assign_areas(weighted_offers(inputs) if offers is None else offers, inputs.blocks, inputs.block_filter)
-        return cls(blocks, offers, (inputs.blocks, inputs.weights), variants)
+        return cls(find_blocks, offers, (inputs.blocks, inputs.weights), variants)
 
     @cached_property
     def pairs(self) -> DataFrame:

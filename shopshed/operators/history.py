@@ -30,7 +30,7 @@ def capture_history(inputs: Scenarios, revisions: DataFrame) -> DataFrame:
     versions, offers = materialize_all(block_versions(inputs.blocks, revisions), weighted_offers(inputs))
     narrowed = offers.join(partial_zones(versions, inputs.block_filter), SCENARIO_ZONE, "left_semi")
     offers = with_area(offers, False).unionByName(with_area(narrowed, True))
-    allocation = Allocation(area_blocks(versions, inputs.block_filter), offers, (versions, inputs.weights))
+    allocation = Allocation(lambda: area_blocks(versions, inputs.block_filter), offers, (versions, inputs.weights))
     spells = allocation.pairs.groupBy(*SCENARIO_ZONE, "is_partial", "first_month", "next_month").agg(
         F.sum(of_candidate("capture")).alias("own"),
         F.sum("capture").alias("all"),

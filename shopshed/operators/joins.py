@@ -44,7 +44,7 @@ class Tiling:
         self._slices = small_frame(rows.sparkSession, hot_keys, census.schema) if hot_keys else None
 
     def join(self, rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The inner join, partitioned by ``on``, which includes the key, and by the ``slice_columns``."""
+        """The inner join of two stored tables, partitioned by ``on``, which includes the key, and by slice."""
         if self._slices is not None:
             partner_identity = partners.columns if self.together is None else [*self.key, *self.together]
             rows = self._cut(rows, rows.columns, ROW_SLICE, PARTNER_SLICE)
@@ -76,7 +76,11 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> Dat
     partners = materialize(partners)
     if fits_broadcast(partners):
         return rows.join(F.broadcast(partners), list(on))
-    return Tiling(rows, partners, on).join(rows, partners, on).drop(ROW_SLICE, PARTNER_SLICE)
+    tiling = Tiling(rows, partners, on)
+    if tiling.slice_columns:
+        # Stored rows keep their values if a task is run again, and a number sets copies apart.
+        rows = numbered(rows, "_row_no")
+    return tiling.join(rows, partners, on).drop("_row_no", *tiling.slice_columns)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -100,10 +104,12 @@ def _census(rows: DataFrame, partners: DataFrame, key: list[str], together: Sequ
     """The hot keys, with the number of slices for each side."""
     groups = partners.selectExpr(*key, "1L") if together is None else partners.groupBy(*key, *together).count()
     groups = groups.drop(*together or []).toDF(*key, "partners")
+    sizes = {"rows": F.sum("rows"), "partners": F.sum("partners"), "largest_group": F.max("partners")}
+    # A key that only one side has makes no pairs, but its rows are still shuffled, so the other side counts as 1.
     counts = (
         complete(rows.selectExpr(*key, "1L AS rows").unionByName(groups, allowMissingColumns=True), *key)
         .groupBy(*key)
-        .agg(F.sum("rows").alias("rows"), F.sum("partners").alias("partners"), F.max("partners").alias("largest_group"))
+        .agg(*(F.coalesce(size, F.lit(1)).alias(name) for name, size in sizes.items()))
     )
     pairs, most = F.col("rows").cast("double") * F.col("partners"), F.lit(MAX_SLICES)
     partner_slices = F.least(F.ceil(F.col("partners") / F.greatest("largest_group", F.lit(TILE_SIDE))), most)

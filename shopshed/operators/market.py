@@ -83,16 +83,21 @@ def closure_diversion(market: Market) -> DataFrame:
     proportion to their pull. Stores are paired only through the zones they share, as the result requires.
     """
     remaining = (F.col("total_pull") - F.col("pull")).alias("remaining_pull")
-    closed = market.amounts().select("zone_id", "lon", "lat", F.col("store").alias("closed_store"), "amount", remaining)
-    is_rival = F.col("closed_store") != F.col("gaining_store")
+    closed = market.amounts().select("zone_id", "lon", "lat", F.col("offer_no").alias("closed_no"), "amount", remaining)
     # The subtraction above can lose a weak rival's pull entirely, which ``greatest`` restores.
-    inherited = F.when(is_rival, F.try_divide("pull", F.greatest("remaining_pull", "pull"))).otherwise(1.0)
+    rivals_part = F.try_divide("pull", F.greatest("remaining_pull", "pull"))
+    part = F.when(F.col("closed_no") == F.col("offer_no"), 1.0).otherwise(rivals_part)
+    names = market.offers.select("offer_no", "store")
     flows = materialize(
         with_pull(fan_out_join(closed, market.offers, ["zone_id"]))
-        .withColumnRenamed("store", "gaining_store")
+        .groupBy("closed_no", "offer_no")
+        .agg(F.count("*").alias("blocks"), F.sum(F.col("amount") * part).alias("flow"))
+        .join(names.toDF("closed_no", "closed_store"), "closed_no")
+        .join(names.toDF("offer_no", "gaining_store"), "offer_no")
         .groupBy("closed_store", "gaining_store")
-        .agg(F.count("*").alias("shared_blocks"), F.sum(F.col("amount") * inherited).alias("flow"))
+        .agg(F.sum("blocks").alias("shared_blocks"), F.sum("flow").alias("flow"))
     )
+    is_rival = F.col("closed_store") != F.col("gaining_store")
     takings = flows.where(~is_rival).select("closed_store", F.col("flow").alias("takings"))
     return (
         flows.where(is_rival)

@@ -78,14 +78,16 @@ def _starts(demand: DataFrame) -> DataFrame:
     own = [F.col(axis) for axis in AXES]
     overall = [F.sum(axis).over(Window.partitionBy("site_no")) for axis in AXES]
     is_far = geo.distance_m(geo.vector_position(*own), geo.vector_position(*overall)) > SAME_START * EARTH_RADIUS_M
+    is_first = F.col("region") == F.min("region").over(Window.partitionBy("site_no"))
+    centres = F.array(F.when(is_first, F.array(*overall)), F.when(is_far, F.array(*own)))
     return (
         demand.groupBy("site_no", region)
         .agg(*moments)
-        .select("site_no", F.array(F.array(*overall), F.when(is_far, F.array(*own))).alias("towards"))
-        .select("site_no", F.explode("towards").alias("towards"))
+        .select("site_no", "region", centres.alias("centres"))
+        .select("site_no", "region", F.posexplode("centres").alias("trial", "towards"))
         .where(F.isnotnull("towards"))
-        .distinct()
-        .withColumns({"start": F.xxhash64("towards"), "to_beat": F.lit(None).cast("double"), "trial": F.lit(0)})
+        .withColumns({"start": F.xxhash64("region", "trial"), "to_beat": F.lit(None).cast("double")})
+        .drop("region")
     )
 
 

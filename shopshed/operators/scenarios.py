@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopshed.operators.cleaning import complete
 from shopshed.operators.joins import fan_out_join
+from shopshed.sources.scratch import materialize
 
 SCENARIO_ZONE = ["scenario_id", "zone_id"]
 SCENARIO_STORE = ["scenario_id", "store"]
@@ -110,11 +111,15 @@ def area_blocks(blocks: DataFrame, block_filter: DataFrame) -> DataFrame:
     return with_area(blocks, False).unionByName(listed)
 
 
-def distinct_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each different row once. ``shares_id`` marks the rows whose id is on several rows of ``blocks``."""
-    repeated = complete(blocks.select("block_id")).groupBy("block_id").count().where(F.col("count") > 1)
-    counted = rows.distinct().join(repeated, "block_id", "left")
-    return counted.select(*rows.columns, F.isnotnull("count").alias("shares_id"))
+def distinct_blocks(blocks: DataFrame) -> DataFrame:
+    """Each different block row once. ``shares_id`` marks the rows whose id was on several rows.
+
+    Only the ids are shuffled to find those. Nearly all rows have an id of their own, and stay where they are.
+    """
+    repeated = materialize(complete(blocks.select("block_id")).groupBy("block_id").count().where(F.col("count") > 1))
+    lone = complete(blocks, "block_id").join(repeated, "block_id", "left_anti").withColumn("shares_id", F.lit(False))
+    others = blocks.join(repeated, "block_id", "left_semi").unionByName(blocks.where(F.isnull("block_id")))
+    return lone.unionByName(materialize(others.distinct().withColumn("shares_id", F.isnotnull("block_id"))))
 
 
 def effective_blocks(blocks: DataFrame, weights: DataFrame, block_filter: DataFrame) -> DataFrame:

@@ -27,8 +27,7 @@ def default_allocation(blocks: DataFrame, stores: DataFrame, store_zones: DataFr
         .select(*SCENARIO_ZONE, F.isnull("store").alias("is_candidate"), *position_as(STORE), "factor")
         .withColumn("weight", F.lit(1.0))
     )
-    rows = distinct_blocks(with_area(blocks, False), blocks)
-    return Allocation(rows, with_area(offers, False), (blocks, offers))
+    return Allocation(lambda: with_area(distinct_blocks(blocks), False), with_area(offers, False), (blocks, offers))
 
 
 def screened_zones(allocation: Allocation) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from shopshed.learning import stores, zones
-from shopshed.learning.validation import fold_of, ranking_report
+from shopshed.learning.validation import ranking_report
 from shopshed.plans import learning
 from shopshed.plans.data import Data
 from shopshed.sources.workspace import Workspace
@@ -20,9 +20,9 @@ def data(spark):
     return Data(spark, sample_dir("sf0.001"))
 
 
-def tripled_in_first_fold(rows, key, label):
-    in_first_fold = fold_of(key, F.lit(True)) == 0
-    return rows.withColumn(label, F.col(label) * F.when(in_first_fold, 3).otherwise(1)).repartition(3)
+def tripled_in_first_fold(rows, scored, key, label):
+    marked = rows.join(scored.select(key, "fold"), key)
+    return marked.withColumn(label, F.col(label) * F.when(F.col("fold") == 0, 3).otherwise(1)).drop("fold")
 
 
 def assert_only_other_folds_change(before, after, *columns):
@@ -32,13 +32,13 @@ def assert_only_other_folds_change(before, after, *columns):
 
 def test_a_store_is_predicted_without_its_own_fold(data):
     before = stores.learn_store_factor(data.stores).scored
-    after = stores.learn_store_factor(tripled_in_first_fold(data.stores, "store", "factor")).scored
+    after = stores.learn_store_factor(tripled_in_first_fold(data.stores, before, "store", "factor")).scored
     assert_only_other_folds_change(before, after, "store", "predicted_factor")
 
 
 def test_a_block_is_predicted_without_its_own_fold(data):
     before = zones.impute_spend(data.clean_blocks)
-    after = zones.impute_spend(tripled_in_first_fold(data.clean_blocks, "block_id", "spend"))
+    after = zones.impute_spend(tripled_in_first_fold(data.clean_blocks, before, "block_id", "spend"))
     assert_only_other_folds_change(before, after, "block_id", "predicted_spend")
 
 
