@@ -31,9 +31,9 @@ def to_number(cell: ColumnOrName) -> Column:
     return F.when(cell.rlike(rf"\A *{DECIMAL_PATTERN} *\z"), finite(cell.try_cast("double")))
 
 
-def money_text(amount: ColumnOrName) -> Column:
-    """An amount written with 2 decimals. Only one too large for that is left in scientific notation."""
-    return F.coalesce(column(amount).try_cast("decimal(38, 2)").cast("string"), column(amount).cast("string"))
+def decimal_text(value: ColumnOrName, digits: int) -> Column:
+    """A number written with so many decimals. Only one too large for that is left in scientific notation."""
+    return F.coalesce(column(value).try_cast(f"decimal(38, {digits})").cast("string"), column(value).cast("string"))
 
 
 def zone_label(zone_id: ColumnOrName = "zone_id", is_partial: ColumnOrName = "is_partial") -> Column:

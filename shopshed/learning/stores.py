@@ -65,7 +65,7 @@ def link_candidates(stores: DataFrame, clean_blocks: DataFrame) -> DataFrame:
     spread = (F.stddev_pop("lat") * METRES_PER_DEGREE).alias("zone_spread_m")
     zones = clean_blocks.groupBy("zone_id").agg(*centroid(), F.count("*").alias("block_count"), spread)
     doors = stores.select("store", *position_as(STORE), "sales_area", "factor")
-    return within_reach(zones, doors, STORE, LINK_REACH_M).drop("lon", "lat", *STORE)
+    return within_reach(materialize(zones), doors, STORE, LINK_REACH_M).drop("lon", "lat", *STORE)
 
 
 def learn_store_links(candidates: DataFrame, links: DataFrame) -> Fit:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopshed.operators.cleaning import complete
-from shopshed.session import small_frame
-from shopshed.sources.scratch import materialize, stored_bytes
+from shopshed.session import broadcast_limit, full_width, input_bytes, small_frame
+from shopshed.sources.scratch import materialize
 
 # A key with more pairs than the square of this is cut into tiles of about that size.
 TILE_SIDE = 500
@@ -18,6 +18,10 @@ MAX_SLICES = 4_096
 HOT_KEYS = 10_000
 # The most partners of one row that a task may add up on its own.
 WINDOW_ROWS = 250_000
+# Repetitive rows can be far smaller on disk than in memory, so a broadcast is limited in rows as well as in bytes.
+BROADCAST_ROWS = 2_000_000
+# Spark does not split a scan into pieces smaller than this.
+BYTES_PER_CORE = 4 << 20
 
 ROW_SLICE, PARTNER_SLICE = "_row_slice", "_partner_slice"
 
@@ -45,11 +49,14 @@ class Tiling:
 
     def join(self, rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
         """The inner join of two stored tables, partitioned by ``on``, which includes the key, and by slice."""
+        tile = [*on, *self.slice_columns]
         if self._slices is not None:
+            # Tiles are small going in and large coming out, so their partitions must not be merged by size.
+            tasks = full_width(rows.sparkSession)
             partner_identity = partners.columns if self.together is None else [*self.key, *self.together]
-            rows = self._cut(rows, rows.columns, ROW_SLICE, PARTNER_SLICE)
-            partners = self._cut(partners, partner_identity, PARTNER_SLICE, ROW_SLICE)
-        return rows.join(partners.hint("merge"), [*on, *self.slice_columns])
+            rows = self._cut(rows, rows.columns, ROW_SLICE, PARTNER_SLICE).repartition(tasks, *tile)
+            partners = self._cut(partners, partner_identity, PARTNER_SLICE, ROW_SLICE).repartition(tasks, *tile)
+        return rows.join(partners.hint("merge"), tile)
 
     def with_row_totals(self, pairs: DataFrame, row: Sequence[str], **values: Column) -> DataFrame:
         """Add each value's sum over the joined pairs that agree in ``row``, which includes the join columns."""
@@ -72,21 +79,25 @@ class Tiling:
 
 
 def fan_out_join(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join of each row with its many partners: a broadcast if they measure small enough, else in tiles."""
+    """Inner join of each row with its many partners: a broadcast if they measure small enough, else in tiles.
+
+    The rows may be dealt out by their values, so they must come out the same if a lost task is run again.
+    Unrounded sums of doubles need not; materialize those first.
+    """
     partners = materialize(partners)
-    if fits_broadcast(partners):
-        return rows.join(F.broadcast(partners), list(on))
+    if input_bytes(partners) <= broadcast_limit(rows.sparkSession) and partners.count() <= BROADCAST_ROWS:
+        return spread(rows).join(F.broadcast(partners), list(on))
     tiling = Tiling(rows, partners, on)
     if tiling.slice_columns:
-        # Stored rows keep their values if a task is run again, and a number sets copies apart.
+        # Without a number of their own, copies of one row would all fall into one slice.
         rows = numbered(rows, "_row_no")
     return tiling.join(rows, partners, on).drop("_row_no", *tiling.slice_columns)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a materialized table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return stored_bytes(table) <= limit
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows over all cores if they come from too little input to occupy them, ahead of work that multiplies."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if input_bytes(rows) < cores * BYTES_PER_CORE else rows
 
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], **values: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopshed.functions import ColumnOrName
 from shopshed.functions.geo import HERE, SITE, STORE, distance_m, is_placed, position_as
 from shopshed.functions.numbers import or_zero, rounded_sum
-from shopshed.operators.cleaning import accept_blocks, known_links
+from shopshed.operators.cleaning import known_links
 from shopshed.operators.discovery import zone_centroids
 from shopshed.operators.joins import Tiling, fan_out_join, numbered
 from shopshed.operators.ordering import with_position
@@ -39,16 +39,21 @@ def with_pull(pairs: DataFrame) -> DataFrame:
 
 
 class Market:
-    """The accepted blocks, and the active stores linked to their zones. ``blocks`` and ``store_zones`` are raw."""
+    """The accepted blocks, and the active stores linked to their zones.
 
-    def __init__(self, blocks: DataFrame, stores: DataFrame, store_zones: DataFrame) -> None:
+    ``extent`` may be a cheaper table with the same zones, such as the raw blocks, from which to spot hot zones.
+    """
+
+    def __init__(
+        self, blocks: DataFrame, stores: DataFrame, store_zones: DataFrame, extent: DataFrame | None = None
+    ) -> None:
         links = known_links(store_zones, active_stores(stores))
         self.stores = stores
         self.blocks, self.offers, self._tiling = concurrently(
             blocks.sparkSession,
-            lambda: numbered(accept_blocks(blocks), "block_no"),
+            lambda: numbered(blocks, "block_no"),
             lambda: numbered(links.select("zone_id", "store", *position_as(STORE), "factor"), "offer_no"),
-            lambda: Tiling(blocks, store_zones, ["zone_id"], together=[]),
+            lambda: Tiling(blocks if extent is None else extent, store_zones, ["zone_id"], together=[]),
         )
 
     def pairs(self) -> DataFrame:
@@ -80,29 +85,37 @@ def closure_diversion(market: Market) -> DataFrame:
     """For each store, what every rival on its blocks would gain if it alone closed.
 
     The model is not run again per closure: the closed store's amount on a block goes to the others in
-    proportion to their pull. Stores are paired only through the zones they share, as the result requires.
+    proportion to their pull. The only store pairs that are stored are those of the result, zone by zone; their
+    blocks are summed where they meet. A store paired with itself carries its own takings.
     """
-    remaining = (F.col("total_pull") - F.col("pull")).alias("remaining_pull")
-    closed = market.amounts().select("zone_id", "lon", "lat", F.col("offer_no").alias("closed_no"), "amount", remaining)
-    # The subtraction above can lose a weak rival's pull entirely, which ``greatest`` restores.
-    rivals_part = F.try_divide("pull", F.greatest("remaining_pull", "pull"))
-    part = F.when(F.col("closed_no") == F.col("offer_no"), 1.0).otherwise(rivals_part)
-    names = market.offers.select("offer_no", "store")
+    closed = ("closed_lon", "closed_lat")
+    gaining = market.offers.drop("offer_no").withColumnRenamed("store", "gaining_store")
+    closing = gaining.toDF("zone_id", "closed_store", *closed, "closed_factor")
+    blocks, duels = concurrently(
+        gaining.sparkSession,
+        lambda: materialize(market.blocks_with_pull()),
+        lambda: numbered(fan_out_join(closing, gaining, ["zone_id"]), "duel_no"),
+    )
+    lost_pull, total = F.col("lost_pull"), F.col("existing_pull")
+    freed = F.try_divide(lost_pull, total) * or_zero("spend")
+    # The subtraction can lose a weak rival's pull entirely, which ``greatest`` restores.
+    gained = freed * F.try_divide("pull", F.greatest(total - lost_pull, "pull"))
+    sums = {"shared_blocks": F.lit(1), "freed": freed, "gained": gained}
     flows = materialize(
-        with_pull(fan_out_join(closed, market.offers, ["zone_id"]))
-        .groupBy("closed_no", "offer_no")
-        .agg(F.count("*").alias("blocks"), F.sum(F.col("amount") * part).alias("flow"))
-        .join(names.toDF("closed_no", "closed_store"), "closed_no")
-        .join(names.toDF("offer_no", "gaining_store"), "offer_no")
+        with_pull(fan_out_join(blocks, duels, ["zone_id"]))
+        .withColumn("lost_pull", F.col("closed_factor") / at_least_a_metre(distance_m(HERE, closed)))
+        .groupBy("duel_no")
+        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+        .join(duels, "duel_no")
         .groupBy("closed_store", "gaining_store")
-        .agg(F.sum("blocks").alias("shared_blocks"), F.sum("flow").alias("flow"))
+        .agg(*(F.sum(name).alias(name) for name in sums))
     )
     is_rival = F.col("closed_store") != F.col("gaining_store")
-    takings = flows.where(~is_rival).select("closed_store", F.col("flow").alias("takings"))
+    takings = flows.where(~is_rival).select("closed_store", F.col("freed").alias("takings"))
     return (
         flows.where(is_rival)
         .join(takings, "closed_store")
-        .withColumns({"gain": F.round("flow", 2), "diversion": F.try_divide("flow", "takings")})
+        .withColumns({"gain": F.round("gained", 2), "diversion": F.try_divide("gained", "takings")})
         .select("closed_store", "gaining_store", "shared_blocks", "gain", "diversion")
     )
 

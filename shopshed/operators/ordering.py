@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shopshed.functions import ColumnOrName
 from shopshed.functions.numbers import or_zero
-from shopshed.sources.scratch import materialize, stored_bytes
+from shopshed.session import input_bytes
+from shopshed.sources.scratch import materialize
 
 # No group of a table this small can overload a task.
 PLAIN_WINDOW_BYTES = 8 << 20
@@ -27,7 +28,7 @@ def with_running_totals(
     if not groups:
         return with_running_totals(rows.withColumn("_all", F.lit(True)), ["_all"], order, **values).drop("_all")
     rows = materialize(rows)
-    if stored_bytes(rows) <= PLAIN_WINDOW_BYTES:
+    if input_bytes(rows) <= PLAIN_WINDOW_BYTES:
         return rows.withColumns(_running_sums(values, groups, order))
     # Range limits come from a sample, so they are fixed by writing the rows before anything depends on them.
     ranged = materialize(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))

@@ -25,7 +25,7 @@ FLAT_ENOUGH = 4e-4
 # Blocks within this fraction of the mean distance count as lying under the point, where the cost has a kink.
 UNDERFOOT = 1e-5
 # Newton steps are damped by these amounts. Little damping crosses the long flat valleys of strung-out demand.
-DAMPINGS = (0.1, 0.01, 0.001)
+DAMPINGS = (0.2, 0.02, 0.002)
 # Demand spread over continents can have several minima, so each region of the globe gets a start of its own.
 # The sizes are in Earth radii.
 REGION_EDGE = 0.5

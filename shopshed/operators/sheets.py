@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopshed.functions import ColumnOrName, column
-from shopshed.functions.text import is_blank, is_filled, money_text, to_number
+from shopshed.functions.text import decimal_text, is_blank, is_filled, to_number
 from shopshed.operators.cleaning import complete, first_reason
 from shopshed.operators.joins import fan_out_join
+from shopshed.operators.ordering import with_position
 from shopshed.operators.scenarios import SCENARIO_STORE, SCENARIO_ZONE, SCENARIO_ZONE_STORE, Scenarios, scenario_slice
 
 # The headers of the list sheets: the column that holds each sheet's entries, and the column of factors.
@@ -22,6 +23,18 @@ ENTRY_HEADERS = {"factors": "nombre", "block_filter": "ID_MANZANAS", "formats":
 FACTOR_HEADER = "factor"
 # The column of the saved table that each list sheet's entries go to.
 ENTRY_COLUMNS = {"factors": "store", "block_filter": "block_id", "formats": "store_format"}
+# The columns of the zone report, with the headers under which analysts know them.
+REPORT_HEADERS = {
+    "zone_label": "ZONA",
+    "store": "Tiendas",
+    "sales_area": "SV",
+    "total_sales_area": "Total SV",
+    "area_share": "% SV",
+    "effective_factor": "Factor",
+    "distance_km": "Dis (Km)",
+    "capture": "Captura Final",
+    "capture_share": "% Captura Final",
+}
 
 SHEET = ["scenario_id", "sheet"]
 CANDIDATE_COLUMN = 1
@@ -223,5 +236,17 @@ def capture_lines(cells: DataFrame) -> DataFrame:
     """The result of ``capture_cells`` as wide sheets, in each sheet's own row and column order."""
     columns = cells.select("scenario_id", F.lit(0).alias("row_no"), "column_no", "store").distinct()
     head = columns.groupBy("scenario_id", "row_no").agg(_line(F.lit("zone_id"), "column_no", "store"))
-    body = cells.groupBy("scenario_id", "row_no", "zone_id").agg(_line("zone_id", "column_no", money_text("capture")))
+    amount = decimal_text("capture", 2)
+    body = cells.groupBy("scenario_id", "row_no", "zone_id").agg(_line("zone_id", "column_no", amount))
     return head.unionByName(body.drop("zone_id"))
+
+
+def report_lines(report: DataFrame) -> DataFrame:
+    """The zone report as sheets, zone by zone. Shares are fractions, written with 6 decimals."""
+    decimals = {"distance_km": 3, "area_share": 6, "capture_share": 6}
+    numbers = {name for name, kind in report.dtypes if kind == "double"}
+    cells = (decimal_text(name, decimals.get(name, 2)) if name in numbers else name for name in REPORT_HEADERS)
+    body = with_position(report, ["scenario_id"], ["zone_id", "row_pos"], "row_no")
+    header = F.lit([*REPORT_HEADERS.values()]).alias("cells")
+    head = body.select("scenario_id").distinct().select("scenario_id", F.lit(0).alias("row_no"), header)
+    return head.unionByName(body.select("scenario_id", "row_no", F.array(*cells).alias("cells")))

@@ -59,8 +59,8 @@ class Data:
 
     @cached_property
     def clean_blocks(self) -> DataFrame:
-        """The accepted blocks."""
-        return cleaning.accept_blocks(self["blocks"])
+        """The accepted blocks: as ``load_blocks`` last published them in the workspace, or else cleaned now."""
+        return self.workspace.table("blocks").read_or(cleaning.accept_blocks(self["blocks"]))
 
     def blocks_and_links(self) -> tuple[DataFrame, DataFrame]:
         """The accepted blocks, computed once, and the accepted links, which depend on them."""
@@ -87,7 +87,7 @@ class Data:
     def market(self) -> Market:
         """Today's market."""
         self.open("blocks", "stores", "store_zones")
-        return Market(self["blocks"], self.stores, self["store_zones"])
+        return Market(self.clean_blocks, self.stores, self["store_zones"], extent=self["blocks"])
 
     def _initial(self, name: str) -> DataFrame:
         return self.sites if name == "sites" else self[name]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopshed.operators import gravity, reports, scenarios, sheets
+from shopshed.operators.cleaning import complete
 from shopshed.operators.gravity import Allocation
 from shopshed.operators.scenarios import Scenarios, scenario_slice
 from shopshed.plans import editing
@@ -38,18 +39,38 @@ def evaluate_sites(
     has_area = isinstance(sales_area, int | float) and math.isfinite(sales_area)
     if (scenario_id, sales_area) != (None, None) and not (scenario_id and has_area):
         raise ValueError("evaluating one scenario takes both its scenario_id and a finite sales_area")
-    data = Data(spark, data_dir, out_dir)
-    data.open("blocks", "stores", "sites", "weights", "factors", "block_filter")
+    data = Data(spark, data_dir, out_dir).open("blocks", "stores", "sites", "weights", "factors", "block_filter")
     lines = scenario_slice(editing.handed_in(data, sheets_dir), scenario_id)
+    inputs = _save_sheets(data, lines, sales_area)
+    allocation = Allocation.of(inputs.only(scenario_id))
+    capture, candidates = gravity.demand_capture(allocation), sheets.sheet_candidates(inputs.weights)
+
+    def export_report() -> DataFrame:
+        report = materialize(reports.with_zone_order(reports.zone_report(capture, candidates), inputs.weights))
+        concurrently(
+            spark,
+            lambda: data.workspace.table("evaluations").replace(report, candidates),
+            lambda: data.workspace.export("evaluations", report, "scenario_id", "zone_pos", "row_pos"),
+        )
+        return report
+
+    def export_matrices() -> None:
+        data.workspace.sheets("capture").replace(sheets.capture_lines(sheets.capture_cells(lines, capture)), candidates)
+
+    return concurrently(spark, export_report, export_matrices, lambda: report_failures(data.workspace, allocation))[0]
+
+
+def _save_sheets(data: Data, lines: DataFrame, sales_area: float | None) -> Scenarios:
+    """Save the scenarios whose sheet gives weights, report what cannot be read, and return them for the model."""
     weights, lists = materialize_all(sheets.import_weights(lines), sheets.import_lists(lines))
     candidates = sheets.sheet_candidates(weights)
-    changes = candidates.withColumn("sales_area", F.lit(float(sales_area))) if has_area else candidates
+    changes = candidates if sales_area is None else candidates.withColumn("sales_area", F.lit(float(sales_area)))
 
     def save_list(name: str) -> DataFrame:
         return data.save(name, scenario_slice(sheets.list_rows(lists, name), candidates))
 
     sites, factors, block_filter, *_ = concurrently(
-        spark,
+        data.spark,
         lambda: data.save("sites", sheets.update_sites(data.saved("sites"), changes)),
         lambda: save_list("factors"),
         lambda: save_list("block_filter"),
@@ -57,19 +78,7 @@ def evaluate_sites(
         lambda: editing.report_weight_sheets(data.workspace, lines, weights),
         lambda: editing.report_list_sheets(data.workspace, lines),
     )
-    allocation = Allocation.of(Scenarios(data["blocks"], data.stores, sites, weights, factors, block_filter))
-    capture = gravity.demand_capture(allocation)
-
-    def export_report() -> DataFrame:
-        report = materialize(reports.with_zone_order(reports.zone_report(capture, candidates), weights))
-        saved = data.workspace.table("evaluations").replace(report, candidates).read()
-        data.workspace.export("evaluations", saved, "scenario_id", "zone_pos", "row_pos")
-        return report
-
-    def export_matrices() -> None:
-        data.workspace.sheets("capture").replace(sheets.capture_lines(sheets.capture_cells(lines, capture)), candidates)
-
-    return concurrently(spark, export_report, export_matrices, lambda: report_failures(data.workspace, allocation))[0]
+    return Scenarios(data["blocks"], data.stores, sites, weights, factors, block_filter)
 
 
 def edited_capture(data: Data, lines: DataFrame) -> DataFrame:
@@ -134,6 +143,18 @@ def zone_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return report
 
 
+def zone_report_sheets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, scenario_id: str | None = None
+) -> DataFrame:
+    """Export the zone report as one sheet per scenario, under the analysts' own headers, and return its lines."""
+    data = Data(spark, data_dir, out_dir)
+    inputs = data.scenarios().only(scenario_id)
+    report = reports.zone_report(gravity.demand_capture(Allocation.of(inputs)), inputs.sites)
+    lines = materialize(sheets.report_lines(report))
+    data.workspace.sheets("report").replace(lines, complete(inputs.weights.select("scenario_id")).distinct())
+    return lines
+
+
 def effective_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the blocks that count in each scenario's zones once its block filter is applied."""
     data = Data(spark, data_dir, out_dir).open("blocks", "weights", "block_filter")

@@ -8,48 +8,48 @@ from shopshed.operators import access, clusters, discovery, maps, outlines
 from shopshed.plans.data import Data
 from shopshed.session import concurrently
 from shopshed.sources.inputs import read_outlines
-from shopshed.sources.workspace import Workspace
 
 
-def nearest_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every block its three nearest stores within two kilometres."""
-    data = Data(spark, data_dir)
+    data = Data(spark, data_dir, out_dir)
     return access.nearest_stores(data.clean_blocks, data.stores)
 
 
-def underserved_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def underserved_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure how much of each zone's spending has no store in walking distance."""
-    data = Data(spark, data_dir)
+    data = Data(spark, data_dir, out_dir)
     return access.underserved_zones(data.clean_blocks, data.stores)
 
 
-def underserved_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def underserved_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join neighbouring blocks without a store in walking distance into pockets of unserved demand."""
-    data = Data(spark, data_dir)
+    data = Data(spark, data_dir, out_dir)
     return clusters.block_clusters(access.unserved_blocks(data.clean_blocks, data.stores))
 
 
-def reconcile_store_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_store_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare the known links with proximity, to find missing links and implausibly distant ones."""
-    data = Data(spark, data_dir)
+    data = Data(spark, data_dir, out_dir)
     blocks, links = data.blocks_and_links()
     return access.reconcile_store_links(blocks, data.stores, links)
 
 
 def locate_stores_in_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the zones that each store stands in, and report zones with missing or unusable outlines."""
-    stores = Data(spark, data_dir).stores
+    data = Data(spark, data_dir, out_dir)
+    stores = data.stores
     parsed = maps.parse_outlines(read_outlines(spark, data_dir))
-    problems = Workspace(spark, out_dir).problems("zone_outlines")
+    problems = data.workspace.problems("zone_outlines")
     located, _ = concurrently(
         spark, lambda: maps.locate_stores(stores, parsed), lambda: problems.overwrite(maps.outline_problems(parsed))
     )
     return located
 
 
-def demand_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sum spending and selling area on nested map grids, for heat maps of demand against supply."""
-    data = Data(spark, data_dir)
+    data = Data(spark, data_dir, out_dir)
     return maps.demand_grid(data.clean_blocks, data.stores)
 
 

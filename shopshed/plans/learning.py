@@ -20,51 +20,54 @@ def _publish(workspace: Workspace, name: str, fit: Fit, quality: DataFrame) -> N
     )
 
 
-def learn_distance_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_distance_decay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from purchases how strongly distance deters shoppers in each city."""
-    data = Data(spark, data_dir)
+    data = Data(spark, data_dir, out_dir)
     return calibration.learn_distance_decay(data.market(), data["receipts"])
 
 
-def balance_store_factors(spark: SparkSession, data_dir: str, steps: int = 20) -> DataFrame:
+def balance_store_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None, steps: int = 20) -> DataFrame:
     """Adjust all store factors together so that modelled purchases approach the observed ones."""
-    data = Data(spark, data_dir)
+    data = Data(spark, data_dir, out_dir)
     return calibration.balance_store_factors(data.market(), data["receipts"], steps)
 
 
 def learn_store_factor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn attractiveness from format and selling area, to fill missing default factors and question odd ones."""
-    fit = stores.learn_store_factor(Data(spark, data_dir).stores)
-    _publish(Workspace(spark, out_dir), "store_factor", fit, error_report(fit.scored, "factor", "predicted_factor"))
+    data = Data(spark, data_dir, out_dir)
+    fit = stores.learn_store_factor(data.stores)
+    _publish(data.workspace, "store_factor", fit, error_report(fit.scored, "factor", "predicted_factor"))
     return fit.scored.select("store", "factor", "fold", "predicted_factor")
 
 
 def learn_store_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn which zones a store serves, to suggest coverage for stores whose links are unknown."""
-    data = Data(spark, data_dir)
+    data = Data(spark, data_dir, out_dir)
     blocks, links = data.blocks_and_links()
     fit = stores.learn_store_links(stores.link_candidates(data.stores, blocks), materialize(links))
-    _publish(Workspace(spark, out_dir), "store_links", fit, ranking_report(fit.scored, "linked", "probability"))
+    _publish(data.workspace, "store_links", fit, ranking_report(fit.scored, "linked", "probability"))
     return fit.scored.select("store", "zone_id", "distance_m", "linked", "fold", "probability")
 
 
 def forecast_site_takings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict the candidates' takings from existing stores' receipts, as a second opinion on the gravity model."""
-    data = Data(spark, data_dir).open("blocks", "stores", "sites", "receipts")
+    data = Data(spark, data_dir, out_dir).open("blocks", "stores", "sites", "receipts")
     fit = stores.forecast_takings(data.stores, data.sites, data.clean_blocks, data["receipts"])
-    _publish(Workspace(spark, out_dir), "takings", fit, error_report(fit.scored, "takings", "predicted_takings"))
+    _publish(data.workspace, "takings", fit, error_report(fit.scored, "takings", "predicted_takings"))
     return fit.scored.select("place_kind", "place", "takings", "fold", "predicted_takings")
 
 
 def impute_block_spend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the spend of blocks that lack it, so that they no longer drop out of the model."""
-    scored = materialize(zones.impute_spend(Data(spark, data_dir).clean_blocks))
-    Workspace(spark, out_dir).table("block_spend_quality").overwrite(error_report(scored, "spend", "predicted_spend"))
+    data = Data(spark, data_dir, out_dir)
+    scored = materialize(zones.impute_spend(data.clean_blocks))
+    data.workspace.table("block_spend_quality").overwrite(error_report(scored, "spend", "predicted_spend"))
     return scored
 
 
 def segment_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group the zones into five market types by size, wealth and competition, and save what defines each."""
-    segmentation = zones.segment_zones(*Data(spark, data_dir).blocks_and_links())
-    Workspace(spark, out_dir).table("zone_segments").overwrite(segmentation.segments)
+    data = Data(spark, data_dir, out_dir)
+    segmentation = zones.segment_zones(*data.blocks_and_links())
+    data.workspace.table("zone_segments").overwrite(segmentation.segments)
     return segmentation.zones

@@ -12,7 +12,7 @@ from shopshed.sources.workspace import Workspace
 def load_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish one clean row per block, for work on the whole market."""
     data = Data(spark, data_dir, out_dir)
-    accepted = data.workspace.table("blocks").overwrite(data.clean_blocks).read()
+    accepted = data.workspace.table("blocks").overwrite(cleaning.accept_blocks(data["blocks"])).read()
     data.workspace.problems("blocks").overwrite(cleaning.rejected_blocks(data.raw("blocks"), accepted))
     return accepted
 

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
 from threading import Lock
-from weakref import WeakKeyDictionary
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,7 @@ from shopshed.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_written: WeakSet[DataFrame] = WeakSet()
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 _local_folder_lock = Lock()
 
@@ -78,16 +78,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = new_folder(spark, "table")
     rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
-    _written[table] = path
+    _written.add(table)
     return table
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent DataFrames at the same time."""
     return concurrently(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
-
-
-def stored_bytes(table: DataFrame) -> int:
-    """The size on disk of a table returned by ``materialize``."""
-    file_system, hadoop_path = folders.resolve(table.sparkSession, _written[table])
-    return file_system.getContentSummary(hadoop_path).getLength()

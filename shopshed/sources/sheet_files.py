@@ -15,13 +15,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopshed.session import small_frame
+from shopshed.session import full_width, small_frame
 from shopshed.sources import folders
 from shopshed.sources.saved_table import SavedTable
 from shopshed.sources.scratch import materialize
 
 SHEETS = ("weights", "factors", "block_filter", "formats")
 LONGEST_FOLDER_NAME = 200
+# On a plain disk Hadoop hides a checksum beside each file, and would then refuse the file once it is edited.
+WITHOUT_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -46,20 +48,24 @@ def write_sheet_files(lines: DataFrame, path: str, delimiter: str = ",") -> None
         return F.when(needs_quotes, in_quotes).otherwise(cell)
 
     text = F.array_join(F.transform("cells", quoted), delimiter, "")
-    # Files cost more than bytes here, so the number of writers is not left to the size of the shuffle.
-    writers = lines.sparkSession.sparkContext.defaultParallelism
     (
         lines.select(folder_name(F.col("scenario_id")).alias("scenario"), "row_no", text.alias("value"))
-        .repartition(writers, "scenario")
+        .repartition(full_width(lines.sparkSession), "scenario")
         .sortWithinPartitions("scenario", "row_no")
         .drop("row_no")
-        .write.partitionBy("scenario")
+        .write.options(**WITHOUT_CHECKSUM_FILES)
+        .partitionBy("scenario")
         .text(path)
     )
 
 
-def _read_lines(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
-    """The lines of the sheets under a folder, by ``scenario`` folder name. An empty unquoted cell is null."""
+def _read_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The text of each file under a folder as ``value``, with the name of its ``scenario`` folder."""
+    return spark.read.schema("value string, scenario string").text(path, wholetext=True)
+
+
+def _split_lines(texts: DataFrame, delimiter: str = ",") -> DataFrame:
+    """Turn ``value`` into a ``row_no`` and ``cells`` for each of its lines. An empty unquoted cell is null."""
     stop = re.escape(delimiter)
     in_quotes = r'"(?:[^"]++|"")*+"'
     cell = rf"(?>{in_quotes}(?=[{stop}\r\n])|[^{stop}\r\n]*+)"
@@ -72,22 +78,26 @@ def _read_lines(spark: SparkSession, path: str, delimiter: str = ",") -> DataFra
     ended = F.when(content.endswith("\n"), content).otherwise(F.concat(content, F.lit("\n")))
     lines = F.regexp_extract_all(ended, F.lit(rf"((?:{cell}{stop})*+{cell})(?:\r\n|\n|\r)"))
     cells = F.regexp_extract_all(F.concat("line", F.lit(delimiter)), F.lit(rf"({cell}){stop}"))
-    return (
-        spark.read.schema("value string, scenario string")
-        .text(path, wholetext=True)
-        .select("scenario", F.posexplode(lines).alias("row_no", "line"))
-        .select("scenario", "row_no", F.transform(cells, unquoted).alias("cells"))
-    )
+    split = texts.select("*", F.posexplode(lines).alias("row_no", "line")).drop("value")
+    return split.withColumn("cells", F.transform(cells, unquoted)).drop("line")
 
 
 def read_sheet_files(spark: SparkSession, inbox: str, delimiter: str = ",") -> DataFrame:
-    """The sheets handed in as ``<inbox>/<sheet>/scenario=<id>/<file>``, in the layout of ``sheet_rows``."""
+    """The sheets handed in as ``<inbox>/<sheet>/scenario=<id>/<file>``, in the layout of ``sheet_rows``.
+
+    Of several files in one folder, the one saved last counts.
+    """
     present = [sheet for sheet in SHEETS if folders.exists(spark, f"{inbox}/{sheet}")]
     if not present:
         raise FileNotFoundError(f"{inbox} has none of the folders {', '.join(SHEETS)}")
-    sheets = (_read_lines(spark, f"{inbox}/{sheet}", delimiter).withColumn("sheet", F.lit(sheet)) for sheet in present)
-    lines = reduce(DataFrame.unionByName, sheets)
-    return lines.select(_scenario_id(F.col("scenario")).alias("scenario_id"), "sheet", "row_no", "cells")
+    saved = F.struct("_metadata.file_modification_time", "_metadata.file_name").alias("saved")
+    files = (_read_texts(spark, f"{inbox}/{name}").select("*", saved, F.lit(name).alias("sheet")) for name in present)
+    latest = (
+        reduce(DataFrame.unionByName, files)
+        .groupBy(_scenario_id(F.col("scenario")).alias("scenario_id"), "sheet")
+        .agg(F.max_by("value", "saved").alias("value"))
+    )
+    return _split_lines(latest, delimiter)
 
 
 @dataclass(frozen=True)
@@ -126,6 +136,6 @@ class SheetShelf:
         exports = [entry.export for entry in index.select("export").distinct().collect()]
         if not exports:
             return small_frame(self.spark, [], "scenario_id string, row_no int, cells array<string>")
-        files = (_read_lines(self.spark, f"{self.path}/{name}").withColumn("export", F.lit(name)) for name in exports)
+        files = (_read_texts(self.spark, f"{self.path}/{name}").withColumn("export", F.lit(name)) for name in exports)
         current = reduce(DataFrame.unionByName, files).join(index, ["export", "scenario"])
-        return current.select("scenario_id", "row_no", "cells")
+        return _split_lines(current.select("scenario_id", "value"))

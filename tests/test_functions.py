@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopshed.functions.geo import distance_m, latitude, longitude
 from shopshed.functions.numbers import finite, guarded_share, round_half_away, share, truncate
-from shopshed.functions.text import is_blank, money_text, to_number, utc_month
+from shopshed.functions.text import decimal_text, is_blank, to_number, utc_month
 from tests.support import frame, session_settings
 
 
@@ -74,7 +74,7 @@ def test_blank_text(spark):
 
 
 def test_money_is_written_without_exponents(spark):
-    written = applied(spark, "double", [0.0, 12345678.9, 1e50, None], money_text)
+    written = applied(spark, "double", [0.0, 12345678.9, 1e50, None], lambda name: decimal_text(name, 2))
     assert written == ["0.00", "12345678.90", "1.0E50", None]
 
 

@@ -92,6 +92,7 @@ def test_a_new_export_replaces_or_withdraws_only_its_own_sheets(spark, tmp_path)
 def test_files_saved_by_a_spreadsheet_are_read(spark, tmp_path):
     folder = tmp_path / "weights" / "scenario=a~C3~B1o+2"
     folder.mkdir(parents=True)
+    (folder / "draft.csv").write_text("superseded")
     (folder / "edited.csv").write_bytes(';NEW;"a;""b"""\r\nZ2";0,5\r\n007;1;1'.encode("utf-8-sig"))
     assert tuples(read_sheet_files(spark, str(tmp_path), delimiter=";")) == [
         ("año 2", "weights", 0, [None, "NEW", 'a;"b"']),
