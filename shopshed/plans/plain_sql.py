@@ -19,7 +19,7 @@ MACROS = {
         radius=EARTH_RADIUS_M,
         h="sin(radians({3} - {1}) / 2) ** 2 + cos(radians({1})) * cos(radians({3})) * sin(radians({2} - {0}) / 2) ** 2",
     ),
-    # DuckDB rounds a double by its binary value. By way of text, 1.005 gives 1.01 as it does on paper.
+    # DuckDB would round a double by its binary value. By way of text, 1.005 gives 1.01 as it does on paper.
     "half_away": "round({0}::VARCHAR::DECIMAL(38, 20), {1})::VARCHAR::DOUBLE",
     "finite": "(CASE WHEN isfinite({0}) THEN {0} END)",
     "within": "(CASE WHEN abs({0}) <= {1} THEN {0} END)",
