@@ -13,7 +13,7 @@ from shopshed.operators.joins import fan_out_join
 from shopshed.operators.ordering import with_position
 from shopshed.operators.proximity import within_reach
 from shopshed.operators.scenarios import SCENARIO_STORE, SCENARIO_ZONE, SCENARIO_ZONE_STORE, in_zones
-from shopshed.session import concurrently
+from shopshed.session import broadcast_limit, concurrently, input_bytes
 
 # The entry in a scenario's format list that admits every store.
 ALL_FORMATS = "--todos--"
@@ -107,7 +107,10 @@ def format_filter(rows: DataFrame, formats: DataFrame) -> DataFrame:
 
 def nearby_stores(zones: DataFrame, blocks: DataFrame, stores: DataFrame, reach_m: float = WALKING_M) -> DataFrame:
     """The stores, with their format, within walking distance of any block of each scenario's zones."""
-    near = walkable_pairs(in_zones(blocks, zones), stores, reach_m).select("zone_id", "store", "store_format")
+    # Setting other zones' blocks aside is only worth it while that takes no shuffle.
+    if input_bytes(zones) <= broadcast_limit(zones.sparkSession):
+        blocks = in_zones(blocks, zones)
+    near = walkable_pairs(blocks, stores, reach_m).select("zone_id", "store", "store_format")
     pairs = fan_out_join(zones.select(*SCENARIO_ZONE), near.distinct(), ["zone_id"])
     return pairs.select(*SCENARIO_STORE, "store_format").distinct()
 

@@ -7,7 +7,7 @@ and sums it per offer. Only the few ids that sit on several rows need their tota
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -28,10 +28,12 @@ from shopshed.operators.scenarios import (
     area_blocks,
     assign_areas,
     distinct_blocks,
+    listed_blocks,
+    repeated_ids,
     weighted_offers,
 )
 from shopshed.session import concurrently
-from shopshed.sources.scratch import materialize
+from shopshed.sources.scratch import materialize, materialize_all
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,23 +75,22 @@ def gravity_pull(factor: ColumnOrName, weight: ColumnOrName, metres: ColumnOrNam
 class Allocation:
     """One run of the model.
 
-    ``find_blocks`` gives the area, ``block_id``, ``lon``, ``lat``, ``spend`` and, if ids may repeat, ``shares_id``.
+    ``blocks`` hold the area, ``block_id``, ``lon``, ``lat``, ``spend`` and, if ids may repeat, ``shares_id``.
     ``offers`` hold the area, ``scenario_id``, ``is_candidate``, ``store_lon``, ``store_lat``, ``factor`` and
     ``weight``. ``extent`` is a block table and a weight table, as cheap as may be, from which to spot hot zones.
-    The three are prepared at the same time.
     """
 
     def __init__(
         self,
-        find_blocks: Callable[[], DataFrame],
+        blocks: DataFrame,
         offers: DataFrame,
         extent: tuple[DataFrame, DataFrame],
         variants: Sequence[Variant] = (),
     ) -> None:
         self.variants = (SAVED, *variants)
         self.blocks, self.offers, self._tiling = concurrently(
-            offers.sparkSession,
-            lambda: numbered(find_blocks().drop("city"), "block_no"),
+            blocks.sparkSession,
+            lambda: numbered(blocks, "block_no"),
             lambda: numbered(offers, "offer_no"),
             lambda: Tiling(*extent, ["zone_id"], together=["scenario_id"]),
         )
@@ -97,13 +98,15 @@ class Allocation:
     @classmethod
     def of(cls, inputs: Scenarios, variants: Sequence[Variant] = (), offers: DataFrame | None = None) -> Allocation:
         """Set up the model on scenarios. ``offers`` may stand in for their ``weighted_offers``."""
-
-        def find_blocks() -> DataFrame:
-            blocks = inputs.blocks if inputs.unique_blocks else distinct_blocks(inputs.blocks)
-            return area_blocks(blocks, inputs.block_filter)
-
-        offers = assign_areas(weighted_offers(inputs) if offers is None else offers, inputs.blocks, inputs.block_filter)
-        return cls(find_blocks, offers, (inputs.blocks, inputs.weights), variants)
+        blocks, listed = inputs.blocks, listed_blocks(inputs.blocks, inputs.block_filter)
+        if inputs.unique_blocks:
+            listed = materialize(listed)
+        else:
+            listed, repeated = materialize_all(listed, repeated_ids(blocks))
+            listed = listed.join(repeated, "block_id", "left").fillna(False, "shares_id")
+            blocks = distinct_blocks(blocks, repeated)
+        offers = assign_areas(weighted_offers(inputs) if offers is None else offers, listed)
+        return cls(area_blocks(blocks, listed), offers, (inputs.blocks, inputs.weights), variants)
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -141,12 +144,16 @@ class Allocation:
 
     def without_failed(self, rows: DataFrame) -> DataFrame:
         """Leave out the scenarios with a store exactly on a block, or with a block whose pulls add up to zero."""
-        return rows.join(self.outcomes.where(SAVED.fails).select("scenario_id"), "scenario_id", "left_anti")
+        return rows.join(self._faults, "scenario_id", "left_anti")
 
     def failures(self) -> DataFrame:
         """Why scenarios fail: ``scenario_id``, ``problem`` and a ``block_id`` for each zone and store that has it."""
+        return self._faults.join(self.blocks, "block_no").select("scenario_id", "problem", "block_id").distinct()
+
+    @cached_property
+    def _faults(self) -> DataFrame:
         faults = self.outcomes.where(SAVED.fails).unpivot("scenario_id", list(_problems()), "problem", "block_no")
-        return faults.join(self.blocks, "block_no").select("scenario_id", "problem", "block_id").distinct()
+        return materialize(complete(faults))
 
     def _with_pulls(self, pairs: DataFrame) -> DataFrame:
         has_id = F.isnotnull("block_id")

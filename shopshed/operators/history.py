@@ -13,12 +13,13 @@ from shopshed.operators.scenarios import (
     SCENARIO_ZONE,
     Scenarios,
     area_blocks,
+    listed_blocks,
     partial_zones,
     weighted_offers,
     with_area,
 )
 from shopshed.operators.what_if import of_candidate
-from shopshed.sources.scratch import materialize_all
+from shopshed.sources.scratch import materialize, materialize_all
 
 
 def capture_history(inputs: Scenarios, revisions: DataFrame) -> DataFrame:
@@ -28,9 +29,10 @@ def capture_history(inputs: Scenarios, revisions: DataFrame) -> DataFrame:
     partial in some months only, so such zones are worked out both ways, and each month takes its own.
     """
     versions, offers = materialize_all(block_versions(inputs.blocks, revisions), weighted_offers(inputs))
-    narrowed = offers.join(partial_zones(versions, inputs.block_filter), SCENARIO_ZONE, "left_semi")
+    listed = materialize(listed_blocks(versions, inputs.block_filter))
+    narrowed = offers.join(partial_zones(listed), SCENARIO_ZONE, "left_semi")
     offers = with_area(offers, False).unionByName(with_area(narrowed, True))
-    allocation = Allocation(lambda: area_blocks(versions, inputs.block_filter), offers, (versions, inputs.weights))
+    allocation = Allocation(area_blocks(versions, listed), offers, (versions, inputs.weights))
     spells = allocation.pairs.groupBy(*SCENARIO_ZONE, "is_partial", "first_month", "next_month").agg(
         F.sum(of_candidate("capture")).alias("own"),
         F.sum("capture").alias("all"),

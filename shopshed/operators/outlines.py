@@ -33,8 +33,9 @@ def trade_area_outlines(zones: DataFrame, outlines: DataFrame, blocks: DataFrame
 
     A partial zone counts only around its listed blocks. A zone without a usable outline is drawn from its blocks.
     """
-    zones = materialize(assign_areas(zones.select(*SCENARIO_ZONE), blocks, block_filter))
-    runs = _within_budget(materialize(_scenario_runs(zones, usable_outlines(outlines), blocks, block_filter)))
+    listed = materialize(listed_blocks(blocks, block_filter))
+    zones = materialize(assign_areas(zones.select(*SCENARIO_ZONE), listed))
+    runs = _within_budget(materialize(_scenario_runs(zones, usable_outlines(outlines), blocks, listed)))
     cell_degrees = F.col("scale") * CELL_DEGREES
     cell_km2 = F.pow(cell_degrees * METRES_PER_DEGREE / 1000, 2.0) * F.cos(F.radians(F.col("y") * cell_degrees))
     trace = F.udf(runs_to_wkt, "string", useArrow=True)
@@ -49,14 +50,14 @@ def trade_area_outlines(zones: DataFrame, outlines: DataFrame, blocks: DataFrame
     return scenarios.fillna({"area_km2": 0.0, "outline": "MULTIPOLYGON EMPTY"})
 
 
-def _scenario_runs(zones: DataFrame, rings: DataFrame, blocks: DataFrame, block_filter: DataFrame) -> DataFrame:
+def _scenario_runs(zones: DataFrame, rings: DataFrame, blocks: DataFrame, listed: DataFrame) -> DataFrame:
     undrawn = in_zones(blocks, zones).join(rings, "zone_id", "left_anti")
     shapes = ring_runs(in_zones(rings, zones)).unionByName(block_runs(undrawn, ["zone_id"]))
     zone_runs = materialize(merge_runs(shapes, ["zone_id"]))
     whole = fan_out_join(zone_runs, zones.where("NOT is_partial").select(*SCENARIO_ZONE), ["zone_id"])
-    listed = block_runs(listed_blocks(blocks, block_filter).join(zones, SCENARIO_ZONE, "left_semi"), SCENARIO_ZONE)
+    squares = block_runs(listed.join(zones, SCENARIO_ZONE, "left_semi"), SCENARIO_ZONE)
     trimmed = (
-        listed.join(zone_runs.withColumnsRenamed({"west": "zone_west", "east": "zone_east"}), ["zone_id", "y"])
+        squares.join(zone_runs.withColumnsRenamed({"west": "zone_west", "east": "zone_east"}), ["zone_id", "y"])
         .withColumns({"west": F.greatest("west", "zone_west"), "east": F.least("east", "zone_east")})
         .where(F.col("west") < F.col("east"))
     )

@@ -111,10 +111,11 @@ def reconcile_capture(inputs: Scenarios) -> DataFrame:
     available = allocation.blocks.groupBy(*AREA).agg(
         F.count("*").alias("block_rows"), rounded_total("spend").alias("spend")
     )
+    listed = allocation.blocks.where("is_partial").withColumnRenamed("narrowed_by", "scenario_id")
     sound = allocation.without_failed(allocation.outcomes)
     allocated = sound.groupBy(*SCENARIO_ZONE).agg(rounded_total("capture").alias("allocated"))
     return (
-        assign_areas(weighted_zones(inputs.weights), inputs.blocks, inputs.block_filter)
+        assign_areas(weighted_zones(inputs.weights), listed)
         .join(available, AREA)
         .join(allocated, SCENARIO_ZONE, "left")
         .select(*SCENARIO_ZONE, "block_rows", "spend", or_zero("allocated").alias("allocated"))

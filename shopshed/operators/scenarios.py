@@ -84,13 +84,13 @@ def in_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def listed_blocks(blocks: DataFrame, block_filter: DataFrame) -> DataFrame:
-    """The block rows that each scenario's filter lists."""
-    return blocks.join(complete(block_filter).distinct(), "block_id")
+    """The different block rows that each scenario's filter lists."""
+    return blocks.join(complete(block_filter).distinct(), "block_id").distinct()
 
 
-def partial_zones(blocks: DataFrame, block_filter: DataFrame) -> DataFrame:
+def partial_zones(listed: DataFrame) -> DataFrame:
     """The zones of each scenario that hold a listed block."""
-    return complete(listed_blocks(blocks, block_filter).select(*SCENARIO_ZONE)).distinct()
+    return complete(listed.select(*SCENARIO_ZONE)).distinct()
 
 
 def with_area(rows: DataFrame, is_partial: Column | bool) -> DataFrame:
@@ -99,27 +99,30 @@ def with_area(rows: DataFrame, is_partial: Column | bool) -> DataFrame:
     return rows.withColumns({"is_partial": F.lit(is_partial), "narrowed_by": narrowed_by})
 
 
-def assign_areas(rows: DataFrame, blocks: DataFrame, block_filter: DataFrame) -> DataFrame:
+def assign_areas(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """Give rows that name a scenario and a zone the area that counts there."""
-    partial = partial_zones(blocks, block_filter).withColumn("is_partial", F.lit(True))
+    partial = partial_zones(listed).withColumn("is_partial", F.lit(True))
     return with_area(rows.join(partial, SCENARIO_ZONE, "left"), F.isnotnull("is_partial"))
 
 
-def area_blocks(blocks: DataFrame, block_filter: DataFrame) -> DataFrame:
+def area_blocks(blocks: DataFrame, listed: DataFrame) -> DataFrame:
     """The blocks of every area: each row once for its whole zone, and once for each scenario that lists it."""
-    listed = with_area(listed_blocks(blocks, block_filter), True).drop("scenario_id")
-    return with_area(blocks, False).unionByName(listed)
+    return with_area(blocks, False).unionByName(with_area(listed, True).drop("scenario_id"))
 
 
-def distinct_blocks(blocks: DataFrame) -> DataFrame:
-    """Each different block row once. ``shares_id`` marks the rows whose id was on several rows.
+def repeated_ids(blocks: DataFrame) -> DataFrame:
+    """The block ids that are on several rows, marked ``shares_id``."""
+    counted = complete(blocks.select("block_id")).groupBy("block_id").agg((F.count("*") > 1).alias("shares_id"))
+    return counted.where("shares_id")
 
-    Only the ids are shuffled to find those. Nearly all rows have an id of their own, and stay where they are.
-    """
-    repeated = materialize(complete(blocks.select("block_id")).groupBy("block_id").count().where(F.col("count") > 1))
-    lone = complete(blocks, "block_id").join(repeated, "block_id", "left_anti").withColumn("shares_id", F.lit(False))
-    others = blocks.join(repeated, "block_id", "left_semi").unionByName(blocks.where(F.isnull("block_id")))
-    return lone.unionByName(materialize(others.distinct().withColumn("shares_id", F.isnotnull("block_id"))))
+
+def distinct_blocks(blocks: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each different block row once, with ``shares_id``. Only the few rows without an id of their own are compared."""
+    identified = complete(blocks, "block_id")
+    lone = identified.join(repeated, "block_id", "left_anti")
+    others = identified.join(repeated, "block_id", "left_semi").unionByName(blocks.where(F.isnull("block_id")))
+    others = others.distinct().withColumn("shares_id", F.isnotnull("block_id"))
+    return lone.withColumn("shares_id", F.lit(False)).unionByName(others)
 
 
 def effective_blocks(blocks: DataFrame, weights: DataFrame, block_filter: DataFrame) -> DataFrame:
@@ -127,8 +130,8 @@ def effective_blocks(blocks: DataFrame, weights: DataFrame, block_filter: DataFr
 
     A zone with a listed block keeps only its listed blocks; every other zone stays whole.
     """
-    areas = assign_areas(weighted_zones(weights), blocks, block_filter)
-    kept = fan_out_join(area_blocks(blocks, block_filter).distinct(), areas, AREA)
+    listed = materialize(listed_blocks(blocks, block_filter))
+    kept = fan_out_join(area_blocks(blocks.distinct(), listed), assign_areas(weighted_zones(weights), listed), AREA)
     return kept.select(*SCENARIO_ZONE, "block_id", "city", "lon", "lat", "spend", "is_partial")
 
 

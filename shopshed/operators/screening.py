@@ -11,14 +11,14 @@ from shopshed.operators.cleaning import known_links
 from shopshed.operators.discovery import reached_zones
 from shopshed.operators.gravity import Allocation
 from shopshed.operators.joins import fan_out_join
-from shopshed.operators.scenarios import SCENARIO_ZONE, distinct_blocks, with_area
+from shopshed.operators.scenarios import SCENARIO_ZONE, distinct_blocks, repeated_ids, with_area
 from shopshed.sources.scratch import materialize, materialize_all
 
 
 def default_allocation(blocks: DataFrame, stores: DataFrame, store_zones: DataFrame, sites: DataFrame) -> Allocation:
     """The model with a nameless candidate of factor 1 in each site's zones, against the stores linked to them."""
     links = known_links(store_zones, stores).select("zone_id", "store", "lon", "lat", "factor")
-    sites, links = materialize_all(sites, links)
+    sites, links, repeated = materialize_all(sites, links, repeated_ids(blocks))
     zones = materialize(reached_zones(blocks, sites))
     candidates = zones.join(sites.select("scenario_id", "lon", "lat", F.lit(1.0).alias("factor")), "scenario_id")
     offers = (
@@ -27,7 +27,7 @@ def default_allocation(blocks: DataFrame, stores: DataFrame, store_zones: DataFr
         .select(*SCENARIO_ZONE, F.isnull("store").alias("is_candidate"), *position_as(STORE), "factor")
         .withColumn("weight", F.lit(1.0))
     )
-    return Allocation(lambda: with_area(distinct_blocks(blocks), False), with_area(offers, False), (blocks, offers))
+    return Allocation(with_area(distinct_blocks(blocks, repeated), False), with_area(offers, False), (blocks, offers))
 
 
 def screened_zones(allocation: Allocation) -> DataFrame:

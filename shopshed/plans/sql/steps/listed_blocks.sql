@@ -1,2 +1 @@
-SELECT scenario_id, zone_id, block_id, spend
-FROM $block_rows JOIN (SELECT DISTINCT * FROM block_filter WHERE scenario_id IS NOT NULL) USING (block_id)
+SELECT DISTINCT * FROM $block_rows JOIN block_filter USING (block_id) WHERE scenario_id IS NOT NULL

@@ -39,26 +39,24 @@ def min_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the block rows that each scenario's filter lists."""
     data = Data(spark, data_dir)
-    return scenarios.listed_blocks(data["blocks"], data["block_filter"]).select(*SCENARIO_ZONE, "block_id", "spend")
+    return scenarios.listed_blocks(data["blocks"], data["block_filter"])
 
 
 def partial_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the zones that each scenario's filter narrows."""
-    data = Data(spark, data_dir)
-    return scenarios.partial_zones(data["blocks"], data["block_filter"])
+    return scenarios.partial_zones(listed_blocks(spark, data_dir))
 
 
 def zone_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how reports label each scenario's zones."""
-    data = Data(spark, data_dir)
-    zones = scenarios.assign_areas(scenarios.weighted_zones(data["weights"]), data["blocks"], data["block_filter"])
-    return zones.select(*SCENARIO_ZONE, zone_label().alias("zone_label"))
+    zones = scenarios.weighted_zones(Data(spark, data_dir)["weights"])
+    areas = scenarios.assign_areas(zones, listed_blocks(spark, data_dir))
+    return areas.select(*SCENARIO_ZONE, zone_label().alias("zone_label"))
 
 
 def area_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the blocks that the model runs on: those of whole zones, and those that a scenario has listed."""
-    data = Data(spark, data_dir)
-    return scenarios.area_blocks(data["blocks"], data["block_filter"]).distinct()
+    return scenarios.area_blocks(Data(spark, data_dir)["blocks"].distinct(), listed_blocks(spark, data_dir))
 
 
 def whole_zone_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
