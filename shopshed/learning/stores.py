@@ -19,6 +19,7 @@ from shopshed.operators.joins import numbered
 from shopshed.operators.proximity import within_reach
 from shopshed.operators.receipts import purchases
 from shopshed.operators.siting import ring_sums
+from shopshed.partitioning import keys_of
 from shopshed.session import concurrently
 from shopshed.sources.scratch import materialize
 
@@ -82,9 +83,10 @@ def learn_store_links(candidates: DataFrame, links: DataFrame) -> Fit:
         "log_spread": "ln(1 + zone_spread_m)",
     }
     candidates = materialize(candidates)
+    labelled = keys_of(candidates, "store").join(keys_of(links, "store"), "store")
     rows = (
         candidates.join(links, ["store", "zone_id"], "left")
-        .join(dealt_folds(candidates.join(links, "store", "left_semi"), "store"), "store", "left")
+        .join(dealt_folds(labelled, "store"), "store", "left")
         .select(*candidates.columns, F.when(F.isnotnull("fold"), F.isnotnull("copies")).alias("linked"), "fold")
     )
     return cross_fit(

@@ -12,6 +12,7 @@ from shopshed.functions.numbers import or_zero, rounded_total
 from shopshed.operators.discovery import WALKING_M, walkable_pairs, zone_centroids
 from shopshed.operators.ordering import first_few
 from shopshed.operators.proximity import out_of_reach, within_reach
+from shopshed.partitioning import as_lookup
 from shopshed.sources.scratch import materialize, materialize_all
 
 # The search for nearest stores widens through these fractions of its reach.
@@ -64,7 +65,7 @@ def reconcile_store_links(clean_blocks: DataFrame, stores: DataFrame, links: Dat
     evidence = F.when(F.isnull("copies"), "near_only").when(F.isnull("near_blocks"), "link_only").otherwise("both")
     return (
         near.join(links, ["zone_id", "store"], "full")
-        .join(zone_centroids(clean_blocks), "zone_id")
+        .join(as_lookup(zone_centroids(clean_blocks)), "zone_id")
         .join(stores.select("store", *position_as(STORE)), "store")
         .select(
             "zone_id",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopshed.functions.geo import is_placed, latitude, longitude
 from shopshed.functions.numbers import finite
+from shopshed.partitioning import as_lookup, keys_of
 
 
 def complete(rows: DataFrame, *columns: str) -> DataFrame:
@@ -26,7 +27,7 @@ def first_reason(**tests: Column) -> Column:
 
 def unambiguous(rows: DataFrame, key: list[str]) -> DataFrame:
     """One row for each non-null key whose rows all agree."""
-    return _extremes(rows, key).where(F.col("_least") == F.col("_most")).select(*key, "_least.*")
+    return as_lookup(_extremes(rows, key).where(F.col("_least") == F.col("_most")).select(*key, "_least.*"))
 
 
 def ambiguous_keys(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -87,7 +88,7 @@ def known_links(store_zones: DataFrame, stores: DataFrame) -> DataFrame:
 
 def accept_links(store_zones: DataFrame, stores: DataFrame, accepted_blocks: DataFrame) -> DataFrame:
     """The links from an accepted store to a zone with an accepted block."""
-    zones = accepted_blocks.select("zone_id").distinct()
+    zones = keys_of(accepted_blocks, "zone_id")
     return known_links(store_zones, stores).join(zones, "zone_id", "left_semi").select("store", "zone_id", "copies")
 
 

@@ -16,6 +16,7 @@ from shopshed.functions.numbers import rounded_total
 from shopshed.operators.components import with_component
 from shopshed.operators.joins import fan_out_join, numbered
 from shopshed.operators.proximity import within_reach
+from shopshed.partitioning import as_lookup
 from shopshed.sources.scratch import materialize
 
 PATCHES_PER_EDGE = 4
@@ -42,7 +43,8 @@ def block_clusters(clean_blocks: DataFrame, step_m: float = 150.0) -> DataFrame:
         F.count("*").alias("cluster_blocks"),
         rounded_total("spend").alias("cluster_spend"),
     )
-    return members.join(clusters, "component").select("block_id", "cluster_id", "cluster_blocks", "cluster_spend")
+    sized = members.join(as_lookup(clusters), "component")
+    return sized.select("block_id", "cluster_id", "cluster_blocks", "cluster_spend")
 
 
 def _cube_edges(blocks: DataFrame, step_m: float) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopshed.partitioning import as_lookup
 from shopshed.sources.scratch import materialize
 
 POINTER_JUMPS = 3
@@ -45,7 +46,7 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
         F.least(rank_a, rank_b).alias("rank"),
     )
-    pointers = ends.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
+    pointers = as_lookup(ends.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")))
     return reduce(_follow, [pointers] * (POINTER_JUMPS + 1))
 
 

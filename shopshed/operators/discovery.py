@@ -13,7 +13,8 @@ from shopshed.operators.joins import fan_out_join
 from shopshed.operators.ordering import with_position
 from shopshed.operators.proximity import within_reach
 from shopshed.operators.scenarios import SCENARIO_STORE, SCENARIO_ZONE, SCENARIO_ZONE_STORE, in_zones
-from shopshed.session import broadcast_limit, concurrently, input_bytes
+from shopshed.partitioning import as_lookup, broadcast_limit, input_bytes, keys_of
+from shopshed.session import concurrently
 
 # The entry in a scenario's format list that admits every store.
 ALL_FORMATS = "--todos--"
@@ -66,7 +67,7 @@ def _with_site_distance(rows: DataFrame, sites: DataFrame, key: list[str]) -> Da
 
 def zone_distances(blocks: DataFrame, sites: DataFrame) -> DataFrame:
     """Each site's zones, with the metres to the whole zone's centroid. These may be more than the radius."""
-    zones = reached_zones(blocks, sites).join(zone_centroids(blocks), "zone_id")
+    zones = reached_zones(blocks, sites).join(as_lookup(zone_centroids(blocks)), "zone_id")
     return _with_site_distance(zones, sites, SCENARIO_ZONE)
 
 
@@ -101,8 +102,8 @@ def stores_near_blocks(blocks: DataFrame, stores: DataFrame, reach_m: float = WA
 def format_filter(rows: DataFrame, formats: DataFrame) -> DataFrame:
     """The rows whose ``store_format`` their scenario has chosen. The wildcard also admits rows without one."""
     admitting = rows.withColumn("choice", F.explode(F.array("store_format", F.lit(ALL_FORMATS))))
-    chosen = formats.select("scenario_id", F.col("store_format").alias("choice"))
-    return admitting.join(chosen.distinct(), ["scenario_id", "choice"], "left_semi").drop("choice").distinct()
+    chosen = keys_of(formats.withColumnRenamed("store_format", "choice"), "scenario_id", "choice")
+    return admitting.join(chosen, ["scenario_id", "choice"], "left_semi").drop("choice").distinct()
 
 
 def nearby_stores(zones: DataFrame, blocks: DataFrame, stores: DataFrame, reach_m: float = WALKING_M) -> DataFrame:
@@ -168,7 +169,7 @@ def coverage_cells(zones: DataFrame, factors: DataFrame, store_zones: DataFrame)
     links = store_zones.distinct().withColumn("covered", F.lit(1))
     return (
         fan_out_join(rows, columns, ["scenario_id"])
-        .join(links, ["store", "zone_id"], "left")
+        .join(as_lookup(links), ["store", "zone_id"], "left")
         .select(
             *SCENARIO_ZONE_STORE,
             "zone_pos",

@@ -32,6 +32,7 @@ from shopshed.operators.scenarios import (
     repeated_ids,
     weighted_offers,
 )
+from shopshed.partitioning import keys_of
 from shopshed.session import concurrently
 from shopshed.sources.scratch import materialize, materialize_all
 
@@ -144,7 +145,7 @@ class Allocation:
 
     def without_failed(self, rows: DataFrame) -> DataFrame:
         """Leave out the scenarios with a store exactly on a block, or with a block whose pulls add up to zero."""
-        return rows.join(self._faults, "scenario_id", "left_anti")
+        return rows.join(keys_of(self._faults, "scenario_id"), "scenario_id", "left_anti")
 
     def failures(self) -> DataFrame:
         """Why scenarios fail: ``scenario_id``, ``problem`` and a ``block_id`` for each zone and store that has it."""

@@ -19,6 +19,7 @@ from shopshed.operators.scenarios import (
     with_area,
 )
 from shopshed.operators.what_if import of_candidate
+from shopshed.partitioning import as_lookup
 from shopshed.sources.scratch import materialize, materialize_all
 
 
@@ -30,7 +31,7 @@ def capture_history(inputs: Scenarios, revisions: DataFrame) -> DataFrame:
     """
     versions, offers = materialize_all(block_versions(inputs.blocks, revisions), weighted_offers(inputs))
     listed = materialize(listed_blocks(versions, inputs.block_filter))
-    narrowed = offers.join(partial_zones(listed), SCENARIO_ZONE, "left_semi")
+    narrowed = offers.join(as_lookup(partial_zones(listed)), SCENARIO_ZONE, "left_semi")
     offers = with_area(offers, False).unionByName(with_area(narrowed, True))
     allocation = Allocation(area_blocks(versions, listed), offers, (versions, inputs.weights))
     spells = allocation.pairs.groupBy(*SCENARIO_ZONE, "is_partial", "first_month", "next_month").agg(

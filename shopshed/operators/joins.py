@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopshed.operators.cleaning import complete
-from shopshed.session import broadcast_limit, full_width, input_bytes, small_frame
+from shopshed.partitioning import as_lookup, broadcast_limit, full_width, input_bytes, spread
+from shopshed.session import small_frame
 from shopshed.sources.scratch import materialize
 
 # A key with more pairs than the square of this is cut into tiles of about that size.
@@ -20,8 +21,6 @@ HOT_KEYS = 10_000
 WINDOW_ROWS = 250_000
 # Repetitive rows can be far smaller on disk than in memory, so a broadcast is limited in rows as well as in bytes.
 BROADCAST_ROWS = 2_000_000
-# Spark does not split a scan into pieces smaller than this.
-BYTES_PER_CORE = 4 << 20
 
 ROW_SLICE, PARTNER_SLICE = "_row_slice", "_partner_slice"
 
@@ -94,16 +93,10 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> Dat
     return tiling.join(rows, partners, on).drop("_row_no", *tiling.slice_columns)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows over all cores if they come from too little input to occupy them, ahead of work that multiplies."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if input_bytes(rows) < cores * BYTES_PER_CORE else rows
-
-
 def with_group_totals(rows: DataFrame, group: Sequence[str], **values: Column) -> DataFrame:
     """Add each value's sum over the row's group. Unlike a window, this never gathers a group in one task."""
     totals = rows.groupBy(*group).agg(*(F.sum(value).alias(name) for name, value in values.items()))
-    return rows.join(totals, list(group), "left")
+    return rows.join(as_lookup(totals), list(group), "left")
 
 
 def numbered(rows: DataFrame, name: str) -> DataFrame:

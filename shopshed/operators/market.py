@@ -18,6 +18,7 @@ from shopshed.operators.joins import Tiling, fan_out_join, numbered
 from shopshed.operators.ordering import with_position
 from shopshed.operators.proximity import within_reach
 from shopshed.operators.scenarios import SCENARIO_STORE, Scenarios, weighted_offers
+from shopshed.partitioning import keys_of
 from shopshed.session import concurrently
 from shopshed.sources.scratch import materialize, materialize_all
 
@@ -69,7 +70,7 @@ class Market:
         """Every block with the ``existing_pull`` of all its stores, 0 if it has none."""
         columns = ["block_no", "zone_id", "lon", "lat", "spend"]
         served = self.pairs().groupBy(*columns, *self._tiling.slice_columns).agg(F.sum("pull").alias("existing_pull"))
-        unserved = self.blocks.join(self.offers.select("zone_id").distinct(), "zone_id", "left_anti")
+        unserved = self.blocks.join(keys_of(self.offers, "zone_id"), "zone_id", "left_anti")
         unserved = unserved.select(*columns, F.lit(0.0).alias("existing_pull"))
         return served.select(*unserved.columns).unionByName(unserved)
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from shopshed.functions import ColumnOrName
 from shopshed.functions.numbers import or_zero
-from shopshed.session import input_bytes
+from shopshed.partitioning import input_bytes
 from shopshed.sources.scratch import materialize
 
-# No group of a table this small can overload a task.
-PLAIN_WINDOW_BYTES = 8 << 20
+# One task sorts a group of this many rows without trouble. In a table under this size, nobody needs to count.
+PLAIN_WINDOW_ROWS = 1_000_000
+PLAIN_WINDOW_BYTES = 4 << 20
 
 
 def with_running_totals(
@@ -22,13 +23,14 @@ def with_running_totals(
     """Add the running total of each value within its group, the row itself included. ``order`` must not tie.
 
     A window sorts each group in one task, which will not do for the capital or for a ranking over everything.
-    So unless the rows measure small, they are cut into ranges of the sort order. Each range runs its own window,
-    and adds the totals of the group's earlier ranges. Null is a group like any other.
+    So if any group measures large, the rows are cut into ranges of the sort order. Each range runs its own
+    window, and adds the totals of the group's earlier ranges. Null is a group like any other.
     """
     if not groups:
         return with_running_totals(rows.withColumn("_all", F.lit(True)), ["_all"], order, **values).drop("_all")
     rows = materialize(rows)
-    if input_bytes(rows) <= PLAIN_WINDOW_BYTES:
+    large_groups = rows.groupBy(*groups).count().where(F.col("count") > PLAIN_WINDOW_ROWS)
+    if input_bytes(rows) <= PLAIN_WINDOW_BYTES or large_groups.isEmpty():
         return rows.withColumns(_running_sums(values, groups, order))
     # Range limits come from a sample, so they are fixed by writing the rows before anything depends on them.
     ranged = materialize(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))

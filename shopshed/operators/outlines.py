@@ -16,7 +16,7 @@ from shopshed.operators.cleaning import complete
 from shopshed.operators.joins import fan_out_join
 from shopshed.operators.maps import crossing_lon, ring_sides, usable_outlines
 from shopshed.operators.scenarios import SCENARIO_ZONE, assign_areas, in_zones, listed_blocks
-from shopshed.session import full_width
+from shopshed.partitioning import full_width
 from shopshed.sources.scratch import materialize
 
 # About 27 metres from north to south.
@@ -39,8 +39,8 @@ def trade_area_outlines(zones: DataFrame, outlines: DataFrame, blocks: DataFrame
     cell_degrees = F.col("scale") * CELL_DEGREES
     cell_km2 = F.pow(cell_degrees * METRES_PER_DEGREE / 1000, 2.0) * F.cos(F.radians(F.col("y") * cell_degrees))
     trace = F.udf(runs_to_wkt, "string", useArrow=True)
-    spread = runs.repartition(full_width(zones.sparkSession), "scenario_id")
-    drawn = spread.groupBy("scenario_id", "scale").agg(
+    by_scenario = runs.repartition(full_width(zones.sparkSession), "scenario_id")
+    drawn = by_scenario.groupBy("scenario_id", "scale").agg(
         F.round(F.sum((F.col("east") - F.col("west")) * cell_km2), 4).alias("area_km2"),
         F.round(cell_degrees * METRES_PER_DEGREE, 1).alias("cell_m"),
         trace(F.collect_list(F.array("y", "west", "east")), cell_degrees, F.lit(-CELL_DEGREES / 2)).alias("outline"),

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopshed.functions.numbers import or_zero, rounded_sum
+from shopshed.functions.numbers import or_zero
 from shopshed.functions.text import utc_month
 from shopshed.operators.cleaning import first_reason
 from shopshed.operators.joins import with_group_totals
 from shopshed.operators.market import Market, market_capture
+from shopshed.partitioning import keys_of
 from shopshed.sources.scratch import materialize
 
+MONTHLY = ["month_start", "zone_id", "store"]
+TAKINGS_SCHEMA = "month_start date, zone_id string, store string, receipt_count bigint, takings double, batch_no bigint"
+
 
 def purchases(receipts: DataFrame) -> DataFrame:
     """Each receipt with a positive amount, once."""
@@ -42,7 +46,7 @@ def backtest_capture(market: Market, receipts: DataFrame) -> DataFrame:
 
 
 def zoned_receipts(receipts: DataFrame, clean_blocks: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add the shopper's ``zone_id``, and the ``reason`` if the receipt is unusable. Receipts may be a stream."""
+    """Add the shopper's ``zone_id``, and the ``reason`` if the receipt is unusable."""
     reason = first_reason(
         no_amount=F.isnull("amount"), unknown_block=F.isnull("zone_id"), unknown_store=F.isnull("is_known")
     )
@@ -53,11 +57,23 @@ def zoned_receipts(receipts: DataFrame, clean_blocks: DataFrame, stores: DataFra
     )
 
 
-def monthly_takings(zoned: DataFrame) -> DataFrame:
-    """Takings by UTC month, zone and store, each usable receipt once. Refunds subtract."""
+def added_takings(saved: DataFrame, zoned: DataFrame, batch_no: int) -> DataFrame:
+    """The monthly rows that a batch of new receipts changes, with unrounded takings. Refunds subtract.
+
+    Each row records the last batch that it includes, so a batch that comes again is not added twice.
+    """
+    usable = zoned.where(F.isnull("reason")).select(
+        utc_month("paid_at").alias("month_start"),
+        "zone_id",
+        "store",
+        F.lit(1).alias("receipt_count"),
+        F.col("amount").alias("takings"),
+    )
     return (
-        zoned.where(F.isnull("reason"))
-        .dropDuplicates(["receipt_id"])
-        .groupBy(utc_month("paid_at").alias("month_start"), "zone_id", "store")
-        .agg(F.count("*").alias("receipt_count"), rounded_sum("amount").alias("takings"))
+        saved.join(keys_of(usable, *MONTHLY), MONTHLY, "left_semi")
+        .unionByName(usable, allowMissingColumns=True)
+        .groupBy(*MONTHLY)
+        .agg(*(F.sum(name).alias(name) for name in ("receipt_count", "takings")), F.max("batch_no").alias("batch_no"))
+        .where(~F.col("batch_no").eqNullSafe(batch_no))
+        .withColumn("batch_no", F.lit(batch_no).cast("bigint"))
     )

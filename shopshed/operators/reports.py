@@ -23,6 +23,7 @@ from shopshed.operators.scenarios import (
     weighted_stores,
     weighted_zones,
 )
+from shopshed.partitioning import as_lookup, keys_of
 
 
 def in_capture_order(capture: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def in_capture_order(capture: DataFrame) -> DataFrame:
 
 def tag_candidate(capture: DataFrame, candidates: DataFrame) -> DataFrame:
     """Add ``is_candidate``. ``candidates`` names one ``store`` per scenario, as the sites do."""
-    named = candidates.select(*SCENARIO_STORE, F.lit(True).alias("is_candidate"))
+    named = as_lookup(candidates.select(*SCENARIO_STORE, F.lit(True).alias("is_candidate")))
     return capture.join(named, SCENARIO_STORE, "left").withColumn("is_candidate", F.isnotnull("is_candidate"))
 
 
@@ -45,7 +46,7 @@ def zone_totals(capture: DataFrame) -> DataFrame:
 
 def zone_shares(capture: DataFrame) -> DataFrame:
     """Add the zone's totals and each store's share of them."""
-    return capture.join(zone_totals(capture), SCENARIO_ZONE).withColumns(
+    return capture.join(as_lookup(zone_totals(capture)), SCENARIO_ZONE).withColumns(
         {
             "area_share": guarded_share("sales_area", "total_sales_area"),
             "capture_share": guarded_share("capture", "total_capture"),
@@ -80,7 +81,7 @@ def with_zone_order(report: DataFrame, zone_order: DataFrame) -> DataFrame:
     """Add the ``zone_pos`` that the analyst's sheet gives each zone, ahead of ``row_pos``."""
     columns = report.columns
     columns.insert(columns.index("row_pos"), "zone_pos")
-    return report.join(zone_order.select(*SCENARIO_ZONE, "zone_pos").distinct(), SCENARIO_ZONE).select(*columns)
+    return report.join(keys_of(zone_order, *SCENARIO_ZONE, "zone_pos"), SCENARIO_ZONE).select(*columns)
 
 
 def compare_captures(saved: DataFrame, edited: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def compare_captures(saved: DataFrame, edited: DataFrame) -> DataFrame:
     return (
         side(saved, "saved")
         .join(side(edited, "edited"), SCENARIO_ZONE_STORE, "full")
-        .join(in_both, "scenario_id", "left_semi")
+        .join(as_lookup(in_both), "scenario_id", "left_semi")
         .select(
             *SCENARIO_ZONE_STORE,
             presence.alias("presence"),
@@ -116,7 +117,7 @@ def reconcile_capture(inputs: Scenarios) -> DataFrame:
     allocated = sound.groupBy(*SCENARIO_ZONE).agg(rounded_total("capture").alias("allocated"))
     return (
         assign_areas(weighted_zones(inputs.weights), listed)
-        .join(available, AREA)
+        .join(as_lookup(available), AREA)
         .join(allocated, SCENARIO_ZONE, "left")
         .select(*SCENARIO_ZONE, "block_rows", "spend", or_zero("allocated").alias("allocated"))
         .withColumn("allocated_share", F.try_divide("allocated", "spend"))
@@ -131,9 +132,9 @@ def scenario_offenders(inputs: Scenarios) -> DataFrame:
         return rows.select("scenario_id", F.explode(problems).alias("problem"), F.col(offender).alias("offender"))
 
     def unknown(rows: DataFrame, key: str) -> DataFrame:
-        return rows.join(inputs.blocks.select(key).distinct(), key, "left_anti")
+        return rows.join(keys_of(inputs.blocks, key), key, "left_anti")
 
-    scenarios = complete(inputs.weights.select("scenario_id")).distinct()
+    scenarios = complete(keys_of(inputs.weights, "scenario_id"))
     sites = scenarios.join(inputs.sites.withColumn("has_site", F.lit(True)), "scenario_id", "left")
     stores = resolve_stores(weighted_stores(inputs.weights), inputs.stores, inputs.sites, inputs.factors)
     listed = inputs.block_filter.distinct().join(scenarios, "scenario_id", "left_semi")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopshed.operators.cleaning import complete
 from shopshed.operators.joins import fan_out_join
+from shopshed.partitioning import as_lookup, keys_of
 from shopshed.sources.scratch import materialize
 
 SCENARIO_ZONE = ["scenario_id", "zone_id"]
@@ -53,7 +54,7 @@ class Scenarios:
 def scenario_slice(rows: DataFrame, chosen: DataFrame | str | None) -> DataFrame:
     """The rows of one scenario given by id, or of those named in a DataFrame. ``None`` keeps every row."""
     if isinstance(chosen, DataFrame):
-        return rows.join(chosen.select("scenario_id"), "scenario_id", "left_semi")
+        return rows.join(as_lookup(chosen.select("scenario_id")), "scenario_id", "left_semi")
     return rows if chosen is None else rows.where(F.col("scenario_id") == chosen)
 
 
@@ -80,7 +81,7 @@ def settled_factors(factors: DataFrame) -> DataFrame:
 
 def in_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """The rows whose zone occurs in ``zones``."""
-    return rows.join(zones.select("zone_id").distinct(), "zone_id", "left_semi")
+    return rows.join(keys_of(zones, "zone_id"), "zone_id", "left_semi")
 
 
 def listed_blocks(blocks: DataFrame, block_filter: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def with_area(rows: DataFrame, is_partial: Column | bool) -> DataFrame:
 def assign_areas(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """Give rows that name a scenario and a zone the area that counts there."""
     partial = partial_zones(listed).withColumn("is_partial", F.lit(True))
-    return with_area(rows.join(partial, SCENARIO_ZONE, "left"), F.isnotnull("is_partial"))
+    return with_area(rows.join(as_lookup(partial), SCENARIO_ZONE, "left"), F.isnotnull("is_partial"))
 
 
 def area_blocks(blocks: DataFrame, listed: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def resolve_stores(rows: DataFrame, stores: DataFrame, sites: DataFrame, factors
     return (
         rows.join(stores.select("store", place.alias("existing")), "store", "left")
         .join(sites.select(*SCENARIO_STORE, place.alias("planned")), SCENARIO_STORE, "left")
-        .join(settled_factors(factors), SCENARIO_STORE, "left")
+        .join(as_lookup(settled_factors(factors)), SCENARIO_STORE, "left")
         .withColumn("place", F.coalesce("planned", "existing"))
         .select(
             *rows.columns,

@@ -17,6 +17,7 @@ from shopshed.operators.cleaning import complete, first_reason
 from shopshed.operators.joins import fan_out_join
 from shopshed.operators.ordering import with_position
 from shopshed.operators.scenarios import SCENARIO_STORE, SCENARIO_ZONE, SCENARIO_ZONE_STORE, Scenarios, scenario_slice
+from shopshed.partitioning import as_lookup, keys_of
 
 # The headers of the list sheets: the column that holds each sheet's entries, and the column of factors.
 ENTRY_HEADERS = {"factors": "nombre", "block_filter": "ID_MANZANAS", "formats": "Formatos"}
@@ -78,7 +79,7 @@ def import_weights(sheet_rows: DataFrame) -> DataFrame:
         .where(F.col("weight") > 0)
         .groupBy(*SCENARIO_ZONE_STORE, "is_candidate")
         .agg(F.min("weight").alias("weight"))
-        .join(zone_order, SCENARIO_ZONE)
+        .join(as_lookup(zone_order), SCENARIO_ZONE)
         .select(*SCENARIO_ZONE_STORE, "weight", "is_candidate", "zone_pos")
     )
 
@@ -128,7 +129,7 @@ def _list_layouts(sheet_rows: DataFrame) -> DataFrame:
 def _list_entries(sheet_rows: DataFrame) -> DataFrame:
     return (
         sheet_rows.where(F.col("row_no") != 0)
-        .join(_list_layouts(sheet_rows).where(F.isnull("reason")), SHEET)
+        .join(as_lookup(_list_layouts(sheet_rows).where(F.isnull("reason"))), SHEET)
         .select(*SHEET, "row_no", F.get("cells", "entry_at").alias("entry"), F.get("cells", "factor_at").alias("cell"))
         .where(is_filled("entry"))
         .withColumn("factor", to_number("cell"))
@@ -160,7 +161,7 @@ def list_rows(imported_lists: DataFrame, sheet: str) -> DataFrame:
 
 def replace_scenarios(saved: DataFrame, edited: DataFrame) -> DataFrame:
     """The saved rows, with those of every scenario in ``edited`` exchanged for the edited ones."""
-    kept = saved.join(edited.select("scenario_id").distinct(), "scenario_id", "left_anti")
+    kept = saved.join(keys_of(edited, "scenario_id"), "scenario_id", "left_anti")
     return kept.unionByName(edited.select(*saved.columns))
 
 
@@ -220,7 +221,7 @@ def coverage_lines(zones: DataFrame, competitors: DataFrame, covered: DataFrame)
     flags = F.transform(zeros, lambda zero, index: F.when(F.array_contains("ones", index), "1").otherwise(zero))
     body = (
         zones.join(ones, SCENARIO_ZONE, "left")
-        .join(headers.select("scenario_id", "width"), "scenario_id", "left")
+        .join(as_lookup(headers.select("scenario_id", "width")), "scenario_id", "left")
         .select("scenario_id", F.col("zone_pos").alias("row_no"), F.concat(F.array("zone_id"), flags).alias("cells"))
     )
     head = (

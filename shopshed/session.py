@@ -1,4 +1,4 @@
-"""Starting a session, and what the operators need to ask of one."""
+"""Starting a session, and two conveniences for working with one."""
 
 from __future__ import annotations
 
@@ -41,22 +41,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def full_width(spark: SparkSession) -> int:
-    """The number of tasks for a stage whose cost is far above what the size of its input suggests."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that the rows are computed from. For a materialized table that is its own size."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
-
-
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A few rows as a DataFrame. By way of Arrow they sit in the plan, and no Python worker has to serve them."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopshed.partitioning import as_lookup
 from shopshed.sources.schemas import column_types
 from shopshed.sources.versions import PATCH, Versions
 
@@ -44,7 +45,7 @@ class SavedTable:
             for number, folder in enumerate(live)
         )
         patched = reduce(DataFrame.unionByName, patches)
-        last_writes = patched.groupBy(*self.key).agg(F.max("_write").alias("_write"))
+        last_writes = as_lookup(patched.groupBy(*self.key).agg(F.max("_write").alias("_write")))
         current = patched.where(F.isnull("_cleared"))
         if len(patches) > 1:
             current = current.join(last_writes, [*self.key, "_write"], "left_semi")

@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopshed.session import full_width, small_frame
+from shopshed.partitioning import full_width
+from shopshed.session import small_frame
 from shopshed.sources import folders
 from shopshed.sources.saved_table import SavedTable
 from shopshed.sources.scratch import materialize

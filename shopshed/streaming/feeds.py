@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from shopshed.sources.inputs import null_unknowns
 from shopshed.sources.schemas import SCHEMAS
@@ -38,40 +36,22 @@ def replay_log(log: DataFrame, name: str, landing: Versions, batches: int = REPL
     return read_log(spark, name, folder, max(1, math.ceil(len(files) / batches)))
 
 
-@dataclass(frozen=True)
-class Sink:
-    """A stream and what to do with each batch of its new or updated rows.
+def follow(rows: DataFrame, handle: Callable[[DataFrame, int], object], folder: str, every: str | None = None) -> None:
+    """Hand each batch of new or updated rows to ``handle``, with its number: at intervals, or until none is left.
 
-    After a stop the last batch is delivered again, so ``handle`` must give the same tables when repeated.
+    Progress is kept under ``folder``. After a stop the last batch comes again, so handling it twice must be harmless.
     """
+    spark = rows.sparkSession
 
-    name: str
-    rows: DataFrame
-    handle: Callable[[DataFrame], object]
+    def on_batch(batch: DataFrame, batch_no: int) -> None:
+        # The batch is computed once, and moves to the main session, where adaptive execution is on.
+        with scratch_scope(spark):
+            handle(materialize(batch, spark), batch_no)
 
-    def start(self, folder: str, every: str | None = None) -> StreamingQuery:
-        """Start or resume from the progress kept under ``folder``: at intervals, or until the log is drained."""
-        spark = self.rows.sparkSession
-
-        def on_batch(batch: DataFrame, _batch_id: int) -> None:
-            # The batch is computed once, and moves to the main session, where adaptive execution is on.
-            with scratch_scope(spark):
-                self.handle(materialize(batch, spark))
-
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{folder}/{self.name}").start()
-
-
-def run(folder: str, every: str | None, *sinks: Sink) -> None:
-    """Run the sinks side by side until they are drained, or for good. If one fails, all are stopped."""
-    queries: list[StreamingQuery] = []
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+    query = writer.option("checkpointLocation", f"{folder}/progress").start()
     try:
-        for sink in sinks:
-            queries.append(sink.start(folder, every))
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

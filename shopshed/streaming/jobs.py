@@ -24,7 +24,7 @@ from shopshed.plans.updates import SavedBlocks, SavedSites, affected_scenarios
 from shopshed.session import concurrently
 from shopshed.sources.scratch import materialize, materialize_all
 from shopshed.sources.versions import Versions
-from shopshed.streaming.feeds import Sink, read_log, replay_log, run
+from shopshed.streaming.feeds import follow, read_log, replay_log
 
 
 def _feed(data: Data, name: str, folder: str, log_dir: str | None) -> DataFrame:
@@ -40,7 +40,7 @@ def stream_site_requests(
     data = Data(spark, data_dir, out_dir)
     folder = data.workspace.stream_folder("sites")
     sites = SavedSites(data)
-    run(folder, every, Sink("merge", _feed(data, "site_requests", folder, log_dir), sites.merge))
+    follow(_feed(data, "site_requests", folder, log_dir), lambda batch, _: sites.merge(batch), folder, every)
     return sites.read()
 
 
@@ -52,7 +52,7 @@ def stream_discovery(
     folder = data.workspace.stream_folder("discovery")
     requests = _feed(data, "site_requests", folder, log_dir).where(F.col("request_kind") == change_logs.DISCOVER)
 
-    def rediscover(sites: DataFrame) -> None:
+    def rediscover(sites: DataFrame, _batch_no: int) -> None:
         found = Discovery(data, sites)
         taken = sites.select("scenario_id", "request_id")
         concurrently(
@@ -67,7 +67,7 @@ def stream_discovery(
         named = saved.withColumns({"list_name": F.lit(list_name), "entry": F.col(entry), "list_pos": F.col(position)})
         return named.select("scenario_id", "list_name", "entry", "distance_m", "list_pos", "request_id")
 
-    run(folder, every, Sink("lists", change_logs.deciding_requests(requests), rediscover))
+    follow(change_logs.deciding_requests(requests), rediscover, folder, every)
     zones = entries("zones", "trade_zones", "zone_id", "zone_pos")
     return zones.unionByName(entries("competitors", "competitors", "store", "store_pos"))
 
@@ -85,7 +85,7 @@ def stream_zone_demand(
         table.replace(zone_demand(in_zones(current, zones)), zones)
 
     revisions = _feed(data, "block_revisions", folder, log_dir)
-    run(folder, every, Sink("merge", revisions, lambda batch: blocks.merge(batch, refresh)))
+    follow(revisions, lambda batch, _: blocks.merge(batch, refresh), folder, every)
     return table.read()
 
 
@@ -114,7 +114,7 @@ def stream_candidate_capture(
     if not table.exists():
         table.overwrite(capture(blocks.read()))
     revisions = _feed(data, "block_revisions", folder, log_dir)
-    run(folder, every, Sink("merge", revisions, lambda batch: blocks.merge(batch, refresh)))
+    follow(revisions, lambda batch, _: blocks.merge(batch, refresh), folder, every)
     return table.read()
 
 
@@ -125,13 +125,16 @@ def stream_observed_capture(
     data = Data(spark, data_dir, out_dir)
     folder = data.workspace.stream_folder("observed_capture")
     blocks, stores = materialize_all(data.clean_blocks.select("block_id", "zone_id"), data.stores.select("store"))
-    zoned = receipts.zoned_receipts(_feed(data, "receipts", folder, log_dir), blocks, stores)
-    table = data.workspace.table("observed_capture", "month_start", "zone_id", "store")
+    table = data.workspace.table("observed_capture", *receipts.MONTHLY).ensure(receipts.TAKINGS_SCHEMA)
     quarantine = data.workspace.problems("receipts", "receipt_id")
-    run(
-        folder,
-        every,
-        Sink("takings", receipts.monthly_takings(zoned), table.replace),
-        Sink("quarantine", complete(zoned, "reason"), lambda batch: quarantine.replace(batch.distinct())),
-    )
-    return table.ensure("month_start date, zone_id string, store string, receipt_count bigint, takings double").read()
+
+    def book(fresh: DataFrame, batch_no: int) -> None:
+        zoned = materialize(receipts.zoned_receipts(fresh, blocks, stores))
+        concurrently(
+            spark,
+            lambda: table.replace(receipts.added_takings(table.read(), zoned, batch_no)),
+            lambda: quarantine.replace(complete(zoned, "reason")),
+        )
+
+    follow(_feed(data, "receipts", folder, log_dir).dropDuplicates(["receipt_id"]), book, folder, every)
+    return table.read().withColumn("takings", F.round("takings", 2)).drop("batch_no")

@@ -36,5 +36,6 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Take the paths meant for large inputs: no broadcasts, small tiles and ranged windows."""
     monkeypatch.setattr(joins, "TILE_SIDE", 8)
     monkeypatch.setattr(ordering, "PLAIN_WINDOW_BYTES", 0)
+    monkeypatch.setattr(ordering, "PLAIN_WINDOW_ROWS", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
