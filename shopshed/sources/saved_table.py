@@ -87,4 +87,5 @@ class SavedTable:
         present = self.read().columns if self.exists() else []
         wanted = column_types(schema).items()
         missing = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in wanted if name not in present]
-        return self.replace(self.spark.range(0).selectExpr(*missing)) if missing else self
+        write = self.replace if present else self.overwrite
+        return write(self.spark.range(0).selectExpr(*missing)) if missing else self
