@@ -11,10 +11,11 @@ from shopshed.functions.text import is_blank
 from shopshed.operators.cleaning import complete, first_reason, known_links
 from shopshed.operators.joins import fan_out_join
 from shopshed.operators.ordering import with_position
-from shopshed.operators.proximity import within_reach
+from shopshed.operators.proximity import inside_bounds, within_reach
 from shopshed.operators.scenarios import SCENARIO_STORE, SCENARIO_ZONE, SCENARIO_ZONE_STORE, in_zones
-from shopshed.partitioning import as_lookup, broadcast_limit, input_bytes, keys_of
+from shopshed.partitioning import as_lookup, broadcast_limit, having_keys, input_bytes, keys_of
 from shopshed.session import concurrently
+from shopshed.sources.inputs import null_unknowns
 
 # The entry in a scenario's format list that admits every store.
 ALL_FORMATS = "--todos--"
@@ -50,6 +51,15 @@ def reached_zones(blocks: DataFrame, sites: DataFrame) -> DataFrame:
     return inside.select(*SCENARIO_ZONE).distinct()
 
 
+def blocks_around(raw_blocks: DataFrame, sites: DataFrame) -> DataFrame:
+    """All rows of the zones that a site reaches. Discovery on these gives the same, and reads far less.
+
+    The blocks must be as stored, because a filter on checked coordinates would not reach the scan.
+    """
+    close = null_unknowns(inside_bounds(raw_blocks, sites, F.col("radius_km") * 1000.0))
+    return having_keys(null_unknowns(raw_blocks), reached_zones(close, sites), "zone_id")
+
+
 def _inside_radius(points: DataFrame, sites: DataFrame) -> DataFrame:
     circles = sites.select("scenario_id", *position_as(SITE), "radius_km")
     return within_reach(points, circles, SITE, F.col("radius_km") * 1000.0)

@@ -53,6 +53,17 @@ def out_of_reach(points: DataFrame, centres: DataFrame, centre: Point, reach_m:
     return _locate(points, [reach_m]).join(cover, reached, "left_anti").drop("_cell")
 
 
+def inside_bounds(points: DataFrame, centres: DataFrame, reach_m: Column) -> DataFrame:
+    """The points in the box around all the circles. On stored columns this filter lets the scan skip files."""
+    box = _box(HERE, reach_m)
+    circles = centres.where(is_placed() & (reach_m > 0))
+    west, east, south, north = circles.agg(F.min(box[0]), F.max(box[1]), F.min(box[2]), F.max(box[3])).first()
+    if west is None:
+        return points.limit(0)
+    band = points.where(F.col("lat").between(south, north))
+    return band.where(F.col("lon").between(west, east)) if -180 < west and east < 180 else band
+
+
 def _band(lat: Column) -> Column:
     return F.floor((lat + 90.0) * METRES_PER_DEGREE / F.col("_edge"))
 
@@ -82,19 +93,24 @@ def _locate(points: DataFrame, edges_m: Sequence[float]) -> DataFrame:
     )
 
 
-def _cover(centres: DataFrame, centre: Point, reach_m: Column, edge_m: Column) -> DataFrame:
-    """Each centre once for every cell under the bounding box of its circle."""
+def _box(centre: Point, reach_m: Column) -> tuple[Column, Column, Column, Column]:
+    """The west, east, south and north limits of a circle. The longitudes may run on past 180 degrees."""
     lon, lat = F.col(centre[0]), F.col(centre[1])
     half_height = reach_m / METRES_PER_DEGREE + _PADDING_DEGREES
     widest = F.degrees(F.asin(F.sin(F.radians(half_height)) / F.cos(F.radians(lat))))
     half_width = F.when(F.abs(lat) + half_height < 90.0 - _PADDING_DEGREES, widest).otherwise(180.0)
     south, north = F.greatest(lat - half_height, F.lit(-90.0)), F.least(lat + half_height, F.lit(90.0))
-    west = _slot(lon - half_width)
-    east = F.least(_slot(lon + half_width), west + F.col("_slots") - 1)
+    return lon - half_width, lon + half_width, south, north
+
+
+def _cover(centres: DataFrame, centre: Point, reach_m: Column, edge_m: Column) -> DataFrame:
+    """Each centre once for every cell under the box around its circle."""
+    west, east, south, north = _box(centre, reach_m)
+    first = _slot(west)
     return (
         centres.withColumn("_edge", edge_m.cast("double"))
         .withColumn("_band", F.explode(F.sequence(_band(south), _band(north))))
         .withColumn("_slots", _cells_in_band())
-        .withColumn("_slot", F.explode(F.sequence(west, east)))
+        .withColumn("_slot", F.explode(F.sequence(first, F.least(_slot(east), first + F.col("_slots") - 1))))
         .select(*centres.columns, _cell(F.col("_slot")))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopshed.operators.cleaning import complete
 from shopshed.operators.joins import fan_out_join
-from shopshed.partitioning import as_lookup, keys_of
+from shopshed.partitioning import as_lookup, having_keys, keys_of
 from shopshed.sources.scratch import materialize
 
 SCENARIO_ZONE = ["scenario_id", "zone_id"]
@@ -44,7 +44,7 @@ class Scenarios:
             return self
         names = ("sites", "weights", "factors", "block_filter")
         tables = {name: scenario_slice(getattr(self, name), chosen) for name in names}
-        return replace(self, blocks=in_zones(self.blocks, tables["weights"]), **tables)
+        return replace(self, blocks=having_keys(self.blocks, tables["weights"], "zone_id"), **tables)
 
     def on_clean_blocks(self, blocks: DataFrame) -> Scenarios:
         """The same scenarios on a block table with one row per id."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Spark does not split a scan into pieces smaller than this.
 BYTES_PER_CORE = 4 << 20
 MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
+FILTER_KEYS = 300
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -44,3 +45,10 @@ def as_lookup(table: DataFrame) -> DataFrame:
 def keys_of(rows: DataFrame, *key: str) -> DataFrame:
     """The distinct keys of the rows, as the right side of a semi or anti join."""
     return as_lookup(rows.select(*key).distinct())
+
+
+def having_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``wanted``. A few keys become a filter, which lets the scan skip files."""
+    keys = keys_of(wanted, key)
+    first = [row[key] for row in keys.take(FILTER_KEYS + 1)]
+    return rows.where(rows[key].isin(first)) if len(first) <= FILTER_KEYS else rows.join(keys, key, "left_semi")

@@ -17,13 +17,14 @@ from shopshed.sources.scratch import materialize, materialize_all
 class Discovery:
     """The zones and competitors of some sites, and the steps that save and export them."""
 
-    def __init__(self, data: Data, sites: DataFrame) -> None:
+    def __init__(self, data: Data, sites: DataFrame, single_site: bool = False) -> None:
         self.workspace = data.workspace
         self.store_zones = data.open("blocks", "stores", "store_zones", "formats")["store_zones"]
         self.sites, self.stores = materialize_all(sites, data.stores)
-        self.zones = discovery.trade_zones(data["blocks"], self.sites)
+        blocks = discovery.blocks_around(data.raw("blocks"), self.sites) if single_site else data["blocks"]
+        self.zones = discovery.trade_zones(blocks, self.sites)
         self.competitors = discovery.competitor_stores(
-            self.zones, data["blocks"], self.stores, self.store_zones, self.sites, data.saved("formats")
+            self.zones, blocks, self.stores, self.store_zones, self.sites, data.saved("formats")
         )
 
     def save(self, name: str, rows: DataFrame) -> None:
@@ -54,7 +55,7 @@ class Discovery:
 
 def _discover(spark: SparkSession, data_dir: str, out_dir: str | None, scenario_id: str | None) -> Discovery:
     data = Data(spark, data_dir, out_dir)
-    return Discovery(data, scenario_slice(data.saved("sites"), scenario_id))
+    return Discovery(data, scenario_slice(data.saved("sites"), scenario_id), single_site=scenario_id is not None)
 
 
 def new_site(
@@ -93,7 +94,8 @@ def discover_sites(
     """
     data = Data(spark, data_dir, out_dir)
     given = (scenario_id, lon, lat, radius_km)
-    found = Discovery(data, data.sites if given == (None,) * len(given) else new_site(spark, *given))
+    single_site = any(argument is not None for argument in given)
+    found = Discovery(data, new_site(spark, *given) if single_site else data.sites, single_site)
     cells, *_ = concurrently(
         spark,
         lambda: discovery.coverage_cells(found.zones, found.factors(), found.store_zones),
@@ -113,7 +115,8 @@ def trade_zones(
     """List and save the zones within reach of each site, nearest first."""
     data = Data(spark, data_dir, out_dir).open("blocks", "sites")
     sites = materialize(scenario_slice(data.saved("sites"), scenario_id))
-    zones = discovery.trade_zones(data["blocks"], sites)
+    blocks = data["blocks"] if scenario_id is None else discovery.blocks_around(data.raw("blocks"), sites)
+    zones = discovery.trade_zones(blocks, sites)
     data.workspace.table("trade_zones").replace(zones, sites)
     return zones
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopshed.functions.geo import SITE
-from shopshed.operators.proximity import out_of_reach, within_reach
+from shopshed.operators.proximity import inside_bounds, out_of_reach, within_reach
 from tests.support import frame, in_order, metres, tuples
 
 SPOTS = [(0, 0), (180, 10), (-180, -65), (20, 89.995), (-100, -89.99), (77, 84)]
@@ -54,3 +54,10 @@ def test_points_out_of_reach(spark, points):
     alone = out_of_reach(points, centres(spark, [None] * len(CENTRES)), SITE, 200.0)
     expected = np.argwhere(~(APART < 200).any(axis=1) & ~np.isnan(APART).all(axis=1)).tolist()
     assert 0 < len(expected) < len(POINTS) and tuples(alone, "point") == in_order(map(tuple, expected))
+
+
+@pytest.mark.parametrize("spot", SPOTS)
+def test_the_box_around_a_circle_loses_none_of_its_points(spark, points, spot):
+    kept = tuples(inside_bounds(points, frame(spark, "lon double, lat double", [spot]), F.lit(800.0)), "point")
+    inside = np.flatnonzero(metres(*np.array(POINTS, float)[:, 1:].T, *spot) < 800)
+    assert set(zip(inside)) <= set(kept) and 0 < len(inside) <= len(kept) < len(POINTS) / 4
