@@ -21,8 +21,10 @@ from shopshed.sources.scratch import materialize
 
 # About 27 metres from north to south.
 CELL_DEGREES = 1 / 4096
-# A block is drawn as a square that reaches this far from its position.
-BLOCK_HALF_WIDTH_M = 60.0
+# A block is drawn as a square that reaches this far from its position. Where the squares stand in for a zone's
+# missing outline they are wider, so as to leave no gaps.
+LISTED_HALF_WIDTH_M = 60.0
+FILLING_HALF_WIDTH_M = 85.0
 # An outline is one value, traced by one task. One with more runs than this is drawn on a coarser grid.
 MOST_RUNS = 250_000
 COARSE_CELLS_ACROSS = 512
@@ -52,10 +54,10 @@ def trade_area_outlines(zones: DataFrame, outlines: DataFrame, blocks: DataFrame
 
 def _scenario_runs(zones: DataFrame, rings: DataFrame, blocks: DataFrame, listed: DataFrame) -> DataFrame:
     undrawn = in_zones(blocks, zones).join(rings, "zone_id", "left_anti")
-    shapes = ring_runs(in_zones(rings, zones)).unionByName(block_runs(undrawn, ["zone_id"]))
+    shapes = ring_runs(in_zones(rings, zones)).unionByName(block_runs(undrawn, ["zone_id"], FILLING_HALF_WIDTH_M))
     zone_runs = materialize(merge_runs(shapes, ["zone_id"]))
     whole = fan_out_join(zone_runs, zones.where("NOT is_partial").select(*SCENARIO_ZONE), ["zone_id"])
-    squares = block_runs(listed.join(zones, SCENARIO_ZONE, "left_semi"), SCENARIO_ZONE)
+    squares = block_runs(listed.join(zones, SCENARIO_ZONE, "left_semi"), SCENARIO_ZONE, LISTED_HALF_WIDTH_M)
     trimmed = (
         squares.join(zone_runs.withColumnsRenamed({"west": "zone_west", "east": "zone_east"}), ["zone_id", "y"])
         .withColumns({"west": F.greatest("west", "zone_west"), "east": F.least("east", "zone_east")})
@@ -93,10 +95,10 @@ def ring_runs(rings: DataFrame) -> DataFrame:
     )
 
 
-def block_runs(blocks: DataFrame, key: list[str]) -> DataFrame:
+def block_runs(blocks: DataFrame, key: list[str], half_width_m: float) -> DataFrame:
     """The cells of the square around each placed block."""
     lon, lat = F.col("lon"), F.col("lat")
-    half_height = BLOCK_HALF_WIDTH_M / METRES_PER_DEGREE
+    half_height = half_width_m / METRES_PER_DEGREE
     half_width = half_height / F.cos(F.radians(lat))
     west = _first_cell_from(F.greatest(lon - half_width, F.lit(-180.0))).alias("west")
     east = _first_cell_from(F.least(lon + half_width, F.lit(180.0))).alias("east")

@@ -11,15 +11,19 @@ from shopshed.operators.market import Market
 from shopshed.operators.scenarios import Scenarios
 from shopshed.session import concurrently
 from shopshed.sources.inputs import null_unknowns, read_raw
+from shopshed.sources.saved_table import SavedTable
+from shopshed.sources.schemas import SCHEMAS, column_types
 from shopshed.sources.scratch import materialize
 from shopshed.sources.workspace import Workspace
 
+SCENARIO_TABLES = ("sites", "weights", "factors", "block_filter", "formats")
+
 
 class Data:
     """Opens each table at ``data_dir`` when it is first needed. ``data[name]`` has unknown numbers as null.
 
-    The scenario tables start as the input tables of their name. Once a job has saved one in the workspace, at
-    ``out_dir``, it lives there.
+    The scenario tables start as the input tables of their name. Once one exists in the workspace, at
+    ``out_dir``, it lives there, and the input table is no longer needed.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
@@ -44,7 +48,7 @@ class Data:
 
     def open(self, *names: str) -> Data:
         """List and check several tables at the same time."""
-        concurrently(self.spark, *(partial(self.__getitem__, name) for name in names))
+        concurrently(self.spark, *(partial(self.__getitem__, name) for name in names if not self.is_saved(name)))
         return self
 
     @cached_property
@@ -67,15 +71,24 @@ class Data:
         blocks = materialize(self.open("blocks", "stores", "store_zones").clean_blocks)
         return blocks, cleaning.accept_links(self["store_zones"], self.stores, blocks)
 
+    def is_saved(self, name: str) -> bool:
+        """Whether this is a scenario table that lives in the workspace."""
+        return name in SCENARIO_TABLES and self.workspace.table(name).exists()
+
     def saved(self, name: str) -> DataFrame:
         """A scenario table as last saved."""
-        initial = self._initial(name)
-        return self.workspace.table(name).read_or(initial).select(*initial.columns)
+        if not self.is_saved(name):
+            return self.sites if name == "sites" else self[name]
+        return self.workspace.table(name).read().select(*column_types(SCHEMAS[name]))
+
+    def scenario_table(self, name: str) -> SavedTable:
+        """A scenario table in the workspace, started from the input table if need be."""
+        table = self.workspace.table(name)
+        return table if table.exists() else table.overwrite(self.saved(name))
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the scenarios in ``rows`` in a scenario table, and return the whole table."""
-        initial = self._initial(name)
-        self.workspace.table(name).create(initial).replace(rows.select(*initial.columns))
+        self.scenario_table(name).replace(rows.select(*column_types(SCHEMAS[name])))
         return self.saved(name)
 
     def scenarios(self) -> Scenarios:
@@ -88,6 +101,3 @@ class Data:
         """Today's market."""
         self.open("blocks", "stores", "store_zones")
         return Market(self.clean_blocks, self.stores, self["store_zones"], extent=self["blocks"])
-
-    def _initial(self, name: str) -> DataFrame:
-        return self.sites if name == "sites" else self[name]

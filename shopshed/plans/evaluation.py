@@ -165,7 +165,8 @@ def scenario_stores(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """List each scenario's candidate and weighted rivals, and report the inputs that contradict themselves."""
     data = Data(spark, data_dir, out_dir).open("stores", "sites", "weights", "factors")
     factors = data.saved("factors")
-    conflicts = reports.conflicting_inputs(data["stores"], data["sites"], factors)
+    site_rows = data.saved("sites") if data.is_saved("sites") else data["sites"]
+    conflicts = reports.conflicting_inputs(data["stores"], site_rows, factors)
     data.workspace.problems("conflicting_inputs").overwrite(conflicts)
     return scenarios.scenario_stores(data.stores, data.saved("sites"), data.saved("weights"), factors)
 

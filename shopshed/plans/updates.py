@@ -16,8 +16,11 @@ from shopshed.operators.gravity import Allocation
 from shopshed.operators.scenarios import SCENARIO_ZONE_STORE, Scenarios, in_zones, scenario_slice
 from shopshed.plans.data import Data
 from shopshed.session import concurrently
+from shopshed.sources.schemas import SCHEMAS, column_types
 from shopshed.sources.scratch import materialize
 
+REQUESTED_SITES_SCHEMA = f"{SCHEMAS['sites']}, last_request_id bigint"
+
 # Brings a table that depends on the blocks up to date, given all current blocks and the zones that changed.
 Refresh = Callable[[DataFrame, DataFrame], None]
 
@@ -26,9 +29,7 @@ class SavedSites:
     """The workspace's site table, which starts from the accepted sites."""
 
     def __init__(self, data: Data) -> None:
-        self.columns = [*data.sites.columns, "last_request_id"]
-        untouched = data.sites.withColumn("last_request_id", F.lit(None).cast("bigint"))
-        self.sites = data.workspace.table("sites").create(untouched).ensure("last_request_id bigint")
+        self.sites = data.scenario_table("sites").ensure(REQUESTED_SITES_SCHEMA)
         self.deciding = data.workspace.table("deciding_requests")
         self.quarantine = data.workspace.problems("site_requests", "request_id")
 
@@ -42,7 +43,7 @@ class SavedSites:
 
     def read(self) -> DataFrame:
         """The current sites."""
-        return self.sites.read().select(*self.columns)
+        return self.sites.read().select(*column_types(REQUESTED_SITES_SCHEMA))
 
     def _apply(self, requests: DataFrame) -> None:
         earlier = scenario_slice(self.deciding.read_or(requests.limit(0)), requests.select("scenario_id").distinct())

@@ -82,7 +82,7 @@ def test_zones_dissolve_across_slivers_and_keep_real_holes(spark):
     assert shell.count(",") == hole.count(",") == 4
     assert shapes["ring"].area_km2 == approx(8 * 1.112**2, rel=0.03)
     assert shapes["trimmed"].area_km2 == approx(0.147**2, rel=0.3) and shapes["trimmed"].partial_zones == 1
-    assert shapes["from blocks"].area_km2 == approx(0.147**2, rel=0.3)
+    assert shapes["from blocks"].area_km2 == approx(0.197**2, rel=0.3)
 
 
 def test_an_oversized_outline_is_drawn_whole_in_larger_cells(spark, monkeypatch):

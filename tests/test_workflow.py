@@ -10,9 +10,10 @@ import pytest
 from shopshed import cli
 from shopshed.jobs import register_sql
 from shopshed.plans import discovery, editing, evaluation, expansion, loading
+from shopshed.plans.data import Data
 from shopshed.sources.workspace import Workspace
 from tests.equator_town import BLOCKS, CAPTURE, FACTORS, MARKET, SITE, WEIGHTS
-from tests.support import tuples, write_tables
+from tests.support import frame, tuples, write_tables
 
 
 def text_in(folder):
@@ -94,6 +95,17 @@ def test_bad_arguments_are_refused_before_any_write(spark, town, workspace, job,
     assert not Path(workspace.path).exists()
 
 
+def test_a_new_installation_needs_only_the_market_tables(spark, workspace, tmp_path):
+    for name, rows in MARKET.items():
+        frame(spark, name, rows).write.parquet(f"{tmp_path}/market/{name}.parquet")
+    cli.run(spark, cli.build_parser().parse_args(["upgrade_workspace", "--out-dir", workspace.path]))
+    data = Data(spark, f"{tmp_path}/market", workspace.path)
+    for name, rows in {"sites": [SITE], "weights": WEIGHTS, "factors": FACTORS}.items():
+        data.save(name, frame(spark, name, [("first", *row) for row in rows]))
+    capture = evaluation.demand_capture(spark, data.location, workspace.path)
+    assert tuples(capture, "zone_id", "store", "capture") == CAPTURE
+
+
 def test_rejected_blocks_are_quarantined_as_they_came(spark, tmp_path, workspace):
     bad = {
         "no_block_id": [(None, "Z1", "A", 0.0, 0.0, 1.0)],
