@@ -1,4 +1,5 @@
 """The single steps of discovery and evaluation as jobs of their own, to trace where a number comes from.
 
-Each runs the same operators as the full jobs, over all scenarios, and shows one intermediate result.
+Each runs the same operators as the full jobs, over all scenarios of the input tables, and shows one
+intermediate result.
 """
