@@ -175,13 +175,13 @@ def _verified(tile: pa.Table, threshold: float) -> tuple[pa.Table, np.ndarray, n
     return tile, a, b + right.start, similarity[a, b]
 
 
-def _list_links(threshold: float, tile: pa.Table) -> pa.Table:
+def _list_links(tile: pa.Table, threshold: float) -> pa.Table:
     tile, a, b, similarity = _verified(tile, threshold)
     left_id, right_id = np.sort(tile["doc_id"].to_numpy()[np.stack([a, b])], axis=0)
     return pa.table({"left_id": left_id, "right_id": right_id, "similarity": similarity})
 
 
-def _summarise_links(threshold: float, tile: pa.Table) -> pa.Table:
+def _summarise_links(tile: pa.Table, threshold: float) -> pa.Table:
     """For each linked text, the documents that it is linked with here, and one text for all that are connected here."""
     tile, a, b, _ = _verified(tile, threshold)
     ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
