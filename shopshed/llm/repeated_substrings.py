@@ -115,8 +115,7 @@ def _with_bytes(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame
 
 
 def _judge(ranges: DataFrame, length: int) -> DataFrame:
-    in_text_order = ranges.repartition("group").sortWithinPartitions("group", "doc_id", "start")
-    return in_text_order.mapInArrow(partial(_judge_groups, length), RANGES)
+    return ranges.repartition("group").sortWithinPartitions("group").mapInArrow(partial(_judge_groups, length), RANGES)
 
 
 def _judge_groups(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,6 +133,7 @@ def _judge_groups(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _later_copies(rows: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
     """The ranges that repeat an earlier string of these groups, and the strings that must yet meet other slices."""
+    rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     segments = Texts(rows["bytes"])
     segment, offset, suffixes = segment_suffixes(segments, length)
     is_later = longest_previous_factors(suffixes, segments.lengths[segment] - offset) >= length
