@@ -16,21 +16,33 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopshed.llm.arrays import Texts, changes, flat_values, hash_slices, list_array, offsets_of, sigmoid, text_portions
+from shopshed.llm.arrays import (
+    LOW_BYTES,
+    Texts,
+    changes,
+    eight_bytes,
+    flat_values,
+    hash_slices,
+    list_array,
+    mix,
+    offsets_of,
+    sigmoid,
+    text_portions,
+)
 from shopshed.llm.corpus import labelled_sample, whole_text
 from shopshed.partitioning import spread
 
 FEATURE_BITS = 31
 # A word also counts by its first bytes, which its inflected forms share.
-STEM_BYTES = (4, 6)
+STEM_BYTES = range(4, 9)
 IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 PORTION_BYTES = 1 << 20
 
 # A link weighs only its cues: features that are clearly more common in its category than outside it. Otherwise a long
 # text would be judged by the sum of thousands of chance weights, and not by the few words that matter.
-MAX_CUES, MIN_CUE_TEXTS, MIN_CUE_RATIO = 20_000, 3, 4.0
-# A cue is so unlikely by chance that about this many of all features would pass for one.
-CHANCE_CUES = 1.0
+MAX_CUES, MIN_CUE_TEXTS, MIN_CUE_RATIO = 20_000, 3, 10.0
+# A cue is so unlikely by chance that at most this many of all features would pass for one.
+CHANCE_CUES = 30
 PENALTY, ITERATIONS = 0.1, 300
 
 
@@ -85,7 +97,7 @@ def fit_toxicity(
     categories: Sequence[str],
     folds: int = 3,
     max_examples: int = 16_000,
-    max_bytes: int = 48 << 20,
+    max_bytes: int = 32 << 20,
 ) -> Chain:
     """Train a chain over ``categories``, which are columns of 0 or 1 in ``labels``, in that order.
 
@@ -140,9 +152,10 @@ def text_features(column: pa.Array) -> Features:
     starts, ends, offsets = texts.words(IS_WORD_BYTE)
     text = np.repeat(np.arange(len(column)), np.diff(offsets)) << FEATURE_BITS
     pairs = [text | _feature_numbers(hash_slices(texts.data, starts, ends))]
+    heads, lengths = eight_bytes(texts.data)[starts], ends - starts
     for size in STEM_BYTES:
-        longer = np.flatnonzero(ends - starts > size)
-        pairs.append(text[longer] | _feature_numbers(~hash_slices(texts.data, starts[longer], starts[longer] + size)))
+        longer = np.flatnonzero(lengths > size)
+        pairs.append(text[longer] | _feature_numbers(mix(heads[longer] & LOW_BYTES[size])))
     pairs = np.sort(np.concatenate(pairs))
     pairs = pairs[changes(pairs)]
     return Features(pairs >> FEATURE_BITS, (pairs & ((1 << FEATURE_BITS) - 1)).astype(np.int32), len(column))
