@@ -23,8 +23,8 @@ from shopshed.partitioning import as_lookup, spread
 
 PORTION_BYTES = 8 << 20
 # The segments of small groups are sorted together, about so many at a time.
-SEGMENTS_AT_ONCE = 512
-# A range with its bytes is still to be judged; one without them is to be removed.
+SEGMENTS_AT_ONCE = 128
+# A range given by its bytes is still to be judged; one given only by its end is to be removed.
 RANGES = "doc_id long, start int, end int, bytes binary"
 
 
@@ -46,7 +46,7 @@ def remove_repeated_substrings(documents: DataFrame, length: int = 100, slice_se
     texts = identified_texts(documents).withColumn("text", F.col("text").cast("binary"))
     segments = _with_bytes(_sliced(_repeated_segments(texts, length), slice_segments), texts, length)
     within_slices = _judge(segments, length)
-    own_group = F.when(F.col("bytes").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.xxhash64("bytes"))
+    own_group = F.when(F.col("bytes").isNull(), F.hash("doc_id")).otherwise(F.hash("bytes"))
     removed = _judge(within_slices.withColumns({"group": own_group, "is_slice": F.lit(False)}), length)
     size = F.length("text")
     # Casts between bytes and strings change nothing, and only strings can be joined from an array.
@@ -61,13 +61,17 @@ def remove_repeated_substrings(documents: DataFrame, length: int = 100, slice_se
 
 
 def _repeated_segments(texts: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``start``, ``windows`` and ``anchor`` of the segments whose anchor occurs more than once."""
+    """``doc_id``, ``start``, ``windows`` and ``anchor`` of the segments whose anchor occurs more than once.
+
+    From here on 32 bits of an anchor will do: anchors that collide are merely sorted together.
+    """
     schema = "doc_id long, start int, windows int, anchor long, rank int"
     segments = spread(texts).mapInArrow(partial(_cut_at_anchors, length), schema)
     # Of the segments with one anchor in a portion, only the first goes to meet the others, so no anchor is hot here.
     meeting = Window.partitionBy("anchor", F.when(F.col("rank") > 1, F.col("rank")))
     counted = segments.withColumn("portions", F.count("*").over(meeting))
-    return stored(counted.where((F.col("rank") > 0) | (F.col("portions") > 1)).drop("rank", "portions"))
+    repeated = counted.where((F.col("rank") > 0) | (F.col("portions") > 1))
+    return stored(repeated.select("doc_id", "start", "windows", F.hash("anchor").alias("anchor")))
 
 
 def _cut_at_anchors(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +99,7 @@ def _cut_at_anchors(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 def _sliced(segments: DataFrame, slice_segments: int) -> DataFrame:
     """Replace each anchor by the ``group`` in which the segment is sorted: the anchor, or one of its slices."""
     counts = segments.groupBy("anchor").agg(F.ceil(F.count("*") / slice_segments).alias("slices"))
-    group = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "start"), F.col("slices")))
+    group = F.hash("anchor", F.pmod(F.xxhash64("doc_id", "start"), F.col("slices")))
     return segments.join(as_lookup(stored(counts.where(F.col("slices") > 1))), "anchor", "left").select(
         "doc_id", "start", "windows", group.alias("group"), F.col("slices").isNotNull().alias("is_slice")
     )
@@ -107,7 +111,7 @@ def _with_bytes(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame
     return texts.join(segments.hint("shuffle_hash"), "doc_id").select(
         "doc_id",
         "start",
-        (F.col("start") + size).alias("end"),
+        F.lit(None).cast("int").alias("end"),
         F.substring("text", F.col("start") + 1, size).alias("bytes"),
         "group",
         "is_slice",

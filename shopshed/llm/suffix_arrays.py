@@ -6,12 +6,15 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from shopshed.llm.arrays import GOLDEN, Texts, changes, eight_bytes, expand, mix
 
 # Windows are hashed so many at a time, to stay in the processor's cache. Their numbers fill the low bits of a hash.
 BLOCK_BITS = 15
+COMPARISONS_AT_ONCE = 2_048
 
 
 class Segments(NamedTuple):
@@ -61,17 +64,20 @@ def longest_previous_factors(suffixes: np.ndarray, lengths: np.ndarray) -> np.nd
     array, the best earlier match is the nearest entry above or below with a smaller position (Crochemore and Ilie,
     "Computing Longest Previous Factor in Linear Time and Applications", 2008).
     """
-    # Sorting by length first puts a suffix before its own continuation by zero bytes.
-    by_length = np.argsort(lengths, kind="stable")
-    keys = suffixes.view(f"S{suffixes.shape[1]}").ravel()
-    suffix_array = by_length[np.argsort(keys[by_length], kind="stable")].astype(np.int32)
-    factors = np.zeros(len(suffixes), np.int64)
+    keys = pa.Array.from_buffers(pa.binary(suffixes.shape[1]), len(suffixes), [None, pa.py_buffer(suffixes)])
+    # The length puts a suffix before its own continuation by zero bytes.
+    rows = pa.record_batch({"key": keys, "length": lengths})
+    order = pc.sort_indices(rows, [(name, "ascending") for name in rows.column_names])
+    suffix_array, factors = order.to_numpy().astype(np.int32), np.zeros(len(suffixes), np.int64)
     for positions in (suffix_array, suffix_array[::-1]):
         nearest = previous_smaller(positions)
-        own, earlier = positions[nearest >= 0], positions[nearest[nearest >= 0]]
-        differs = suffixes[own] != suffixes[earlier]
-        differs[np.arange(len(own)), np.minimum(lengths[own], lengths[earlier])] = True
-        factors[own] = np.maximum(factors[own], differs.argmax(axis=1))
+        ranks = np.flatnonzero(nearest >= 0)
+        for start in range(0, len(ranks), COMPARISONS_AT_ONCE):
+            some = ranks[start : start + COMPARISONS_AT_ONCE]
+            own, earlier = positions[some], positions[nearest[some]]
+            differs = suffixes.take(own, axis=0) != suffixes.take(earlier, axis=0)
+            differs[np.arange(len(own)), np.minimum(lengths[own], lengths[earlier])] = True
+            factors[own] = np.maximum(factors[own], differs.argmax(axis=1))
     return factors
 
 
