@@ -48,14 +48,20 @@ class Tiling:
 
     def join(self, rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
         """The inner join of two stored tables, partitioned by ``on``, which includes the key, and by slice."""
-        tile = [*on, *self.slice_columns]
-        if self._slices is not None:
-            # Tiles are small going in and large coming out, so their partitions must not be merged by size.
-            tasks = full_width(rows.sparkSession)
-            partner_identity = partners.columns if self.together is None else [*self.key, *self.together]
-            rows = self._cut(rows, rows.columns, ROW_SLICE, PARTNER_SLICE).repartition(tasks, *tile)
-            partners = self._cut(partners, partner_identity, PARTNER_SLICE, ROW_SLICE).repartition(tasks, *tile)
-        return rows.join(partners.hint("merge"), tile)
+        rows, partners = self.tiled(rows, partners, on)
+        return rows.join(partners.hint("merge"), [*on, *self.slice_columns])
+
+    def tiled(self, rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Both sides with their slice columns, ready to be joined on those and on ``on``."""
+        if self._slices is None:
+            return rows, partners
+        # Tiles are small going in and large coming out, so their partitions must not be merged by size.
+        tasks, tile = full_width(rows.sparkSession), [*on, *self.slice_columns]
+        partner_identity = partners.columns if self.together is None else [*self.key, *self.together]
+        return (
+            self._cut(rows, rows.columns, ROW_SLICE, PARTNER_SLICE).repartition(tasks, *tile),
+            self._cut(partners, partner_identity, PARTNER_SLICE, ROW_SLICE).repartition(tasks, *tile),
+        )
 
     def with_row_totals(self, pairs: DataFrame, row: Sequence[str], **values: Column) -> DataFrame:
         """Add each value's sum over the joined pairs that agree in ``row``, which includes the join columns."""
@@ -84,7 +90,7 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> Dat
     Unrounded sums of doubles need not; materialize those first.
     """
     partners = materialize(partners)
-    if input_bytes(partners) <= broadcast_limit(rows.sparkSession) and partners.count() <= BROADCAST_ROWS:
+    if fits_broadcast(partners):
         return spread(rows).join(F.broadcast(partners), list(on))
     tiling = Tiling(rows, partners, on)
     if tiling.slice_columns:
@@ -93,6 +99,24 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> Dat
     return tiling.join(rows, partners, on).drop("_row_no", *tiling.slice_columns)
 
 
+def without_partner(rows: DataFrame, partners: DataFrame, on: Sequence[str], condition: Column) -> DataFrame:
+    """The rows none of whose many partners meets the condition. The rows of a hot key are dealt over several tasks."""
+    partners, slices = materialize(partners), []
+    if fits_broadcast(partners):
+        partners = F.broadcast(partners)
+    else:
+        tiling = Tiling(rows, partners, on, together=[])
+        (rows, partners), slices = tiling.tiled(rows, partners, on), tiling.slice_columns
+    renamed = {name: f"_partners_{name}" for name in (*on, *slices)}
+    matches = [*(F.col(name) == F.col(other) for name, other in renamed.items()), condition]
+    return rows.join(partners.withColumnsRenamed(renamed), matches, "left_anti").drop(*slices)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a materialized table is small enough to send to every executor."""
+    return input_bytes(table) <= broadcast_limit(table.sparkSession) and table.count() <= BROADCAST_ROWS
+
+
 def with_group_totals(rows: DataFrame, group: Sequence[str], **values: Column) -> DataFrame:
     """Add each value's sum over the row's group. Unlike a window, this never gathers a group in one task."""
     totals = rows.groupBy(*group).agg(*(F.sum(value).alias(name) for name, value in values.items()))

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopshed.functions.geo import EARTH_RADIUS_M, HERE, METRES_PER_DEGREE, Point, distance_m, is_placed
-from shopshed.operators.joins import fan_out_join
-from shopshed.sources.scratch import materialize
+from shopshed.operators.joins import fan_out_join, without_partner
 
 # Circles of varying size use the first of these (largest reach, cell edge) grids that takes them, in metres.
 # One grid takes all usual search radii, and a freak radius cannot coarsen it for the others.
@@ -48,9 +47,8 @@ def out_of_reach(points: DataFrame, centres: DataFrame, centre: Point, reach_m:
     """The placed points with no centre strictly nearer than ``reach_m``. The first centre found settles a point."""
     reach = F.lit(reach_m)
     spots = centres.where(is_placed(centre)).select(*centre).distinct()
-    cover = materialize(_cover(spots, centre, reach, reach).withColumnRenamed("_cell", "_covered"))
-    reached = (F.col("_cell") == F.col("_covered")) & (distance_m(HERE, centre) < reach)
-    return _locate(points, [reach_m]).join(cover, reached, "left_anti").drop("_cell")
+    cover = _cover(spots, centre, reach, reach)
+    return without_partner(_locate(points, [reach_m]), cover, ["_cell"], distance_m(HERE, centre) < reach).drop("_cell")
 
 
 def inside_bounds(points: DataFrame, centres: DataFrame, reach_m: Column) -> DataFrame:

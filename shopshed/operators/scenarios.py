@@ -86,7 +86,7 @@ def in_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
 def listed_blocks(blocks: DataFrame, block_filter: DataFrame) -> DataFrame:
     """The different block rows that each scenario's filter lists."""
-    return blocks.join(complete(block_filter).distinct(), "block_id").distinct()
+    return fan_out_join(blocks, complete(block_filter).distinct(), ["block_id"]).distinct()
 
 
 def partial_zones(listed: DataFrame) -> DataFrame:
