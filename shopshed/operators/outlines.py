@@ -7,16 +7,19 @@ of intervals. Every shape is grown by half a cell, which closes the slivers.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopshed.functions.geo import METRES_PER_DEGREE, is_placed
-from shopshed.functions.tracing import runs_to_wkt
-from shopshed.operators.cleaning import complete
+from shopshed.functions.text import decimal_text
+from shopshed.operators.components import with_component
 from shopshed.operators.joins import fan_out_join
 from shopshed.operators.maps import crossing_lon, ring_sides, usable_outlines
+from shopshed.operators.ordering import with_position
 from shopshed.operators.scenarios import SCENARIO_ZONE, assign_areas, in_zones, listed_blocks
-from shopshed.partitioning import full_width
+from shopshed.partitioning import as_lookup, keys_of
+from shopshed.sources.schemas import column_types
 from shopshed.sources.scratch import materialize
 
 # About 27 metres from north to south.
@@ -25,31 +28,118 @@ CELL_DEGREES = 1 / 4096
 # missing outline they are wider, so as to leave no gaps.
 LISTED_HALF_WIDTH_M = 60.0
 FILLING_HALF_WIDTH_M = 85.0
-# An outline is one value, traced by one task. One with more runs than this is drawn on a coarser grid.
-MOST_RUNS = 250_000
-COARSE_CELLS_ACROSS = 512
+# Rings are traced within map tiles of so many cells a side, and their pieces then joined ring by ring.
+TILE_CELLS = 512
+# A stretch of a ring: its first cell side, the side after its last, the corners on the way, and its part of the area.
+PATHS = "scenario_id string, first long, next long, corners array<long>, area_km2 double"
+# A grid point is one number: its row times this, plus its column counted from far in the west.
+ROW_LENGTH = 1 << 22
 
 
 def trade_area_outlines(zones: DataFrame, outlines: DataFrame, blocks: DataFrame, block_filter: DataFrame) -> DataFrame:
-    """One WKT multipolygon per scenario in ``zones``, with its area and the size of the cells it is drawn in.
+    """The outline of each scenario in ``zones``, as one WKT polygon for each of its rings, all at one resolution.
 
+    Rings are numbered from the largest, so filling the shells and clearing the holes in that order draws the map.
     A partial zone counts only around its listed blocks. A zone without a usable outline is drawn from its blocks.
+    A scenario with nothing to draw has one empty polygon.
     """
     listed = materialize(listed_blocks(blocks, block_filter))
     zones = materialize(assign_areas(zones.select(*SCENARIO_ZONE), listed))
-    runs = _within_budget(materialize(_scenario_runs(zones, usable_outlines(outlines), blocks, listed)))
-    cell_degrees = F.col("scale") * CELL_DEGREES
-    cell_km2 = F.pow(cell_degrees * METRES_PER_DEGREE / 1000, 2.0) * F.cos(F.radians(F.col("y") * cell_degrees))
-    trace = F.udf(runs_to_wkt, "string", useArrow=True)
-    by_scenario = runs.repartition(full_width(zones.sparkSession), "scenario_id")
-    drawn = by_scenario.groupBy("scenario_id", "scale").agg(
-        F.round(F.sum((F.col("east") - F.col("west")) * cell_km2), 4).alias("area_km2"),
-        F.round(cell_degrees * METRES_PER_DEGREE, 1).alias("cell_m"),
-        trace(F.collect_list(F.array("y", "west", "east")), cell_degrees, F.lit(-CELL_DEGREES / 2)).alias("outline"),
+    rings = trace_rings(_scenario_runs(zones, usable_outlines(outlines), blocks, listed))
+    drawn = rings.select(
+        "scenario_id",
+        (F.col("area_km2") < 0).alias("is_hole"),
+        F.round(F.abs("area_km2"), 6).alias("area_km2"),
+        _polygon_text("corners").alias("outline"),
+        F.col("corners")[0].alias("origin"),
     )
+    drawn = with_position(drawn, ["scenario_id"], [F.desc("area_km2"), "origin", "is_hole"], "ring_no")
     counts = [F.count("*").alias("zone_count"), F.count_if("is_partial").alias("partial_zones")]
-    scenarios = zones.groupBy("scenario_id").agg(*counts).join(drawn.drop("scale"), "scenario_id", "left")
-    return scenarios.fillna({"area_km2": 0.0, "outline": "MULTIPOLYGON EMPTY"})
+    scenarios = as_lookup(zones.groupBy("scenario_id").agg(*counts))
+    blank = {"ring_no": 1, "is_hole": False, "area_km2": 0.0, "outline": "POLYGON EMPTY"}
+    undrawn = scenarios.join(keys_of(drawn, "scenario_id"), "scenario_id", "left_anti")
+    described = scenarios.join(drawn.select("scenario_id", *blank), "scenario_id")
+    return described.unionByName(undrawn, allowMissingColumns=True).fillna(blank)
+
+
+def trace_rings(runs: DataFrame) -> DataFrame:
+    """The rings around each scenario's merged runs: ``corners`` from the least, and ``area_km2``, negative for a hole.
+
+    The filled cells lie on a ring's left. No task holds more than one tile of a scenario, or one ring.
+    """
+    columns = list(column_types(PATHS))
+
+    def join_paths(group: pa.Table) -> pa.Table:
+        paths = group.select(columns)
+        unused, joined = {path["first"]: path for path in paths.to_pylist()}, []
+        loose_ends = unused.keys() - paths["next"].to_pylist()
+        for first in [*loose_ends, *unused]:
+            if path := unused.pop(first, None):
+                while onward := unused.pop(path["next"], None):
+                    path["corners"] += onward["corners"]
+                    path.update(next=onward["next"], area_km2=path["area_km2"] + onward["area_km2"])
+                joined.append(path)
+        return pa.Table.from_pylist(joined, paths.schema)
+
+    tile = [F.floor(axis / TILE_CELLS).alias(f"tile_{name}") for name, axis in zip("xy", _axes(F.col("first")))]
+    by_tile = _boundary_steps(runs).select("*", *tile).groupBy("scenario_id", "tile_x", "tile_y")
+    pieces, is_ring = materialize(by_tile.applyInArrow(join_paths, PATHS)), F.col("first") == F.col("next")
+    ends = {name: F.struct("scenario_id", F.col(side).alias("side")) for name, side in zip("ab", ("first", "next"))}
+    unfinished = pieces.where(~is_ring).withColumns(ends)
+    stitched = with_component(unfinished, "a", unfinished).groupBy("component").applyInArrow(join_paths, PATHS)
+    corners = F.col("corners")
+    from_least = F.slice(F.concat(corners, corners), F.array_position(corners, F.array_min(corners)), F.size(corners))
+    return pieces.where(is_ring).unionByName(stitched).select("scenario_id", from_least.alias("corners"), "area_km2")
+
+
+def _boundary_steps(runs: DataFrame) -> DataFrame:
+    """A path for the west and for the east side of every run, leading on to the next such side.
+
+    West sides run south and east sides north. Along a grid line, the sides that touch it pair up from the west: one
+    arrives and the other leaves. Where cells meet only at a corner, the east side comes first, which keeps them apart.
+    """
+    is_west, line = F.col("is_west"), F.col("line")
+    touches = (
+        runs.withColumn("is_west", F.explode(F.lit([True, False])))
+        .withColumn("line", F.explode(F.array("y", F.col("y") + 1)))
+        .select("scenario_id", "y", "is_west", "line", F.when(is_west, F.col("west")).otherwise(F.col("east")).alias("x"))
+        .withColumn("first", _point(F.col("x"), F.col("y")))
+    )
+    eastwards = Window.partitionBy("line", "scenario_id").orderBy("x", "is_west")
+    opens_pair = F.row_number().over(eastwards) % 2 == 1
+    partner = F.when(opens_pair, F.lead("first").over(eastwards)).otherwise(F.lag("first").over(eastwards))
+    x, next_x = F.col("x"), _axes(F.col("next"))[0]
+    cell_km2 = (CELL_DEGREES * METRES_PER_DEGREE / 1000) ** 2 * F.cos(F.radians(F.col("y") * CELL_DEGREES))
+    return (
+        touches.withColumn("next", partner)
+        .where(is_west == (line == F.col("y")))
+        .select(
+            "scenario_id",
+            "first",
+            "next",
+            F.when(x != next_x, F.array(_point(x, line), _point(next_x, line))).otherwise(F.array()).alias("corners"),
+            (F.when(is_west, -x).otherwise(x) * cell_km2).alias("area_km2"),
+        )
+    )
+
+
+def _point(x: Column, y: Column) -> Column:
+    return y * ROW_LENGTH + x + ROW_LENGTH // 2
+
+
+def _axes(point: Column) -> tuple[Column, Column]:
+    return F.pmod(point, F.lit(ROW_LENGTH)) - ROW_LENGTH // 2, F.floor(point / ROW_LENGTH)
+
+
+def _polygon_text(corners: str) -> Column:
+    """Well-known text. Shapes were grown to the north and east, so moving them half a cell back centres them."""
+
+    def position(point: Column) -> Column:
+        degrees = (((axis - 0.5) * CELL_DEGREES, F.lit(limit)) for axis, limit in zip(_axes(point), (180.0, 90.0)))
+        return F.concat_ws(" ", *(decimal_text(F.greatest(F.least(value, most), -most), 6) for value, most in degrees))
+
+    closed = F.array_append(corners, F.col(corners)[0])
+    return F.concat(F.lit("POLYGON(("), F.array_join(F.transform(closed, position), ", "), F.lit("))"))
 
 
 def _scenario_runs(zones: DataFrame, rings: DataFrame, blocks: DataFrame, listed: DataFrame) -> DataFrame:
@@ -59,7 +149,7 @@ def _scenario_runs(zones: DataFrame, rings: DataFrame, blocks: DataFrame, listed
     whole = fan_out_join(zone_runs, zones.where("NOT is_partial").select(*SCENARIO_ZONE), ["zone_id"])
     squares = block_runs(listed.join(zones, SCENARIO_ZONE, "left_semi"), SCENARIO_ZONE, LISTED_HALF_WIDTH_M)
     trimmed = (
-        squares.join(zone_runs.withColumnsRenamed({"west": "zone_west", "east": "zone_east"}), ["zone_id", "y"])
+        fan_out_join(zone_runs.withColumnsRenamed({"west": "zone_west", "east": "zone_east"}), squares, ["zone_id", "y"])
         .withColumns({"west": F.greatest("west", "zone_west"), "east": F.least("east", "zone_east")})
         .where(F.col("west") < F.col("east"))
     )
@@ -117,20 +207,3 @@ def merge_runs(runs: DataFrame, key: list[str]) -> DataFrame:
         .agg(F.min("west").alias("west"), F.max("east").alias("east"))
         .drop("stretch")
     )
-
-
-def _within_budget(runs: DataFrame) -> DataFrame:
-    """Add ``scale``, the cell size in fine cells. Oversized outlines are redrawn whole in larger cells."""
-    extent = F.greatest(F.max("east") - F.min("west"), F.max("y") - F.min("y") + 1)
-    needed = F.when(F.count("*") > MOST_RUNS, F.ceil(extent / COARSE_CELLS_ACROSS)).alias("scale")
-    oversized = materialize(complete(runs.groupBy("scenario_id").agg(needed)))
-    scale = F.col("scale")
-    coarse = runs.join(oversized, "scenario_id").select(
-        "scenario_id",
-        "scale",
-        F.floor(F.col("y") / scale).alias("y"),
-        F.floor(F.col("west") / scale).alias("west"),
-        F.ceil(F.col("east") / scale).alias("east"),
-    )
-    fine = runs.join(oversized, "scenario_id", "left_anti").withColumn("scale", F.lit(1))
-    return fine.unionByName(merge_runs(coarse.distinct(), ["scenario_id", "scale"]))

@@ -1,12 +1,10 @@
 from __future__ import annotations
 
-from itertools import groupby, pairwise
+import random
+from itertools import groupby, pairwise, product
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pytest import approx
 
-from shopshed.functions.tracing import trace_polygons
 from shopshed.operators import outlines
 from shopshed.operators.maps import locate_stores, parse_outlines
 from shopshed.sources.schemas import OUTLINE_SCHEMA
@@ -21,16 +19,21 @@ def winding(ring, x, y):
     return sum((b[1] > y) - (a[1] > y) for a, b in pairwise(ring) if a[0] > x)
 
 
-@settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(st.lists(st.booleans(), min_size=7, max_size=7), min_size=7, max_size=7))
-def test_traced_polygons_are_simple_and_fill_exactly_the_cells(grid):
-    stretches = ((y, [*xs]) for y, row in enumerate(grid) for on, xs in groupby(range(7), row.__getitem__) if on)
-    polygons = trace_polygons([(y, xs[0], xs[-1] + 1) for y, xs in stretches])
-    assert all(ring[0] == ring[-1] and len(set(ring)) == len(ring) - 1 for rings in polygons for ring in rings)
-    for y, row in enumerate(grid):
-        for x, filled in enumerate(row):
-            cover = [sum(winding(ring, x, y) for ring in rings) for rings in polygons]
-            assert set(cover) <= {0, 1} and sum(cover) == filled
+def test_rings_fill_exactly_the_cells_however_tiles_cut_them(spark, monkeypatch):
+    monkeypatch.setattr(outlines, "TILE_CELLS", 3)
+    chance, span = random.Random(0), range(-3, 4)
+    shapes = {str(n): {cell for cell in product(span, span) if chance.random() < n / 40} for n in range(8, 41)}
+    stretches = (
+        (name, y, [*xs]) for name in shapes for y in span for on, xs in groupby(span, lambda x: (x, y) in shapes[name]) if on
+    )
+    runs = [(name, y, xs[0], xs[-1] + 1) for name, y, xs in stretches]
+    traced = tuples(outlines.trace_rings(frame(spark, "scenario_id string, y bigint, west bigint, east bigint", runs)))
+    for name, cells in shapes.items():
+        points = ([divmod(point, outlines.ROW_LENGTH) for point in corners] for own, corners, _ in traced if own == name)
+        rings = [[(x - outlines.ROW_LENGTH // 2, y) for y, x in [*ring, ring[0]]] for ring in points]
+        assert all((a[0] == b[0]) != (a[1] == b[1]) for ring in rings for a, b in pairwise(ring))
+        assert all(sum(winding(ring, *cell) for ring in rings) == (cell in cells) for cell in product(span, span))
+        assert sum(area for own, _, area in traced if own == name) == approx(len(cells) * 0.027147**2, rel=1e-3)
 
 
 def test_unusable_outlines_are_named(spark):
@@ -61,33 +64,37 @@ def test_stores_are_found_in_outlines_of_any_size(spark):
     ]
 
 
-def dissolve(spark):
-    """Eight zones of 0.01 degrees with slivers between them, around a missing ninth."""
-    corners = {f"{x}{y}": (x / 100, y / 100) for x in range(3) for y in range(3) if (x, y) != (1, 1)}
-    drawn = [(zone, box(lon, lat, lon + 0.0099, lat + 0.0099)) for zone, (lon, lat) in corners.items()]
+def dissolve(spark, drawn, zones):
     blocks = [("b1", "00", "", 0.005, 0.005), ("b2", "00", "", 0.002, 0.002), ("b3", "undrawn", "", 1.0, 0.0)]
-    zones = [("ring", zone) for zone in corners] + [("trimmed", "00"), ("from blocks", "undrawn")]
     result = outlines.trade_area_outlines(
         frame(spark, "scenario_id string, zone_id string", zones),
         parse_outlines(frame(spark, OUTLINE_SCHEMA, drawn)),
         frame(spark, "blocks", blocks),
         frame(spark, "block_filter", [("trimmed", "b1")]),
     )
-    return {row.scenario_id: row for row in result.collect()}
+    rings = sorted(result.collect(), key=lambda ring: (ring.scenario_id, ring.ring_no))
+    return {name: list(own) for name, own in groupby(rings, lambda ring: ring.scenario_id)}
 
 
 def test_zones_dissolve_across_slivers_and_keep_real_holes(spark):
-    shapes = dissolve(spark)
-    shell, hole = shapes["ring"].outline.split("), (")
-    assert shell.count(",") == hole.count(",") == 4
-    assert shapes["ring"].area_km2 == approx(8 * 1.112**2, rel=0.03)
-    assert shapes["trimmed"].area_km2 == approx(0.147**2, rel=0.3) and shapes["trimmed"].partial_zones == 1
-    assert shapes["from blocks"].area_km2 == approx(0.197**2, rel=0.3)
-
-
-def test_an_oversized_outline_is_drawn_whole_in_larger_cells(spark, monkeypatch):
-    monkeypatch.setattr(outlines, "MOST_RUNS", 100)
-    monkeypatch.setattr(outlines, "COARSE_CELLS_ACROSS", 32)
-    shapes = dissolve(spark)
-    assert shapes["ring"].cell_m == approx(4 * shapes["trimmed"].cell_m, rel=0.01)
-    assert 8 * 1.112**2 < shapes["ring"].area_km2 < 9 * 1.112**2
+    """Eight zones of 0.01 degrees with slivers between them, around a missing ninth."""
+    corners = {f"{x}{y}": (x / 100, y / 100) for x in range(3) for y in range(3) if (x, y) != (1, 1)}
+    drawn = [(zone, box(lon, lat, lon + 0.0099, lat + 0.0099)) for zone, (lon, lat) in corners.items()]
+    zones = [("ring", zone) for zone in corners] + [("trimmed", "00"), ("from blocks", "undrawn"), ("void", "unknown")]
+    shapes = dissolve(spark, drawn, zones)
+    (shell, hole), (trimmed,), (from_blocks,), (void,) = map(shapes.get, ("ring", "trimmed", "from blocks", "void"))
+    assert shell.outline.count(",") == hole.outline.count(",") == 4 and (shell.is_hole, hole.is_hole) == (False, True)
+    assert shell.area_km2 - hole.area_km2 == approx(8 * 1.112**2, rel=0.03)
+    assert trimmed.area_km2 == approx(0.147**2, rel=0.3) and trimmed.partial_zones == 1
+    assert from_blocks.area_km2 == approx(0.197**2, rel=0.3)
+    assert (void.outline, void.area_km2) == ("POLYGON EMPTY", 0.0)
+
+
+def test_a_vast_outline_keeps_a_small_hole_and_a_trimmed_zone(spark):
+    """Two strips of 31 degrees make over 250,000 runs. Two rungs between them enclose a hole of 200 metres."""
+    drawn = [("west", box(5, 0, 5.001, 31)), ("east", box(5.003, 0, 5.004, 31)), ("00", box(0, 0, 0.01, 0.01))]
+    drawn += [("lower rung", box(5, 1, 5.004, 1.001)), ("upper rung", box(5, 1.003, 5.004, 1.004))]
+    ladder, hole, trimmed = dissolve(spark, drawn, [("trimmed", zone) for zone, _ in drawn])["trimmed"]
+    assert ladder.outline.count(",") == 12 and not ladder.is_hole
+    assert hole.is_hole and hole.area_km2 == approx(0.195**2, rel=0.3)
+    assert not trimmed.is_hole and trimmed.area_km2 == approx(0.147**2, rel=0.3)
