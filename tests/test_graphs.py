@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from shopshed.operators import siting
 from shopshed.operators.clusters import block_clusters
 from shopshed.operators.components import with_component
 from shopshed.operators.siting import greedy_disjoint
@@ -49,7 +50,18 @@ def test_dense_clumps_that_barely_touch(spark):
     )
 
 
-def test_disjoint_selection_equals_a_best_first_pass(spark):
+def test_a_long_chain_of_ever_worse_sites_takes_a_few_steps(spark, monkeypatch):
+    steps, step = [], siting._settle_best_claimants
+    monkeypatch.setattr(siting, "_settle_best_claimants", lambda claims: steps.append(claims) or step(claims))
+    chain = [(rank, str(rank + side)) for rank in range(1, 201) for side in (0, 1)]
+    granted = greedy_disjoint(frame(spark, "site_rank bigint, zone_id string", chain))
+    assert tuples(granted, "site_rank", "zone_id") == in_order(claim for claim in chain if claim[0] % 2)
+    assert len(steps) == siting.STEPS_BEFORE_SPLIT
+
+
+def test_disjoint_selection_equals_a_best_first_pass(spark, monkeypatch):
+    monkeypatch.setattr(siting, "STEPS_BEFORE_SPLIT", 1)
+    monkeypatch.setattr(siting, "CLAIMS_PER_PASS", 8)
     generator = random.Random(11)
     claims = {rank: {f"chain {rank}", f"chain {rank + 1}"} for rank in range(1, 8)}
     claims |= {rank: {f"zone {generator.randrange(60)}" for _ in range(3)} for rank in range(8, 70)}
