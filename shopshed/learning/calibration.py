@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from shopshed.functions.numbers import or_zero
 from shopshed.operators import joins
-from shopshed.operators.joins import fan_out_join, numbered, with_group_totals
+from shopshed.operators.joins import fan_out_join, fits_broadcast, numbered, with_group_totals
 from shopshed.operators.market import Market, with_pull
 from shopshed.operators.receipts import purchases
 from shopshed.operators.scenarios import in_zones
 from shopshed.operators.search import first_crossing
+from shopshed.partitioning import as_lookup, full_width
 from shopshed.sources.scratch import materialize
 
 EXPONENT_RANGE = (0.0, 5.0)
 EXPONENT_PRECISION = 5e-4
+PAIRS_PER_PATCH = 250_000
 
 
 def shoppers_options(market: Market, receipts: DataFrame) -> DataFrame:
@@ -28,43 +30,70 @@ def shoppers_options(market: Market, receipts: DataFrame) -> DataFrame:
     pairs = materialize(
         with_pull(fan_out_join(homes, market.offers, ["zone_id"]))
         .join(counts, ["block_id", "store"], "left")
-        .select("block_no", "city", "store", "factor", "distance_m", or_zero("chosen").alias("chosen"))
+        .select("block_no", "zone_id", "city", "store", "factor", "distance_m", "chosen")
+        .fillna(0, "chosen")
     )
     return with_group_totals(pairs, ["block_no"], bought=F.col("chosen"), stores=F.lit(1)).where(F.col("bought") > 0)
 
 
+class Choices:
+    """The shoppers' options, cached in place, for working out expected purchases under ever new factors.
+
+    They are partitioned by *patch*: a zone, or a slice of a large one. Factors too many to broadcast go to each patch
+    as one array of its own stores, so the pairs never move. Only if some block has more stores than a task should
+    hold are its totals made by a shuffle.
+    """
+
+    def __init__(self, options: DataFrame, stores: DataFrame) -> None:
+        self.is_crowded = not options.where(F.col("stores") > joins.WINDOW_ROWS).isEmpty()
+        slices = as_lookup(options.groupBy("zone_id").agg(F.ceil(F.count("*") / PAIRS_PER_PATCH).alias("slices")))
+        patch = F.struct("zone_id", F.pmod(F.xxhash64("block_no"), F.col("slices")).alias("slice")).alias("patch")
+        pairs = options.join(stores, "store").join(slices, "zone_id")
+        pairs, self.seats = pairs.select(patch, "block_no", "store_no", "distance_m", "bought"), None
+        if not self.is_crowded:
+            pairs = pairs.repartition(full_width(options.sparkSession), "patch")
+            # All blocks of a patch have the same stores, so a store has the same seat on each.
+            seat = F.row_number().over(Window.partitionBy("block_no", "patch").orderBy("store_no"))
+            pairs = pairs.withColumn("seat", seat)
+        self.pairs = pairs.persist()
+        if not self.is_crowded and not fits_broadcast(stores):
+            self.seats = materialize(self.pairs.select("patch", "seat", "store_no").distinct())
+
+    def expected(self, factors: DataFrame) -> DataFrame:
+        """``store_no``, ``factor`` and the ``expected`` purchases under those factors."""
+        if self.seats is None:
+            given = factors.select("store_no", "factor")
+            pairs = self.pairs.join(given if self.is_crowded else F.broadcast(given), "store_no")
+        else:
+            by_seat = F.sort_array(F.collect_list(F.struct("seat", "factor")))["factor"].alias("factors")
+            needed = self.seats.join(factors, "store_no").groupBy("patch").agg(by_seat)
+            pairs = self.pairs.join(needed.hint("shuffle_hash"), "patch")
+            pairs = pairs.withColumn("factor", F.element_at("factors", F.col("seat")))
+        pull = F.col("factor") / F.col("distance_m")
+        if self.is_crowded:
+            pairs = with_group_totals(pairs, ["block_no"], total_pull=pull)
+        else:
+            pairs = pairs.withColumn("total_pull", F.sum(pull).over(Window.partitionBy("block_no", "patch")))
+        expected = F.sum(F.col("bought") * F.try_divide(pull, "total_pull")).alias("expected")
+        return pairs.groupBy("store_no", "factor").agg(expected)
+
+
 def balance_store_factors(market: Market, receipts: DataFrame, steps: int = 20) -> DataFrame:
     """Scale all factors, step by step, by observed over expected purchases (each plus 1).
 
-    The pairs are reduced to four numbers and kept partitioned by block, so a step scans them and moves only
-    one sum per store. A store without shoppers around it expects nothing and keeps its factor.
+    A step scans the pairs where they are and moves only factors and sums. A store without shoppers around it
+    expects nothing and keeps its factor.
     """
     options = materialize(shoppers_options(market, receipts))
     stores = numbered(options.groupBy("store", "factor").agg(F.sum("chosen").alias("observed")), "store_no")
-    crowded = not options.where(F.col("stores") > joins.WINDOW_ROWS).isEmpty()
-    pairs = options.join(stores, "store").select("block_no", "store_no", "distance_m", "bought")
-    pairs = (pairs if crowded else pairs.repartition("block_no").sortWithinPartitions("block_no")).persist()
-
-    pull = F.col("factor") / F.col("distance_m")
-    block_pull = F.sum(pull).over(Window.partitionBy("block_no"))
-    expected = F.sum(F.col("bought") * F.try_divide(pull, "total_pull")).alias("expected")
+    choices, factors, observed = Choices(options, stores), stores, stores.drop("factor")
     balanced = (F.col("factor") * ((F.col("observed") + 1) / (F.col("expected") + 1))).alias("factor")
-
-    def with_expected(factors: DataFrame) -> DataFrame:
-        pulls = pairs.join(factors, "store_no")
-        if crowded:
-            pulls = with_group_totals(pulls, ["block_no"], total_pull=pull)
-        else:
-            pulls = pulls.withColumn("total_pull", block_pull)
-        return pulls.groupBy("store_no", "observed", "factor").agg(expected)
-
     try:
-        factors = stores.drop("store")
         for _ in range(steps):
-            factors = materialize(with_expected(factors).select("store_no", "observed", balanced))
-        final = materialize(with_expected(factors).join(stores.select("store_no", "store"), "store_no"))
+            factors = materialize(choices.expected(factors).join(observed, "store_no").select("store_no", balanced))
+        final = materialize(choices.expected(factors).join(observed, "store_no"))
     finally:
-        pairs.unpersist()
+        choices.pairs.unpersist()
     serving = in_zones(market.offers, market.blocks).select("store", F.col("factor").alias("default_factor")).distinct()
     return serving.join(final, "store", "left").select(
         "store",

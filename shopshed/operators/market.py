@@ -86,28 +86,26 @@ def closure_diversion(market: Market) -> DataFrame:
     """For each store, what every rival on its blocks would gain if it alone closed.
 
     The model is not run again per closure: the closed store's amount on a block goes to the others in
-    proportion to their pull. The only store pairs that are stored are those of the result, zone by zone; their
-    blocks are summed where they meet. A store paired with itself carries its own takings.
+    proportion to their pull. Each pull and amount is worked out once. They then meet on their block, where a pair
+    of stores costs a few arithmetic steps and is summed at once. A store paired with itself carries its own takings.
     """
-    closed = ("closed_lon", "closed_lat")
-    gaining = market.offers.drop("offer_no").withColumnRenamed("store", "gaining_store")
-    closing = gaining.toDF("zone_id", "closed_store", *closed, "closed_factor")
-    blocks, duels = concurrently(
-        gaining.sparkSession,
-        lambda: materialize(market.blocks_with_pull()),
-        lambda: numbered(fan_out_join(closing, gaining, ["zone_id"]), "duel_no"),
+    amounts = materialize(market.amounts().select("block_no", "offer_no", "pull", "total_pull", "amount"))
+    closing = amounts.select(
+        "block_no",
+        F.col("offer_no").alias("closed_no"),
+        F.col("amount").alias("freed"),
+        (F.col("total_pull") - F.col("pull")).alias("pull_left"),
     )
-    lost_pull, total = F.col("lost_pull"), F.col("existing_pull")
-    freed = F.try_divide(lost_pull, total) * or_zero("spend")
     # The subtraction can lose a weak rival's pull entirely, which ``greatest`` restores.
-    gained = freed * F.try_divide("pull", F.greatest(total - lost_pull, "pull"))
-    sums = {"shared_blocks": F.lit(1), "freed": freed, "gained": gained}
+    gained = F.col("freed") * F.try_divide("pull", F.greatest("pull_left", "pull"))
+    sums = {"shared_blocks": F.lit(1), "freed": F.col("freed"), "gained": gained}
+    names = market.offers.select("offer_no", "store")
     flows = materialize(
-        with_pull(fan_out_join(blocks, duels, ["zone_id"]))
-        .withColumn("lost_pull", F.col("closed_factor") / at_least_a_metre(distance_m(HERE, closed)))
-        .groupBy("duel_no")
+        fan_out_join(closing, amounts, ["block_no"])
+        .groupBy("closed_no", "offer_no")
         .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-        .join(duels, "duel_no")
+        .join(names.toDF("closed_no", "closed_store"), "closed_no")
+        .join(names.toDF("offer_no", "gaining_store"), "offer_no")
         .groupBy("closed_store", "gaining_store")
         .agg(*(F.sum(name).alias(name) for name in sums))
     )
