@@ -2,7 +2,7 @@
 
 Parquet has no update or delete, and a partition per scenario would mean a small file per scenario. Instead a
 replacement is appended as a patch, and the latest write of each key wins on reading. So saving a few scenarios
-costs only their own rows. Patches are folded back into one write when they pile up.
+costs only their own rows. Patches that pile up are folded into one, and into the table only once they rival its size.
 """
 
 from __future__ import annotations
@@ -13,20 +13,27 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopshed.partitioning import as_lookup
+from shopshed.partitioning import as_lookup, input_bytes
 from shopshed.sources.schemas import column_types
-from shopshed.sources.versions import PATCH, Versions
+from shopshed.sources.versions import FOLDED, PATCH, Versions
 
 PATCHES_BEFORE_COMPACTION = 16
+# The whole table is rewritten when its patches have grown to this part of its size.
+PATCH_SHARE = 0.25
 
 
 class SavedTable:
-    """A table at ``path`` whose rows are replaced by ``key``. Rows with a null key are never replaced."""
+    """A table at ``path`` whose rows are replaced by ``key``. Rows with a null key are never replaced.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ("scenario_id",)) -> None:
+    With an ``order``, full writes are sorted across their files, so that filters on those columns skip most of them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = ("scenario_id",), order: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.versions = Versions(spark, path)
-        self.key = list(key)
+        self.key, self.order = list(key), list(order)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -37,20 +44,11 @@ class SavedTable:
         live = self.versions.live()
         if not live:
             raise FileNotFoundError(f"nothing has been saved in {self.versions.path}")
-        newest = self.spark.read.parquet(live[-1])
         if len(live) == 1:
-            return newest
-        full, *patches = (
-            self.spark.read.schema(newest.schema).parquet(folder).withColumn("_write", F.lit(number))
-            for number, folder in enumerate(live)
-        )
-        patched = reduce(DataFrame.unionByName, patches)
-        last_writes = as_lookup(patched.groupBy(*self.key).agg(F.max("_write").alias("_write")))
-        current = patched.where(F.isnull("_cleared"))
-        if len(patches) > 1:
-            current = current.join(last_writes, [*self.key, "_write"], "left_semi")
-        rows = full.join(last_writes, self.key, "left_anti").unionByName(current)
-        return rows.select(*newest.drop("_cleared").columns)
+            return self.spark.read.parquet(live[0])
+        full, patched_keys, patches = self._layers(live)
+        unpatched = full.join(patched_keys, self.key, "left_anti").select(full.columns)
+        return unpatched.unionByName(patches.where(F.isnull("_cleared")).drop("_cleared"))
 
     def read_or(self, default: DataFrame) -> DataFrame:
         """The saved rows, or ``default`` if nothing has been saved yet."""
@@ -62,7 +60,7 @@ class SavedTable:
 
     def overwrite(self, rows: DataFrame) -> SavedTable:
         """Replace the whole table."""
-        self.versions.add(rows.write.parquet)
+        self.versions.add((rows.orderBy(self.order) if self.order else rows).write.parquet)
         return self
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> SavedTable:
@@ -74,7 +72,7 @@ class SavedTable:
         if not live:
             return self.overwrite(rows)
         if len(live) > PATCHES_BEFORE_COMPACTION:
-            self.overwrite(self.read())
+            self._compact(live)
         layout = self.spark.read.parquet(live[-1]).limit(0).withColumn("_cleared", F.lit(None).cast("boolean"))
         patch = layout.unionByName(rows, allowMissingColumns=True)
         if keys is not None:
@@ -89,3 +87,20 @@ class SavedTable:
         missing = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in wanted if name not in present]
         write = self.replace if present else self.overwrite
         return write(self.spark.range(0).selectExpr(*missing)) if missing else self
+
+    def _layers(self, live: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The full write, the keys patched since, and the rows of each such key's last patch."""
+        schema = self.spark.read.parquet(live[-1]).schema
+        full, *patches = (self.spark.read.schema(schema).parquet(folder) for folder in live)
+        patched = reduce(DataFrame.unionByName, (rows.withColumn("_write", F.lit(n)) for n, rows in enumerate(patches)))
+        last_writes = as_lookup(patched.groupBy(*self.key).agg(F.max("_write").alias("_write")))
+        if len(patches) > 1:
+            patched = patched.join(last_writes, [*self.key, "_write"], "left_semi")
+        return full.drop("_cleared"), last_writes, patched.select(schema.names)
+
+    def _compact(self, live: list[str]) -> None:
+        full, patched_keys, patches = self._layers(live)
+        if input_bytes(patched_keys) >= PATCH_SHARE * input_bytes(full):
+            self.overwrite(self.read())
+        else:
+            self.versions.add(patches.write.parquet, FOLDED)

@@ -16,6 +16,7 @@ SCHEMAS = {
     "block_revisions": "revision_id bigint, block_id string, zone_id string, city string, lon double, lat double, "
     "spend double, retired boolean, revised_at timestamp",
     "receipts": "receipt_id bigint, card_id bigint, block_id string, store string, amount double, paid_at timestamp",
+    "place_costs": "place_kind string, place string, chain string, running_cost double",
 }
 
 # Outlines ride on the block rows and dwarf the other columns, so only the map jobs read them.

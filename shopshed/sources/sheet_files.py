@@ -2,7 +2,8 @@
 
 Spark's CSV source needs one set of columns for all files and does not number lines, so lines are quoted and
 split here, by the rules of RFC 4180. A sheet's file sits in ``scenario=<id>/``. In that name the id is
-URL-encoded with ``~`` for ``%``, so that any id is safe on any file system.
+URL-encoded with ``~`` for ``%``, so that any id is safe on any file system. An id too long for a folder name is
+kept whole in a JSON file beside the sheet, so it travels with the folder.
 """
 
 from __future__ import annotations
@@ -10,12 +11,11 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopshed.partitioning import full_width
+from shopshed.partitioning import FILTER_KEYS, full_width
 from shopshed.session import small_frame
 from shopshed.sources import folders
 from shopshed.sources.saved_table import SavedTable
@@ -23,6 +23,7 @@ from shopshed.sources.scratch import materialize
 
 SHEETS = ("weights", "factors", "block_filter", "formats")
 LONGEST_FOLDER_NAME = 200
+BEFORE_HASH = "~~"
 # On a plain disk Hadoop hides a checksum beside each file, and would then refuse the file once it is edited.
 WITHOUT_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -31,13 +32,14 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 def folder_name(scenario_id: Column) -> Column:
     """The id as a folder name. One too long for that is cut and ends in its hash."""
     encoded = F.translate(F.replace(F.url_encode(scenario_id), F.lit("*"), F.lit("%2A")), "%", "~")
-    shortened = F.concat(F.substring(encoded, 1, LONGEST_FOLDER_NAME - 66), F.lit("~~"), F.sha2(scenario_id, 256))
+    shortened = F.concat(F.substring(encoded, 1, LONGEST_FOLDER_NAME - 66), F.lit(BEFORE_HASH), F.sha2(scenario_id, 256))
     return F.when(encoded == "", "~").when(F.length(encoded) > LONGEST_FOLDER_NAME, shortened).otherwise(encoded)
 
 
 def _scenario_id(folder: Column) -> Column:
-    decoded = F.try_url_decode(F.translate(folder, "~", "%"))
-    return F.when(folder == "~", "").otherwise(F.coalesce(decoded, folder))
+    """The id that a folder name spells out; null if the name was cut."""
+    decoded = F.coalesce(F.try_url_decode(F.translate(folder, "~", "%")), folder)
+    return F.when(folder == "~", "").when(~folder.rlike(rf"{BEFORE_HASH}[0-9a-f]{{64}}\z"), decoded)
 
 
 def write_sheet_files(lines: DataFrame, path: str, delimiter: str = ",") -> None:
@@ -58,11 +60,29 @@ def write_sheet_files(lines: DataFrame, path: str, delimiter: str = ",") -> None
         .partitionBy("scenario")
         .text(path)
     )
+    names = lines.select("scenario_id", folder_name(F.col("scenario_id")).alias("scenario"))
+    long_ids = names.where(F.col("scenario").contains(BEFORE_HASH)).distinct()
+    long_ids.write.options(**WITHOUT_CHECKSUM_FILES).partitionBy("scenario").json(path, mode="append")
 
 
-def _read_texts(spark: SparkSession, path: str) -> DataFrame:
-    """The text of each file under a folder as ``value``, with the name of its ``scenario`` folder."""
-    return spark.read.schema("value string, scenario string").text(path, wholetext=True)
+def _read_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Every file under the folders: its ``file`` path, its ``scenario`` folder and that folder's ``parent``.
+
+    The text, ``value``, is read only by a query that uses it.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    parent, scenario = (F.regexp_extract("path", r"([^/]+)/scenario=([^/]+)/[^/]+\z", group) for group in (1, 2))
+    return files.select(
+        F.col("path").alias("file"),
+        F.col("modificationTime").alias("saved_at"),
+        parent.alias("parent"),
+        scenario.alias("scenario"),
+        F.col("content").cast("string").alias("value"),
+    )
+
+
+def _is_id_file() -> Column:
+    return F.col("scenario").contains(BEFORE_HASH) & F.col("file").endswith(".json")
 
 
 def _split_lines(texts: DataFrame, delimiter: str = ",") -> DataFrame:
@@ -86,19 +106,44 @@ def _split_lines(texts: DataFrame, delimiter: str = ",") -> DataFrame:
 def read_sheet_files(spark: SparkSession, inbox: str, delimiter: str = ",") -> DataFrame:
     """The sheets handed in as ``<inbox>/<sheet>/scenario=<id>/<file>``, in the layout of ``sheet_rows``.
 
-    Of several files in one folder, the one saved last counts.
+    Of several files in one folder, the one saved last counts. ``unused_sheet_files`` lists all that do not.
     """
-    present = [sheet for sheet in SHEETS if folders.exists(spark, f"{inbox}/{sheet}")]
-    if not present:
+    if len(delimiter) != 1 or delimiter in '"\r\n':
+        raise ValueError("the delimiter must be one character, and neither a quote nor a line break")
+    files = _inbox_files(spark, inbox)
+    used = materialize(_judged(files).where(F.isnull("reason")).drop("reason"))
+    return _split_lines(files.join(used, "file").select("scenario_id", "sheet", "value"), delimiter)
+
+
+def unused_sheet_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """``scenario_id``, ``sheet`` and path of each ``file`` in the inbox that is not read, with the ``reason``."""
+    return _judged(_inbox_files(spark, inbox)).where(F.isnotnull("reason"))
+
+
+def _inbox_files(spark: SparkSession, inbox: str) -> DataFrame:
+    if not any(folders.exists(spark, f"{inbox}/{sheet}") for sheet in SHEETS):
         raise FileNotFoundError(f"{inbox} has none of the folders {', '.join(SHEETS)}")
-    saved = F.struct("_metadata.file_modification_time", "_metadata.file_name").alias("saved")
-    files = (_read_texts(spark, f"{inbox}/{name}").select("*", saved, F.lit(name).alias("sheet")) for name in present)
-    latest = (
-        reduce(DataFrame.unionByName, files)
-        .groupBy(_scenario_id(F.col("scenario")).alias("scenario_id"), "sheet")
-        .agg(F.max_by("value", "saved").alias("value"))
+    return _read_files(spark, inbox)
+
+
+def _judged(files: DataFrame) -> DataFrame:
+    """Whose sheet each file is, and the ``reason`` if it does not count. Only the id files are opened."""
+    stated = files.where(_is_id_file()).select(F.get_json_object("value", "$.scenario_id").alias("long_id")).distinct()
+    is_placed = F.col("parent").isin(*SHEETS)
+    named = files.where(~_is_id_file()).join(stated, F.col("scenario") == folder_name(F.col("long_id")), "left")
+    named = named.withColumns(
+        {
+            "scenario_id": F.when(is_placed, F.coalesce(_scenario_id(F.col("scenario")), "long_id")),
+            "sheet": F.when(is_placed, F.col("parent")),
+        }
     )
-    return _split_lines(latest, delimiter)
+    same_sheet = Window.partitionBy("sheet", F.coalesce("scenario_id", "file"))
+    reason = (
+        F.when(~is_placed, "misplaced")
+        .when(F.isnull("scenario_id"), "no_id_file")
+        .when(F.row_number().over(same_sheet.orderBy(F.desc("saved_at"), F.desc("file"))) > 1, "superseded")
+    )
+    return named.select("scenario_id", "sheet", "file", reason.alias("reason"))
 
 
 @dataclass(frozen=True)
@@ -131,12 +176,18 @@ class SheetShelf:
         entry = self._index.read().where(F.col("scenario_id") == scenario_id).first()
         return entry and f"{self.path}/{entry.export}/scenario={entry.scenario}"
 
-    def read(self) -> DataFrame:
-        """The lines of all current sheets."""
+    def read(self, scenarios: DataFrame | None = None) -> DataFrame:
+        """The lines of the current sheets of all scenarios, or of the given ones.
+
+        Only the exports that hold them are listed, and for a few sheets only their own folders.
+        """
         index = self._index.read()
-        exports = [entry.export for entry in index.select("export").distinct().collect()]
-        if not exports:
+        index = index if scenarios is None else index.join(scenarios, "scenario_id", "left_semi")
+        wanted = [f"{entry.export}/scenario={entry.scenario}" for entry in index.take(FILTER_KEYS + 1)]
+        if not wanted:
             return small_frame(self.spark, [], "scenario_id string, row_no int, cells array<string>")
-        files = (_read_texts(self.spark, f"{self.path}/{name}").withColumn("export", F.lit(name)) for name in exports)
-        current = reduce(DataFrame.unionByName, files).join(index, ["export", "scenario"])
+        if len(wanted) > FILTER_KEYS:
+            wanted = [entry.export for entry in index.select("export").distinct().collect()]
+        files = _read_files(self.spark, *(f"{self.path}/{folder}" for folder in wanted)).where(~_is_id_file())
+        current = files.withColumnRenamed("parent", "export").join(index, ["export", "scenario"])
         return _split_lines(current.select("scenario_id", "value"))

@@ -16,30 +16,45 @@ from pyspark.sql import SparkSession
 from shopshed.sources import folders
 
 MARKER = "_COMMITTED"
-FULL, PATCH = "full", "patch"
-FOLDER_NAME = re.compile(rf"\d+-({FULL}|{PATCH})")
+FULL, PATCH, FOLDED = "full", "patch", "folded"
+FOLDER_NAME = re.compile(rf"\d+-({FULL}|{PATCH}|{FOLDED})")
+
+_after_commit: dict[Versions, Callable[[], None]] = {}
 
 
 @dataclass(frozen=True)
 class Versions:
-    """The writes under ``path``. A full one replaces all before it; a patch builds on them."""
+    """The writes under ``path``.
+
+    A full one replaces all before it, a patch builds on them, and a folded one replaces the patches before it.
+    """
 
     spark: SparkSession
     path: str
 
     def add(self, write: Callable[[str], None], kind: str = FULL) -> str:
         """Have ``write`` fill the next folder, commit it and return its path."""
-        number = 1 + max((int(name.partition("-")[0]) for name in self._names()), default=0)
-        folder = f"{self.path}/{number:09d}-{kind}"
+        folder = f"{self.path}/{self.next_number():09d}-{kind}"
         write(folder)
         folders.create_marker(self.spark, f"{folder}/{MARKER}")
+        if self in _after_commit:
+            _after_commit[self]()
         return folder
 
+    def after_commit(self, action: Callable[[], None]) -> None:
+        """Have this session run the action after each of its commits here, in place of any earlier action."""
+        _after_commit[self] = action
+
+    def next_number(self) -> int:
+        """The number that the next write will have. It is above those of all earlier writes, finished or not."""
+        return 1 + max((int(name.partition("-")[0]) for name in self._names()), default=0)
+
     def live(self) -> list[str]:
         """The folders of the last finished full write and the finished patches after it, oldest first."""
         found: list[str] = []
         for name in reversed(self._names()):
-            if folders.exists(self.spark, f"{self.path}/{name}/{MARKER}"):
+            is_folded_in = found and found[0].endswith(FOLDED) and not name.endswith(FULL)
+            if not is_folded_in and folders.exists(self.spark, f"{self.path}/{name}/{MARKER}"):
                 found.insert(0, f"{self.path}/{name}")
                 if name.endswith(FULL):
                     break
@@ -48,7 +63,8 @@ class Versions:
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to expire."""
         live = self.live()
-        return [folder for name in self._names() if live and (folder := f"{self.path}/{name}") < live[0]]
+        written = (f"{self.path}/{name}" for name in self._names())
+        return [folder for folder in written if live and folder < live[-1] and folder not in live]
 
     def _names(self) -> list[str]:
         return [name for name in folders.children(self.spark, self.path) if FOLDER_NAME.fullmatch(name)]

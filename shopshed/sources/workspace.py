@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shopshed.sources import folders
 from shopshed.sources.saved_table import SavedTable
 from shopshed.sources.scratch import new_folder
 from shopshed.sources.sheet_files import SheetShelf
@@ -18,7 +22,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 # With its default null marker, the reader would take a quoted empty text for null as well as an empty cell.
-NEVER_A_VALUE = "\0"
+NEVER_A_VALUE = uuid.uuid4().hex
 
 
 class Workspace:
@@ -30,9 +34,9 @@ class Workspace:
         self.spark = spark
         self.path = path or new_folder(spark, "workspace")
 
-    def table(self, name: str, *key: str) -> SavedTable:
+    def table(self, name: str, *key: str, order: Sequence[str] = ()) -> SavedTable:
         """A saved table, replaced by scenario unless another key is given."""
-        return SavedTable(self.spark, f"{self.path}/tables/{name}", key or ("scenario_id",))
+        return SavedTable(self.spark, f"{self.path}/tables/{name}", key or ("scenario_id",), order)
 
     def problems(self, name: str, *key: str) -> SavedTable:
         """Quarantined rows, or a report of what went wrong."""
@@ -50,6 +54,15 @@ class Workspace:
         """Where a stream keeps its progress."""
         return f"{self.path}/streams/{name}"
 
+    def bookmark(self, name: str) -> int:
+        """The highest number noted under a name; 0 if none has been."""
+        return max(map(int, folders.children(self.spark, f"{self.path}/bookmarks/{name}")), default=0)
+
+    def move_bookmark(self, name: str, number: int) -> None:
+        """Note a number, unless a higher one is noted already."""
+        if number > self.bookmark(name):
+            folders.create_marker(self.spark, f"{self.path}/bookmarks/{name}/{number}")
+
     def publish(self, name: str, rows: DataFrame, file_format: str) -> str:
         """Write the rows as ``parquet`` or ``csv`` in place of the previous output, and return their folder."""
         writer = rows.write.format(file_format).options(**CSV_OPTIONS if file_format == "csv" else {})

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta, timezone
 
 TOWNS = {"Dateline": (179.995, -16.5), "Far North": (40.0, 89.9), "": (-0.004, -0.003)}
 ODD_NAMES = ["", " padded ", "O'Hara, \"B\" `2.º`", "two\nlines", "ÑANDÚ", "ñandú", "\U0001f6d2", "\uff5e", "a\\", "07"]
-ODD_SCENARIOS = ["", "año/v=2", "007", "a b+c%20*~", "..", "S1", "s1", "x" * 300]
+ODD_SCENARIOS = ["", "año/v=2", "007", "a b+c%20*~", "..", "S1", "s1", "x" * 300, "Ampliación ñ " * 12]
 FORMATS = ["super", "super", "express", "express", "hyper", "SUPER", "super ", "", "\t", "\xa0", None]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -999.0]
 CELLS = ["1", "1", "1", "0.5", "2e0", " .25 ", "+3.", "0", "0", "", None, "-1"]
@@ -77,9 +77,16 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         ),
         **_scenario_tables(make, [*zones, "nowhere"], names, blocks),
         **_logs(make, zones, names, blocks),
+        "place_costs": _place_costs(make, names),
     }
 
 
+def _place_costs(make: _Maker, names: list[str]) -> list[tuple]:
+    places = [("store", name) for name in names] + [("site", f"study {number}") for number in range(20)]
+    chains = ["Alfa"] * 4 + ["Beta", "Beta", "Alfa "]
+    return make.spoil([(*place, make.pick(chains), float(round(make.amount(9000)))) for place in places], 0.1, (0, 1))
+
+
 def _odds(store_town: str, zone_town: str) -> float:
     return 0.4 if store_town == zone_town else 0.005
 

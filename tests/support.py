@@ -36,6 +36,8 @@ STORED_SCHEMAS = {**SCHEMAS, "blocks": f"{SCHEMAS['blocks']}, zone_polygon strin
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -16,7 +16,7 @@ from shopshed.sources.inputs import MissingColumnsError, read_table
 from shopshed.sources.saved_table import SavedTable
 from shopshed.sources.schemas import column_types
 from shopshed.sources.scratch import materialize, scratch_scope, shared_folder
-from shopshed.sources.sheet_files import SheetShelf, read_sheet_files
+from shopshed.sources.sheet_files import SheetShelf, read_sheet_files, unused_sheet_files, write_sheet_files
 from shopshed.sources.workspace import Workspace
 from tests.odd_market import ODD_NAMES, ODD_SCENARIOS
 from tests.support import frame, in_order, physical_plan, tuples
@@ -57,6 +57,17 @@ def test_patches_are_folded_back_and_nothing_is_removed(spark, table, monkeypatc
     assert [Path(folder).is_dir() for folder in table.versions.superseded()] == [True] * 3
 
 
+def test_small_patches_are_folded_into_one_and_a_large_table_is_not_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(saved_table, "PATCHES_BEFORE_COMPACTION", 2)
+    table = SavedTable(spark, str(tmp_path))
+    table.overwrite(spark.range(5_000).selectExpr("string(id) AS scenario_id", "sha(string(id)) AS store_format"))
+    for number in range(4):
+        table.replace(frame(spark, "formats", [("0", str(number))]), frame(spark, "formats", [(str(number + 1),)]))
+    assert [Path(folder).name[8:] for folder in table.versions.live()] == ["1-full", "6-folded", "7-patch"]
+    assert tuples(table.read().where("int(scenario_id) < 5")) == [("0", "3")] and table.read().count() == 4_996
+    assert len(table.versions.superseded()) == 4
+
+
 def test_upgrading_keeps_old_rows_and_can_be_repeated(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
     workspace.table("weights").create(frame(spark, migrations.SINGLE_USER_LAYOUT["weights"], [("S1", "Z1")] * 2))
@@ -101,6 +112,43 @@ def test_files_saved_by_a_spreadsheet_are_read(spark, tmp_path):
     ]
 
 
+def test_every_scenario_id_comes_back_from_an_inbox(spark, tmp_path):
+    lines = [(scenario, 0, [str(number)]) for number, scenario in enumerate([*ODD_SCENARIOS, "é" * 5_000])]
+    write_sheet_files(frame(spark, LINES, lines), f"{tmp_path}/weights")
+    assert tuples(read_sheet_files(spark, str(tmp_path)).drop("sheet")) == in_order(lines)
+    assert unused_sheet_files(spark, str(tmp_path)).isEmpty()
+
+
+def test_every_file_that_is_not_read_is_reported(spark, tmp_path):
+    reasons = {
+        "weights/scenario=a/draft.csv": "superseded",
+        "weights/scenario=a/final.csv": None,
+        "weights/loose.csv": "misplaced",
+        "weigths/scenario=a/typo.csv": "misplaced",
+        f"formats/scenario=cut~~{'0' * 64}/orphan.csv": "no_id_file",
+    }
+    for name in reasons:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(Path(name).stem)
+    assert tuples(read_sheet_files(spark, str(tmp_path))) == [("a", "weights", 0, ["final"])]
+    unused = tuples(unused_sheet_files(spark, str(tmp_path)), "file", "reason")
+    assert unused == in_order((f"file:{tmp_path}/{name}", reason) for name, reason in reasons.items() if reason)
+
+
+def test_one_scenario_s_sheet_is_read_from_its_own_file_alone(spark, tmp_path):
+    shelf = SheetShelf(spark, str(tmp_path))
+    for scenarios in ("ab", "c"):
+        shelf.replace(frame(spark, LINES, [(scenario, 0, [scenario]) for scenario in scenarios]))
+    sheet = shelf.read(frame(spark, LINES, [("a",)]))
+    (opened,) = (file for file in sheet.inputFiles() if "/export-" in file)
+    assert "/scenario=a/" in opened and tuples(sheet) == [("a", 0, ["a"])]
+
+
+def test_any_text_survives_an_export(spark, tmp_path):
+    rows = [("a", "\0"), ("b", ""), ("c", None)]
+    assert tuples(Workspace(spark, str(tmp_path)).export("formats", frame(spark, "formats", rows), "scenario_id")) == rows
+
+
 def test_a_missing_column_stops_the_read(spark, tmp_path):
     frame(spark, "store string", [("S1",)]).write.parquet(f"{tmp_path}/store_zones.parquet")
     with pytest.raises(MissingColumnsError, match="zone_id"):
