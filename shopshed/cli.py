@@ -6,16 +6,25 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from shopshed.jobs import JOBS
+from shopshed.jobs import JOBS, register_sql
 from shopshed.session import build_session
 from shopshed.sources import migrations
 from shopshed.sources.scratch import scratch_scope
 from shopshed.sources.workspace import Workspace
 
-UPGRADE = "upgrade_workspace"
-OPTION_TYPES = {"str": str, "int": int, "float": float}
+UPGRADE, SQL = "upgrade_workspace", "sql"
+OPTION_KINDS = {"str": {}, "int": {"type": int}, "float": {"type": float}, "list[str]": {"action": "append"}}
+
+
+def sql(spark: SparkSession, data_dir: str, out_dir: str, statement: str) -> DataFrame:
+    """Run a SQL statement, which may call zones_around and competitors_around."""
+    register_sql(spark, data_dir, out_dir, names=())
+    return spark.sql(statement)
+
+
+COMMANDS = {**JOBS, SQL: sql}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -23,15 +32,16 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shopshed", description="Retail trade-area analysis on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     commands.add_parser(UPGRADE, help=migrations.upgrade.__doc__).add_argument("--out-dir", required=True)
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.add_argument("--data-dir", required=True, help="folder of Parquet tables, or catalog:<database>")
         command.add_argument("--out-dir", required=True, help="the workspace")
         command.add_argument("--result", choices=["parquet", "csv"], default="parquet", help="format of the result")
         for option, parameter in inspect.signature(job).parameters.items():
             if option not in ("spark", "data_dir", "out_dir"):
-                kind = OPTION_TYPES[parameter.annotation.removesuffix(" | None")]
-                command.add_argument(f"--{option.replace('_', '-')}", type=kind)
+                kind = OPTION_KINDS[parameter.annotation.removesuffix(" | None")]
+                required = parameter.default is parameter.empty
+                command.add_argument(f"--{option.replace('_', '-')}", required=required, **kind)
     return parser
 
 
@@ -41,7 +51,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> str:
     if arguments.job == UPGRADE:
         migrations.upgrade(workspace)
         return workspace.path
-    job = JOBS[arguments.job]
+    job = COMMANDS[arguments.job]
     accepted = inspect.signature(job).parameters
     options = {name: value for name, value in vars(arguments).items() if name in accepted and value is not None}
     with scratch_scope(spark):

@@ -7,11 +7,25 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopshed.plans import discovery, editing, evaluation, expansion, geography, learning, loading, market, updates
+from shopshed.plans import (
+    cycle,
+    discovery,
+    editing,
+    evaluation,
+    expansion,
+    geography,
+    learning,
+    loading,
+    market,
+    point_search,
+    updates,
+)
+from shopshed.plans.data import Data
 from shopshed.plans.steps import edits, inputs, model, search
 from shopshed.streaming import jobs as streams
 
-JOB_MODULES = (loading, discovery, editing, evaluation, updates, expansion, market, geography, learning, streams)
+WORKFLOW_MODULES = (cycle, loading, discovery, point_search, editing, evaluation, updates)
+JOB_MODULES = (*WORKFLOW_MODULES, expansion, market, geography, learning, streams)
 STEP_MODULES = (inputs, search, model, edits)
 
 # A job is a public function of these modules that starts with the arguments ``spark`` and ``data_dir``.
@@ -27,13 +41,18 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 SCENARIO_QUERIES = ("trade_zones", "competitor_stores", "demand_capture")
 
 
-def register_sql(spark: SparkSession, data_dir: str, names: Iterable[str] = SCENARIO_QUERIES) -> None:
-    """Run jobs and offer each result as a temporary view of its name.
+def register_sql(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, names: Iterable[str] = SCENARIO_QUERIES
+) -> None:
+    """Offer the point searches as table functions, and run the named jobs to offer each result as a view.
 
-    A result that is by scenario also becomes a table function: ``SELECT * FROM trade_zones('north')``.
+    ``SELECT * FROM competitors_around(-77.06, -12.08, 2, 'north')`` searches when it is called, on the workspace as
+    it is by then. A job's result that is by scenario also becomes a function: ``SELECT * FROM trade_zones('north')``.
     """
+    point_search.register_searches(Data(spark, data_dir, out_dir))
     for name in names:
-        result = JOBS[name](spark, data_dir)
+        workspace = {"out_dir": out_dir} if "out_dir" in inspect.signature(JOBS[name]).parameters else {}
+        result = JOBS[name](spark, data_dir, **workspace)
         result.createOrReplaceTempView(name)
         if "scenario_id" in result.columns:
             spark.sql(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopshed.functions.text import is_filled, utc_month
 from shopshed.operators.cleaning import complete, first_reason
+from shopshed.partitioning import having_keys
 
 DISCOVER, EVALUATE = "discover", "evaluate"
 REQUEST_ORDER = ["requested_at", "request_id"]
@@ -84,10 +85,11 @@ def requested_sites(sites: DataFrame, deciding: DataFrame) -> DataFrame:
     )
 
 
-def unrevised(blocks: DataFrame) -> DataFrame:
-    """Clean blocks as block states that every revision supersedes."""
+def as_states(blocks: DataFrame) -> DataFrame:
+    """Blocks as block states. Every revision supersedes those that do not come from one."""
     blank = {"revision_id": "bigint", "retired": "boolean", "revised_at": "timestamp"}
-    return blocks.withColumns({name: F.lit(None).cast(kind) for name, kind in blank.items()})
+    missing = {name: F.lit(None).cast(kind) for name, kind in blank.items() if name not in blocks.columns}
+    return blocks.withColumns(missing)
 
 
 def unusable_revisions(revisions: DataFrame) -> DataFrame:
@@ -101,14 +103,15 @@ def revised_states(states: DataFrame, revisions: DataFrame) -> DataFrame:
     A retired block keeps a state, so that an older revision arriving late cannot bring it back.
     """
     revisions = complete(revisions, "block_id")
-    before = states.join(revisions.select("block_id").distinct(), "block_id", "left_semi")
-    former = live_blocks(before).select("block_id", F.col("zone_id").alias("former_zone_id"))
-    return latest(before.unionByName(revisions), ["block_id"], REVISION_ORDER).join(former, "block_id", "left")
-
-
-def apply_states(states: DataFrame, revised: DataFrame) -> DataFrame:
-    """All block states, once the revised ones have taken their place."""
-    return states.join(revised, "block_id", "left_anti").unionByName(revised.select(*states.columns))
+    before = having_keys(states, revisions, "block_id")
+    before = before.withColumn("former_zone_id", F.when(~F.col("retired").eqNullSafe(True), F.col("zone_id")))
+    entry = F.struct(*REVISION_ORDER, *states.drop("block_id", *REVISION_ORDER).columns)
+    return (
+        before.unionByName(revisions, allowMissingColumns=True)
+        .groupBy("block_id")
+        .agg(F.max(entry).alias("entry"), F.max("former_zone_id").alias("former_zone_id"))
+        .select("block_id", "entry.*", "former_zone_id")
+    )
 
 
 def live_blocks(states: DataFrame) -> DataFrame:
@@ -127,7 +130,7 @@ def block_versions(blocks: DataFrame, revisions: DataFrame) -> DataFrame:
 
     A null limit is open. The window holds at most one row per month, however often a block is revised.
     """
-    states = unrevised(blocks).unionByName(complete(revisions, "block_id"))
+    states = as_states(blocks).unionByName(complete(revisions, "block_id"))
     dated = states.withColumn("first_month", utc_month("revised_at"))
     monthly = latest(dated, ["block_id", "first_month"], REVISION_ORDER)
     next_month = F.lead("first_month").over(Window.partitionBy("block_id").orderBy("first_month"))

@@ -41,10 +41,14 @@ def _extremes(rows: DataFrame, key: list[str]) -> DataFrame:
     return complete(rows, *key).groupBy(*key).agg(F.min(values).alias("_least"), F.max(values).alias("_most"))
 
 
+def sound_blocks(blocks: DataFrame) -> DataFrame:
+    """The rows that have a zone, a position and no negative spend."""
+    return blocks.where(F.isnotnull("zone_id") & is_placed() & (F.isnull("spend") | (F.col("spend") >= 0)))
+
+
 def accept_blocks(blocks: DataFrame) -> DataFrame:
-    """One row per block that has an id of its own, a zone, a position and no negative spend."""
-    sound = F.isnotnull("zone_id") & is_placed() & (F.isnull("spend") | (F.col("spend") >= 0))
-    return unambiguous(blocks, ["block_id"]).where(sound)
+    """One row per sound block that has an id of its own."""
+    return sound_blocks(unambiguous(blocks, ["block_id"]))
 
 
 def rejected_blocks(raw_blocks: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from shopshed.operators.scenarios import SCENARIO_STORE, SCENARIO_ZONE, SCENARIO
 from shopshed.partitioning import as_lookup, broadcast_limit, having_keys, input_bytes, keys_of
 from shopshed.session import concurrently
 from shopshed.sources.inputs import null_unknowns
+from shopshed.sources.scratch import materialize
 
 # The entry in a scenario's format list that admits every store.
 ALL_FORMATS = "--todos--"
@@ -163,6 +164,38 @@ def competitor_stores(
     return nearest_first(store_distances(names, stores, sites), "store", "store_pos")
 
 
+def competitor_changes(
+    zones: DataFrame,
+    blocks: DataFrame,
+    stores: DataFrame,
+    store_zones: DataFrame,
+    sites: DataFrame,
+    formats: DataFrame,
+    former_formats: DataFrame,
+) -> DataFrame:
+    """The competitors under either choice of formats, from one search. ``change`` is added, dropped or kept.
+
+    ``store_pos`` is the place under the new formats, and null for a dropped store.
+    """
+    near = materialize(nearby_stores(zones, blocks, stores))
+
+    def marked(names: DataFrame, before: bool, after: bool) -> DataFrame:
+        return names.select(*SCENARIO_STORE, F.lit(before).alias("before"), F.lit(after).alias("after"))
+
+    change = F.when(~F.max("after"), "dropped").when(F.max("before"), "kept").otherwise("added").alias("change")
+    names = (
+        marked(coverage_pairs(zones, stores, store_zones), True, True)
+        .unionByName(marked(format_filter(near, former_formats), True, False))
+        .unionByName(marked(format_filter(near, formats), False, True))
+        .groupBy(*SCENARIO_STORE)
+        .agg(change)
+    )
+    measured = _with_site_distance(names.join(stores, "store"), sites, [*SCENARIO_STORE, "change", "store_format"])
+    is_dropped = F.col("change") == "dropped"
+    placed = with_position(measured, ["scenario_id"], [is_dropped, "distance_m", "store"], "store_pos")
+    return placed.withColumn("store_pos", F.when(~is_dropped, F.col("store_pos")))
+
+
 def factor_sheet(competitors: DataFrame, stores: DataFrame) -> DataFrame:
     """The competitors with their default factor, for the analyst to edit."""
     defaults = competitors.join(stores.select("store", "factor"), "store", "left")

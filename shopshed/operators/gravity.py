@@ -28,13 +28,13 @@ from shopshed.operators.scenarios import (
     area_blocks,
     assign_areas,
     distinct_blocks,
+    in_zones,
     listed_blocks,
     repeated_ids,
     weighted_offers,
 )
-from shopshed.partitioning import keys_of
 from shopshed.session import concurrently
-from shopshed.sources.scratch import materialize, materialize_all
+from shopshed.sources.scratch import materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -98,12 +98,19 @@ class Allocation:
 
     @classmethod
     def of(cls, inputs: Scenarios, variants: Sequence[Variant] = (), offers: DataFrame | None = None) -> Allocation:
-        """Set up the model on scenarios. ``offers`` may stand in for their ``weighted_offers``."""
-        blocks, listed = inputs.blocks, listed_blocks(inputs.blocks, inputs.block_filter)
+        """Set up the model on scenarios. ``offers`` may stand in for their ``weighted_offers``.
+
+        Weights alone set the scope, so the blocks of other zones are set aside before any further work.
+        """
+        blocks = in_zones(inputs.blocks, inputs.weights)
+
+        def list_blocks() -> DataFrame:
+            return materialize(listed_blocks(blocks, inputs.block_filter))
+
         if inputs.unique_blocks:
-            listed = materialize(listed)
+            listed = list_blocks()
         else:
-            listed, repeated = materialize_all(listed, repeated_ids(blocks))
+            listed, repeated = concurrently(blocks.sparkSession, list_blocks, lambda: materialize(repeated_ids(blocks)))
             listed = listed.join(repeated, "block_id", "left").fillna(False, "shares_id")
             blocks = distinct_blocks(blocks, repeated)
         offers = assign_areas(weighted_offers(inputs) if offers is None else offers, listed)
@@ -132,12 +139,11 @@ class Allocation:
     def outcomes(self) -> DataFrame:
         """Every offer that meets an identified block, with each variant's sum and whether it fails.
 
-        ``lon`` and ``lat`` are the area's centroid. Each problem's column has the number of a block that has it.
+        ``lon`` and ``lat`` are the area's centroid.
         """
         by_offer = self.pairs.groupBy("offer_no").agg(
             *(rounded_sum(variant.name).alias(variant.name) for variant in self.variants),
             *((F.count_if(variant.fails) > 0).alias(variant.fails) for variant in self.variants),
-            *(F.min(F.when(test, F.col("block_no"))).alias(problem) for problem, test in _problems().items()),
             *centroid(),
             F.max("has_id").alias("has_id"),
         )
@@ -145,16 +151,21 @@ class Allocation:
 
     def without_failed(self, rows: DataFrame) -> DataFrame:
         """Leave out the scenarios with a store exactly on a block, or with a block whose pulls add up to zero."""
-        return rows.join(keys_of(self._faults, "scenario_id"), "scenario_id", "left_anti")
+        return rows.join(self._failed, "scenario_id", "left_anti")
+
+    def offending_blocks(self) -> DataFrame:
+        """Every ``block_id`` with a ``problem``, by scenario. Only the failed scenarios are paired up again for this."""
+        offers = self.offers.join(self._failed, "scenario_id", "left_semi")
+        by_block = self._with_pulls(fan_out_join(self.blocks, offers, AREA)).groupBy("scenario_id", "block_id")
+        return block_problems(by_block.agg(F.min("distance_m").alias("nearest_m"), F.sum(SAVED.pull).alias("total")))
 
     def failures(self) -> DataFrame:
-        """Why scenarios fail: ``scenario_id``, ``problem`` and a ``block_id`` for each zone and store that has it."""
-        return self._faults.join(self.blocks, "block_no").select("scenario_id", "problem", "block_id").distinct()
+        """Why scenarios fail: ``scenario_id``, ``problem`` and the smallest ``block_id`` that has it."""
+        return first_offenders(self.offending_blocks())
 
     @cached_property
-    def _faults(self) -> DataFrame:
-        faults = self.outcomes.where(SAVED.fails).unpivot("scenario_id", list(_problems()), "problem", "block_no")
-        return materialize(complete(faults))
+    def _failed(self) -> DataFrame:
+        return materialize(self.outcomes.where(SAVED.fails).select("scenario_id"))
 
     def _with_pulls(self, pairs: DataFrame) -> DataFrame:
         has_id = F.isnotnull("block_id")
@@ -166,14 +177,15 @@ class Allocation:
         )
 
 
-def _problems() -> dict[str, Column]:
-    return {"zero_distance": F.col("distance_m") == 0, "zero_pull": F.col(SAVED.total) == 0}
+def block_problems(blocks: DataFrame) -> DataFrame:
+    """A row for each ``problem`` of a scenario's block: a ``nearest_m`` store of zero, or a ``total`` pull of zero."""
+    problems = F.array(F.when(F.col("nearest_m") == 0, "zero_distance"), F.when(F.col("total") == 0, "zero_pull"))
+    return complete(blocks.select("scenario_id", F.explode(problems).alias("problem"), "block_id"))
 
 
-def offending_blocks(allocation: Allocation) -> DataFrame:
-    """Every block with a ``zero_distance`` or ``zero_pull`` problem, by scenario."""
-    problems = F.explode(F.array(*(F.when(test, problem) for problem, test in _problems().items()))).alias("problem")
-    return complete(allocation.pairs.where(SAVED.fails).select("scenario_id", problems, "block_id")).distinct()
+def first_offenders(problems: DataFrame) -> DataFrame:
+    """The smallest ``block_id`` for each scenario and problem."""
+    return problems.groupBy("scenario_id", "problem").agg(F.min("block_id").alias("block_id"))
 
 
 def block_capture(allocation: Allocation) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopshed.functions.geo import is_placed
 from shopshed.functions.numbers import guarded_share, or_zero, rounded_total
 from shopshed.operators.cleaning import ambiguous_keys, complete
-from shopshed.operators.gravity import Allocation, offending_blocks
+from shopshed.operators.gravity import Allocation
 from shopshed.operators.ordering import with_position
 from shopshed.operators.scenarios import (
     AREA,
@@ -78,7 +78,7 @@ def zone_report(capture: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def with_zone_order(report: DataFrame, zone_order: DataFrame) -> DataFrame:
-    """Add the ``zone_pos`` that the analyst's sheet gives each zone, ahead of ``row_pos``."""
+    """Add the ``zone_pos`` that the analyst's sheet gives each zone, if any, ahead of ``row_pos``."""
     columns = report.columns
     columns.insert(columns.index("row_pos"), "zone_pos")
     return report.join(keys_of(zone_order, *SCENARIO_ZONE, "zone_pos"), SCENARIO_ZONE).select(*columns)
@@ -145,7 +145,7 @@ def scenario_offenders(inputs: Scenarios) -> DataFrame:
         finding(stores, "store", unknown_store=~known, unplaced_store=known & ~is_placed(), no_factor=unrated),
         finding(unknown(weighted_zones(inputs.weights), "zone_id"), "zone_id", unknown_zone=F.lit(True)),
         finding(unknown(listed, "block_id"), "block_id", unknown_block=F.lit(True)),
-        offending_blocks(Allocation.of(inputs)).withColumnRenamed("block_id", "offender"),
+        Allocation.of(inputs).offending_blocks().withColumnRenamed("block_id", "offender"),
     ]
     return complete(reduce(DataFrame.unionByName, findings))
 

@@ -1,44 +1,111 @@
-"""A first estimate for sites that no analyst has worked on."""
+"""A first estimate for sites that no analyst has worked on.
+
+Every site in a zone meets the same rivals. So their pulls on a block, and the sum of those, are worked out once for
+all sites. A site adds its own pull, and only the division and the rounding of each amount are its own.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopshed.functions.geo import STORE, position_as
-from shopshed.functions.numbers import rounded_total
-from shopshed.operators.cleaning import known_links
+from shopshed.functions.geo import HERE, SITE, STORE, Point, distance_m, position_as
+from shopshed.functions.numbers import or_zero, round_half_away, rounded_total
+from shopshed.operators.cleaning import complete, known_links
 from shopshed.operators.discovery import reached_zones
-from shopshed.operators.gravity import Allocation
-from shopshed.operators.joins import fan_out_join
-from shopshed.operators.scenarios import SCENARIO_ZONE, distinct_blocks, repeated_ids, with_area
-from shopshed.sources.scratch import materialize, materialize_all
+from shopshed.operators.gravity import block_problems, first_offenders, gravity_pull
+from shopshed.operators.joins import fan_out_join, numbered, with_group_totals
+from shopshed.operators.scenarios import SCENARIO_ZONE, distinct_blocks, in_zones, repeated_ids
+from shopshed.partitioning import as_lookup, keys_of
+from shopshed.session import concurrently
+from shopshed.sources.scratch import materialize
+
+# A block's rival pulls are packed into arrays of about this length, so no row grows with a crowded zone.
+PULLS_PER_BUNDLE = 256
 
 
-def default_allocation(blocks: DataFrame, stores: DataFrame, store_zones: DataFrame, sites: DataFrame) -> Allocation:
+class Screening:
     """The model with a nameless candidate of factor 1 in each site's zones, against the stores linked to them."""
-    links = known_links(store_zones, stores).select("zone_id", "store", "lon", "lat", "factor")
-    sites, links, repeated = materialize_all(sites, links, repeated_ids(blocks))
-    zones = materialize(reached_zones(blocks, sites))
-    candidates = zones.join(sites.select("scenario_id", "lon", "lat", F.lit(1.0).alias("factor")), "scenario_id")
-    offers = (
-        fan_out_join(zones, links, ["zone_id"])
-        .unionByName(candidates, allowMissingColumns=True)
-        .select(*SCENARIO_ZONE, F.isnull("store").alias("is_candidate"), *position_as(STORE), "factor")
-        .withColumn("weight", F.lit(1.0))
-    )
-    return Allocation(with_area(distinct_blocks(blocks, repeated), False), with_area(offers, False), (blocks, offers))
-
-
-def screened_zones(allocation: Allocation) -> DataFrame:
-    """Per scenario and zone: the number of rivals, the candidate's capture and theirs."""
-    is_candidate = F.col("is_candidate")
-    return (
-        allocation.without_failed(allocation.outcomes)
-        .groupBy(*SCENARIO_ZONE)
-        .agg(
-            F.count_if(~is_candidate).alias("competitors"),
-            rounded_total(F.when(is_candidate, F.col("capture"))).alias("candidate_capture"),
-            rounded_total(F.when(~is_candidate, F.col("capture"))).alias("competitor_capture"),
+
+    def __init__(self, blocks: DataFrame, stores: DataFrame, store_zones: DataFrame, sites: DataFrame) -> None:
+        sites = materialize(sites)
+        places = sites.select("scenario_id", *position_as(SITE))
+        self.visits = numbered(reached_zones(blocks, sites).join(places, "scenario_id"), "visit_no")
+        blocks = in_zones(complete(blocks, "block_id"), self.visits)
+        links = in_zones(known_links(store_zones, stores), self.visits)
+        blocks, links = concurrently(
+            sites.sparkSession,
+            lambda: numbered(distinct_blocks(blocks, materialize(repeated_ids(blocks))).drop("city"), "block_no"),
+            lambda: materialize(links.select("zone_id", "store", *position_as(STORE), "factor")),
+        )
+        self.competitors = as_lookup(links.groupBy("zone_id").agg(F.count("*").alias("competitors")))
+        self.bundles = materialize(_rival_pulls(blocks, links.join(self.competitors, "zone_id")))
+        self.outcomes = materialize(self._outcomes())
+        self.failed = keys_of(self.outcomes.where("fails"), "scenario_id")
+
+    def zones(self) -> DataFrame:
+        """Per sound scenario and zone: the number of rivals, the candidate's capture and theirs."""
+        sound = self.outcomes.join(self.failed, "scenario_id", "left_anti").join(self.competitors, "zone_id", "left")
+        competitors = or_zero("competitors").alias("competitors")
+        return sound.select(*SCENARIO_ZONE, competitors, "candidate_capture", "competitor_capture")
+
+    def failures(self) -> DataFrame:
+        """Why scenarios fail: ``scenario_id``, ``problem`` and the smallest ``block_id`` that has it."""
+        visits = materialize(self.visits.join(self.failed, "scenario_id", "left_semi"))
+        return first_offenders(block_problems(self._contests(visits)))
+
+    def _contests(self, visits: DataFrame) -> DataFrame:
+        """Every bundle with every site of its zone: ``own_pull``, the block's ``total`` and its ``nearest_m`` store."""
+
+        def paired(bundles: DataFrame) -> DataFrame:
+            pairs = _with_distance(fan_out_join(bundles, visits, ["zone_id"]), SITE)
+            own_pull = gravity_pull(F.lit(1.0), F.lit(1.0), "distance_m")
+            return pairs.withColumns({"own_pull": own_pull, "nearest_m": F.least("nearest_m", "distance_m")})
+
+        on_row = F.coalesce(F.col("own_pull") + F.col("rival_pull"), "own_pull", "rival_pull")
+        lone = paired(self.bundles.where("NOT shares_id")).withColumn("total", on_row)
+        shared = paired(self.bundles.where("shares_id"))
+        pooled = with_group_totals(shared, ["scenario_id", "block_id"], total=F.when(F.col("is_first"), on_row))
+        return lone.unionByName(pooled)
+
+    def _outcomes(self) -> DataFrame:
+        def amount(pull: str) -> Column:
+            return round_half_away(F.try_divide(F.col("spend") * F.col(pull), "total"), 2)
+
+        once_per_block = F.col("is_first") & (or_zero("place") == 0)
+        return (
+            self._contests(self.visits)
+            .select("*", F.posexplode_outer("pulls").alias("place", "pull"))
+            .groupBy("visit_no")
+            .agg(
+                rounded_total(F.when(once_per_block, amount("own_pull"))).alias("candidate_capture"),
+                rounded_total(amount("pull")).alias("competitor_capture"),
+                (F.count_if((F.col("nearest_m") == 0) | (F.col("total") == 0)) > 0).alias("fails"),
+            )
+            .join(self.visits.select("visit_no", *SCENARIO_ZONE), "visit_no")
         )
+
+
+def _with_distance(pairs: DataFrame, store: Point) -> DataFrame:
+    measured = pairs.withColumn("distance_m", distance_m(HERE, store))
+    return measured.withColumn("distance_m", round_half_away("distance_m", 2))
+
+
+def _rival_pulls(blocks: DataFrame, links: DataFrame) -> DataFrame:
+    """Each block row with each bundle of its rivals' ``pulls``, their sum ``rival_pull`` and the ``nearest_m`` of them.
+
+    One bundle of each block ``is_first``. A block without rivals has one, of nulls.
+    """
+    bundle = F.pmod(F.xxhash64("store"), F.ceil(F.col("competitors") / PULLS_PER_BUNDLE)).alias("bundle")
+    pairs = _with_distance(fan_out_join(blocks, links.select("zone_id", *STORE, "factor", bundle), ["zone_id"]), STORE)
+    bundles = materialize(
+        pairs.withColumn("pull", gravity_pull("factor", F.lit(1.0), "distance_m"))
+        .groupBy("block_no", "bundle")
+        .agg(F.collect_list("pull").alias("pulls"), F.sum("pull").alias("pull"), F.min("distance_m").alias("metres"))
+    )
+    totals = bundles.groupBy("block_no").agg(
+        F.sum("pull").alias("rival_pull"), F.min("metres").alias("nearest_m"), F.min("bundle").alias("first")
     )
+    packed = bundles.drop("pull", "metres").join(totals, "block_no")
+    is_first = F.col("bundle").eqNullSafe(F.col("first"))
+    return blocks.join(packed, "block_no", "left").withColumn("is_first", is_first).drop("bundle", "first", "block_no")

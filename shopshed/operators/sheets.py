@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopshed.functions import ColumnOrName, column
+from shopshed.functions.numbers import or_zero
 from shopshed.functions.text import decimal_text, is_blank, is_filled, to_number
 from shopshed.operators.cleaning import complete, first_reason
 from shopshed.operators.joins import fan_out_join
@@ -215,10 +216,16 @@ def coverage_lines(zones: DataFrame, competitors: DataFrame, covered: DataFrame)
     ones = (
         covered.join(competitors, SCENARIO_STORE)
         .groupBy(*SCENARIO_ZONE)
-        .agg(F.collect_list(F.col("store_pos") - 1).alias("ones"))
+        .agg(F.sort_array(F.collect_list("store_pos")).alias("ones"))
     )
-    zeros = F.array_repeat(F.lit("0"), F.coalesce(F.col("width").cast("int"), F.lit(0)))
-    flags = F.transform(zeros, lambda zero, index: F.when(F.array_contains("ones", index), "1").otherwise(zero))
+
+    def up_to_one(previous: Column, place: Column) -> Column:
+        return F.array_append(F.array_repeat(F.lit("0"), place - previous - 1), "1")
+
+    # A last one, just beyond the line and cut off again, brings the zeros after the last link.
+    width, places = or_zero("width").cast("int"), F.coalesce("ones", F.array().cast("array<int>"))
+    stretches = F.zip_with(F.array_prepend(places, 0), F.array_append(places, width + 1), up_to_one)
+    flags = F.slice(F.flatten(stretches), 1, width)
     body = (
         zones.join(ones, SCENARIO_ZONE, "left")
         .join(as_lookup(headers.select("scenario_id", "width")), "scenario_id", "left")
@@ -243,11 +250,11 @@ def capture_lines(cells: DataFrame) -> DataFrame:
 
 
 def report_lines(report: DataFrame) -> DataFrame:
-    """The zone report as sheets, zone by zone. Shares are fractions, written with 6 decimals."""
+    """The zone report as sheets, zones by ``zone_pos`` and then by id. Shares are fractions, written with 6 decimals."""
     decimals = {"distance_km": 3, "area_share": 6, "capture_share": 6}
     numbers = {name for name, kind in report.dtypes if kind == "double"}
     cells = (decimal_text(name, decimals.get(name, 2)) if name in numbers else name for name in REPORT_HEADERS)
-    body = with_position(report, ["scenario_id"], ["zone_id", "row_pos"], "row_no")
+    body = with_position(report, ["scenario_id"], ["zone_pos", "zone_id", "row_pos"], "row_no")
     header = F.lit([*REPORT_HEADERS.values()]).alias("cells")
     head = body.select("scenario_id").distinct().select("scenario_id", F.lit(0).alias("row_no"), header)
     return head.unionByName(body.select("scenario_id", "row_no", F.array(*cells).alias("cells")))

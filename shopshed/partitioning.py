@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Spark does not split a scan into pieces smaller than this.
 BYTES_PER_CORE = 4 << 20
@@ -48,7 +49,12 @@ def keys_of(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in ``wanted``. A few keys become a filter, which lets the scan skip files."""
+    """The rows whose key occurs in ``wanted``.
+
+    A few keys become a filter, and more of them at least a range, which lets the scan skip files sorted by the key.
+    """
     keys = keys_of(wanted, key)
     first = [row[key] for row in keys.take(FILTER_KEYS + 1)]
-    return rows.where(rows[key].isin(first)) if len(first) <= FILTER_KEYS else rows.join(keys, key, "left_semi")
+    if len(first) <= FILTER_KEYS:
+        return rows.where(rows[key].isin(first))
+    return rows.where(rows[key].between(*wanted.agg(F.min(key), F.max(key)).first())).join(keys, key, "left_semi")

@@ -6,10 +6,11 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopshed.operators import cleaning
+from shopshed.operators import change_logs, cleaning
 from shopshed.operators.market import Market
 from shopshed.operators.scenarios import Scenarios
-from shopshed.session import concurrently
+from shopshed.partitioning import keys_of
+from shopshed.session import concurrently, fit_for_scale
 from shopshed.sources.inputs import null_unknowns, read_raw
 from shopshed.sources.saved_table import SavedTable
 from shopshed.sources.schemas import SCHEMAS, column_types
@@ -17,18 +18,22 @@ from shopshed.sources.scratch import materialize
 from shopshed.sources.workspace import Workspace
 
 SCENARIO_TABLES = ("sites", "weights", "factors", "block_filter", "formats")
+MARKET_TABLES = ("blocks", "stores", "store_zones")
+# Columns that a scenario table keeps beside those of its input table, where a job provides them.
+EXTRA_COLUMNS = ("zone_pos", "last_request_id")
 
 
 class Data:
-    """Opens each table at ``data_dir`` when it is first needed. ``data[name]`` has unknown numbers as null.
+    """Opens each table at ``data_dir`` when it is first needed. ``data[name]`` has its unknown numbers as null.
 
-    The scenario tables start as the input tables of their name. Once one exists in the workspace, at
-    ``out_dir``, it lives there, and the input table is no longer needed.
+    The market and scenario tables start as the input tables of their name. Once one exists in the workspace, at
+    ``out_dir``, it lives there, and only the loading jobs still read the input table.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
         if not data_dir or not data_dir.strip():
             raise ValueError("the location of the input tables is empty")
+        fit_for_scale(spark)
         self.spark = spark
         self.location = data_dir
         self.workspace = Workspace(spark, out_dir)
@@ -51,36 +56,62 @@ class Data:
         concurrently(self.spark, *(partial(self.__getitem__, name) for name in names if not self.is_saved(name)))
         return self
 
+    @property
+    def block_table(self) -> SavedTable:
+        """The workspace's block states. Zones lie together in the files, and so do ids that begin with their zone's."""
+        return self.workspace.table("blocks", "block_id", order=["zone_id", "block_id"])
+
     @cached_property
-    def stores(self) -> DataFrame:
-        """The accepted stores."""
-        return cleaning.accept_stores(self["stores"])
+    def stored_blocks(self) -> DataFrame:
+        """The blocks in force, with their values as stored, so that a filter on them reaches the files."""
+        if not self.is_saved("blocks"):
+            return self.raw("blocks")
+        return change_logs.live_blocks(change_logs.as_states(self.block_table.read())).select(change_logs.BLOCK_COLUMNS)
 
     @cached_property
-    def sites(self) -> DataFrame:
-        """The accepted sites."""
-        return cleaning.accept_sites(self["sites"])
+    def blocks(self) -> DataFrame:
+        """The blocks in force: as last loaded or revised in the workspace, or else all input rows."""
+        return self.stored_blocks if self.is_saved("blocks") else self["blocks"]
 
     @cached_property
     def clean_blocks(self) -> DataFrame:
-        """The accepted blocks: as ``load_blocks`` last published them in the workspace, or else cleaned now."""
-        return self.workspace.table("blocks").read_or(cleaning.accept_blocks(self["blocks"]))
+        """The blocks in force that are fit for work on the whole market. A revision may have made one unfit."""
+        return cleaning.sound_blocks(self.blocks) if self.is_saved("blocks") else cleaning.accept_blocks(self.blocks)
+
+    @cached_property
+    def stores(self) -> DataFrame:
+        """The accepted stores: as last loaded into the workspace, or else cleaned now."""
+        return self.saved("stores") if self.is_saved("stores") else cleaning.accept_stores(self["stores"])
+
+    @cached_property
+    def links(self) -> DataFrame:
+        """The store-serves-zone links in force: as last loaded into the workspace, or else all input rows."""
+        return self.saved("store_zones")
+
+    @cached_property
+    def sites(self) -> DataFrame:
+        """The accepted sites of the input table."""
+        return cleaning.accept_sites(self["sites"])
 
     def blocks_and_links(self) -> tuple[DataFrame, DataFrame]:
         """The accepted blocks, computed once, and the accepted links, which depend on them."""
-        blocks = materialize(self.open("blocks", "stores", "store_zones").clean_blocks)
-        return blocks, cleaning.accept_links(self["store_zones"], self.stores, blocks)
+        blocks = materialize(self.open(*MARKET_TABLES).clean_blocks)
+        return blocks, cleaning.accept_links(self.links, self.stores, blocks)
 
     def is_saved(self, name: str) -> bool:
-        """Whether this is a scenario table that lives in the workspace."""
-        return name in SCENARIO_TABLES and self.workspace.table(name).exists()
+        """Whether this is a market or scenario table that lives in the workspace."""
+        return name in MARKET_TABLES + SCENARIO_TABLES and self.workspace.table(name).exists()
 
     def saved(self, name: str) -> DataFrame:
-        """A scenario table as last saved."""
+        """A scenario table, the stores or the links as last saved."""
         if not self.is_saved(name):
             return self.sites if name == "sites" else self[name]
         return self.workspace.table(name).read().select(*column_types(SCHEMAS[name]))
 
+    def site_rows(self) -> DataFrame:
+        """The saved sites, or else all rows of the input table, those that disagree included."""
+        return self.saved("sites") if self.is_saved("sites") else self["sites"]
+
     def scenario_table(self, name: str) -> SavedTable:
         """A scenario table in the workspace, started from the input table if need be."""
         table = self.workspace.table(name)
@@ -88,16 +119,26 @@ class Data:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the scenarios in ``rows`` in a scenario table, and return the whole table."""
-        self.scenario_table(name).replace(rows.select(*column_types(SCHEMAS[name])))
+        table = self.workspace.table(name)
+        rows = rows.select(*column_types(SCHEMAS[name]), *(extra for extra in EXTRA_COLUMNS if extra in rows.columns))
+        if not table.exists():
+            others = self.saved(name).join(keys_of(rows, "scenario_id"), "scenario_id", "left_anti")
+            rows = rows.unionByName(others, allowMissingColumns=True)
+        table.replace(rows)
         return self.saved(name)
 
+    def zone_order(self) -> DataFrame:
+        """The saved weights with the ``zone_pos`` of their zone in the analyst's sheet; null if there was no sheet."""
+        weights = self.workspace.table("weights").read() if self.is_saved("weights") else self["weights"]
+        return weights if "zone_pos" in weights.columns else weights.selectExpr("*", "CAST(NULL AS int) AS zone_pos")
+
     def scenarios(self) -> Scenarios:
-        """The scenarios as last saved, on the raw blocks."""
+        """The scenarios as last saved, on the blocks in force."""
         names = ("sites", "weights", "factors", "block_filter")
         self.open("blocks", "stores", *names)
-        return Scenarios(self["blocks"], self.stores, **{name: self.saved(name) for name in names})
+        return Scenarios(self.blocks, self.stores, *map(self.saved, names), unique_blocks=self.is_saved("blocks"))
 
     def market(self) -> Market:
         """Today's market."""
-        self.open("blocks", "stores", "store_zones")
-        return Market(self.clean_blocks, self.stores, self["store_zones"], extent=self["blocks"])
+        self.open(*MARKET_TABLES)
+        return Market(self.clean_blocks, self.stores, self.links, extent=self.blocks)

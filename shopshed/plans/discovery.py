@@ -3,29 +3,56 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopshed.operators import discovery, sheets
+from shopshed.operators.cleaning import complete
 from shopshed.operators.scenarios import scenario_slice
+from shopshed.plans import editing
 from shopshed.plans.data import Data
-from shopshed.session import concurrently
+from shopshed.session import concurrently, small_frame
+from shopshed.sources.schemas import SCHEMAS
 from shopshed.sources.scratch import materialize, materialize_all
 
 
 class Discovery:
-    """The zones and competitors of some sites, and the steps that save and export them."""
+    """The zones and competitors of some sites, and the steps that save and export them.
 
-    def __init__(self, data: Data, sites: DataFrame, single_site: bool = False) -> None:
+    ``formats`` may stand in for the saved ones. Given ``former_formats``, ``changes`` says what the difference does.
+    """
+
+    def __init__(
+        self,
+        data: Data,
+        sites: DataFrame,
+        single_site: bool = False,
+        formats: DataFrame | None = None,
+        former_formats: DataFrame | None = None,
+    ) -> None:
         self.workspace = data.workspace
-        self.store_zones = data.open("blocks", "stores", "store_zones", "formats")["store_zones"]
+        self.store_zones = data.open("blocks", "stores", "store_zones", "formats").links
         self.sites, self.stores = materialize_all(sites, data.stores)
-        blocks = discovery.blocks_around(data.raw("blocks"), self.sites) if single_site else data["blocks"]
+        blocks = discovery.blocks_around(data.stored_blocks, self.sites) if single_site else data.blocks
         self.zones = discovery.trade_zones(blocks, self.sites)
-        self.competitors = discovery.competitor_stores(
-            self.zones, blocks, self.stores, self.store_zones, self.sites, data.saved("formats")
-        )
+        search = self.zones, blocks, self.stores, self.store_zones, self.sites
+        formats = data.saved("formats") if formats is None else formats
+        if former_formats is None:
+            self.competitors = discovery.competitor_stores(*search, formats)
+        else:
+            self.changes = discovery.competitor_changes(*search, formats, former_formats)
+            self.competitors = complete(self.changes, "store_pos").drop("change", "store_format")
+
+    def publish(self) -> None:
+        """Save the lists and export the sheets."""
+        concurrently(self.workspace.spark, self.save_lists, self.export_factor_sheets, self.export_coverage_matrices)
+
+    def save_lists(self) -> None:
+        """Save the zones and the competitors, and report the sites that cannot be searched."""
+        lists = partial(self.save, "trade_zones", self.zones), partial(self.save, "competitors", self.competitors)
+        concurrently(self.workspace.spark, *lists, self.report_unsearchable)
 
     def save(self, name: str, rows: DataFrame) -> None:
         """Replace the rows of these scenarios in a saved table, even by none."""
@@ -79,6 +106,28 @@ def new_site(
     )
 
 
+def _sites_asked_for(data: Data, *given: str | float | None) -> tuple[DataFrame, bool]:
+    """The one site that the arguments give, or without any all saved ones; and whether it is one."""
+    single_site = any(argument is not None for argument in given)
+    return new_site(data.spark, *given) if single_site else data.saved("sites"), single_site
+
+
+def _save_listed_formats(data: Data, scenario_id: str | None, formats: list[str]) -> None:
+    if not scenario_id or isinstance(formats, str) or not formats or not all(formats):
+        raise ValueError("formats must be a list of names, and go with one site")
+    data.save("formats", small_frame(data.spark, [(scenario_id, name) for name in formats], SCHEMAS["formats"]))
+
+
+def _save_sheet_formats(data: Data, sites: DataFrame, sheets_dir: str | None, delimiter: str) -> None:
+    """An absent, rejected or empty sheet leaves the saved formats in force."""
+    lines = scenario_slice(editing.handed_in(data, sheets_dir, delimiter), sites)
+    concurrently(
+        data.spark,
+        lambda: data.save("formats", sheets.list_rows(sheets.import_lists(lines), "formats")),
+        lambda: editing.report_list_sheets(data.workspace, lines),
+    )
+
+
 def discover_sites(
     spark: SparkSession,
     data_dir: str,
@@ -87,26 +136,60 @@ def discover_sites(
     lon: float | None = None,
     lat: float | None = None,
     radius_km: float | None = None,
+    formats: list[str] | None = None,
+    sheets_dir: str | None = None,
+    delimiter: str = ",",
 ) -> DataFrame:
-    """Find and save the zones and competitors of every site, or of the one given, and export its sheets.
+    """Find and save the zones and competitors of every saved site, or of the one given, and export its sheets.
 
+    The one site's ``formats``, or else the format sheets in ``sheets_dir``, are saved first and count in this run.
     Returns the coverage matrices with one row per cell.
     """
     data = Data(spark, data_dir, out_dir)
-    given = (scenario_id, lon, lat, radius_km)
-    single_site = any(argument is not None for argument in given)
-    found = Discovery(data, new_site(spark, *given) if single_site else data.sites, single_site)
-    cells, *_ = concurrently(
-        spark,
-        lambda: discovery.coverage_cells(found.zones, found.factors(), found.store_zones),
-        lambda: data.save("sites", found.sites),
-        lambda: found.save("trade_zones", found.zones),
-        lambda: found.save("competitors", found.competitors),
-        found.report_unsearchable,
-        found.export_factor_sheets,
-        found.export_coverage_matrices,
-    )
-    return cells
+    sites, single_site = _sites_asked_for(data, scenario_id, lon, lat, radius_km)
+    if formats is not None:
+        _save_listed_formats(data, scenario_id, formats)
+    elif sheets_dir is not None:
+        _save_sheet_formats(data, sites, sheets_dir, delimiter)
+    found = Discovery(data, sites, single_site)
+    cells = partial(discovery.coverage_cells, found.zones, found.factors(), found.store_zones)
+    return concurrently(spark, cells, found.publish, partial(_register, data, found.sites, single_site))[0]
+
+
+def apply_format_choices(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    scenario_id: str | None = None,
+    lon: float | None = None,
+    lat: float | None = None,
+    radius_km: float | None = None,
+    formats: list[str] | None = None,
+    sheets_dir: str | None = None,
+    delimiter: str = ",",
+) -> DataFrame:
+    """Save the formats that analysts chose, discover with them, and show which competitors come and go.
+
+    It takes every saved site with its format sheet, or the one given with its ``formats`` or its sheet.
+    """
+    data = Data(spark, data_dir, out_dir)
+    sites, single_site = _sites_asked_for(data, scenario_id, lon, lat, radius_km)
+    former_formats = data.saved("formats")
+    if formats is not None:
+        _save_listed_formats(data, scenario_id, formats)
+    else:
+        _save_sheet_formats(data, sites, sheets_dir, delimiter)
+    found = Discovery(data, sites, single_site, former_formats=former_formats)
+    concurrently(spark, found.publish, partial(_register, data, found.sites, single_site))
+    return found.changes
+
+
+def _register(data: Data, sites: DataFrame, single_site: bool) -> None:
+    """Save a new site. Sites that came from the workspace are there already."""
+    if single_site:
+        data.save("sites", sites)
+    else:
+        data.workspace.table("sites").create(sites)
 
 
 def trade_zones(
@@ -115,7 +198,7 @@ def trade_zones(
     """List and save the zones within reach of each site, nearest first."""
     data = Data(spark, data_dir, out_dir).open("blocks", "sites")
     sites = materialize(scenario_slice(data.saved("sites"), scenario_id))
-    blocks = data["blocks"] if scenario_id is None else discovery.blocks_around(data.raw("blocks"), sites)
+    blocks = data.blocks if scenario_id is None else discovery.blocks_around(data.stored_blocks, sites)
     zones = discovery.trade_zones(blocks, sites)
     data.workspace.table("trade_zones").replace(zones, sites)
     return zones
@@ -145,16 +228,16 @@ def coverage_matrix(
     """Export each scenario's wide zone by store matrix of known links, and return its lines as read back."""
     found = _discover(spark, data_dir, out_dir, scenario_id)
     found.export_coverage_matrices()
-    return scenario_slice(found.workspace.sheets("coverage").read(), found.sites)
+    return found.workspace.sheets("coverage").read(found.sites)
 
 
-def blocks_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocks_within_radius(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the blocks inside each site's own search radius."""
-    data = Data(spark, data_dir)
-    return discovery.blocks_within_radius(data["blocks"], data.sites)
+    data = Data(spark, data_dir, out_dir)
+    return discovery.blocks_within_radius(data.blocks, data.saved("sites"))
 
 
-def stores_near_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stores_near_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pair every block with the stores of its city in walking distance."""
-    data = Data(spark, data_dir)
-    return discovery.stores_near_blocks(data["blocks"], data.stores)
+    data = Data(spark, data_dir, out_dir)
+    return discovery.stores_near_blocks(data.blocks, data.stores)

@@ -1,6 +1,6 @@
 """Taking in the sheets that analysts hand back.
 
-Sheets come from the ``sheet_rows`` table, or from delimited files if ``sheets_dir`` is given.
+Sheets come from the ``sheet_rows`` table, or, if ``sheets_dir`` is given, from files with that ``delimiter``.
 """
 
 from __future__ import annotations
@@ -14,13 +14,28 @@ from shopshed.operators import sheets
 from shopshed.plans.data import Data
 from shopshed.session import concurrently
 from shopshed.sources.scratch import materialize
-from shopshed.sources.sheet_files import read_sheet_files
+from shopshed.sources.sheet_files import read_sheet_files, unused_sheet_files
 from shopshed.sources.workspace import Workspace
 
 
-def handed_in(data: Data, sheets_dir: str | None) -> DataFrame:
-    """The lines of the edited sheets."""
-    return data["sheet_rows"] if sheets_dir is None else materialize(read_sheet_files(data.spark, sheets_dir))
+def handed_in(data: Data, sheets_dir: str | None, delimiter: str) -> DataFrame:
+    """The lines of the edited sheets. The files that are left unread go on record."""
+    lines = sheet_lines(data, sheets_dir, delimiter)
+    report_unused_files(data.workspace, sheets_dir)
+    return lines
+
+
+def sheet_lines(data: Data, sheets_dir: str | None, delimiter: str) -> DataFrame:
+    """The lines of the edited sheets, without any write to the workspace."""
+    if sheets_dir is None:
+        return data["sheet_rows"]
+    return materialize(read_sheet_files(data.spark, sheets_dir, delimiter))
+
+
+def report_unused_files(workspace: Workspace, sheets_dir: str | None) -> None:
+    """Replace the record of unread files with those of this inbox."""
+    if sheets_dir is not None:
+        workspace.problems("sheet_files").overwrite(unused_sheet_files(workspace.spark, sheets_dir))
 
 
 def report_weight_sheets(workspace: Workspace, lines: DataFrame, weights: DataFrame) -> None:
@@ -35,43 +50,43 @@ def report_list_sheets(workspace: Workspace, lines: DataFrame) -> None:
 
 
 def import_weight_sheets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets_dir: str | None = None, delimiter: str = ","
 ) -> DataFrame:
     """Turn wide zone by store matrices into weights, and report what cannot be read."""
     data = Data(spark, data_dir, out_dir)
-    lines = handed_in(data, sheets_dir)
+    lines = handed_in(data, sheets_dir, delimiter)
     weights = materialize(sheets.import_weights(lines))
     report_weight_sheets(data.workspace, lines, weights)
     return weights
 
 
 def import_list_sheets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets_dir: str | None = None, delimiter: str = ","
 ) -> DataFrame:
     """Turn factor, block filter and format sheets into typed rows, and report what cannot be read."""
     data = Data(spark, data_dir, out_dir)
-    lines = handed_in(data, sheets_dir)
+    lines = handed_in(data, sheets_dir, delimiter)
     report_list_sheets(data.workspace, lines)
     return sheets.import_lists(lines)
 
 
 def replace_scenario_weights(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets_dir: str | None = None, delimiter: str = ","
 ) -> DataFrame:
     """Replace the saved weights of every scenario whose sheet gives any, and return the whole table."""
     data = Data(spark, data_dir, out_dir)
-    return data.save("weights", sheets.import_weights(handed_in(data, sheets_dir)))
+    return data.save("weights", sheets.import_weights(handed_in(data, sheets_dir, delimiter)))
 
 
 def replace_scenario_lists(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets_dir: str | None = None, delimiter: str = ","
 ) -> DataFrame:
     """Replace saved factors, block filters and formats by the edited ones, and return the three tables.
 
     An absent, rejected or empty sheet leaves the saved list in force.
     """
     data = Data(spark, data_dir, out_dir)
-    lists = materialize(sheets.import_lists(handed_in(data, sheets_dir)))
+    lists = materialize(sheets.import_lists(handed_in(data, sheets_dir, delimiter)))
 
     def save(name: str) -> DataFrame:
         table = data.save(name, sheets.list_rows(lists, name))

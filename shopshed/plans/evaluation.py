@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +20,10 @@ from shopshed.sources.scratch import materialize, materialize_all
 from shopshed.sources.workspace import Workspace
 
 
-def report_failures(workspace: Workspace, allocation: Allocation, name: str = "failed_scenarios") -> None:
+def report_failures(workspace: Workspace, allocation: Allocation) -> None:
     """Put the offending blocks of the failed scenarios on record, and clear the record of those that ran well."""
-    workspace.problems(name).replace(allocation.failures(), allocation.offers.select("scenario_id").distinct())
+    evaluated = allocation.offers.select("scenario_id").distinct()
+    workspace.problems("failed_scenarios").replace(allocation.failures(), evaluated)
 
 
 def evaluate_sites(
@@ -30,55 +33,58 @@ def evaluate_sites(
     sheets_dir: str | None = None,
     scenario_id: str | None = None,
     sales_area: float | None = None,
+    delimiter: str = ",",
 ) -> DataFrame:
-    """Save the edited sheets, run the model on them, and export capture matrices and the zone report.
+    """Save the edited sheets, run the model on them, and export each scenario's capture matrix and zone report.
 
     All scenarios with a usable weight sheet are evaluated, or the one given with its candidate's sales area.
-    Returns the report.
+    The sheets of other scenarios stay as they are. Returns the report.
     """
     has_area = isinstance(sales_area, int | float) and math.isfinite(sales_area)
     if (scenario_id, sales_area) != (None, None) and not (scenario_id and has_area):
         raise ValueError("evaluating one scenario takes both its scenario_id and a finite sales_area")
     data = Data(spark, data_dir, out_dir).open("blocks", "stores", "sites", "weights", "factors", "block_filter")
-    lines = scenario_slice(editing.handed_in(data, sheets_dir), scenario_id)
-    inputs = _save_sheets(data, lines, sales_area)
-    allocation = Allocation.of(inputs.only(scenario_id))
-    capture, candidates = gravity.demand_capture(allocation), sheets.sheet_candidates(inputs.weights)
+    lines = scenario_slice(editing.sheet_lines(data, sheets_dir, delimiter), scenario_id)
+    weights, lists = materialize_all(sheets.import_weights(lines), sheets.import_lists(lines))
+    if scenario_id and weights.isEmpty():
+        raise ValueError(f"no usable weight sheet was handed in for scenario {scenario_id!r}")
+    candidates = sheets.sheet_candidates(weights)
+    inputs = sheets.edited_scenarios(data.scenarios(), weights, lists)
+    if has_area:
+        inputs = replace(inputs, sites=inputs.sites.withColumn("sales_area", F.lit(float(sales_area))))
 
-    def export_report() -> DataFrame:
-        report = materialize(reports.with_zone_order(reports.zone_report(capture, candidates), inputs.weights))
+    def export_report(capture: DataFrame) -> DataFrame:
+        report = materialize(reports.with_zone_order(reports.zone_report(capture, candidates), weights))
         concurrently(
             spark,
             lambda: data.workspace.table("evaluations").replace(report, candidates),
-            lambda: data.workspace.export("evaluations", report, "scenario_id", "zone_pos", "row_pos"),
+            lambda: data.workspace.sheets("report").replace(sheets.report_lines(report), candidates),
         )
         return report
 
-    def export_matrices() -> None:
+    def export_matrices(capture: DataFrame) -> None:
         data.workspace.sheets("capture").replace(sheets.capture_lines(sheets.capture_cells(lines, capture)), candidates)
 
-    return concurrently(spark, export_report, export_matrices, lambda: report_failures(data.workspace, allocation))[0]
-
-
-def _save_sheets(data: Data, lines: DataFrame, sales_area: float | None) -> Scenarios:
-    """Save the scenarios whose sheet gives weights, report what cannot be read, and return them for the model."""
-    weights, lists = materialize_all(sheets.import_weights(lines), sheets.import_lists(lines))
-    candidates = sheets.sheet_candidates(weights)
-    changes = candidates if sales_area is None else candidates.withColumn("sales_area", F.lit(float(sales_area)))
+    def evaluate() -> DataFrame:
+        allocation = Allocation.of(inputs.only(scenario_id))
+        capture = gravity.demand_capture(allocation)
+        exports = partial(export_report, capture), partial(export_matrices, capture)
+        return concurrently(spark, *exports, lambda: report_failures(data.workspace, allocation))[0]
 
-    def save_list(name: str) -> DataFrame:
-        return data.save(name, scenario_slice(sheets.list_rows(lists, name), candidates))
+    def save_list(name: str) -> None:
+        data.save(name, scenario_slice(sheets.list_rows(lists, name), candidates))
 
-    sites, factors, block_filter, *_ = concurrently(
-        data.spark,
-        lambda: data.save("sites", sheets.update_sites(data.saved("sites"), changes)),
+    return concurrently(
+        spark,
+        evaluate,
+        lambda: data.save("sites", inputs.sites),
+        lambda: data.save("weights", weights),
         lambda: save_list("factors"),
         lambda: save_list("block_filter"),
-        lambda: data.save("weights", weights),
         lambda: editing.report_weight_sheets(data.workspace, lines, weights),
         lambda: editing.report_list_sheets(data.workspace, lines),
-    )
-    return Scenarios(data["blocks"], data.stores, sites, weights, factors, block_filter)
+        lambda: editing.report_unused_files(data.workspace, sheets_dir),
+    )[0]
 
 
 def edited_capture(data: Data, lines: DataFrame) -> DataFrame:
@@ -88,22 +94,22 @@ def edited_capture(data: Data, lines: DataFrame) -> DataFrame:
 
 
 def capture_matrix(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets_dir: str | None = None, delimiter: str = ","
 ) -> DataFrame:
     """Export the edited scenarios' capture on the axes of each analyst's own matrix, and return its cells."""
     data = Data(spark, data_dir, out_dir)
-    lines = editing.handed_in(data, sheets_dir)
+    lines = editing.handed_in(data, sheets_dir, delimiter)
     cells = materialize(sheets.capture_cells(lines, edited_capture(data, lines)))
     data.workspace.sheets("capture").replace(sheets.capture_lines(cells))
     return cells
 
 
 def compare_scenario_edits(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets_dir: str | None = None, delimiter: str = ","
 ) -> DataFrame:
     """Show what unsaved sheet edits change against the saved evaluation."""
     data = Data(spark, data_dir, out_dir)
-    lines = editing.handed_in(data, sheets_dir)
+    lines = editing.handed_in(data, sheets_dir, delimiter)
     inputs = data.scenarios().only(lines.where("sheet = 'weights' AND row_no = 0"))
     saved, edited = concurrently(
         spark, lambda: gravity.demand_capture(Allocation.of(inputs)), lambda: edited_capture(data, lines)
@@ -149,8 +155,13 @@ def zone_report_sheets(
     """Export the zone report as one sheet per scenario, under the analysts' own headers, and return its lines."""
     data = Data(spark, data_dir, out_dir)
     inputs = data.scenarios().only(scenario_id)
-    report = reports.zone_report(gravity.demand_capture(Allocation.of(inputs)), inputs.sites)
-    lines = materialize(sheets.report_lines(report))
+    return export_report_sheets(data, inputs, Allocation.of(inputs))
+
+
+def export_report_sheets(data: Data, inputs: Scenarios, allocation: Allocation) -> DataFrame:
+    """Replace the report sheets of saved scenarios, zones in the order of their weight sheets, and return the lines."""
+    report = reports.zone_report(gravity.demand_capture(allocation), inputs.sites)
+    lines = materialize(sheets.report_lines(reports.with_zone_order(report, data.zone_order())))
     data.workspace.sheets("report").replace(lines, complete(inputs.weights.select("scenario_id")).distinct())
     return lines
 
@@ -158,15 +169,14 @@ def zone_report_sheets(
 def effective_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the blocks that count in each scenario's zones once its block filter is applied."""
     data = Data(spark, data_dir, out_dir).open("blocks", "weights", "block_filter")
-    return scenarios.effective_blocks(data["blocks"], data.saved("weights"), data.saved("block_filter"))
+    return scenarios.effective_blocks(data.blocks, data.saved("weights"), data.saved("block_filter"))
 
 
 def scenario_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List each scenario's candidate and weighted rivals, and report the inputs that contradict themselves."""
     data = Data(spark, data_dir, out_dir).open("stores", "sites", "weights", "factors")
     factors = data.saved("factors")
-    site_rows = data.saved("sites") if data.is_saved("sites") else data["sites"]
-    conflicts = reports.conflicting_inputs(data["stores"], site_rows, factors)
+    conflicts = reports.conflicting_inputs(data["stores"], data.site_rows(), factors)
     data.workspace.problems("conflicting_inputs").overwrite(conflicts)
     return scenarios.scenario_stores(data.stores, data.saved("sites"), data.saved("weights"), factors)
 

@@ -58,7 +58,7 @@ def trade_area_outlines(spark: SparkSession, data_dir: str, out_dir: str | None
     data = Data(spark, data_dir, out_dir).open("blocks", "sites", "block_filter")
     zones, parsed = concurrently(
         spark,
-        lambda: discovery.reached_zones(data["blocks"], data.saved("sites")),
+        lambda: discovery.reached_zones(data.blocks, data.saved("sites")),
         lambda: maps.parse_outlines(read_outlines(spark, data_dir)),
     )
-    return outlines.trade_area_outlines(zones, parsed, data["blocks"], data.saved("block_filter"))
+    return outlines.trade_area_outlines(zones, parsed, data.blocks, data.saved("block_filter"))

@@ -52,7 +52,7 @@ def learn_store_links(spark: SparkSession, data_dir: str, out_dir: str | None =
 def forecast_site_takings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict the candidates' takings from existing stores' receipts, as a second opinion on the gravity model."""
     data = Data(spark, data_dir, out_dir).open("blocks", "stores", "sites", "receipts")
-    fit = stores.forecast_takings(data.stores, data.sites, data.clean_blocks, data["receipts"])
+    fit = stores.forecast_takings(data.stores, data.saved("sites"), data.clean_blocks, data["receipts"])
     _publish(data.workspace, "takings", fit, error_report(fit.scored, "takings", "predicted_takings"))
     return fit.scored.select("place_kind", "place", "takings", "fold", "predicted_takings")
 

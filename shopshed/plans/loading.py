@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopshed.operators import cleaning, discovery
+from shopshed.operators import cleaning, discovery, names
 from shopshed.plans.data import Data
+from shopshed.plans.updates import SavedBlocks
 from shopshed.sources.workspace import Workspace
 
 
 def load_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish one clean row per block, for work on the whole market."""
     data = Data(spark, data_dir, out_dir)
-    accepted = data.workspace.table("blocks").overwrite(cleaning.accept_blocks(data["blocks"])).read()
+    accepted = SavedBlocks(data).load().read().drop("revision_id")
     data.workspace.problems("blocks").overwrite(cleaning.rejected_blocks(data.raw("blocks"), accepted))
     return accepted
 
@@ -20,7 +21,7 @@ def load_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def load_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the stores whose name means one store."""
     data = Data(spark, data_dir, out_dir)
-    accepted = data.workspace.table("stores").overwrite(data.stores).read()
+    accepted = data.workspace.table("stores").overwrite(cleaning.accept_stores(data["stores"])).read()
     data.workspace.problems("stores").overwrite(cleaning.rejected_stores(data.raw("stores"), accepted))
     return accepted
 
@@ -47,3 +48,10 @@ def refresh_format_list(spark: SparkSession, data_dir: str, out_dir: str | None
     """Publish the list of store formats that analysts choose competitors from."""
     formats = discovery.store_formats(Data(spark, data_dir)["stores"])
     return Workspace(spark, out_dir).export("format_list", formats, "store_format")
+
+
+def match_store_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Suggest the intended store for each typed name that matches none, so that the rows using it can be repaired."""
+    data = Data(spark, data_dir, out_dir).open("stores", "store_zones", "sites", "weights", "factors", "receipts")
+    market_uses, scenario_uses = [data["store_zones"], data["receipts"]], [data.saved("weights"), data.saved("factors")]
+    return names.suggest_stores(names.unknown_names(data["stores"], data.site_rows(), market_uses, scenario_uses), data.stores)

@@ -1,0 +1,143 @@
+"""Searching around any point from SQL, without registering a site.
+
+``zones_around`` and ``competitors_around`` are SQL table functions for one point. Their search box reaches the block
+files. A whole table of points goes through ``sql_point_search``, which pairs them with the blocks on a grid instead.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopshed.functions.geo import EARTH_RADIUS_M, METRES_PER_DEGREE
+from shopshed.operators import change_logs, sheets
+from shopshed.operators.discovery import ALL_FORMATS, WALKING_M
+from shopshed.operators.joins import fan_out_join
+from shopshed.plans import editing
+from shopshed.plans.data import Data
+from shopshed.plans.discovery import Discovery
+from shopshed.sources.inputs import null_unknowns
+from shopshed.sources.scratch import materialize
+
+# What the functions read of each table, as the temporary view ``saved_<table>``.
+VIEWS: dict[str, Callable[[Data], DataFrame]] = {
+    "blocks": lambda data: data.stored_blocks,
+    "stores": lambda data: data.stores,
+    "store_zones": lambda data: data.links,
+    "formats": lambda data: data.saved("formats"),
+}
+
+
+def _metres(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> str:
+    """Great-circle metres as SQL text; null for an unknown coordinate.
+
+    It is not a SQL function, because Spark fails to expand those inside a table function that another one calls.
+    """
+    is_known = f"abs({lon_a}) <= 180 AND abs({lon_b}) <= 180 AND abs({lat_a}) <= 90 AND abs({lat_b}) <= 90"
+    across, along = (f"pow(sin(({b} - {a}) * (pi() / 360)), 2)" for a, b in ((lon_a, lon_b), (lat_a, lat_b)))
+    haversine = f"{along} + cos(radians({lat_a})) * cos(radians({lat_b})) * {across}"
+    return f"IF({is_known}, nanvl(asin(sqrt({haversine})), pi() / 2) * {2 * EARTH_RADIUS_M}D, NULL)"
+
+
+METRES_TO_POINT = _metres("lon", "lat", "at_lon", "at_lat")
+# A little more than a kilometre and than walking distance, in degrees of latitude.
+KM_DEGREES, WALK_DEGREES = (f"{metres * 1.001 / METRES_PER_DEGREE}D" for metres in (1000, WALKING_M))
+
+ZONES_AROUND = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION zones_around(at_lon DOUBLE, at_lat DOUBLE, radius_km DOUBLE)
+RETURNS TABLE RETURN
+SELECT zone_id, distance_m, row_number() OVER (ORDER BY distance_m, zone_id) AS zone_pos
+FROM (
+    SELECT zone_id, floor({METRES_TO_POINT} * 100) / 100D AS distance_m
+    FROM (
+        SELECT zone_id, avg(IF(abs(lon) <= 180, lon, NULL)) AS lon, avg(IF(abs(lat) <= 90, lat, NULL)) AS lat
+        FROM saved_blocks
+        JOIN (
+            SELECT DISTINCT zone_id FROM saved_blocks
+            WHERE lat >= at_lat - radius_km * {KM_DEGREES} AND lat <= at_lat + radius_km * {KM_DEGREES}
+              AND {METRES_TO_POINT} < radius_km * 1000
+        ) USING (zone_id)
+        GROUP BY zone_id
+    )
+)
+"""
+
+COMPETITORS_AROUND = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION competitors_around(at_lon DOUBLE, at_lat DOUBLE, radius_km DOUBLE, scenario STRING)
+RETURNS TABLE RETURN
+SELECT store, distance_m, row_number() OVER (ORDER BY distance_m, store) AS store_pos
+FROM (
+    SELECT store, {METRES_TO_POINT} AS distance_m
+    FROM (
+        SELECT store FROM zones_around(at_lon, at_lat, radius_km) JOIN saved_store_zones USING (zone_id)
+        UNION
+        SELECT s.store
+        FROM zones_around(at_lon, at_lat, radius_km)
+        JOIN saved_blocks b USING (zone_id)
+        JOIN (
+            SELECT * FROM saved_stores
+            LATERAL VIEW explode(array(-1, 0, 1)) AS step
+            LATERAL VIEW explode(array(store_format, '{ALL_FORMATS}')) AS choice
+        ) s ON s.city = b.city AND floor(s.lat / {WALK_DEGREES}) + step = floor(b.lat / {WALK_DEGREES})
+        JOIN saved_formats f ON f.store_format = s.choice
+        WHERE f.scenario_id = scenario AND {_metres("b.lon", "b.lat", "s.lon", "s.lat")} < {WALKING_M}D
+    )
+    JOIN saved_stores USING (store)
+)
+"""
+
+
+def register_searches(data: Data) -> None:
+    """Create the table functions. They see what was saved so far, and all that this session saves later."""
+
+    def refresh(table: str) -> None:
+        VIEWS[table](Data(data.spark, data.location, data.workspace.path)).createOrReplaceTempView(f"saved_{table}")
+
+    for table in VIEWS:
+        refresh(table)
+        data.workspace.table(table).versions.after_commit(partial(refresh, table))
+    data.spark.sql(ZONES_AROUND)
+    data.spark.sql(COMPETITORS_AROUND)
+
+
+def sql_point_search(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    searches: str | None = None,
+    sheets_dir: str | None = None,
+    delimiter: str = ",",
+) -> DataFrame:
+    """Save the edited formats, then find the zones and competitors around many points, and change no site.
+
+    ``searches`` is a SQL query giving ``request_id``, ``scenario_id``, ``lon``, ``lat`` and ``radius_km``, one row per
+    id. By default they are the valid discover requests. The scenario only selects the saved formats.
+    """
+    data = Data(spark, data_dir, out_dir).open("blocks", "stores", "store_zones", "formats")
+    if searches is None:
+        asked = change_logs.valid_requests(data["site_requests"]).where(F.col("request_kind") == change_logs.DISCOVER)
+    else:
+        asked = spark.sql(searches)
+    circle = [F.col(name).cast("double") for name in ("lon", "lat", "radius_km")]
+    # Each search goes through discovery as a scenario of its own.
+    ids = F.col("request_id").cast("long").alias("scenario_id"), F.col("scenario_id").alias("asked_by")
+    asked = materialize(null_unknowns(asked.select(*ids, *circle)).distinct())
+    edited = sheets.list_rows(sheets.import_lists(editing.handed_in(data, sheets_dir, delimiter)), "formats")
+    formats = data.save("formats", edited).withColumnRenamed("scenario_id", "asked_by").distinct()
+    found = Discovery(data, asked, formats=fan_out_join(asked, formats, ["asked_by"]))
+
+    def entries(rows: DataFrame, list_name: str, entry: str, position: str) -> DataFrame:
+        return rows.join(asked, "scenario_id").select(
+            F.col("scenario_id").alias("request_id"),
+            F.col("asked_by").alias("scenario_id"),
+            F.lit(list_name).alias("list_name"),
+            F.col(entry).alias("entry"),
+            "distance_m",
+            F.col(position).alias("list_pos"),
+        )
+
+    zones = entries(found.zones, "zones", "zone_id", "zone_pos")
+    return zones.unionByName(entries(found.competitors, "competitors", "store", "store_pos"))

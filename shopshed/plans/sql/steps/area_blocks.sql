@@ -1,3 +1 @@
-SELECT *, false AS is_partial, '' AS narrowed_by FROM $block_rows
-UNION
-SELECT b.*, true, scenario_id FROM $block_rows b JOIN block_filter USING (block_id) WHERE scenario_id IS NOT NULL
+SELECT * FROM $whole_zone_blocks UNION BY NAME SELECT *, true AS is_partial FROM $listed_blocks

@@ -55,8 +55,9 @@ def zone_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the blocks that the model runs on: those of whole zones, and those that a scenario has listed."""
-    return scenarios.area_blocks(Data(spark, data_dir)["blocks"].distinct(), listed_blocks(spark, data_dir))
+    """Show each scenario's blocks: those of the zones that it takes whole, and those that its filter lists."""
+    listed = listed_blocks(spark, data_dir).withColumn("is_partial", F.lit(True))
+    return whole_zone_blocks(spark, data_dir).unionByName(listed)
 
 
 def whole_zone_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

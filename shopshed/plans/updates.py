@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopshed.operators import change_logs, gravity
+from shopshed.operators import change_logs, cleaning, gravity
 from shopshed.operators.cleaning import complete
 from shopshed.operators.gravity import Allocation
 from shopshed.operators.scenarios import SCENARIO_ZONE_STORE, Scenarios, in_zones, scenario_slice
@@ -21,8 +21,9 @@ from shopshed.sources.scratch import materialize
 
 REQUESTED_SITES_SCHEMA = f"{SCHEMAS['sites']}, last_request_id bigint"
 
-# Brings a table that depends on the blocks up to date, given all current blocks and the zones that changed.
-Refresh = Callable[[DataFrame, DataFrame], None]
+# Brings a table that depends on the blocks up to date, given all current blocks and the zones that changed. Without
+# zones it is to be built afresh.
+Refresh = Callable[[DataFrame, DataFrame | None], None]
 
 
 class SavedSites:
@@ -53,34 +54,57 @@ class SavedSites:
 
 
 class SavedBlocks:
-    """A workspace table of block states, which starts from the accepted blocks."""
+    """The workspace's one table of block states, and a record of which zones each write has changed.
 
-    def __init__(self, data: Data, name: str = "block_states") -> None:
-        self.states = data.workspace.table(name, "block_id").create(change_logs.unrevised(data.clean_blocks))
-        self.quarantine = data.workspace.problems(name, "revision_id")
+    A table that depends on the blocks keeps a bookmark in that record. So it catches up with all that was merged
+    since it last looked, whichever job merged it and wherever one stopped.
+    """
 
-    def merge(self, revisions: DataFrame, refresh: Refresh | None = None) -> None:
-        """Apply the revisions.
-
-        A dependent table is refreshed before the states are saved. After a stop in between, the next attempt
-        thus still sees which zones the revised blocks have left.
-        """
+    def __init__(self, data: Data) -> None:
+        self.data, self.workspace, self.states = data, data.workspace, data.block_table
+        self.changes = data.workspace.table("zone_changes", "zone_id")
+        self.quarantine = data.workspace.problems("block_revisions", "revision_id")
+
+    def load(self) -> SavedBlocks:
+        """Replace the table with the accepted input blocks. Dependent tables will be built afresh."""
+        self.workspace.move_bookmark("block_load", self.states.versions.next_number())
+        self.states.overwrite(change_logs.as_states(cleaning.accept_blocks(self.data["blocks"])))
+        return self
+
+    def start(self) -> SavedBlocks:
+        """Load the table, unless it exists."""
+        return self if self.states.exists() else self.load()
+
+    def merge(self, revisions: DataFrame) -> SavedBlocks:
+        """Apply the revisions."""
         concurrently(
             revisions.sparkSession,
-            lambda: self._apply(revisions, refresh),
+            lambda: self._apply(revisions),
             lambda: self.quarantine.replace(change_logs.unusable_revisions(revisions)),
         )
+        return self
 
     def read(self) -> DataFrame:
         """The current blocks, each with the ``revision_id`` it comes from."""
-        return change_logs.live_blocks(self.states.read()).select(*change_logs.BLOCK_COLUMNS, "revision_id")
-
-    def _apply(self, revisions: DataFrame, refresh: Refresh | None) -> None:
-        states = self.states.read()
+        states = change_logs.as_states(self.states.read())
+        return change_logs.live_blocks(states).select(*change_logs.BLOCK_COLUMNS, "revision_id")
+
+    def catch_up(self, name: str, refresh: Refresh) -> SavedBlocks:
+        """Bring the dependent table of this name up to date."""
+        first_unseen, upcoming = self.workspace.bookmark(name), self.states.versions.next_number()
+        if first_unseen <= self.workspace.bookmark("block_load"):
+            refresh(self.read(), None)
+        elif first_unseen < upcoming:
+            refresh(self.read(), materialize(self.changes.read().where(F.col("write_no") >= first_unseen)))
+        self.workspace.move_bookmark(name, upcoming)
+        return self
+
+    def _apply(self, revisions: DataFrame) -> None:
+        """The zones go on record first: once the states are saved, nothing tells which zones the blocks have left."""
+        states = change_logs.as_states(self.states.read())
         revised = materialize(change_logs.revised_states(states, revisions))
-        if refresh:
-            current = change_logs.live_blocks(change_logs.apply_states(states, revised))
-            refresh(current, change_logs.touched_zones(revised))
+        write_no = F.lit(self.states.versions.next_number()).cast("long")
+        self.changes.replace(change_logs.touched_zones(revised).withColumn("write_no", write_no))
         self.states.replace(revised.select(*states.columns))
 
 
@@ -100,27 +124,25 @@ def apply_site_requests(spark: SparkSession, data_dir: str, out_dir: str | None
 def merge_block_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update, insert and retire saved blocks by their latest revision."""
     data = Data(spark, data_dir, out_dir).open("blocks", "block_revisions")
-    blocks = SavedBlocks(data)
-    blocks.merge(data["block_revisions"])
-    return blocks.read()
+    return SavedBlocks(data).start().merge(data["block_revisions"]).read()
 
 
 def refresh_capture(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the saved capture up to date with block revisions, running only the scenarios they touch."""
     data = Data(spark, data_dir, out_dir)
     inputs, revisions = data.scenarios(), data["block_revisions"]
-    blocks = SavedBlocks(data, "capture_block_states")
     table = data.workspace.table("capture")
 
     def capture(scenarios: Scenarios, refreshed: bool) -> DataFrame:
         rows = gravity.demand_capture(Allocation.of(scenarios))
         return rows.select(*SCENARIO_ZONE_STORE, "capture", "distance_km", F.lit(refreshed).alias("refreshed"))
 
-    def refresh(current: DataFrame, zones: DataFrame) -> None:
-        affected = affected_scenarios(inputs, zones)
-        table.replace(capture(inputs.on_clean_blocks(current).only(affected), refreshed=True), affected)
+    def refresh(current: DataFrame, zones: DataFrame | None) -> None:
+        if zones is None:
+            table.overwrite(capture(inputs.on_clean_blocks(current), refreshed=False))
+        else:
+            affected = affected_scenarios(inputs, zones)
+            table.replace(capture(inputs.on_clean_blocks(current).only(affected), refreshed=True), affected)
 
-    if not table.exists():
-        table.overwrite(capture(inputs.on_clean_blocks(blocks.read()), refreshed=False))
-    blocks.merge(revisions, refresh)
+    SavedBlocks(data).start().catch_up("capture", refresh).merge(revisions).catch_up("capture", refresh)
     return table.read()

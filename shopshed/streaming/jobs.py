@@ -17,7 +17,8 @@ from shopshed.operators import change_logs, receipts, what_if
 from shopshed.operators.cleaning import complete
 from shopshed.operators.gravity import Allocation
 from shopshed.operators.market_reports import zone_demand
-from shopshed.operators.scenarios import SCENARIO_STORE, in_zones, scenario_slice, weighted_offers
+from shopshed.operators.scenarios import SCENARIO_STORE, scenario_slice, weighted_offers
+from shopshed.partitioning import having_keys
 from shopshed.plans.data import Data
 from shopshed.plans.discovery import Discovery
 from shopshed.plans.updates import SavedBlocks, SavedSites, affected_scenarios
@@ -33,6 +34,13 @@ def _feed(data: Data, name: str, folder: str, log_dir: str | None) -> DataFrame:
     return replay_log(data.raw(name), name, Versions(data.spark, f"{folder}/replay"))
 
 
+def _follow_revisions(data: Data, name: str, refresh: Refresh, log_dir: str | None, every: str | None) -> None:
+    """Merge each batch into the workspace's blocks, and have the table of this name catch up with them."""
+    folder, blocks = data.workspace.stream_folder(name), SavedBlocks(data).start().catch_up(name, refresh)
+    revisions = _feed(data, "block_revisions", folder, log_dir)
+    follow(revisions, lambda batch, _: blocks.merge(batch).catch_up(name, refresh), folder, every)
+
+
 def stream_site_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -77,15 +85,15 @@ def stream_zone_demand(
 ) -> DataFrame:
     """Keep every zone's spending and centroid current as block revisions arrive."""
     data = Data(spark, data_dir, out_dir)
-    folder = data.workspace.stream_folder("zone_demand")
-    blocks = SavedBlocks(data, "zone_demand_block_states")
-    table = data.workspace.table("zone_demand", "zone_id").create(zone_demand(blocks.read()))
+    table = data.workspace.table("zone_demand", "zone_id")
 
-    def refresh(current: DataFrame, zones: DataFrame) -> None:
-        table.replace(zone_demand(in_zones(current, zones)), zones)
+    def refresh(current: DataFrame, zones: DataFrame | None) -> None:
+        if zones is None:
+            table.overwrite(zone_demand(current))
+        else:
+            table.replace(zone_demand(having_keys(current, zones, "zone_id")), zones)
 
-    revisions = _feed(data, "block_revisions", folder, log_dir)
-    follow(revisions, lambda batch, _: blocks.merge(batch, refresh), folder, every)
+    _follow_revisions(data, "zone_demand", refresh, log_dir, every)
     return table.read()
 
 
@@ -94,27 +102,22 @@ def stream_candidate_capture(
 ) -> DataFrame:
     """Keep every candidate's capture current as block revisions arrive, running only the scenarios they touch."""
     data = Data(spark, data_dir, out_dir)
-    folder = data.workspace.stream_folder("candidate_capture")
     inputs = data.scenarios()
-    blocks, offers = concurrently(
-        spark,
-        lambda: SavedBlocks(data, "candidate_capture_block_states"),
-        lambda: materialize(weighted_offers(inputs)),
-    )
+    offers = materialize(weighted_offers(inputs))
     table = data.workspace.table("candidate_capture")
 
     def capture(current: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
         allocation = Allocation.of(inputs.on_clean_blocks(current).only(chosen), offers=scenario_slice(offers, chosen))
         return what_if.site_totals(allocation).select(*SCENARIO_STORE, "zone_count", "capture", "capture_share")
 
-    def refresh(current: DataFrame, zones: DataFrame) -> None:
-        affected = affected_scenarios(inputs, zones)
-        table.replace(capture(current, affected), affected)
+    def refresh(current: DataFrame, zones: DataFrame | None) -> None:
+        if zones is None:
+            table.overwrite(capture(current))
+        else:
+            affected = affected_scenarios(inputs, zones)
+            table.replace(capture(current, affected), affected)
 
-    if not table.exists():
-        table.overwrite(capture(blocks.read()))
-    revisions = _feed(data, "block_revisions", folder, log_dir)
-    follow(revisions, lambda batch, _: blocks.merge(batch, refresh), folder, every)
+    _follow_revisions(data, "candidate_capture", refresh, log_dir, every)
     return table.read()
 
 

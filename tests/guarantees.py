@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Sequence
+from functools import cache
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
 from pytest import approx
 
 from shopshed.functions.geo import METRES_PER_DEGREE
-from tests.support import defined, metres, run_sql
+from tests.support import defined, metres, run_sql, tuples
 
 
 def table(data_dir: str, name: str) -> pd.DataFrame:
@@ -137,36 +140,67 @@ def learn_distance_decay(result: pd.DataFrame, data_dir: str) -> None:
         assert row.log_likelihood >= best - 1e-4 * abs(best) - 1e-6
 
 
-def optimise_store_network(result: pd.DataFrame, data_dir: str) -> None:
-    """Work the chain's capture out afresh with each option turned the other way."""
+def chain_capture(doors: pd.DataFrame, data_dir: str) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from which of a chain's doors are open to what each of them captures."""
     today, blocks = table(data_dir, "market_pairs"), table(data_dir, "pulled_blocks")
     planned = table(data_dir, "scenario_stores").query("is_candidate and factor > 0").dropna(subset=["lon", "lat"])
     planned = planned.merge(table(data_dir, "min_weights").query("weight > 0")).merge(blocks, on="zone_id")
     apart = metres(planned.lon_x.values, planned.lat_x.values, planned.lon_y.values, planned.lat_y.values)
     planned["pull"] = planned.factor * planned.weight / np.maximum(apart, 1)
-    place = pd.Index(blocks.block_id)
-    today["place"], planned["place"] = place.get_indexer(today.block_id), place.get_indexer(planned.block_id)
-    own = today.store.isin(result[result.action == "close"].store)
-    chain, rival_pull = today[own], np.bincount(today.place[~own], today.pull[~own], len(place))
-
-    def capture(chosen: pd.Series) -> float:
-        plan = result[chosen]
-        doors = [chain[~chain.store.isin(plan.store)], planned[planned.scenario_id.isin(plan.scenario_id)]]
-        pull = sum(np.bincount(part.place, part.pull, len(place)) for part in doors)
-        return blocks.spend.values @ (pull / np.maximum(pull + rival_pull, 1e-300))
-
-    changed = result[result.chosen & (result.action != "open")].store
-    assert changed.is_unique
-    reached = capture(result.chosen)
-    assert reached - result[result.chosen].cost_effect.sum() >= capture(result.chosen & False)
-    for row in result.itertuples():
-        if row.store in changed.values and not row.chosen:
-            assert pd.isna(row.net_effect)
-            continue
-        sign = 1 if row.chosen else -1
-        effect = sign * (reached - capture(result.chosen ^ (result.index == row.Index)))
-        assert row.capture_effect == approx(effect, abs=0.02)
-        assert row.net_effect == approx(effect - row.cost_effect, abs=0.02) and sign * row.net_effect >= -0.011
+
+    def by_block(pairs: pd.DataFrame) -> np.ndarray:
+        return np.bincount(pd.Index(blocks.block_id).get_indexer(pairs.block_id), pairs.pull, len(blocks))
+
+    def pairs_of(store: str, scenario: str | None) -> pd.DataFrame:
+        return today[today.store == store] if scenario is None else planned[planned.scenario_id == scenario]
+
+    pulls = np.array([by_block(pairs_of(*door)) for door in zip(doors.store, doors.scenario_id)])
+    rival_pull = by_block(today[~today.store.isin(doors.store[doors.scenario_id.isna()])])
+    return lambda is_open: is_open * (pulls @ (blocks.spend.values / np.maximum(is_open @ pulls + rival_pull, 1e-100)))
+
+
+def optimise_store_network(result: pd.DataFrame, data_dir: str) -> None:
+    """The figures are true, the budget holds, and the plan beats today's and any that adds one affordable opening."""
+    capture, is_open, today = chain_capture(result, data_dir), result.is_open.values, result.scenario_id.isna().values
+    assert result.capture.values == approx(capture(is_open), abs=0.02)
+    assert result.capture_today.values == approx(capture(today), abs=0.02)
+    assert result.chain.nunique() == 1 and set(result.budget) == {result.running_cost[today].sum()}
+    slack, reached = result.budget[0] - result.running_cost[is_open].sum(), capture(is_open).sum()
+    assert slack >= 0 and reached >= capture(today).sum()
+    is_existing = result.store.isin(result.store[today])
+    assert result.store[is_open & is_existing].is_unique
+    assert (result.action.isin(["keep", "move", "open"]) == is_open).all()
+    for door in result.index[~is_open & ~is_existing & (result.running_cost <= slack)]:
+        assert capture(is_open | (result.index == door)).sum() <= reached * 1.001
+
+
+@cache
+def _is_within(a: str, b: str, edits: int) -> bool:
+    shared = len(commonprefix([a, b]))
+    a, b = a[shared:], b[shared:]
+    if not a or not b or not edits or abs(len(a) - len(b)) > edits:
+        return max(len(a), len(b)) <= edits
+    return any(_is_within(*rest, edits - 1) for rest in ((a[1:], b), (a, b[1:]), (a[1:], b[1:])))
+
+
+def nearest_name(typed: str, stores: Sequence[str]) -> tuple[str | None, int | None, int]:
+    """The suggestion, its edits and the number of matches, by trying every store."""
+    for edits in range(3):
+        if near := [name for name in stores if _is_within(typed.strip(" ").lower(), name.strip(" ").lower(), edits)]:
+            return min(near), edits, len(near)
+    return None, None, 0
+
+
+def match_store_names(result: pd.DataFrame, data_dir: str) -> None:
+    uses = """
+        SELECT store, count(*) FROM (
+            SELECT store FROM store_zones UNION ALL SELECT store FROM receipts UNION ALL
+            SELECT store FROM (FROM weights UNION ALL BY NAME FROM factors) ANTI JOIN sites USING (scenario_id, store)
+        ) ANTI JOIN stores USING (store) WHERE store IS NOT NULL GROUP BY store
+    """
+    stores = table(data_dir, "load_stores").store.tolist()
+    expected = [(name, count, *nearest_name(name, stores)) for name, count in tuples(run_sql(data_dir, uses))]
+    assert sorted(result.astype(object).where(result.notna(), None).itertuples(index=False)) == sorted(expected)
 
 
 def _holds(wkt: str, points: pd.DataFrame) -> np.ndarray:
@@ -189,6 +223,8 @@ def trade_area_outlines(result: pd.DataFrame, data_dir: str) -> None:
     for zone, wkt in drawn.to_pandas().itertuples(index=False):
         members = blocks[blocks.zone_id == zone]
         in_own_outline[members.index[_holds(wkt, members)]] = True
+    assert result.sort_values("ring_no").groupby("scenario_id").area_km2.is_monotonic_decreasing.all()
+    result = result.groupby(["scenario_id", "zone_count", "partial_zones"], as_index=False).outline.sum()
     assert sorted(result.scenario_id) == sorted(zones.index)
     found, strays = [], []
     for row in result.itertuples():

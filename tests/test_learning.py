@@ -10,6 +10,7 @@ from shopshed.learning import stores, zones
 from shopshed.learning.validation import ranking_report
 from shopshed.plans import learning
 from shopshed.plans.data import Data
+from shopshed.sources.scratch import materialize, materialize_all
 from shopshed.sources.workspace import Workspace
 from tests.guarantees import area_under_roc
 from tests.support import frame, sample_dir, tuples
@@ -42,6 +43,41 @@ def test_a_block_is_predicted_without_its_own_fold(data):
     assert_only_other_folds_change(before, after, "block_id", "predicted_spend")
 
 
+def test_a_link_is_predicted_without_its_own_fold(data):
+    blocks, links = data.blocks_and_links()
+    candidates = materialize(stores.link_candidates(data.stores, blocks))
+    before = stores.learn_store_links(candidates, links).scored
+    invented = before.where("fold = 0 AND NOT linked").select("store", "zone_id", F.lit(1).alias("copies"))
+    after = stores.learn_store_links(candidates, links.unionByName(invented)).scored
+    assert_only_other_folds_change(before, after, "store", "zone_id", "probability")
+
+
+def test_takings_are_predicted_without_their_own_fold(data):
+    inputs = materialize_all(data.stores, data.sites, data.clean_blocks)
+    before = stores.forecast_takings(*inputs, data["receipts"]).scored
+    folds = before.where("place_kind = 'store'").withColumnRenamed("place", "store")
+    after = stores.forecast_takings(*inputs, tripled_in_first_fold(data["receipts"], folds, "store", "amount")).scored
+    assert_only_other_folds_change(before, after, "place", "predicted_takings")
+
+
+def test_the_saved_link_model_prefers_near_zones(spark, tmp_path):
+    learning.learn_store_links(spark, sample_dir("sf0.001"), str(tmp_path))
+    model = PipelineModel.load(Workspace(spark, str(tmp_path)).model("store_links").live()[-1])
+    layout = "distance_m double, sales_area double, factor double, block_count bigint, zone_spread_m double"
+    pairs = frame(spark, layout, [(metres, 900.0, 1.0, 30, 150.0) for metres in (100.0, 1900.0)])
+    (_, near), (_, far) = tuples(model.transform(pairs).select("distance_m", "probability"))
+    assert far < 0.1 < 0.5 < near
+
+
+def test_the_saved_takings_model_repeats_the_forecast_for_the_sites(spark, data, tmp_path):
+    forecast = learning.forecast_site_takings(spark, data.location, str(tmp_path)).where("place_kind = 'site'")
+    model = PipelineModel.load(Workspace(spark, str(tmp_path)).model("takings").live()[-1])
+    sites = data.sites.selectExpr("'site' AS place_kind", "scenario_id AS place", "lon", "lat", "sales_area")
+    described = stores.place_surroundings(sites.dropna(subset=["lon", "lat"]), data.clean_blocks, data.stores)
+    columns = "place", "predicted_takings"
+    assert tuples(model.transform(described).select(*columns)) == tuples(forecast, *columns) != []
+
+
 def test_without_other_labels_the_prediction_is_neutral(spark):
     fit = stores.learn_store_factor(frame(spark, "stores", [("labelled", "", "", 0.0, 0.0, 9.0, 2.0), ("blank",)]))
     assert tuples(fit.scored, "store", "predicted_factor") == [("blank", pytest.approx(2.0)), ("labelled", 1.0)]

@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime, timezone
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shopshed.learning import calibration
 from shopshed.operators import discovery
+from shopshed.operators.joins import numbered
 from shopshed.operators.proximity import inside_bounds
-from shopshed.plans import evaluation
 from shopshed.plans import discovery as discovery_jobs
+from shopshed.plans import evaluation, loading
 from shopshed.plans.data import Data
-from tests.support import defined, differences, frame, physical_plan, session_settings
+from shopshed.sources.schemas import SCHEMAS
+from shopshed.sources.scratch import materialize
+from shopshed.streaming import jobs as streams
+from tests.support import arrow_table, defined, differences, frame, physical_plan, session_settings, tuples, write_tables
 
 
 @pytest.fixture
@@ -38,3 +46,34 @@ def test_a_scenario_alone_gives_the_same_as_among_others(spark, odd_dir, job):
     scenario = max(together["scenario_id"].to_pylist())
     expected = together.filter([name == scenario for name in together["scenario_id"].to_pylist()])
     assert differences(job(spark, odd_dir, scenario_id=scenario).toArrow(), expected) is None
+
+
+def test_a_one_block_batch_reads_only_the_block_files_that_it_touches(spark, tmp_path):
+    """The rows of all other files are overwritten with rubbish. Only their footers can still be read."""
+    blocks = [(f"{zone}{number:02d}", zone, "A", 0.0, 0.0, 1.0) for zone in "abcdefgh" for number in range(20)]
+    data_dir, out_dir, log_dir = write_tables(tmp_path / "data", blocks=blocks), f"{tmp_path}/out", tmp_path / "log"
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "20"}):
+        loading.load_blocks(spark, data_dir, out_dir)
+    log_dir.mkdir()
+    streams.stream_zone_demand(spark, data_dir, out_dir, str(log_dir))
+    files = Path(out_dir).glob("tables/blocks/*/*.parquet")
+    others = [file for file in files if "c" not in pq.read_table(file)["zone_id"].to_pylist()]
+    for file in others:
+        content, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
+        file.write_bytes(b"\xff" * (len(content) - footer) + content[-footer:])
+        file.with_name(f".{file.name}.crc").write_bytes(b"")
+    revision = (1, "c07", "c", "A", 0.0, 0.0, 6.0, False, datetime(2025, 1, 1, tzinfo=timezone.utc))
+    pq.write_table(arrow_table(SCHEMAS["block_revisions"], [revision]), log_dir / "0.parquet")
+    spend = dict(tuples(streams.stream_zone_demand(spark, data_dir, out_dir, str(log_dir)), "zone_id", "spend"))
+    assert len(others) >= 6 and spend == dict.fromkeys("abcdefgh", 20.0) | {"c": 25.0}
+
+
+def test_a_balancing_step_does_not_shuffle_the_pairs(spark, odd_dir, as_if_large):
+    data = Data(spark, odd_dir)
+    options = materialize(calibration.shoppers_options(data.market(), data["receipts"]))
+    stores = numbered(options.select("store", "factor").distinct(), "store_no")
+    choices = calibration.Choices(options, stores)
+    step = physical_plan(choices.expected(stores))
+    choices.pairs.unpersist()
+    from_sums_to_pairs = step[step.index("partial_sum") : step.index("InMemoryTableScan")]
+    assert "Join" in from_sums_to_pairs and "Exchange" not in from_sums_to_pairs and "Broadcast" not in step

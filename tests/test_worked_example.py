@@ -133,11 +133,15 @@ def test_a_candidate_replaces_the_store_of_its_name(report):
 
 def test_failed_scenarios_name_a_block_and_give_no_rows(allocation, report):
     failures = tuples(allocation.failures())
-    assert {row[:2] for row in failures} == {("no pull", "zero_pull"), ("on a block", "zero_distance")}
-    assert failures[-1][2] == "b1" and {row[2] for row in failures} <= {"b1", "b2"}
+    assert failures == [("no pull", "zero_pull", "b1"), ("on a block", "zero_distance", "b1")]
     assert rows_of(report, "no pull") == rows_of(report, "on a block") == []
 
 
+def test_the_blocks_of_unweighted_zones_never_enter_the_model(inputs, allocation):
+    assert ("Z3",) in tuples(inputs.blocks, "zone_id") and ("Z3",) not in tuples(inputs.weights, "zone_id")
+    assert set(tuples(allocation.blocks, "zone_id")) <= set(tuples(inputs.weights, "zone_id"))
+
+
 def test_pairs_are_not_shuffled_on_their_way_to_the_block_totals(inputs):
     plan = physical_plan(Allocation.of(inputs.on_clean_blocks(inputs.blocks)).pairs)
     above_join, below_join = plan.split("SortMergeJoin")

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
 
 from shopshed import cli
 from shopshed.jobs import register_sql
-from shopshed.plans import discovery, editing, evaluation, expansion, loading
+from shopshed.operators.sheets import REPORT_HEADERS
+from shopshed.plans import cycle, discovery, editing, evaluation, expansion, learning, loading, market, updates
 from shopshed.plans.data import Data
+from shopshed.plans.point_search import sql_point_search
 from shopshed.sources.workspace import Workspace
-from tests.equator_town import BLOCKS, CAPTURE, FACTORS, MARKET, SITE, WEIGHTS
-from tests.support import frame, tuples, write_tables
+from shopshed.streaming import jobs as streams
+from tests.equator_town import BLOCKS, CAPTURE, FACTORS, MARKET, SITE, STORES, WEIGHTS
+from tests.support import frame, physical_plan, session_settings, tuples, write_tables
+
+RICHER = (1, "b1", "Z1", "A", 0.001, 0.0, 1500.0, False, datetime(2025, 1, 1, tzinfo=timezone.utc))
 
 
 def text_in(folder):
@@ -32,7 +38,7 @@ def hand_in(inbox, scenario, **sheets):
 def town(tmp_path):
     saved = {"sites": [SITE], "weights": WEIGHTS, "factors": FACTORS}
     others = {name: [("other", *row) for row in rows] for name, rows in saved.items()}
-    return write_tables(tmp_path / "data", **MARKET, **others, formats=[("mine", "--todos--")])
+    return write_tables(tmp_path / "data", **MARKET, **others, formats=[("mine", "--todos--")], block_revisions=[RICHER])
 
 
 @pytest.fixture
@@ -66,8 +72,9 @@ def test_discover_edit_evaluate_and_rank(spark, town, workspace, tmp_path):
         ]
         assert tuples(workspace.table("sites").read()) == [("mine", *SITE), ("other", *SITE)]
         assert workspace.table("weights").read().count() == 2 * len(WEIGHTS)
-    exported = text_in(max(Path(workspace.path, "exports", "evaluations").iterdir())).splitlines()[1:]
-    assert [tuple(line.split(",")[1:3]) for line in exported] == [row[:2] for row in CAPTURE[2:] + CAPTURE[:2]]
+    header, *exported = (line.split(",") for line in text_in(workspace.sheets("report").locate("mine")).splitlines())
+    assert header == list(REPORT_HEADERS.values())
+    assert [(line[0], line[1], float(line[7])) for line in exported] == CAPTURE[2:] + CAPTURE[:2]
 
     ranking = expansion.rank_sites(spark, town, workspace.path)
     assert tuples(ranking, "scenario_id", "capture", "site_rank") == [("mine", 2520.13, 1), ("other", 2520.13, 2)]
@@ -87,6 +94,8 @@ def test_discover_edit_evaluate_and_rank(spark, town, workspace, tmp_path):
         (evaluation.evaluate_sites, {"scenario_id": "mine"}),
         (evaluation.evaluate_sites, {"scenario_id": "mine", "sales_area": math.nan}),
         (evaluation.evaluate_sites, {"sales_area": 100.0}),
+        (evaluation.evaluate_sites, {"scenario_id": "mistyped", "sales_area": 100.0}),
+        (discovery.discover_sites, {"formats": ["super"]}),
     ],
 )
 def test_bad_arguments_are_refused_before_any_write(spark, town, workspace, job, arguments):
@@ -167,3 +176,92 @@ def test_sql_users_call_the_model_by_scenario(spark, town):
     assert tuples(spark.sql("SELECT store FROM competitor_stores('other')")) == [("S1",), ("S4",)]
     assert tuples(spark.sql("SELECT zone_id, store, capture FROM demand_capture('other')")) == CAPTURE
     assert spark.sql("SELECT * FROM demand_capture('nobody')").isEmpty()
+
+
+def test_evaluating_one_scenario_leaves_the_reports_and_sites_of_the_others(spark, town, workspace, tmp_path):
+    discovery.discover_sites(spark, town, workspace.path, "mine", 0.002, 0.0, 0.2)
+    hand_in(tmp_path / "inbox", "other", weights="zone_id;RENAMED;S1\nZ1;1;1\n")
+    inbox = hand_in(tmp_path / "inbox", "mine", weights="zone_id;MINE\nZ1;1\n", factors="nombre;factor\nMINE;1\n")
+    evaluation.evaluate_sites(spark, town, workspace.path, inbox, "other", 4321.0, delimiter=";")
+    first_report = text_in(workspace.sheets("report").locate("other"))
+    evaluation.evaluate_sites(spark, town, workspace.path, inbox, "mine", 50.0, delimiter=";")
+    assert "Z1,RENAMED,4321.00," in first_report == text_in(workspace.sheets("report").locate("other"))
+    assert "Z1,MINE,50.00,50.00,1.000000,1.00,0.000,3000.00,1.000000" in text_in(workspace.sheets("report").locate("mine"))
+
+    assert set(tuples(discovery.discover_sites(spark, town, workspace.path), "scenario_id")) == {("mine",), ("other",)}
+    sites = tuples(workspace.table("sites").read(), "scenario_id", "store", "sales_area")
+    assert sites == [("mine", "MINE", 50.0), ("other", "RENAMED", 4321.0)]
+    forecast = learning.forecast_site_takings(spark, town, workspace.path)
+    assert tuples(forecast.where("place_kind = 'site'"), "place") == [("mine",), ("other",)]
+
+
+def test_revised_blocks_and_loaded_tables_feed_later_jobs(spark, town, workspace, tmp_path):
+    def captured():
+        return tuples(market.market_capture(spark, town, workspace.path), "zone_id", "store", "capture")
+
+    def zone_spend():
+        demand = streams.stream_zone_demand(spark, town, workspace.path, str(tmp_path / "quiet"))
+        return tuples(demand.where("zone_id = 'Z1'"), "spend")
+
+    (tmp_path / "quiet").mkdir()
+    assert zone_spend() == [(3000.0,)]
+    updates.merge_block_revisions(spark, town, workspace.path)
+    assert captured()[0] == ("Z1", "S1", 3500.0) and zone_spend() == [(3500.0,)]
+    delivery = write_tables(tmp_path / "delivery", stores=[("ONLY", *STORES[0][1:])], store_zones=[("ONLY", "Z1")])
+    loading.load_stores(spark, delivery, workspace.path)
+    loading.load_store_links(spark, delivery, workspace.path)
+    assert captured() == [("Z1", "ONLY", 3500.0)]
+    loading.load_blocks(spark, town, workspace.path)
+    assert zone_spend() == [(3000.0,)]
+
+
+def test_one_command_saves_the_formats_and_discovers_with_them(spark, town, workspace, tmp_path):
+    site = ["--data-dir", town, "--out-dir", workspace.path, "--scenario-id", "new", "--lon=0", "--lat=0", "--radius-km=1"]
+    cli.run(spark, cli.build_parser().parse_args(["discover_sites", *site, "--formats=discount", "--formats=kiosk"]))
+    assert tuples(workspace.table("competitors").read(), "store") == [("S1",), ("S2",), ("S4",)]
+    assert tuples(workspace.table("formats").read()) == [("mine", "--todos--"), ("new", "discount"), ("new", "kiosk")]
+
+    inbox = ["--sheets-dir", hand_in(tmp_path / "inbox", "new", formats="note;Formatos\na, b;super\n"), "--delimiter=;"]
+    changes = spark.read.parquet(cli.run(spark, cli.build_parser().parse_args(["apply_format_choices", *site, *inbox])))
+    assert tuples(changes, "store", "change", "store_pos") == [("S1", "kept", 1), ("S2", "dropped", None), ("S4", "kept", 2)]
+    assert text_in(workspace.sheets("coverage").locate("new")) == "zone_id,S1,S4\nZ1,1,0\nZ2,0,1\n"
+
+
+def test_sql_searches_see_what_was_saved_before_each_call(spark, town, workspace):
+    def competitors():
+        return tuples(spark.sql("SELECT store, store_pos FROM competitors_around(0, 0, 1, 'later')"))
+
+    register_sql(spark, town, workspace.path, names=())
+    zones = spark.sql("SELECT * FROM zones_around(0, 0, 1)")
+    assert tuples(zones) == [("Z1", 222.39, 1), ("Z2", 1223.14, 2)]
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert "GreaterThanOrEqual(lat,-0.009" in physical_plan(spark.sql("SELECT * FROM zones_around(0, 0, 1)"))
+    assert competitors() == [("S1", 1), ("S4", 2)]
+    Data(spark, town, workspace.path).save("formats", frame(spark, "formats", [("later", "discount")]))
+    assert competitors() == [("S1", 1), ("S2", 2), ("S4", 3)] and not workspace.table("sites").exists()
+
+
+def test_searches_asked_together_equal_those_asked_alone(spark, odd_dir, workspace):
+    points = ["179.999, -16.495, 0.7, 'study 3'", "40.5, 89.905, 0.4, 'S1'", "0, 0, 25000, '007'", "0, 95, 1, NULL"]
+    rows = ", ".join(f"({number}, {point})" for number, point in enumerate(points))
+    searches = f"SELECT * FROM VALUES {rows} AS asked(request_id, lon, lat, radius_km, scenario_id)"
+    together = tuples(sql_point_search(spark, odd_dir, workspace.path, searches).drop("scenario_id"))
+    register_sql(spark, odd_dir, workspace.path, names=())
+    for number, point in enumerate(points):
+        zones = f"SELECT {number}L AS id, 'zones' AS kind, * FROM zones_around({point.rpartition(',')[0]})"
+        alone = spark.sql(f"{zones} UNION ALL SELECT {number}, 'competitors', * FROM competitors_around({point})")
+        assert tuples(alone) == [pytest.approx(row) for row in together if row[0] == number]
+    assert {row[0] for row in together} == {0, 1, 2} and not workspace.table("sites").exists()
+
+
+def test_the_planning_cycle_can_be_repeated_and_later_jobs_read_what_it_saved(spark, town, workspace, tmp_path):
+    inbox = hand_in(tmp_path / "inbox", "other", weights="zone_id;NEW\nZ2;1\nZ1;1\n")
+    Path(inbox, "weights", "stray.csv").write_text("stray")
+    for _ in range(2):
+        sites = cycle.run_planning_cycle(spark, town, workspace.path, inbox, ";")
+        assert tuples(sites) == [("other", "NEW", 1500.0, None, 2, 2, 5500.0, 1.0, 1)]
+        report = text_in(workspace.sheets("report").locate("other")).splitlines()
+        assert [line.split(",")[0] for line in report] == ["ZONA", "Z2", "Z1"]
+        assert tuples(workspace.problems("sheet_files").read(), "reason") == [("misplaced",)]
+        assert workspace.table("trade_zones").read().count() == workspace.table("weights").read().count() == 2
+    assert tuples(expansion.rank_sites(spark, str(tmp_path / "nothing"), workspace.path), "capture") == [(5500.0,)]
