@@ -13,18 +13,21 @@ from shopshed.sources.scratch import materialize
 POINTER_JUMPS = 3
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+def with_component(rows: DataFrame, node: str, edges: DataFrame, ordered_steps: int = 0) -> DataFrame:
     """Add ``component``: one value for all rows whose nodes a chain of ``edges`` (``a``, ``b``) joins.
 
     In each step every node merges into the neighbour that comes first in a fresh hash order. Whatever the
     shape of the graph, a constant fraction of the nodes goes, so the steps are logarithmic in the size of the
     largest component, and each works on a smaller graph (Bögeholz, Brand and Todor, ICDE 2020). A node with
     very many neighbours costs only a partial aggregate.
+
+    The first ``ordered_steps`` go by the nodes' own order instead. That settles at once a group in which all nodes
+    are joined to the smallest.
     """
     merges: list[DataFrame] = []
     edges = materialize(_simplified(edges))
     while not edges.isEmpty():
-        merged = materialize(_merge_into_neighbours(edges, seed=len(merges)))
+        merged = materialize(_merge_into_neighbours(edges, None if len(merges) < ordered_steps else len(merges)))
         merges.append(merged)
         relabelled = edges.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
         edges = materialize(_simplified(relabelled.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))))
@@ -39,8 +42,8 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    rank_a, rank_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
+def _merge_into_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
+    rank_a, rank_b = (F.col(end) if seed is None else F.xxhash64(F.lit(seed), end) for end in "ab")
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
