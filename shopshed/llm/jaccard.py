@@ -69,10 +69,11 @@ class JaccardJoin:
         return self._over_tiles(_list_links, "left_id long, right_id long, similarity double")
 
     def classes(self) -> DataFrame:
-        """Per document: ``class_id``, the smallest id that a chain of links leads to, and ``n_links``, copies included."""
+        """Per document: ``class_id``, the smallest id that links lead to, and ``n_links``, copies included."""
         summaries = stored(self._over_tiles(_summarise_links, "doc_id long, root long, links long"))
         linked = summaries.groupBy("doc_id").agg(F.sum("links").alias("links"))
-        linked = stored(with_component(linked, "doc_id", summaries.selectExpr("doc_id AS a", "root AS b")))
+        stars = summaries.selectExpr("doc_id AS a", "root AS b")
+        linked = stored(with_component(linked, "doc_id", stars, ordered_steps=3))
         names = as_lookup(linked.groupBy("component").agg(F.min("doc_id").alias("class_id")))
         by_text = self.originals.join(linked.join(names, "component"), "doc_id", "left").select(
             "digest",
@@ -80,9 +81,8 @@ class JaccardJoin:
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
         by_document = self.signatures.join(by_text.where(F.col("n_links") > 0), "digest")
-        return self.texts.join(by_document, "doc_id", "left").select(
-            "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
-        )
+        class_id = F.coalesce("class_id", "doc_id").alias("class_id")
+        return self.texts.join(by_document, "doc_id", "left").select("doc_id", class_id, "n_links").fillna(0, "n_links")
 
     def _candidates(self) -> DataFrame:
         """The originals that share a bucket, each with ``leaders``: that of its bucket in every band."""
@@ -122,7 +122,8 @@ class JaccardJoin:
         visits = candidates.select("doc_id", "n_grams", F.explode("visits").alias("leader"))
         load = F.greatest(F.count("*") / self.tile_texts, F.sum("n_grams") / self.tile_grams)
         sizes = as_lookup(visits.groupBy("leader").agg(F.ceil(load).alias("blocks")))
-        routes = visits.join(sizes, "leader").groupBy("doc_id").agg(F.collect_list(F.struct("leader", "blocks")).alias("to"))
+        destinations = F.collect_list(F.struct("leader", "blocks")).alias("to")
+        routes = visits.join(sizes, "leader").groupBy("doc_id").agg(destinations)
         wanted = stored(candidates.select("doc_id", "copies", "leaders").join(routes, "doc_id"))
         block, other = F.col("block"), F.col("other")
         return (
