@@ -23,7 +23,8 @@ WITH texts AS (
     FROM texts, unnest(range(1, greatest(len(words) - 8, 2))) AS places(place)
     WHERE is_item AND len(words) > 0
 ), following AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS words
+    SELECT doc_id, place,
+        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS words
     FROM (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts WHERE NOT is_item)
 ), phrases AS (
     SELECT doc_id, place, array_to_string(words[1 : width], ' ') AS phrase

@@ -53,7 +53,7 @@ class Banding(NamedTuple):
 
 
 def ngram_hashes(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of all runs of ``n`` lower-case words, and how many each text has. A shorter text is one run."""
+    """The hashes of all runs of ``n`` lower-case words, and how many each text has. A shorter text is one run."""
     texts = Texts(pc.utf8_lower(column))
     starts, ends, offsets = texts.words(IS_WORD_BYTE)
     counts = np.diff(offsets)
@@ -70,7 +70,7 @@ def ngram_hashes(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def overlaps(grams: np.ndarray, offsets: np.ndarray, left: slice, right: slice) -> np.ndarray:
-    """The size of the intersection of each set in ``left`` with each in ``right``, by multiplying incidence matrices."""
+    """How much each set in ``left`` shares with each in ``right``, by multiplying incidence matrices."""
     sets = len(offsets) - 1
     order = np.argsort(grams, kind="stable")
     is_new = changes(grams[order])

@@ -64,8 +64,8 @@ class PositionalIndex:
         visits every lane, which sends it the postings of that block's terms alone.
         """
         words = F.regexp_extract_all(F.translate(whole_text(), LETTERS.upper(), LETTERS), F.lit(WORD), 0)
-        asked = items.select("item_id", words.cast("array<binary>").alias("words")).where(F.size("words") > 0).distinct()
-        asked = stored(asked.withColumn("item", F.monotonically_increasing_id()))
+        asked = items.select("item_id", words.cast("array<binary>").alias("words")).where(F.size("words") > 0)
+        asked = stored(asked.distinct().withColumn("item", F.monotonically_increasing_id()))
         blocks, lanes = _parts(asked, F.size("words"), block_words), _parts(self.rows, F.col("n_words"), lane_words)
         dealt = asked.select("item", "words", F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block"))
         terms = stored(dealt.select(F.explode("words").alias("term"), "block").distinct())

@@ -84,10 +84,11 @@ class ProximityGraph:
         return np.where(nodes == NO_NODE, np.inf, distances)
 
     def _prune(self, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> None:
-        """Give each node the nearest candidate, drop those ``alpha`` times closer to that than to the node, and go on."""
+        """Give each node its nearest candidate, drop those ``alpha`` times closer to that than to it, and go on."""
         self.edges[nodes] = NO_NODE
         for start in range(0, len(nodes), POINTS_AT_ONCE):
-            own, offered = nodes[start : start + POINTS_AT_ONCE], _without_gaps(candidates[start : start + POINTS_AT_ONCE])
+            some = slice(start, start + POINTS_AT_ONCE)
+            own, offered = nodes[some], _without_gaps(candidates[some])
             vectors, norms, rows = self.vectors[offered], self.norms[offered], np.arange(len(own))
             products = vectors @ vectors.transpose(0, 2, 1)
             distances = self._distances(self.vectors[own], offered)

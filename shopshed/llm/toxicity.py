@@ -213,7 +213,8 @@ def _cues(features: Features, is_positive: np.ndarray, is_negative: np.ndarray)
     present = features.among(candidates)
     outside = np.bincount(present.feature[is_negative[present.text]], minlength=len(candidates))
     share, total = (is_positive.sum() + 0.5) / (is_positive.sum() + is_negative.sum() + 1), inside + outside
-    evidence = inside * np.log(inside / (total * share)) + outside * np.log(np.maximum(outside, 1) / (total * (1 - share)))
+    evidence = inside * np.log(inside / (total * share))
+    evidence += outside * np.log(np.maximum(outside, 1) / (total * (1 - share)))
     is_cue = (inside / share >= MIN_CUE_RATIO * outside / (1 - share)) & (evidence >= np.log(tested / CHANCE_CUES))
     strongest = np.argsort(-evidence[is_cue], kind="stable")[:MAX_CUES]
     return np.sort(candidates[is_cue][strongest])

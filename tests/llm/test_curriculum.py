@@ -36,8 +36,8 @@ def assert_mix_is_right(mix: dict, rows: list[tuple]) -> None:
     for source, target in brute_force_targets(totals).items():
         own = [mix[doc_id] for doc_id in members[source]]
         for row in own:
-            assert (row["size"], row["source_size"], row["target"]) == (sizes[row["doc_id"]], totals[source], approx(target))
-            assert row["taken"] in [times * row["size"] for times in range(4)]
+            assert (row["size"], row["source_size"]) == (sizes[row["doc_id"]], totals[source])
+            assert row["target"] == approx(target) and row["taken"] in [times * row["size"] for times in range(4)]
         assert abs(sum(row["taken"] for row in own) - target) <= max(row["size"] for row in own) / 2 + 1e-6
 
 

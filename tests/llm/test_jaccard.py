@@ -50,7 +50,7 @@ def test_odd_rows_chains_and_large_groups_equal_brute_force(spark, tile_texts):
     assert tuples(join.classes()) == brute_force_classes(texts)
     original = dict(tuples(join.membership()))
     assert original == {n: texts.index(text) for n, text in enumerate(texts) if (text or "").split()}
-    between_originals = [link for link in brute_force_links(texts) if link[:2] == (original[link[0]], original[link[1]])]
+    between_originals = [link for link in brute_force_links(texts) if {*link[:2]} <= {*original.values()}]
     assert tuples(join.pairs()) == in_order(between_originals)
 
 

@@ -15,6 +15,7 @@ from tests.support import sample_dir, tuples
 
 FIRST, SECOND, ASIDE = prose(1, 60), prose(2, 40), prose(3, 12)
 MENU = "<ul>" + "<li><a href='/x'>Section</a> | " * 5 + "</ul>"
+SCRAPS = [" ", *"< </ <! <![ <? <!-- --> > /> ' = & &# x ; p li a div article script svg".split()]
 # Made-up pages, each with the same article in a different layout.
 LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{MENU}</nav><main><p>{ASIDE}</p><article><header><h1>Title</h1></header>"
@@ -60,7 +61,7 @@ def test_references_and_broken_markup(markup, text):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< </ <! <![ <? <!-- --> > /> ' = & &# x ; p li a div article script svg".split() + [" "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_raises(pieces):
     text = extracted("".join(pieces))
     assert text == " ".join(text.split())
@@ -82,4 +83,4 @@ def test_the_job_gives_the_articles_of_the_sample_pages(spark):
     for page in sample_table("pages").to_pylist():
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        assert found[page["page_id"]] == {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        assert [*found[page["page_id"]].values()] == [page["page_id"], page["url"], text, len(text)]

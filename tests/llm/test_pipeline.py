@@ -52,4 +52,5 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
 
 @pytest.mark.parametrize("texts", [{}, {7: "the only text"}])
 def test_a_whole_run_on_next_to_nothing(spark, tmp_path, texts):
-    assert tuples(corpus_pipeline.run(spark, write_tables(spark, tmp_path, texts)), "doc_id", "text") == [*texts.items()]
+    stream = corpus_pipeline.run(spark, write_tables(spark, tmp_path, texts))
+    assert tuples(stream, "doc_id", "text") == [*texts.items()]

@@ -13,11 +13,15 @@ from tests.support import sample_dir, tuples
 INSULT, THREAT = "grobnik", "zarquell"
 
 
+def insulting(flags: np.ndarray) -> toxicity.Features:
+    return toxicity.text_features(pa.array([f"{prose(n, 20)} {INSULT * int(flag)}" for n, flag in enumerate(flags)]))
+
+
 def test_a_later_link_learns_from_the_earlier_probability():
     random = np.random.default_rng(0)
     is_insult = np.arange(600) % 2 == 0
     is_severe = random.random(600) < np.where(is_insult, 0.7, 0.3)
-    features = toxicity.text_features(pa.array([f"{prose(n, 20)} {INSULT * int(flag)}" for n, flag in enumerate(is_insult)]))
+    features = insulting(is_insult)
     links = toxicity.train_links(features, np.column_stack([is_insult, is_severe]), np.arange(600) % 3)
     severe = toxicity.Chain(("insult", "severe"), links).probabilities(features)[:, 1]
     assert len(links[1].cues) == 0 and severe[is_insult].min() > 0.6 and severe[~is_insult].max() < 0.4
@@ -25,8 +29,8 @@ def test_a_later_link_learns_from_the_earlier_probability():
 
 def test_out_of_fold_predictions_ignore_the_labels_of_their_own_fold():
     target, fold = np.arange(300) % 5 == 0, np.arange(300) % 3
-    features = toxicity.text_features(pa.array([f"{prose(n, 20)} {INSULT * int(flag)}" for n, flag in enumerate(target)]))
-    before, after = (toxicity.out_of_fold(features, np.empty((300, 0)), t, fold) for t in (target, target ^ (fold == 0)))
+    features, flipped = insulting(target), target ^ (fold == 0)
+    before, after = (toxicity.out_of_fold(features, np.empty((300, 0)), marks, fold) for marks in (target, flipped))
     assert np.array_equal(before[fold == 0], after[fold == 0]) and not np.allclose(before[fold == 1], after[fold == 1])
 
 
