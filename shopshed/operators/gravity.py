@@ -154,7 +154,7 @@ class Allocation:
         return rows.join(self._failed, "scenario_id", "left_anti")
 
     def offending_blocks(self) -> DataFrame:
-        """Every ``block_id`` with a ``problem``, by scenario. Only the failed scenarios are paired up again for this."""
+        """Every ``block_id`` with a ``problem``, by scenario. Only the failed scenarios are paired up again."""
         offers = self.offers.join(self._failed, "scenario_id", "left_semi")
         by_block = self._with_pulls(fan_out_join(self.blocks, offers, AREA)).groupBy("scenario_id", "block_id")
         return block_problems(by_block.agg(F.min("distance_m").alias("nearest_m"), F.sum(SAVED.pull).alias("total")))

@@ -39,9 +39,8 @@ def suggest_stores(typed: DataFrame, stores: DataFrame) -> DataFrame:
 
     Names are compared in lower case and without surrounding spaces. Ties go to the smallest name.
     """
-    typed, known = materialize_all(
-        typed.withColumn("typed", _comparable("typed_name")), stores.select("store", _comparable("store").alias("known"))
-    )
+    known = stores.select("store", _comparable("store").alias("known"))
+    typed, known = materialize_all(typed.withColumn("typed", _comparable("typed_name")), known)
     typed_names, known_names = spread(typed.select("typed").distinct()), spread(known.select("known").distinct())
     typed_length, known_length = F.length("typed"), F.length("known")
     probes = _deletions(typed_names.where(typed_length <= LONGEST_USUAL_NAME + MOST_EDITS), "typed").union(

@@ -102,7 +102,7 @@ def _boundary_steps(runs: DataFrame) -> DataFrame:
     touches = (
         runs.withColumn("is_west", F.explode(F.lit([True, False])))
         .withColumn("line", F.explode(F.array("y", F.col("y") + 1)))
-        .select("scenario_id", "y", "is_west", "line", F.when(is_west, F.col("west")).otherwise(F.col("east")).alias("x"))
+        .withColumn("x", F.when(is_west, F.col("west")).otherwise(F.col("east")))
         .withColumn("first", _point(F.col("x"), F.col("y")))
     )
     eastwards = Window.partitionBy("line", "scenario_id").orderBy("x", "is_west")
@@ -148,8 +148,9 @@ def _scenario_runs(zones: DataFrame, rings: DataFrame, blocks: DataFrame, listed
     zone_runs = materialize(merge_runs(shapes, ["zone_id"]))
     whole = fan_out_join(zone_runs, zones.where("NOT is_partial").select(*SCENARIO_ZONE), ["zone_id"])
     squares = block_runs(listed.join(zones, SCENARIO_ZONE, "left_semi"), SCENARIO_ZONE, LISTED_HALF_WIDTH_M)
+    limits = zone_runs.withColumnsRenamed({"west": "zone_west", "east": "zone_east"})
     trimmed = (
-        fan_out_join(zone_runs.withColumnsRenamed({"west": "zone_west", "east": "zone_east"}), squares, ["zone_id", "y"])
+        fan_out_join(limits, squares, ["zone_id", "y"])
         .withColumns({"west": F.greatest("west", "zone_west"), "east": F.least("east", "zone_east")})
         .where(F.col("west") < F.col("east"))
     )

@@ -250,7 +250,7 @@ def capture_lines(cells: DataFrame) -> DataFrame:
 
 
 def report_lines(report: DataFrame) -> DataFrame:
-    """The zone report as sheets, zones by ``zone_pos`` and then by id. Shares are fractions, written with 6 decimals."""
+    """The zone report as sheets, zones by ``zone_pos`` and then by id. Shares are fractions with 6 decimals."""
     decimals = {"distance_km": 3, "area_share": 6, "capture_share": 6}
     numbers = {name for name, kind in report.dtypes if kind == "double"}
     cells = (decimal_text(name, decimals.get(name, 2)) if name in numbers else name for name in REPORT_HEADERS)

@@ -54,4 +54,5 @@ def match_store_names(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Suggest the intended store for each typed name that matches none, so that the rows using it can be repaired."""
     data = Data(spark, data_dir, out_dir).open("stores", "store_zones", "sites", "weights", "factors", "receipts")
     market_uses, scenario_uses = [data["store_zones"], data["receipts"]], [data.saved("weights"), data.saved("factors")]
-    return names.suggest_stores(names.unknown_names(data["stores"], data.site_rows(), market_uses, scenario_uses), data.stores)
+    typed = names.unknown_names(data["stores"], data.site_rows(), market_uses, scenario_uses)
+    return names.suggest_stores(typed, data.stores)

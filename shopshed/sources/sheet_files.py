@@ -32,7 +32,7 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 def folder_name(scenario_id: Column) -> Column:
     """The id as a folder name. One too long for that is cut and ends in its hash."""
     encoded = F.translate(F.replace(F.url_encode(scenario_id), F.lit("*"), F.lit("%2A")), "%", "~")
-    shortened = F.concat(F.substring(encoded, 1, LONGEST_FOLDER_NAME - 66), F.lit(BEFORE_HASH), F.sha2(scenario_id, 256))
+    shortened = F.concat_ws(BEFORE_HASH, F.substring(encoded, 1, LONGEST_FOLDER_NAME - 66), F.sha2(scenario_id, 256))
     return F.when(encoded == "", "~").when(F.length(encoded) > LONGEST_FOLDER_NAME, shortened).otherwise(encoded)
 
 

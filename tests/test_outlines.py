@@ -24,12 +24,15 @@ def test_rings_fill_exactly_the_cells_however_tiles_cut_them(spark, monkeypatch)
     chance, span = random.Random(0), range(-3, 4)
     shapes = {str(n): {cell for cell in product(span, span) if chance.random() < n / 40} for n in range(8, 41)}
     stretches = (
-        (name, y, [*xs]) for name in shapes for y in span for on, xs in groupby(span, lambda x: (x, y) in shapes[name]) if on
+        (name, y, [*xs])
+        for name, y in product(shapes, span)
+        for filled, xs in groupby(span, lambda x: (x, y) in shapes[name])
+        if filled
     )
     runs = [(name, y, xs[0], xs[-1] + 1) for name, y, xs in stretches]
     traced = tuples(outlines.trace_rings(frame(spark, "scenario_id string, y bigint, west bigint, east bigint", runs)))
     for name, cells in shapes.items():
-        points = ([divmod(point, outlines.ROW_LENGTH) for point in corners] for own, corners, _ in traced if own == name)
+        points = ([divmod(point, outlines.ROW_LENGTH) for point in ring] for own, ring, _ in traced if own == name)
         rings = [[(x - outlines.ROW_LENGTH // 2, y) for y, x in [*ring, ring[0]]] for ring in points]
         assert all((a[0] == b[0]) != (a[1] == b[1]) for ring in rings for a, b in pairwise(ring))
         assert all(sum(winding(ring, *cell) for ring in rings) == (cell in cells) for cell in product(span, span))

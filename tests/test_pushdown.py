@@ -20,7 +20,16 @@ from shopshed.plans.data import Data
 from shopshed.sources.schemas import SCHEMAS
 from shopshed.sources.scratch import materialize
 from shopshed.streaming import jobs as streams
-from tests.support import arrow_table, defined, differences, frame, physical_plan, session_settings, tuples, write_tables
+from tests.support import (
+    arrow_table,
+    defined,
+    differences,
+    frame,
+    physical_plan,
+    session_settings,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture

@@ -146,7 +146,8 @@ def test_one_scenario_s_sheet_is_read_from_its_own_file_alone(spark, tmp_path):
 
 def test_any_text_survives_an_export(spark, tmp_path):
     rows = [("a", "\0"), ("b", ""), ("c", None)]
-    assert tuples(Workspace(spark, str(tmp_path)).export("formats", frame(spark, "formats", rows), "scenario_id")) == rows
+    exported = Workspace(spark, str(tmp_path)).export("formats", frame(spark, "formats", rows), "scenario_id")
+    assert tuples(exported) == rows
 
 
 def test_a_missing_column_stops_the_read(spark, tmp_path):

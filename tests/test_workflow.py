@@ -38,7 +38,8 @@ def hand_in(inbox, scenario, **sheets):
 def town(tmp_path):
     saved = {"sites": [SITE], "weights": WEIGHTS, "factors": FACTORS}
     others = {name: [("other", *row) for row in rows] for name, rows in saved.items()}
-    return write_tables(tmp_path / "data", **MARKET, **others, formats=[("mine", "--todos--")], block_revisions=[RICHER])
+    others |= {"formats": [("mine", "--todos--")], "block_revisions": [RICHER]}
+    return write_tables(tmp_path / "data", **MARKET, **others)
 
 
 @pytest.fixture
@@ -186,7 +187,8 @@ def test_evaluating_one_scenario_leaves_the_reports_and_sites_of_the_others(spar
     first_report = text_in(workspace.sheets("report").locate("other"))
     evaluation.evaluate_sites(spark, town, workspace.path, inbox, "mine", 50.0, delimiter=";")
     assert "Z1,RENAMED,4321.00," in first_report == text_in(workspace.sheets("report").locate("other"))
-    assert "Z1,MINE,50.00,50.00,1.000000,1.00,0.000,3000.00,1.000000" in text_in(workspace.sheets("report").locate("mine"))
+    second_report = text_in(workspace.sheets("report").locate("mine"))
+    assert second_report.splitlines()[1:] == ["Z1,MINE,50.00,50.00,1.000000,1.00,0.000,3000.00,1.000000"]
 
     assert set(tuples(discovery.discover_sites(spark, town, workspace.path), "scenario_id")) == {("mine",), ("other",)}
     sites = tuples(workspace.table("sites").read(), "scenario_id", "store", "sales_area")
@@ -216,14 +218,15 @@ def test_revised_blocks_and_loaded_tables_feed_later_jobs(spark, town, workspace
 
 
 def test_one_command_saves_the_formats_and_discovers_with_them(spark, town, workspace, tmp_path):
-    site = ["--data-dir", town, "--out-dir", workspace.path, "--scenario-id", "new", "--lon=0", "--lat=0", "--radius-km=1"]
+    site = ["--data-dir", town, "--out-dir", workspace.path, "--scenario-id=new", "--lon=0", "--lat=0", "--radius-km=1"]
     cli.run(spark, cli.build_parser().parse_args(["discover_sites", *site, "--formats=discount", "--formats=kiosk"]))
     assert tuples(workspace.table("competitors").read(), "store") == [("S1",), ("S2",), ("S4",)]
     assert tuples(workspace.table("formats").read()) == [("mine", "--todos--"), ("new", "discount"), ("new", "kiosk")]
 
     inbox = ["--sheets-dir", hand_in(tmp_path / "inbox", "new", formats="note;Formatos\na, b;super\n"), "--delimiter=;"]
     changes = spark.read.parquet(cli.run(spark, cli.build_parser().parse_args(["apply_format_choices", *site, *inbox])))
-    assert tuples(changes, "store", "change", "store_pos") == [("S1", "kept", 1), ("S2", "dropped", None), ("S4", "kept", 2)]
+    expected = [("S1", "kept", 1), ("S2", "dropped", None), ("S4", "kept", 2)]
+    assert tuples(changes, "store", "change", "store_pos") == expected
     assert text_in(workspace.sheets("coverage").locate("new")) == "zone_id,S1,S4\nZ1,1,0\nZ2,0,1\n"
 
 
