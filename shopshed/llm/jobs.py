@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopshed.llm import curriculum, neighbours
 from shopshed.llm.contamination import benchmark_overlap
-from shopshed.llm.corpus import is_held_out, result_of, stored
+from shopshed.llm.corpus import is_held_out, result_of
 from shopshed.llm.jaccard import JaccardJoin
 from shopshed.llm.main_text import extract_main_text
 from shopshed.llm.positional_index import PositionalIndex
@@ -67,13 +67,10 @@ def token_counts(
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what removing repeated strings of 100 bytes takes from every document, and a digest of what it leaves."""
-    return remove_repeated_substrings(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        "n_bytes",
-        "n_removed",
-        F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
-    )
+    documents = read_table(spark, data_dir, "documents")
+    digests = F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    columns = ["doc_id", "n_bytes", "n_removed", *digests]
+    return result_of(spark, lambda: remove_repeated_substrings(documents).select(columns))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +80,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the curriculum, and list the documents by their first position in it, with the words that it takes."""
-    plan = stored(curriculum_plan(read_table(spark, data_dir, "documents")))
+    plan = result_of(spark, lambda: curriculum_plan(read_table(spark, data_dir, "documents")))
     epochs = F.size("positions")
     return plan.select(
         "doc_id",

@@ -47,7 +47,7 @@ FURNITURE_NAMES = frozenset(
     "sidebar signup social sponsor sponsored subscribe toolbar".split()
 )
 # Class names such as "has-sidebar" or "tag-social" describe the content instead of naming the element.
-DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits. From eight on, it is beyond Unicode anyway.
@@ -105,10 +105,12 @@ class _Line(NamedTuple):
 
 
 class _Element(NamedTuple):
+    """An open element. ``furniture`` is the tag of the outermost piece of furniture that it lies in, if any."""
+
     tag: str = ""
     block_depth: int = 0
     landmark: int = 0
-    is_furniture: bool = False
+    furniture: str = ""
 
 
 class _Stripper(HTMLParser):
@@ -151,11 +153,13 @@ class _Stripper(HTMLParser):
             return
         parent, attributes = self.open[-1], {name: value or "" for name, value in attrs}
         landmark = LANDMARKS.get(tag) or LANDMARKS.get(attributes.get("role"), 0)
-        # Some sites wrap the whole page in a form, so the main element is content wherever it stands.
-        is_furniture = tag != "main" and (parent.is_furniture or _is_furniture(tag, attributes, parent.landmark))
+        # Some sites wrap the whole page in a form, so a landmark overrules that, and the main element anything.
+        inherited = "" if landmark and parent.furniture == "form" else parent.furniture
+        own = tag if _is_furniture(tag, attributes, parent.landmark) else ""
+        furniture = "" if tag == "main" else inherited or own
         block_depth = len(self.open) if tag in BLOCKS else parent.block_depth
         self.depths[tag].append(len(self.open))
-        self.open.append(_Element(tag, block_depth, max(landmark, parent.landmark), is_furniture))
+        self.open.append(_Element(tag, block_depth, max(landmark, parent.landmark), furniture))
         self._cross(self.open[-1], parent)
 
     def handle_endtag(self, tag: str) -> None:
@@ -167,7 +171,7 @@ class _Stripper(HTMLParser):
             self._close_from(depths[-1])
 
     def handle_data(self, data: str) -> None:
-        if self.open[-1].is_furniture:
+        if self.open[-1].furniture:
             return
         self.pieces.append(data)
         if self.depths["a"]:
@@ -183,7 +187,7 @@ class _Stripper(HTMLParser):
 
     def _cross(self, element: _Element, parent: _Element) -> None:
         """Leave blank lines for entering or leaving an element."""
-        if element.is_furniture or parent.landmark == LANDMARKS["article"]:
+        if element.furniture or parent.landmark == LANDMARKS["article"]:
             return
         if element.landmark > parent.landmark:
             self.blanks += self.window

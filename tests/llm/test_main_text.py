@@ -28,6 +28,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td><h2>Title</h2>{FIRST}<p>{SECOND}<p>End.<td>{MENU}<tr><td>Imprint</table>",
     "in a form": f"<form><label>Search</label><main><h1>Title</h1><p hidden>{ASIDE}<p>{FIRST}</p>"
     f"<script>x = '</p>{ASIDE}'</script><div><div><p>{SECOND}</p></div></div>End.</main></form>",
+    "wrapped": f"<form><div class='page-with-sidebar'><article>Title<p>{FIRST}<p>{SECOND}<p>End.</article>"
+    f"<div class='sidebar'><article>{FIRST}</article></div></div></form>",
 }
 
 
