@@ -65,11 +65,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each is written to the shared folder, so a failure repeats one at most."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = result_of(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``.
+
+    Each is written to the shared folder and read again, so losing an executor repeats part of one stage at most. Only
+    the last one's files stay.
+    """
+
+    def last_stage() -> DataFrame:
+        docs = jobs.read_table(spark, sf_dir, "documents")
+        *earlier, last = (stage for _, stage in STAGES)
+        for stage in earlier:
+            docs = result_of(spark, partial(stage, spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
+
+    return result_of(spark, last_stage)
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
