@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +41,3 @@ def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
 
 def sample_table(name: str, scale: str = "sf0.01") -> pa.Table:
     return pq.read_table(f"{sample_dir(scale)}/{name}.parquet")
-
-
-def run_sql(statement: str, scale: str = "sf0.01") -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.register(name, sample_table(name, scale))
-        return connection.sql(statement).to_arrow_table()

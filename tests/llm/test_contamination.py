@@ -9,8 +9,8 @@ from shopshed.llm import jobs
 from shopshed.llm.contamination import BENCHMARK_OVERLAP_SQL, benchmark_overlap
 from shopshed.llm.positional_index import PositionalIndex
 from shopshed.session import small_frame
-from tests.llm.support import by_id, documents, prose, run_sql, with_clashing_columns
-from tests.support import differences, sample_dir, tuples
+from tests.llm.support import by_id, documents, prose, with_clashing_columns
+from tests.support import differences, run_sql, sample_dir, tuples
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -71,4 +71,5 @@ def test_tables_without_words(spark, texts):
 
 def test_the_job_equals_its_sql(spark):
     overlap = jobs.benchmark_contamination(spark, sample_dir("sf0.01")).toArrow()
-    assert any(overlap["contaminated"].to_pylist()) and differences(overlap, run_sql(BENCHMARK_OVERLAP_SQL)) is None
+    assert any(overlap["contaminated"].to_pylist())
+    assert differences(overlap, run_sql(sample_dir("sf0.01"), BENCHMARK_OVERLAP_SQL)) is None

@@ -5,8 +5,8 @@ import random
 from shopshed.llm import jobs
 from shopshed.llm.repeated_lines import WITHOUT_REPEATED_LINES_SQL, remove_repeated_lines
 from shopshed.session import small_frame
-from tests.llm.support import documents, run_sql
-from tests.support import differences, in_order, physical_plan, sample_dir, tuples
+from tests.llm.support import documents
+from tests.support import differences, in_order, physical_plan, run_sql, sample_dir, tuples
 
 
 def brute_force(texts: list[str | None]) -> list[tuple]:
@@ -44,4 +44,4 @@ def test_an_empty_table(spark):
 
 def test_the_job_equals_its_sql(spark):
     cleaned = jobs.deduplicated_lines(spark, sample_dir("sf0.01")).toArrow()
-    assert differences(cleaned, run_sql(WITHOUT_REPEATED_LINES_SQL)) is None
+    assert differences(cleaned, run_sql(sample_dir("sf0.01"), WITHOUT_REPEATED_LINES_SQL)) is None
