@@ -19,7 +19,7 @@ from shopshed.functions.geo import HERE, STORE, centroid, distance_m, metres_to_
 from shopshed.functions.numbers import round_half_away, rounded_sum
 from shopshed.functions.text import zone_label
 from shopshed.operators.cleaning import complete
-from shopshed.operators.joins import Tiling, fan_out_join, numbered, with_group_totals
+from shopshed.operators.joins import Tiling, fan_out_join, numbered, selective_join, with_group_totals
 from shopshed.operators.scenarios import (
     AREA,
     SCENARIO_ZONE,
@@ -33,6 +33,7 @@ from shopshed.operators.scenarios import (
     repeated_ids,
     weighted_offers,
 )
+from shopshed.partitioning import keys_of
 from shopshed.session import concurrently
 from shopshed.sources.scratch import materialize
 
@@ -151,12 +152,11 @@ class Allocation:
 
     def without_failed(self, rows: DataFrame) -> DataFrame:
         """Leave out the scenarios with a store exactly on a block, or with a block whose pulls add up to zero."""
-        return rows.join(self._failed, "scenario_id", "left_anti")
+        return rows.join(keys_of(self._failed, "scenario_id"), "scenario_id", "left_anti")
 
     def offending_blocks(self) -> DataFrame:
         """Every ``block_id`` with a ``problem``, by scenario. Only the failed scenarios are paired up again."""
-        offers = self.offers.join(self._failed, "scenario_id", "left_semi")
-        by_block = self._with_pulls(fan_out_join(self.blocks, offers, AREA)).groupBy("scenario_id", "block_id")
+        by_block = self._with_pulls(selective_join(self.blocks, self._failed, AREA)).groupBy("scenario_id", "block_id")
         return block_problems(by_block.agg(F.min("distance_m").alias("nearest_m"), F.sum(SAVED.pull).alias("total")))
 
     def failures(self) -> DataFrame:
@@ -165,7 +165,9 @@ class Allocation:
 
     @cached_property
     def _failed(self) -> DataFrame:
-        return materialize(self.outcomes.where(SAVED.fails).select("scenario_id"))
+        """All offers of the scenarios that fail."""
+        failing = keys_of(self.outcomes.where(SAVED.fails), "scenario_id")
+        return materialize(self.offers.join(failing, "scenario_id", "left_semi"))
 
     def _with_pulls(self, pairs: DataFrame) -> DataFrame:
         has_id = F.isnotnull("block_id")

@@ -99,6 +99,11 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> Dat
     return tiling.join(rows, partners, on).drop("_row_no", *tiling.slice_columns)
 
 
+def selective_join(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The same for partners that are cheap to compute and match few rows. Small ones are measured but not stored."""
+    return rows.join(F.broadcast(partners), list(on)) if fits_broadcast(partners) else fan_out_join(rows, partners, on)
+
+
 def without_partner(rows: DataFrame, partners: DataFrame, on: Sequence[str], condition: Column) -> DataFrame:
     """The rows none of whose many partners meets the condition. The rows of a hot key are dealt over several tasks."""
     partners, slices = materialize(partners), []
@@ -113,8 +118,8 @@ def without_partner(rows: DataFrame, partners: DataFrame, on: Sequence[str], con
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a materialized table is small enough to send to every executor."""
-    return input_bytes(table) <= broadcast_limit(table.sparkSession) and table.count() <= BROADCAST_ROWS
+    """Whether a table is small enough to send to every executor, by the bytes that it comes from and by its rows."""
+    return input_bytes(table) <= broadcast_limit(table.sparkSession) and table.coalesce(1).count() <= BROADCAST_ROWS
 
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], **values: Column) -> DataFrame:

@@ -29,8 +29,7 @@ def with_running_totals(
     if not groups:
         return with_running_totals(rows.withColumn("_all", F.lit(True)), ["_all"], order, **values).drop("_all")
     rows = materialize(rows)
-    large_groups = rows.groupBy(*groups).count().where(F.col("count") > PLAIN_WINDOW_ROWS)
-    if input_bytes(rows) <= PLAIN_WINDOW_BYTES or large_groups.isEmpty():
+    if _has_only_small_groups(rows, groups):
         return rows.withColumns(_running_sums(values, groups, order))
     # Range limits come from a sample, so they are fixed by writing the rows before anything depends on them.
     ranged = materialize(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
@@ -56,6 +55,15 @@ def with_position(
     return with_running_totals(rows, groups, order, **{name: F.lit(1)}).withColumn(name, F.col(name).cast(kind))
 
 
+def with_position_in_stored(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], name: str
+) -> DataFrame:
+    """The same for the rows of a stored table, filtered or with columns looked up. They are measured where they are."""
+    if _has_only_small_groups(rows, groups):
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    return with_position(rows, groups, order, name)
+
+
 def first_few(
     rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], count: int, name: str
 ) -> DataFrame:
@@ -64,6 +72,12 @@ def first_few(
     return rows.withColumn(name, position).where(F.col(name) <= count)
 
 
+def _has_only_small_groups(rows: DataFrame, groups: Sequence[str]) -> bool:
+    if input_bytes(rows) <= PLAIN_WINDOW_BYTES:
+        return True
+    return rows.groupBy(*groups).count().where(F.col("count") > PLAIN_WINDOW_ROWS).isEmpty()
+
+
 def _running_sums(values: dict[str, Column], groups: Sequence[str], order: Sequence[ColumnOrName]) -> dict[str, Column]:
     so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return {name: F.sum(value).over(so_far) for name, value in values.items()}

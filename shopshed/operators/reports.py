@@ -11,7 +11,7 @@ from shopshed.functions.geo import is_placed
 from shopshed.functions.numbers import guarded_share, or_zero, rounded_total
 from shopshed.operators.cleaning import ambiguous_keys, complete
 from shopshed.operators.gravity import Allocation
-from shopshed.operators.ordering import with_position
+from shopshed.operators.ordering import with_position_in_stored
 from shopshed.operators.scenarios import (
     AREA,
     SCENARIO_STORE,
@@ -28,7 +28,7 @@ from shopshed.partitioning import as_lookup, keys_of
 
 def in_capture_order(capture: DataFrame) -> DataFrame:
     """Number each scenario's capture rows as ``row_pos``: by zone, then nearest first."""
-    return with_position(capture, ["scenario_id"], ["zone_id", "distance_km", "store"], "row_pos")
+    return with_position_in_stored(capture, ["scenario_id"], ["zone_id", "distance_km", "store"], "row_pos")
 
 
 def tag_candidate(capture: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def zone_shares(capture: DataFrame) -> DataFrame:
 def candidate_first(tagged: DataFrame) -> DataFrame:
     """Number the rows of each zone as ``row_pos``: the candidate, then its rivals from the nearest."""
     order = [F.desc("is_candidate"), F.asc_nulls_last("distance_km"), "store"]
-    return with_position(tagged, SCENARIO_ZONE, order, "row_pos")
+    return with_position_in_stored(tagged, SCENARIO_ZONE, order, "row_pos")
 
 
 def zone_report(capture: DataFrame, candidates: DataFrame) -> DataFrame:

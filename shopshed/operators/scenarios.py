@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopshed.operators.cleaning import complete
-from shopshed.operators.joins import fan_out_join
+from shopshed.operators.joins import fan_out_join, selective_join
 from shopshed.partitioning import as_lookup, having_keys, keys_of
 from shopshed.sources.scratch import materialize
 
@@ -86,7 +86,7 @@ def in_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
 def listed_blocks(blocks: DataFrame, block_filter: DataFrame) -> DataFrame:
     """The different block rows that each scenario's filter lists."""
-    return fan_out_join(blocks, complete(block_filter).distinct(), ["block_id"]).distinct()
+    return selective_join(blocks, complete(block_filter).distinct(), ["block_id"]).distinct()
 
 
 def partial_zones(listed: DataFrame) -> DataFrame:
