@@ -105,7 +105,7 @@ class _Line(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element. ``furniture`` is the tag of the outermost piece of furniture that it lies in, if any."""
+    """An open element. ``furniture`` is the tag of the piece of furniture that it lies in, if any."""
 
     tag: str = ""
     block_depth: int = 0
@@ -154,8 +154,8 @@ class _Stripper(HTMLParser):
         parent, attributes = self.open[-1], {name: value or "" for name, value in attrs}
         landmark = LANDMARKS.get(tag) or LANDMARKS.get(attributes.get("role"), 0)
         # Some sites wrap the whole page in a form, so a landmark overrules that, and the main element anything.
-        inherited = "" if landmark and parent.furniture == "form" else parent.furniture
         own = tag if _is_furniture(tag, attributes, parent.landmark) else ""
+        inherited = "" if parent.furniture == "form" and (landmark or own) else parent.furniture
         furniture = "" if tag == "main" else inherited or own
         block_depth = len(self.open) if tag in BLOCKS else parent.block_depth
         self.depths[tag].append(len(self.open))
