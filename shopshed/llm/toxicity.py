@@ -36,7 +36,7 @@ FEATURE_BITS = 31
 # A word also counts by its first bytes, which its inflected forms share.
 STEM_BYTES = range(4, 9)
 IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
-PORTION_BYTES = 1 << 20
+PORTION_BYTES, PAIRS_AT_ONCE = 1 << 20, 1 << 18
 
 # A link weighs only its cues: features that are clearly more common in its category than outside it. Otherwise a long
 # text would be judged by the sum of thousands of chance weights, and not by the few words that matter.
@@ -55,12 +55,18 @@ class Features(NamedTuple):
 
     def among(self, cues: np.ndarray) -> Features:
         """Only the given sorted features, numbered by their place among them."""
+        return Features(*map(np.concatenate, zip(*self.matches(cues))), self.texts)
+
+    def matches(self, cues: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same as texts and places, a block at a time, so that little memory is needed however many match."""
         is_possible = np.zeros(1 << 20, bool)
         is_possible[cues % len(is_possible)] = True
-        rows = np.flatnonzero(is_possible[self.feature & (len(is_possible) - 1)])
-        place = np.searchsorted(cues, self.feature[rows]) % max(len(cues), 1)
-        found = cues[place] == self.feature[rows]
-        return Features(self.text[rows[found]], place[found], self.texts)
+        for start in range(0, len(self.feature) + 1, PAIRS_AT_ONCE):
+            block = self.feature[start : start + PAIRS_AT_ONCE]
+            rows = np.flatnonzero(is_possible[block & (len(is_possible) - 1)])
+            place = np.searchsorted(cues, block[rows]) % max(len(cues), 1)
+            found = cues[place] == block[rows]
+            yield self.text[start + rows[found]], place[found]
 
 
 class Link(NamedTuple):
@@ -118,12 +124,15 @@ def fit_toxicity(
     examples = (
         labelled_sample(documents, usable, max_examples, max_bytes)
         .select("doc_id", "marks", fold, F.make_valid_utf8("text").alias("text"))
+        .orderBy("doc_id")
         .mapInArrow(featurise, "doc_id long, marks array<boolean>, fold long, features array<int>")
         .toArrow()
-        .sort_by("doc_id")
     )
     feature, offsets = flat_values(examples["features"])
-    features = Features(np.repeat(np.arange(len(examples), dtype=np.int32), np.diff(offsets)), feature, len(examples))
+    # Copying the other columns lets go of the buffers that they share with the features.
+    examples = examples.drop_columns("features").take(np.arange(len(examples)))
+    numbers = np.arange(len(examples), dtype=np.min_scalar_type(len(examples)))
+    features = Features(np.repeat(numbers, np.diff(offsets)), feature, len(examples))
     targets = flat_values(examples["marks"])[0].reshape(-1, len(categories))
     return Chain(tuple(categories), train_links(features, targets, examples["fold"].to_numpy()))
 
@@ -210,8 +219,8 @@ def _cues(features: Features, is_positive: np.ndarray, is_negative: np.ndarray)
     candidates, inside = np.unique(features.feature[is_positive[features.text]], return_counts=True)
     tested = max(len(candidates), 1)
     candidates, inside = candidates[inside >= MIN_CUE_TEXTS], inside[inside >= MIN_CUE_TEXTS]
-    present = features.among(candidates)
-    outside = np.bincount(present.feature[is_negative[present.text]], minlength=len(candidates))
+    in_negatives = (place[is_negative[text]] for text, place in features.matches(candidates))
+    outside = sum(np.bincount(places, minlength=len(candidates)) for places in in_negatives)
     share, total = (is_positive.sum() + 0.5) / (is_positive.sum() + is_negative.sum() + 1), inside + outside
     evidence = inside * np.log(inside / (total * share))
     evidence += outside * np.log(np.maximum(outside, 1) / (total * (1 - share)))
