@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shopshed.sources.scratch import materialize, new_folder, scratch_scope
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FILTER_SLOTS = 1 << 21
 
 
 def whole_text(name: str = "text") -> Column:
@@ -35,6 +36,16 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return one_row_per_id(documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
 
 
+def possibly_among(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted documents and few others, found without a shuffle, ahead of an exact join.
+
+    The ids are hashed to a fixed number of slots, which bounds the broadcast. If they fill them all, every row passes.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS))
+    slots = F.broadcast(wanted.select(slot.alias("wanted_slot")).distinct())
+    return documents.join(slots, slot == F.col("wanted_slot"), "left_semi")
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Materialize the rows, and free the shuffle files that led to them at once instead of at some later time."""
     settings = rows.sparkSession.conf

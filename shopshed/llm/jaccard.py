@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopshed.llm.arrays import as_lists, as_matrix, changes, flat_values, list_array, offsets_of, text_portions
-from shopshed.llm.corpus import identified_texts, stored
+from shopshed.llm.corpus import identified_texts, possibly_among, stored
 from shopshed.llm.minhash import Banding, ngram_hashes, overlaps, smallest_connected
 from shopshed.operators.components import with_component
 from shopshed.partitioning import as_lookup, spread
@@ -127,7 +127,8 @@ class JaccardJoin:
         wanted = stored(candidates.select("doc_id", "copies", "leaders").join(routes, "doc_id"))
         block, other = F.col("block"), F.col("other")
         return (
-            self.texts.join(wanted, "doc_id")
+            possibly_among(self.texts, wanted)
+            .join(wanted.hint("shuffle_hash"), "doc_id")
             .select("doc_id", "copies", "leaders", "to", ngram_sets("text").alias("grams"))
             .select("doc_id", "copies", "leaders", "grams", F.inline("to"))
             .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
