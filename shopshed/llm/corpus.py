@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopshed.sources.scratch import materialize, new_folder, scratch_scope
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-FILTER_SLOTS = 1 << 21
+FILTER_WORDS, BITS_PER_ID = 1 << 21, 3
 
 
 def whole_text(name: str = "text") -> Column:
@@ -36,14 +36,17 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return one_row_per_id(documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
 
 
-def possibly_among(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+def possibly_among(documents: DataFrame, wanted: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
     """The wanted documents and few others, found without a shuffle, ahead of an exact join.
 
-    The ids are hashed to a fixed number of slots, which bounds the broadcast. If they fill them all, every row passes.
+    The ids go into a blocked Bloom filter of at most so many 64-bit words, which bounds the broadcast. At ten ids to
+    a word, about 6% of the other documents pass. A fuller filter passes more of them, but never loses a wanted one.
     """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS))
-    slots = F.broadcast(wanted.select(slot.alias("wanted_slot")).distinct())
-    return documents.join(slots, slot == F.col("wanted_slot"), "left_semi")
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64(doc_id, {seed}) & 63))" for seed in range(BITS_PER_ID)))
+    bloom = F.broadcast(wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits")))
+    is_marked = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    return documents.join(bloom, is_marked, "left_semi")
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from shopshed.llm.corpus import labelled_sample, one_row_per_id, result_of, stored
+from shopshed.llm.corpus import labelled_sample, one_row_per_id, possibly_among, result_of, stored
 from shopshed.llm.spans import merged_spans
 from shopshed.session import small_frame
 from tests.llm.support import by_id, documents
@@ -23,6 +23,16 @@ def test_the_sample_is_bounded_in_rows_and_bytes_and_has_only_labelled_documents
     assert labelled_sample(corpus, labels, 25, 40).count() == 4
 
 
+def test_the_id_filter_keeps_all_wanted_documents_and_few_others(spark):
+    corpus = spark.range(-25_000, 25_000).toDF("doc_id")
+    wanted = corpus.where("doc_id % 5 = 0")
+    passed = possibly_among(corpus, wanted, words=1_000)
+    assert passed.where("doc_id % 5 = 0").count() == 10_000
+    assert passed.where("doc_id % 5 != 0").count() < 0.08 * 40_000
+    assert possibly_among(corpus, wanted, words=1).count() == 50_000
+    assert possibly_among(corpus, wanted.limit(0)).isEmpty()
+
+
 def test_spans_merge_where_they_overlap_touch_or_nest(spark):
     ranges = [(1, 0, 9), (1, 2, 3), (1, 9, 11), (1, 12, 14), (1, 12, 14)]
     merged = merged_spans(small_frame(spark, ranges, "doc_id long, start int, end int"))
