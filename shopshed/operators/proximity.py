@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopshed.functions.geo import EARTH_RADIUS_M, HERE, METRES_PER_DEGREE, Point, distance_m, is_placed
 from shopshed.operators.joins import fan_out_join, without_partner
+from shopshed.partitioning import broadcast_limit, input_bytes
+from shopshed.sources.scratch import materialize
 
 # Circles of varying size use the first of these (largest reach, cell edge) grids that takes them, in metres.
 # One grid takes all usual search radii, and a freak radius cannot coarsen it for the others.
@@ -38,8 +41,14 @@ def within_reach(
         edges_in_use = sorted(centres.agg(F.collect_set(edge)).first()[0]) or [GRIDS_M[0][1]]
     else:
         edge, edges_in_use = reach, [reach_m]
-    cover = _cover(centres, centre, reach, edge)
-    pairs = fan_out_join(_locate(points, edges_in_use), cover, ["_cell", *same]).drop("_cell")
+    cover = materialize(_cover(centres, centre, reach, edge))
+    # Against a broadcast, a further grid costs each point one lookup. Otherwise every grid has a join of its own, in
+    # which a few freak circles are broadcast instead of having all points shuffled once more.
+    if len(edges_in_use) == 1 or input_bytes(cover) <= broadcast_limit(cover.sparkSession):
+        sides = [(_locate(points, edges_in_use), cover)]
+    else:
+        sides = [(_locate(points, [edge_m]), cover.where(edge == edge_m)) for edge_m in edges_in_use]
+    pairs = reduce(DataFrame.unionByName, (fan_out_join(*both, ["_cell", *same]) for both in sides)).drop("_cell")
     return pairs.withColumn("distance_m", distance_m(HERE, centre)).where(F.col("distance_m") < reach)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopshed.functions.geo import SITE
 from shopshed.operators.proximity import inside_bounds, out_of_reach, within_reach
-from tests.support import frame, in_order, metres, tuples
+from tests.support import frame, in_order, metres, session_settings, tuples
 
 SPOTS = [(0, 0), (180, 10), (-180, -65), (20, 89.995), (-100, -89.99), (77, 84)]
 CORNERS = [(180.0, 10.0), (-180.0, 10.0), (0.0, 90.0), (123.0, 90.0), (5.0, -90.0), (None, 0.0)]
@@ -42,12 +42,13 @@ def test_one_reach_for_all(spark, points, reach):
     assert tuples(pairs, "point", "centre") == in_order(map(tuple, np.argwhere(APART < reach).tolist()))
 
 
-def test_each_centre_with_its_own_reach(spark, points):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_each_centre_with_its_own_reach(spark, points, broadcast_limit):
     choices = [None, -5.0, 0.0, 60.0, 200.0, 900.0, 8000.0, 9000.0, 7e5, 8e6, 1.9e7, 1e300, np.inf]
     reaches = [choices[number % len(choices)] for number in range(len(CENTRES))]
-    pairs = within_reach(points, centres(spark, reaches), SITE, F.col("reach"))
-    expected = np.argwhere(APART < np.array(reaches, float)).tolist()
-    assert tuples(pairs, "point", "centre") == in_order(map(tuple, expected))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        pairs = tuples(within_reach(points, centres(spark, reaches), SITE, F.col("reach")), "point", "centre")
+    assert pairs == in_order(map(tuple, np.argwhere(APART < np.array(reaches, float)).tolist()))
 
 
 def test_points_out_of_reach(spark, points):
