@@ -201,12 +201,17 @@ def _line(first: ColumnOrName, position: str, cell: ColumnOrName) -> Column:
     return F.concat(F.array(first), placed["cell"]).alias("cells")
 
 
+def _sheet_lines(head: DataFrame, body: DataFrame) -> DataFrame:
+    """Both together. The filter drops nothing, but lets a query for the headers leave the body out of its plan."""
+    return head.unionByName(body.where("row_no > 0"))
+
+
 def factor_lines(factors: DataFrame, scenarios: DataFrame) -> DataFrame:
     """The factor sheets of the given scenarios; one without competitors gets just the header."""
     header = F.lit([ENTRY_HEADERS["factors"], FACTOR_HEADER])
     cells = F.array("store", F.col("factor").cast("string"))
     body = factors.select("scenario_id", F.col("store_pos").alias("row_no"), cells.alias("cells"))
-    return scenarios.select("scenario_id", F.lit(0).alias("row_no"), header.alias("cells")).unionByName(body)
+    return _sheet_lines(scenarios.select("scenario_id", F.lit(0).alias("row_no"), header.alias("cells")), body)
 
 
 def coverage_lines(zones: DataFrame, competitors: DataFrame, covered: DataFrame) -> DataFrame:
@@ -237,7 +242,7 @@ def coverage_lines(zones: DataFrame, competitors: DataFrame, covered: DataFrame)
         .join(headers, "scenario_id", "left")
         .select("scenario_id", F.lit(0).alias("row_no"), F.coalesce("cells", F.array(corner)).alias("cells"))
     )
-    return head.unionByName(body)
+    return _sheet_lines(head, body)
 
 
 def capture_lines(cells: DataFrame) -> DataFrame:
@@ -246,7 +251,7 @@ def capture_lines(cells: DataFrame) -> DataFrame:
     head = columns.groupBy("scenario_id", "row_no").agg(_line(F.lit("zone_id"), "column_no", "store"))
     amount = decimal_text("capture", 2)
     body = cells.groupBy("scenario_id", "row_no", "zone_id").agg(_line("zone_id", "column_no", amount))
-    return head.unionByName(body.drop("zone_id"))
+    return _sheet_lines(head, body.drop("zone_id"))
 
 
 def report_lines(report: DataFrame) -> DataFrame:
@@ -257,4 +262,4 @@ def report_lines(report: DataFrame) -> DataFrame:
     body = with_position(report, ["scenario_id"], ["zone_pos", "zone_id", "row_pos"], "row_no")
     header = F.lit([*REPORT_HEADERS.values()]).alias("cells")
     head = body.select("scenario_id").distinct().select("scenario_id", F.lit(0).alias("row_no"), header)
-    return head.unionByName(body.select("scenario_id", "row_no", F.array(*cells).alias("cells")))
+    return _sheet_lines(head, body.select("scenario_id", "row_no", F.array(*cells).alias("cells")))

@@ -11,12 +11,13 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopshed.partitioning import FILTER_KEYS, full_width
-from shopshed.session import small_frame
+from shopshed.session import concurrently, small_frame
 from shopshed.sources import folders
 from shopshed.sources.saved_table import SavedTable
 from shopshed.sources.scratch import materialize
@@ -44,15 +45,30 @@ def _scenario_id(folder: Column) -> Column:
 
 def write_sheet_files(lines: DataFrame, path: str, delimiter: str = ",") -> None:
     """Write the lines (``scenario_id``, ``row_no``, ``cells``) to a new folder, in order, a file per scenario."""
+    lines = _with_folder(lines)
+    _write_lines(lines, path, delimiter)
+    _write_long_ids(lines, path)
+
+
+def _with_folder(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("scenario", folder_name(F.col("scenario_id")))
+
+
+def _line_text(delimiter: str) -> Column:
+    """``cells`` as one line. Most lines need no quotes, which one look at the whole line shows."""
+    special = rf'[{re.escape(delimiter)}"\r\n{BYTE_ORDER_MARK}]'
 
     def quoted(cell: Column) -> Column:
-        needs_quotes = cell.rlike(rf'\A\z|[{re.escape(delimiter)}"\r\n{BYTE_ORDER_MARK}]')
         in_quotes = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(needs_quotes, in_quotes).otherwise(cell)
+        return F.when((cell == "") | cell.rlike(special), in_quotes).otherwise(cell)
+
+    needs_quotes = F.array_contains("cells", "") | F.array_join("cells", "").rlike(special)
+    return F.array_join(F.when(needs_quotes, F.transform("cells", quoted)).otherwise(F.col("cells")), delimiter, "")
 
-    text = F.array_join(F.transform("cells", quoted), delimiter, "")
+
+def _write_lines(lines: DataFrame, path: str, delimiter: str = ",") -> None:
     (
-        lines.select(folder_name(F.col("scenario_id")).alias("scenario"), "row_no", text.alias("value"))
+        lines.select("scenario", "row_no", _line_text(delimiter).alias("value"))
         .repartition(full_width(lines.sparkSession), "scenario")
         .sortWithinPartitions("scenario", "row_no")
         .drop("row_no")
@@ -60,9 +76,13 @@ def write_sheet_files(lines: DataFrame, path: str, delimiter: str = ",") -> None
         .partitionBy("scenario")
         .text(path)
     )
-    names = lines.select("scenario_id", folder_name(F.col("scenario_id")).alias("scenario"))
-    long_ids = names.where(F.col("scenario").contains(BEFORE_HASH)).distinct()
-    long_ids.write.options(**WITHOUT_CHECKSUM_FILES).partitionBy("scenario").json(path, mode="append")
+
+
+def _write_long_ids(rows: DataFrame, path: str) -> None:
+    """Put the whole id into each folder whose name was cut."""
+    long_ids = rows.where(F.col("scenario").contains(BEFORE_HASH)).select("scenario_id", "scenario")
+    if not long_ids.isEmpty():
+        long_ids.distinct().write.options(**WITHOUT_CHECKSUM_FILES).partitionBy("scenario").json(path, mode="append")
 
 
 def _read_files(spark: SparkSession, *paths: str) -> DataFrame:
@@ -161,13 +181,15 @@ class SheetShelf:
         return SavedTable(self.spark, f"{self.path}/index")
 
     def replace(self, lines: DataFrame, scenarios: DataFrame | None = None) -> SheetShelf:
-        """Replace the sheets of the scenarios in ``lines``, and withdraw those of any further ``scenarios``."""
-        lines = materialize(lines)
-        export = f"export-{uuid.uuid4().hex}"
-        write_sheet_files(lines, f"{self.path}/{export}")
-        written = lines.where(F.col("row_no") == 0).select(
-            "scenario_id", F.lit(export).alias("export"), folder_name(F.col("scenario_id")).alias("scenario")
-        )
+        """Replace the sheets of the scenarios in ``lines``, and withdraw those of any further ``scenarios``.
+
+        The lines go straight to their files. Only the headers, from which the index is made, are computed twice.
+        """
+        lines, export = _with_folder(lines), f"export-{uuid.uuid4().hex}"
+        folder = f"{self.path}/{export}"
+        entries = lines.where("row_no = 0").select("scenario_id", F.lit(export).alias("export"), "scenario")
+        _, written = concurrently(self.spark, partial(_write_lines, lines, folder), partial(materialize, entries))
+        _write_long_ids(written, folder)
         self._index.replace(written, scenarios)
         return self
 
