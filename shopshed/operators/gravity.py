@@ -152,22 +152,20 @@ class Allocation:
 
     def without_failed(self, rows: DataFrame) -> DataFrame:
         """Leave out the scenarios with a store exactly on a block, or with a block whose pulls add up to zero."""
-        return rows.join(keys_of(self._failed, "scenario_id"), "scenario_id", "left_anti")
+        return rows.join(self._failed_scenarios(), "scenario_id", "left_anti")
 
     def offending_blocks(self) -> DataFrame:
         """Every ``block_id`` with a ``problem``, by scenario. Only the failed scenarios are paired up again."""
-        by_block = self._with_pulls(selective_join(self.blocks, self._failed, AREA)).groupBy("scenario_id", "block_id")
+        failed = materialize(self.offers.join(self._failed_scenarios(), "scenario_id", "left_semi"))
+        by_block = self._with_pulls(selective_join(self.blocks, failed, AREA)).groupBy("scenario_id", "block_id")
         return block_problems(by_block.agg(F.min("distance_m").alias("nearest_m"), F.sum(SAVED.pull).alias("total")))
 
     def failures(self) -> DataFrame:
         """Why scenarios fail: ``scenario_id``, ``problem`` and the smallest ``block_id`` that has it."""
         return first_offenders(self.offending_blocks())
 
-    @cached_property
-    def _failed(self) -> DataFrame:
-        """All offers of the scenarios that fail."""
-        failing = keys_of(self.outcomes.where(SAVED.fails), "scenario_id")
-        return materialize(self.offers.join(failing, "scenario_id", "left_semi"))
+    def _failed_scenarios(self) -> DataFrame:
+        return keys_of(self.outcomes.where(SAVED.fails), "scenario_id")
 
     def _with_pulls(self, pairs: DataFrame) -> DataFrame:
         has_id = F.isnotnull("block_id")
