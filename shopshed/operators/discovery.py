@@ -22,6 +22,8 @@ from shopshed.sources.scratch import materialize
 ALL_FORMATS = "--todos--"
 # A store this close to a block is within walking distance of it.
 WALKING_M = 500.0
+# The grid cells under which a store is listed when their edge equals its reach.
+CELLS_PER_STORE = 9
 
 
 def nonblank_formats(stores: DataFrame) -> DataFrame:
@@ -117,13 +119,35 @@ def format_filter(rows: DataFrame, formats: DataFrame) -> DataFrame:
     return admitting.join(chosen, ["scenario_id", "choice"], "left_semi").drop("choice").distinct()
 
 
-def nearby_stores(zones: DataFrame, blocks: DataFrame, stores: DataFrame, reach_m: float = WALKING_M) -> DataFrame:
-    """The stores, with their format, within walking distance of any block of each scenario's zones."""
-    # Setting other zones' blocks aside is only worth it while that takes no shuffle.
-    if input_bytes(zones) <= broadcast_limit(zones.sparkSession):
-        blocks = in_zones(blocks, zones)
-    near = walkable_pairs(blocks, stores, reach_m).select("zone_id", "store", "store_format")
-    pairs = fan_out_join(zones.select(*SCENARIO_ZONE), near.distinct(), ["zone_id"])
+def walkable_stores(blocks: DataFrame, stores: DataFrame, reach_m: float = WALKING_M) -> DataFrame:
+    """The stores, with their format, within walking distance of any block of each zone."""
+    return walkable_pairs(blocks, stores, reach_m).select("zone_id", "store", "store_format").distinct()
+
+
+def walkable_in_advance(blocks: DataFrame, stores: DataFrame) -> DataFrame | None:
+    """The ``walkable_stores`` of all zones, stored; None if it pays to wait until the wanted zones are known.
+
+    It does not while the stores can be broadcast: the search is then one scan of the blocks either way.
+    """
+    if CELLS_PER_STORE * input_bytes(stores) > broadcast_limit(stores.sparkSession):
+        return None
+    return materialize(walkable_stores(blocks, stores))
+
+
+def nearby_stores(
+    zones: DataFrame,
+    blocks: DataFrame,
+    stores: DataFrame,
+    reach_m: float = WALKING_M,
+    walkable: DataFrame | None = None,
+) -> DataFrame:
+    """The ``walkable_stores`` of each scenario's zones. They are searched for unless given as ``walkable``."""
+    if walkable is None:
+        # Setting other zones' blocks aside is only worth it while that takes no shuffle.
+        if input_bytes(zones) <= broadcast_limit(zones.sparkSession):
+            blocks = in_zones(blocks, zones)
+        walkable = walkable_stores(blocks, stores, reach_m)
+    pairs = fan_out_join(zones.select(*SCENARIO_ZONE), walkable, ["zone_id"])
     return pairs.select(*SCENARIO_STORE, "store_format").distinct()
 
 
@@ -140,11 +164,12 @@ def competitor_names(
     store_zones: DataFrame,
     formats: DataFrame,
     reach_m: float = WALKING_M,
+    walkable: DataFrame | None = None,
 ) -> DataFrame:
     """Nearby stores of a chosen format, and linked stores whatever their format, city or position."""
     near, linked = concurrently(
         zones.sparkSession,
-        lambda: format_filter(nearby_stores(zones, blocks, stores, reach_m), formats),
+        lambda: format_filter(nearby_stores(zones, blocks, stores, reach_m, walkable), formats),
         lambda: coverage_pairs(zones, stores, store_zones),
     )
     return near.select(*SCENARIO_STORE).unionByName(linked.select(*SCENARIO_STORE)).distinct()
@@ -158,9 +183,10 @@ def competitor_stores(
     sites: DataFrame,
     formats: DataFrame,
     reach_m: float = WALKING_M,
+    walkable: DataFrame | None = None,
 ) -> DataFrame:
     """The stores that compete in each site's zones, nearest to the site first."""
-    names = competitor_names(zones, blocks, stores, store_zones, formats, reach_m)
+    names = competitor_names(zones, blocks, stores, store_zones, formats, reach_m, walkable)
     return nearest_first(store_distances(names, stores, sites), "store", "store_pos")
 
 

@@ -36,11 +36,15 @@ class Discovery:
         self.store_zones = data.open("blocks", "stores", "store_zones", "formats").links
         self.sites, self.stores = materialize_all(sites, data.stores)
         blocks = discovery.blocks_around(data.stored_blocks, self.sites) if single_site else data.blocks
-        self.zones = discovery.trade_zones(blocks, self.sites)
+        self.zones, walkable = concurrently(
+            data.spark,
+            partial(discovery.trade_zones, blocks, self.sites),
+            partial(discovery.walkable_in_advance, blocks, self.stores),
+        )
         search = self.zones, blocks, self.stores, self.store_zones, self.sites
         formats = data.saved("formats") if formats is None else formats
         if former_formats is None:
-            self.competitors = discovery.competitor_stores(*search, formats)
+            self.competitors = discovery.competitor_stores(*search, formats, walkable=walkable)
         else:
             self.changes = discovery.competitor_changes(*search, formats, former_formats)
             self.competitors = complete(self.changes, "store_pos").drop("change", "store_format")
