@@ -4,6 +4,10 @@ No step lists the pairs of a bucket. Identical texts are first reduced to one. E
 smallest member, its *leader*, and a text's n-grams travel once to each of its few distinct leaders. There the pairs
 are verified as a matrix, each in the first band that it shares, so no pair counts twice. A leader with many followers
 is cut into tiles.
+
+Tiles grow with the square of the followers, so a crowd of them first gives up its *core*: the texts within half the
+allowed distance of the crowd's consensus. Jaccard distance is a metric, so these are all linked with each other, and
+need only meet the texts outside the core.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopshed.llm.arrays import as_lists, as_matrix, changes, flat_values, list_array, offsets_of, text_portions
@@ -23,6 +27,8 @@ from shopshed.operators.components import with_component
 from shopshed.partitioning import as_lookup, spread
 
 PORTION_BYTES = 512 << 10
+# Up to so many blocks, copying each follower to every block costs less than the further pass that finds a core.
+CROWD_BLOCKS = 8
 
 
 class JaccardJoin:
@@ -66,11 +72,15 @@ class JaccardJoin:
 
         A group of near copies has as many links as the square of its size; ``classes`` counts them without listing.
         """
-        return self._over_tiles(_list_links, "left_id long, right_id long, similarity double")
+        candidates = _without_cores(self._candidates())
+        return self._over_tiles(candidates, _list_links, "left_id long, right_id long, similarity double")
 
     def classes(self) -> DataFrame:
         """Per document: ``class_id``, the smallest id that links lead to, and ``n_links``, copies included."""
-        summaries = stored(self._over_tiles(_summarise_links, "doc_id long, root long, links long"))
+        candidates = self._with_cores(self._candidates())
+        in_tiles = self._over_tiles(candidates, _summarise_links, "doc_id long, root long, links long")
+        in_cores = candidates.where(F.col("core_links") > 0).selectExpr("doc_id", "core AS root", "core_links AS links")
+        summaries = stored(in_tiles.unionByName(in_cores))
         linked = summaries.groupBy("doc_id").agg(F.sum("links").alias("links"))
         stars = summaries.selectExpr("doc_id AS a", "root AS b")
         linked = stored(with_component(linked, "doc_id", stars, ordered_steps=3))
@@ -85,7 +95,7 @@ class JaccardJoin:
         return self.texts.join(by_document, "doc_id", "left").select("doc_id", class_id, "n_links").fillna(0, "n_links")
 
     def _candidates(self) -> DataFrame:
-        """The originals that share a bucket, each with ``leaders``: that of its bucket in every band."""
+        """The originals that share a bucket, with the ``leaders`` of all their buckets and their ``load`` on a tile."""
         originals = self.signatures.drop("digest").join(self.originals.drop("digest"), "doc_id")
         entries = originals.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
         shared = (
@@ -101,44 +111,106 @@ class JaccardJoin:
             followers.join(originals, "doc_id").select(
                 "doc_id",
                 "copies",
-                "n_grams",
+                F.greatest("n_grams", F.lit(self.tile_grams // self.tile_texts)).alias("load"),
                 leaders.alias("leaders"),
                 F.array_distinct(F.map_values("led")).alias("visits"),
             )
         )
 
-    def _over_tiles(self, report: Callable[[pa.Table, float], pa.Table], schema: str) -> DataFrame:
-        """Deal each leader's followers with their n-gram sets to blocks, and report on every pair of blocks."""
-        n, threshold = self.n, self.threshold
+    def _with_cores(self, candidates: DataFrame) -> DataFrame:
+        """Add ``core``, the smallest id in the text's core if any, and ``core_links``, the other documents there.
 
-        @F.arrow_udf("array<long>")
-        def ngram_sets(texts: pa.Array) -> pa.Array:
-            return _ngram_sets(texts, n)
+        A text is measured against its largest crowd alone. The consensus comes from one block of that crowd; a poor
+        one makes the core smaller, but never wrong.
+        """
+        visits = candidates.select("doc_id", "copies", "load", F.explode("visits").alias("leader"))
+        crowds = visits.groupBy("leader").agg(F.sum("load").alias("crowd"))
+        blocks = self._blocks(F.col("crowd"))
+        crowds = stored(crowds.where(blocks > CROWD_BLOCKS))
+        if crowds.isEmpty():
+            return _without_cores(candidates)
+        largest = F.max(F.struct("crowd", "leader")).alias("largest")
+        homes = visits.join(crowds, "leader").groupBy("doc_id", "copies").agg(largest)
+        members = stored(self._with_grams(stored(homes.select("doc_id", "copies", "largest.*"))))
+        first_blocks = members.where(_block_among(blocks) == 0).groupBy("leader")
+        consensus = stored(first_blocks.applyInArrow(_consensus, "leader long, consensus array<long>"))
+        shared = F.size(F.array_intersect("grams", "consensus"))
+        is_close = shared / (F.size("grams") + F.size("consensus") - shared) > (1 + self.threshold) / 2
+        close = stored(members.join(consensus, "leader").where(is_close).select("doc_id", "copies", "leader"))
+        cores = as_lookup(close.groupBy("leader").agg(F.min("doc_id").alias("core"), F.sum("copies").alias("members")))
+        marks = close.join(cores, "leader").selectExpr("doc_id", "core", "members - copies AS core_links")
+        return stored(candidates.join(marks, "doc_id", "left"))
+
+    def _routes(self, candidates: DataFrame) -> DataFrame:
+        """Per text, ``to``: for each leader the text's ``block``, and ``reach``, the number of blocks that it meets.
+
+        A leader's last blocks hold its largest core, and meet only the blocks before them.
+        """
+        visits = candidates.select("doc_id", "core", "load", F.explode("visits").alias("leader"))
+        parts = visits.groupBy("leader", "core").agg(F.sum("load").alias("load"))
+        largest = F.max(F.when(F.isnotnull("core"), F.struct("load", "core"))).alias("largest")
+        core_load = F.coalesce("largest.load", F.lit(0))
+        sizes = parts.groupBy("leader").agg(F.sum("load").alias("load"), largest)
+        sizes = sizes.select(
+            "leader",
+            F.col("largest.core").alias("largest_core"),
+            self._blocks(core_load).alias("inner"),
+            self._blocks(F.col("load") - core_load).alias("outer"),
+        )
+        inner, outer, is_inner = F.col("inner"), F.col("outer"), F.col("core") == F.col("largest_core")
+        return (
+            visits.join(as_lookup(sizes), "leader")
+            .where(outer > 0)
+            .withColumn("block", F.when(is_inner, outer + _block_among(inner)).otherwise(_block_among(outer)))
+            .withColumn("reach", F.when(is_inner, outer).otherwise(outer + inner))
+            .groupBy("doc_id")
+            .agg(F.collect_list(F.struct("leader", "block", "reach")).alias("to"))
+        )
+
+    def _over_tiles(
+        self, candidates: DataFrame, report: Callable[[pa.Table, float], pa.Table], schema: str
+    ) -> DataFrame:
+        """Deal each leader's followers with their n-gram sets to blocks, and report on the blocks that meet."""
+        threshold = self.threshold
 
         def verify(tile: pa.Table) -> pa.Table:
             return report(tile, threshold)
 
-        candidates = self._candidates()
-        visits = candidates.select("doc_id", "n_grams", F.explode("visits").alias("leader"))
-        load = F.greatest(F.count("*") / self.tile_texts, F.sum("n_grams") / self.tile_grams)
-        sizes = as_lookup(visits.groupBy("leader").agg(F.ceil(load).alias("blocks")))
-        destinations = F.collect_list(F.struct("leader", "blocks")).alias("to")
-        routes = visits.join(sizes, "leader").groupBy("doc_id").agg(destinations)
-        wanted = stored(candidates.select("doc_id", "copies", "leaders").join(routes, "doc_id"))
+        # Outside a core, a text is a core of its own.
+        followers = candidates.select("doc_id", "copies", "leaders", F.coalesce("core", "doc_id").alias("core"))
         block, other = F.col("block"), F.col("other")
         return (
-            possibly_among(self.texts, wanted)
-            .join(wanted.hint("shuffle_hash"), "doc_id")
-            .select("doc_id", "copies", "leaders", "to", ngram_sets("text").alias("grams"))
-            .select("doc_id", "copies", "leaders", "grams", F.inline("to"))
-            .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            self._with_grams(stored(followers.join(self._routes(candidates), "doc_id")))
+            .select(*followers.columns, "grams", F.inline("to"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
             .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
-            .drop("other", "blocks")
+            .drop("other", "reach")
             .groupBy("leader", "low", "high")
             .applyInArrow(verify, schema)
         )
 
+    def _with_grams(self, wanted: DataFrame) -> DataFrame:
+        """Add ``grams``, the sorted n-gram set, to a stored table of documents."""
+        n = self.n
+
+        @F.arrow_udf("array<long>")
+        def ngram_sets(texts: pa.Array) -> pa.Array:
+            return _ngram_sets(texts, n)
+
+        texts = possibly_among(self.texts, wanted).join(wanted.hint("shuffle_hash"), "doc_id")
+        return texts.select(*wanted.columns, ngram_sets("text").alias("grams"))
+
+    def _blocks(self, load: Column) -> Column:
+        return F.ceil(load / self.tile_grams)
+
+
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks)
+
+
+def _without_cores(candidates: DataFrame) -> DataFrame:
+    return candidates.withColumns({"core": F.lit(None).cast("long"), "core_links": F.lit(0).cast("long")})
+
 
 def _sign(n: int, banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, _ in text_portions(batches, PORTION_BYTES):
@@ -156,6 +228,12 @@ def _ngram_sets(column: pa.Array, n: int) -> pa.Array:
     return list_array(np.concatenate(sets), offsets_of([len(own) for own in sets]))
 
 
+def _consensus(block: pa.Table) -> pa.Table:
+    """The n-grams that most texts of a block have."""
+    grams, holders = np.unique(flat_values(block["grams"])[0], return_counts=True)
+    return pa.table({"leader": block["leader"][:1], "consensus": as_lists(grams[None, 2 * holders > len(block)])})
+
+
 def _verified(tile: pa.Table, threshold: float) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
     """The tile in order, and the two rows and the similarity of each link that is this tile's to find."""
     tile = tile.sort_by("block")
@@ -166,6 +244,8 @@ def _verified(tile: pa.Table, threshold: float) -> tuple[pa.Table, np.ndarray, n
     shared, sizes = overlaps(grams, offsets, left, right), np.diff(offsets)
     similarity = shared / (sizes[left, None] + sizes[right] - shared)
     is_unmet = (similarity >= threshold) & (np.arange(left.stop)[:, None] < np.arange(right.start, right.stop))
+    cores = tile["core"].to_numpy()
+    is_unmet &= cores[left, None] != cores[right]
     is_own = np.zeros_like(is_unmet)
     for leaders in as_matrix(tile["leaders"]).T:
         meets = is_unmet & (leaders[left, None] == leaders[right])

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from shopshed.llm import jobs
+from shopshed.llm import jaccard, jobs
 from shopshed.llm.jaccard import JaccardJoin
 from shopshed.llm.minhash import Banding
 from tests.llm.support import documents, prose, sample_table
@@ -54,6 +55,28 @@ def test_odd_rows_chains_and_large_groups_equal_brute_force(spark, tile_texts):
     assert tuples(join.pairs()) == in_order(between_originals)
 
 
+def edited(seed: str, number: int, edits: int) -> str:
+    words = prose(seed, 150).split()
+    for at in random.Random(number).sample(range(len(words)), edits):
+        words[at] = f"edit{number}"
+    return " ".join(words)
+
+
+def test_crowds_with_a_core_and_a_fringe_equal_brute_force(spark):
+    texts = [edited(seed, number, 3 - number % 3) for seed in "ab" for number in range(90)]
+    texts += texts[:20] + [edited("a", 0, 0)]
+    assert tuples(JaccardJoin(documents(spark, texts), tile_texts=6).classes()) == brute_force_classes(texts)
+
+
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def refuse(tile, threshold):
+        raise AssertionError("no tile should be needed")
+
+    monkeypatch.setattr(jaccard, "_summarise_links", refuse)
+    join = JaccardJoin(documents(spark, (edited("a", number, 1) for number in range(300))), tile_texts=16)
+    assert tuples(join.classes()) == in_order((number, 0, 299) for number in range(300))
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["one text", "and another"]])
 def test_tables_without_links(spark, texts):
     assert tuples(JaccardJoin(documents(spark, texts)).classes()) == [(n, n, 0) for n in range(len(texts))]
