@@ -13,11 +13,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopshed.llm.arrays import Texts, binary_array, changes, expand, offsets_of, portions, text_portions
 from shopshed.llm.corpus import identified_texts, stored, whole_text
+from shopshed.operators.joins import fan_out_join
 from shopshed.partitioning import spread
 
 # Words are runs of ASCII letters and digits and of anything beyond ASCII. Only A to Z are lower-cased.
@@ -51,42 +52,35 @@ class PositionalIndex:
         """``doc_id`` and ``n_words`` of every document."""
         return self.rows.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("n_words").cast("long"))
 
-    def search(
-        self, items: DataFrame, window: int, slop: int = 0, block_words: int = 1 << 18, lane_words: int = 1 << 20
-    ) -> DataFrame:
+    def search(self, items: DataFrame, window: int, slop: int = 0, block_words: int = 1 << 18) -> DataFrame:
         """``doc_id``, ``item_id`` and the word range ``start`` to ``end`` wherever a window of an item occurs.
 
         A window is ``window`` consecutive words of an item's ``text``, or all of them if it has fewer. With a
         ``slop`` of 0 it must occur as an exact phrase; otherwise in order, with at most so many other words between.
         An item's occurrences that overlap or touch come as one range. Repeated items count once.
 
-        Items are dealt to blocks of about ``block_words`` and shards to lanes of about ``lane_words``. Every block
-        visits every lane, which sends it the postings of that block's terms alone.
+        Items are dealt to blocks of about ``block_words``. Every block visits every shard, which sends it the postings
+        of that block's terms alone, so a task never holds more than one shard and one block at a time.
         """
         words = F.regexp_extract_all(F.translate(whole_text(), LETTERS.upper(), LETTERS), F.lit(WORD), 0)
         asked = items.select("item_id", words.cast("array<binary>").alias("words")).where(F.size("words") > 0)
         asked = stored(asked.distinct().withColumn("item", F.monotonically_increasing_id()))
-        blocks, lanes = _parts(asked, F.size("words"), block_words), _parts(self.rows, F.col("n_words"), lane_words)
-        dealt = asked.select("item", "words", F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block"))
+        blocks = max(1, math.ceil((asked.agg(F.sum(F.size("words"))).first()[0] or 0) / block_words))
+        dealt = asked.select("item", "words", F.pmod(F.hash("item"), F.lit(blocks)).alias("block"))
         terms = stored(dealt.select(F.explode("words").alias("term"), "block").distinct())
-        places = self.rows.where(F.col("doc_id").isNotNull()).drop("term", "gaps").withColumn("block", _each(blocks))
+        each_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        places = self.rows.where(F.col("doc_id").isNotNull()).drop("term", "gaps").withColumn("block", each_block)
         postings = self.rows.select("shard", "term", "gaps").join(terms, "term")
         served = postings.unionByName(places, allowMissingColumns=True)
-        served = served.withColumn("lane", F.pmod(F.xxhash64("shard"), F.lit(lanes)))
-        tiles = served.groupBy("lane", "block").cogroup(dealt.withColumn("lane", _each(lanes)).groupBy("lane", "block"))
+        tile = ["shard", "block"]
+        # A shard is named after its first document, so that row stands for it.
+        meetings = places.where(F.col("doc_id") == F.col("shard")).select("doc_id", "block").toDF(*tile)
+        tiles = served.groupBy(tile).cogroup(fan_out_join(meetings, dealt, ["block"]).groupBy(tile))
         schema = "doc_id long, item long, start int, end int"
-        found = tiles.applyInArrow(lambda lane, block: _search_lane(lane, block, window, slop), schema)
+        found = tiles.applyInArrow(lambda shard, block: _search_shard(shard, block, window, slop), schema)
         return found.join(asked.select("item", "item_id"), "item").select("doc_id", "item_id", "start", "end")
 
 
-def _parts(rows: DataFrame, size: Column, limit: int) -> int:
-    return max(1, math.ceil((rows.agg(F.sum(size)).first()[0] or 0) / limit))
-
-
-def _each(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
-
-
 def _invert(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each portion of the texts becomes a shard, named after its first document."""
     types = dict(term=pa.binary(), gaps=pa.binary(), doc_id=pa.int64(), first_word=pa.int32(), n_words=pa.int32())
@@ -109,12 +103,10 @@ def _invert(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield rows(ids[0], len(lists) - 1, term=words.dictionary, gaps=binary_array(gaps.view(np.uint8), 4 * lists))
 
 
-def _search_lane(rows: pa.Table, items: pa.Table, window: int, slop: int) -> pa.Table:
-    found = [MATCHES.empty_table()]
-    if len(rows) and len(items):
-        for name in rows.filter(rows["term"].is_valid())["shard"].unique():
-            found += _Shard(rows.filter(pc.equal(rows["shard"], name))).search(items, window, slop)
-    return pa.concat_tables(found)
+def _search_shard(rows: pa.Table, items: pa.Table, window: int, slop: int) -> pa.Table:
+    has_postings = rows["term"].null_count < len(rows)
+    found = _Shard(rows).search(items, window, slop) if has_postings else []
+    return pa.concat_tables([MATCHES.empty_table(), *found])
 
 
 class _Shard:

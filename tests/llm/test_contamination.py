@@ -36,17 +36,25 @@ def benchmark(spark, items):
     return with_clashing_columns(small_frame(spark, items, "item_id long, text string"))
 
 
-@pytest.mark.parametrize("slop", [0, 2])
-def test_phrases_and_proximity_over_many_shards_and_blocks(spark, slop):
+def check_many_shards_and_blocks(spark, slop: int) -> None:
     chance = random.Random(slop)
     texts = [" ".join(chance.choices("aaabbcde", k=chance.randrange(25))) for _ in range(150)]
     items = [(n, " ".join(chance.choices("abcdef", k=1 + n % 7))) for n in range(30)]
     index = PositionalIndex.build(documents(spark, texts), shard_bytes=150)
-    found = tuples(index.search(benchmark(spark, items), 4, slop, block_words=40, lane_words=300))
+    found = tuples(index.search(benchmark(spark, items), 4, slop, block_words=40))
     hits = {(doc_id, item_id, at) for doc_id, item_id, start, end in found for at in range(start, end)}
     assert hits == brute_force(texts, items, 4, slop)
 
 
+@pytest.mark.parametrize("slop", [0, 2])
+def test_phrases_and_proximity_over_many_shards_and_blocks(spark, slop):
+    check_many_shards_and_blocks(spark, slop)
+
+
+def test_a_benchmark_too_large_to_broadcast(spark, as_if_large):
+    check_many_shards_and_blocks(spark, 1)
+
+
 def test_odd_rows_equal_brute_force(spark):
     leak = prose("leak", 14).split()
     texts = [" ".join(leak), None, "", "?!", " ".join(leak[:9]), " ".join(leak[9:]), "_\n".join(leak[2:12]), "X é y"]
