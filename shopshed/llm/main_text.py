@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from html.parser import HTMLParser
-from itertools import groupby
+from itertools import groupby, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -76,12 +76,34 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 86, min_sh
 
 def page_text(html: str, window: int, surge: int, min_share: float) -> str:
     """The text between the surge and dive points of one page."""
-    lines = _Stripper(window).lines_of(html)
-    # Where a page says where its content is, text elsewhere weighs nothing.
+    stripper = _Stripper(window)
+    text = _content(stripper.lines_of(html), window, surge, min_share)
+    if len(text) >= surge or not stripper.around_titles:
+        return text
+    # A wrapper such as "content-sidebar-wrap" is named like furniture, but holds the title and the whole article.
+    unwrapped = _content(_Stripper(window, stripper.around_titles).lines_of(html), window, surge, min_share)
+    return unwrapped if len(unwrapped) >= len(text) + surge else text
+
+
+def _content(lines: list[_Line], window: int, surge: int, min_share: float) -> str:
+    """Where a page says where its content is, text elsewhere weighs nothing, unless what it marks are mere teasers."""
+
+    def stretches_in(landmark: int) -> list[list[_Line]]:
+        lengths = [len(line.text) if line.landmark == landmark else 0 for line in lines]
+        stretches = content_stretches(lengths, window, surge, min_share)
+        return [[lines[number] for number in stretch if lengths[number]] for stretch in stretches]
+
+    def text_of(stretches: list[list[_Line]]) -> str:
+        return " ".join(line.text for stretch in stretches for line in stretch)
+
     firmest = max((line.landmark for line in lines), default=0)
-    lengths = [len(line.text) if line.landmark == firmest else 0 for line in lines]
-    stretches = content_stretches(lengths, window, surge, min_share)
-    return " ".join(lines[number].text for stretch in stretches for number in stretch if lengths[number])
+    titled = max((line.landmark for line in lines if line.is_title), default=firmest)
+    marked = text_of(stretches_in(firmest))
+    if titled == firmest:
+        return marked
+    unmarked = stretches_in(titled)
+    under_title = text_of([stretch for stretch in unmarked if any(line.is_title for line in stretch)])
+    return text_of(unmarked) if len(under_title) >= surge and len(marked) < min_share * len(under_title) else marked
 
 
 def content_stretches(lengths: list[int], window: int, surge: int, min_share: float) -> list[range]:
@@ -102,11 +124,13 @@ def content_stretches(lengths: list[int], window: int, surge: int, min_share: fl
 class _Line(NamedTuple):
     text: str = ""
     landmark: int = 0
+    is_title: bool = False
 
 
 class _Element(NamedTuple):
-    """An open element. ``furniture`` is the tag of the piece of furniture that it lies in, if any."""
+    """An open element, numbered in page order. ``furniture`` is the tag of the furniture that it lies in, if any."""
 
+    number: int = 0
     tag: str = ""
     block_depth: int = 0
     landmark: int = 0
@@ -117,12 +141,16 @@ class _Stripper(HTMLParser):
     """Strips markup: a line for each block of text, and blank lines for the layout between blocks.
 
     Lines follow the tags, not the line feeds, since many pages are served as one line. Inside an article the layout
-    leaves no blank lines, so that an advert or a figure does not end it.
+    leaves no blank lines, so that an advert or a figure does not end it. Nor do those end a run of paragraphs that
+    share a container. The names of the elements numbered in ``wrappers`` are ignored.
     """
 
-    def __init__(self, window: int) -> None:
+    def __init__(self, window: int, wrappers: Container[int] = ()) -> None:
         super().__init__()
-        self.window = window
+        self.window, self.wrappers = window, wrappers
+        self.around_titles: set[int] = set()
+        self.elements = 0
+        self.last_container: int | None = None
         self.lines: list[_Line] = []
         self.open = [_Element()]
         self.depths: dict[str, list[int]] = defaultdict(list)
@@ -151,15 +179,19 @@ class _Stripper(HTMLParser):
                 self._close_from(depth)
         if tag in VOID:
             return
+        if tag == "h1":
+            ancestors = (element.number for element in reversed(self.open))
+            self.around_titles.update(takewhile(lambda number: number not in self.around_titles, ancestors))
+        self.elements += 1
         parent, attributes = self.open[-1], {name: value or "" for name, value in attrs}
         landmark = LANDMARKS.get(tag) or LANDMARKS.get(attributes.get("role"), 0)
         # Some sites wrap the whole page in a form, so a landmark overrules that, and the main element anything.
-        own = tag if _is_furniture(tag, attributes, parent.landmark) else ""
+        own = tag if _is_furniture(tag, attributes, parent.landmark, self.elements not in self.wrappers) else ""
         inherited = "" if parent.furniture == "form" and (landmark or own) else parent.furniture
         furniture = "" if tag == "main" else inherited or own
         block_depth = len(self.open) if tag in BLOCKS else parent.block_depth
         self.depths[tag].append(len(self.open))
-        self.open.append(_Element(tag, block_depth, max(landmark, parent.landmark), furniture))
+        self.open.append(_Element(self.elements, tag, block_depth, max(landmark, parent.landmark), furniture))
         self._cross(self.open[-1], parent)
 
     def handle_endtag(self, tag: str) -> None:
@@ -199,19 +231,23 @@ class _Stripper(HTMLParser):
         block = self.open[element.block_depth].tag
         if self.has_link and not self.has_own_words and block not in PROSE:
             self.blanks += not element.landmark
+            self.last_container = None
         elif text:
-            self.lines += [_Line()] * min(self.blanks, self.window) + [_Line(text, element.landmark)]
-            self.blanks = int(block not in LAYOUT and not element.landmark)
+            parent = self.open[element.block_depth - 1]
+            container = parent.number if block in PROSE and parent.tag in ("div", "section") else None
+            most_blanks = 1 if container and container == self.last_container else self.window
+            self.lines += [_Line()] * min(self.blanks, most_blanks) + [_Line(text, element.landmark, block == "h1")]
+            self.blanks, self.last_container = int(block not in LAYOUT and not element.landmark), container
         self.pieces, self.has_link, self.has_own_words = [], False, False
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], landmark: int) -> bool:
+def _is_furniture(tag: str, attributes: dict[str, str], landmark: int, heeds_names: bool) -> bool:
     if tag in FURNITURE or tag == "header" and not landmark:
         return True
     if not attributes or tag in ("html", "body"):
         return False
     names = DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    words = {word.lower() for word in NAME_WORD.findall(names)}
+    words = {word.lower() for word in NAME_WORD.findall(names) if heeds_names}
     return (
         not FURNITURE_NAMES.isdisjoint(words)
         or ("header" in words and not landmark)

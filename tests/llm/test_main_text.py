@@ -30,6 +30,11 @@ LAYOUTS = {
     f"<script>x = '</p>{ASIDE}'</script><div><div><p>{SECOND}</p></div></div>End.</main></form>",
     "wrapped": f"<form><div class='page-with-sidebar'><article>Title<p>{FIRST}<p>{SECOND}<p>End.</article>"
     f"<div class='sidebar'><article>{FIRST}</article></div></div></form>",
+    "misnamed wrapper": f"<div class='content-sidebar-wrap'><article class='post comments-open'><h1>Title</h1>"
+    f"<p>{FIRST}<p>{SECOND}<p>End.</article><div class='sidebar'><p>{FIRST}</div></div>",
+    "teasers": f"<div><h1>Title</h1><p>{FIRST}<p>{SECOND}<p>End.</div><div><article><p>{ASIDE}</article></div>",
+    "pictures": f"<div><h1>Title</h1><div><img></div><p>{FIRST}<p>{SECOND}<div><div class='ad'>{ASIDE}</div></div>"
+    f"<p>End.</p>{MENU}<p>Imprint</div><div><p>{ASIDE}</div>",
 }
 
 
@@ -42,6 +47,12 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert extracted(LAYOUTS[layout]) == f"Title {FIRST} {SECOND} End."
 
 
+@pytest.mark.parametrize("article", ["", "<article>Short.</article>"])
+def test_the_title_of_a_site_does_not_make_its_furniture_content(article):
+    page = f"<div class='masthead'><h1>Site</h1></div>{article}<div class='comments'><p>{FIRST}</div>"
+    assert extracted(page) == ("Short." if article else "")
+
+
 def test_text_runs_from_the_foot_of_a_surge_to_the_dive():
     lengths = [20, 0, 0, 0, 5, 200, 0, 0, 7, 0, 0, 0, 80, 0, 0, 0, 90]
     kept = [lengths[number] for stretch in content_stretches(lengths, 3, 86, 0.3) for number in stretch]
