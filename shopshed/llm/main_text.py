@@ -8,10 +8,11 @@ Extraction Based on the Line-Block Distribution Function", 2010).
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+import sys
+from collections import Counter, defaultdict
 from collections.abc import Container, Iterator
 from html.parser import HTMLParser
-from itertools import groupby, takewhile
+from itertools import accumulate, groupby, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,7 +24,8 @@ from shopshed.partitioning import spread
 
 # HTML elements by what they do to the lines.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | {"p"}
 LAYOUT = frozenset("html body main article section div center header footer nav aside form fieldset dialog".split())
 BLOCKS = PROSE | LAYOUT | frozenset(
     "address blockquote br caption dd details dl dt figcaption figure hgroup hr li menu ol pre summary "
@@ -58,8 +60,9 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 86, min_sh
     """``page_id``, ``url`` and the main ``text`` of each row's whole ``html``.
 
     A stretch of lines is content if some ``window`` of them reaches ``surge`` characters, or the page's peak if that
-    is lower, and if it has ``min_share`` of the text of the largest stretch. Character references are decoded, white
-    space becomes one space, and blocks are joined in page order by one space.
+    is lower, and if it has ``min_share`` of the text of the largest stretch. The stretches that share the largest one's
+    container are parts of the same article, and need neither. Character references are decoded, white space becomes
+    one space, and blocks are joined in page order by one space.
 
     Every row gives one row, repeated ones too; ``page_id`` and ``url`` pass through, null or not. Null, empty or
     textless html gives an empty text. Broken markup is read as far as it makes sense, and invalid UTF-8 as U+FFFD.
@@ -77,33 +80,43 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 86, min_sh
 def page_text(html: str, window: int, surge: int, min_share: float) -> str:
     """The text between the surge and dive points of one page."""
     stripper = _Stripper(window)
-    text = _content(stripper.lines_of(html), window, surge, min_share)
-    if len(text) >= surge or not stripper.around_titles:
-        return text
-    # A wrapper such as "content-sidebar-wrap" is named like furniture, but holds the title and the whole article.
-    unwrapped = _content(_Stripper(window, stripper.around_titles).lines_of(html), window, surge, min_share)
-    return unwrapped if len(unwrapped) >= len(text) + surge else text
-
-
-def _content(lines: list[_Line], window: int, surge: int, min_share: float) -> str:
+    lines = stripper.lines_of(html)
+    # Unmerged, so that scraps around a wrapper do not add up to an article.
+    found = len(_content(lines, window, surge, min_share, merges=False))
+    if found < surge and stripper.around_titles:
+        # A wrapper such as "content-sidebar-wrap" is named like furniture, but holds the title and the whole article.
+        unwrapped = _content(_Stripper(window, stripper.around_titles).lines_of(html), window, surge, min_share)
+        if len(unwrapped) >= found + surge:
+            return unwrapped
+    return _content(lines, window, surge, min_share)
+
+
+def _content(lines: list[_Line], window: int, surge: int, min_share: float, merges: bool = True) -> str:
     """Where a page says where its content is, text elsewhere weighs nothing, unless what it marks are mere teasers."""
 
-    def stretches_in(landmark: int) -> list[list[_Line]]:
+    def stretches_in(landmark: int, merges: bool, share: float = min_share) -> list[list[int]]:
         lengths = [len(line.text) if line.landmark == landmark else 0 for line in lines]
-        stretches = content_stretches(lengths, window, surge, min_share)
-        return [[lines[number] for number in stretch if lengths[number]] for stretch in stretches]
+        stretches = content_stretches(lengths, window, surge, share)
+        if merges:
+            stretches = _with_whole_article(stretches, lines, lengths, window, surge)
+        kept = ([number for number in stretch if lines[number].text] for stretch in stretches)
+        runs = (run for stretch in kept for run in groupby(stretch, lambda number: lines[number].landmark))
+        return [list(run) for mark, run in runs if mark == landmark]
+
+    def text_of(stretches: list[list[int]]) -> str:
+        return " ".join(lines[number].text for stretch in sorted(stretches) for number in stretch)
 
-    def text_of(stretches: list[list[_Line]]) -> str:
-        return " ".join(line.text for stretch in stretches for line in stretch)
+    def dwarf_the_marked(stretches: list[list[int]]) -> bool:
+        under_title = text_of([stretch for stretch in stretches if any(lines[number].is_title for number in stretch)])
+        return len(under_title) >= surge and len(text_of(marked)) < min_share * len(under_title)
 
     firmest = max((line.landmark for line in lines), default=0)
     titled = max((line.landmark for line in lines if line.is_title), default=firmest)
-    marked = text_of(stretches_in(firmest))
-    if titled == firmest:
-        return marked
-    unmarked = stretches_in(titled)
-    under_title = text_of([stretch for stretch in unmarked if any(line.is_title for line in stretch)])
-    return text_of(unmarked) if len(under_title) >= surge and len(marked) < min_share * len(under_title) else marked
+    marked = stretches_in(firmest, merges)
+    if titled == firmest or not dwarf_the_marked(unmarked := stretches_in(titled, merges)):
+        return text_of(marked)
+    # What is long only once merged may as well be a sidebar beside a short article, so then both are kept.
+    return text_of(unmarked if dwarf_the_marked(stretches_in(titled, merges=False, share=0)) else unmarked + marked)
 
 
 def content_stretches(lengths: list[int], window: int, surge: int, min_share: float) -> list[range]:
@@ -121,20 +134,136 @@ def content_stretches(lengths: list[int], window: int, surge: int, min_share: fl
     return [stretch for stretch, size in surging if size >= min_share * largest]
 
 
-class _Line(NamedTuple):
-    text: str = ""
-    landmark: int = 0
-    is_title: bool = False
+def _with_whole_article(
+    stretches: list[range], lines: list[_Line], lengths: list[int], window: int, surge: int
+) -> list[range]:
+    """Merge the largest of the stretches with all others of the page that lie in the article's container."""
+    sizes = [sum(lengths[stretch.start : stretch.stop]) for stretch in stretches]
+    if sum(sizes) == sum(lengths):
+        return stretches
+    largest = stretches[sizes.index(max(sizes))]
+    parts = _parts(lines, lengths, max(largest, key=lengths.__getitem__), window, surge)
+    main = next(part for part in parts if part.numbers == largest)
+    depth = _container_depth(parts, main, surge)
+
+    def is_inside(part: _Part) -> bool:
+        """A few bare words beyond a menu, such as an imprint, neither open nor close an article."""
+        is_wrapped_alike = part.core.block_depth > depth + 1 and not part.layouts.isdisjoint(main.layouts)
+        is_bare = not (part.headings or part.core.section_depth > depth or is_wrapped_alike)
+        return part.depth >= depth and not (part.is_stray and is_bare)
+
+    inside = [part.numbers for part in parts if part is main or is_inside(part)]
+    article = range(inside[0].start, inside[-1].stop)
+    outside = [stretch for stretch in stretches if stretch.start not in article]
+    return sorted([article, *outside], key=lambda stretch: stretch.start)
+
+
+def _parts(lines: list[_Line], lengths: list[int], anchor: int, window: int, surge: int) -> list[_Part]:
+    """Every stretch between two dives, however short, as it lies to the line numbered ``anchor``."""
+    shared = [line.shared_depth for line in lines]
+    depths = list(accumulate(shared[anchor:0:-1], min))[::-1]
+    depths += accumulate(shared[anchor + 1 :], min, initial=lines[anchor].block.block_depth)
+    menus = list(accumulate(line.follows_menu for line in lines))
+    between_menus: Counter[int] = Counter()
+    for menu, length in zip(menus, lengths):
+        between_menus[menu] += length
+
+    def part(stretch: range) -> _Part:
+        numbers = [number for number in stretch if lengths[number]]
+        blocks, menu = [lines[number].block for number in numbers], menus[numbers[0]]
+        return _Part(
+            numbers=stretch,
+            size=sum(lengths[number] for number in numbers),
+            depth=max(depths[number] for number in numbers),
+            core=lines[max(numbers, key=lengths.__getitem__)].block,
+            layouts={block.layout for block in blocks},
+            headings=[(block, depths[number]) for number, block in zip(numbers, blocks) if block.tag in HEADINGS],
+            is_stray=menu != menus[anchor] and between_menus[menu] < surge,
+        )
+
+    return [part(stretch) for stretch in content_stretches(lengths, window, 0, 0)]
+
+
+def _container_depth(parts: list[_Part], main: _Part, surge: int) -> int:
+    """The depth of the innermost element that holds the main stretch, its title, and the stretches that continue it."""
+    core = main.core
+    titles = [
+        (part.numbers.start, depth)
+        for part in parts
+        for block, depth in part.headings
+        # A title in a box of its own beyond a menu is that of the site.
+        if block.tag == "h1" and not (part.is_stray and depth < block.block_depth - 1)
+    ]
+    opening = titles[0][0] if titles else 0
+    titled = min(core.block_depth - (core.tag in PROSE), max((depth for _, depth in titles), default=core.block_depth))
+    nearest = max(part.depth for part in parts if part is not main)
+    neighbours = [part for part in parts if part is not main and part.depth >= nearest and not part.is_stray]
+    sequel = sum(part.size for part in neighbours if part.numbers.start >= opening)
+    chapters = (part.numbers.start for part in parts if part.headings and part.depth <= core.frame_depth)
+    first_chapter = next((start for start in chapters if start >= opening), sys.maxsize)
+
+    def continues(part: _Part) -> bool:
+        if min(part.core.section_depth, core.section_depth) > part.depth:
+            return True
+        if part.is_stray:
+            return False
+        is_alike = part.numbers.start >= opening and not part.layouts.isdisjoint(main.layouts)
+        # All of a page shares its body, so that says little once the article has an element of its own.
+        if part.depth <= core.frame_depth < (titled if titles else nearest):
+            return is_alike and part.numbers.start >= first_chapter
+        is_fragment = not main.headings or core.section_depth > part.depth
+        is_chapter = part.numbers.start >= opening and bool(part.headings or part.core.section_depth > part.depth)
+        surges = max(part.size, sequel) >= surge
+        return is_alike or part.depth >= min(nearest, titled) and (is_fragment or is_chapter or surges)
+
+    depth = min([titled, *(part.depth for part in parts if continues(part))])
+    return max(depth, core.frame_depth) if core.landmark else depth
 
 
 class _Element(NamedTuple):
-    """An open element, numbered in page order. ``furniture`` is the tag of the furniture that it lies in, if any."""
+    """An open element, numbered in page order. ``furniture`` is the tag of the furniture that it lies in, if any.
+
+    Elements have the same ``layout`` if blocks of the same tags and classes lead to them. The depths are those of the
+    innermost block, section, and body or landmark that the element is or lies in.
+    """
 
     number: int = 0
     tag: str = ""
     block_depth: int = 0
     landmark: int = 0
     furniture: str = ""
+    layout: int = 0
+    section_depth: int = 0
+    frame_depth: int = 0
+
+
+class _Line(NamedTuple):
+    """``shared_depth`` is that of the innermost element that holds both this line and the last line with text."""
+
+    text: str = ""
+    landmark: int = 0
+    block: _Element = _Element()
+    shared_depth: int = sys.maxsize
+    follows_menu: bool = False
+
+    @property
+    def is_title(self) -> bool:
+        return self.block.tag == "h1"
+
+
+class _Part(NamedTuple):
+    """A stretch, with the block of its longest line as ``core``. It is stray if menus part it from all longer text.
+
+    Its depth, and that beside each heading, is that of the innermost element that also holds the main stretch's core.
+    """
+
+    numbers: range
+    size: int
+    depth: int
+    core: _Element
+    layouts: set[int]
+    headings: list[tuple[_Element, int]]
+    is_stray: bool
 
 
 class _Stripper(HTMLParser):
@@ -154,9 +283,10 @@ class _Stripper(HTMLParser):
         self.lines: list[_Line] = []
         self.open = [_Element()]
         self.depths: dict[str, list[int]] = defaultdict(list)
+        self.layouts: dict[tuple[int, str, str], int] = {}
         self.pieces: list[str] = []
         self.has_link = self.has_own_words = False
-        self.blanks = 0
+        self.blanks = self.link_lines = self.shared_depth = 0
 
     def lines_of(self, html: str) -> list[_Line]:
         self.feed(LONG_REFERENCE.sub(r"&#\1", html))
@@ -189,9 +319,15 @@ class _Stripper(HTMLParser):
         own = tag if _is_furniture(tag, attributes, parent.landmark, self.elements not in self.wrappers) else ""
         inherited = "" if parent.furniture == "form" and (landmark or own) else parent.furniture
         furniture = "" if tag == "main" else inherited or own
-        block_depth = len(self.open) if tag in BLOCKS else parent.block_depth
-        self.depths[tag].append(len(self.open))
-        self.open.append(_Element(self.elements, tag, block_depth, max(landmark, parent.landmark), furniture))
+        depth, block_depth, layout = len(self.open), parent.block_depth, parent.layout
+        if tag in BLOCKS:
+            block_depth = depth
+            layout = self.layouts.setdefault((layout, tag, attributes.get("class", "")), self.elements)
+        section = depth if tag == "section" else parent.section_depth
+        frame = depth if landmark > parent.landmark or tag in ("html", "body") else parent.frame_depth
+        landmark = max(landmark, parent.landmark)
+        self.depths[tag].append(depth)
+        self.open.append(_Element(self.elements, tag, block_depth, landmark, furniture, layout, section, frame))
         self._cross(self.open[-1], parent)
 
     def handle_endtag(self, tag: str) -> None:
@@ -212,6 +348,7 @@ class _Stripper(HTMLParser):
             self.has_own_words = any(map(str.isalnum, data))
 
     def _close_from(self, depth: int) -> None:
+        self.shared_depth = min(self.shared_depth, depth - 1)
         while len(self.open) > depth:
             element = self.open.pop()
             self.depths[element.tag].pop()
@@ -231,12 +368,16 @@ class _Stripper(HTMLParser):
         block = self.open[element.block_depth].tag
         if self.has_link and not self.has_own_words and block not in PROSE:
             self.blanks += not element.landmark
+            self.link_lines += 1
             self.last_container = None
         elif text:
             parent = self.open[element.block_depth - 1]
             container = parent.number if block in PROSE and parent.tag in ("div", "section") else None
             most_blanks = 1 if container and container == self.last_container else self.window
-            self.lines += [_Line()] * min(self.blanks, most_blanks) + [_Line(text, element.landmark, block == "h1")]
+            follows_menu = self.link_lines >= self.window
+            line = _Line(text, element.landmark, self.open[element.block_depth], self.shared_depth, follows_menu)
+            self.lines += [_Line()] * min(self.blanks, most_blanks) + [line]
+            self.link_lines, self.shared_depth = 0, element.block_depth
             self.blanks, self.last_container = int(block not in LAYOUT and not element.landmark), container
         self.pieces, self.has_link, self.has_own_words = [], False, False
 

@@ -36,17 +36,91 @@ LAYOUTS = {
     "pictures": f"<div><h1>Title</h1><div><img></div><p>{FIRST}<p>{SECOND}<div><div class='ad'>{ASIDE}</div></div>"
     f"<p>End.</p>{MENU}<p>Imprint</div><div><p>{ASIDE}</div>",
 }
+LEAD, LONG, BLURB = prose(5, 100), prose(6, 3_000), prose(7, 30)
+# Ways to wrap each part of an article that no element marks.
+PARTS = ["<section>{}</section>", "<div>{}</div>", "<div class='row'><div class='cell'>{}</div></div>"]
 
 
 def extracted(markup: str) -> str:
     return page_text(markup, 3, 86, 0.3)
 
 
+def without_tags(markup: str) -> str:
+    return " ".join(re.sub("<[^>]*>", " ", markup.replace(MENU, "")).split())
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_whole_and_alone(layout):
     assert extracted(LAYOUTS[layout]) == f"Title {FIRST} {SECOND} End."
 
 
+@pytest.mark.parametrize("part", PARTS)
+@pytest.mark.parametrize(
+    "contents",
+    [
+        [f"<h1>Title</h1><p>{LEAD}</p>", f"<p>{LONG}</p>"],
+        [f"<h1>Title</h1><p>{LONG}</p>", f"<h2>More</h2><p>{LEAD}</p>", "<p>End.</p>"],
+        [f"<h1>Title</h1><p>{LONG}</p>", "<p>End.</p>"],
+        ["<h1>Title</h1>", *(f"<p>{text}</p>" for text in ("Yes.", LEAD, "No.", LONG, SECOND, "End."))],
+        [f"<p>{text}</p>" for text in ("Yes.", LONG, LEAD, "End.")],
+        ["<h1>Title</h1>", MENU, f"<p>{LEAD}</p>", MENU, f"<p>{LONG}</p>", MENU, "<p>End.</p>"],
+        [f"<h1>One</h1><p>{LEAD}</p>", f"<h1>Two</h1><p>{LONG}</p>"],
+    ],
+    ids=["short lead", "longest first", "short end", "paragraphs", "no title", "lists of links", "two titles"],
+)
+def test_an_unmarked_article_keeps_its_parts_however_unequal(part, contents):
+    article = "".join(map(part.format, contents))
+    page = f"<body><div><p>{BLURB}</p></div><div>{article}</div><div><p>{BLURB}</p></div></body>"
+    assert extracted(page) == without_tags(article)
+
+
+@pytest.mark.parametrize("part", PARTS)
+@pytest.mark.parametrize("texts", [(LEAD, LONG), (LONG, LEAD)], ids=["longest last", "longest first"])
+@pytest.mark.parametrize("container", ["body", "div"])
+def test_nested_parts_are_kept(part, texts, container):
+    chapters = zip(("<h1>Title</h1>", "<h2>More</h2>"), texts)
+    article = "".join(part.format(part.format(head) + part.format(f"<p>{text}</p>")) for head, text in chapters)
+    assert extracted(f"<{container}>{article}</{container}>") == without_tags(article)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{LAYOUTS['unnamed']}</div>",
+        f"<div><div><h1>Site</h1></div>{MENU}<div class='story'><h2>Title</h2><p>{FIRST}<p>{SECOND}<p>End.</div>"
+        "<div class='bottom'><p>Imprint</div></div>",
+        f"<div><article><h1>Title</h1><p>{FIRST}<p>{SECOND}<p>End.</article><article><p>{ASIDE}</article></div>",
+    ],
+    ids=["asides", "title of the site", "another article"],
+)
+def test_a_wrapper_of_the_page_is_not_taken_for_the_article(page):
+    assert extracted(page) == f"Title {FIRST} {SECOND} End."
+
+
+@pytest.mark.parametrize("container", ["div", "main"])
+def test_a_teaser_between_unequal_parts_does_not_replace_them(container):
+    parts = f"<section><h1>Title</h1><p>{LEAD}</section><article><p>{ASIDE}</article><section><p>{LONG}</section>"
+    assert extracted(f"<{container}>{parts}</{container}>") == f"Title {LEAD} {LONG}"
+
+
+def test_long_text_after_a_marked_article_does_not_make_it_a_teaser():
+    assert extracted(f"<div><h1>Title</h1><article><p>{FIRST}</article><div><p>{LONG}</div></div>") == FIRST
+
+
+def test_scraps_that_add_up_do_not_displace_the_article():
+    boxes = f"<div><p>{ASIDE}</p></div>" * 40
+    assert FIRST in extracted(f"<div><h1>Site</h1></div><div>{boxes}</div><article><p>{FIRST}</article>")
+    notes = "".join(f"<div><p>{'x' * length}</p></div>" for length in (50, 45, 40))
+    page = f"<div class='content-sidebar-wrap'><article><h1>Title</h1><p>{FIRST}</article></div>{notes}"
+    assert extracted(page) == f"Title {FIRST}"
+
+
+def test_short_parts_of_different_layouts_surge_together():
+    parts = "".join(f"<div class='part-{number}'><p>{prose(number, 5)}</p></div>" for number in range(9))
+    article = f"<div><h1>Title</h1><p>{LONG}</p></div>{parts}"
+    assert extracted(f"<div>{article}</div>") == without_tags(article)
+
+
 @pytest.mark.parametrize("article", ["", "<article>Short.</article>"])
 def test_the_title_of_a_site_does_not_make_its_furniture_content(article):
     page = f"<div class='masthead'><h1>Site</h1></div>{article}<div class='comments'><p>{FIRST}</div>"
