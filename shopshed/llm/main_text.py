@@ -186,7 +186,7 @@ def _parts(lines: list[_Line], lengths: list[int], anchor: int, window: int, sur
 
 def _container_depth(parts: list[_Part], main: _Part, surge: int) -> int:
     """The depth of the innermost element that holds the main stretch, its title, and the stretches that continue it."""
-    core = main.core
+    core, is_mere_heading = main.core, main.core.tag in HEADINGS
     titles = [
         (part.numbers.start, depth)
         for part in parts
@@ -209,9 +209,9 @@ def _container_depth(parts: list[_Part], main: _Part, surge: int) -> int:
             return False
         is_alike = part.numbers.start >= opening and not part.layouts.isdisjoint(main.layouts)
         # All of a page shares its body, so that says little once the article has an element of its own.
-        if part.depth <= core.frame_depth < (titled if titles else nearest):
+        if part.depth <= core.frame_depth < (titled if titles and not is_mere_heading else nearest):
             return is_alike and part.numbers.start >= first_chapter
-        is_fragment = not main.headings or core.section_depth > part.depth
+        is_fragment = is_mere_heading or not main.headings or core.section_depth > part.depth
         is_chapter = part.numbers.start >= opening and bool(part.headings or part.core.section_depth > part.depth)
         surges = max(part.size, sequel) >= surge
         return is_alike or part.depth >= min(nearest, titled) and (is_fragment or is_chapter or surges)

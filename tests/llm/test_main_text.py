@@ -121,6 +121,12 @@ def test_short_parts_of_different_layouts_surge_together():
     assert extracted(f"<div>{article}</div>") == without_tags(article)
 
 
+@pytest.mark.parametrize("container", ["body", "div"])
+def test_a_title_longer_than_its_paragraphs_is_not_the_whole_article(container):
+    article = f"<div><h1>{ASIDE}</h1></div><div><p>Yes.</p></div><div><p>End.</p></div>"
+    assert extracted(f"<{container}>{article}</{container}>") == f"{ASIDE} Yes. End."
+
+
 @pytest.mark.parametrize("article", ["", "<article>Short.</article>"])
 def test_the_title_of_a_site_does_not_make_its_furniture_content(article):
     page = f"<div class='masthead'><h1>Site</h1></div>{article}<div class='comments'><p>{FIRST}</div>"
@@ -171,3 +177,11 @@ def test_the_job_gives_the_articles_of_the_sample_pages(spark):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         assert [*found[page["page_id"]].values()] == [page["page_id"], page["url"], text, len(text)]
+
+
+@pytest.mark.parametrize("paragraph", ["<p>", "</div><div><p>"], ids=["one div", "a div per paragraph"])
+def test_the_articles_of_the_sample_pages_are_found_unmarked(paragraph):
+    for page in sample_table("pages")["html"].to_pylist():
+        before, article, after = re.split("</?article>", page)
+        unmarked = f"{before}<div>{article.replace('<p>', paragraph)}</div>{after}"
+        assert extracted(unmarked).split() == html.unescape(without_tags(article)).split()
