@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopshed.llm import curriculum, neighbours
+from shopshed.llm import curriculum, neighbours, packing
+from shopshed.llm.collocations import collocations, top_collocations
 from shopshed.llm.contamination import benchmark_overlap
 from shopshed.llm.corpus import is_held_out, result_of
 from shopshed.llm.jaccard import JaccardJoin
 from shopshed.llm.main_text import extract_main_text
 from shopshed.llm.positional_index import PositionalIndex
+from shopshed.llm.prefix_trie import PrefixTrie, digested_turns, end_digests
 from shopshed.llm.quality import fit_quality, score_quality
 from shopshed.llm.repeated_lines import remove_repeated_lines
 from shopshed.llm.repeated_substrings import remove_repeated_substrings
@@ -21,6 +23,7 @@ from shopshed.llm.toxicity import Chain, fit_toxicity, with_toxicity
 from shopshed.sources.scratch import new_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PACKING_TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
 SOURCE_WEIGHTS = (1, 2, 3)
 TOXIC_FROM = 0.5
 
@@ -122,6 +125,35 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def leading_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 strongest collocations of two or three words."""
+    return result_of(spark, lambda: top_collocations(collocations(read_table(spark, data_dir, "documents"))))
+
+
+def packing_plan(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens, and give each piece's place and a checksum of its ids."""
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER_FILE)
+
+    def plan() -> DataFrame:
+        pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), tokenizer_path, END_ID)
+        checksum = F.crc32("ids").alias("ids_crc32")
+        return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+
+    return result_of(spark, plan)
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report every node of the trie of the conversations."""
+    return result_of(spark, lambda: trie_report(digested_turns(read_table(spark, data_dir, "conversations"))))
+
+
+def trie_report(turns: DataFrame) -> DataFrame:
+    """The nodes of the trie of these digested turns, each with a digest of the conversations that end there."""
+    trie = PrefixTrie(turns)
+    nodes = trie.nodes().join(end_digests(trie.end_lists()), "node_id", "left").drop("node_id")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
 def curriculum_plan(documents: DataFrame) -> DataFrame:
     """One pass's worth of words, from sources that start level and average the weights 1, 2 and 3 in turn."""
     return curriculum.plan_mix(documents, curriculum.ramped_schedules(documents, SOURCE_WEIGHTS))
