@@ -27,7 +27,7 @@ from shopshed.partitioning import as_lookup, full_width
 UNKNOWN_LANGUAGE = "und"
 SCORE_SCALE = 1_000_000
 # The text that a task counts at once, and the text whose stripes it merges at once.
-PORTION_BYTES, SHARD_BYTES = 8 << 20, 8 << 20
+PORTION_BYTES, SHARD_BYTES = 2 << 20, 4 << 20
 
 TOP_COLLOCATIONS_SQL = r"""
 WITH pieces AS (
@@ -153,7 +153,7 @@ def next_word_stripes(documents: DataFrame, max_words: int, min_count: int) -> D
         next_words = pa.MapArray.from_arrays(frequent.offsets(), frequent.words.take(frequent.word_of), frequent.counts)
         return pa.table({"key": stripes.prefixes, "total": stripes.totals(), "next_words": next_words})
 
-    merged = texts.mapInArrow(count, BLOCKS).groupBy("shard").applyInArrow(merge, BLOCKS)
+    merged = texts.mapInArrow(count, BLOCKS).repartition(shards, "shard").groupBy("shard").applyInArrow(merge, BLOCKS)
     finished = merged.groupBy("shard").applyInArrow(finish, "key binary, total long, next_words map<binary, long>")
     tag_and_prefix = F.split(_unmarked(F.col("key")), " ", 2)
     next_words = F.transform_keys("next_words", lambda word, _: _unmarked(word))

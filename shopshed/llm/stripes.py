@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shopshed.llm.arrays import Texts, binary_array, changes, hash_slices, offsets_of
+from shopshed.llm.arrays import Texts, binary_array, changes, hash_slices, mix, offsets_of
 
 PIECE_ENDS, WORD_GAPS = b".,;:!?\n\v\f\r", b" \t"
 ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
@@ -29,9 +29,13 @@ BLOCKS = "shard int, prefixes binary, widths binary, words binary, counts binary
 
 @dataclass(frozen=True)
 class Stripes:
-    """Entries ``prefix_of``, ``word_of`` and ``counts``, sorted by prefix. ``is_sliced`` marks incomplete stripes."""
+    """Entries ``prefix_of``, ``word_of`` and ``counts``, sorted by prefix.
+
+    Each prefix has a hash, which picks its shard, and ``is_sliced`` if its stripe is spread over several shards.
+    """
 
     prefixes: pa.Array
+    hashes: np.ndarray
     is_sliced: np.ndarray
     words: pa.Array
     prefix_of: np.ndarray
@@ -71,8 +75,9 @@ class Stripes:
 
     def blocks(self, shards: int) -> pa.RecordBatch:
         """The stripes packed into one row for each shard. The words of a sliced stripe go to several shards."""
-        slice_of = np.where(self.is_sliced[self.prefix_of], _slices(self.words)[self.word_of], 0)
-        shard = ((_hashes(self.prefixes)[self.prefix_of] + slice_of) % shards).astype(np.min_scalar_type(shards))
+        shard = (self.hashes % shards).astype(np.min_scalar_type(shards))[self.prefix_of]
+        sliced = np.flatnonzero(self.is_sliced[self.prefix_of])
+        shard[sliced] = (shard[sliced] + _slices(self.words.take(self.word_of[sliced]))) % shards
         order = np.argsort(shard, kind="stable")
         dealt, starts_block = self.where(order), changes(shard[order])
         heads = np.flatnonzero(starts_block | changes(dealt.prefix_of))
@@ -97,22 +102,23 @@ def count_stripes(texts: Texts, tags: pa.Array, max_words: int) -> Iterator[Stri
     starts, ends, text_offsets = texts.words(IS_WORD_BYTE)
     vocabulary = _spaced_words(texts, starts, ends).dictionary_encode()
     words, no_word = pa.concat_arrays([vocabulary.dictionary, pa.array([NO_WORD])]), len(vocabulary.dictionary)
-    word_at = np.append(vocabulary.indices.to_numpy(), no_word)
+    word_at, word_hashes = np.append(vocabulary.indices.to_numpy(), np.int32(no_word)), _hashes(words)
     continues = np.ones(len(starts) + 1, bool)
     continues[np.searchsorted(starts, np.flatnonzero(ENDS_PIECE[texts.data]))] = continues[text_offsets] = False
 
     languages = pc.binary_join_element_wise(PREFIX_START, tags.cast(pa.binary()), b"").dictionary_encode()
-    prefixes, at = languages.dictionary, np.arange(len(starts))
+    prefixes, hashes, at = languages.dictionary, _hashes(languages.dictionary), np.arange(len(starts))
     prefix_at, following = np.repeat(languages.indices.to_numpy().astype(np.int64), np.diff(text_offsets)), word_at[:-1]
     for length in range(max_words):
         keys = prefix_at * len(words) + following
         entries, entry_at, counts = np.unique(keys, return_inverse=True, return_counts=True)
         prefix_of, word_of = np.divmod(entries, len(words))
         is_wide = (np.bincount(prefix_of, minlength=len(prefixes)) > WIDE) & (length > 0)
-        stripes = Stripes(prefixes, is_wide, words, prefix_of, word_of, counts)
+        stripes = Stripes(prefixes, hashes, is_wide, words, prefix_of, word_of, counts)
         yield stripes if length else stripes.folded(counts > 0)
         if length + 1 < max_words:
             prefixes = pc.binary_join_element_wise(prefixes.take(prefix_of), words.take(word_of), b"")
+            hashes = mix(hashes[prefix_of] + word_hashes[word_of])
             prefix_at, at = entry_at[following != no_word], at[following != no_word] + 1
             following = np.where(continues[at], word_at[at], no_word)
 
@@ -131,7 +137,8 @@ def merge_blocks(blocks: pa.Table, min_total: int) -> Stripes:
     firsts = np.flatnonzero(changes(keys[order]))
     sums = np.diff(offsets_of(counts[kept][order])[np.append(firsts, len(keys))])
     entries = np.divmod(keys[order][firsts], max(len(words.dictionary), 1))
-    return Stripes(prefixes.dictionary.filter(is_wanted), is_sliced[is_wanted], words.dictionary, *entries, sums)
+    wanted = prefixes.dictionary.filter(is_wanted)
+    return Stripes(wanted, _hashes(wanted), is_sliced[is_wanted], words.dictionary, *entries, sums)
 
 
 def _spaced_words(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -146,7 +153,7 @@ def _cut_before(column: pa.ChunkedArray, mark: bytes) -> pa.Array:
 
 def _hashes(strings: pa.Array) -> np.ndarray:
     flat = Texts(strings)
-    return (hash_slices(flat.data, flat.offsets[:-1], flat.offsets[1:]) >> np.uint64(2)).astype(np.int64)
+    return hash_slices(flat.data, flat.offsets[:-1], flat.offsets[1:])
 
 
 def _slices(words: pa.Array) -> np.ndarray:
