@@ -27,7 +27,7 @@ from shopshed.session import small_frame
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 ID_TYPE = np.dtype("<u4")
 # The text that a task encodes at once, and the most pieces of one class that it numbers.
-PORTION_BYTES, LANE_PIECES = 8 << 20, 100_000
+PORTION_BYTES, LANE_PIECES = 4 << 20, 100_000
 
 
 def token_pieces(
@@ -45,14 +45,15 @@ def token_pieces(
     """
     if capacity < 1 or not max_padding >= 0:
         raise ValueError("the capacity must be positive, and the padding not negative")
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_bytes())
+    # A worker keeps its copy of a broadcast from task to task, and with it the encoder and the words that it knows.
+    shipped = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_bytes()})
     portion_bytes = PORTION_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = Encoder(shipped.value["definition"])
         for batch, _ in text_portions(batches, portion_bytes):
-            encoder = encoder or Encoder(definition.value)
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = shipped.value["encoder"].encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype(ID_TYPE, copy=False), np.diff(offsets) + 1
             owner, lengths = fitted_lengths(sizes, capacity, max_padding)
             cuts = offsets_of(lengths)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterable
+from functools import partial
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,21 +15,30 @@ import pyarrow.compute as pc
 
 from shopshed.llm.arrays import Texts, binary_array, flat_values, list_array, offsets_of, portions
 
-# The pattern of tokenizers that drop white space and keep letters apart from punctuation.
+# The steps of the tokenizers that lower-case, drop white space and keep letters apart from punctuation.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-WORD_SPLITTER = {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}
-# Normalisers that treat a word the same wherever it stands.
 WORD_NORMALISERS = [
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
 ]
+WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Those steps only lower-case a word of Latin-1 letters and spell it in bytes.
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 SPACES, STOPS = " \t\n\r", ".,;:!?"
 IS_VISIBLE = ~np.isin(np.arange(256), list(SPACES.encode()))
 IS_STOP = np.isin(np.arange(256), list(STOPS.encode()))
+IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# In UTF-8, the accented Latin-1 letters are this byte and one more.
+ACCENT_LEAD = 0xC3
+ENDS_ACCENTED_LETTER = np.array([bytes([ACCENT_LEAD, byte]).decode(errors="replace").isalpha() for byte in range(256)])
 
 # The text that the library encodes at once, and the most words whose ids a task remembers.
 ENCODE_BYTES, KNOWN_WORDS = 32 << 10, 1_000_000
+ID_LISTS = pa.list_(pa.uint32())
 
 
 class Encoder:
@@ -34,24 +46,25 @@ class Encoder:
 
     def __init__(self, definition: bytes) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.is_wordwise = _is_wordwise(json.loads(definition))
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
+        in_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spellings = {code: in_bytes(chr(code))[0][0] for code in range(256) if chr(code).isalpha()}
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and the offsets between them."""
         if not self.is_wordwise:
-            return flat_values(self._encode_each(column))
+            return flat_values(_in_portions(self._encode_texts, column))
         texts = Texts(column)
         is_visible = IS_VISIBLE[texts.data]
         starts, ends, _ = texts.words(IS_VISIBLE)
-        stops = np.flatnonzero(IS_STOP[texts.data[1:]]) + 1
-        stops = stops[(texts.data[stops - 1] >= ord("a")) & (texts.data[stops - 1] <= ord("z"))]
-        stops = stops[~np.isin(stops, texts.offsets)]
+        stops = _stops_after_letters(texts)
         at = np.searchsorted(starts, stops)
         starts, ends = np.insert(starts, at, stops), np.insert(ends, at - 1, stops)
         words = binary_array(texts.data[is_visible], offsets_of(ends - starts)).dictionary_encode()
@@ -60,31 +73,51 @@ class Encoder:
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. Those met first are remembered, since they include the common ones."""
-        place = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(place < 0)
-        place[place < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_each(new.cast(pa.string()))])
+        asked_as, place = pc.index_in(self._words, words).fill_null(-1).to_numpy(), np.full(len(words), -1)
+        place[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+        missing = np.flatnonzero(place < 0)
+        new = words.take(missing).cast(pa.string())
+        is_plain = pc.match_substring_regex(new, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        missing = np.concatenate([missing[is_plain], missing[~is_plain]])
+        place[missing] = len(self._words) + np.arange(len(missing))
+        plain = _in_portions(self._encode_plain_words, new.filter(is_plain))
+        ids = pa.concat_arrays([self._ids, plain, _in_portions(self._encode_texts, new.filter(~is_plain))])
         if len(self._words) < KNOWN_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+            self._words, self._ids = pa.concat_arrays([self._words, words.take(missing)]), ids
         return ids.take(place)
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [self._ids[:0]]
-        for rows in portions(Texts(texts).lengths + 1, ENCODE_BYTES):
-            encoded = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encoded]
-            parts.append(list_array(np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([*map(len, ids)])))
-        return pa.concat_arrays(parts)
+    def _encode_texts(self, texts: list[str]) -> Iterable[Iterable[int]]:
+        return (encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def _encode_plain_words(self, words: list[str]) -> Iterable[Iterable[int]]:
+        """These go straight to the model, which takes a quarter of the time."""
+        spelt = " ".join(words).lower().translate(self._spellings).split()
+        return map(partial(map, attrgetter("id")), map(self._tokenizer.model.tokenize, spelt))
+
+
+def _in_portions(encode: Callable[[list[str]], Iterable[Iterable[int]]], texts: pa.Array) -> pa.ListArray:
+    ids, offsets = array("I"), array("q", [0])
+    for rows in portions(Texts(texts).lengths + 1, ENCODE_BYTES):
+        for own in encode(texts[rows].to_pylist()):
+            ids.extend(own)
+            offsets.append(len(ids))
+    return list_array(np.array(ids, np.uint32), np.array(offsets))
+
+
+def _stops_after_letters(texts: Texts) -> np.ndarray:
+    """Where a stop follows a Latin-1 letter of the same text."""
+    stops = np.flatnonzero(IS_STOP[texts.data[2:]]) + 2
+    before, last = texts.data[stops - 2], texts.data[stops - 1]
+    follows_letter = IS_ASCII_LETTER[last] | ((before == ACCENT_LEAD) & ENDS_ACCENTED_LETTER[last])
+    return stops[follows_letter & ~np.isin(stops, texts.offsets)]
 
 
 def _is_wordwise(definition: dict) -> bool:
     """Whether white space is dropped, and no token reaches across it or from a letter to a stop."""
-    normaliser, splitter = definition["normalizer"] or {"normalizers": []}, definition["pre_tokenizer"] or {}
-    first, *others = splitter.get("pretokenizers", [splitter])
+    added = [token["content"] for token in definition["added_tokens"]]
     return (
-        all(step in WORD_NORMALISERS for step in normaliser.get("normalizers", [normaliser]))
-        and first == WORD_SPLITTER
-        and all(step["type"] == "ByteLevel" for step in others)
+        (definition["normalizer"] or {}).get("normalizers") == WORD_NORMALISERS
+        and (definition["pre_tokenizer"] or {}).get("pretokenizers") == WORD_SPLITTERS
         and not definition["model"].get("dropout")
-        and not any(set(token["content"]) & set(SPACES + STOPS) for token in definition["added_tokens"])
+        and not any(token.isalpha() or set(token) & set(SPACES + STOPS) for token in added)
     )

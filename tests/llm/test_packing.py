@@ -23,7 +23,7 @@ from tests.support import sample_dir, tuples
 WORDS, BYTES = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json"))
 TEXTS = ["It's 42,5%.", None, "", " \n", "same", "same", "a<|endoftext|>. B", ".é ΟΔΟΣ", prose("long", 30_000)]
 TEXTS += [prose(number, number * 7) for number in range(60)]
-FRAGMENTS = [*"aZé1 \t\n\xa0́.,!'|Σ😀\x0b\x1c", "'s", "word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aZéÑßÿ×1 \t\n\xa0́.,!'|Σ😀\x0b\x1c", "'s", "word", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def plain_ids(path, texts):
