@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopshed.functions.encodings import decoded, decoding_fault, encoding_of
 from shopshed.partitioning import FILTER_KEYS, full_width
 from shopshed.session import concurrently, small_frame
 from shopshed.sources import folders
@@ -88,16 +89,19 @@ def _write_long_ids(rows: DataFrame, path: str) -> None:
 def _read_files(spark: SparkSession, *paths: str) -> DataFrame:
     """Every file under the folders: its ``file`` path, its ``scenario`` folder and that folder's ``parent``.
 
-    The text, ``value``, is read only by a query that uses it.
+    Only a query that uses its ``encoding``, its text, ``value``, or the ``fault`` that leaves it without one reads it.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     parent, scenario = (F.regexp_extract("path", r"([^/]+)/scenario=([^/]+)/[^/]+\z", group) for group in (1, 2))
-    return files.select(
+    content, encoding = F.col("content"), F.col("encoding")
+    return files.withColumn("encoding", encoding_of(content)).select(
         F.col("path").alias("file"),
         F.col("modificationTime").alias("saved_at"),
         parent.alias("parent"),
         scenario.alias("scenario"),
-        F.col("content").cast("string").alias("value"),
+        encoding,
+        decoded(content, encoding).alias("value"),
+        decoding_fault(content, encoding).alias("fault"),
     )
 
 
@@ -115,7 +119,7 @@ def _split_lines(texts: DataFrame, delimiter: str = ",") -> DataFrame:
         inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
         return F.when(text.startswith('"') & text.rlike(rf"\A{in_quotes}\z"), inner).when(text != "", text)
 
-    content = F.regexp_replace("value", rf"\A{BYTE_ORDER_MARK}", "")
+    content = F.col("value")
     ended = F.when(content.endswith("\n"), content).otherwise(F.concat(content, F.lit("\n")))
     lines = F.regexp_extract_all(ended, F.lit(rf"((?:{cell}{stop})*+{cell})(?:\r\n|\n|\r)"))
     cells = F.regexp_extract_all(F.concat("line", F.lit(delimiter)), F.lit(rf"({cell}){stop}"))
@@ -124,20 +128,29 @@ def _split_lines(texts: DataFrame, delimiter: str = ",") -> DataFrame:
 
 
 def read_sheet_files(spark: SparkSession, inbox: str, delimiter: str = ",") -> DataFrame:
-    """The sheets handed in as ``<inbox>/<sheet>/scenario=<id>/<file>``, in the layout of ``sheet_rows``.
+    """The ``read_sheet_records`` in the layout of ``sheet_rows``."""
+    return read_sheet_records(spark, inbox, delimiter).drop("encoding")
 
-    Of several files in one folder, the one saved last counts. ``unused_sheet_files`` lists all that do not.
+
+def read_sheet_records(spark: SparkSession, inbox: str, delimiter: str = ",") -> DataFrame:
+    """The lines of the sheets handed in as ``<inbox>/<sheet>/scenario=<id>/<file>``, with their file's ``encoding``.
+
+    Of several files in one folder, the one saved last counts; if it cannot be decoded, none does.
+    ``unused_sheet_files`` lists all that do not.
     """
     if len(delimiter) != 1 or delimiter in '"\r\n':
         raise ValueError("the delimiter must be one character, and neither a quote nor a line break")
     files = _inbox_files(spark, inbox)
     used = materialize(_judged(files).where(F.isnull("reason")).drop("reason"))
-    return _split_lines(files.join(used, "file").select("scenario_id", "sheet", "value"), delimiter)
+    return _split_lines(files.join(used, "file").select("scenario_id", "sheet", "encoding", "value"), delimiter)
 
 
 def unused_sheet_files(spark: SparkSession, inbox: str) -> DataFrame:
     """``scenario_id``, ``sheet`` and path of each ``file`` in the inbox that is not read, with the ``reason``."""
-    return _judged(_inbox_files(spark, inbox)).where(F.isnotnull("reason"))
+    files = _inbox_files(spark, inbox)
+    judged = _judged(files).join(files.select("file", "fault"), "file")
+    reason = F.coalesce("reason", "fault").alias("reason")
+    return judged.select("scenario_id", "sheet", "file", reason).where(F.isnotnull("reason"))
 
 
 def _inbox_files(spark: SparkSession, inbox: str) -> DataFrame:
