@@ -19,9 +19,13 @@ OPTION_KINDS = {"str": {}, "int": {"type": int}, "float": {"type": float}, "list
 
 
 def sql(spark: SparkSession, data_dir: str, out_dir: str, statement: str) -> DataFrame:
-    """Run a SQL statement, which may call zones_around and competitors_around."""
-    register_sql(spark, data_dir, out_dir, names=())
-    return spark.sql(statement)
+    """Run a SQL statement on the saved tables. It may call zones_around, competitors_around and demand_capture."""
+    former = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(register_sql(spark, data_dir, out_dir, names=()))
+    try:
+        return spark.sql(statement)
+    finally:
+        spark.catalog.setCurrentDatabase(former)
 
 
 COMMANDS = {**JOBS, SQL: sql}

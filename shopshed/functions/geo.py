@@ -55,6 +55,13 @@ def distance_m(a: Point, b: Point) -> Column:
     return F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_M)
 
 
+def distance_sql(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> str:
+    """``distance_m`` between the named columns as SQL text, to the same last digit."""
+    across, along = (f"pow(sin(({b} - {a}) * (pi() / 360)), 2)" for a, b in ((lon_a, lon_b), (lat_a, lat_b)))
+    haversine = f"{along} + cos(radians({lat_a})) * cos(radians({lat_b})) * {across}"
+    return f"(nanvl(asin(sqrt({haversine})), pi() / 2) * {2 * EARTH_RADIUS_M}D)"
+
+
 def metres_to_km(metres: ColumnOrName) -> Column:
     """Kilometres to 3 decimals, as reports show them."""
     return F.round(column(metres) / 1000.0, 3)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +18,16 @@ from shopshed.plans import (
     learning,
     loading,
     market,
-    point_search,
+    sql_calls,
+    teamwork,
     updates,
 )
 from shopshed.plans.data import Data
 from shopshed.plans.steps import edits, inputs, model, search
+from shopshed.session import concurrently
 from shopshed.streaming import jobs as streams
 
-WORKFLOW_MODULES = (cycle, loading, discovery, point_search, editing, evaluation, updates)
+WORKFLOW_MODULES = (cycle, loading, discovery, sql_calls, editing, teamwork, evaluation, updates)
 JOB_MODULES = (*WORKFLOW_MODULES, expansion, market, geography, learning, streams)
 STEP_MODULES = (inputs, search, model, edits)
 
@@ -38,24 +41,32 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
 
-SCENARIO_QUERIES = ("trade_zones", "competitor_stores", "demand_capture")
+SCENARIO_QUERIES = ("trade_zones", "competitor_stores")
 
 
 def register_sql(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, names: Iterable[str] = SCENARIO_QUERIES
-) -> None:
-    """Offer the point searches as table functions, and run the named jobs to offer each result as a view.
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    names: Iterable[str] = SCENARIO_QUERIES,
+    database: str | None = None,
+) -> str:
+    """Offer the saved tables, the searches and the model to SQL users, and return the database of the tables.
 
-    ``SELECT * FROM competitors_around(-77.06, -12.08, 2, 'north')`` searches when it is called, on the workspace as
-    it is by then. A job's result that is by scenario also becomes a function: ``SELECT * FROM trade_zones('north')``.
+    ``SELECT * FROM competitors_around(-77.06, -12.08, 2, 'north')``, like ``zones_around`` and ``demand_capture``, runs
+    when it is called, on the workspace as it is by then. The jobs in ``names`` run now, and each result is offered as a
+    view. One that is by scenario also becomes a function: ``SELECT * FROM trade_zones('north')``.
     """
-    point_search.register_searches(Data(spark, data_dir, out_dir))
+    data = Data(spark, data_dir, out_dir)
+    registers = sql_calls.register_searches, sql_calls.register_model
+    database, _ = concurrently(spark, *(partial(register, data, database) for register in registers))
     for name in names:
         workspace = {"out_dir": out_dir} if "out_dir" in inspect.signature(JOBS[name]).parameters else {}
         result = JOBS[name](spark, data_dir, **workspace)
         result.createOrReplaceTempView(name)
-        if "scenario_id" in result.columns:
+        if "scenario_id" in result.columns and not spark.catalog.functionExists(f"{database}_{name}"):
             spark.sql(
                 f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(scenario STRING) RETURNS TABLE "
                 f"RETURN SELECT * FROM {name} WHERE scenario_id = scenario"
             )
+    return database

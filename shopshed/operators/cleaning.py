@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopshed.functions.geo import is_placed, latitude, longitude
 from shopshed.functions.numbers import finite
-from shopshed.partitioning import as_lookup, keys_of
+from shopshed.partitioning import as_lookup, gathered, keys_of
 
 
 def complete(rows: DataFrame, *columns: str) -> DataFrame:
@@ -38,7 +38,8 @@ def ambiguous_keys(rows: DataFrame, key: list[str]) -> DataFrame:
 def _extremes(rows: DataFrame, key: list[str]) -> DataFrame:
     """The first and last row of each key in sort order: however often a key repeats, a task ships two rows."""
     values = F.struct(*(name for name in rows.columns if name not in key))
-    return complete(rows, *key).groupBy(*key).agg(F.min(values).alias("_least"), F.max(values).alias("_most"))
+    by_key = complete(gathered(rows), *key).groupBy(*key)
+    return by_key.agg(F.min(values).alias("_least"), F.max(values).alias("_most"))
 
 
 def sound_blocks(blocks: DataFrame) -> DataFrame:

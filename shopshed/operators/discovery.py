@@ -78,10 +78,9 @@ def _with_site_distance(rows: DataFrame, sites: DataFrame, key: list[str]) -> Da
     return placed.select(*key, distance_m(HERE, SITE).alias("distance_m"))
 
 
-def zone_distances(blocks: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each site's zones, with the metres to the whole zone's centroid. These may be more than the radius."""
-    zones = reached_zones(blocks, sites).join(as_lookup(zone_centroids(blocks)), "zone_id")
-    return _with_site_distance(zones, sites, SCENARIO_ZONE)
+def zone_distances(reached: DataFrame, centroids: DataFrame, sites: DataFrame) -> DataFrame:
+    """The reached zones, with the metres from the site to the whole zone's centroid. These may exceed the radius."""
+    return _with_site_distance(reached.join(as_lookup(centroids), "zone_id"), sites, SCENARIO_ZONE)
 
 
 def store_distances(names: DataFrame, stores: DataFrame, sites: DataFrame) -> DataFrame:
@@ -95,8 +94,13 @@ def nearest_first(rows: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def trade_zones(blocks: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each site's zones, nearest first, with the distance cut to centimetres."""
-    zones = zone_distances(blocks, sites).withColumn("distance_m", truncate("distance_m", 2))
+    """Each site's zones, nearest first, from the blocks alone."""
+    return ranked_zones(reached_zones(blocks, sites), zone_centroids(blocks), sites)
+
+
+def ranked_zones(reached: DataFrame, centroids: DataFrame, sites: DataFrame) -> DataFrame:
+    """The reached zones, nearest first, with the distance cut to centimetres."""
+    zones = zone_distances(reached, centroids, sites).withColumn("distance_m", truncate("distance_m", 2))
     return nearest_first(zones, "zone_id", "zone_pos")
 
 
@@ -198,12 +202,13 @@ def competitor_changes(
     sites: DataFrame,
     formats: DataFrame,
     former_formats: DataFrame,
+    walkable: DataFrame | None = None,
 ) -> DataFrame:
     """The competitors under either choice of formats, from one search. ``change`` is added, dropped or kept.
 
     ``store_pos`` is the place under the new formats, and null for a dropped store.
     """
-    near = materialize(nearby_stores(zones, blocks, stores))
+    near = materialize(nearby_stores(zones, blocks, stores, walkable=walkable))
 
     def marked(names: DataFrame, before: bool, after: bool) -> DataFrame:
         return names.select(*SCENARIO_STORE, F.lit(before).alias("before"), F.lit(after).alias("after"))

@@ -7,11 +7,12 @@ and sums it per offer. Only the few ids that sit on several rows need their tota
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopshed.functions import ColumnOrName, column
@@ -35,7 +36,9 @@ from shopshed.operators.scenarios import (
 )
 from shopshed.partitioning import keys_of
 from shopshed.session import concurrently
-from shopshed.sources.scratch import materialize
+from shopshed.sources.scratch import materialize, measured
+
+FEW_ROWS_PER_ID = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -80,6 +83,7 @@ class Allocation:
     ``blocks`` hold the area, ``block_id``, ``lon``, ``lat``, ``spend`` and, if ids may repeat, ``shares_id``.
     ``offers`` hold the area, ``scenario_id``, ``is_candidate``, ``store_lon``, ``store_lat``, ``factor`` and
     ``weight``. ``extent`` is a block table and a weight table, as cheap as may be, from which to spot hot zones.
+    ``rows_per_id`` is the most rows that one block id is on, if that is known.
     """
 
     def __init__(
@@ -88,8 +92,9 @@ class Allocation:
         offers: DataFrame,
         extent: tuple[DataFrame, DataFrame],
         variants: Sequence[Variant] = (),
+        rows_per_id: float = math.inf,
     ) -> None:
-        self.variants = (SAVED, *variants)
+        self.variants, self._rows_per_id = (SAVED, *variants), rows_per_id
         self.blocks, self.offers, self._tiling = concurrently(
             blocks.sparkSession,
             lambda: numbered(blocks, "block_no"),
@@ -106,16 +111,21 @@ class Allocation:
         blocks = in_zones(inputs.blocks, inputs.weights)
 
         def list_blocks() -> DataFrame:
-            return materialize(listed_blocks(blocks, inputs.block_filter))
+            return materialize(listed_blocks(inputs.blocks, inputs.block_filter))
+
+        def find_repeats() -> DataFrame:
+            return materialize(repeated_ids(blocks), most_rows=F.max("count"))
 
         if inputs.unique_blocks:
             listed = list_blocks()
+            blocks, rows_per_id = area_blocks(blocks, listed), 1
         else:
-            listed, repeated = concurrently(blocks.sparkSession, list_blocks, lambda: materialize(repeated_ids(blocks)))
-            listed = listed.join(repeated, "block_id", "left").fillna(False, "shares_id")
-            blocks = distinct_blocks(blocks, repeated)
+            listed, repeated = concurrently(blocks.sparkSession, list_blocks, find_repeats)
+            marked = listed.join(repeated, "block_id", "left").withColumn("shares_id", F.isnotnull("count"))
+            blocks = area_blocks(distinct_blocks(blocks, repeated), marked.drop("count"))
+            rows_per_id = measured(repeated, "most_rows") or 1
         offers = assign_areas(weighted_offers(inputs) if offers is None else offers, listed)
-        return cls(area_blocks(blocks, listed), offers, (inputs.blocks, inputs.weights), variants)
+        return cls(blocks, offers, (inputs.blocks, inputs.weights), variants, rows_per_id)
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -129,8 +139,7 @@ class Allocation:
         pairs = self._with_pulls(self._tiling.join(lone, self.offers, AREA))
         pairs = self._tiling.with_row_totals(pairs, ["block_no", "scenario_id", *AREA], **pulls)
         if ids_may_repeat:
-            shared = self._with_pulls(fan_out_join(self.blocks.where("shares_id"), self.offers, AREA))
-            pooled = with_group_totals(shared, ["scenario_id", "block_id"], **pulls)
+            pooled = self._pooled(self.blocks.where("shares_id"), pulls)
             pairs = pairs.select(*pooled.columns).unionByName(pooled)
         amounts = {v.name: F.try_divide(F.col("spend") * F.col(v.pull), v.total) for v in self.variants}
         failures = {v.fails: (column(v.distance_m) == 0) | (F.col(v.total) == 0) for v in self.variants}
@@ -169,6 +178,14 @@ class Allocation:
         failing = keys_of(self.outcomes.where(SAVED.fails), "scenario_id")
         return materialize(self.offers.join(failing, "scenario_id", "left_semi"))
 
+    def _pooled(self, blocks: DataFrame, pulls: dict[str, Column]) -> DataFrame:
+        """The pairs of rows that share their id, with the id's totals. One task adds those up only if they are few."""
+        same_id = ["scenario_id", "block_id"]
+        if self._rows_per_id > FEW_ROWS_PER_ID or self._tiling.is_crowded:
+            return with_group_totals(self._with_pulls(fan_out_join(blocks, self.offers, AREA)), same_id, **pulls)
+        totals = {name: F.sum(pull).over(Window.partitionBy(same_id)) for name, pull in pulls.items()}
+        return self._with_pulls(selective_join(blocks, self.offers, AREA)).withColumns(totals)
+
     def _with_pulls(self, pairs: DataFrame) -> DataFrame:
         has_id = F.isnotnull("block_id")
         pulls = {v.pull: gravity_pull(v.factor, "weight", v.distance_m, v.exponent) for v in self.variants}

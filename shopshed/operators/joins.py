@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopshed.operators.cleaning import complete
-from shopshed.partitioning import as_lookup, broadcast_limit, full_width, input_bytes, spread
+from shopshed.partitioning import as_lookup, broadcast_limit, full_width, gathered, input_bytes, spread
 from shopshed.session import small_frame
-from shopshed.sources.scratch import materialize
+from shopshed.sources.scratch import materialize, measured
 
 # A key with more pairs than the square of this is cut into tiles of about that size.
 TILE_SIDE = 500
@@ -63,6 +63,10 @@ class Tiling:
             self._cut(partners, partner_identity, PARTNER_SLICE, ROW_SLICE).repartition(tasks, *tile),
         )
 
+    def split(self, side: DataFrame, how: str) -> DataFrame:
+        """The semi or anti join of a side with the hot keys, of which there must be some."""
+        return side.join(F.broadcast(self._slices), self.key, how)
+
     def with_row_totals(self, pairs: DataFrame, row: Sequence[str], **values: Column) -> DataFrame:
         """Add each value's sum over the joined pairs that agree in ``row``, which includes the join columns."""
         if self.is_crowded:
@@ -99,6 +103,16 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> Dat
     return tiling.join(rows, partners, on).drop("_row_no", *tiling.slice_columns)
 
 
+def join_in_place(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The same for rows that are bucketed by the key. They are joined where they lie; only those of hot keys move."""
+    partners, on = materialize(partners), list(on)
+    tiling = Tiling(rows, partners, on)
+    if not tiling.slice_columns:
+        return rows.join(partners.hint("broadcast" if fits_broadcast(partners) else "merge"), on)
+    hot, others = ([tiling.split(side, how) for side in (rows, partners)] for how in ("left_semi", "left_anti"))
+    return others[0].join(others[1].hint("merge"), on).unionByName(fan_out_join(*hot, on))
+
+
 def selective_join(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
     """The same for partners that are cheap to compute and match few rows. Small ones are measured but not stored."""
     return rows.join(F.broadcast(partners), list(on)) if fits_broadcast(partners) else fan_out_join(rows, partners, on)
@@ -119,7 +133,10 @@ def without_partner(rows: DataFrame, partners: DataFrame, on: Sequence[str], con
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is small enough to send to every executor, by the bytes that it comes from and by its rows."""
-    return input_bytes(table) <= broadcast_limit(table.sparkSession) and table.coalesce(1).count() <= BROADCAST_ROWS
+    if input_bytes(table) > broadcast_limit(table.sparkSession):
+        return False
+    rows = measured(table)
+    return (table.coalesce(1).count() if rows is None else rows) <= BROADCAST_ROWS
 
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], **values: Column) -> DataFrame:
@@ -135,6 +152,7 @@ def numbered(rows: DataFrame, name: str) -> DataFrame:
 
 def _census(rows: DataFrame, partners: DataFrame, key: list[str], together: Sequence[str] | None) -> DataFrame:
     """The hot keys, with the number of slices for each side."""
+    partners = gathered(partners)
     groups = partners.selectExpr(*key, "1L") if together is None else partners.groupBy(*key, *together).count()
     groups = groups.drop(*together or []).toDF(*key, "partners")
     sizes = {"rows": F.sum("rows"), "partners": F.sum("partners"), "largest_group": F.max("partners")}

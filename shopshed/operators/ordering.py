@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from shopshed.functions import ColumnOrName
 from shopshed.functions.numbers import or_zero
 from shopshed.partitioning import input_bytes
-from shopshed.sources.scratch import materialize
+from shopshed.sources.scratch import materialize, measured
 
 # One task sorts a group of this many rows without trouble. In a table under this size, nobody needs to count.
 PLAIN_WINDOW_ROWS = 1_000_000
@@ -73,7 +74,7 @@ def first_few(
 
 
 def _has_only_small_groups(rows: DataFrame, groups: Sequence[str]) -> bool:
-    if input_bytes(rows) <= PLAIN_WINDOW_BYTES:
+    if input_bytes(rows) <= PLAIN_WINDOW_BYTES or (measured(rows) or math.inf) <= PLAIN_WINDOW_ROWS:
         return True
     return rows.groupBy(*groups).count().where(F.col("count") > PLAIN_WINDOW_ROWS).isEmpty()
 

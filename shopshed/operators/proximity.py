@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopshed.functions.geo import EARTH_RADIUS_M, HERE, METRES_PER_DEGREE, Point, distance_m, is_placed
+from shopshed.functions.map_cells import CELLS_PER_DEGREE, tile_sql
 from shopshed.operators.joins import fan_out_join, without_partner
-from shopshed.partitioning import broadcast_limit, input_bytes
+from shopshed.partitioning import broadcast_limit, gathered, input_bytes
 from shopshed.sources.scratch import materialize
 
 # Circles of varying size use the first of these (largest reach, cell edge) grids that takes them, in metres.
@@ -71,6 +72,16 @@ def inside_bounds(points: DataFrame, centres: DataFrame, reach_m: Column) -> Dat
     return band.where(F.col("lon").between(west, east)) if -180 < west and east < 180 else band
 
 
+def tiles_under(centres: DataFrame, reach_m: Column) -> set[int]:
+    """The map tiles under the boxes around the circles. The whole globe has about 65,000."""
+    circles = centres.where(is_placed() & (reach_m > 0))
+    boxes = circles.select(*_box(HERE, reach_m)).toDF("west", "east", "south", "north")
+    rows = gathered(boxes).selectExpr("*", "explode(sequence(floor(south + 90), floor(north + 90))) AS y")
+    corners = rows.selectExpr("y", "explode(sequence(floor(west + 180), floor(east + 180))) AS x")
+    tiles = corners.selectExpr(tile_sql(f"y * {CELLS_PER_DEGREE}", f"x * {CELLS_PER_DEGREE}"))
+    return {tile for (tile,) in tiles.distinct().collect()}
+
+
 def _band(lat: Column) -> Column:
     return F.floor((lat + 90.0) * METRES_PER_DEGREE / F.col("_edge"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopshed.operators.cleaning import complete
 from shopshed.operators.joins import fan_out_join, selective_join
-from shopshed.partitioning import as_lookup, having_keys, keys_of
+from shopshed.partitioning import as_lookup, gathered, having_keys, keys_of
 from shopshed.sources.scratch import materialize
 
 SCENARIO_ZONE = ["scenario_id", "zone_id"]
@@ -70,13 +70,14 @@ def weighted_stores(weights: DataFrame) -> DataFrame:
 
 def min_weights(weights: DataFrame) -> DataFrame:
     """One weight per scenario, zone and store: the smallest given."""
-    return complete(weights, *SCENARIO_ZONE_STORE).groupBy(*SCENARIO_ZONE_STORE).agg(F.min("weight").alias("weight"))
+    by_offer = complete(gathered(weights), *SCENARIO_ZONE_STORE).groupBy(*SCENARIO_ZONE_STORE)
+    return by_offer.agg(F.min("weight").alias("weight"))
 
 
 def settled_factors(factors: DataFrame) -> DataFrame:
     """The factor of each scenario and store for which exactly one value is given."""
     agreed = F.when(F.min("factor") == F.max("factor"), F.min("factor")).alias("factor")
-    return complete(complete(factors).groupBy(*SCENARIO_STORE).agg(agreed), "factor")
+    return complete(complete(gathered(factors)).groupBy(*SCENARIO_STORE).agg(agreed), "factor")
 
 
 def in_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
@@ -86,12 +87,12 @@ def in_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
 def listed_blocks(blocks: DataFrame, block_filter: DataFrame) -> DataFrame:
     """The different block rows that each scenario's filter lists."""
-    return selective_join(blocks, complete(block_filter).distinct(), ["block_id"]).distinct()
+    return selective_join(blocks, complete(gathered(block_filter)).distinct(), ["block_id"]).distinct()
 
 
 def partial_zones(listed: DataFrame) -> DataFrame:
     """The zones of each scenario that hold a listed block."""
-    return complete(listed.select(*SCENARIO_ZONE)).distinct()
+    return complete(gathered(listed).select(*SCENARIO_ZONE)).distinct()
 
 
 def with_area(rows: DataFrame, is_partial: Column | bool) -> DataFrame:
@@ -112,9 +113,8 @@ def area_blocks(blocks: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def repeated_ids(blocks: DataFrame) -> DataFrame:
-    """The block ids that are on several rows, marked ``shares_id``."""
-    counted = complete(blocks.select("block_id")).groupBy("block_id").agg((F.count("*") > 1).alias("shares_id"))
-    return counted.where("shares_id")
+    """The block ids that are on several rows, with their ``count``."""
+    return complete(blocks.select("block_id")).groupBy("block_id").count().where(F.col("count") > 1)
 
 
 def distinct_blocks(blocks: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -168,3 +168,13 @@ def weighted_offers(inputs: Scenarios) -> DataFrame:
     """One offer per scenario, zone and weighted store. An unknown store keeps its offer, with null measures."""
     offers = resolve_stores(min_weights(inputs.weights), inputs.stores, inputs.sites, inputs.factors)
     return offers.drop("is_known").withColumnsRenamed({"lon": "store_lon", "lat": "store_lat"})
+
+
+def input_digests(offers: DataFrame, block_filter: DataFrame) -> DataFrame:
+    """A ``digest`` of all that the model takes from each scenario, which does not depend on the order of rows."""
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        return rows.select("scenario_id", F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28, 0)").alias("digest"))
+
+    both = complete(hashed(offers).union(hashed(block_filter)))
+    return both.groupBy("scenario_id").agg(F.xxhash64(F.sum("digest")).alias("digest"))

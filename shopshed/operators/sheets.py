@@ -18,7 +18,7 @@ from shopshed.operators.cleaning import complete, first_reason
 from shopshed.operators.joins import fan_out_join
 from shopshed.operators.ordering import with_position
 from shopshed.operators.scenarios import SCENARIO_STORE, SCENARIO_ZONE, SCENARIO_ZONE_STORE, Scenarios, scenario_slice
-from shopshed.partitioning import as_lookup, keys_of
+from shopshed.partitioning import as_lookup, gathered, keys_of
 
 # The headers of the list sheets: the column that holds each sheet's entries, and the column of factors.
 ENTRY_HEADERS = {"factors": "nombre", "block_filter": "ID_MANZANAS", "formats": "Formatos"}
@@ -42,6 +42,15 @@ SHEET = ["scenario_id", "sheet"]
 CANDIDATE_COLUMN = 1
 
 
+def with_known_stores(lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """The lines with empty text for their null cells, and the number of cells that name one of the stores exactly."""
+    line = [*SHEET, "row_no"]
+    lines = lines.withColumn("cells", F.transform("cells", lambda cell: F.coalesce(cell, F.lit(""))))
+    names = lines.select(*line, F.explode("cells").alias("store")).join(stores, "store", "left_semi")
+    known = names.groupBy(line).agg(F.count("*").cast("int").alias("known_stores"))
+    return lines.join(known, line, "left").fillna(0, "known_stores")
+
+
 def matrix_columns(sheet_rows: DataFrame) -> DataFrame:
     """The named store columns of each weight matrix that names its candidate, which is the first of them."""
     candidate = F.get("cells", CANDIDATE_COLUMN)
@@ -74,7 +83,7 @@ def matrix_cells(rows: DataFrame, columns: DataFrame) -> DataFrame:
 def import_weights(sheet_rows: DataFrame) -> DataFrame:
     """The positive weights in the zones where the candidate is selected, with ``is_candidate`` and ``zone_pos``."""
     rows = candidate_rows(matrix_rows(sheet_rows))
-    zone_order = rows.groupBy(*SCENARIO_ZONE).agg(F.min("row_no").alias("zone_pos"))
+    zone_order = gathered(rows).groupBy(*SCENARIO_ZONE).agg(F.min("row_no").alias("zone_pos"))
     return (
         matrix_cells(rows, matrix_columns(sheet_rows))
         .where(F.col("weight") > 0)
@@ -87,7 +96,7 @@ def import_weights(sheet_rows: DataFrame) -> DataFrame:
 
 def sheet_candidates(imported_weights: DataFrame) -> DataFrame:
     """The candidate of each scenario whose sheet gives weights."""
-    return imported_weights.where("is_candidate").select(*SCENARIO_STORE).distinct()
+    return keys_of(imported_weights.where("is_candidate"), *SCENARIO_STORE)
 
 
 def weight_sheet_problems(sheet_rows: DataFrame, imported_weights: DataFrame) -> DataFrame:
@@ -116,7 +125,8 @@ def _list_layouts(sheet_rows: DataFrame) -> DataFrame:
         missing_column=F.isnull("entry_at") | ((sheet == "factors") & F.isnull("factor_at")),
     )
     return (
-        sheet_rows.where(sheet.isin(*ENTRY_HEADERS))
+        gathered(sheet_rows)
+        .where(sheet.isin(*ENTRY_HEADERS))
         .groupBy(*SHEET)
         .agg(
             F.bool_or(F.col("row_no") == 0).alias("has_header"),

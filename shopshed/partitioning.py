@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,19 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if input_bytes(rows) < cores * BYTES_PER_CORE else rows
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Keep rows in one task if they are merely read from less input than one takes: grouping then needs no shuffle."""
+    is_small = input_bytes(rows) < BYTES_PER_CORE and _is_merely_read(rows._jdf.queryExecution().analyzed())
+    return rows.coalesce(1) if is_small else rows
+
+
+def _is_merely_read(plan: JavaObject) -> bool:
+    """Whether no step can have multiplied the rows."""
+    children = plan.children()
+    steps = [children.apply(index) for index in range(children.size())]
+    return not steps or plan.nodeName() in ("Project", "Filter", "Union") and all(map(_is_merely_read, steps))
+
+
 def as_lookup(table: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join with rows among which one key may be hot.
 
@@ -45,7 +59,7 @@ def as_lookup(table: DataFrame) -> DataFrame:
 
 def keys_of(rows: DataFrame, *key: str) -> DataFrame:
     """The distinct keys of the rows, as the right side of a semi or anti join."""
-    return as_lookup(rows.select(*key).distinct())
+    return as_lookup(gathered(rows).select(*key).distinct())
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

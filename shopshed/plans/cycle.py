@@ -7,13 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopshed.operators import sheets, what_if
+from shopshed.operators import what_if
 from shopshed.operators.gravity import Allocation
 from shopshed.plans import editing, evaluation, loading, updates
 from shopshed.plans.data import Data
 from shopshed.plans.discovery import Discovery
 from shopshed.session import concurrently
-from shopshed.sources.scratch import materialize_all
 
 
 def run_planning_cycle(
@@ -53,21 +52,10 @@ def _load_market(data: Data) -> None:
 
 
 def _save_scenarios(data: Data, lines: DataFrame) -> None:
-    weights, lists = materialize_all(sheets.import_weights(lines), sheets.import_lists(lines))
-
-    def save_sites() -> None:
-        job = data.spark, data.location, data.workspace.path
-        loading.load_sites(*job)
-        data.save("sites", sheets.update_sites(updates.apply_site_requests(*job), sheets.sheet_candidates(weights)))
-
-    concurrently(
-        data.spark,
-        save_sites,
-        partial(data.save, "weights", weights),
-        *(partial(data.save, name, sheets.list_rows(lists, name)) for name in sheets.ENTRY_COLUMNS),
-        partial(editing.report_weight_sheets, data.workspace, lines, weights),
-        partial(editing.report_list_sheets, data.workspace, lines),
-    )
+    job = data.spark, data.location, data.workspace.path
+    loading.load_sites(*job)
+    updates.apply_site_requests(*job)
+    editing.save_sheets(data, lines)
 
 
 def _discover(data: Data) -> Discovery:

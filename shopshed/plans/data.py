@@ -11,13 +11,15 @@ from shopshed.operators.market import Market
 from shopshed.operators.scenarios import Scenarios
 from shopshed.partitioning import keys_of
 from shopshed.session import concurrently, fit_for_scale
-from shopshed.sources.inputs import null_unknowns, read_raw
+from shopshed.sources.catalog import read_bucketed
+from shopshed.sources.inputs import fingerprint, null_unknowns, read_raw
 from shopshed.sources.saved_table import SavedTable
 from shopshed.sources.schemas import SCHEMAS, column_types
 from shopshed.sources.scratch import materialize
 from shopshed.sources.workspace import Workspace
 
-SCENARIO_TABLES = ("sites", "weights", "factors", "block_filter", "formats")
+MODEL_TABLES = ("sites", "weights", "factors", "block_filter")
+SCENARIO_TABLES = (*MODEL_TABLES, "formats")
 MARKET_TABLES = ("blocks", "stores", "store_zones")
 # Columns that a scenario table keeps beside those of its input table, where a job provides them.
 EXTRA_COLUMNS = ("zone_pos", "last_request_id")
@@ -37,6 +39,7 @@ class Data:
         self.spark = spark
         self.location = data_dir
         self.workspace = Workspace(spark, out_dir)
+        self._is_lasting = out_dir is not None
         self._raw: dict[str, DataFrame] = {}
         self._tables: dict[str, DataFrame] = {}
 
@@ -58,15 +61,30 @@ class Data:
 
     @property
     def block_table(self) -> SavedTable:
-        """The workspace's block states. Zones lie together in the files, and so do ids that begin with their zone's."""
-        return self.workspace.table("blocks", "block_id", order=["zone_id", "block_id"])
+        """The workspace's block states, bucketed by zone."""
+        return self.workspace.table("blocks")
+
+    def afresh(self) -> Data:
+        """The same tables as they stand now, for a job that outlives a save. Input tables are not listed again."""
+        fresh = Data(self.spark, self.location, self.workspace.path)
+        fresh._is_lasting, fresh._raw, fresh._tables = self._is_lasting, self._raw, self._tables
+        return fresh
+
+    def edition(self, name: str) -> str:
+        """A text that changes whenever the market or scenario table in force does.
+
+        A scratch workspace ends with its job, so nothing in it can come from other input files.
+        """
+        if self.is_saved(name):
+            return f"saved {self.workspace.table(name).versions.latest()}"
+        return f"input {fingerprint(self.raw(name))}" if self._is_lasting else "input"
 
     @cached_property
     def stored_blocks(self) -> DataFrame:
         """The blocks in force, with their values as stored, so that a filter on them reaches the files."""
         if not self.is_saved("blocks"):
             return self.raw("blocks")
-        return change_logs.live_blocks(change_logs.as_states(self.block_table.read())).select(change_logs.BLOCK_COLUMNS)
+        return change_logs.live_blocks(read_bucketed(self.block_table)).select(change_logs.BLOCK_COLUMNS)
 
     @cached_property
     def blocks(self) -> DataFrame:
@@ -112,10 +130,16 @@ class Data:
         """The saved sites, or else all rows of the input table, those that disagree included."""
         return self.saved("sites") if self.is_saved("sites") else self["sites"]
 
+    def site_table(self) -> DataFrame:
+        """The sites as last saved, with any further columns that the workspace keeps for them."""
+        return self.workspace.table("sites").read() if self.is_saved("sites") else self.sites
+
     def scenario_table(self, name: str) -> SavedTable:
         """A scenario table in the workspace, started from the input table if need be."""
         table = self.workspace.table(name)
-        return table if table.exists() else table.overwrite(self.saved(name))
+        if not table.exists():
+            table.create(self.saved(name))
+        return table
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the scenarios in ``rows`` in a scenario table, and return the whole table."""
@@ -123,7 +147,8 @@ class Data:
         rows = rows.select(*column_types(SCHEMAS[name]), *(extra for extra in EXTRA_COLUMNS if extra in rows.columns))
         if not table.exists():
             others = self.saved(name).join(keys_of(rows, "scenario_id"), "scenario_id", "left_anti")
-            rows = rows.unionByName(others, allowMissingColumns=True)
+            if table.create(rows.unionByName(others, allowMissingColumns=True)):
+                return self.saved(name)
         table.replace(rows)
         return self.saved(name)
 
@@ -134,9 +159,8 @@ class Data:
 
     def scenarios(self) -> Scenarios:
         """The scenarios as last saved, on the blocks in force."""
-        names = ("sites", "weights", "factors", "block_filter")
-        self.open("blocks", "stores", *names)
-        return Scenarios(self.blocks, self.stores, *map(self.saved, names), unique_blocks=self.is_saved("blocks"))
+        tables = map(self.open("blocks", "stores", *MODEL_TABLES).saved, MODEL_TABLES)
+        return Scenarios(self.blocks, self.stores, *tables, unique_blocks=self.is_saved("blocks"))
 
     def market(self) -> Market:
         """Today's market."""

@@ -8,45 +8,74 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopshed.operators import discovery, sheets
+from shopshed.operators import discovery, sheets, zone_index
 from shopshed.operators.cleaning import complete
+from shopshed.operators.proximity import tiles_under
 from shopshed.operators.scenarios import scenario_slice
+from shopshed.partitioning import having_keys
 from shopshed.plans import editing
+from shopshed.plans.atlas import Atlas
 from shopshed.plans.data import Data
 from shopshed.session import concurrently, small_frame
 from shopshed.sources.schemas import SCHEMAS
 from shopshed.sources.scratch import materialize, materialize_all
 
 
+def find_zones(data: Data, sites: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
+    """Each site's zones, nearest first: among the ``blocks`` of its surroundings if given, or else by the atlas.
+
+    Centroids then come from the zone index, and positions from the sites' own map tiles once blocks are stored by tile.
+    """
+    if blocks is not None:
+        return discovery.trade_zones(blocks, sites)
+    atlas = Atlas(data)
+
+    def reach() -> DataFrame:
+        if not atlas.is_searchable():
+            return discovery.reached_zones(data.blocks, sites)
+        return discovery.reached_zones(atlas.block_cells().read(tiles_under(sites, F.col("radius_km") * 1000.0)), sites)
+
+    reached, index = concurrently(data.spark, reach, atlas.zone_index)
+    return discovery.ranked_zones(reached, zone_index.centroids(index.read()), sites)
+
+
+def _surroundings(data: Data, sites: DataFrame, single_site: bool) -> DataFrame | None:
+    """The blocks around a single site, which is not worth laying out the whole market for; otherwise None."""
+    if single_site and not Atlas(data).is_searchable():
+        return discovery.blocks_around(data.stored_blocks, sites)
+    return None
+
+
 class Discovery:
     """The zones and competitors of some sites, and the steps that save and export them.
 
-    ``formats`` may stand in for the saved ones. Given ``former_formats``, ``changes`` says what the difference does.
+    Given ``former_formats``, ``changes`` says what difference the saved ones make.
     """
 
     def __init__(
-        self,
-        data: Data,
-        sites: DataFrame,
-        single_site: bool = False,
-        formats: DataFrame | None = None,
-        former_formats: DataFrame | None = None,
+        self, data: Data, sites: DataFrame, single_site: bool = False, former_formats: DataFrame | None = None
     ) -> None:
         self.workspace = data.workspace
         self.store_zones = data.open("blocks", "stores", "store_zones", "formats").links
         self.sites, self.stores = materialize_all(sites, data.stores)
-        blocks = discovery.blocks_around(data.stored_blocks, self.sites) if single_site else data.blocks
-        self.zones, walkable = concurrently(
-            data.spark,
-            partial(discovery.trade_zones, blocks, self.sites),
-            partial(discovery.walkable_in_advance, blocks, self.stores),
-        )
-        search = self.zones, blocks, self.stores, self.store_zones, self.sites
-        formats = data.saved("formats") if formats is None else formats
+        atlas, around = Atlas(data), _surroundings(data, self.sites, single_site)
+        blocks = data.blocks if around is None else around
+        if atlas.is_searchable():
+            self.zones, indexed = concurrently(data.spark, partial(find_zones, data, self.sites), atlas.zone_stores)
+            candidates = having_keys(indexed.read(), self.zones, "zone_id")
+            walkable = candidates.where("NOT is_linked").select("zone_id", "store", "store_format")
+            self.store_zones = candidates.where("is_linked").select("store", "zone_id")
+        else:
+            self.zones, walkable = concurrently(
+                data.spark,
+                partial(find_zones, data, self.sites, around),
+                partial(discovery.walkable_in_advance, blocks, self.stores),
+            )
+        search = self.zones, blocks, self.stores, self.store_zones, self.sites, data.saved("formats")
         if former_formats is None:
-            self.competitors = discovery.competitor_stores(*search, formats, walkable=walkable)
+            self.competitors = discovery.competitor_stores(*search, walkable=walkable)
         else:
-            self.changes = discovery.competitor_changes(*search, formats, former_formats)
+            self.changes = discovery.competitor_changes(*search, former_formats, walkable)
             self.competitors = complete(self.changes, "store_pos").drop("change", "store_format")
 
     def publish(self) -> None:
@@ -202,8 +231,7 @@ def trade_zones(
     """List and save the zones within reach of each site, nearest first."""
     data = Data(spark, data_dir, out_dir).open("blocks", "sites")
     sites = materialize(scenario_slice(data.saved("sites"), scenario_id))
-    blocks = data.blocks if scenario_id is None else discovery.blocks_around(data.stored_blocks, sites)
-    zones = discovery.trade_zones(blocks, sites)
+    zones = find_zones(data, sites, _surroundings(data, sites, single_site=scenario_id is not None))
     data.workspace.table("trade_zones").replace(zones, sites)
     return zones
 

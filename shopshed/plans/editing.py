@@ -5,6 +5,7 @@ Sheets come from the ``sheet_rows`` table, or, if ``sheets_dir`` is given, from
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from shopshed.operators import sheets
 from shopshed.plans.data import Data
 from shopshed.session import concurrently
-from shopshed.sources.scratch import materialize
-from shopshed.sources.sheet_files import read_sheet_files, unused_sheet_files
+from shopshed.sources import folders
+from shopshed.sources.scratch import materialize, materialize_all
+from shopshed.sources.sheet_files import read_sheet_files, read_sheet_records, unused_sheet_files
 from shopshed.sources.workspace import Workspace
 
 
@@ -33,9 +35,12 @@ def sheet_lines(data: Data, sheets_dir: str | None, delimiter: str) -> DataFrame
 
 
 def report_unused_files(workspace: Workspace, sheets_dir: str | None) -> None:
-    """Replace the record of unread files with those of this inbox."""
+    """Replace the record of this inbox's unread files. Those of other analysts' inboxes stay on record."""
     if sheets_dir is not None:
-        workspace.problems("sheet_files").overwrite(unused_sheet_files(workspace.spark, sheets_dir))
+        spark = workspace.spark
+        inbox = F.lit(folders.qualified(spark, sheets_dir)).alias("inbox")
+        unused = unused_sheet_files(spark, sheets_dir).select("*", inbox)
+        workspace.problems("sheet_files", "inbox").replace(unused, spark.range(1).select(inbox))
 
 
 def report_weight_sheets(workspace: Workspace, lines: DataFrame, weights: DataFrame) -> None:
@@ -49,6 +54,35 @@ def report_list_sheets(workspace: Workspace, lines: DataFrame) -> None:
     workspace.problems("list_sheets").replace(sheets.list_sheet_problems(lines), lines.select("scenario_id").distinct())
 
 
+def save_sheets(data: Data, lines: DataFrame, lists: Iterable[str] = tuple(sheets.ENTRY_COLUMNS)) -> None:
+    """Save the weights and the ``lists`` that the lines give, and name each existing site as its weight sheet does."""
+    weights, entries = materialize_all(sheets.import_weights(lines), sheets.import_lists(lines))
+    concurrently(
+        data.spark,
+        partial(data.save, "sites", sheets.update_sites(data.site_table(), sheets.sheet_candidates(weights))),
+        partial(data.save, "weights", weights),
+        *(partial(data.save, name, sheets.list_rows(entries, name)) for name in lists),
+        partial(report_weight_sheets, data.workspace, lines, weights),
+        partial(report_list_sheets, data.workspace, lines),
+    )
+
+
+def import_desktop_sheets(
+    spark: SparkSession, data_dir: str, sheets_dir: str, out_dir: str | None = None, delimiter: str = ","
+) -> DataFrame:
+    """Read a folder of sheets saved in any mix of desktop encodings, and count the known store names in each line.
+
+    Each file's encoding is told from its bytes. One that cannot be decoded goes on record, and the others go on.
+    """
+    data = Data(spark, data_dir, out_dir)
+    lines, _ = concurrently(
+        spark,
+        lambda: materialize(read_sheet_records(spark, sheets_dir, delimiter)),
+        lambda: report_unused_files(data.workspace, sheets_dir),
+    )
+    return sheets.with_known_stores(lines.select(*sheets.SHEET, "row_no", "encoding", "cells"), data.stores)
+
+
 def import_weight_sheets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets_dir: str | None = None, delimiter: str = ","
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopshed.operators import cleaning, discovery, names
+from shopshed.plans.atlas import Atlas
 from shopshed.plans.data import Data
 from shopshed.plans.updates import SavedBlocks
 from shopshed.sources.workspace import Workspace
@@ -23,6 +24,7 @@ def load_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     data = Data(spark, data_dir, out_dir)
     accepted = data.workspace.table("stores").overwrite(cleaning.accept_stores(data["stores"])).read()
     data.workspace.problems("stores").overwrite(cleaning.rejected_stores(data.raw("stores"), accepted))
+    Atlas(data).keep_current()
     return accepted
 
 
@@ -33,6 +35,7 @@ def load_store_links(spark: SparkSession, data_dir: str, out_dir: str | None = N
     accepted = data.workspace.table("store_zones").overwrite(links).read()
     rejected = cleaning.rejected_links(data["store_zones"], data.stores, accepted)
     data.workspace.problems("store_zones").overwrite(rejected)
+    Atlas(data).keep_current()
     return accepted
 
 

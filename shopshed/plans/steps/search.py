@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopshed.functions.numbers import truncate
-from shopshed.operators import discovery
-from shopshed.operators.joins import fan_out_join
+from shopshed.operators import discovery, zone_index
+from shopshed.operators.joins import join_in_place
 from shopshed.operators.scenarios import SCENARIO_STORE, SCENARIO_ZONE
+from shopshed.plans.atlas import Atlas
 from shopshed.plans.data import Data
 from shopshed.plans.discovery import Discovery
+from shopshed.session import concurrently
 from shopshed.sources.scratch import materialize
 
 
@@ -24,18 +26,19 @@ def _competitors(data: Data) -> DataFrame:
 def zone_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show all block rows of each site's zones, those outside the radius included."""
     data = Data(spark, data_dir)
-    return fan_out_join(data["blocks"], _zones(data), ["zone_id"]).select(*SCENARIO_ZONE, "block_id", "lon", "lat")
+    blocks, zones = concurrently(spark, Atlas(data).blocks_by_zone, lambda: _zones(data))
+    return join_in_place(blocks, zones, ["zone_id"]).select(*SCENARIO_ZONE, "block_id", "lon", "lat")
 
 
 def zone_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the mean position of each zone's rows."""
-    return discovery.zone_centroids(Data(spark, data_dir)["blocks"])
+    return zone_index.centroids(Atlas(Data(spark, data_dir)).zone_index().read())
 
 
 def zone_site_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the unrounded metres from each site to the centroids of its zones."""
     data = Data(spark, data_dir)
-    return discovery.zone_distances(data["blocks"], data.sites)
+    return discovery.zone_distances(_zones(data), zone_index.centroids(Atlas(data).zone_index().read()), data.sites)
 
 
 def truncated_zone_distance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ The merges take any part of a log, in any order and any number of times, so the
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +14,24 @@ from pyspark.sql import functions as F
 from shopshed.operators import change_logs, cleaning, gravity
 from shopshed.operators.cleaning import complete
 from shopshed.operators.gravity import Allocation
-from shopshed.operators.scenarios import SCENARIO_ZONE_STORE, Scenarios, in_zones, scenario_slice
-from shopshed.plans.data import Data
+from shopshed.operators.scenarios import (
+    SCENARIO_ZONE_STORE,
+    Scenarios,
+    in_zones,
+    input_digests,
+    scenario_slice,
+    weighted_offers,
+)
+from shopshed.partitioning import keys_of
+from shopshed.plans.atlas import Atlas, catch_up, changed_zones
+from shopshed.plans.data import MODEL_TABLES, Data
 from shopshed.session import concurrently
+from shopshed.sources.saved_table import SavedTable
 from shopshed.sources.schemas import SCHEMAS, column_types
 from shopshed.sources.scratch import materialize
 
 REQUESTED_SITES_SCHEMA = f"{SCHEMAS['sites']}, last_request_id bigint"
 
-# Brings a table that depends on the blocks up to date, given all current blocks and the zones that changed. Without
-# zones it is to be built afresh.
-Refresh = Callable[[DataFrame, DataFrame | None], None]
-
 
 class SavedSites:
     """The workspace's site table, which starts from the accepted sites."""
@@ -54,21 +61,18 @@ class SavedSites:
 
 
 class SavedBlocks:
-    """The workspace's one table of block states, and a record of which zones each write has changed.
-
-    A table that depends on the blocks keeps a bookmark in that record. So it catches up with all that was merged
-    since it last looked, whichever job merged it and wherever one stopped.
-    """
+    """The workspace's one table of block states, and a record of which zones each write has changed."""
 
     def __init__(self, data: Data) -> None:
-        self.data, self.workspace, self.states = data, data.workspace, data.block_table
+        self.data, self.states = data, data.block_table
         self.changes = data.workspace.table("zone_changes", "zone_id")
         self.quarantine = data.workspace.problems("block_revisions", "revision_id")
 
     def load(self) -> SavedBlocks:
         """Replace the table with the accepted input blocks. Dependent tables will be built afresh."""
-        self.workspace.move_bookmark("block_load", self.states.versions.next_number())
-        self.states.overwrite(change_logs.as_states(cleaning.accept_blocks(self.data["blocks"])))
+        loading = replace(self.states, notes={"loaded_as": self.states.versions.latest() + 1})
+        loading.overwrite(change_logs.as_states(cleaning.accept_blocks(self.data["blocks"])))
+        Atlas(self.data).keep_current()
         return self
 
     def start(self) -> SavedBlocks:
@@ -82,35 +86,76 @@ class SavedBlocks:
             lambda: self._apply(revisions),
             lambda: self.quarantine.replace(change_logs.unusable_revisions(revisions)),
         )
+        Atlas(self.data).keep_current()
         return self
 
     def read(self) -> DataFrame:
         """The current blocks, each with the ``revision_id`` it comes from."""
-        states = change_logs.as_states(self.states.read())
-        return change_logs.live_blocks(states).select(*change_logs.BLOCK_COLUMNS, "revision_id")
-
-    def catch_up(self, name: str, refresh: Refresh) -> SavedBlocks:
-        """Bring the dependent table of this name up to date."""
-        first_unseen, upcoming = self.workspace.bookmark(name), self.states.versions.next_number()
-        if first_unseen <= self.workspace.bookmark("block_load"):
-            refresh(self.read(), None)
-        elif first_unseen < upcoming:
-            refresh(self.read(), materialize(self.changes.read().where(F.col("write_no") >= first_unseen)))
-        self.workspace.move_bookmark(name, upcoming)
-        return self
+        return change_logs.live_blocks(self.states.read()).select(*change_logs.BLOCK_COLUMNS, "revision_id")
 
     def _apply(self, revisions: DataFrame) -> None:
         """The zones go on record first: once the states are saved, nothing tells which zones the blocks have left."""
-        states = change_logs.as_states(self.states.read())
+        states = self.states.read()
         revised = materialize(change_logs.revised_states(states, revisions))
-        write_no = F.lit(self.states.versions.next_number()).cast("long")
+        write_no = F.lit(self.states.versions.latest() + 1).cast("long")
         self.changes.replace(change_logs.touched_zones(revised).withColumn("write_no", write_no))
         self.states.replace(revised.select(*states.columns))
 
 
-def affected_scenarios(inputs: Scenarios, zones: DataFrame) -> DataFrame:
+class MaintainedCapture:
+    """A saved result of the model that follows block revisions and the analysts' edits alike.
+
+    Its rows keep a digest of their scenario's offers and block filter. A scenario runs again if revisions have touched
+    one of its zones, or if that digest is no longer the one saved. ``result`` picks the rows of a run of the model.
+    """
+
+    def __init__(self, data: Data, name: str, result: Callable[[Scenarios, Allocation], DataFrame]) -> None:
+        self.data, self.table, self.result = data, data.workspace.table(name), result
+        self._editions: list[str] = []
+
+    def catch_up(self) -> MaintainedCapture:
+        """Run the scenarios whose rows are out of date."""
+        editions = [self.data.edition(name) for name in ("stores", *MODEL_TABLES)]
+        if editions != self._editions:
+            self._editions, inputs = editions, self.data.afresh().scenarios()
+            self._offers = materialize(weighted_offers(inputs))
+            self._digests = materialize(input_digests(self._offers, inputs.block_filter))
+        catch_up(self.data, self.table, self._refresh)
+        if self._is_edited():
+            self._rerun(self.table, self._edited())
+        return self
+
+    def read(self) -> DataFrame:
+        """The saved rows."""
+        return self.table.read().drop("digest")
+
+    def _is_edited(self) -> bool:
+        return self.table.snapshot().notes["scenarios"] != self._editions
+
+    def _edited(self) -> DataFrame:
+        """The scenarios with another digest than the saved one. Those without rows have none, and are tried again."""
+        both = self.table.read().select(self._digests.columns).distinct().unionByName(self._digests)
+        return both.groupBy(both.columns).count().where("count = 1").select("scenario_id")
+
+    def _refresh(self, table: SavedTable, zones: DataFrame | None) -> None:
+        stale = None if zones is None else affected_scenarios(self.data.saved("weights"), zones)
+        self._rerun(table, stale.unionByName(self._edited()) if stale is not None and self._is_edited() else stale)
+
+    def _rerun(self, table: SavedTable, stale: DataFrame | None) -> None:
+        table = replace(table, notes=table.notes | {"scenarios": self._editions})
+        stale = None if stale is None else materialize(stale.distinct())
+        inputs = self.data.afresh().scenarios().only(stale)
+        rows = self.result(inputs, Allocation.of(inputs, offers=scenario_slice(self._offers, stale)))
+        rows = rows.join(self._digests, "scenario_id")
+        if stale is None:
+            table.overwrite(rows)
+        else:
+            table.replace(rows, stale)
+
+
+def affected_scenarios(weights: DataFrame, zones: DataFrame) -> DataFrame:
     """The scenarios whose weights name one of the zones."""
-    return materialize(complete(in_zones(inputs.weights, zones).select("scenario_id")).distinct())
+    return keys_of(complete(in_zones(weights, zones), "scenario_id"), "scenario_id")
 
 
 def apply_site_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -128,21 +173,21 @@ def merge_block_revisions(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def refresh_capture(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring the saved capture up to date with block revisions, running only the scenarios they touch."""
-    data = Data(spark, data_dir, out_dir)
-    inputs, revisions = data.scenarios(), data["block_revisions"]
-    table = data.workspace.table("capture")
-
-    def capture(scenarios: Scenarios, refreshed: bool) -> DataFrame:
-        rows = gravity.demand_capture(Allocation.of(scenarios))
-        return rows.select(*SCENARIO_ZONE_STORE, "capture", "distance_km", F.lit(refreshed).alias("refreshed"))
+    """Bring the saved capture up to date, running only the scenarios that were edited or that block revisions touch.
 
-    def refresh(current: DataFrame, zones: DataFrame | None) -> None:
-        if zones is None:
-            table.overwrite(capture(inputs.on_clean_blocks(current), refreshed=False))
-        else:
-            affected = affected_scenarios(inputs, zones)
-            table.replace(capture(inputs.on_clean_blocks(current).only(affected), refreshed=True), affected)
-
-    SavedBlocks(data).start().catch_up("capture", refresh).merge(revisions).catch_up("capture", refresh)
-    return table.read()
+    ``refreshed`` marks the scenarios with a zone that has been revised since the blocks were loaded.
+    """
+    data = Data(spark, data_dir, out_dir)
+    blocks = SavedBlocks(data).start()
+
+    def result(inputs: Scenarios, allocation: Allocation) -> DataFrame:
+        revised = changed_zones(data, since=data.block_table.snapshot().notes["loaded_as"])
+        marks = affected_scenarios(inputs.weights, revised).withColumn("refreshed", F.lit(True))
+        rows = gravity.demand_capture(allocation).join(marks, "scenario_id", "left").fillna(False, "refreshed")
+        return rows.select(*SCENARIO_ZONE_STORE, "capture", "distance_km", "refreshed")
+
+    capture = MaintainedCapture(data, "capture", result)
+    if not capture.table.exists():
+        capture.catch_up()
+    blocks.merge(data["block_revisions"])
+    return capture.catch_up().read()

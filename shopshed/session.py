@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Without these, a hot key may stay in one task and stream state may fill the heap.
+# Without these, a hot key may stay in one task, a SQL call may read all blocks, and stream state may fill the heap.
 SCALE_SETTINGS = {
     # Split a skewed join even where the aggregate after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Prune the partitions of a large table by a much smaller one even where that is too large to broadcast.
+    "spark.sql.optimizer.dynamicPartitionPruning.reuseBroadcastOnly": "false",
     # Stream state has no watermark to expire it, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,7 +1,10 @@
-"""Folder listing through Hadoop, so that any location Spark can write to will do."""
+"""Folders and small files through Hadoop, so that any location Spark can write to will do."""
 
 from __future__ import annotations
 
+import re
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -26,7 +29,52 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and fail if there is one already."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The location with its scheme and from the root, so that it means the same to the catalog."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, and fail if there is one already."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def footer_of_first_file(spark: SparkSession, path: str) -> bytes | None:
+    """The metadata at the end of the Parquet file at the path, or of one inside it; None if there is no such file."""
     file_system, hadoop_path = resolve(spark, path)
-    file_system.create(hadoop_path, False).close()
+    files = file_system.listFiles(hadoop_path, False) if file_system.exists(hadoop_path) else None
+    while files and files.hasNext():
+        file = files.next()
+        if re.fullmatch(r"[^_.].*\.parquet", file.getPath().getName()) and (end := file.getLen()):
+            with closing(file_system.open(file.getPath())) as stream:
+                # The last eight bytes are the length of the metadata and the format's mark.
+                stream.seek(end - 8)
+                stream.seek(end - 8 - int.from_bytes(stream.readNBytes(4), "little"))
+                return stream.readAllBytes()
+    return None
+
+
+def move_unless_taken(spark: SparkSession, folder: str, target: str) -> bool:
+    """Rename a folder that is not empty, and tell whether the name was free. If it was not, the folder stays."""
+    (file_system, source), (_, destination) = resolve(spark, folder), resolve(spark, target)
+    if file_system.exists(destination):
+        return False
+    is_moved = file_system.rename(source, destination)
+    if not file_system.exists(destination):
+        raise OSError(f"could not rename {folder} to {target}")
+    # If the name has been taken just now, Hadoop moves the folder inside the other.
+    inside = destination.suffix(f"/{source.getName()}")
+    if file_system.exists(inside):
+        file_system.rename(inside, source)
+        return False
+    return is_moved

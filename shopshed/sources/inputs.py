@@ -2,13 +2,28 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from shopshed.functions.geo import latitude, longitude
 from shopshed.functions.numbers import finite
+from shopshed.sources import folders
 from shopshed.sources.schemas import OUTLINE_SCHEMA, SCHEMAS, column_types
 
 CATALOG_PREFIX = "catalog:"
+# The declared types, by how Arrow reads them from a Parquet footer.
+ARROW_TYPES = {
+    pa.string(): "string",
+    pa.float64(): "double",
+    pa.int32(): "int",
+    pa.int64(): "bigint",
+    pa.bool_(): "boolean",
+    pa.timestamp("us", "UTC"): "timestamp",
+    pa.list_(pa.field("element", pa.string())): "array<string>",
+}
 
 
 class MissingColumnsError(ValueError):
@@ -20,17 +35,26 @@ def read_raw(spark: SparkSession, location: str, name: str, schema: str | None =
 
     ``location`` is a folder holding ``<name>.parquet``, or ``catalog:<database>`` for catalog tables.
     """
+    types = column_types(schema or SCHEMAS[name])
     if location.startswith(CATALOG_PREFIX):
         stored = spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}")
     else:
-        stored = spark.read.parquet(f"{location}/{name}.parquet")
-    types = column_types(schema or SCHEMAS[name])
+        path = f"{location}/{name}.parquet"
+        # Spark would run a job to infer what one footer tells.
+        is_as_declared = types.items() <= _stored_types(spark, path).items()
+        stored = (spark.read.schema(schema or SCHEMAS[name]) if is_as_declared else spark.read).parquet(path)
     missing = sorted(set(types) - set(stored.columns))
     if missing:
         raise MissingColumnsError(f"table {name} in {location} lacks: {', '.join(missing)}")
     return stored.selectExpr(*(f"CAST({field} AS {kind}) AS {field}" for field, kind in types.items()))
 
 
+def _stored_types(spark: SparkSession, path: str) -> dict[str, str | None]:
+    footer = folders.footer_of_first_file(spark, path)
+    fields = pq.read_schema(pa.BufferReader(footer)) if footer else []
+    return {field.name: ARROW_TYPES.get(field.type) for field in fields}
+
+
 def null_unknowns(rows: DataFrame) -> DataFrame:
     """Turn the values that mean "unknown" into null: NaN, infinities and impossible coordinates."""
     checks = {"lon": longitude, "lat": latitude}
@@ -42,6 +66,12 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return null_unknowns(read_raw(spark, location, name))
 
 
+def fingerprint(table: DataFrame) -> str:
+    """A text that changes when any file of an input table does. The files are listed, not opened."""
+    files = table.sparkSession.read.format("binaryFile").load([unquote(file) for file in table.inputFiles()])
+    return str(files.coalesce(1).selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
 def read_outlines(spark: SparkSession, location: str) -> DataFrame:
     """The ``zone_id`` and ``zone_polygon`` of every block row."""
     return read_raw(spark, location, "blocks", OUTLINE_SCHEMA)

@@ -1,106 +1,196 @@
-"""Parquet tables whose rows can be replaced key by key.
+"""Partitioned Parquet tables whose rows can be replaced key by key, by several writers at once.
 
-Parquet has no update or delete, and a partition per scenario would mean a small file per scenario. Instead a
-replacement is appended as a patch, and the latest write of each key wins on reading. So saving a few scenarios
-costs only their own rows. Patches that pile up are folded into one, and into the table only once they rival its size.
+A replacement is one Spark job: read the parts that hold the keys, anti join, union, and write these parts anew under
+``rows/write=<id>``. A one-line JSON file in ``versions`` then names the current folder of each part. Overwriting the
+parts in place would pull files from under other readers, and a stop halfway would lose other keys' rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+import json
+import math
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopshed.partitioning import as_lookup, input_bytes
+from shopshed.partitioning import gathered, having_keys, input_bytes, keys_of
+from shopshed.sources import folders
 from shopshed.sources.schemas import column_types
-from shopshed.sources.versions import FOLDED, PATCH, Versions
+from shopshed.sources.scratch import materialize
+from shopshed.sources.versions import Versions
 
-PATCHES_BEFORE_COMPACTION = 16
-# The whole table is rewritten when its patches have grown to this part of its size.
-PATCH_SHARE = 0.25
+# A table gets a bucket for so many bytes, and more buckets once it has outgrown that fourfold.
+BUCKET_BYTES, OUTGROWN, MOST_BUCKETS = 32 << 20, 4, 65_536
 
 
+class Snapshot(NamedTuple):
+    """A table at one moment: the type of each column, how it is bucketed, and the write that holds each part."""
+
+    version: int
+    columns: dict[str, str]
+    buckets: int
+    cluster: list[str]
+    writes: dict[int, str]
+    notes: dict[str, object]
+
+
+@dataclass(frozen=True)
 class SavedTable:
     """A table at ``path`` whose rows are replaced by ``key``. Rows with a null key are never replaced.
 
-    With an ``order``, full writes are sorted across their files, so that filters on those columns skip most of them.
+    Its parts are Spark buckets of the key or of the ``cluster`` columns, or else the values of an integer expression,
+    ``partition``. Files are sorted by ``order`` or the key, and have a Bloom filter on the key. Each write records the
+    ``notes`` together with its rows, and then calls ``on_commit``.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = ("scenario_id",), order: Sequence[str] = ()
-    ) -> None:
-        self.spark = spark
-        self.versions = Versions(spark, path)
-        self.key, self.order = list(key), list(order)
+    spark: SparkSession
+    path: str
+    key: Sequence[str] = ("scenario_id",)
+    order: Sequence[str] = ()
+    cluster: Sequence[str] = ()
+    least_buckets: int = 1
+    partition: str | None = None
+    notes: dict[str, object] = field(default_factory=dict)
+    on_commit: Callable[[SavedTable], None] | None = None
+
+    @property
+    def versions(self) -> Versions:
+        """The JSON files that say which folders are current."""
+        return Versions(self.spark, f"{self.path}/versions")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.versions.live())
-
-    def read(self) -> DataFrame:
-        """The rows as they stand now. Later writes do not change the returned DataFrame."""
-        live = self.versions.live()
-        if not live:
-            raise FileNotFoundError(f"nothing has been saved in {self.versions.path}")
-        if len(live) == 1:
-            return self.spark.read.parquet(live[0])
-        full, patched_keys, patches = self._layers(live)
-        unpatched = full.join(patched_keys, self.key, "left_anti").select(full.columns)
-        return unpatched.unionByName(patches.where(F.isnull("_cleared")).drop("_cleared"))
+        return self.versions.latest() > 0
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The table as it stands, or as it stood. Before the first write its version is 0."""
+        if not (version := version or self.versions.latest()):
+            return Snapshot(0, {}, 1, [], {}, {})
+        saved = json.loads(folders.read_text(self.spark, f"{self.versions.folder(version)}/table.json"))
+        writes = {part["part"]: part["write"] for part in saved.pop("parts")}
+        return Snapshot(version, writes=writes, **saved)
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows as they stand now, of all parts or of some. Later writes do not change the returned DataFrame."""
+        if not (current := self.snapshot()).version:
+            raise FileNotFoundError(f"nothing has been saved in {self.path}")
+        return self._read(current, parts)
 
     def read_or(self, default: DataFrame) -> DataFrame:
         """The saved rows, or ``default`` if nothing has been saved yet."""
         return self.read() if self.exists() else default
 
-    def create(self, rows: DataFrame) -> SavedTable:
-        """Start the table with these rows, unless it exists."""
-        return self if self.exists() else self.overwrite(rows)
+    def create(self, rows: DataFrame) -> bool:
+        """Start the table with these rows unless it exists, and tell whether that happened."""
+        return not self.exists() and self._commit(self._write(rows))
 
     def overwrite(self, rows: DataFrame) -> SavedTable:
         """Replace the whole table."""
-        self.versions.add((rows.orderBy(self.order) if self.order else rows).write.parquet)
+        written = self._write(rows)
+        while not self._commit(written._replace(version=self.versions.latest())):
+            continue
         return self
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> SavedTable:
         """Replace the saved rows of every key in ``rows``, and clear those of any further ``keys``.
 
-        The rows must have their key. Columns that they lack are null, and columns that the table lacks are added.
+        The rows must have their key. Columns that they lack are null, and columns that the table lacks are added. If
+        another writer changes one of the same parts meanwhile, the job is run again on what that one left.
         """
-        live = self.versions.live()
-        if not live:
-            return self.overwrite(rows)
-        if len(live) > PATCHES_BEFORE_COMPACTION:
-            self._compact(live)
-        layout = self.spark.read.parquet(live[-1]).limit(0).withColumn("_cleared", F.lit(None).cast("boolean"))
-        patch = layout.unionByName(rows, allowMissingColumns=True)
-        if keys is not None:
-            patch = patch.unionByName(keys.select(*self.key, F.lit(True).alias("_cleared")), allowMissingColumns=True)
-        self.versions.add(patch.write.parquet, PATCH)
-        return self
+        if self.create(rows):
+            return self
+        rows, key = materialize(rows), list(self.key)
+        gone = keys_of(rows if keys is None else rows.select(key).unionByName(keys.select(key)), *key)
+        while True:
+            base = self.snapshot()
+            touched, buckets = self._touched(base, rows, gone)
+            kept = self._read(base, touched).join(gone, key, "left_anti").select(*base.columns)
+            merged = kept.unionByName(rows, allowMissingColumns=True)
+            written = self._write(merged.coalesce(1) if input_bytes(merged) < BUCKET_BYTES else merged, buckets)
+            while _agree(base, latest := self.snapshot(), touched):
+                writes = {part: write for part, write in latest.writes.items() if part not in touched} | written.writes
+                if self._commit(written._replace(version=latest.version, writes=writes, notes=latest.notes)):
+                    return self
 
     def ensure(self, schema: str) -> SavedTable:
         """Create the table, or add the columns that it lacks. Saved rows are not rewritten; they read as null."""
-        present = self.read().columns if self.exists() else []
-        wanted = column_types(schema).items()
-        missing = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in wanted if name not in present]
-        write = self.replace if present else self.overwrite
-        return write(self.spark.range(0).selectExpr(*missing)) if missing else self
-
-    def _layers(self, live: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The full write, the keys patched since, and the rows of each such key's last patch."""
-        schema = self.spark.read.parquet(live[-1]).schema
-        full, *patches = (self.spark.read.schema(schema).parquet(folder) for folder in live)
-        patched = reduce(DataFrame.unionByName, (rows.withColumn("_write", F.lit(n)) for n, rows in enumerate(patches)))
-        last_writes = as_lookup(patched.groupBy(*self.key).agg(F.max("_write").alias("_write")))
-        if len(patches) > 1:
-            patched = patched.join(last_writes, [*self.key, "_write"], "left_semi")
-        return full.drop("_cleared"), last_writes, patched.select(schema.names)
-
-    def _compact(self, live: list[str]) -> None:
-        full, patched_keys, patches = self._layers(live)
-        if input_bytes(patched_keys) >= PATCH_SHARE * input_bytes(full):
-            self.overwrite(self.read())
+        wanted = column_types(schema)
+        self.create(self.spark.read.schema(schema).parquet())
+        while wanted.keys() - (latest := self.snapshot()).columns.keys():
+            missing = {name: kind for name, kind in wanted.items() if name not in latest.columns}
+            self._commit(latest._replace(columns=latest.columns | missing))
+        return self
+
+    def superseded(self) -> list[str]:
+        """The folders that only earlier versions name, for a retention policy to expire."""
+        *earlier, current = (self.snapshot(number + 1) for number in range(self.versions.latest()))
+        return sorted({folder for old in earlier for folder in self._folders(old)} - set(self._folders(current)))
+
+    def _folders(self, state: Snapshot, parts: Collection[int] | None = None) -> list[str]:
+        wanted = state.writes if parts is None else state.writes.keys() & parts
+        return [f"{self.path}/rows/write={state.writes[part]}/part={part}" for part in wanted]
+
+    def _read(self, state: Snapshot, parts: Collection[int] | None = None) -> DataFrame:
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in state.columns.items())
+        return self.spark.read.schema(schema).parquet(*self._folders(state, parts))
+
+    def _part(self, buckets: int) -> Column:
+        return F.expr(self.partition) if self.partition else F.pmod(F.hash(*self.cluster or self.key), F.lit(buckets))
+
+    def _touched(self, base: Snapshot, rows: DataFrame, gone: DataFrame) -> tuple[set[int], int | None]:
+        """The parts to write anew, and the number of buckets; None if it is time to choose that again."""
+        if not self.partition:
+            is_outgrown = input_bytes(self._read(base)) > OUTGROWN * base.buckets * BUCKET_BYTES
+            if base.buckets == 1 or is_outgrown and base.buckets < MOST_BUCKETS:
+                return set(range(base.buckets)), None
+        if self.partition or self.cluster:
+            gone = having_keys(self._read(base), gone, self.key[0])
+        part = self._part(base.buckets).alias("part")
+        parts = gathered(rows.select(part).union(gone.select(part))).distinct()
+        return {row.part for row in parts.collect()}, base.buckets
+
+    def _write(self, rows: DataFrame, buckets: int | None = None) -> Snapshot:
+        """Rows without the key's columns can only be overwritten, and stay in one part."""
+        has_key = set(self.key) <= set(rows.columns)
+        if buckets is None and has_key and not self.partition:
+            rows = materialize(rows) if input_bytes(rows) > BUCKET_BYTES else rows
+            buckets = min(max(self.least_buckets, math.ceil(input_bytes(rows) / BUCKET_BYTES)), MOST_BUCKETS)
+        write, buckets, order = f"w{uuid.uuid4().hex}", buckets or 1, list(self.order or self.key)
+        folder, cluster = f"{self.path}/rows/write={write}", list(self.cluster or self.key)
+        bloom = {f"parquet.bloom.filter.enabled#{self.key[0]}": has_key, "parquet.bloom.filter.adaptive.enabled": True}
+        if self.partition:
+            dealt = rows.withColumn("part", self._part(buckets)).hint("rebalance", "part")
+            dealt.sortWithinPartitions("part", *order).write.options(**bloom).parquet(folder, partitionBy="part")
+        elif buckets > 1:
+            dealt = rows.withColumn("part", self._part(buckets)).hint("rebalance", "part")
+            writer = dealt.write.partitionBy("part").bucketBy(buckets, cluster).sortBy(order)
+            # Spark buckets only under a table's name. Dropping an external table leaves its files.
+            writer.saveAsTable(f"default.{write}", "parquet", path=folders.qualified(self.spark, folder), **bloom)
+            self.spark.sql(f"DROP TABLE default.{write}")
         else:
-            self.versions.add(patches.write.parquet, FOLDED)
+            (rows.sortWithinPartitions(order) if has_key else rows).write.options(**bloom).parquet(f"{folder}/part=0")
+        parts = (name.removeprefix("part=") for name in folders.children(self.spark, folder) if "=" in name)
+        return Snapshot(0, dict(rows.dtypes), buckets, cluster, {int(part): write for part in parts}, {})
+
+    def _commit(self, state: Snapshot) -> bool:
+        """Make this the version after its own, unless another writer has been quicker."""
+        saved = state._replace(notes=state.notes | self.notes)._asdict()
+        saved["parts"] = [{"part": part, "write": write} for part, write in sorted(saved.pop("writes").items())]
+        number = saved.pop("version") + 1
+
+        def write(draft: str) -> None:
+            folders.write_text(self.spark, f"{draft}/table.json", json.dumps(saved))
+
+        is_first = self.versions.add(write, number) is not None
+        if is_first and self.on_commit:
+            self.on_commit(self)
+        return is_first
+
+
+def _agree(one: Snapshot, other: Snapshot, parts: Collection[int]) -> bool:
+    same_layout = (one.columns, one.buckets) == (other.columns, other.buckets)
+    return same_layout and all(one.writes.get(part) == other.writes.get(part) for part in parts)

@@ -14,16 +14,17 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
 from threading import Lock
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shopshed.session import concurrently
 from shopshed.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_written: WeakSet[DataFrame] = WeakSet()
+_written: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 _local_folder_lock = Lock()
 
@@ -67,21 +68,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(hadoop_path, True)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **measures: Column) -> DataFrame:
     """Compute the rows once into a scratch table, and return that in their own session or in ``spark``.
 
-    A scratch table is returned as it is.
+    The write also counts the ``rows`` and takes the aggregates in ``measures``, for ``measured`` to tell. A scratch
+    table is returned as it is.
     """
     if rows in _written:
         return rows
     spark = spark or rows.sparkSession
-    path = new_folder(spark, "table")
-    rows.write.parquet(path)
+    path, observation = new_folder(spark, "table"), Observation()
+    aggregates = (measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items())
+    rows.observe(observation, *aggregates).write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
-    _written.add(table)
+    _written[table] = observation
     return table
 
 
+def measured(table: DataFrame, name: str = "rows") -> int | None:
+    """What was observed while a scratch table was written, which takes no job; None for any other DataFrame."""
+    return _written[table].get[name] if table in _written else None
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent DataFrames at the same time."""
     return concurrently(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))

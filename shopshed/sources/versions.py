@@ -1,13 +1,12 @@
-"""Replacing an output safely against a stop at any moment.
+"""Replacing an output safely against a stop at any moment, and against other writers.
 
-Every write goes to a new numbered folder and counts only once its marker file exists. Nothing is edited or
-removed in place, so readers never see half a write, and a job may read the output that it is about to replace.
-An output takes one writer at a time.
+Every write fills a hidden folder, which one rename then turns into ``version=<number>``. Of several writers that want
+the same number only one succeeds. Nothing is edited or removed in place, so readers never see half a write.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,56 +14,30 @@ from pyspark.sql import SparkSession
 
 from shopshed.sources import folders
 
-MARKER = "_COMMITTED"
-FULL, PATCH, FOLDED = "full", "patch", "folded"
-FOLDER_NAME = re.compile(rf"\d+-({FULL}|{PATCH}|{FOLDED})")
-
-_after_commit: dict[Versions, Callable[[], None]] = {}
+PREFIX = "version="
 
 
 @dataclass(frozen=True)
 class Versions:
-    """The writes under ``path``.
-
-    A full one replaces all before it, a patch builds on them, and a folded one replaces the patches before it.
-    """
+    """The writes under ``path``, numbered from 1."""
 
     spark: SparkSession
     path: str
 
-    def add(self, write: Callable[[str], None], kind: str = FULL) -> str:
-        """Have ``write`` fill the next folder, commit it and return its path."""
-        folder = f"{self.path}/{self.next_number():09d}-{kind}"
-        write(folder)
-        folders.create_marker(self.spark, f"{folder}/{MARKER}")
-        if self in _after_commit:
-            _after_commit[self]()
+    def latest(self) -> int:
+        """The number of the current version; 0 if there is none."""
+        names = folders.children(self.spark, self.path)
+        return max((int(name.removeprefix(PREFIX)) for name in names if name.startswith(PREFIX)), default=0)
+
+    def folder(self, number: int) -> str:
+        """Where a version lies."""
+        return f"{self.path}/{PREFIX}{number}"
+
+    def add(self, write: Callable[[str], None], number: int | None = None) -> str | None:
+        """Have ``write`` fill the next version, and return its folder; or None if the ``number`` asked for is taken."""
+        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        write(draft)
+        while not folders.move_unless_taken(self.spark, draft, folder := self.folder(number or self.latest() + 1)):
+            if number:
+                return None
         return folder
-
-    def after_commit(self, action: Callable[[], None]) -> None:
-        """Have this session run the action after each of its commits here, in place of any earlier action."""
-        _after_commit[self] = action
-
-    def next_number(self) -> int:
-        """The number that the next write will have. It is above those of all earlier writes, finished or not."""
-        return 1 + max((int(name.partition("-")[0]) for name in self._names()), default=0)
-
-    def live(self) -> list[str]:
-        """The folders of the last finished full write and the finished patches after it, oldest first."""
-        found: list[str] = []
-        for name in reversed(self._names()):
-            is_folded_in = found and found[0].endswith(FOLDED) and not name.endswith(FULL)
-            if not is_folded_in and folders.exists(self.spark, f"{self.path}/{name}/{MARKER}"):
-                found.insert(0, f"{self.path}/{name}")
-                if name.endswith(FULL):
-                    break
-        return found
-
-    def superseded(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention policy to expire."""
-        live = self.live()
-        written = (f"{self.path}/{name}" for name in self._names())
-        return [folder for folder in written if live and folder < live[-1] and folder not in live]
-
-    def _names(self) -> list[str]:
-        return [name for name in folders.children(self.spark, self.path) if FOLDER_NAME.fullmatch(name)]

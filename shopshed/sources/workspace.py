@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopshed.sources import folders
+from shopshed.functions.map_cells import TILE_SQL
+from shopshed.sources import catalog, folders
 from shopshed.sources.saved_table import SavedTable
 from shopshed.sources.scratch import new_folder
 from shopshed.sources.sheet_files import SheetShelf
@@ -24,6 +27,17 @@ CSV_OPTIONS = {
 # With its default null marker, the reader would take a quoted empty text for null as well as an empty cell.
 NEVER_A_VALUE = uuid.uuid4().hex
 
+BLOCKS_BY_ZONE = {"key": ["block_id"], "cluster": ["zone_id"], "order": ["zone_id", "block_id"], "least_buckets": 8}
+ZONES_FROM_SOUTH = {"key": ["zone_id"], "order": ["south", "zone_id"]}
+# How the market tables lie on disk. ``given_<name>`` is a copy of an input table that has not been saved.
+LAYOUTS = {
+    "blocks": BLOCKS_BY_ZONE,
+    "given_blocks": BLOCKS_BY_ZONE,
+    "block_cells": {"key": ["zone_id"], "partition": TILE_SQL, "order": ["cell", "zone_id"]},
+    "zone_index": ZONES_FROM_SOUTH,
+    "zone_stores": ZONES_FROM_SOUTH,
+}
+
 
 class Workspace:
     """Names the tables, sheets and reports under ``path``. Without a path it is a fresh scratch folder."""
@@ -34,9 +48,33 @@ class Workspace:
         self.spark = spark
         self.path = path or new_folder(spark, "workspace")
 
-    def table(self, name: str, *key: str, order: Sequence[str] = ()) -> SavedTable:
-        """A saved table, replaced by scenario unless another key is given."""
-        return SavedTable(self.spark, f"{self.path}/tables/{name}", key or ("scenario_id",), order)
+    def table(self, name: str, *key: str) -> SavedTable:
+        """A saved table, replaced by scenario unless it has a layout of its own or another key is given."""
+        layout = LAYOUTS.get(name, {"key": key or ("scenario_id",)})
+        return SavedTable(self.spark, f"{self.path}/tables/{name}", on_commit=partial(self._show, name), **layout)
+
+    def attach(self, database: str | None = None) -> str:
+        """Offer all saved tables in a database of the session's catalog, and return its name.
+
+        From then on, each job that shares the catalog shows its saves there. Attaching again takes in those of others.
+        """
+        database = (database or f"shopshed_{catalog.short_digest(folders.qualified(self.spark, self.path))}").lower()
+        if not re.fullmatch(r"[a-z_][a-z0-9_]*", database):
+            raise ValueError("a database name takes only letters, digits and underscores")
+        home = catalog.sql_text(self._home(database))
+        with catalog.turn:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
+        if database not in self.databases():
+            raise ValueError(f"the database {database} is in use for something else")
+        for name in folders.children(self.spark, f"{self.path}/tables"):
+            catalog.show(self.table(name), f"{database}.{name}")
+        return database
+
+    def databases(self) -> list[str]:
+        """The databases of this session to which the workspace is attached. Each has an empty folder in it."""
+        listed = filter(self.spark.catalog.databaseExists, folders.children(self.spark, f"{self.path}/catalog"))
+        homes = {name: self.spark.catalog.getDatabase(name).locationUri for name in listed}
+        return [name for name, home in homes.items() if self._home(name) in (home, unquote(home))]
 
     def problems(self, name: str, *key: str) -> SavedTable:
         """Quarantined rows, or a report of what went wrong."""
@@ -54,15 +92,6 @@ class Workspace:
         """Where a stream keeps its progress."""
         return f"{self.path}/streams/{name}"
 
-    def bookmark(self, name: str) -> int:
-        """The highest number noted under a name; 0 if none has been."""
-        return max(map(int, folders.children(self.spark, f"{self.path}/bookmarks/{name}")), default=0)
-
-    def move_bookmark(self, name: str, number: int) -> None:
-        """Note a number, unless a higher one is noted already."""
-        if number > self.bookmark(name):
-            folders.create_marker(self.spark, f"{self.path}/bookmarks/{name}/{number}")
-
     def publish(self, name: str, rows: DataFrame, file_format: str) -> str:
         """Write the rows as ``parquet`` or ``csv`` in place of the previous output, and return their folder."""
         writer = rows.write.format(file_format).options(**CSV_OPTIONS if file_format == "csv" else {})
@@ -72,3 +101,10 @@ class Workspace:
         """Publish the rows as CSV, sorted across the files, and read them back."""
         folder = self.publish(f"exports/{name}", rows.orderBy(*order), "csv")
         return self.spark.read.schema(rows.schema).options(**CSV_OPTIONS).csv(folder, nullValue=NEVER_A_VALUE)
+
+    def _home(self, database: str) -> str:
+        return folders.qualified(self.spark, f"{self.path}/catalog/{database}")
+
+    def _show(self, name: str, table: SavedTable) -> None:
+        for database in self.databases():
+            catalog.show(table, f"{database}.{name}")

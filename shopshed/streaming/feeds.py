@@ -28,10 +28,10 @@ def replay_log(log: DataFrame, name: str, landing: Versions, batches: int = REPL
     The log is cut into files once; a resumed replay finds the same files.
     """
     spark = log.sparkSession
-    if not landing.live():
+    if not landing.latest():
         rows_per_file = max(1, math.ceil(log.count() / batches))
         landing.add(log.write.option("maxRecordsPerFile", rows_per_file).parquet)
-    folder = landing.live()[0]
+    folder = landing.folder(1)
     files = spark.read.schema(log.schema).parquet(folder).inputFiles()
     return read_log(spark, name, folder, max(1, math.ceil(len(files) / batches)))
 

@@ -10,6 +10,9 @@ times and ids, so the tables do not depend on where batches begin and end.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +20,11 @@ from shopshed.operators import change_logs, receipts, what_if
 from shopshed.operators.cleaning import complete
 from shopshed.operators.gravity import Allocation
 from shopshed.operators.market_reports import zone_demand
-from shopshed.operators.scenarios import SCENARIO_STORE, scenario_slice, weighted_offers
-from shopshed.partitioning import having_keys
+from shopshed.operators.scenarios import SCENARIO_STORE, Scenarios
+from shopshed.plans.atlas import Atlas, by_zone, catch_up
 from shopshed.plans.data import Data
 from shopshed.plans.discovery import Discovery
-from shopshed.plans.updates import SavedBlocks, SavedSites, affected_scenarios
+from shopshed.plans.updates import MaintainedCapture, SavedBlocks, SavedSites
 from shopshed.session import concurrently
 from shopshed.sources.scratch import materialize, materialize_all
 from shopshed.sources.versions import Versions
@@ -34,11 +37,18 @@ def _feed(data: Data, name: str, folder: str, log_dir: str | None) -> DataFrame:
     return replay_log(data.raw(name), name, Versions(data.spark, f"{folder}/replay"))
 
 
-def _follow_revisions(data: Data, name: str, refresh: Refresh, log_dir: str | None, every: str | None) -> None:
+def _follow_revisions(
+    data: Data, name: str, update: Callable[[], object], log_dir: str | None, every: str | None
+) -> None:
     """Merge each batch into the workspace's blocks, and have the table of this name catch up with them."""
-    folder, blocks = data.workspace.stream_folder(name), SavedBlocks(data).start().catch_up(name, refresh)
-    revisions = _feed(data, "block_revisions", folder, log_dir)
-    follow(revisions, lambda batch, _: blocks.merge(batch).catch_up(name, refresh), folder, every)
+    folder, blocks = data.workspace.stream_folder(name), SavedBlocks(data).start()
+
+    def take(batch: DataFrame, _batch_no: int) -> None:
+        blocks.merge(batch)
+        update()
+
+    update()
+    follow(_feed(data, "block_revisions", folder, log_dir), take, folder, every)
 
 
 def stream_site_requests(
@@ -55,13 +65,16 @@ def stream_site_requests(
 def stream_discovery(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Serve discovery continuously: a scenario's last discover request decides its saved zones and competitors."""
+    """Serve discovery continuously: a scenario's last discover request decides its saved zones and competitors.
+
+    The market is laid out for searching once, so a batch reads only the map tiles under its own requests.
+    """
     data = Data(spark, data_dir, out_dir)
     folder = data.workspace.stream_folder("discovery")
     requests = _feed(data, "site_requests", folder, log_dir).where(F.col("request_kind") == change_logs.DISCOVER)
 
     def rediscover(sites: DataFrame, _batch_no: int) -> None:
-        found = Discovery(data, sites)
+        found = Discovery(data.afresh(), sites)
         taken = sites.select("scenario_id", "request_id")
         concurrently(
             spark,
@@ -75,6 +88,7 @@ def stream_discovery(
         named = saved.withColumns({"list_name": F.lit(list_name), "entry": F.col(entry), "list_pos": F.col(position)})
         return named.select("scenario_id", "list_name", "entry", "distance_m", "list_pos", "request_id")
 
+    Atlas(data).search_tables()
     follow(change_logs.deciding_requests(requests), rediscover, folder, every)
     zones = entries("zones", "trade_zones", "zone_id", "zone_pos")
     return zones.unionByName(entries("competitors", "competitors", "store", "store_pos"))
@@ -86,39 +100,22 @@ def stream_zone_demand(
     """Keep every zone's spending and centroid current as block revisions arrive."""
     data = Data(spark, data_dir, out_dir)
     table = data.workspace.table("zone_demand", "zone_id")
-
-    def refresh(current: DataFrame, zones: DataFrame | None) -> None:
-        if zones is None:
-            table.overwrite(zone_demand(current))
-        else:
-            table.replace(zone_demand(having_keys(current, zones, "zone_id")), zones)
-
-    _follow_revisions(data, "zone_demand", refresh, log_dir, every)
+    _follow_revisions(data, "zone_demand", partial(catch_up, data, table, by_zone(data, zone_demand)), log_dir, every)
     return table.read()
 
 
 def stream_candidate_capture(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep every candidate's capture current as block revisions arrive, running only the scenarios they touch."""
+    """Keep every candidate's capture current as block revisions arrive, running only touched and edited scenarios."""
     data = Data(spark, data_dir, out_dir)
-    inputs = data.scenarios()
-    offers = materialize(weighted_offers(inputs))
-    table = data.workspace.table("candidate_capture")
 
-    def capture(current: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
-        allocation = Allocation.of(inputs.on_clean_blocks(current).only(chosen), offers=scenario_slice(offers, chosen))
+    def totals(_inputs: Scenarios, allocation: Allocation) -> DataFrame:
         return what_if.site_totals(allocation).select(*SCENARIO_STORE, "zone_count", "capture", "capture_share")
 
-    def refresh(current: DataFrame, zones: DataFrame | None) -> None:
-        if zones is None:
-            table.overwrite(capture(current))
-        else:
-            affected = affected_scenarios(inputs, zones)
-            table.replace(capture(current, affected), affected)
-
-    _follow_revisions(data, "candidate_capture", refresh, log_dir, every)
-    return table.read()
+    capture = MaintainedCapture(data, "candidate_capture", totals)
+    _follow_revisions(data, "candidate_capture", capture.catch_up, log_dir, every)
+    return capture.read()
 
 
 def stream_observed_capture(

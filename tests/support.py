@@ -61,6 +61,23 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def hand_in(inbox: Path, scenario: str, **sheets: str) -> str:
+    """Put a scenario's sheets into an inbox."""
+    for sheet, text in sheets.items():
+        folder = inbox / sheet / f"scenario={scenario}"
+        folder.mkdir(parents=True)
+        (folder / "edited.csv").write_text(text, encoding="utf-8")
+    return str(inbox)
+
+
+def ruin(files: Iterable[Path]) -> None:
+    """Overwrite the rows of Parquet files with rubbish, so that a job fails if it reads them."""
+    for file in files:
+        content, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
+        file.write_bytes(b"\xff" * (len(content) - footer) + content[-footer:])
+        file.with_name(f".{file.name}.crc").write_bytes(b"")
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for file in Path(data_dir).glob("*.parquet"):
@@ -144,6 +161,21 @@ def selected(request: pytest.FixtureRequest) -> list[str]:
     return [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
 
 
+def scanned(rows: DataFrame, folder: str, metric: str = "numFiles") -> int:
+    """Compute the rows, and add up a metric over the scans of files under the folder."""
+
+    def total(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return plan.metrics().apply(metric).value() * (folder in plan.relation().location().rootPaths().toString())
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return total(plan.plan() if kind.endswith("QueryStageExec") else plan.executedPlan())
+        return sum(total(plan.children().apply(index)) for index in range(plan.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()

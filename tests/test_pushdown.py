@@ -26,6 +26,7 @@ from tests.support import (
     differences,
     frame,
     physical_plan,
+    ruin,
     session_settings,
     tuples,
     write_tables,
@@ -58,19 +59,17 @@ def test_a_scenario_alone_gives_the_same_as_among_others(spark, odd_dir, job):
 
 
 def test_a_one_block_batch_reads_only_the_block_files_that_it_touches(spark, tmp_path):
-    """The rows of all other files are overwritten with rubbish. Only their footers can still be read."""
+    """The rows of all other buckets are overwritten with rubbish. Only their footers can still be read."""
     blocks = [(f"{zone}{number:02d}", zone, "A", 0.0, 0.0, 1.0) for zone in "abcdefgh" for number in range(20)]
     data_dir, out_dir, log_dir = write_tables(tmp_path / "data", blocks=blocks), f"{tmp_path}/out", tmp_path / "log"
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "20"}):
         loading.load_blocks(spark, data_dir, out_dir)
     log_dir.mkdir()
     streams.stream_zone_demand(spark, data_dir, out_dir, str(log_dir))
-    files = Path(out_dir).glob("tables/blocks/*/*.parquet")
-    others = [file for file in files if "c" not in pq.read_table(file)["zone_id"].to_pylist()]
-    for file in others:
-        content, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
-        file.write_bytes(b"\xff" * (len(content) - footer) + content[-footer:])
-        file.with_name(f".{file.name}.crc").write_bytes(b"")
+    files = list(Path(out_dir).glob("tables/blocks/rows/*/*/*.parquet"))
+    (bucket,) = {file.parent for file in files if "c" in pq.ParquetFile(file).read()["zone_id"].to_pylist()}
+    others = [file for file in files if file.parent != bucket]
+    ruin(others)
     revision = (1, "c07", "c", "A", 0.0, 0.0, 6.0, False, datetime(2025, 1, 1, tzinfo=timezone.utc))
     pq.write_table(arrow_table(SCHEMAS["block_revisions"], [revision]), log_dir / "0.parquet")
     spend = dict(tuples(streams.stream_zone_demand(spark, data_dir, out_dir, str(log_dir)), "zone_id", "spend"))

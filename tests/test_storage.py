@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shopshed.sources import migrations, saved_table
+from shopshed.sources import migrations
 from shopshed.sources.inputs import MissingColumnsError, read_table
 from shopshed.sources.saved_table import SavedTable
 from shopshed.sources.schemas import column_types
@@ -43,39 +43,19 @@ def test_a_write_that_stops_leaves_the_table_as_it_was(spark, table):
     before = tuples(table.read())
     with pytest.raises(PySparkException, match="stopped"):
         table.replace(table.read().withColumn("store_format", F.raise_error("stopped").cast("string")))
-    frame(spark, "formats", [("a", "never committed")]).write.parquet(f"{table.versions.path}/000000007-full")
+    frame(spark, "formats", [("a", "never committed")]).write.parquet(f"{table.path}/rows/write=w7/part=0")
     assert tuples(table.read()) == before
     assert ("b", "new") in tuples(table.replace(frame(spark, "formats", [("b", "new")])).read())
 
 
-def test_patches_are_folded_back_and_nothing_is_removed(spark, table, monkeypatch):
-    monkeypatch.setattr(saved_table, "PATCHES_BEFORE_COMPACTION", 2)
-    for number in range(3):
-        table.replace(frame(spark, "formats", [("abc"[number], str(number))]))
-    assert tuples(table.read()) == [("a", "0"), ("b", "1"), ("c", "2"), (None, "old")]
-    assert len(table.versions.live()) == 2
-    assert [Path(folder).is_dir() for folder in table.versions.superseded()] == [True] * 3
-
-
-def test_small_patches_are_folded_into_one_and_a_large_table_is_not_rewritten(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(saved_table, "PATCHES_BEFORE_COMPACTION", 2)
-    table = SavedTable(spark, str(tmp_path))
-    table.overwrite(spark.range(5_000).selectExpr("string(id) AS scenario_id", "sha(string(id)) AS store_format"))
-    for number in range(4):
-        table.replace(frame(spark, "formats", [("0", str(number))]), frame(spark, "formats", [(str(number + 1),)]))
-    assert [Path(folder).name[8:] for folder in table.versions.live()] == ["1-full", "6-folded", "7-patch"]
-    assert tuples(table.read().where("int(scenario_id) < 5")) == [("0", "3")] and table.read().count() == 4_996
-    assert len(table.versions.superseded()) == 4
-
-
 def test_upgrading_keeps_old_rows_and_can_be_repeated(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
     workspace.table("weights").create(frame(spark, migrations.SINGLE_USER_LAYOUT["weights"], [("S1", "Z1")] * 2))
     migrations.upgrade(workspace)
     workspace.table("weights").replace(frame(spark, "weights", [("a", "Z1", "S1", 0.5)]))
-    written = sorted(tmp_path.glob("tables/*/*"))
+    written = sorted(tmp_path.glob("tables/*/*/*"))
     migrations.upgrade(workspace)
-    assert sorted(tmp_path.glob("tables/*/*")) == written
+    assert sorted(tmp_path.glob("tables/*/*/*")) == written
     weights = tuples(workspace.table("weights").read(), "scenario_id", "zone_id", "store", "weight")
     assert weights == [("a", "Z1", "S1", 0.5), (None, "Z1", "S1", None), (None, "Z1", "S1", None)]
     for name, schema in migrations.MULTI_SCENARIO_LAYOUT.items():

@@ -50,7 +50,7 @@ def stop_after_saving(monkeypatch):
 
         def replace_and_stop(self, *arguments):
             replace(self, *arguments)
-            if pending and self.versions.path.endswith(f"tables/{table}"):
+            if pending and self.path.endswith(f"tables/{table}"):
                 raise RuntimeError(f"stopped after {pending.pop()}")
             return self
 

@@ -13,11 +13,11 @@ from shopshed.jobs import register_sql
 from shopshed.operators.sheets import REPORT_HEADERS
 from shopshed.plans import cycle, discovery, editing, evaluation, expansion, learning, loading, market, updates
 from shopshed.plans.data import Data
-from shopshed.plans.point_search import sql_point_search
+from shopshed.plans.sql_calls import sql_point_search
 from shopshed.sources.workspace import Workspace
 from shopshed.streaming import jobs as streams
 from tests.equator_town import BLOCKS, CAPTURE, FACTORS, MARKET, SITE, STORES, WEIGHTS
-from tests.support import frame, physical_plan, session_settings, tuples, write_tables
+from tests.support import frame, hand_in, physical_plan, session_settings, tuples, write_tables
 
 RICHER = (1, "b1", "Z1", "A", 0.001, 0.0, 1500.0, False, datetime(2025, 1, 1, tzinfo=timezone.utc))
 
@@ -26,14 +26,6 @@ def text_in(folder):
     return "".join(file.read_text(encoding="utf-8") for file in sorted(Path(folder).glob("part-*")))
 
 
-def hand_in(inbox, scenario, **sheets):
-    for sheet, text in sheets.items():
-        folder = inbox / sheet / f"scenario={scenario}"
-        folder.mkdir(parents=True)
-        (folder / "edited.csv").write_text(text, encoding="utf-8")
-    return str(inbox)
-
-
 @pytest.fixture
 def town(tmp_path):
     saved = {"sites": [SITE], "weights": WEIGHTS, "factors": FACTORS}
