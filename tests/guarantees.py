@@ -149,29 +149,40 @@ def chain_capture(doors: pd.DataFrame, data_dir: str) -> Callable[[np.ndarray],
     planned["pull"] = planned.factor * planned.weight / np.maximum(apart, 1)
 
     def by_block(pairs: pd.DataFrame) -> np.ndarray:
-        return np.bincount(pd.Index(blocks.block_id).get_indexer(pairs.block_id), pairs.pull, len(blocks))
+        return np.bincount(ids.get_indexer(pairs.block_id), pairs.pull, len(blocks))
 
-    def pairs_of(store: str, scenario: str | None) -> pd.DataFrame:
-        return today[today.store == store] if scenario is None else planned[planned.scenario_id == scenario]
+    ids, pairs = pd.Index(blocks.block_id), {"store": today.groupby("store"), "site": planned.groupby("scenario_id")}
+    pulls = np.array([by_block(pairs[kind].get_group(place)) for kind, place in zip(doors.place_kind, doors.place)])
+    rival_pull = by_block(today[~today.store.isin(doors.place[doors.place_kind == "store"])])
+    reached = pulls.any(axis=0)
+    pulls, rival_pull, spend = pulls[:, reached], rival_pull[reached], blocks.spend.values[reached]
+    return lambda is_open: is_open * ((spend / np.maximum(is_open @ pulls + rival_pull, 1e-100)) @ pulls.T)
 
-    pulls = np.array([by_block(pairs_of(*door)) for door in zip(doors.store, doors.scenario_id)])
-    rival_pull = by_block(today[~today.store.isin(doors.store[doors.scenario_id.isna()])])
-    return lambda is_open: is_open * (pulls @ (blocks.spend.values / np.maximum(is_open @ pulls + rival_pull, 1e-100)))
+
+def name_rule(doors: pd.DataFrame, data_dir: str) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that tells whether a chain's plans leave at most one place open for each existing store's name."""
+    names = doors.place.where(doors.place_kind == "store")
+    names = names.fillna(doors.place.map(table(data_dir, "load_sites").set_index("scenario_id").store))
+    bearers = pd.get_dummies(names.where(names.isin(table(data_dir, "load_stores").store)), dtype=float)
+    others = set(table(data_dir, "market_pairs").store) - set(doors.place[doors.place_kind == "store"])
+    return lambda is_open: (is_open @ bearers.values + bearers.columns.isin(others) <= 1).all(axis=-1)
 
 
 def optimise_store_network(result: pd.DataFrame, data_dir: str) -> None:
-    """The figures are true, the budget holds, and the plan beats today's and any that adds one affordable opening."""
-    capture, is_open, today = chain_capture(result, data_dir), result.is_open.values, result.scenario_id.isna().values
-    assert result.capture.values == approx(capture(is_open), abs=0.02)
-    assert result.capture_today.values == approx(capture(today), abs=0.02)
-    assert result.chain.nunique() == 1 and set(result.budget) == {result.running_cost[today].sum()}
-    slack, reached = result.budget[0] - result.running_cost[is_open].sum(), capture(is_open).sum()
-    assert slack >= 0 and reached >= capture(today).sum()
-    is_existing = result.store.isin(result.store[today])
-    assert result.store[is_open & is_existing].is_unique
-    assert (result.action.isin(["keep", "move", "open"]) == is_open).all()
-    for door in result.index[~is_open & ~is_existing & (result.running_cost <= slack)]:
-        assert capture(is_open | (result.index == door)).sum() <= reached * 1.001
+    """The figures are true, and each plan is allowed, beats today's, and gains little by switching one or two doors."""
+    assert result.chain.nunique() > 1 and not result.duplicated(["place_kind", "place"]).any()
+    for _, doors in result.groupby("chain"):
+        capture, keeps_names = chain_capture(doors, data_dir), name_rule(doors, data_dir)
+        is_open, today, cost = doors.is_open.values, (doors.place_kind == "store").values, doors.cost.values
+        assert doors.capture_planned.values == approx(capture(is_open), rel=1e-6)
+        assert doors.capture_today.values == approx(capture(today), rel=1e-6)
+        reached = capture(is_open).sum()
+        assert cost @ is_open <= cost @ today and keeps_names(is_open) and reached >= capture(today).sum()
+        alone = np.eye(len(doors), dtype=bool)
+        for door in np.flatnonzero(~is_open):
+            plans = is_open ^ (alone | alone[door])
+            plans = plans[(plans @ cost <= cost @ today) & keeps_names(plans)]
+            assert capture(plans).sum(axis=1).max(initial=0) <= reached + 0.01 * doors.capture_today.mean()
 
 
 @cache
