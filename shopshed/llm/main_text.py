@@ -2,397 +2,216 @@
 
 Stripping a page's markup leaves lines of text, and blank lines where the layout was. The text length in a window
 that slides over them surges where content begins and dives to zero where it ends (Chen, "General Web Content
-Extraction Based on the Line-Block Distribution Function", 2010).
+Extraction Based on the Line-Block Distribution Function", 2010). All text from the foot of that surge to its dive is
+kept, however short its lines. Tags only settle how many blank lines stand between two blocks.
 """
 
 from __future__ import annotations
 
 import re
-import sys
-from collections import Counter, defaultdict
-from collections.abc import Container, Iterator
-from html.parser import HTMLParser
-from itertools import accumulate, groupby, takewhile
-from typing import NamedTuple
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopshed.llm.corpus import whole_text
+from shopshed.llm.page_lines import ARTICLE, HEADINGS, Line, page_lines
 from shopshed.partitioning import spread
 
-# HTML elements by what they do to the lines.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE = HEADINGS | {"p"}
-LAYOUT = frozenset("html body main article section div center header footer nav aside form fieldset dialog".split())
-BLOCKS = PROSE | LAYOUT | frozenset(
-    "address blockquote br caption dd details dl dt figcaption figure hgroup hr li menu ol pre summary "
-    "table tbody td tfoot th thead tr ul".split()
-)
-ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
-# How firmly an element declares that it holds the content.
-LANDMARKS = {"main": 1, "article": 2}
-
-# Page furniture, whose text is stripped with the markup: by element, by ARIA role, and by a word in class or id.
-FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form iframe menu nav noscript object script select style svg template "
-    "textarea title video".split()
-)
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
-)
-FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share "
-    "sidebar signup social sponsor sponsored subscribe toolbar".split()
-)
-# Class names such as "has-sidebar" or "tag-social" describe the content instead of naming the element.
-DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Python refuses to read a number of thousands of digits. From eight on, it is beyond Unicode anyway.
-LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-
-
-def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 86, min_share: float = 0.3) -> DataFrame:
+# The blank lines between two blocks of one box, between two boxes of one column, and between two columns.
+BETWEEN_BLOCKS, BETWEEN_BOXES, BETWEEN_COLUMNS = 1, 2, 8
+MENU_LINKS, IMPRINT_MARK = 3, "©"
+MENU_SEPARATOR, SENTENCE_END = re.compile("[|·•»›]"), re.compile(r"[.!?…。][\"'”’)]*$")
+
+
+def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 86) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each row's whole ``html``.
 
-    A stretch of lines is content if some ``window`` of them reaches ``surge`` characters, or the page's peak if that
-    is lower, and if it has ``min_share`` of the text of the largest stretch. The stretches that share the largest one's
-    container are parts of the same article, and need neither. Character references are decoded, white space becomes
-    one space, and blocks are joined in page order by one space.
+    Text surges where ``window`` lines hold ``surge`` characters, or the page's peak if that is lower. Character
+    references are decoded, white space becomes one space, and blocks are joined in page order by one space.
 
     Every row gives one row, repeated ones too; ``page_id`` and ``url`` pass through, null or not. Null, empty or
-    textless html gives an empty text. Broken markup is read as far as it makes sense, and invalid UTF-8 as U+FFFD.
+    textless html gives an empty text, and an empty table no rows. Broken markup is read as far as it makes sense, and
+    invalid UTF-8 as U+FFFD.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [page_text(html.as_py(), window, surge, min_share) for html in batch["text"]]
+            texts = [page_text(html.as_py(), window, surge) for html in batch["text"]]
             yield batch.set_column(2, "text", pa.array(texts, batch["text"].type))
 
     markup = spread(pages.select("page_id", "url", F.make_valid_utf8(whole_text("html")).alias("text")))
     return markup.mapInArrow(extract, markup.schema)
 
 
-def page_text(html: str, window: int, surge: int, min_share: float) -> str:
-    """The text between the surge and dive points of one page."""
-    stripper = _Stripper(window)
-    lines = stripper.lines_of(html)
-    # Unmerged, so that scraps around a wrapper do not add up to an article.
-    found = len(_content(lines, window, surge, min_share, merges=False))
-    if found < surge and stripper.around_titles:
-        # A wrapper such as "content-sidebar-wrap" is named like furniture, but holds the title and the whole article.
-        unwrapped = _content(_Stripper(window, stripper.around_titles).lines_of(html), window, surge, min_share)
-        if len(unwrapped) >= found + surge:
-            return unwrapped
-    return _content(lines, window, surge, min_share)
-
-
-def _content(lines: list[_Line], window: int, surge: int, min_share: float, merges: bool = True) -> str:
-    """Where a page says where its content is, text elsewhere weighs nothing, unless what it marks are mere teasers."""
-
-    def stretches_in(landmark: int, merges: bool, share: float = min_share) -> list[list[int]]:
-        lengths = [len(line.text) if line.landmark == landmark else 0 for line in lines]
-        stretches = content_stretches(lengths, window, surge, share)
-        if merges:
-            stretches = _with_whole_article(stretches, lines, lengths, window, surge)
-        kept = ([number for number in stretch if lines[number].text] for stretch in stretches)
-        runs = (run for stretch in kept for run in groupby(stretch, lambda number: lines[number].landmark))
-        return [list(run) for mark, run in runs if mark == landmark]
-
-    def text_of(stretches: list[list[int]]) -> str:
-        return " ".join(lines[number].text for stretch in sorted(stretches) for number in stretch)
-
-    def dwarf_the_marked(stretches: list[list[int]]) -> bool:
-        under_title = text_of([stretch for stretch in stretches if any(lines[number].is_title for number in stretch)])
-        return len(under_title) >= surge and len(text_of(marked)) < min_share * len(under_title)
-
-    firmest = max((line.landmark for line in lines), default=0)
-    titled = max((line.landmark for line in lines if line.is_title), default=firmest)
-    marked = stretches_in(firmest, merges)
-    if titled == firmest or not dwarf_the_marked(unmarked := stretches_in(titled, merges)):
-        return text_of(marked)
-    # What is long only once merged may as well be a sidebar beside a short article, so then both are kept.
-    return text_of(unmarked if dwarf_the_marked(stretches_in(titled, merges=False, share=0)) else unmarked + marked)
-
-
-def content_stretches(lengths: list[int], window: int, surge: int, min_share: float) -> list[range]:
+def page_text(html: str, window: int, surge: int) -> str:
+    """The text between the article's surge and its dive."""
+    lines = _without_menus(_without_teasers(_without_suspects(page_lines(html), surge), surge))
+    laid_out = [entry for line, blanks in zip(lines, _blanks(lines, surge)) for entry in (*[None] * blanks, line)]
+    # The title of a marked article counts as a surge, however little follows it.
+    lengths = [max(len(line.text), surge * _is_declared_title(line)) if line else 0 for line in laid_out]
+    stretches = content_stretches(lengths, window, surge)
+    surges = [[laid_out[number] for number in stretch if lengths[number]] for stretch in stretches]
+    return " ".join(line.text for line in _article_among(surges))
+
+
+def content_stretches(lengths: list[int], window: int, surge: int) -> list[range]:
     """The line numbers from the foot of each surge to the next dive, so that short opening lines are kept as well."""
     blocks = [sum(lengths[start : start + window]) for start in range(len(lengths))]
     threshold = min(surge, max(blocks, default=0))
     surging, start = [], 0
     for has_text, run in groupby(blocks, bool):
         heights = list(run)
-        dive = start + len(heights)
         if has_text and max(heights) >= threshold:
-            surging.append((range(start, dive), sum(lengths[start:dive])))
-        start = dive
-    largest = max((size for _, size in surging), default=0)
-    return [stretch for stretch, size in surging if size >= min_share * largest]
-
-
-def _with_whole_article(
-    stretches: list[range], lines: list[_Line], lengths: list[int], window: int, surge: int
-) -> list[range]:
-    """Merge the largest of the stretches with all others of the page that lie in the article's container."""
-    sizes = [sum(lengths[stretch.start : stretch.stop]) for stretch in stretches]
-    if sum(sizes) == sum(lengths):
-        return stretches
-    largest = stretches[sizes.index(max(sizes))]
-    parts = _parts(lines, lengths, max(largest, key=lengths.__getitem__), window, surge)
-    main = next(part for part in parts if part.numbers == largest)
-    depth = _container_depth(parts, main, surge)
-
-    def is_inside(part: _Part) -> bool:
-        """A few bare words beyond a menu, such as an imprint, neither open nor close an article."""
-        is_wrapped_alike = part.core.block_depth > depth + 1 and not part.layouts.isdisjoint(main.layouts)
-        is_bare = not (part.headings or part.core.section_depth > depth or is_wrapped_alike)
-        return part.depth >= depth and not (part.is_stray and is_bare)
-
-    inside = [part.numbers for part in parts if part is main or is_inside(part)]
-    article = range(inside[0].start, inside[-1].stop)
-    outside = [stretch for stretch in stretches if stretch.start not in article]
-    return sorted([article, *outside], key=lambda stretch: stretch.start)
-
-
-def _parts(lines: list[_Line], lengths: list[int], anchor: int, window: int, surge: int) -> list[_Part]:
-    """Every stretch between two dives, however short, as it lies to the line numbered ``anchor``."""
-    shared = [line.shared_depth for line in lines]
-    depths = list(accumulate(shared[anchor:0:-1], min))[::-1]
-    depths += accumulate(shared[anchor + 1 :], min, initial=lines[anchor].block.block_depth)
-    menus = list(accumulate(line.follows_menu for line in lines))
-    between_menus: Counter[int] = Counter()
-    for menu, length in zip(menus, lengths):
-        between_menus[menu] += length
-
-    def part(stretch: range) -> _Part:
-        numbers = [number for number in stretch if lengths[number]]
-        blocks, menu = [lines[number].block for number in numbers], menus[numbers[0]]
-        return _Part(
-            numbers=stretch,
-            size=sum(lengths[number] for number in numbers),
-            depth=max(depths[number] for number in numbers),
-            core=lines[max(numbers, key=lengths.__getitem__)].block,
-            layouts={block.layout for block in blocks},
-            headings=[(block, depths[number]) for number, block in zip(numbers, blocks) if block.tag in HEADINGS],
-            is_stray=menu != menus[anchor] and between_menus[menu] < surge,
-        )
-
-    return [part(stretch) for stretch in content_stretches(lengths, window, 0, 0)]
-
-
-def _container_depth(parts: list[_Part], main: _Part, surge: int) -> int:
-    """The depth of the innermost element that holds the main stretch, its title, and the stretches that continue it."""
-    core, is_mere_heading = main.core, main.core.tag in HEADINGS
-    titles = [
-        (part.numbers.start, depth)
-        for part in parts
-        for block, depth in part.headings
-        # A title in a box of its own beyond a menu is that of the site.
-        if block.tag == "h1" and not (part.is_stray and depth < block.block_depth - 1)
-    ]
-    opening = titles[0][0] if titles else 0
-    titled = min(core.block_depth - (core.tag in PROSE), max((depth for _, depth in titles), default=core.block_depth))
-    nearest = max(part.depth for part in parts if part is not main)
-    neighbours = [part for part in parts if part is not main and part.depth >= nearest and not part.is_stray]
-    sequel = sum(part.size for part in neighbours if part.numbers.start >= opening)
-    chapters = (part.numbers.start for part in parts if part.headings and part.depth <= core.frame_depth)
-    first_chapter = next((start for start in chapters if start >= opening), sys.maxsize)
-
-    def continues(part: _Part) -> bool:
-        if min(part.core.section_depth, core.section_depth) > part.depth:
+            surging.append(range(start, start + len(heights)))
+        start += len(heights)
+    return surging
+
+
+def _article_among(surges: list[list[Line]]) -> list[Line]:
+    """Of several surges the heaviest, where a title or a landmark counts fourfold. Later articles are replies."""
+    articles = [lines for lines in surges if lines[0].block.landmark == ARTICLE]
+    if titled := [lines for lines in articles if any(map(_is_declared_title, lines))]:
+        surges = titled
+    elif any(lines[0].block.landmark for lines in surges):
+        others = (lines for lines in surges if lines[0].block.landmark < ARTICLE)
+        surges = articles[:1] + [lines for lines in others if lines[0].block.landmark or any(map(_is_heading, lines))]
+
+    def weight(lines: list[Line]) -> int:
+        marks = lines[0].block.landmark + any(line.block.tag == "h1" for line in lines)
+        return sum(len(line.text) for line in lines) * 4**marks
+
+    return max(surges, key=weight, default=[])
+
+
+def _blanks(lines: list[Line], surge: int) -> Iterator[int]:
+    """How many blank lines the layout leaves before each line. A column goes on through the boxes that continue it."""
+    column = None
+    for number, line in enumerate(lines):
+        if column and column.goes_on(lines, number, surge):
+            yield BETWEEN_BLOCKS if line.block.box is lines[number - 1].block.box else BETWEEN_BOXES
+        else:
+            column = _Column(line)
+            yield BETWEEN_COLUMNS
+        column.add(line)
+
+
+class _Column:
+    """Consecutive boxes that read as one text. ``depth`` is that of the box in which all further text belongs to it."""
+
+    def __init__(self, first: Line) -> None:
+        self.first_box, self.frame, self.depth = first.block.box, first.block.frame, first.block.box.depth
+        self.layouts: set[int] = set()
+        self.tags: set[str] = set()
+
+    def add(self, line: Line) -> None:
+        if self.tags:
+            self.depth = min(self.depth, line.shared + (line.shared == self.frame.depth))
+        self.layouts.add(line.block.layout)
+        self.tags.add(line.block.tag)
+
+    def goes_on(self, lines: list[Line], number: int, surge: int) -> bool:
+        line, block = lines[number], lines[number].block
+        if block.frame is not self.frame or block.landmark:
+            return block.frame is self.frame
+        is_new_box, has_heading = block.box is not lines[number - 1].block.box, bool(self.tags & HEADINGS)
+        opens_article = block.tag == "h1" and ("h1" not in self.tags or self.tags <= HEADINGS)
+        if is_new_box and (opens_article or line.text.startswith(IMPRINT_MARK)):
+            return False
+        if is_new_box and block.layout in self.layouts:
             return True
-        if part.is_stray:
+        # All of a page shares its body, so that says little until a heading has opened the article there.
+        is_wrapped = line.shared > self.frame.depth
+        if not is_new_box or line.shared >= self.depth and (is_wrapped or has_heading):
+            return not line.follows_menu or bool(SENTENCE_END.search(line.text)) or _fills(lines, number, surge)
+        if "h1" in self.tags and not self.tags <= HEADINGS and self.first_box.kind == "content":
             return False
-        is_alike = part.numbers.start >= opening and not part.layouts.isdisjoint(main.layouts)
-        # All of a page shares its body, so that says little once the article has an element of its own.
-        if part.depth <= core.frame_depth < (titled if titles and not is_mere_heading else nearest):
-            return is_alike and part.numbers.start >= first_chapter
-        is_fragment = is_mere_heading or not main.headings or core.section_depth > part.depth
-        is_chapter = part.numbers.start >= opening and bool(part.headings or part.core.section_depth > part.depth)
-        surges = max(part.size, sequel) >= surge
-        return is_alike or part.depth >= min(nearest, titled) and (is_fragment or is_chapter or surges)
-
-    depth = min([titled, *(part.depth for part in parts if continues(part))])
-    return max(depth, core.frame_depth) if core.landmark else depth
-
-
-class _Element(NamedTuple):
-    """An open element, numbered in page order. ``furniture`` is the tag of the furniture that it lies in, if any.
-
-    Elements have the same ``layout`` if blocks of the same tags and classes lead to them. The depths are those of the
-    innermost block, section, and body or landmark that the element is or lies in.
-    """
-
-    number: int = 0
-    tag: str = ""
-    block_depth: int = 0
-    landmark: int = 0
-    furniture: str = ""
-    layout: int = 0
-    section_depth: int = 0
-    frame_depth: int = 0
-
-
-class _Line(NamedTuple):
-    """``shared_depth`` is that of the innermost element that holds both this line and the last line with text."""
-
-    text: str = ""
-    landmark: int = 0
-    block: _Element = _Element()
-    shared_depth: int = sys.maxsize
-    follows_menu: bool = False
-
-    @property
-    def is_title(self) -> bool:
-        return self.block.tag == "h1"
-
-
-class _Part(NamedTuple):
-    """A stretch, with the block of its longest line as ``core``. It is stray if menus part it from all longer text.
-
-    Its depth, and that beside each heading, is that of the innermost element that also holds the main stretch's core.
-    """
-
-    numbers: range
-    size: int
-    depth: int
-    core: _Element
-    layouts: set[int]
-    headings: list[tuple[_Element, int]]
-    is_stray: bool
-
-
-class _Stripper(HTMLParser):
-    """Strips markup: a line for each block of text, and blank lines for the layout between blocks.
-
-    Lines follow the tags, not the line feeds, since many pages are served as one line. Inside an article the layout
-    leaves no blank lines, so that an advert or a figure does not end it. Nor do those end a run of paragraphs that
-    share a container. The names of the elements numbered in ``wrappers`` are ignored.
-    """
-
-    def __init__(self, window: int, wrappers: Container[int] = ()) -> None:
-        super().__init__()
-        self.window, self.wrappers = window, wrappers
-        self.around_titles: set[int] = set()
-        self.elements = 0
-        self.last_container: int | None = None
-        self.lines: list[_Line] = []
-        self.open = [_Element()]
-        self.depths: dict[str, list[int]] = defaultdict(list)
-        self.layouts: dict[tuple[int, str, str], int] = {}
-        self.pieces: list[str] = []
-        self.has_link = self.has_own_words = False
-        self.blanks = self.link_lines = self.shared_depth = 0
-
-    def lines_of(self, html: str) -> list[_Line]:
-        self.feed(LONG_REFERENCE.sub(r"&#\1", html))
-        # What is left unread is either text, or a tag or comment that the page breaks off in.
-        if not re.match(r"<[!?/a-zA-Z]", self.rawdata):
-            self.close()
-        self._end_line()
-        return self.lines
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do; the inherited method raises on unknown keywords."""
-        return self.parse_bogus_comment(i, report)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS:
-            self._end_line()
-            depth = self.open[-1].block_depth
-            block = self.open[depth].tag
-            if tag in ENDED_BY.get(block, ()) or block == "p" and tag != "br":
-                self._close_from(depth)
-        if tag in VOID:
-            return
-        if tag == "h1":
-            ancestors = (element.number for element in reversed(self.open))
-            self.around_titles.update(takewhile(lambda number: number not in self.around_titles, ancestors))
-        self.elements += 1
-        parent, attributes = self.open[-1], {name: value or "" for name, value in attrs}
-        landmark = LANDMARKS.get(tag) or LANDMARKS.get(attributes.get("role"), 0)
-        # Some sites wrap the whole page in a form, so a landmark overrules that, and the main element anything.
-        own = tag if _is_furniture(tag, attributes, parent.landmark, self.elements not in self.wrappers) else ""
-        inherited = "" if parent.furniture == "form" and (landmark or own) else parent.furniture
-        furniture = "" if tag == "main" else inherited or own
-        depth, block_depth, layout = len(self.open), parent.block_depth, parent.layout
-        if tag in BLOCKS:
-            block_depth = depth
-            layout = self.layouts.setdefault((layout, tag, attributes.get("class", "")), self.elements)
-        section = depth if tag == "section" else parent.section_depth
-        frame = depth if landmark > parent.landmark or tag in ("html", "body") else parent.frame_depth
-        landmark = max(landmark, parent.landmark)
-        self.depths[tag].append(depth)
-        self.open.append(_Element(self.elements, tag, block_depth, landmark, furniture, layout, section, frame))
-        self._cross(self.open[-1], parent)
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS:
-            self._end_line()
-        depths = self.depths[tag]
-        # A stray inline end tag must not close the block that it stands in.
-        if depths and (tag in BLOCKS or tag in FURNITURE or depths[-1] > self.open[-1].block_depth):
-            self._close_from(depths[-1])
-
-    def handle_data(self, data: str) -> None:
-        if self.open[-1].furniture:
-            return
-        self.pieces.append(data)
-        if self.depths["a"]:
-            self.has_link = True
-        elif not self.has_own_words:
-            self.has_own_words = any(map(str.isalnum, data))
-
-    def _close_from(self, depth: int) -> None:
-        self.shared_depth = min(self.shared_depth, depth - 1)
-        while len(self.open) > depth:
-            element = self.open.pop()
-            self.depths[element.tag].pop()
-            self._cross(element, self.open[-1])
-
-    def _cross(self, element: _Element, parent: _Element) -> None:
-        """Leave blank lines for entering or leaving an element."""
-        if element.furniture or parent.landmark == LANDMARKS["article"]:
-            return
-        if element.landmark > parent.landmark:
-            self.blanks += self.window
-        elif element.tag in LAYOUT and not parent.landmark:
-            self.blanks += 1
-
-    def _end_line(self) -> None:
-        text, element = " ".join("".join(self.pieces).split()), self.open[-1]
-        block = self.open[element.block_depth].tag
-        if self.has_link and not self.has_own_words and block not in PROSE:
-            self.blanks += not element.landmark
-            self.link_lines += 1
-            self.last_container = None
-        elif text:
-            parent = self.open[element.block_depth - 1]
-            container = parent.number if block in PROSE and parent.tag in ("div", "section") else None
-            most_blanks = 1 if container and container == self.last_container else self.window
-            follows_menu = self.link_lines >= self.window
-            line = _Line(text, element.landmark, self.open[element.block_depth], self.shared_depth, follows_menu)
-            self.lines += [_Line()] * min(self.blanks, most_blanks) + [line]
-            self.link_lines, self.shared_depth = 0, element.block_depth
-            self.blanks, self.last_container = int(block not in LAYOUT and not element.landmark), container
-        self.pieces, self.has_link, self.has_own_words = [], False, False
-
-
-def _is_furniture(tag: str, attributes: dict[str, str], landmark: int, heeds_names: bool) -> bool:
-    if tag in FURNITURE or tag == "header" and not landmark:
-        return True
-    if not attributes or tag in ("html", "body"):
-        return False
-    names = DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    words = {word.lower() for word in NAME_WORD.findall(names) if heeds_names}
-    return (
-        not FURNITURE_NAMES.isdisjoint(words)
-        or ("header" in words and not landmark)
-        or attributes.get("role") in FURNITURE_ROLES
-        or "hidden" in attributes
-        or INVISIBLE_STYLE.search(attributes.get("style", "")) is not None
-    )
+        if self.tags <= HEADINGS:
+            return not line.follows_menu
+        if _is_heading(line) or block.box.tag == "section":
+            return has_heading and not any(after.follows_menu for after in lines[number + 1 : number + 2])
+        return is_wrapped and not line.follows_menu and _fills(lines, number, surge)
+
+
+def _fills(lines: list[Line], number: int, size: int) -> bool:
+    """Whether so much text follows in the element that holds this line and the one before."""
+    following = lines[number : number + size]
+    end = next((place for place, line in enumerate(following) if line.shared < lines[number].shared), size)
+    return sum(len(line.text) for line in following[:end]) >= size
+
+
+def _without_suspects(lines: list[Line], surge: int) -> list[Line]:
+    """Strip forms, headers and oddly named boxes, but not those that wrap the article, nor its title in a header."""
+    sizes: Counter = Counter()
+    for line in lines:
+        if not line.links and not _is_in_header(line):
+            sizes[line.block.suspect] += len(line.text)
+    openings = [line for line in lines if line.block.landmark] + [line for line in lines if line.block.tag == "h1"]
+    around = [line.block.suspect for line in openings]
+    unopened = None if None in around or sizes[None] >= surge else max(sizes, key=sizes.get, default=None)
+    wrapper, wrappers = next((suspect for suspect in around if sizes[suspect] >= surge), unopened), {None}
+    while wrapper:
+        wrappers.add(wrapper)
+        wrapper = wrapper.parent.suspect
+    is_kept, lacks_title = [], False
+    for line in reversed(lines):
+        is_title = lacks_title and line.block.tag == "h1" and _is_in_header(line)
+        is_kept.append(line.block.suspect in wrappers or is_title)
+        if is_kept[-1] or line.follows_menu:
+            lacks_title = not (_is_heading(line) or line.links or line.follows_menu)
+    return _kept(lines, reversed(is_kept))
+
+
+def _without_teasers(lines: list[Line], surge: int) -> list[Line]:
+    """Strip the articles that have neither the title nor enough text to surge, unless the page has nothing more."""
+    sizes: Counter = Counter()
+    for line in lines:
+        sizes[line.block.frame] += surge if _is_declared_title(line) else 0 if line.links else len(line.text)
+    least = surge if max(sizes.values(), default=0) >= surge else 0
+    return _kept(lines, (line.block.landmark < ARTICLE or sizes[line.block.frame] >= least for line in lines))
+
+
+def _without_menus(lines: list[Line]) -> list[Line]:
+    """Strip the lines of mere links, unless they are a list or table in the midst of text."""
+    is_kept: list[bool] = []
+    for has_links, run in groupby(lines, lambda line: line.links > 0):
+        run, start = list(run), len(is_kept)
+        block, is_long = run[0].block, sum(line.links for line in run) >= MENU_LINKS
+        beside = start - 1, start + len(run)
+        before, after = (0 <= number < len(lines) and lines[number].block.box is block.box for number in beside)
+        is_boxed = block.landmark or block.box is not block.frame
+        is_amid_text = block.landmark == ARTICLE or before and (after or not is_long or is_boxed)
+        is_separated = is_long and any(MENU_SEPARATOR.search(line.text) for line in run)
+        is_kept += [not has_links or is_amid_text and not is_separated] * len(run)
+    return _kept(lines, is_kept)
+
+
+def _kept(lines: list[Line], is_kept: Iterable[bool]) -> list[Line]:
+    """Some of the lines, each as it lies to the kept one before it."""
+    kept, passed = [], []
+    for line, keep in zip(lines, is_kept):
+        if not keep:
+            passed.append(line)
+        elif passed:
+            is_menu = sum(gone.links for gone in passed) >= MENU_LINKS or any(gone.follows_menu for gone in passed)
+            shared = min(line.shared, *(gone.shared for gone in passed))
+            kept.append(line._replace(shared=shared, follows_menu=line.follows_menu or is_menu))
+            passed = []
+        else:
+            kept.append(line)
+    return kept
+
+
+def _is_heading(line: Line) -> bool:
+    return line.block.tag in HEADINGS
+
+
+def _is_declared_title(line: Line) -> bool:
+    return line.block.tag == "h1" and line.block.landmark == ARTICLE
+
+
+def _is_in_header(line: Line) -> bool:
+    return line.block.suspect is not None and line.block.suspect.kind == "header"

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import html
+import random
 import re
 
 import pytest
@@ -15,6 +16,7 @@ from tests.support import sample_dir, tuples
 
 FIRST, SECOND, ASIDE = prose(1, 60), prose(2, 40), prose(3, 12)
 MENU = "<ul>" + "<li><a href='/x'>Section</a> | " * 5 + "</ul>"
+BODY = f"<p>{FIRST}</p><p>{SECOND}</p><p>End.</p>"
 SCRAPS = [" ", *"< </ <! <![ <? <!-- --> > /> ' = & &# x ; p li a div article script svg".split()]
 # Made-up pages, each with the same article in a different layout.
 LAYOUTS = {
@@ -33,6 +35,16 @@ LAYOUTS = {
     "misnamed wrapper": f"<div class='content-sidebar-wrap'><article class='post comments-open'><h1>Title</h1>"
     f"<p>{FIRST}<p>{SECOND}<p>End.</article><div class='sidebar'><p>{FIRST}</div></div>",
     "teasers": f"<div><h1>Title</h1><p>{FIRST}<p>{SECOND}<p>End.</div><div><article><p>{ASIDE}</article></div>",
+    "all in a form": f"<form><label>Search</label><div>{MENU}</div><div><h2>Title</h2>{BODY}</div></form>",
+    "subtitle in a wrapper": f"<div class='content-sidebar-wrap'><article><h2>Title</h2>{BODY}</article></div>",
+    "subtitle and teaser": f"<div><h2>Title</h2>{BODY}</div><article>Read on</article>",
+    "title in a header": f"<header><h1>Site</h1>{MENU}</header><div><header><h1>Title</h1></header>{BODY}</div>",
+    "named header": f"<div><div class='entry-header'><h1>Title</h1></div><div class='text'>{BODY}</div></div>",
+    "site's header": f"<header><h1>Site</h1></header><div><h2>Title</h2>{BODY}</div>",
+    "reply": f"<article><h1>Title</h1>{BODY}</article><article><h3>A reader</h3><p>{FIRST * 9}</article>",
+    "reply to a subtitle": f"<main><article><h2>Title</h2>{BODY}</article><article><p>{FIRST * 9}</article></main>",
+    "forms and oddly named boxes": f"<div class='x-cookie-y'>{FIRST}</div><div><h1>Title</h1>{BODY}<form>{FIRST}</form>"
+    f"<div class='acme-comments'><p>{FIRST * 9}</div></div>",
     "pictures": f"<div><h1>Title</h1><div><img></div><p>{FIRST}<p>{SECOND}<div><div class='ad'>{ASIDE}</div></div>"
     f"<p>End.</p>{MENU}<p>Imprint</div><div><p>{ASIDE}</div>",
 }
@@ -42,7 +54,7 @@ PARTS = ["<section>{}</section>", "<div>{}</div>", "<div class='row'><div class=
 
 
 def extracted(markup: str) -> str:
-    return page_text(markup, 3, 86, 0.3)
+    return page_text(markup, 3, 86)
 
 
 def without_tags(markup: str) -> str:
@@ -133,9 +145,65 @@ def test_the_title_of_a_site_does_not_make_its_furniture_content(article):
     assert extracted(page) == ("Short." if article else "")
 
 
+@pytest.mark.parametrize("container", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    "passage",
+    [
+        "<section id='market-share'><p>Rising.</p></section><section id='related-work'><p>Little.</p></section>",
+        "<h2 id='social-impact'>Impact</h2><h2 id='cookies'>Cookies</h2><div class='price-notice-2'>Cheap</div>",
+        "<pre>x = 1 <span class='hljs-comment'># one</span> <span class='token comment'># two</span></pre>",
+        "<table><tr><td>Source<td><a href='/a'>Census</a><tr><td><a href='/b'>Survey</a></table>",
+        "<ul><li><a href='/a'>First source</a><li><a href='/b'>Second</a><li><a href='/c'>Third</a></ul>",
+    ],
+    ids=["sections", "headings", "code", "links in cells", "list of links"],
+)
+def test_nothing_between_surge_and_dive_goes_for_a_word_in_its_name_or_for_being_a_link(container, passage):
+    article = f"<h1>Title</h1><p>{FIRST}</p>{passage}<p>End.</p>"
+    assert extracted(f"<nav>{MENU}</nav><{container}>{article}</{container}>") == without_tags(article)
+
+
+@pytest.mark.parametrize("closing", [f"<p>{LEAD}</p>", f"<h2>Last</h2><p>{LEAD}</p>", "<h2>Last</h2><p>End.</p>"])
+def test_a_closing_chapter_of_another_layout_stays_however_long_the_first(closing):
+    article = f"<div><div><h1>Title</h1></div><div><p>{LONG}</p></div></div><div class='closing'>{closing}</div>"
+    assert extracted(f"<body><div>{article}</div></body>") == without_tags(article)
+
+
+@pytest.mark.parametrize(("window", "surge"), [(1, 86), (2, 40), (3, 86), (3, 200), (5, 150), (9, 86)])
+def test_it_equals_a_plain_line_block_version(window, surge):
+    """The made-up pages have the blank lines in their source that the layout is to leave."""
+
+    def plainly(page):
+        lines = [re.sub("<[^>]*>", "", line) for line in page.split("\n")]
+        blocks = [len("".join(lines[start : start + window])) for start in range(len(lines))] + [0]
+        found, foot, has_surged = [], 0, False
+        for number, height in enumerate(blocks):
+            has_surged |= height >= min(surge, max(blocks))
+            if not height:
+                found += [lines[foot:number]] * has_surged
+                foot, has_surged = number, False
+        return " ".join(filter(None, max(found, key=lambda stretch: len("".join(stretch)))))
+
+    def several(make, blanks):
+        return ("\n" * (blanks + 1)).join(make(number) for number in range(chance.randrange(1, 5)))
+
+    def box(_):
+        return f"<div>{several(lambda _: f'<p>{prose(chance.random(), chance.randrange(1, 30))}</p>', 1)}</div>"
+
+    chance = random.Random(window)
+    for _ in range(200):
+        page = several(lambda number: f"<div class='column-{number}'>{several(box, 2)}</div>", 8)
+        assert page_text(page, window, surge) == plainly(page)
+
+
+def test_the_dive_sets_the_bounds_in_a_marked_article_too():
+    page = f"<article><h1>Title</h1><p>{FIRST}</p><div><p>End.</p></div></article><div>Imprint</div>"
+    texts = ["Title", f"Title {FIRST}", f"Title {FIRST} End.", f"Title {FIRST} End. Imprint"]
+    assert [page_text(page, window, 86) for window in (1, 2, 3, 9)] == texts
+
+
 def test_text_runs_from_the_foot_of_a_surge_to_the_dive():
     lengths = [20, 0, 0, 0, 5, 200, 0, 0, 7, 0, 0, 0, 80, 0, 0, 0, 90]
-    kept = [lengths[number] for stretch in content_stretches(lengths, 3, 86, 0.3) for number in stretch]
+    kept = [lengths[number] for stretch in content_stretches(lengths, 3, 86) for number in stretch]
     assert [length for length in kept if length] == [5, 200, 7, 90]
 
 
