@@ -91,8 +91,8 @@ def fit_quality(
 ) -> ByteNetwork:
     """Train on the texts that ``labels`` (``doc_id``, ``quality`` of 0 or 1) covers. Only their bytes are inputs.
 
-    The sample is bounded by ``max_examples`` and ``max_bytes``. Null labels are ignored. Without any example, the
-    network scores every text 0.5.
+    The sample is bounded by ``max_examples`` and ``max_bytes``. Training makes whole passes over it, until it has taken
+    at least so many ``steps``. Null labels are ignored. Without any example, the network scores every text 0.5.
     """
     sample = labelled_sample(documents, labels.select("doc_id", "quality"), max_examples, max_bytes)
     examples = sample.withColumn("text", F.col("text").cast("binary")).toArrow().sort_by("doc_id")
@@ -120,14 +120,14 @@ def train(texts: Texts, labels: np.ndarray, steps: int, seed: int) -> ByteNetwor
     network = _untrained(random)
     counts = _chunk_counts(texts)
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-    for step in range(1, steps + 1 if len(labels) else 0):
-        drawn = random.integers(len(labels), size=TEXTS_PER_STEP)
+    batches = _passes(len(labels), steps, random)
+    for step, drawn in enumerate(batches, 1):
         text = np.repeat(drawn, CHUNKS_PER_TEXT)
         chunks = _chunks(texts, text, random.integers(counts[text]))
         if step == 1:
             # Maxima are all large and alike. Centring them keeps the hidden units from starting out dead.
             network.filter_bias[:] = -network.responses(chunks).max(axis=0).mean(axis=0)
-        rate = LEARNING_RATE * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        rate = LEARNING_RATE * (1 - (step - 1) / len(batches)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for weights, gradient, mean, square in zip(network, network.gradients(chunks, labels[drawn]), means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
@@ -135,6 +135,14 @@ def train(texts: Texts, labels: np.ndarray, steps: int, seed: int) -> ByteNetwor
     return network
 
 
+def _passes(texts: int, steps: int, random: np.random.Generator) -> list[np.ndarray]:
+    """The texts of each step: all of them in a fresh order, again and again, until there are enough steps."""
+    batches: list[np.ndarray] = []
+    while texts and len(batches) < steps:
+        batches += np.array_split(random.permutation(texts), -(-texts // TEXTS_PER_STEP))
+    return batches
+
+
 def _untrained(random: np.random.Generator) -> ByteNetwork:
     inputs = FILTER_WIDTH * EMBEDDING
     weights = ByteNetwork(

@@ -9,13 +9,12 @@ from collections.abc import Callable, Iterator
 from functools import partial
 from importlib.metadata import version
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from shopshed.llm.arrays import Texts, binary_array, offsets_of, portions, text_portions
 from shopshed.llm.corpus import stored, whole_text
@@ -23,6 +22,9 @@ from shopshed.partitioning import as_lookup
 from shopshed.session import small_frame
 from shopshed.sources import folders
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 COUNTS = "digest binary, n_tokens long"
 # Text in which repeated words are looked for at once, and text that a library encodes at once.
@@ -69,7 +71,11 @@ def version_digest(library: str, definition: bytes) -> str:
 def token_counter(library: str, definition: bytes) -> Callable[[pa.Array], np.ndarray]:
     """A function from an Arrow column of texts to their token counts. It uses one thread, as a task has one core."""
     if library == "sentencepiece":
+        from sentencepiece import SentencePieceProcessor
+
         return partial(_count_whole, partial(SentencePieceProcessor(model_proto=definition).encode, num_threads=1))
+    from tokenizers import Tokenizer
+
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()

@@ -40,7 +40,7 @@ PORTION_BYTES, PAIRS_AT_ONCE = 1 << 20, 1 << 18
 
 # A link weighs only its cues: features that are clearly more common in its category than outside it. Otherwise a long
 # text would be judged by the sum of thousands of chance weights, and not by the few words that matter.
-MAX_CUES, MIN_CUE_TEXTS, MIN_CUE_RATIO = 20_000, 3, 10.0
+MIN_CUE_TEXTS, MIN_CUE_RATIO = 3, 10.0
 # A cue is so unlikely by chance that at most this many of all features would pass for one.
 CHANCE_CUES = 30
 PENALTY, ITERATIONS = 0.1, 300
@@ -225,5 +225,4 @@ def _cues(features: Features, is_positive: np.ndarray, is_negative: np.ndarray)
     evidence = inside * np.log(inside / (total * share))
     evidence += outside * np.log(np.maximum(outside, 1) / (total * (1 - share)))
     is_cue = (inside / share >= MIN_CUE_RATIO * outside / (1 - share)) & (evidence >= np.log(tested / CHANCE_CUES))
-    strongest = np.argsort(-evidence[is_cue], kind="stable")[:MAX_CUES]
-    return np.sort(candidates[is_cue][strongest])
+    return candidates[is_cue]

@@ -21,6 +21,30 @@ def trained(steps: int) -> quality.ByteNetwork:
     return quality.train(Texts(pa.array(GOOD + JUNK)), np.arange(40) < 20, steps, seed=0)
 
 
+def test_scores_equal_a_forward_pass_written_as_loops():
+    network, texts = trained(20), ["", "é", GOOD[0][:128], JUNK[0], GOOD[1] * 3]
+
+    def logit(chunk):
+        windows = (chunk[at : at + quality.FILTER_WIDTH] for at in range(quality.STRIDE))
+        responses = [np.concatenate(network.embedding[window]) @ network.filters for window in windows]
+        hidden = (np.max(responses, axis=0) + network.filter_bias) @ network.hidden + network.hidden_bias
+        return sum(max(unit, 0) * weight for unit, weight in zip(hidden, network.output)) + network.output_bias[0]
+
+    def plainly(text):
+        data = [*text.encode()] + [quality.PADDING] * (quality.CHUNK - len(text.encode()))
+        starts = [*range(0, len(data) - quality.CHUNK, quality.STRIDE), len(data) - quality.CHUNK]
+        return 1 / (1 + np.exp(-np.mean([logit(data[start : start + quality.CHUNK]) for start in starts])))
+
+    assert network.probabilities(Texts(pa.array(texts))) == approx([*map(plainly, texts)], abs=1e-4)
+
+
+def test_training_sees_every_text_of_the_sample(monkeypatch):
+    chunks, seen = quality._chunks, set()
+    monkeypatch.setattr(quality, "_chunks", lambda *drawn: seen.update(drawn[1]) or chunks(*drawn))
+    quality.train(Texts(pa.array(GOOD * 50)), np.arange(1_000) < 500, steps=3, seed=0)
+    assert len(seen) == 1_000
+
+
 def test_gradients_equal_finite_differences():
     network = quality.ByteNetwork(*(weights.astype(float) for weights in trained(3)))
     random = np.random.default_rng(0)

@@ -27,6 +27,20 @@ def test_a_later_link_learns_from_the_earlier_probability():
     assert len(links[1].cues) == 0 and severe[is_insult].min() > 0.6 and severe[~is_insult].max() < 0.4
 
 
+def test_probabilities_equal_a_chain_written_as_loops():
+    is_insult = np.arange(200) % 2 == 0
+    features = insulting(is_insult)
+    targets = np.column_stack([is_insult, np.arange(200) % 4 == 0, np.arange(200) % 3 == 0])
+    chain = toxicity.Chain(("a", "b", "c"), toxicity.train_links(features, targets, np.arange(200) % 3))
+    for text, found in enumerate(chain.probabilities(features)):
+        own, earlier = set(features.feature[features.text == text]), []
+        for link in chain.links:
+            logit = link.bias + sum(weight for cue, weight in zip(link.cues, link.cue_weights) if cue in own)
+            logit += sum(weight * probability for weight, probability in zip(link.chain_weights, earlier))
+            earlier.append(1 / (1 + np.exp(-logit)))
+        assert np.allclose(found, earlier)
+
+
 def test_out_of_fold_predictions_ignore_the_labels_of_their_own_fold():
     target, fold = np.arange(300) % 5 == 0, np.arange(300) % 3
     features, flipped = insulting(target), target ^ (fold == 0)
@@ -60,6 +74,8 @@ def test_held_out_accuracy_on_the_sample(spark):
     rates = judged.selectExpr("toxic", "int(toxicity.toxic >= 0.5) AS rejected")
     rejected = dict(tuples(rates.groupBy("toxic").avg("rejected")))
     assert rejected[1] >= 0.9 and rejected[0] <= 0.01
+    with_junk = scored.join(labels.where(is_held_out()).where("toxic = 1"), "doc_id")
+    assert with_junk.selectExpr("avg(int(toxicity.toxic >= 0.5))").first()[0] >= 0.85
 
 
 def test_the_job_judges_every_document(spark):
