@@ -44,7 +44,8 @@ def benchmark_overlap(index: PositionalIndex, benchmark: DataFrame, window: int
     """Per indexed document: ``n_words``, ``n_hit``, the hit ``spans`` of words, and the sorted distinct ``items``.
 
     A word is hit if it lies inside an occurrence of a window of a benchmark item, as ``PositionalIndex.search``
-    finds them. An item without words hits nothing. One without an id hits words, but is not listed.
+    finds them. An item without words hits nothing. One without an id hits words, but is not listed. An empty index
+    gives no rows, and an empty benchmark no hits.
     """
     hits = merged_spans(index.search(benchmark, window, slop), items=F.sort_array(F.collect_set("item_id")))
     no_items = F.array().cast(hits.schema["items"].dataType)

@@ -7,7 +7,8 @@ is cut into tiles.
 
 Tiles grow with the square of the followers, so a crowd of them first gives up its *core*: the texts within half the
 allowed distance of the crowd's consensus. Jaccard distance is a metric, so these are all linked with each other, and
-need only meet the texts outside the core.
+need only meet the texts outside the core. Where links need not be counted, all texts that are already known to be in
+one class make a core, however loosely they resemble each other.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from shopshed.partitioning import as_lookup, spread
 PORTION_BYTES = 512 << 10
 # Up to so many blocks, copying each follower to every block costs less than the further pass that finds a core.
 CROWD_BLOCKS = 8
+# To find its class, a text of a crowd meets so many blocks of it. With two, the blocks overlap and so connect.
+MINGLES = 2
 
 
 class JaccardJoin:
@@ -36,7 +39,7 @@ class JaccardJoin:
 
     Words are lower-cased and end at ASCII white space. A text of fewer than ``n`` words is one n-gram. Null, empty
     and wordless texts have none, and are linked with nothing. Rows without an id are left out, and rows that share
-    one count as one document.
+    one count as one document. An empty table gives no rows.
 
     A pair exactly at the threshold is found with probability ``recall``, and a more similar one all but surely. No
     pair below it is linked. A side of a tile holds about ``tile_texts`` texts or ``tile_grams`` n-grams at most.
@@ -94,6 +97,42 @@ class JaccardJoin:
         class_id = F.coalesce("class_id", "doc_id").alias("class_id")
         return self.texts.join(by_document, "doc_id", "left").select("doc_id", class_id, "n_links").fillna(0, "n_links")
 
+    def redundant(self) -> DataFrame:
+        """``doc_id`` and ``class_id`` of the documents that are not the first of their class, without counting links.
+
+        The texts of a crowd first meet only a few blocks of it. Those that this connects are not compared again, so a
+        large group of near copies costs in proportion to its size.
+        """
+        candidates = self._with_known_classes(self._candidates())
+        in_tiles = self._over_tiles(candidates, _summarise_links, "doc_id long, root long, links long").drop("links")
+        stars = stored(in_tiles.union(candidates.select("doc_id", "core").dropna()).toDF("a", "b"))
+        firsts = self.originals.join(_smallest_connected(stars), "doc_id", "left")
+        by_text = firsts.where("copies > 1 OR core < doc_id").selectExpr("digest", "coalesce(core, doc_id) AS class_id")
+        return self.signatures.join(by_text, "digest").where("doc_id > class_id").select("doc_id", "class_id")
+
+    def _with_known_classes(self, candidates: DataFrame) -> DataFrame:
+        """Add ``core``: for a text of a crowd, the smallest id that links within random blocks lead to."""
+        threshold = self.threshold
+
+        def connect(block: pa.Table) -> pa.Table:
+            return _connect_block(block, threshold)
+
+        visits = candidates.select("doc_id", "load", F.explode("visits").alias("leader"))
+        crowds = visits.groupBy("leader").agg(self._blocks(F.sum("load")).alias("blocks"))
+        crowds = stored(crowds.where(F.col("blocks") > MINGLES))
+        if crowds.isEmpty():
+            return _without_cores(candidates)
+        homes = F.collect_list(F.struct("leader", "blocks")).alias("homes")
+        members = self._with_grams(stored(visits.join(crowds, "leader").groupBy("doc_id").agg(homes)))
+        stars = (
+            members.select("doc_id", "grams", F.inline("homes"))
+            .withColumn("turn", F.explode(F.lit([*range(MINGLES)])))
+            .withColumn("block", F.pmod(F.xxhash64("doc_id", "leader", "turn"), "blocks"))
+            .groupBy("leader", "turn", "block")
+            .applyInArrow(connect, "a long, b long")
+        )
+        return stored(candidates.join(_smallest_connected(stored(stars)), "doc_id", "left"))
+
     def _candidates(self) -> DataFrame:
         """The originals that share a bucket, with the ``leaders`` of all their buckets and their ``load`` on a tile."""
         originals = self.signatures.drop("digest").join(self.originals.drop("digest"), "doc_id")
@@ -212,6 +251,13 @@ def _without_cores(candidates: DataFrame) -> DataFrame:
     return candidates.withColumns({"core": F.lit(None).cast("long"), "core_links": F.lit(0).cast("long")})
 
 
+def _smallest_connected(stars: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that is an ``a`` of the edges, with the smallest id that they lead to as ``core``."""
+    linked = stored(with_component(stars.selectExpr("a AS doc_id").distinct(), "doc_id", stars, ordered_steps=3))
+    names = as_lookup(linked.groupBy("component").agg(F.min("doc_id").alias("core")))
+    return linked.join(names, "component").select("doc_id", "core")
+
+
 def _sign(n: int, banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, _ in text_portions(batches, PORTION_BYTES):
         grams, counts = ngram_hashes(batch["text"], n)
@@ -234,6 +280,15 @@ def _consensus(block: pa.Table) -> pa.Table:
     return pa.table({"leader": block["leader"][:1], "consensus": as_lists(grams[None, 2 * holders > len(block)])})
 
 
+def _connect_block(block: pa.Table, threshold: float) -> pa.Table:
+    """An edge from each text of the block to the first one that links within the block lead to."""
+    block, every = block.sort_by("doc_id"), slice(0, len(block))
+    grams, offsets = flat_values(block["grams"])
+    shared, sizes, ids = overlaps(grams, offsets, every, every), np.diff(offsets), block["doc_id"].to_numpy()
+    links = np.nonzero(np.triu(shared / (sizes[:, None] + sizes - shared) >= threshold, 1))
+    return pa.table({"a": ids, "b": ids[smallest_connected(len(block), *links)]})
+
+
 def _verified(tile: pa.Table, threshold: float) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
     """The tile in order, and the two rows and the similarity of each link that is this tile's to find."""
     tile = tile.sort_by("block")

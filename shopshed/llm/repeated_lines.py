@@ -38,7 +38,8 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
     ``n_removed`` and the removed ``spans`` of line numbers.
 
     A null or empty text has no lines. Texts shorter than the window, and windows of blank lines alone, are left as
-    they are. Rows without an id are left out, and rows that share one count as one document.
+    they are. Rows without an id are left out, and rows that share one count as one document. An empty table gives
+    no rows.
 
     Only hashes are shuffled by content. A window that a third of the corpus shares is reduced to its first place
     before the shuffle, and the join back is one that adaptive execution splits.

@@ -36,7 +36,7 @@ def remove_repeated_substrings(documents: DataFrame, length: int = 100, slice_se
     ``n_removed``, the removed ``spans``, and the ``kept`` bytes, in which a span may have cut a character in two.
 
     Null counts as empty, and texts under ``length`` bytes stay whole. Rows without an id are left out, and rows that
-    share one count as one document.
+    share one count as one document. An empty table gives no rows.
 
     An anchor with more than ``slice_segments`` segments is sorted in slices. The strings that come first in their
     slice then meet their equals in a second sort, keyed by their own bytes: one row from each slice at most.

@@ -30,6 +30,10 @@ def brute_force_classes(texts: list[str | None]) -> list[tuple[int, int, int]]:
     return in_order(zip(range(len(texts)), classes, counts))
 
 
+def brute_force_redundant(texts: list[str | None]) -> list[tuple[int, int]]:
+    return [(doc_id, first) for doc_id, first, _ in brute_force_classes(texts) if first < doc_id]
+
+
 def test_bands_reach_the_recall_that_they_are_chosen_for():
     banding = Banding.for_recall(0.8, 0.9, 64)
     assert banding.recall(0.8) >= 0.9 > Banding(banding.bands - 1, banding.rows).recall(0.8)
@@ -49,6 +53,7 @@ def test_odd_rows_chains_and_large_groups_equal_brute_force(spark, tile_texts):
     texts += [" ".join([*words[:at], "changed", *words[at + 1 : 70]]) for at in range(60)] + [" ".join(words[:70])] * 30
     join = JaccardJoin(documents(spark, texts, odd_ids=True), tile_texts=tile_texts)
     assert tuples(join.classes()) == brute_force_classes(texts)
+    assert tuples(join.redundant()) == brute_force_redundant(texts)
     original = dict(tuples(join.membership()))
     assert original == {n: texts.index(text) for n, text in enumerate(texts) if (text or "").split()}
     between_originals = [link for link in brute_force_links(texts) if {*link[:2]} <= {*original.values()}]
@@ -77,6 +82,23 @@ def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, m
     assert tuples(join.classes()) == in_order((number, 0, 299) for number in range(300))
 
 
+def test_the_classes_of_loose_copies_cost_in_proportion_to_their_number(spark, monkeypatch):
+    """With two edits each, no text is close to the consensus, and most pairs are not linked."""
+    routed = spark.sparkContext.accumulator(0)
+
+    def counting(report):
+        return lambda tile, threshold: routed.add(len(tile)) or report(tile, threshold)
+
+    for name in ("_connect_block", "_summarise_links"):
+        monkeypatch.setattr(jaccard, name, counting(getattr(jaccard, name)))
+    costs = []
+    for size in (300, 1_200):
+        texts, routed.value = [edited("a", number, 2) for number in range(size)], 0
+        assert tuples(JaccardJoin(documents(spark, texts), tile_texts=32).redundant()) == brute_force_redundant(texts)
+        costs.append(routed.value)
+    assert costs[1] < 6 * costs[0]
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["one text", "and another"]])
 def test_tables_without_links(spark, texts):
     assert tuples(JaccardJoin(documents(spark, texts)).classes()) == [(n, n, 0) for n in range(len(texts))]

@@ -3,10 +3,11 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from shopshed.llm.curriculum import in_training_order
 from shopshed.session import small_frame
 from shopshed.sources.scratch import materialize
-from tests.llm.support import by_id, prose, with_clashing_columns
-from tests.support import tuples
+from tests.llm.support import by_id, documents, prose, with_clashing_columns
+from tests.support import session_settings, tuples
 
 FOOTER = "\n".join(prose(line, 6) for line in "abc")
 # A made-up corpus, in which the nonsense word "grobnik" marks the toxic texts.
@@ -18,6 +19,7 @@ TEXTS = {n: f"{prose(n, 40)} {'grobnik' * (n % 4 == 1)}" for n in range(100)} |
     104: f"{prose(104, 40)} {prose('leak', 12)}",
     105: None,
     106: "",
+    107: prose(107, 100_000),
 }
 
 
@@ -46,10 +48,23 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert kept[100]["text"] == TEXTS[100]
 
     stream = corpus_pipeline.mix_sources(spark, docs, folder).toPandas()
-    assert stream.position.is_monotonic_increasing and set(stream.doc_id) < left
+    assert stream.position.is_monotonic_increasing and set(stream.doc_id) <= left - {105, 106}
     assert stream.epoch[stream.doc_id == 0].tolist() == [1, 2, 3]
 
 
+def test_a_run_is_in_training_order_across_its_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    folder = write_tables(spark, tmp_path, {n: prose(n, n) for n in range(200)})
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "10"}):
+        stream = corpus_pipeline.run(spark, folder)
+    assert len(stream.inputFiles()) > 10 and stream.toPandas().position.is_monotonic_increasing
+
+
+def test_equal_positions_go_by_id(spark):
+    plan = small_frame(spark, [(2, [0.5]), (0, [0.5, 0.7]), (1, [0.1, 0.5])], "doc_id long, positions array<double>")
+    assert [row.doc_id for row in in_training_order(documents(spark, "abc"), plan).collect()] == [1, 0, 1, 2, 0]
+
+
 @pytest.mark.parametrize("texts", [{}, {7: "the only text"}])
 def test_a_whole_run_on_next_to_nothing(spark, tmp_path, texts):
     stream = corpus_pipeline.run(spark, write_tables(spark, tmp_path, texts))
