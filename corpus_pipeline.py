@@ -1,7 +1,8 @@
 """From raw documents to a training stream: drop toxic texts, deduplicate, decontaminate, and mix the sources.
 
 Each stage takes the session, the documents that the stage before kept, and the folder with the other tables. Rows
-that share a ``doc_id`` count as one document from the second stage on, and rows without one end there.
+that share a ``doc_id`` count as one document from the second stage on, and rows without one end there. Every stage
+takes texts of any length whole, ignores further columns, and turns an empty table into an empty table.
 """
 
 from __future__ import annotations
@@ -22,13 +23,19 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the classifier chain, trained on ``labels``, does not find toxic."""
+    """Keep the documents that the classifier chain, trained on ``labels``, does not find toxic.
+
+    Null and empty texts are judged as texts without any telling word.
+    """
     chain = jobs.toxicity_chain(jobs.read_table(spark, sf_dir, "documents"), jobs.read_table(spark, sf_dir, "labels"))
     return with_toxicity(docs.select(COLUMNS), chain).where(F.col("toxicity.toxic") < jobs.TOXIC_FROM).select(COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the runs of three lines that came earlier. A document that this leaves without text goes."""
+    """Cut out the runs of three lines that came earlier. A document that this leaves without text goes.
+
+    Null and empty texts have no such run, and stay.
+    """
     docs = one_row_per_id(docs.select(COLUMNS))
     cleaned = remove_repeated_lines(docs).where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines")))
     kept = cleaned.join(docs.drop("text").hint("shuffle_hash"), "doc_id")
@@ -36,21 +43,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of similar documents, keep that with the smallest id."""
+    """Of each class of similar documents, keep that with the smallest id. Null and empty texts resemble none."""
     docs = one_row_per_id(docs.select(COLUMNS))
-    classes = result_of(spark, lambda: JaccardJoin(docs).classes())
-    return _without(docs, classes.where(F.col("doc_id") != F.col("class_id")))
+    return _without(docs, result_of(spark, lambda: JaccardJoin(docs).redundant()))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no ten consecutive words of an item of ``benchmark``."""
+    """Keep the documents that hold no ten consecutive words of an item of ``benchmark``. Null and empty ones stay."""
     docs = one_row_per_id(docs.select(COLUMNS))
     overlap = jobs.leaked_passages(docs, jobs.read_table(spark, sf_dir, "benchmark"))
     return _without(docs, overlap.where(F.col("n_hit") > 0))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the documents in training order, as often as the curriculum takes each, with ``epoch`` and ``position``."""
+    """Give the documents in training order, as often as the curriculum takes each, with ``epoch`` and ``position``.
+
+    Equal positions go by ``doc_id``. Null and empty texts have no words to give, and are not taken.
+    """
     docs = one_row_per_id(docs.select(COLUMNS))
     return in_training_order(docs, jobs.curriculum_plan(docs))
 
@@ -65,7 +74,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``.
+    """Apply all stages to ``documents``, and return the rows in training order.
 
     Each is written to the shared folder and read again, so losing an executor repeats part of one stage at most. Only
     the last one's files stay.
@@ -78,7 +87,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = result_of(spark, partial(stage, spark, docs, sf_dir))
         return last(spark, docs, sf_dir)
 
-    return result_of(spark, last_stage)
+    # Spark reads files by size, not in the order in which they were written.
+    return result_of(spark, last_stage).orderBy("position", "doc_id")
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
