@@ -3,7 +3,8 @@
 Names within two edits of each other share a key, so candidates come from an equi-join and none is missed. The keys of
 a usual name are what is left after deleting up to two characters (Bocek et al., "Fast Similarity Search in Large
 Dictionaries", 2007). They hold nearly the whole name, so stores that share a brand and a town do not collide. A long
-name would have too many of those. It is cut in three instead, since two edits leave at least one part whole.
+name would have too many of those. It is cut into short pieces instead, and keyed by its three rarest, since two edits
+leave at least one of them whole.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopshed.operators.cleaning import complete
-from shopshed.operators.joins import fan_out_join
+from shopshed.operators.joins import fan_out_join, with_group_totals
+from shopshed.operators.ordering import first_few
 from shopshed.operators.scenarios import SCENARIO_STORE
 from shopshed.partitioning import keys_of, spread
 from shopshed.sources.scratch import materialize_all
 
 MOST_EDITS = 2
-LONGEST_USUAL_NAME = 48
+LONGEST_USUAL_NAME, PIECE = 48, 4
 
 
 def unknown_names(
@@ -44,10 +46,10 @@ def suggest_stores(typed: DataFrame, stores: DataFrame) -> DataFrame:
     typed_names, known_names = spread(typed.select("typed").distinct()), spread(known.select("known").distinct())
     typed_length, known_length = F.length("typed"), F.length("known")
     probes = _deletions(typed_names.where(typed_length <= LONGEST_USUAL_NAME + MOST_EDITS), "typed").union(
-        _parts(typed_names.where(typed_length > LONGEST_USUAL_NAME - MOST_EDITS), "typed", MOST_EDITS)
+        _shifted_pieces(typed_names.where(typed_length > LONGEST_USUAL_NAME - MOST_EDITS), "typed")
     )
     keys = _deletions(known_names.where(known_length <= LONGEST_USUAL_NAME), "known").union(
-        _parts(known_names.where(known_length > LONGEST_USUAL_NAME), "known", 0)
+        _rarest_pieces(known_names.where(known_length > LONGEST_USUAL_NAME), "known")
     )
     nearest = (
         fan_out_join(keys, probes, ["key"])
@@ -82,15 +84,23 @@ def _deletions(names: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _parts(names: DataFrame, name: str, leeway: int) -> DataFrame:
-    """A ``key`` for each third of a name, wherever it may stand in one that is up to ``leeway`` longer or shorter."""
-    shifts, parts = F.sequence(F.lit(-leeway), F.lit(leeway)), MOST_EDITS + 1
-    length, part = F.length(name) + F.col("longer"), F.col("part")
-    start, end = (F.floor(length * number / parts).cast("int") for number in (part, part + 1))
-    text = F.substring(name, F.greatest(start + F.col("shift"), F.lit(0)) + 1, end - start)
+def _rarest_pieces(names: DataFrame, name: str) -> DataFrame:
+    """A ``key`` for each of a name's three pieces that the fewest names have at the same place."""
+    slots = F.explode(F.sequence(F.lit(0), F.floor(F.length(name) / PIECE).cast("int") - 1)).alias("slot")
+    pieces = names.select(name, slots).select(name, _piece_key(name, F.lit(0)))
+    counted = with_group_totals(pieces, ["key"], holders=F.lit(1))
+    return first_few(counted, [name], ["holders", "key"], MOST_EDITS + 1, "place").select(name, "key")
+
+
+def _shifted_pieces(names: DataFrame, name: str) -> DataFrame:
+    """A ``key`` for each piece of a name, for every place from which two edits may have moved it."""
     return (
-        names.withColumn("longer", F.explode(shifts))
-        .withColumn("shift", F.explode(shifts))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-        .select(name, F.xxhash64(length, part, text).alias("key"))
+        names.withColumn("slot", F.explode(F.sequence(F.lit(0), F.floor(F.length(name) / PIECE).cast("int"))))
+        .withColumn("shift", F.explode(F.sequence(F.lit(-MOST_EDITS), F.lit(MOST_EDITS))))
+        .select(name, _piece_key(name, F.col("shift")))
     )
+
+
+def _piece_key(name: str, shift: Column) -> Column:
+    start = F.greatest(F.col("slot") * PIECE + shift, F.lit(0))
+    return F.xxhash64("slot", F.substring(name, start + 1, F.lit(PIECE))).alias("key")

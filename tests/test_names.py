@@ -1,7 +1,10 @@
 from __future__ import annotations
 
 import random
+from string import ascii_lowercase
 
+from shopshed.operators import names
+from shopshed.operators.joins import fan_out_join
 from shopshed.operators.names import LONGEST_USUAL_NAME, suggest_stores
 from tests.guarantees import nearest_name
 from tests.support import frame, in_order, tuples
@@ -25,3 +28,19 @@ def test_no_store_within_two_edits_is_missed_at_any_length(spark):
         frame(spark, "typed_name string, uses bigint", zip(typed)), frame(spark, "store string", zip(stores))
     )
     assert tuples(found.drop("uses")) == in_order((name, *nearest_name(name, stores)) for name in typed)
+
+
+def test_the_long_names_of_one_chain_are_not_all_compared(spark, monkeypatch):
+    def counting(*sides):
+        pairs = fan_out_join(*sides)
+        candidates.append(pairs.count())
+        return pairs
+
+    chance, candidates, brand = random.Random(1), [], "the made-up grand consolidated grocery company limited, branch "
+    monkeypatch.setattr(names, "fan_out_join", counting)
+    for size in (500, 2_000):
+        stores = [brand + "".join(chance.choices(ascii_lowercase, k=16)) for _ in range(size)]
+        typed = frame(spark, "typed_name string, uses bigint", [(name[1:],) for name in stores])
+        found = suggest_stores(typed, frame(spark, "store string", zip(stores)))
+        assert tuples(found, "suggestion") == in_order(zip(stores))
+    assert candidates[0] < 4 * 500 and candidates[1] < 4 * 2_000
