@@ -46,6 +46,6 @@ def zone_stores(blocks: DataFrame, index: DataFrame, stores: DataFrame, store_zo
         complete(both)
         .groupBy("zone_id", "store")
         .agg(F.max("is_linked").alias("is_linked"))
-        .join(stores.select("store", "store_format", "lon", "lat"), "store")
+        .join(stores.select("store", "store_format", "lon", "lat", "factor"), "store")
         .join(as_lookup(index.select("zone_id", *BOX)), "zone_id")
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,23 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+@contextmanager
+def only_measured_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark broadcasts by the size that it has measured, not by its estimate, which overlooks ``explode``."""
+    by_estimate, by_measure = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    before = {name: spark.conf.get(name, None) for name in (by_estimate, by_measure)}
+    spark.conf.set(by_measure, before[by_measure] or broadcast_limit(spark))
+    spark.conf.set(by_estimate, -1)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that the rows are computed from. For a materialized table that is its own size."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

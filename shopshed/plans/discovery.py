@@ -12,7 +12,7 @@ from shopshed.operators import discovery, sheets, zone_index
 from shopshed.operators.cleaning import complete
 from shopshed.operators.proximity import tiles_under
 from shopshed.operators.scenarios import scenario_slice
-from shopshed.partitioning import having_keys
+from shopshed.partitioning import having_keys, keys_of
 from shopshed.plans import editing
 from shopshed.plans.atlas import Atlas
 from shopshed.plans.data import Data
@@ -29,14 +29,14 @@ def find_zones(data: Data, sites: DataFrame, blocks: DataFrame | None = None) ->
     if blocks is not None:
         return discovery.trade_zones(blocks, sites)
     atlas = Atlas(data)
-
-    def reach() -> DataFrame:
-        if not atlas.is_searchable():
-            return discovery.reached_zones(data.blocks, sites)
-        return discovery.reached_zones(atlas.block_cells().read(tiles_under(sites, F.col("radius_km") * 1000.0)), sites)
-
-    reached, index = concurrently(data.spark, reach, atlas.zone_index)
-    return discovery.ranked_zones(reached, zone_index.centroids(index.read()), sites)
+    if atlas.is_searchable():
+        close = atlas.block_cells().read(tiles_under(sites, F.col("radius_km") * 1000.0))
+        reached = materialize(discovery.reached_zones(close, sites))
+        index = having_keys(atlas.zone_index().read(), reached, "zone_id")
+    else:
+        reach = partial(discovery.reached_zones, data.blocks, sites)
+        reached, index = concurrently(data.spark, reach, lambda: atlas.zone_index().read())
+    return discovery.ranked_zones(reached, zone_index.centroids(index), sites)
 
 
 def _surroundings(data: Data, sites: DataFrame, single_site: bool) -> DataFrame | None:
@@ -55,17 +55,18 @@ class Discovery:
     def __init__(
         self, data: Data, sites: DataFrame, single_site: bool = False, former_formats: DataFrame | None = None
     ) -> None:
-        self.workspace = data.workspace
-        self.store_zones = data.open("blocks", "stores", "store_zones", "formats").links
-        self.sites, self.stores = materialize_all(sites, data.stores)
-        atlas, around = Atlas(data), _surroundings(data, self.sites, single_site)
-        blocks = data.blocks if around is None else around
+        self.workspace, atlas = data.workspace, Atlas(data.open("blocks", "stores", "store_zones", "formats"))
         if atlas.is_searchable():
+            self.sites, blocks = materialize(sites), data.blocks
             self.zones, indexed = concurrently(data.spark, partial(find_zones, data, self.sites), atlas.zone_stores)
-            candidates = having_keys(indexed.read(), self.zones, "zone_id")
+            candidates = materialize(having_keys(indexed.read(), self.zones, "zone_id"))
             walkable = candidates.where("NOT is_linked").select("zone_id", "store", "store_format")
             self.store_zones = candidates.where("is_linked").select("store", "zone_id")
+            self.stores = keys_of(candidates, "store", "store_format", "lon", "lat", "factor")
         else:
+            self.store_zones, (self.sites, self.stores) = data.links, materialize_all(sites, data.stores)
+            around = _surroundings(data, self.sites, single_site)
+            blocks = data.blocks if around is None else around
             self.zones, walkable = concurrently(
                 data.spark,
                 partial(find_zones, data, self.sites, around),

@@ -37,7 +37,8 @@ CONSTANTS = {
 
 def create_function(spark: SparkSession, database: str, name: str) -> None:
     """Define the function on the database's views: by its name, and as ``<database>_<name>`` to tell several apart."""
-    definition = _expanded(name, database=database, reached_zones=_expanded("reached_zones", database=database))
+    reached_zones = _expanded("reached_zones", database=database, circle=_expanded("circle"))
+    definition = _expanded(name, database=database, reached_zones=reached_zones)
     with catalog.turn:
         for called in (name, f"{database}_{name}"):
             spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {called}{definition}")

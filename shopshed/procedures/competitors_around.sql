@@ -6,12 +6,13 @@ SELECT store, distance_m, row_number() OVER (ORDER BY distance_m, store)
 FROM (
     SELECT DISTINCT store, distance_m
     FROM (
-        SELECT DISTINCT store, store_format, is_linked, scenario AS asked_by,
+        SELECT DISTINCT store, is_linked, scenario AS asked_by, choice,
                metres(lon, lat, site_lon, site_lat) AS distance_m
         FROM ($reached_zones) JOIN $database.zone_stores USING (zone_id)
+        LATERAL VIEW explode(array(store_format, '$all_formats')) AS choice
         WHERE west <= box_east AND east >= box_west AND south <= box_north AND north >= box_south
-    ) found
-    LEFT JOIN (SELECT DISTINCT scenario_id, store_format FROM $database.formats) chosen
-        ON chosen.scenario_id = asked_by AND chosen.store_format IN (found.store_format, '$all_formats')
-    WHERE is_linked OR chosen.scenario_id IS NOT NULL
+    )
+    LEFT JOIN (SELECT DISTINCT scenario_id, store_format FROM $database.formats)
+        ON scenario_id = asked_by AND store_format = choice
+    WHERE is_linked OR scenario_id IS NOT NULL
 )

@@ -14,11 +14,13 @@ from pytest import approx
 from shopshed import cli
 from shopshed.jobs import register_sql
 from shopshed.operators.joins import join_in_place
-from shopshed.plans import discovery, loading, updates
+from shopshed.partitioning import broadcast_limit
+from shopshed.plans import discovery, loading, sql_calls, updates
 from shopshed.plans.atlas import Atlas
 from shopshed.plans.data import Data
 from shopshed.plans.sql_calls import register_searches, sql_point_search
 from shopshed.sources.schemas import SCHEMAS
+from shopshed.sources.scratch import materialize
 from shopshed.streaming import jobs as streams
 from tests.equator_town import BLOCKS, CAPTURE, FACTORS, MARKET, SITE, WEIGHTS
 from tests.support import (
@@ -85,6 +87,18 @@ def test_searches_too_many_to_broadcast_take_no_nested_loop(spark, data, as_if_l
     assert found.count() == 2 * TOWNS + 3
 
 
+def test_many_searches_are_broadcast_only_once_measured(spark, data, monkeypatch):
+    def planned(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    plans, limit = [], broadcast_limit(spark)
+    monkeypatch.setattr(sql_calls, "materialize", planned)
+    searches = "SELECT id request_id, '' scenario_id, 5 + id / 1e7 lon, 0 lat, 1 radius_km FROM range(6000)"
+    assert sql_point_search(spark, data.location, searches=searches).count() == 12_000
+    assert "BroadcastExchange" not in plans[-1] and broadcast_limit(spark) == limit
+
+
 def test_searches_equal_brute_force_at_the_poles_the_date_line_and_any_radius(spark, tmp_path):
     chance = random.Random(2)
 

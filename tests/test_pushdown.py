@@ -60,7 +60,8 @@ def test_a_scenario_alone_gives_the_same_as_among_others(spark, odd_dir, job):
 
 def test_a_one_block_batch_reads_only_the_block_files_that_it_touches(spark, tmp_path):
     """The rows of all other buckets are overwritten with rubbish. Only their footers can still be read."""
-    blocks = [(f"{zone}{number:02d}", zone, "A", 0.0, 0.0, 1.0) for zone in "abcdefgh" for number in range(20)]
+    zones = "abcdefghijklmnop"
+    blocks = [(f"{zone}{number:02d}", zone, "A", 0.0, 0.0, 1.0) for zone in zones for number in range(20)]
     data_dir, out_dir, log_dir = write_tables(tmp_path / "data", blocks=blocks), f"{tmp_path}/out", tmp_path / "log"
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "20"}):
         loading.load_blocks(spark, data_dir, out_dir)
@@ -73,7 +74,7 @@ def test_a_one_block_batch_reads_only_the_block_files_that_it_touches(spark, tmp
     revision = (1, "c07", "c", "A", 0.0, 0.0, 6.0, False, datetime(2025, 1, 1, tzinfo=timezone.utc))
     pq.write_table(arrow_table(SCHEMAS["block_revisions"], [revision]), log_dir / "0.parquet")
     spend = dict(tuples(streams.stream_zone_demand(spark, data_dir, out_dir, str(log_dir)), "zone_id", "spend"))
-    assert len(others) >= 6 and spend == dict.fromkeys("abcdefgh", 20.0) | {"c": 25.0}
+    assert len(others) >= 12 and spend == dict.fromkeys(zones, 20.0) | {"c": 25.0}
 
 
 def test_a_balancing_step_does_not_shuffle_the_pairs(spark, odd_dir, as_if_large):

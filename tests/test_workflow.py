@@ -230,7 +230,8 @@ def test_sql_searches_see_what_was_saved_before_each_call(spark, town, workspace
     zones = spark.sql("SELECT * FROM zones_around(0, 0, 1)")
     assert tuples(zones) == [("Z1", 222.39, 1), ("Z2", 1223.14, 2)]
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        assert "GreaterThanOrEqual(lat,-0.009" in physical_plan(spark.sql("SELECT * FROM zones_around(0, 0, 1)"))
+        plan = physical_plan(spark.sql("SELECT * FROM zones_around(0, 0, 1)"))
+    assert all(f"GreaterThanOrEqual({side},-0.00899" in plan for side in ("lat", "lon", "north", "east"))
     assert competitors() == [("S1", 1), ("S4", 2)]
     Data(spark, town, workspace.path).save("formats", frame(spark, "formats", [("later", "discount")]))
     assert competitors() == [("S1", 1), ("S2", 2), ("S4", 3)] and not workspace.table("sites").exists()
