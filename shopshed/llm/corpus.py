@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,13 +52,19 @@ def possibly_among(documents: DataFrame, wanted: DataFrame, words: int = FILTER_
 
 def stored(rows: DataFrame) -> DataFrame:
     """Materialize the rows, and free the shuffle files that led to them at once instead of at some later time."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(rows.sparkSession, SHUFFLE_CLEANUP, "true"):
         return materialize(rows)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
 
 
 def result_of(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
