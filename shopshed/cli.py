@@ -15,6 +15,7 @@ from shopshed.sources.scratch import scratch_scope
 from shopshed.sources.workspace import Workspace
 
 UPGRADE, SQL = "upgrade_workspace", "sql"
+RESULT_KINDS = ["parquet", "csv", "table"]
 OPTION_KINDS = {"str": {}, "int": {"type": int}, "float": {"type": float}, "list[str]": {"action": "append"}}
 
 
@@ -40,7 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.add_argument("--data-dir", required=True, help="folder of Parquet tables, or catalog:<database>")
         command.add_argument("--out-dir", required=True, help="the workspace")
-        command.add_argument("--result", choices=["parquet", "csv"], default="parquet", help="format of the result")
+        command.add_argument("--result", choices=RESULT_KINDS, default="parquet", help="files, or a saved table")
         for option, parameter in inspect.signature(job).parameters.items():
             if option not in ("spark", "data_dir", "out_dir"):
                 kind = OPTION_KINDS[parameter.annotation.removesuffix(" | None")]
@@ -59,7 +60,10 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> str:
     accepted = inspect.signature(job).parameters
     options = {name: value for name, value in vars(arguments).items() if name in accepted and value is not None}
     with scratch_scope(spark):
-        return workspace.publish(f"results/{arguments.job}", job(spark, **options), arguments.result)
+        rows = job(spark, **options)
+        if arguments.result == "table":
+            return workspace.table(f"{arguments.job}_result").overwrite(rows).path
+        return workspace.publish(f"results/{arguments.job}", rows, arguments.result)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

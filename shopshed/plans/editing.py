@@ -34,12 +34,12 @@ def sheet_lines(data: Data, sheets_dir: str | None, delimiter: str) -> DataFrame
     return materialize(read_sheet_files(data.spark, sheets_dir, delimiter))
 
 
-def report_unused_files(workspace: Workspace, sheets_dir: str | None) -> None:
+def report_unused_files(workspace: Workspace, sheets_dir: str | None, any_sheet: bool = False) -> None:
     """Replace the record of this inbox's unread files. Those of other analysts' inboxes stay on record."""
     if sheets_dir is not None:
         spark = workspace.spark
         inbox = F.lit(folders.qualified(spark, sheets_dir)).alias("inbox")
-        unused = unused_sheet_files(spark, sheets_dir).select("*", inbox)
+        unused = unused_sheet_files(spark, sheets_dir, any_sheet).select("*", inbox)
         workspace.problems("sheet_files", "inbox").replace(unused, spark.range(1).select(inbox))
 
 
@@ -77,8 +77,8 @@ def import_desktop_sheets(
     data = Data(spark, data_dir, out_dir)
     lines, _ = concurrently(
         spark,
-        lambda: materialize(read_sheet_records(spark, sheets_dir, delimiter)),
-        lambda: report_unused_files(data.workspace, sheets_dir),
+        lambda: materialize(read_sheet_records(spark, sheets_dir, delimiter, any_sheet=True)),
+        lambda: report_unused_files(data.workspace, sheets_dir, any_sheet=True),
     )
     return sheets.with_known_stores(lines.select(*sheets.SHEET, "row_no", "encoding", "cells"), data.stores)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -67,8 +68,10 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def fingerprint(table: DataFrame) -> str:
-    """A text that changes when any file of an input table does. The files are listed, not opened."""
-    files = table.sparkSession.read.format("binaryFile").load([unquote(file) for file in table.inputFiles()])
+    """A text that changes when any file of an input table does, and every time if it has none. No file is opened."""
+    if not (paths := [unquote(file) for file in table.inputFiles()]):
+        return uuid.uuid4().hex
+    files = table.sparkSession.read.format("binaryFile").load(paths)
     return str(files.coalesce(1).selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 
 

@@ -38,8 +38,8 @@ def folder_name(scenario_id: Column) -> Column:
     return F.when(encoded == "", "~").when(F.length(encoded) > LONGEST_FOLDER_NAME, shortened).otherwise(encoded)
 
 
-def _scenario_id(folder: Column) -> Column:
-    """The id that a folder name spells out; null if the name was cut."""
+def _spelt_out(folder: Column) -> Column:
+    """The text that a folder name spells out; null if the name was cut."""
     decoded = F.coalesce(F.try_url_decode(F.translate(folder, "~", "%")), folder)
     return F.when(folder == "~", "").when(~folder.rlike(rf"{BEFORE_HASH}[0-9a-f]{{64}}\z"), decoded)
 
@@ -128,46 +128,50 @@ def _split_lines(texts: DataFrame, delimiter: str = ",") -> DataFrame:
 
 
 def read_sheet_files(spark: SparkSession, inbox: str, delimiter: str = ",") -> DataFrame:
-    """The ``read_sheet_records`` in the layout of ``sheet_rows``."""
+    """The ``read_sheet_records`` of the four usual sheets, in the layout of ``sheet_rows``."""
     return read_sheet_records(spark, inbox, delimiter).drop("encoding")
 
 
-def read_sheet_records(spark: SparkSession, inbox: str, delimiter: str = ",") -> DataFrame:
+def read_sheet_records(spark: SparkSession, inbox: str, delimiter: str = ",", any_sheet: bool = False) -> DataFrame:
     """The lines of the sheets handed in as ``<inbox>/<sheet>/scenario=<id>/<file>``, with their file's ``encoding``.
 
-    Of several files in one folder, the one saved last counts; if it cannot be decoded, none does.
-    ``unused_sheet_files`` lists all that do not.
+    Only the usual sheets are read, unless ``any_sheet`` will do. Of several files in one folder, the one saved last
+    counts; if it cannot be decoded, none does. ``unused_sheet_files`` lists all that do not.
     """
     if len(delimiter) != 1 or delimiter in '"\r\n':
         raise ValueError("the delimiter must be one character, and neither a quote nor a line break")
-    files = _inbox_files(spark, inbox)
-    used = materialize(_judged(files).where(F.isnull("reason")).drop("reason"))
+    files = _inbox_files(spark, inbox, any_sheet)
+    used = materialize(_judged(files, any_sheet).where(F.isnull("reason")).drop("reason"))
     return _split_lines(files.join(used, "file").select("scenario_id", "sheet", "encoding", "value"), delimiter)
 
 
-def unused_sheet_files(spark: SparkSession, inbox: str) -> DataFrame:
+def unused_sheet_files(spark: SparkSession, inbox: str, any_sheet: bool = False) -> DataFrame:
     """``scenario_id``, ``sheet`` and path of each ``file`` in the inbox that is not read, with the ``reason``."""
-    files = _inbox_files(spark, inbox)
-    judged = _judged(files).join(files.select("file", "fault"), "file")
+    files = _inbox_files(spark, inbox, any_sheet)
+    judged = _judged(files, any_sheet).join(files.select("file", "fault"), "file")
     reason = F.coalesce("reason", "fault").alias("reason")
     return judged.select("scenario_id", "sheet", "file", reason).where(F.isnotnull("reason"))
 
 
-def _inbox_files(spark: SparkSession, inbox: str) -> DataFrame:
-    if not any(folders.exists(spark, f"{inbox}/{sheet}") for sheet in SHEETS):
+def _inbox_files(spark: SparkSession, inbox: str, any_sheet: bool) -> DataFrame:
+    if not any_sheet and not any(name.removeprefix("sheet=") in SHEETS for name in folders.children(spark, inbox)):
         raise FileNotFoundError(f"{inbox} has none of the folders {', '.join(SHEETS)}")
     return _read_files(spark, inbox)
 
 
-def _judged(files: DataFrame) -> DataFrame:
-    """Whose sheet each file is, and the ``reason`` if it does not count. Only the id files are opened."""
+def _judged(files: DataFrame, any_sheet: bool) -> DataFrame:
+    """Whose sheet each file is, and the ``reason`` if it does not count. Only the id files are opened.
+
+    A sheet's folder may also be named as Spark names a partition, ``sheet=<name>``.
+    """
     stated = files.where(_is_id_file()).select(F.get_json_object("value", "$.scenario_id").alias("long_id")).distinct()
-    is_placed = F.col("parent").isin(*SHEETS)
+    sheet = F.coalesce(_spelt_out(F.regexp_replace("parent", r"\Asheet=", "")), "parent")
+    is_placed = F.col("parent") != "" if any_sheet else sheet.isin(*SHEETS)
     named = files.where(~_is_id_file()).join(stated, F.col("scenario") == folder_name(F.col("long_id")), "left")
     named = named.withColumns(
         {
-            "scenario_id": F.when(is_placed, F.coalesce(_scenario_id(F.col("scenario")), "long_id")),
-            "sheet": F.when(is_placed, F.col("parent")),
+            "scenario_id": F.when(is_placed, F.coalesce(_spelt_out(F.col("scenario")), "long_id")),
+            "sheet": F.when(is_placed, sheet),
         }
     )
     same_sheet = Window.partitionBy("sheet", F.coalesce("scenario_id", "file"))

@@ -54,7 +54,7 @@ class Workspace:
         return SavedTable(self.spark, f"{self.path}/tables/{name}", on_commit=partial(self._show, name), **layout)
 
     def attach(self, database: str | None = None) -> str:
-        """Offer all saved tables in a database of the session's catalog, and return its name.
+        """Offer the saved tables, and each report as ``problems_<name>``, in a catalog database; return its name.
 
         From then on, each job that shares the catalog shows its saves there. Attaching again takes in those of others.
         """
@@ -68,6 +68,8 @@ class Workspace:
             raise ValueError(f"the database {database} is in use for something else")
         for name in folders.children(self.spark, f"{self.path}/tables"):
             catalog.show(self.table(name), f"{database}.{name}")
+        for name in folders.children(self.spark, f"{self.path}/problems"):
+            catalog.show(self.problems(name), f"{database}.problems_{name}")
         return database
 
     def databases(self) -> list[str]:
@@ -78,7 +80,8 @@ class Workspace:
 
     def problems(self, name: str, *key: str) -> SavedTable:
         """Quarantined rows, or a report of what went wrong."""
-        return SavedTable(self.spark, f"{self.path}/problems/{name}", key or ("scenario_id",))
+        show = partial(self._show, f"problems_{name}")
+        return SavedTable(self.spark, f"{self.path}/problems/{name}", key or ("scenario_id",), on_commit=show)
 
     def sheets(self, name: str) -> SheetShelf:
         """One kind of sheet, with a file per scenario."""

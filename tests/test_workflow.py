@@ -163,6 +163,13 @@ def test_a_failure_stays_on_record_until_the_scenario_runs_well(spark, town, wor
     assert workspace.problems("failed_scenarios").read().isEmpty()
 
 
+def test_results_and_problems_are_read_by_name(spark, town, workspace):
+    database, words = workspace.attach(), ["--data-dir", town, "--out-dir", workspace.path, "--result=table"]
+    cli.run(spark, cli.build_parser().parse_args(["load_store_links", *words]))
+    assert tuples(spark.table(f"{database}.load_store_links_result"), "store") == [("S1",), ("S4",), ("S5",)]
+    assert tuples(spark.table(f"{database}.problems_store_zones"), "reason") == [("no_store",), ("unknown_store",)]
+
+
 def test_sql_users_call_the_model_by_scenario(spark, town):
     register_sql(spark, town)
     assert tuples(spark.sql("SELECT zone_id FROM trade_zones('other')")) == [("Z1",), ("Z2",)]
