@@ -1,4 +1,4 @@
-"""Preparing a text corpus for training language models: extraction, filtering, deduplication and mixing.
+"""Preparing a text corpus for training language models: extraction, filtering, deduplication, mixing and packing.
 
 The operators take and return DataFrames; ``jobs`` runs each on a folder of tables. They read only the columns that
 they name, so other columns never clash with theirs.
