@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopshed.llm.arrays import text_portions
-from shopshed.llm.corpus import setting, stored, whole_text
+from shopshed.llm.corpus import BATCH_BYTES, SMALL_BATCH, setting, stored, whole_text
 from shopshed.llm.stripes import BLOCKS, count_stripes, merge_blocks
 from shopshed.operators.ordering import first_few
 from shopshed.partitioning import as_lookup, full_width
@@ -78,7 +78,7 @@ def collocations(
     if max_words < 2 or min_count < 1:
         raise ValueError("phrases have at least two words and one occurrence")
     # Larger batches would only sit in the memory of both the executor and its Python worker.
-    with setting(documents.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(2 * PORTION_BYTES)):
+    with setting(documents.sparkSession, BATCH_BYTES, SMALL_BATCH):
         stripes = stored(next_word_stripes(documents, max_words, min_count))
     best_extension = F.max(F.array_max(F.map_values("next_words"))).alias("longer")
     prefixes = stored(stripes.groupBy("lang", "prefix").agg(F.sum("total").alias("total"), best_extension))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shopshed.sources.scratch import materialize, new_folder, scratch_scope
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES, SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20)
 FILTER_WORDS, BITS_PER_ID = 1 << 21, 3
 
 
@@ -67,6 +68,15 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Hand text to Python a few megabytes at a time from now on, unless the session has chosen a size itself.
+
+    The executor and each idle worker hold on to the memory of their largest batch, which adds up over several stages.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, SMALL_BATCH)
+
+
 def result_of(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Write the result to the shared folder, and remove the intermediate tables that were made for it."""
     path = new_folder(spark, "result")
