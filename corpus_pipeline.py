@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopshed.llm import jobs
-from shopshed.llm.corpus import one_row_per_id, result_of, stored
+from shopshed.llm.corpus import keep_batches_small, one_row_per_id, result_of, stored
 from shopshed.llm.curriculum import in_training_order
 from shopshed.llm.jaccard import JaccardJoin
 from shopshed.llm.repeated_lines import remove_repeated_lines
@@ -27,6 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts are judged as texts without any telling word.
     """
+    keep_batches_small(spark)
     chain = jobs.toxicity_chain(jobs.read_table(spark, sf_dir, "documents"), jobs.read_table(spark, sf_dir, "labels"))
     return with_toxicity(docs.select(COLUMNS), chain).where(F.col("toxicity.toxic") < jobs.TOXIC_FROM).select(COLUMNS)
 
@@ -44,12 +45,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of similar documents, keep that with the smallest id. Null and empty texts resemble none."""
+    keep_batches_small(spark)
     docs = one_row_per_id(docs.select(COLUMNS))
     return _without(docs, result_of(spark, lambda: JaccardJoin(docs).redundant()))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no ten consecutive words of an item of ``benchmark``. Null and empty ones stay."""
+    keep_batches_small(spark)
     docs = one_row_per_id(docs.select(COLUMNS))
     overlap = jobs.leaked_passages(docs, jobs.read_table(spark, sf_dir, "benchmark"))
     return _without(docs, overlap.where(F.col("n_hit") > 0))
