@@ -33,6 +33,10 @@ class Versions:
         """Where a version lies."""
         return f"{self.path}/{PREFIX}{number}"
 
+    def current(self) -> str:
+        """Where the latest version lies."""
+        return self.folder(self.latest())
+
     def add(self, write: Callable[[str], None], number: int | None = None) -> str | None:
         """Have ``write`` fill the next version, and return its folder; or None if the ``number`` asked for is taken."""
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"

@@ -31,7 +31,7 @@ def replay_log(log: DataFrame, name: str, landing: Versions, batches: int = REPL
     if not landing.latest():
         rows_per_file = max(1, math.ceil(log.count() / batches))
         landing.add(log.write.option("maxRecordsPerFile", rows_per_file).parquet)
-    folder = landing.folder(1)
+    folder = landing.current()
     files = spark.read.schema(log.schema).parquet(folder).inputFiles()
     return read_log(spark, name, folder, max(1, math.ceil(len(files) / batches)))
 

@@ -62,7 +62,7 @@ def test_takings_are_predicted_without_their_own_fold(data):
 
 def test_the_saved_link_model_prefers_near_zones(spark, tmp_path):
     learning.learn_store_links(spark, sample_dir("sf0.001"), str(tmp_path))
-    model = PipelineModel.load(Workspace(spark, str(tmp_path)).model("store_links").live()[-1])
+    model = PipelineModel.load(Workspace(spark, str(tmp_path)).model("store_links").current())
     layout = "distance_m double, sales_area double, factor double, block_count bigint, zone_spread_m double"
     pairs = frame(spark, layout, [(metres, 900.0, 1.0, 30, 150.0) for metres in (100.0, 1900.0)])
     (_, near), (_, far) = tuples(model.transform(pairs).select("distance_m", "probability"))
@@ -71,7 +71,7 @@ def test_the_saved_link_model_prefers_near_zones(spark, tmp_path):
 
 def test_the_saved_takings_model_repeats_the_forecast_for_the_sites(spark, data, tmp_path):
     forecast = learning.forecast_site_takings(spark, data.location, str(tmp_path)).where("place_kind = 'site'")
-    model = PipelineModel.load(Workspace(spark, str(tmp_path)).model("takings").live()[-1])
+    model = PipelineModel.load(Workspace(spark, str(tmp_path)).model("takings").current())
     sites = data.sites.selectExpr("'site' AS place_kind", "scenario_id AS place", "lon", "lat", "sales_area")
     described = stores.place_surroundings(sites.dropna(subset=["lon", "lat"]), data.clean_blocks, data.stores)
     columns = "place", "predicted_takings"
@@ -88,7 +88,7 @@ def test_without_other_labels_the_prediction_is_neutral(spark):
 def test_the_saved_model_scores_new_stores(spark, tmp_path):
     learning.learn_store_factor(spark, sample_dir("sf0.01"), str(tmp_path))
     workspace = Workspace(spark, str(tmp_path))
-    model = PipelineModel.load(workspace.model("store_factor").live()[-1])
+    model = PipelineModel.load(workspace.model("store_factor").current())
     new = frame(spark, "stores", [("a", "", "express", 0.0, 0.0, 200.0), ("b", "", "hyper", 0.0, 0.0, 6000.0), ("c",)])
     small, large, unknown = (row[1] for row in tuples(model.transform(new).select("store", "predicted_factor")))
     assert 0.3 < small < 0.5 and 2 < large < 4 and small < unknown < large

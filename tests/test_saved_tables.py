@@ -10,6 +10,7 @@ from pathlib import Path
 from threading import Barrier
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from shopshed.session import concurrently
@@ -18,7 +19,7 @@ from shopshed.sources.catalog import current_rows_sql
 from shopshed.sources.saved_table import SavedTable
 from shopshed.sources.versions import Versions
 from shopshed.sources.workspace import Workspace
-from tests.support import frame, in_order, physical_plan, scanned, tuples
+from tests.support import frame, in_order, scanned, tuples
 
 SAVE_FROM_ANOTHER_PROCESS = """
 import sys
@@ -74,7 +75,11 @@ def test_a_table_that_outgrows_its_buckets_gets_more(spark, workspace, weights,
 def test_reading_one_scenario_skips_most_of_the_table(spark, workspace, weights):
     one = "scenario_id = '150'"
     assert 100 <= scanned(weights.read().where(one), "weights", "numOutputRows") < 20_000 / 4
-    assert "SelectedBucketsCount: 1 out of" in physical_plan(spark.table(f"{workspace.attach()}.weights").where(one))
+    # Through the catalog, the files of other buckets are not even opened, so they may as well be rubbish.
+    for file in Path(weights.path).glob("rows/*/*/*.parquet"):
+        if "150" not in pq.ParquetFile(file).read()["scenario_id"].to_pylist():
+            file.write_bytes(b"\xff" * file.stat().st_size)
+    assert len(tuples(spark.table(f"{workspace.attach()}.weights").where(one))) == 100
 
 
 def test_of_many_writers_that_want_one_version_exactly_one_gets_it(spark, tmp_path):
