@@ -1,34 +1,51 @@
 """Approximate nearest neighbours by Euclidean distance, over an index of independent shards.
 
-Vectors go to shards by a hash of their id, so shards are even however the vectors cluster or repeat. Each holds its
-own proximity graph. Queries visit all shards in blocks, and the best of each shard are merged.
+Vectors go to shards by a hash of their id, so shards are even however the vectors cluster or repeat. Each fills a
+memory budget, holds its own proximity graph, and is stored as one row. A search leaves the shards where they are, and
+broadcasts the queries to them, one bounded block at a time.
+
+Shards are visited in waves of growing size. A query takes along the distance of its k-th best so far, and a shard
+reports only what is as near. As every shard is a random sample, a wave brings a query about ``WAVE_GROWTH`` times k
+rows, however many shards it has. The result is that of merging the best of all shards.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopshed.llm.arrays import as_lists, as_matrix, changes, expand, mix
-from shopshed.llm.corpus import one_row_per_id, stored
+from shopshed.llm.arrays import as_lists, as_matrix, expand, mix, offsets_of
+from shopshed.llm.corpus import BATCH_BYTES, SMALL_BATCH, one_row_per_id, setting, stored
 from shopshed.llm.proximity_graph import NO_NODE, POINTS_AT_ONCE, ProximityGraph
 from shopshed.operators.ordering import first_few
+from shopshed.session import small_frame
+
+SHARDS = "shard int, dimensions int, vec_ids array<long>, copies array<long>, vectors binary, edges binary"
+FOUND = "query_id long, vec_id long, score double"
+NUMBER_BYTES, EDGE_BYTES = 8, 4
+WAVE_GROWTH = 16
+# No shard is made smaller than this just to occupy another core.
+LEAST_SHARD_BYTES = 2 << 20
 
-INDEX = "shard int, vec_id long, embedding array<double>, node int, neighbours array<int>"
-FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+Proposer = Callable[[ProximityGraph, np.ndarray], np.ndarray]
 
 
 class VectorIndex(NamedTuple):
-    """A row for every vector, with its shard, its node there and that node's neighbours. Copies share a node."""
+    """A row for each of ``count`` shards and each length of vector in it.
+
+    A row has the distinct ``vectors`` and their ``edges`` as matrices, the number of ``copies`` of each, and the
+    ``vec_ids`` of all those copies in the same order.
+    """
 
-    rows: DataFrame
-    shards: int
+    shards: DataFrame
+    count: int
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -43,41 +60,44 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def build_index(
-    vectors: DataFrame, shard_rows: int = 4_096, degree: int = 32, beam: int = 48, alpha: float = 1.2
+    vectors: DataFrame, shard_bytes: int = 32 << 20, degree: int = 32, beam: int = 48, alpha: float = 1.2
 ) -> VectorIndex:
-    """Index every usable vector, and store the index in the shared folder.
+    """Index every usable vector, and store the index in the shared folder. An empty table gives an empty index.
 
-    A node has at most ``degree`` edges, chosen from what a search with ``beam`` passes. An ``alpha`` above 1 relaxes
-    the pruning and keeps longer edges. Larger shards make queries cheaper and each task's memory larger.
+    A shard's vectors and edges take about ``shard_bytes``, or less where that would leave cores idle. A node has at
+    most ``degree`` edges, chosen from what a search with ``beam`` passes. An ``alpha`` above 1 relaxes the pruning and
+    keeps longer edges.
     """
 
     def build(shard: pa.Table) -> pa.Table:
-        return _with_graph(shard, degree, beam, alpha)
+        return _packed_graph(shard, degree, beam, alpha)
 
-    shards = max(1, math.ceil(vectors.count() / shard_rows))
-    dealt = usable_vectors(vectors).withColumns({"shard": _dealt("vec_id", shards), "dimensions": F.size("embedding")})
-    graphs = dealt.repartitionById(shards, "shard").groupBy("shard", "dimensions").applyInArrow(build, INDEX)
-    return VectorIndex(stored(graphs), shards)
+    size = _bytes_in_memory(vectors, degree * EDGE_BYTES)
+    busy_cores = min(vectors.sparkSession.sparkContext.defaultParallelism, size // LEAST_SHARD_BYTES)
+    count = max(1, busy_cores, math.ceil(size / shard_bytes))
+    dealt = _dealt(usable_vectors(vectors), "shard", count)
+    return VectorIndex(stored(dealt.groupBy("shard", "dimensions").applyInArrow(build, SHARDS)), count)
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int = 10, beam: int = 64, block_rows: int = 16_384
+    index: VectorIndex, queries: DataFrame, k: int = 10, beam: int = 128, block_bytes: int = 16 << 20
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest vectors found for each usable query.
 
     The score is the exact distance; ties go to the smaller id. A query never finds the row with its own id, and is
-    compared only with vectors of its own length. With fewer than ``k`` of those, it gets fewer rows.
+    compared only with vectors of its own length. With fewer than ``k`` of those, it gets fewer rows. About
+    ``block_bytes`` of queries are broadcast at a time.
     """
-    return _search(index, queries, k, block_rows, lambda graph, points: graph.search(points, max(beam, k + 1)))
+    return _search(index, queries, k, block_bytes, lambda graph, points: graph.search(points, max(beam, k + 1)))
 
 
-def exact_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, block_rows: int = 16_384) -> DataFrame:
+def exact_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, block_bytes: int = 16 << 20) -> DataFrame:
     """The same by brute force, to measure the recall of the graphs on a sample of queries."""
 
     def scan(graph: ProximityGraph, points: np.ndarray) -> np.ndarray:
         return np.argsort(graph.norms - 2 * (points - graph.centre) @ graph.vectors.T, axis=1)[:, : 4 * k]
 
-    return _search(index, queries, k, block_rows, scan)
+    return _search(index, queries, k, block_bytes, scan)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -87,64 +107,89 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return marked.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
 
 
-def _dealt(key: str, parts: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+def waves(shards: int) -> Iterator[range]:
+    """The shards in runs, each of which multiplies the number visited by ``WAVE_GROWTH``."""
+    visited = 0
+    while visited < shards:
+        wave = range(visited, min(shards, WAVE_GROWTH * max(visited, 1)))
+        yield wave
+        visited = wave.stop
+
+
+def _bytes_in_memory(vectors: DataFrame, more_per_row: int = 0) -> int:
+    """Each row counts with its components, its id and one further number."""
+    numbers = F.array_size("embedding").cast("long") + 2
+    return vectors.agg(F.sum(numbers * NUMBER_BYTES + more_per_row)).first()[0] or 0
+
 
+def _dealt(vectors: DataFrame, part: str, count: int) -> DataFrame:
+    """Each part has a task, and so a file, of its own."""
+    number = F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+    return vectors.withColumns({part: number, "dimensions": F.size("embedding")}).repartitionById(count, part)
 
-def _with_graph(shard: pa.Table, degree: int, beam: int, alpha: float) -> pa.Table:
+
+def _packed_graph(shard: pa.Table, degree: int, beam: int, alpha: float) -> pa.Table:
     shard = shard.take(np.argsort(mix(shard["vec_id"].to_numpy().view(np.uint64))))
-    vectors = as_matrix(shard["embedding"])
+    ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"])
     _, first, copy_of = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
     originals = np.sort(first)
-    node = np.searchsorted(originals, first[copy_of.ravel()]).astype(np.int32)
-    edges = ProximityGraph.build(vectors[originals], degree, beam, alpha).edges
-    columns = {name: shard[name] for name in ("shard", "vec_id", "embedding")}
-    return pa.table({**columns, "node": node, "neighbours": as_lists(edges[node])})
-
-
-def _search(
-    index: VectorIndex,
-    queries: DataFrame,
-    k: int,
-    block_rows: int,
-    propose: Callable[[ProximityGraph, np.ndarray], np.ndarray],
-) -> DataFrame:
-    def visit(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _visit(shard, block, k, propose) if len(shard) and len(block) else FOUND.empty_table()
-
-    def copied(rows: DataFrame, name: str, count: int) -> DataFrame:
-        everywhere = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        return everywhere.withColumn("dimensions", F.size("embedding"))
-
+    node, vectors = np.searchsorted(originals, first[copy_of.ravel()]), vectors[originals]
+    return pa.table(
+        {
+            "shard": shard["shard"][:1],
+            "dimensions": shard["dimensions"][:1],
+            "vec_ids": as_lists(ids[None, np.lexsort((ids, node))]),
+            "copies": as_lists(np.bincount(node)[None]),
+            "vectors": [vectors.tobytes()],
+            "edges": [ProximityGraph.build(vectors, degree, beam, alpha).edges.tobytes()],
+        }
+    )
+
+
+def _search(index: VectorIndex, queries: DataFrame, k: int, block_bytes: int, propose: Proposer) -> DataFrame:
     asked = stored(usable_vectors(queries))
-    blocks = max(1, math.ceil(asked.count() / block_rows))
-    tile = ["shard", "block", "dimensions"]
-    visitors = copied(asked.withColumn("block", _dealt("vec_id", blocks)), "shard", index.shards)
-    tiles = copied(index.rows, "block", blocks).groupBy(*tile).cogroup(visitors.groupBy(*tile))
-    found = tiles.applyInArrow(visit, "query_id long, vec_id long, score double")
-    return first_few(found, ["query_id"], ["score", "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
-
-
-def _visit(
-    shard: pa.Table, block: pa.Table, k: int, propose: Callable[[ProximityGraph, np.ndarray], np.ndarray]
-) -> pa.Table:
-    """The ``k`` best rows of one shard for each query, by exact distance among the proposed nodes."""
-    shard = shard.sort_by([("node", "ascending"), ("vec_id", "ascending")])
-    ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"])
-    first_row = np.flatnonzero(changes(shard["node"].to_numpy()))
-    # Copies tie, so only those with the smallest ids can be among the best; one more, in case one is the query.
-    copies = np.minimum(np.diff(first_row, append=len(shard)), k + 1)
-    graph = ProximityGraph(vectors[first_row], as_matrix(shard["neighbours"])[first_row])
-    found = []
-    for queries in block.to_batches(POINTS_AT_ONCE):
-        query_ids, points = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"])
+    count = max(1, math.ceil(_bytes_in_memory(asked) / block_bytes))
+    query = F.struct("vec_id", "embedding", F.coalesce("score", F.lit(math.inf)).alias("reach"))
+    best = small_frame(queries.sparkSession, [], f"{FOUND}, rank int")
+    for wave in waves(index.count):
+        last = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+        dealt = _dealt(asked.join(last, "vec_id", "left"), "block", count)
+        blocks = stored(dealt.groupBy("block", "dimensions").agg(F.collect_list(query).alias("queries")))
+        shards = index.shards.where(F.col("shard").between(wave[0], wave[-1]))
+        found = (_send(blocks.where(F.col("block") == block), shards, k, propose) for block in range(count))
+        offered = reduce(DataFrame.unionByName, found, best.drop("rank"))
+        best = stored(first_few(offered, ["query_id"], ["score", "vec_id"], k, "rank"))
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _send(block: DataFrame, shards: DataFrame, k: int, propose: Proposer) -> DataFrame:
+    """What the shards report for one block. It is stored at once, so that only one block is broadcast at a time."""
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for meeting in batch.to_struct_array():
+                yield from _visit(meeting, k, propose)
+
+    with setting(shards.sparkSession, BATCH_BYTES, SMALL_BATCH):
+        return stored(shards.join(F.broadcast(block), "dimensions").mapInArrow(visit, FOUND))
+
+
+def _visit(meeting: pa.StructScalar, k: int, propose: Proposer) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best rows of one shard within each query's reach, by exact distance among the proposed nodes."""
+    ids, copies = (meeting[name].values.to_numpy() for name in ("vec_ids", "copies"))
+    vectors = np.frombuffer(meeting["vectors"].as_buffer(), np.float64).reshape(len(copies), -1)
+    edges = np.frombuffer(meeting["edges"].as_buffer(), np.int32).reshape(len(copies), -1)
+    graph, first_id, block = ProximityGraph(vectors, edges), offsets_of(copies), meeting["queries"].values
+    for start in range(0, len(block), POINTS_AT_ONCE):
+        query_ids, points, reach = block.slice(start, POINTS_AT_ONCE).flatten()
+        query_ids, points, reach = query_ids.to_numpy(), as_matrix(points), reach.to_numpy()
         proposed = propose(graph, points)
         query, nodes = np.nonzero(proposed != NO_NODE)[0], proposed[proposed != NO_NODE]
-        pair, copy = expand(copies[nodes])
-        query, row = query[pair], first_row[nodes[pair]] + copy
-        is_other = ids[row] != query_ids[query]
-        query, row = query[is_other], row[is_other]
-        scores = np.sqrt(np.square(vectors[row] - points[query]).sum(axis=1))
-        best = np.lexsort((ids[row], scores, query))[expand(np.bincount(query))[1] < k]
-        found.append(pa.table([query_ids[query[best]], ids[row[best]], scores[best]], schema=FOUND))
-    return pa.concat_tables(found)
+        scores = np.sqrt(np.square(vectors[nodes] - points[query]).sum(axis=1))
+        # Copies tie, so only those with the smallest ids can be among the best; one more, in case one is the query.
+        pair, copy = expand(np.minimum(copies[nodes], k + 1) * (scores <= reach[query]))
+        found = ids[first_id[nodes[pair]] + copy]
+        is_other = found != query_ids[query[pair]]
+        query, scores, found = query[pair[is_other]], scores[pair[is_other]], found[is_other]
+        best = np.lexsort((found, scores, query))[expand(np.bincount(query))[1] < k]
+        yield pa.record_batch({"query_id": query_ids[query[best]], "vec_id": found[best], "score": scores[best]})

@@ -6,6 +6,7 @@ import numpy as np
 from pytest import approx
 
 from shopshed.llm import jobs, neighbours
+from shopshed.llm.corpus import stored
 from shopshed.llm.proximity_graph import NO_NODE, ProximityGraph
 from shopshed.session import small_frame
 from tests.llm.support import sample_table, with_clashing_columns
@@ -40,10 +41,41 @@ def test_recall_over_shards_and_blocks_with_a_third_of_the_rows_in_one_spot(spar
     points = random.normal(size=(3_000, 32))
     points[1::6], points[2::6] = points[1], points[2] + 0.01 * random.normal(size=(500, 32))
     table = vectors(spark, list(enumerate(points.tolist())))
-    index, queries = neighbours.build_index(table, shard_rows=1_000), table.where("vec_id % 49 = 0")
+    index, queries = neighbours.build_index(table, shard_bytes=400_000), table.where("vec_id % 49 = 0")
     exact = neighbours.exact_neighbours(index, queries)
-    assert index.rows.count() == 3_000 and ranked(exact) == brute_force(points, range(0, 3_000, 49))
-    assert neighbours.recall(neighbours.nearest_neighbours(index, queries, block_rows=25), exact) >= 0.95
+    indexed = sorted(vec_id for shard in index.shards.select("vec_ids").collect() for vec_id in shard.vec_ids)
+    assert index.count == 3 and indexed == list(range(3_000))
+    assert ranked(exact) == brute_force(points, range(0, 3_000, 49))
+    assert neighbours.recall(neighbours.nearest_neighbours(index, queries, block_bytes=6_800), exact) >= 0.95
+
+
+def test_later_waves_report_few_rows_from_unshuffled_shards_and_lose_no_tie(spark, monkeypatch):
+    points = np.random.default_rng(2).integers(1, 6, size=(1_280, 4)).astype(float)
+    table = vectors(spark, list(enumerate(points.tolist())))
+    index, reports = neighbours.build_index(table, shard_bytes=7_040), []
+
+    def recording(rows):
+        kept, plan = stored(rows), rows._jdf.queryExecution().executedPlan().toString()
+        if "MapInArrow" in plan:
+            reports.append((kept.count(), plan))
+        return kept
+
+    monkeypatch.setattr(neighbours, "WAVE_GROWTH", 4)
+    monkeypatch.setattr(neighbours, "stored", recording)
+    found = neighbours.nearest_neighbours(index, table.where("vec_id % 64 = 0"))
+    assert ranked(found) == brute_force(points, range(0, 1_280, 64))
+    assert list(neighbours.waves(index.count)) == [range(4), range(4, 16), range(16, 32)]
+    (first, _), _, (last, plan) = reports
+    assert first == 20 * 10 * 4 and last < first / 2
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+
+
+def test_shards_keep_to_their_budget_whatever_the_length_of_the_vectors(spark):
+    for dimensions in (4, 400):
+        points = np.random.default_rng(3).normal(size=(600, dimensions))
+        index = neighbours.build_index(vectors(spark, list(enumerate(points.tolist()))), shard_bytes=300_000)
+        sizes = [len(shard.vectors) + len(shard.edges) for shard in index.shards.collect()]
+        assert len(sizes) == math.ceil(sum(sizes) / 300_000) and max(sizes) < 1.3 * 300_000
 
 
 def test_odd_rows(spark):
