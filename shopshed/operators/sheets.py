@@ -51,11 +51,16 @@ def with_known_stores(lines: DataFrame, stores: DataFrame) -> DataFrame:
     return lines.join(known, line, "left").fillna(0, "known_stores")
 
 
+def _matrix_headers(sheet_rows: DataFrame) -> DataFrame:
+    names_candidate = is_filled(F.get("cells", CANDIDATE_COLUMN))
+    return sheet_rows.where((F.col("sheet") == "weights") & (F.col("row_no") == 0) & names_candidate)
+
+
 def matrix_columns(sheet_rows: DataFrame) -> DataFrame:
     """The named store columns of each weight matrix that names its candidate, which is the first of them."""
     candidate = F.get("cells", CANDIDATE_COLUMN)
     return (
-        sheet_rows.where((F.col("sheet") == "weights") & (F.col("row_no") == 0) & is_filled(candidate))
+        _matrix_headers(sheet_rows)
         .select("scenario_id", candidate.alias("candidate"), F.posexplode("cells").alias("column_no", "store"))
         .where((F.col("column_no") > 0) & is_filled("store"))
         .select("scenario_id", "column_no", "store", (F.col("store") == F.col("candidate")).alias("is_candidate"))
@@ -211,6 +216,18 @@ def _line(first: ColumnOrName, position: str, cell: ColumnOrName) -> Column:
     return F.concat(F.array(first), placed["cell"]).alias("cells")
 
 
+def _filled_in(places: ColumnOrName, cells: ColumnOrName, width: Column, filler: Column) -> Column:
+    """So many cells: the given ones at their ascending ``places``, counted from 1, and the filler everywhere else."""
+
+    def gap_between(previous: Column, place: Column) -> Column:
+        return F.array_repeat(filler, place - previous - 1)
+
+    places, cells = F.coalesce(places, F.array().cast("array<int>")), F.coalesce(cells, F.array().cast("array<string>"))
+    # A last cell, just beyond the line and cut off again, brings the gap after the last given one.
+    gaps = F.zip_with(F.array_prepend(places, 0), F.array_append(places, width + 1), gap_between)
+    return F.slice(F.flatten(F.zip_with(gaps, cells, lambda gap, cell: F.concat(gap, F.array(cell)))), 1, width)
+
+
 def _sheet_lines(head: DataFrame, body: DataFrame) -> DataFrame:
     """Both together. The filter drops nothing, but lets a query for the headers leave the body out of its plan."""
     return head.unionByName(body.where("row_no > 0"))
@@ -233,14 +250,7 @@ def coverage_lines(zones: DataFrame, competitors: DataFrame, covered: DataFrame)
         .groupBy(*SCENARIO_ZONE)
         .agg(F.sort_array(F.collect_list("store_pos")).alias("ones"))
     )
-
-    def up_to_one(previous: Column, place: Column) -> Column:
-        return F.array_append(F.array_repeat(F.lit("0"), place - previous - 1), "1")
-
-    # A last one, just beyond the line and cut off again, brings the zeros after the last link.
-    width, places = or_zero("width").cast("int"), F.coalesce("ones", F.array().cast("array<int>"))
-    stretches = F.zip_with(F.array_prepend(places, 0), F.array_append(places, width + 1), up_to_one)
-    flags = F.slice(F.flatten(stretches), 1, width)
+    flags = _filled_in("ones", F.transform("ones", lambda _: F.lit("1")), or_zero("width").cast("int"), F.lit("0"))
     body = (
         zones.join(ones, SCENARIO_ZONE, "left")
         .join(as_lookup(headers.select("scenario_id", "width")), "scenario_id", "left")
@@ -255,13 +265,26 @@ def coverage_lines(zones: DataFrame, competitors: DataFrame, covered: DataFrame)
     return _sheet_lines(head, body)
 
 
-def capture_lines(cells: DataFrame) -> DataFrame:
-    """The result of ``capture_cells`` as wide sheets, in each sheet's own row and column order."""
-    columns = cells.select("scenario_id", F.lit(0).alias("row_no"), "column_no", "store").distinct()
-    head = columns.groupBy("scenario_id", "row_no").agg(_line(F.lit("zone_id"), "column_no", "store"))
-    amount = decimal_text("capture", 2)
-    body = cells.groupBy("scenario_id", "row_no", "zone_id").agg(_line("zone_id", "column_no", amount))
-    return _sheet_lines(head, body.drop("zone_id"))
+def capture_lines(sheet_rows: DataFrame, capture: DataFrame) -> DataFrame:
+    """The ``capture_cells`` as wide sheets, in each sheet's own order. Only evaluated pairs are shuffled, not zeros."""
+    stores = F.filter("cells", lambda cell, column_no: (column_no > 0) & is_filled(cell)).alias("stores")
+    headers = _matrix_headers(sheet_rows).select("scenario_id", "row_no", stores)
+    amount = F.struct((F.col("pos") + 1).alias("place"), decimal_text("capture", 2).alias("cell"))
+    amounts = (
+        capture.join(headers.select("scenario_id", F.posexplode("stores").alias("pos", "store")), SCENARIO_STORE)
+        .groupBy(*SCENARIO_ZONE)
+        .agg(F.sort_array(F.collect_list(amount)).alias("amounts"))
+    )
+    headers = scenario_slice(headers, keys_of(capture, "scenario_id"))
+    cells = _filled_in("amounts.place", "amounts.cell", F.col("width"), decimal_text(F.lit(0.0), 2))
+    body = (
+        matrix_rows(sheet_rows)
+        .join(as_lookup(headers.select("scenario_id", F.size("stores").alias("width"))), "scenario_id")
+        .join(as_lookup(amounts), SCENARIO_ZONE, "left")
+        .select("scenario_id", "row_no", F.concat(F.array("zone_id"), cells).alias("cells"))
+    )
+    head = headers.select("scenario_id", "row_no", F.array_prepend("stores", "zone_id").alias("cells"))
+    return _sheet_lines(head, body)
 
 
 def report_lines(report: DataFrame) -> DataFrame:

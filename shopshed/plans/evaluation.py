@@ -63,7 +63,7 @@ def evaluate_sites(
         return report
 
     def export_matrices(capture: DataFrame) -> None:
-        data.workspace.sheets("capture").replace(sheets.capture_lines(sheets.capture_cells(lines, capture)), candidates)
+        data.workspace.sheets("capture").replace(sheets.capture_lines(lines, capture), candidates)
 
     def evaluate() -> DataFrame:
         allocation = Allocation.of(inputs.only(scenario_id))
@@ -99,9 +99,9 @@ def capture_matrix(
     """Export the edited scenarios' capture on the axes of each analyst's own matrix, and return its cells."""
     data = Data(spark, data_dir, out_dir)
     lines = editing.handed_in(data, sheets_dir, delimiter)
-    cells = materialize(sheets.capture_cells(lines, edited_capture(data, lines)))
-    data.workspace.sheets("capture").replace(sheets.capture_lines(cells))
-    return cells
+    capture = edited_capture(data, lines)
+    data.workspace.sheets("capture").replace(sheets.capture_lines(lines, capture))
+    return sheets.capture_cells(lines, capture)
 
 
 def compare_scenario_edits(

@@ -58,8 +58,7 @@ def positive_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the wide capture matrices of the edited scenarios without exporting them."""
     data = Data(spark, data_dir)
-    cells = sheets.capture_cells(data["sheet_rows"], edited_capture(data, data["sheet_rows"]))
-    return sheets.capture_lines(materialize(cells))
+    return sheets.capture_lines(data["sheet_rows"], edited_capture(data, data["sheet_rows"]))
 
 
 def report_order(spark: SparkSession, data_dir: str) -> DataFrame:
