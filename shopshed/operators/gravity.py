@@ -157,26 +157,28 @@ class Allocation:
             *centroid(),
             F.max("has_id").alias("has_id"),
         )
-        return materialize(self.offers.join(by_offer.where("has_id").drop("has_id"), "offer_no"))
+        outcomes = self.offers.join(by_offer.where("has_id").drop("has_id"), "offer_no")
+        return materialize(outcomes, failing=F.count_if(SAVED.fails))
 
     def without_failed(self, rows: DataFrame) -> DataFrame:
         """Leave out the scenarios with a store exactly on a block, or with a block whose pulls add up to zero."""
-        return rows.join(keys_of(self._failed, "scenario_id"), "scenario_id", "left_anti")
+        return rows.join(self._failing, "scenario_id", "left_anti")
 
     def offending_blocks(self) -> DataFrame:
         """Every ``block_id`` with a ``problem``, by scenario. Only the failed scenarios are paired up again."""
-        by_block = self._with_pulls(selective_join(self.blocks, self._failed, AREA)).groupBy("scenario_id", "block_id")
+        offers = materialize(self.offers.join(self._failing, "scenario_id", "left_semi"))
+        by_block = self._with_pulls(selective_join(self.blocks, offers, AREA)).groupBy("scenario_id", "block_id")
         return block_problems(by_block.agg(F.min("distance_m").alias("nearest_m"), F.sum(SAVED.pull).alias("total")))
 
     def failures(self) -> DataFrame:
         """Why scenarios fail: ``scenario_id``, ``problem`` and the smallest ``block_id`` that has it."""
         return first_offenders(self.offending_blocks())
 
-    @cached_property
-    def _failed(self) -> DataFrame:
-        """All offers of the scenarios that fail."""
+    @property
+    def _failing(self) -> DataFrame:
+        """The scenarios that fail. If none was seen while the outcomes were written, Spark drops joins with them."""
         failing = keys_of(self.outcomes.where(SAVED.fails), "scenario_id")
-        return materialize(self.offers.join(failing, "scenario_id", "left_semi"))
+        return failing if measured(self.outcomes, "failing") else failing.limit(0)
 
     def _pooled(self, blocks: DataFrame, pulls: dict[str, Column]) -> DataFrame:
         """The pairs of rows that share their id, with the id's totals. One task adds those up only if they are few."""

@@ -87,7 +87,8 @@ def in_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
 def listed_blocks(blocks: DataFrame, block_filter: DataFrame) -> DataFrame:
     """The different block rows that each scenario's filter lists."""
-    return selective_join(blocks, complete(gathered(block_filter)).distinct(), ["block_id"]).distinct()
+    listed = materialize(complete(gathered(block_filter)).distinct())
+    return selective_join(blocks, listed, ["block_id"]).distinct()
 
 
 def partial_zones(listed: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from shopshed.partitioning import FILTER_KEYS, full_width
 from shopshed.session import concurrently, small_frame
 from shopshed.sources import folders
 from shopshed.sources.saved_table import SavedTable
-from shopshed.sources.scratch import materialize
+from shopshed.sources.scratch import materialize, measured
 
 SHEETS = ("weights", "factors", "block_filter", "formats")
 LONGEST_FOLDER_NAME = 200
@@ -81,7 +81,7 @@ def _write_lines(lines: DataFrame, path: str, delimiter: str = ",") -> None:
 
 def _write_long_ids(rows: DataFrame, path: str) -> None:
     """Put the whole id into each folder whose name was cut."""
-    long_ids = rows.where(F.col("scenario").contains(BEFORE_HASH)).select("scenario_id", "scenario")
+    long_ids = rows.where(_is_cut()).select("scenario_id", "scenario")
     if not long_ids.isEmpty():
         long_ids.distinct().write.options(**WITHOUT_CHECKSUM_FILES).partitionBy("scenario").json(path, mode="append")
 
@@ -105,8 +105,12 @@ def _read_files(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
+def _is_cut() -> Column:
+    return F.col("scenario").contains(BEFORE_HASH)
+
+
 def _is_id_file() -> Column:
-    return F.col("scenario").contains(BEFORE_HASH) & F.col("file").endswith(".json")
+    return _is_cut() & F.col("file").endswith(".json")
 
 
 def _split_lines(texts: DataFrame, delimiter: str = ",") -> DataFrame:
@@ -205,8 +209,10 @@ class SheetShelf:
         lines, export = _with_folder(lines), f"export-{uuid.uuid4().hex}"
         folder = f"{self.path}/{export}"
         entries = lines.where("row_no = 0").select("scenario_id", F.lit(export).alias("export"), "scenario")
-        _, written = concurrently(self.spark, partial(_write_lines, lines, folder), partial(materialize, entries))
-        _write_long_ids(written, folder)
+        list_entries = partial(materialize, entries, long_ids=F.count_if(_is_cut()))
+        _, written = concurrently(self.spark, partial(_write_lines, lines, folder), list_entries)
+        if measured(written, "long_ids"):
+            _write_long_ids(written, folder)
         self._index.replace(written, scenarios)
         return self
 

@@ -59,10 +59,11 @@ def test_the_stream_takes_in_edits_that_no_revision_touches(spark, job, tmp_path
     assert captured() == {"a": 2520.13, "b": 5000.0, "c": 2520.13}
 
 
-def test_the_model_takes_fewer_than_forty_spark_jobs(spark):
+@pytest.mark.parametrize(("run", "limit"), [(evaluation.demand_capture, 40), (evaluation.evaluate_sites, 100)])
+def test_an_evaluation_takes_few_spark_jobs(spark, run, limit):
     def counted():
-        spark.sparkContext.setJobGroup("model", "")
-        evaluation.demand_capture(spark, sample_dir("sf0.1")).write.format("noop").mode("overwrite").save()
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup("model"))
+        spark.sparkContext.setJobGroup(run.__name__, "")
+        run(spark, sample_dir("sf0.1")).write.format("noop").mode("overwrite").save()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(run.__name__))
 
-    assert concurrently(spark, counted)[0] < 40
+    assert concurrently(spark, counted)[0] < limit
