@@ -80,13 +80,13 @@ def build_index(
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int = 10, beam: int = 128, block_bytes: int = 16 << 20
+    index: VectorIndex, queries: DataFrame, k: int = 10, beam: int = 256, block_bytes: int = 16 << 20
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest vectors found for each usable query.
 
     The score is the exact distance; ties go to the smaller id. A query never finds the row with its own id, and is
     compared only with vectors of its own length. With fewer than ``k`` of those, it gets fewer rows. About
-    ``block_bytes`` of queries are broadcast at a time.
+    ``block_bytes`` of queries are broadcast at a time. Larger shards need a wider ``beam`` for the same recall.
     """
     return _search(index, queries, k, block_bytes, lambda graph, points: graph.search(points, max(beam, k + 1)))
 
@@ -185,7 +185,8 @@ def _visit(meeting: pa.StructScalar, k: int, propose: Proposer) -> Iterator[pa.R
         query_ids, points, reach = query_ids.to_numpy(), as_matrix(points), reach.to_numpy()
         proposed = propose(graph, points)
         query, nodes = np.nonzero(proposed != NO_NODE)[0], proposed[proposed != NO_NODE]
-        scores = np.sqrt(np.square(vectors[nodes] - points[query]).sum(axis=1))
+        squares = [np.square(vectors[beam] - point).sum(axis=1) for beam, point in zip(proposed, points)]
+        scores = np.sqrt(squares)[proposed != NO_NODE]
         # Copies tie, so only those with the smallest ids can be among the best; one more, in case one is the query.
         pair, copy = expand(np.minimum(copies[nodes], k + 1) * (scores <= reach[query]))
         found = ids[first_id[nodes[pair]] + copy]
