@@ -11,20 +11,22 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from dataclasses import replace
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopshed.llm.corpus import whole_text
-from shopshed.llm.page_lines import ARTICLE, HEADINGS, Line, page_lines
+from shopshed.llm.page_lines import ARTICLE, HEADINGS, MAIN, Line, page_lines
 from shopshed.partitioning import spread
 
 # The blank lines between two blocks of one box, between two boxes of one column, and between two columns.
 BETWEEN_BLOCKS, BETWEEN_BOXES, BETWEEN_COLUMNS = 1, 2, 8
 MENU_LINKS, IMPRINT_MARK = 3, "©"
 MENU_SEPARATOR, SENTENCE_END = re.compile("[|·•»›]"), re.compile(r"[.!?…。][\"'”’)]*$")
+THREAD_HEADING = re.compile(r"(\d+ )?(?:readers?['’]? )?(?:comments?|replies|responses)( ?\(\d+\))?:?", re.IGNORECASE)
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 86) -> DataFrame:
@@ -49,7 +51,8 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 86) -> Dat
 
 def page_text(html: str, window: int, surge: int) -> str:
     """The text between the article's surge and its dive."""
-    lines = _without_menus(_without_teasers(_without_suspects(page_lines(html), surge), surge))
+    lines = _without_threads(page_lines(html, surge))
+    lines = _with_title(_without_menus(_without_teasers(_without_suspects(lines, surge), surge)))
     laid_out = [entry for line, blanks in zip(lines, _blanks(lines, surge)) for entry in (*[None] * blanks, line)]
     # The title of a marked article counts as a surge, however little follows it.
     lengths = [max(len(line.text), surge * _is_declared_title(line)) if line else 0 for line in laid_out]
@@ -143,6 +146,36 @@ def _fills(lines: list[Line], number: int, size: int) -> bool:
     return sum(len(line.text) for line in following[:end]) >= size
 
 
+def _without_threads(lines: list[Line]) -> list[Line]:
+    """Strip what a heading announces as comments, up to the end of its element or the next heading there.
+
+    A chapter may have such a heading too. But it gives no count, and its paragraphs have no box each.
+    """
+    is_kept, end = [True] * len(lines), 0
+    for start, line in enumerate(lines):
+        announced = start >= end and line.block.tag in HEADINGS - {"h1"} and THREAD_HEADING.fullmatch(line.text)
+        if not announced:
+            continue
+        holder, end = line.block.parent, start + 1
+        while end < len(lines) and lines[end].shared >= holder.depth:
+            if _is_heading(lines[end]) and lines[end].block.parent is holder:
+                break
+            end += 1
+        if any(announced.groups()) or all(reply.block.box is not holder.box for reply in lines[start + 1 : end]):
+            is_kept[start:end] = [False] * (end - start)
+    return _kept(lines, is_kept)
+
+
+def _with_title(lines: list[Line]) -> list[Line]:
+    """A title in the main landmark belongs to the article that follows it at once, unless that has its own."""
+    for number, (line, after) in enumerate(pairwise(lines)):
+        is_title = line.block.tag == "h1" and line.block.landmark == MAIN
+        if is_title and after.block.landmark == ARTICLE and not _is_heading(after):
+            title = line._replace(block=replace(line.block, landmark=ARTICLE, frame=after.block.frame))
+            return [*lines[:number], title, *lines[number + 1 :]]
+    return lines
+
+
 def _without_suspects(lines: list[Line], surge: int) -> list[Line]:
     """Strip forms, headers and oddly named boxes, but not those that wrap the article, nor its title in a header."""
     sizes: Counter = Counter()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -31,15 +32,21 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 TELLING_WORDS = frozenset(
-    "ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments consent cookie cookies footer gdpr "
-    "masthead modal nav navbar navigation newsletter pagination popup promo replies sidebar signup sponsored "
-    "subscribe toolbar".split()
+    "ad ads adsbygoogle advert adverts advertisement breadcrumb breadcrumbs comment commentlist comments consent "
+    "cookie cookies footer gdpr masthead modal nav navbar navigation newsletter pagination popup promo replies sidebar "
+    "signup sponsored subscribe toolbar".split()
+)
+FURNITURE_WORDS = TELLING_WORDS | frozenset("banner menu notice related reply respond share social sponsor".split())
+# Furniture that is commonly headed by its own name. Under any other, such a heading opens a chapter on that subject.
+SELF_TITLED = frozenset(
+    "ad ads advert adverts advertisement comment comments newsletter promo related replies reply share sidebar signup "
+    "sponsor sponsored subscribe".split()
 )
-FURNITURE_WORDS = TELLING_WORDS | frozenset("banner menu notice related reply share social sponsor".split())
 # Words that leave the name of furniture plain, as in "comment-list"; any other, as in "market-share", does not.
 FILLER_WORDS = frozenset(
     "area article articles bar block bottom box buttons container entry form icons inline item left links list main "
-    "page post posts primary reader right section site slot stories thread top unit user widget wrap wrapper".split()
+    "page post posts primary reader right section site slot stories thread tools top unit user widget wrap "
+    "wrapper".split()
 )
 CONTENT_WORDS = frozenset("article body content entry post story".split())
 # Class names such as "has-sidebar" or "tag-social" describe the content instead of naming the element.
@@ -56,6 +63,7 @@ class Element:
 
     The ``box`` is a layout element, the ``frame`` the body or a landmark, and the ``suspect`` one that may be furniture
     or may wrap the content. Elements have the same ``layout`` if boxes of the same tags and classes lead to them.
+    They are numbered in page order. A piece of ``furniture`` keeps the size and the opening heading of what it strips.
     """
 
     tag: str = ""
@@ -64,7 +72,10 @@ class Element:
     depth: int = 0
     landmark: int = 0
     layout: int = 0
-    is_stripped: bool = False
+    number: int = 0
+    stripped_size: int = 0
+    stripped_heading: str = ""
+    furniture: Element | None = None
     block: Element | None = None
     box: Element | None = None
     frame: Element | None = None
@@ -81,20 +92,27 @@ class Line(NamedTuple):
     follows_menu: bool
 
 
-def page_lines(html: str) -> list[Line]:
-    """The lines of text outside plain furniture. They follow the tags, since many pages are served as one line."""
-    stripper = _Stripper()
-    stripper.feed(LONG_REFERENCE.sub(r"&#\1", html))
-    # What is left unread is either text, or a tag or comment that the page breaks off in.
-    if not re.match(r"<[!?/a-zA-Z]", stripper.rawdata):
-        stripper.close()
-    stripper.end_line()
-    return stripper.lines
+def page_lines(html: str, surge: int) -> list[Line]:
+    """The lines of text outside plain furniture. They follow the tags, since many pages are served as one line.
+
+    An element that calls itself furniture may prove to hold the article, or a chapter of it, with at least ``surge``
+    characters. The page is then read once more, with that element spared.
+    """
+    stripper = _Stripper().read(html)
+    spared = stripper.wrappers(surge)
+    if spared:
+        stripper = _Stripper(spared).read(html)
+    chapters = stripper.chapters(surge)
+    return (_Stripper(spared | chapters).read(html) if chapters else stripper).lines
 
 
 class _Stripper(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, spared: Collection[int] = ()) -> None:
         super().__init__()
+        self.spared = spared
+        self.stripped_openings: list[Element] = []
+        self.anchored: list[tuple[Element, set[str]]] = []
+        self.elements = self.last_title = 0
         root = Element()
         root.block = root.box = root.frame = root
         self.open = [root]
@@ -105,6 +123,39 @@ class _Stripper(HTMLParser):
         self.links = self.shared = 0
         self.has_own_words = self.follows_menu = False
 
+    def read(self, html: str) -> _Stripper:
+        self.feed(LONG_REFERENCE.sub(r"&#\1", html))
+        # What is left unread is either text, or a tag or comment that the page breaks off in.
+        if not re.match(r"<[!?/a-zA-Z]", self.rawdata):
+            self.close()
+        self.end_line()
+        return self
+
+    def wrappers(self, surge: int) -> set[int]:
+        """The furniture around the page's article, if none is left outside it.
+
+        Furniture with a title must hold more text than the rest of the page. Without one, the rest must not surge.
+        """
+        rest = sum(len(line.text) for line in self.lines if not line.links)
+        if any(line.block.landmark == ARTICLE or line.block.tag == "h1" and rest >= surge for line in self.lines):
+            return set()
+        holders = (opening.furniture for opening in self.stripped_openings if opening.tag == "h1" or rest < surge)
+        around = [max(holders, key=lambda holder: holder.stripped_size, default=None)]
+        if not around[0] or around[0].stripped_size < max(rest, surge):
+            return set()
+        while outer := around[-1].parent.furniture:
+            around.append(outer)
+        is_inert = any(holder.tag in FURNITURE - LAYOUT for holder in around)
+        return set() if is_inert else {holder.number for holder in around}
+
+    def chapters(self, surge: int) -> set[int]:
+        """The parts of the article whose id only repeats their heading, as a table of contents needs it to."""
+        return {
+            part.number
+            for part, words in self.anchored
+            if part.stripped_size >= surge and words <= set().union(*_names(part.stripped_heading))
+        }
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do; the inherited method raises on unknown keywords."""
         return self.parse_bogus_comment(i, report)
@@ -119,8 +170,14 @@ class _Stripper(HTMLParser):
             return
         parent, attributes = self.open[-1], {name: value or "" for name, value in attrs}
         landmark = max(LANDMARKS.get(tag) or LANDMARKS.get(attributes.get("role"), 0), parent.landmark)
-        new = Element(tag, _kind(tag, attributes, parent.landmark), parent, len(self.open), landmark, parent.layout)
-        new.is_stripped = tag != "main" and (parent.is_stripped or new.kind == "furniture")
+        self.elements += 1
+        kind = "" if self.elements in self.spared else _kind(tag, attributes, parent)
+        new = Element(tag, kind, parent, len(self.open), landmark, parent.layout, self.elements)
+        new.furniture = None if tag == "main" else new if kind == "furniture" else parent.furniture
+        if new.furniture:
+            self._note_doubts(new, attributes)
+        elif tag == "h1":
+            self.last_title = new.number
         new.block, new.box = new if tag in BLOCKS else parent.block, new if tag in LAYOUT else parent.box
         new.frame = new if landmark > parent.landmark or tag in ("html", "body") else parent.frame
         new.suspect = new if new.kind in ("doubtful", "header") else parent.suspect
@@ -140,7 +197,11 @@ class _Stripper(HTMLParser):
             self._close_from(depths[-1])
 
     def handle_data(self, data: str) -> None:
-        if self.open[-1].is_stripped:
+        if furniture := self.open[-1].furniture:
+            if self.open[-1].block.tag in HEADINGS:
+                furniture.stripped_heading += "" if furniture.stripped_size else data
+            elif not self.depths["a"]:
+                furniture.stripped_size += len(data.strip())
             return
         self.pieces.append(data)
         if self.depths["a"]:
@@ -156,16 +217,29 @@ class _Stripper(HTMLParser):
             self.shared, self.follows_menu = block.depth, False
         self.pieces, self.links, self.has_own_words = [], 0, False
 
+    def _note_doubts(self, stripped: Element, attributes: dict[str, str]) -> None:
+        """Remember a stripped title or article, and a part of the content that only its id makes furniture."""
+        parent = stripped.parent
+        if stripped.tag in ("h1", "article"):
+            self.stripped_openings.append(stripped)
+        is_in_content = parent.landmark or parent is not parent.frame and self.last_title > parent.number
+        if is_in_content and not parent.furniture and not _kind(stripped.tag, attributes | {"id": ""}, parent):
+            words = set().union(*_names(attributes.get("id", "")))
+            if not words & SELF_TITLED:
+                self.anchored.append((stripped, words))
+
     def _close_from(self, depth: int) -> None:
         self.shared = min(self.shared, depth - 1)
         while len(self.open) > depth:
             self.depths[self.open.pop().tag].pop()
 
 
-def _kind(tag: str, attributes: dict[str, str], landmark: int) -> str:
+def _kind(tag: str, attributes: dict[str, str], parent: Element) -> str:
     """What an element says of itself: furniture, doubtful, header, content or nothing."""
+    landmark = parent.landmark
     if tag in FURNITURE:
-        return "furniture"
+        # The footer of a quotation names its source.
+        return "" if (parent.tag, tag) == ("blockquote", "footer") else "furniture"
     if tag in ("html", "body") or not attributes and tag not in ("form", "header"):
         return ""
     classes = _names(attributes.get("class", ""))

@@ -47,6 +47,20 @@ LAYOUTS = {
     f"<div class='acme-comments'><p>{FIRST * 9}</div></div>",
     "pictures": f"<div><h1>Title</h1><div><img></div><p>{FIRST}<p>{SECOND}<div><div class='ad'>{ASIDE}</div></div>"
     f"<p>End.</p>{MENU}<p>Imprint</div><div><p>{ASIDE}</div>",
+    "wrapper named for its sidebar": f"<div class='site right-sidebar'><article><h1>Title</h1>{BODY}</article>"
+    f"<div class='sidebar'><p>{FIRST * 9}</div></div>",
+    "the same, unmarked": f"<div class='page sidebar-left'><div><h1>Title</h1>{BODY}</div><aside>{FIRST}</aside></div>",
+    "the same, with a subtitle": f"<div class='sidebar-left'><article><h2>Title</h2>{BODY}</article></div><p>Imprint",
+    "sponsored": f"<article class='post sponsored'><h1>Title</h1>{BODY}</article><div>Imprint</div>",
+    "hidden until loaded": f"<div style='visibility:hidden'><article><h1>Title</h1>{BODY}</article></div>",
+    "aside left open": f"<aside><p>{ASIDE}</p><article><h1>Title</h1>{BODY}</article>",
+    "notice with a title": f"<div class='modal'><h1>Privacy</h1><p>{FIRST * 9}</div><div><h1>Title</h1>{BODY}</div>",
+    "notice under its name": f"<div><h1>Title</h1>{BODY}</div><div id='cookies'><h2>Cookies</h2><p>{FIRST}</div>",
+    "title before the article": f"<main><h1>Title</h1><article>{BODY}</article></main>",
+    "thread in the article": f"<article><h1>Title</h1>{BODY}<section><h2>Comments</h2><article><p>{FIRST}</article>"
+    f"<article><h3>A reader</h3><p>{SECOND}</article></section></article>",
+    "counted thread": f"<div><h1>Title</h1>{BODY}</div><div><h3>2 Comments</h3><p>{FIRST}<p>{SECOND}</div>",
+    "listed thread": f"<main><h1>Title</h1>{BODY}<ol class='commentlist'><li>{FIRST}</ol><div id='respond'>Reply</div>",
 }
 LEAD, LONG, BLURB = prose(5, 100), prose(6, 3_000), prose(7, 30)
 # Ways to wrap each part of an article that no element marks.
@@ -154,8 +168,11 @@ def test_the_title_of_a_site_does_not_make_its_furniture_content(article):
         "<pre>x = 1 <span class='hljs-comment'># one</span> <span class='token comment'># two</span></pre>",
         "<table><tr><td>Source<td><a href='/a'>Census</a><tr><td><a href='/b'>Survey</a></table>",
         "<ul><li><a href='/a'>First source</a><li><a href='/b'>Second</a><li><a href='/c'>Third</a></ul>",
+        f"<section id='cookies'><h2>Cookies</h2><p>{LEAD}</section><div id='menu'><h2>The menu</h2><p>{BLURB}</div>",
+        f"<section><h2>Comments</h2><p>{BLURB}</p><div><pre># like this</pre></div></section>",
+        "<blockquote><p>Less is more.</p><footer>An architect</footer></blockquote>",
     ],
-    ids=["sections", "headings", "code", "links in cells", "list of links"],
+    ids=["sections", "headings", "code", "links in cells", "list of links", "anchors", "on comments", "quotation"],
 )
 def test_nothing_between_surge_and_dive_goes_for_a_word_in_its_name_or_for_being_a_link(container, passage):
     article = f"<h1>Title</h1><p>{FIRST}</p>{passage}<p>End.</p>"
