@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopshed.functions.numbers import or_zero
 from shopshed.operators import joins
-from shopshed.operators.joins import fan_out_join, fits_broadcast, numbered, with_group_totals
+from shopshed.operators.joins import Lookup, fan_out_join, fits_broadcast, numbered, with_group_totals
 from shopshed.operators.market import Market, with_pull
 from shopshed.operators.receipts import purchases
 from shopshed.operators.scenarios import in_zones
@@ -115,7 +115,7 @@ def learn_distance_decay(market: Market, receipts: DataFrame, probes: int = 12)
         .where(F.isnotnull("city") & (F.col("stores") > 1))
         .select("city", "block_no", "chosen", F.ln("factor").alias("log_factor"), F.ln("distance_m").alias("log_m"))
     )
-    chosen, log_m = F.col("chosen"), F.col("log_m")
+    chosen, log_m, on_city = F.col("chosen"), F.col("log_m"), Lookup(options, "city")
 
     def log_pull(exponent: Column) -> Column:
         return F.col("log_factor") - exponent * log_m
@@ -128,7 +128,7 @@ def learn_distance_decay(market: Market, receipts: DataFrame, probes: int = 12)
         return F.sum(chosen * log_pull(exponent)) - F.sum(chosen) * F.ln(F.sum(F.exp(log_pull(exponent))))
 
     def by_city(settings: DataFrame, per_block: dict[str, Column]) -> DataFrame:
-        blocks = options.join(settings, "city").groupBy("block_no", "city")
+        blocks = on_city.join(options, settings).groupBy("block_no", "city")
         sums = blocks.agg(*(value.alias(name) for name, value in per_block.items()))
         return sums.groupBy("city").agg(*(F.sum(name).alias(name) for name in per_block))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopshed.functions.numbers import or_zero
 from shopshed.learning.validation import FOLDS, hashed_fold
-from shopshed.partitioning import as_lookup
+from shopshed.operators.joins import Lookup
 from shopshed.session import concurrently, small_frame
 from shopshed.sources.scratch import materialize
 
@@ -42,12 +42,14 @@ def impute_spend(clean_blocks: DataFrame) -> DataFrame:
         return or_zero(sum(F.when(F.col("fold") == number, 0).otherwise(values[number]) for number in range(FOLDS)))
 
     estimate = F.try_divide(*(other_folds(F.lit(sums)) for sums in known.agg(*per_fold.values()).first()))
+    with_sums = blocks
     for group, prior in PRIOR_BLOCKS.items():
         sums = known.groupBy(group).agg(*(value.alias(f"{group}_{name}") for name, value in per_fold.items()))
-        blocks = blocks.join(as_lookup(sums), group, "left")
+        with_sums = Lookup(blocks, group).join(with_sums, sums, "left")
         logs, counts = (other_folds(F.col(f"{group}_{name}")) for name in per_fold)
         estimate = (logs + prior * estimate) / (counts + prior)
-    scored = blocks.select("block_id", "spend", "fold", or_zero(F.round(F.exp(estimate), 2)).alias("predicted_spend"))
+    predicted = or_zero(F.round(F.exp(estimate), 2))
+    scored = with_sums.select("block_id", "spend", "fold", predicted.alias("predicted_spend"))
     return scored.withColumn("filled_spend", F.coalesce("spend", "predicted_spend"))
 
 

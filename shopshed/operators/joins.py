@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,6 +88,29 @@ class Tiling:
         )
 
 
+class Lookup:
+    """Joins with tables that have at most one row for each key, for rows among which some keys may be hot.
+
+    A table that measures small is broadcast. Otherwise the rows of a hot key are dealt over several tasks, each of
+    which gets a copy of the key's one partner. The keys of ``extent`` are counted once, however many joins follow.
+    """
+
+    def __init__(self, extent: DataFrame, *key: str) -> None:
+        self._keys = extent.select(*key)
+
+    @cached_property
+    def _tiling(self) -> Tiling:
+        return Tiling(self._keys, self._keys.limit(0), self._keys.columns)
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """The inner or left join. As for ``fan_out_join``, the rows must come out the same if a task is run again."""
+        table, key = materialize(table), self._keys.columns
+        if fits_broadcast(table):
+            return rows.join(F.broadcast(table), key, how)
+        (rows, table), slices = self._tiling.tiled(rows, table, key), self._tiling.slice_columns
+        return rows.join(table.hint("merge"), [*key, *slices], how).drop(*slices)
+
+
 def fan_out_join(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join of each row with its many partners: a broadcast if they measure small enough, else in tiles.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shopshed.functions.geo import HERE, distance_m, position_as
 from shopshed.functions.numbers import or_zero, round_half_away, rounded_sum, rounded_total, share
 from shopshed.operators.gravity import SAVED, Allocation, Variant
+from shopshed.operators.joins import Lookup, numbered
 from shopshed.operators.ordering import with_position
 from shopshed.operators.scenarios import SCENARIO_STORE, Scenarios, scenario_slice, weighted_offers
 from shopshed.operators.search import first_crossing
@@ -143,7 +144,8 @@ def factor_for_target_share(allocation: Allocation, target: float = 0.4, probes:
     def won(claim: Column, multiplier: Column | float = 1.0) -> Column:
         return F.sum(F.try_divide(claim, multiplier * F.col("own") + F.col("rival")))
 
-    contests = materialize(_contests(allocation))
+    contests = numbered(_contests(allocation), "block_no")
+    on_scenario = Lookup(contests, "scenario_id")
     own_claim, rival_claim = F.col("own_claim"), F.col("rival_claim")
     current_share = F.try_divide(won(own_claim), won(own_claim + rival_claim)).alias("current_share")
     takes_part = ((F.sum("faults") == 0) & (F.max("own") > 0)).alias("takes_part")
@@ -154,7 +156,7 @@ def factor_for_target_share(allocation: Allocation, target: float = 0.4, probes:
 
     def reaches_target(trials: DataFrame) -> DataFrame:
         multipliers = trials.select("scenario_id", F.transform("probes", lambda log: F.exp(log)).alias("multipliers"))
-        return contests.join(multipliers, "scenario_id").groupBy("scenario_id").agg(F.array(*passed).alias("passed"))
+        return on_scenario.join(contests, multipliers).groupBy("scenario_id").agg(F.array(*passed).alias("passed"))
 
     lowest, highest = MULTIPLIER_RANGE
     keys = current.select("scenario_id")
