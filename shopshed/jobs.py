@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +23,6 @@ from shopshed.plans import (
 )
 from shopshed.plans.data import Data
 from shopshed.plans.steps import edits, inputs, model, search
-from shopshed.session import concurrently
 from shopshed.streaming import jobs as streams
 
 WORKFLOW_MODULES = (cycle, loading, discovery, sql_calls, editing, teamwork, evaluation, updates)
@@ -58,8 +56,7 @@ def register_sql(
     view. One that is by scenario also becomes a function: ``SELECT * FROM trade_zones('north')``.
     """
     data = Data(spark, data_dir, out_dir)
-    registers = sql_calls.register_searches, sql_calls.register_model
-    database, _ = concurrently(spark, *(partial(register, data, database) for register in registers))
+    database = sql_calls.register_model(data, sql_calls.register_searches(data, database))
     for name in names:
         workspace = {"out_dir": out_dir} if "out_dir" in inspect.signature(JOBS[name]).parameters else {}
         result = JOBS[name](spark, data_dir, **workspace)

@@ -32,6 +32,8 @@ CONSTANTS = {
     "cells_per_degree": map_cells.CELLS_PER_DEGREE,
     "all_formats": ALL_FORMATS,
     "partial_mark": PARTIAL_MARK,
+    # About the most blocks of one zone that meet its stores under one join key.
+    "slice_blocks": 5_000,
 }
 
 

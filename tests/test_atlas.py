@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
-from shopshed import cli
+from shopshed import cli, procedures
 from shopshed.jobs import register_sql
 from shopshed.operators.joins import join_in_place
 from shopshed.partitioning import broadcast_limit
@@ -25,6 +25,8 @@ from shopshed.streaming import jobs as streams
 from tests.equator_town import BLOCKS, CAPTURE, FACTORS, MARKET, SITE, WEIGHTS
 from tests.support import (
     arrow_table,
+    defined,
+    differences,
     frame,
     metres,
     physical_plan,
@@ -123,6 +125,13 @@ def test_one_scenario_in_sql_reads_only_the_buckets_of_its_zones(ask):
     assert ask("SELECT * FROM @demand_capture('O''CLOCK')").isEmpty()
 
 
+def test_the_model_in_sql_gives_the_same_with_its_zones_in_slices(spark, odd_dir, as_if_large, monkeypatch):
+    monkeypatch.setitem(procedures.CONSTANTS, "slice_blocks", 3)
+    capture = sql_calls.sql_scenario_capture(spark, odd_dir)
+    assert not any(step in physical_plan(capture) for step in ("NestedLoop", "Cartesian", "SinglePartition"))
+    assert differences(capture.toArrow(), defined(odd_dir, "sql_scenario_capture")) is None
+
+
 def test_the_model_in_sql_sees_later_edits_and_changes_nothing(spark, data):
     def captured():
         return tuples(spark.sql("SELECT store, capture FROM demand_capture(:id)", {"id": ODD_ID}))
