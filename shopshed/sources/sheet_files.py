@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopshed.functions.delimiters import IN_QUOTES, delimiter_of, without_declaration
 from shopshed.functions.encodings import decoded, decoding_fault, encoding_of
 from shopshed.partitioning import FILTER_KEYS, full_width
 from shopshed.session import concurrently, small_frame
@@ -24,6 +25,7 @@ from shopshed.sources.saved_table import SavedTable
 from shopshed.sources.scratch import materialize, measured
 
 SHEETS = ("weights", "factors", "block_filter", "formats")
+ANY_DELIMITER = "auto"
 LONGEST_FOLDER_NAME = 200
 BEFORE_HASH = "~~"
 # On a plain disk Hadoop hides a checksum beside each file, and would then refuse the file once it is edited.
@@ -115,20 +117,25 @@ def _is_id_file() -> Column:
 
 def _split_lines(texts: DataFrame, delimiter: str = ",") -> DataFrame:
     """Turn ``value`` into a ``row_no`` and ``cells`` for each of its lines. An empty unquoted cell is null."""
-    stop = re.escape(delimiter)
-    in_quotes = r'"(?:[^"]++|"")*+"'
-    cell = rf"(?>{in_quotes}(?=[{stop}\r\n])|[^{stop}\r\n]*+)"
+    content, mark = F.col("value"), F.lit(delimiter)
+    if delimiter == ANY_DELIMITER:
+        texts = texts.withColumns({"delimiter": delimiter_of(content), "value": without_declaration(content)})
+        mark = F.col("delimiter")
+    stop = r"\x{%1$x}"
+    cell = rf"(?>{IN_QUOTES}(?=[{stop}\r\n])|[^{stop}\r\n]*+)"
+
+    def matches(text: Column, pattern: str) -> Column:
+        return F.regexp_extract_all(text, F.format_string(pattern, F.ascii(mark)))
 
     def unquoted(text: Column) -> Column:
         inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-        return F.when(text.startswith('"') & text.rlike(rf"\A{in_quotes}\z"), inner).when(text != "", text)
+        return F.when(text.startswith('"') & text.rlike(rf"\A{IN_QUOTES}\z"), inner).when(text != "", text)
 
-    content = F.col("value")
     ended = F.when(content.endswith("\n"), content).otherwise(F.concat(content, F.lit("\n")))
-    lines = F.regexp_extract_all(ended, F.lit(rf"((?:{cell}{stop})*+{cell})(?:\r\n|\n|\r)"))
-    cells = F.regexp_extract_all(F.concat("line", F.lit(delimiter)), F.lit(rf"({cell}){stop}"))
+    lines = matches(ended, rf"((?:{cell}{stop})*+{cell})(?:\r\n|\n|\r)")
+    cells = matches(F.concat("line", mark), rf"({cell}){stop}")
     split = texts.select("*", F.posexplode(lines).alias("row_no", "line")).drop("value")
-    return split.withColumn("cells", F.transform(cells, unquoted)).drop("line")
+    return split.withColumn("cells", F.transform(cells, unquoted)).drop("line", "delimiter")
 
 
 def read_sheet_files(spark: SparkSession, inbox: str, delimiter: str = ",") -> DataFrame:
@@ -140,10 +147,11 @@ def read_sheet_records(spark: SparkSession, inbox: str, delimiter: str = ",", an
     """The lines of the sheets handed in as ``<inbox>/<sheet>/scenario=<id>/<file>``, with their file's ``encoding``.
 
     Only the usual sheets are read, unless ``any_sheet`` will do. Of several files in one folder, the one saved last
-    counts; if it cannot be decoded, none does. ``unused_sheet_files`` lists all that do not.
+    counts; if it cannot be decoded, none does. ``unused_sheet_files`` lists all that do not. With the ``delimiter``
+    ``auto``, each file's own is told from its text.
     """
-    if len(delimiter) != 1 or delimiter in '"\r\n':
-        raise ValueError("the delimiter must be one character, and neither a quote nor a line break")
+    if delimiter != ANY_DELIMITER and (len(delimiter) != 1 or delimiter in '"\r\n'):
+        raise ValueError(f"the delimiter must be {ANY_DELIMITER} or one character other than a quote or a line break")
     files = _inbox_files(spark, inbox, any_sheet)
     used = materialize(_judged(files, any_sheet).where(F.isnull("reason")).drop("reason"))
     return _split_lines(files.join(used, "file").select("scenario_id", "sheet", "encoding", "value"), delimiter)
@@ -224,7 +232,7 @@ class SheetShelf:
     def read(self, scenarios: DataFrame | None = None) -> DataFrame:
         """The lines of the current sheets of all scenarios, or of the given ones.
 
-        Only the exports that hold them are listed, and for a few sheets only their own folders.
+        For a few sheets only their own folders are listed, and for those of a few exports only these.
         """
         index = self._index.read()
         index = index if scenarios is None else index.join(scenarios, "scenario_id", "left_semi")
@@ -232,7 +240,8 @@ class SheetShelf:
         if not wanted:
             return small_frame(self.spark, [], "scenario_id string, row_no int, cells array<string>")
         if len(wanted) > FILTER_KEYS:
-            wanted = [entry.export for entry in index.select("export").distinct().collect()]
+            exports = [entry.export for entry in index.select("export").distinct().take(FILTER_KEYS + 1)]
+            wanted = exports if len(exports) <= FILTER_KEYS else ["export-*"]
         files = _read_files(self.spark, *(f"{self.path}/{folder}" for folder in wanted)).where(~_is_id_file())
         current = files.withColumnRenamed("parent", "export").join(index, ["export", "scenario"])
         return _split_lines(current.select("scenario_id", "value"))

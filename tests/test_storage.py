@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shopshed.sources import migrations
+from shopshed.sources import migrations, sheet_files
 from shopshed.sources.inputs import MissingColumnsError, read_table
 from shopshed.sources.saved_table import SavedTable
 from shopshed.sources.schemas import column_types
@@ -80,6 +80,13 @@ def test_a_new_export_replaces_or_withdraws_only_its_own_sheets(spark, tmp_path)
     assert shelf.locate("b") is None
 
 
+def test_sheets_from_too_many_exports_to_name_are_all_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sheet_files, "FILTER_KEYS", 1)
+    shelf = SheetShelf(spark, str(tmp_path)).replace(frame(spark, LINES, [("a", 0, ["old"]), ("b", 0, ["kept"])]))
+    shelf.replace(frame(spark, LINES, [("a", 0, ["new"])]))
+    assert tuples(shelf.read()) == [("a", 0, ["new"]), ("b", 0, ["kept"])]
+
+
 def test_files_saved_by_a_spreadsheet_are_read(spark, tmp_path):
     folder = tmp_path / "weights" / "scenario=a~C3~B1o+2"
     folder.mkdir(parents=True)
