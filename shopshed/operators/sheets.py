@@ -40,6 +40,7 @@ REPORT_HEADERS = {
 
 SHEET = ["scenario_id", "sheet"]
 CANDIDATE_COLUMN = 1
+WITH_DECIMAL_COMMA = r"\A( *[+-]?[0-9]*),([0-9]+(?:[eE][+-]?[0-9]+)? *)\z"
 
 
 def with_known_stores(lines: DataFrame, stores: DataFrame) -> DataFrame:
@@ -51,6 +52,19 @@ def with_known_stores(lines: DataFrame, stores: DataFrame) -> DataFrame:
     return lines.join(known, line, "left").fillna(0, "known_stores")
 
 
+def with_decimal_points(lines: DataFrame, has_decimal_commas: Column) -> DataFrame:
+    """Turn the decimal commas of some lines' weights and factors into points. Names and ids stay as they are."""
+    factor_headers = lines.where((F.col("sheet") == "factors") & (F.col("row_no") == 0))
+    headed = lines.join(factor_headers.select(*SHEET, F.col("cells").alias("header")), SHEET, "left")
+
+    def with_point(cell: Column, place: Column) -> Column:
+        is_number = F.when(F.col("sheet") == "weights", place > 0).otherwise(F.get("header", place) == FACTOR_HEADER)
+        is_affected = has_decimal_commas & (F.col("row_no") > 0) & is_number
+        return F.when(is_affected, F.regexp_replace(cell, WITH_DECIMAL_COMMA, "$1.$2")).otherwise(cell)
+
+    return headed.withColumn("cells", F.transform("cells", with_point)).select(lines.columns)
+
+
 def _matrix_headers(sheet_rows: DataFrame) -> DataFrame:
     names_candidate = is_filled(F.get("cells", CANDIDATE_COLUMN))
     return sheet_rows.where((F.col("sheet") == "weights") & (F.col("row_no") == 0) & names_candidate)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shopshed.functions.delimiters import IN_QUOTES, delimiter_of, without_declaration
 from shopshed.functions.encodings import decoded, decoding_fault, encoding_of
+from shopshed.operators.sheets import with_decimal_points
 from shopshed.partitioning import FILTER_KEYS, full_width
 from shopshed.session import concurrently, small_frame
 from shopshed.sources import folders
@@ -116,11 +117,15 @@ def _is_id_file() -> Column:
 
 
 def _split_lines(texts: DataFrame, delimiter: str = ",") -> DataFrame:
-    """Turn ``value`` into a ``row_no`` and ``cells`` for each of its lines. An empty unquoted cell is null."""
+    """Turn ``value`` into a ``row_no`` and ``cells`` for each of its lines. An empty unquoted cell is null.
+
+    A delimiter that is told from the text comes back as the column ``delimiter``.
+    """
     content, mark = F.col("value"), F.lit(delimiter)
     if delimiter == ANY_DELIMITER:
         texts = texts.withColumns({"delimiter": delimiter_of(content), "value": without_declaration(content)})
         mark = F.col("delimiter")
+    # The patterns name the delimiter by its code point, so that it needs no escaping.
     stop = r"\x{%1$x}"
     cell = rf"(?>{IN_QUOTES}(?=[{stop}\r\n])|[^{stop}\r\n]*+)"
 
@@ -135,12 +140,19 @@ def _split_lines(texts: DataFrame, delimiter: str = ",") -> DataFrame:
     lines = matches(ended, rf"((?:{cell}{stop})*+{cell})(?:\r\n|\n|\r)")
     cells = matches(F.concat("line", mark), rf"({cell}){stop}")
     split = texts.select("*", F.posexplode(lines).alias("row_no", "line")).drop("value")
-    return split.withColumn("cells", F.transform(cells, unquoted)).drop("line", "delimiter")
+    return split.withColumn("cells", F.transform(cells, unquoted)).drop("line")
 
 
 def read_sheet_files(spark: SparkSession, inbox: str, delimiter: str = ",") -> DataFrame:
-    """The ``read_sheet_records`` of the four usual sheets, in the layout of ``sheet_rows``."""
-    return read_sheet_records(spark, inbox, delimiter).drop("encoding")
+    """The ``read_sheet_records`` of the four usual sheets, in the layout of ``sheet_rows``.
+
+    Desktops write semicolons where the comma is the decimal mark. So in a sheet that ``auto`` finds parted by them, a
+    weight or factor of ``0,5`` is read as ``0.5``.
+    """
+    records = _records(spark, inbox, delimiter, any_sheet=False)
+    if delimiter == ANY_DELIMITER:
+        records = with_decimal_points(records, F.col("delimiter") == ";")
+    return records.drop("encoding", "delimiter")
 
 
 def read_sheet_records(spark: SparkSession, inbox: str, delimiter: str = ",", any_sheet: bool = False) -> DataFrame:
@@ -150,6 +162,10 @@ def read_sheet_records(spark: SparkSession, inbox: str, delimiter: str = ",", an
     counts; if it cannot be decoded, none does. ``unused_sheet_files`` lists all that do not. With the ``delimiter``
     ``auto``, each file's own is told from its text.
     """
+    return _records(spark, inbox, delimiter, any_sheet).drop("delimiter")
+
+
+def _records(spark: SparkSession, inbox: str, delimiter: str, any_sheet: bool) -> DataFrame:
     if delimiter != ANY_DELIMITER and (len(delimiter) != 1 or delimiter in '"\r\n'):
         raise ValueError(f"the delimiter must be {ANY_DELIMITER} or one character other than a quote or a line break")
     files = _inbox_files(spark, inbox, any_sheet)
