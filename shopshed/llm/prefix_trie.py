@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shopshed.functions.numbers import or_zero
 from shopshed.llm.corpus import stored, whole_text
+from shopshed.operators.joins import Lookup
 from shopshed.operators.ordering import with_position, with_running_totals
 from shopshed.partitioning import as_lookup, keys_of
 
@@ -84,10 +85,11 @@ class PrefixTrie:
         # A parent of one conversation has the same smallest member as its child.
         shared = nodes.where(F.col("n_convs") > 1)
         parents = shared.select(F.col("node_id").alias("parent_id"), F.col("conv_id").alias("parent_conv_id"))
+        # The root, or a common system prompt, can be the parent of a node of every conversation.
+        with_parents = Lookup(nodes, "parent_id").join(nodes, parents, "left")
         return (
-            nodes.join(as_lookup(children), "node_id", "left")
+            with_parents.join(as_lookup(children), "node_id", "left")
             .join(as_lookup(self._savings(shared)), "node_id", "left")
-            .join(parents, "parent_id", "left")
             .select(
                 "node_id",
                 "conv_id",

@@ -11,7 +11,7 @@ from shopshed.llm import jobs, prefix_trie
 from shopshed.llm.prefix_trie import PrefixTrie, digested_turns
 from shopshed.session import small_frame
 from tests.llm.support import prose, sample_table, with_clashing_columns
-from tests.support import in_order, sample_dir, tuples
+from tests.support import in_order, physical_plan, sample_dir, tuples
 
 
 def turns_of(spark, rows):
@@ -84,6 +84,12 @@ def test_the_copies_of_a_conversation_are_listed_in_bounded_blocks(spark, monkey
     assert tuples(jobs.trie_report(turns_of(spark, rows))) == in_order(brute_force(rows))
 
 
+def test_the_children_of_a_common_opening_are_dealt_out(spark, as_if_large):
+    rows = [row for n in range(300) for row in ((n, 0, "system", "Be brief."), (n, 1, "user", f"question {n}"))]
+    report = jobs.trie_report(turns_of(spark, rows))
+    assert "_row_slice" in physical_plan(report) and tuples(report) == in_order(brute_force(rows))
+
+
 def test_a_conversation_without_turns_ends_at_the_root(spark):
     turns = turns_of(spark, [(1, 0, "user", "x"), (2, 0, "user", "x")]).where("conv_id = 2 OR depth = 0")
     assert tuples(jobs.trie_report(turns))[0] == (1, 0, None, 2, 1, 1, 0, sha256(b"1").hexdigest())
