@@ -5,17 +5,18 @@ from __future__ import annotations
 import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shopshed.functions.geo import EARTH_RADIUS_M
 from shopshed.jobs import JOBS
@@ -176,6 +177,27 @@ def scanned(rows: DataFrame, folder: str, metric: str = "numFiles") -> int:
     return total(rows._jdf.queryExecution().executedPlan())
 
 
+def with_stored(job: Callable[[], DataFrame]) -> tuple[DataFrame, list[DataFrame]]:
+    """The job's result, and the rows that it writes as Parquet on the way."""
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        return job(), [call.args[0]._df for call in write.call_args_list]
+
+
+def shuffle_sizes(*frames: DataFrame) -> list[int]:
+    """Compute the rows, and give the number of rows in each of their shuffles."""
+
+    def sizes(plan) -> list[int]:
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return sizes(plan.plan() if kind.endswith("QueryStageExec") else plan.executedPlan())
+        own = [plan.metrics().apply("shuffleRecordsWritten").value()] if kind == "ShuffleExchangeExec" else []
+        return own + [size for index in range(plan.children().size()) for size in sizes(plan.children().apply(index))]
+
+    for rows in frames:
+        rows.collect()
+    return [size for rows in frames for size in sizes(rows._jdf.queryExecution().executedPlan())]
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()
