@@ -101,6 +101,16 @@ def test_many_searches_are_broadcast_only_once_measured(spark, data, monkeypatch
     assert "BroadcastExchange" not in plans[-1] and broadcast_limit(spark) == limit
 
 
+def test_the_tasks_of_many_searches_follow_their_number(spark, data, monkeypatch):
+    monkeypatch.setattr(sql_calls, "SEARCHES_PER_TASK", 150)
+    searches = "SELECT id request_id, '' scenario_id, 5 + id / 1e7 lon, 0 lat, 1 radius_km FROM range(6000)"
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"}):
+        found = sql_point_search(spark, data.location, searches=searches)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    by_task = [count for _, count in tuples(found.groupBy("_metadata.file_name").count())]
+    assert sum(by_task) == 12_000 and max(by_task) < 600
+
+
 def test_searches_equal_brute_force_at_the_poles_the_date_line_and_any_radius(spark, tmp_path):
     chance = random.Random(2)
 
