@@ -41,3 +41,12 @@ def shuffles(spark, as_if_large, monkeypatch):
 
 def test_the_model_in_sql_does_not_shuffle_its_pairs(shuffles, tmp_path):
     assert max(shuffles("sql_scenario_capture", town(tmp_path))) < BLOCKS * STORES
+
+
+def test_coverage_cells_are_not_shuffled(shuffles, tmp_path):
+    assert max(shuffles("discover_sites", town(tmp_path, zones=100))) < 3 * 100 * STORES
+
+
+def test_the_excess_links_of_a_crowded_zone_still_cover_it(spark, tmp_path):
+    data_dir = town(tmp_path, zones=3, stores=120)
+    assert differences(JOBS["discover_sites"](spark, data_dir).toArrow(), defined(data_dir, "discover_sites")) is None
