@@ -28,3 +28,9 @@ def test_a_full_sieve_and_null_keys_give_the_plain_joins(spark, as_if_large, mon
     rows, keys = (materialize(spark.range(n).selectExpr("md5(string(nullif(id, 3))) AS key")) for n in (3_000, 60))
     assert tuples(sieve.lacking_keys(rows, keys, ["key"])) == tuples(rows.join(keys, "key", "left_anti"))
     assert set(tuples(keys)) - {(None,)} < set(tuples(sieve.sifted(rows, keys, "key"))) < set(tuples(rows))
+
+
+def test_a_block_filter_shuffles_only_the_listed_blocks(spark, as_if_large):
+    block_filter = blocks(spark, 20).selectExpr("'a' AS scenario_id", "block_id")
+    listed = listed_blocks(materialize(blocks(spark, 5_000)), block_filter)
+    assert max(shuffle_sizes(listed)) < 100 and listed.count() == 20
