@@ -6,7 +6,7 @@ all sites. A site adds its own pull, and only the division and the rounding of e
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopshed.functions.geo import HERE, SITE, STORE, Point, distance_m, position_as
@@ -14,7 +14,7 @@ from shopshed.functions.numbers import or_zero, round_half_away, rounded_total
 from shopshed.operators.cleaning import complete, known_links
 from shopshed.operators.discovery import reached_zones
 from shopshed.operators.gravity import block_problems, first_offenders, gravity_pull
-from shopshed.operators.joins import fan_out_join, numbered, with_group_totals
+from shopshed.operators.joins import fan_out_join, fits_broadcast, numbered, with_group_totals
 from shopshed.operators.scenarios import SCENARIO_ZONE, distinct_blocks, in_zones, repeated_ids
 from shopshed.partitioning import as_lookup, keys_of
 from shopshed.session import concurrently
@@ -31,15 +31,19 @@ class Screening:
         sites = materialize(sites)
         places = sites.select("scenario_id", *position_as(SITE))
         self.visits = numbered(reached_zones(blocks, sites).join(places, "scenario_id"), "visit_no")
-        blocks = in_zones(complete(blocks, "block_id"), self.visits)
-        links = in_zones(known_links(store_zones, stores), self.visits)
+        zones, blocks = materialize(keys_of(self.visits, "zone_id")), complete(blocks, "block_id")
+        # The join with the links sets other zones' blocks aside too, so it is done ahead only if that takes no shuffle.
+        if fits_broadcast(zones):
+            blocks = blocks.join(F.broadcast(zones), "zone_id", "left_semi")
+        links = in_zones(known_links(store_zones, stores), zones)
         blocks, links = concurrently(
             sites.sparkSession,
             lambda: numbered(distinct_blocks(blocks, materialize(repeated_ids(blocks))).drop("city"), "block_no"),
             lambda: materialize(links.select("zone_id", "store", *position_as(STORE), "factor")),
         )
         self.competitors = as_lookup(links.groupBy("zone_id").agg(F.count("*").alias("competitors")))
-        self.bundles = materialize(_rival_pulls(blocks, links.join(self.competitors, "zone_id")))
+        links = zones.join(links.join(self.competitors, "zone_id"), "zone_id", "left")
+        self.bundles = materialize(_rival_pulls(blocks, links))
         self.outcomes = materialize(self._outcomes())
         self.failed = keys_of(self.outcomes.where("fails"), "scenario_id")
 
@@ -94,18 +98,20 @@ def _with_distance(pairs: DataFrame, store: Point) -> DataFrame:
 def _rival_pulls(blocks: DataFrame, links: DataFrame) -> DataFrame:
     """Each block row with each bundle of its rivals' ``pulls``, their sum ``rival_pull`` and the ``nearest_m`` of them.
 
-    One bundle of each block ``is_first``. A block without rivals has one, of nulls.
+    One bundle of each block ``is_first``. A zone without rivals needs a link of nulls, which gives an empty bundle.
     """
     bundle = F.pmod(F.xxhash64("store"), F.ceil(F.col("competitors") / PULLS_PER_BUNDLE)).alias("bundle")
     pairs = _with_distance(fan_out_join(blocks, links.select("zone_id", *STORE, "factor", bundle), ["zone_id"]), STORE)
-    bundles = materialize(
+    bundles = (
         pairs.withColumn("pull", gravity_pull("factor", F.lit(1.0), "distance_m"))
-        .groupBy("block_no", "bundle")
+        .groupBy(*blocks.columns, "bundle")
         .agg(F.collect_list("pull").alias("pulls"), F.sum("pull").alias("pull"), F.min("distance_m").alias("metres"))
     )
-    totals = bundles.groupBy("block_no").agg(
-        F.sum("pull").alias("rival_pull"), F.min("metres").alias("nearest_m"), F.min("bundle").alias("first")
-    )
-    packed = bundles.drop("pull", "metres").join(totals, "block_no")
-    is_first = F.col("bundle").eqNullSafe(F.col("first"))
-    return blocks.join(packed, "block_no", "left").withColumn("is_first", is_first).drop("bundle", "first", "block_no")
+    # With the zone among the keys, the task that made a block's pairs also bundles them and adds them up.
+    same_block = Window.partitionBy("zone_id", "block_no")
+    totals = {
+        "rival_pull": F.sum("pull").over(same_block),
+        "nearest_m": F.min("metres").over(same_block),
+        "is_first": F.col("bundle").eqNullSafe(F.min("bundle").over(same_block)),
+    }
+    return bundles.withColumns(totals).drop("bundle", "pull", "metres", "block_no")

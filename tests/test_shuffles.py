@@ -50,3 +50,7 @@ def test_coverage_cells_are_not_shuffled(shuffles, tmp_path):
 def test_the_excess_links_of_a_crowded_zone_still_cover_it(spark, tmp_path):
     data_dir = town(tmp_path, zones=3, stores=120)
     assert differences(JOBS["discover_sites"](spark, data_dir).toArrow(), defined(data_dir, "discover_sites")) is None
+
+
+def test_screening_bundles_the_pulls_where_they_are_made(shuffles, tmp_path):
+    assert sum(size >= BLOCKS - 1 for size in shuffles("screen_sites", town(tmp_path))) <= 8
