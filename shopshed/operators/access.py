@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopshed.functions.geo import HERE, STORE, distance_m, is_placed, metres_to_km, position_as
 from shopshed.functions.numbers import or_zero, rounded_total
 from shopshed.operators.discovery import WALKING_M, walkable_pairs, zone_centroids
 from shopshed.operators.ordering import first_few
-from shopshed.operators.proximity import out_of_reach, within_reach
+from shopshed.operators.proximity import out_of_reach, sharing_a_cell
 from shopshed.partitioning import as_lookup
 from shopshed.sources.scratch import materialize, materialize_all
 
@@ -31,14 +31,16 @@ def nearest_stores(clean_blocks: DataFrame, stores: DataFrame, count: int = 3, r
     )
     settled = []
     for fraction in SEARCH_STEPS:
-        pairs = within_reach(open_blocks, doors, STORE, reach_m * fraction).select("block_id", "store", "distance_m")
-        found = first_few(pairs, ["block_id"], ["distance_m", "store"], count, "store_rank")
+        pairs = sharing_a_cell(open_blocks, doors, STORE, reach_m * fraction)
+        pairs = pairs.withColumn("distance_m", distance_m(HERE, STORE)).where(F.col("distance_m") < reach_m * fraction)
+        # A block lies in one cell. Naming that too lets the task that made the pairs rank them.
+        block, order = ["_cell", "block_id"], ["distance_m", "store"]
+        found = first_few(pairs.select(*block, *order), block, order, count, "store_rank")
         if fraction < 1:
-            found = materialize(found)
-            complete = found.where(F.col("store_rank") == count).select("block_id")
-            open_blocks = open_blocks.join(complete, "block_id", "left_anti")
-            found = found.join(complete, "block_id", "left_semi")
-        settled.append(found)
+            counted = found.withColumn("found", F.count("*").over(Window.partitionBy(block)))
+            found = materialize(counted.where(F.col("found") == count).drop("found", "_cell"))
+            open_blocks = materialize(open_blocks.join(found.where("store_rank = 1"), "block_id", "left_anti"))
+        settled.append(found.drop("_cell"))
     return reduce(DataFrame.unionByName, settled).select("block_id", "store_rank", "store", "distance_m")
 
 

@@ -54,3 +54,7 @@ def test_the_excess_links_of_a_crowded_zone_still_cover_it(spark, tmp_path):
 
 def test_screening_bundles_the_pulls_where_they_are_made(shuffles, tmp_path):
     assert sum(size >= BLOCKS - 1 for size in shuffles("screen_sites", town(tmp_path))) <= 8
+
+
+def test_nearest_stores_are_ranked_in_their_cell(shuffles, tmp_path):
+    assert max(shuffles("nearest_stores", town(tmp_path))) < 2 * BLOCKS
