@@ -58,3 +58,13 @@ def test_screening_bundles_the_pulls_where_they_are_made(shuffles, tmp_path):
 
 def test_nearest_stores_are_ranked_in_their_cell(shuffles, tmp_path):
     assert max(shuffles("nearest_stores", town(tmp_path))) < 2 * BLOCKS
+
+
+def test_closures_meet_in_the_task_of_their_block(shuffles, tmp_path):
+    assert max(shuffles("closure_diversion", town(tmp_path))) < 2 * BLOCKS
+
+
+def test_closures_in_crowded_zones_give_the_same(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("shopshed.operators.market.CROWDED_ZONE_STORES", 2)
+    found = JOBS["closure_diversion"](spark, odd_dir)
+    assert differences(found.toArrow(), defined(odd_dir, "closure_diversion")) is None
