@@ -39,6 +39,7 @@ from shopshed.session import concurrently
 from shopshed.sources.scratch import materialize, measured
 
 FEW_ROWS_PER_ID = 8
+FEW_FAILING_OFFERS = 1_000_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -176,9 +177,14 @@ class Allocation:
 
     @property
     def _failing(self) -> DataFrame:
-        """The scenarios that fail. If none was seen while the outcomes were written, Spark drops joins with them."""
-        failing = keys_of(self.outcomes.where(SAVED.fails), "scenario_id")
-        return failing if measured(self.outcomes, "failing") else failing.limit(0)
+        """The scenarios that fail. If none was seen while the outcomes were written, Spark drops joins with them.
+
+        It would take them to be as large as all outcomes, and shuffle the other side, so few are marked for broadcast.
+        """
+        failing, seen = keys_of(self.outcomes.where(SAVED.fails), "scenario_id"), measured(self.outcomes, "failing")
+        if not seen:
+            return failing.limit(0)
+        return F.broadcast(failing) if seen <= FEW_FAILING_OFFERS else failing
 
     def _pooled(self, blocks: DataFrame, pulls: dict[str, Column]) -> DataFrame:
         """The pairs of rows that share their id, with the id's totals. One task adds those up only if they are few."""

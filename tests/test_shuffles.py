@@ -68,3 +68,7 @@ def test_closures_in_crowded_zones_give_the_same(spark, odd_dir, monkeypatch):
     monkeypatch.setattr("shopshed.operators.market.CROWDED_ZONE_STORES", 2)
     found = JOBS["closure_diversion"](spark, odd_dir)
     assert differences(found.toArrow(), defined(odd_dir, "closure_diversion")) is None
+
+
+def test_a_failed_scenario_is_left_out_without_shuffling_the_pairs(shuffles, tmp_path):
+    assert max(shuffles("block_capture", town(tmp_path))) < BLOCKS * STORES
