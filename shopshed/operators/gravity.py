@@ -29,13 +29,13 @@ from shopshed.operators.scenarios import (
     area_blocks,
     assign_areas,
     distinct_blocks,
-    in_zones,
     listed_blocks,
     repeated_ids,
     weighted_offers,
 )
 from shopshed.partitioning import keys_of
 from shopshed.session import concurrently
+from shopshed.sieve import roughly_matching
 from shopshed.sources.scratch import materialize, measured
 
 FEW_ROWS_PER_ID = 8
@@ -109,7 +109,7 @@ class Allocation:
 
         Weights alone set the scope, so the blocks of other zones are set aside before any further work.
         """
-        blocks = in_zones(inputs.blocks, inputs.weights)
+        blocks = roughly_matching(inputs.blocks, inputs.weights, "zone_id")
 
         def list_blocks() -> DataFrame:
             return materialize(listed_blocks(inputs.blocks, inputs.block_filter))

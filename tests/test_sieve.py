@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from shopshed import sieve
 from shopshed.operators.change_logs import as_states, revised_states
+from shopshed.operators.gravity import Allocation, demand_capture
 from shopshed.operators.scenarios import listed_blocks
+from shopshed.plans.data import Data
 from shopshed.sources.saved_table import SavedTable
 from shopshed.sources.scratch import materialize
-from tests.support import shuffle_sizes, tuples, with_stored
+from tests.support import defined, differences, shuffle_sizes, tuples, with_stored, write_tables
 
 
 def blocks(spark, count, spend=1.0):
@@ -34,3 +36,18 @@ def test_a_block_filter_shuffles_only_the_listed_blocks(spark, as_if_large):
     block_filter = blocks(spark, 20).selectExpr("'a' AS scenario_id", "block_id")
     listed = listed_blocks(materialize(blocks(spark, 5_000)), block_filter)
     assert max(shuffle_sizes(listed)) < 100 and listed.count() == 20
+
+
+def test_the_model_sets_other_zones_aside_without_shuffling_their_blocks(spark, tmp_path, as_if_large):
+    rows = [(f"b{n}", f"Z{n % 100}", "A", n / 1e5, 0.0, 100.0 + n) for n in range(2_000)]
+    data_dir = write_tables(
+        tmp_path,
+        blocks=[*rows, ("b0", "Z1", "A", 0.0, 0.0001, 70.0), ("b100", "Z0", "A", 0.0, 0.0002, 30.0)],
+        stores=[("S", "A", "super", 0.01, 0.003, 100.0, 1.0)],
+        sites=[("a", "NEW", 0.0, 0.001, 100.0, 1.0)],
+        weights=[("a", "Z0", store, 1.0) for store in ("NEW", "S")],
+        factors=[("a", store, 1.5) for store in ("NEW", "S")],
+    )
+    capture, stored = with_stored(lambda: demand_capture(Allocation.of(Data(spark, data_dir).scenarios())))
+    assert differences(capture.toArrow(), defined(data_dir, "demand_capture").select(capture.columns)) is None
+    assert max(shuffle_sizes(*stored)) < 100
