@@ -19,6 +19,7 @@ from shopshed.operators.joins import fan_out_join
 from shopshed.operators.ordering import with_position
 from shopshed.operators.scenarios import SCENARIO_STORE, SCENARIO_ZONE, SCENARIO_ZONE_STORE, Scenarios, scenario_slice
 from shopshed.partitioning import as_lookup, gathered, keys_of
+from shopshed.sieve import sifted
 
 # The headers of the list sheets: the column that holds each sheet's entries, and the column of factors.
 ENTRY_HEADERS = {"factors": "nombre", "block_filter": "ID_MANZANAS", "formats": "Formatos"}
@@ -47,7 +48,8 @@ def with_known_stores(lines: DataFrame, stores: DataFrame) -> DataFrame:
     """The lines with empty text for their null cells, and the number of cells that name one of the stores exactly."""
     line = [*SHEET, "row_no"]
     lines = lines.withColumn("cells", F.transform("cells", lambda cell: F.coalesce(cell, F.lit(""))))
-    names = lines.select(*line, F.explode("cells").alias("store")).join(stores, "store", "left_semi")
+    cells = lines.select(*line, F.explode("cells").alias("store"))
+    names = sifted(cells, stores, "store").join(stores, "store", "left_semi")
     known = names.groupBy(line).agg(F.count("*").cast("int").alias("known_stores"))
     return lines.join(known, line, "left").fillna(0, "known_stores")
 

@@ -16,7 +16,7 @@ from shopshed.plans.data import Data
 from shopshed.session import concurrently
 from shopshed.sources import folders
 from shopshed.sources.scratch import materialize, materialize_all
-from shopshed.sources.sheet_files import read_sheet_files, read_sheet_records, unused_sheet_files
+from shopshed.sources.sheet_files import inbox_files, read_sheet_files, read_sheet_records, unused_sheet_files
 from shopshed.sources.workspace import Workspace
 
 
@@ -34,12 +34,14 @@ def sheet_lines(data: Data, sheets_dir: str | None, delimiter: str) -> DataFrame
     return materialize(read_sheet_files(data.spark, sheets_dir, delimiter))
 
 
-def report_unused_files(workspace: Workspace, sheets_dir: str | None, any_sheet: bool = False) -> None:
+def report_unused_files(
+    workspace: Workspace, sheets_dir: str | None, any_sheet: bool = False, files: DataFrame | None = None
+) -> None:
     """Replace the record of this inbox's unread files. Those of other analysts' inboxes stay on record."""
     if sheets_dir is not None:
         spark = workspace.spark
         inbox = F.lit(folders.qualified(spark, sheets_dir)).alias("inbox")
-        unused = unused_sheet_files(spark, sheets_dir, any_sheet).select("*", inbox)
+        unused = unused_sheet_files(spark, sheets_dir, any_sheet, files).select("*", inbox)
         workspace.problems("sheet_files", "inbox").replace(unused, spark.range(1).select(inbox))
 
 
@@ -75,10 +77,11 @@ def import_desktop_sheets(
     Each file's encoding is told from its bytes. One that cannot be decoded goes on record, and the others go on.
     """
     data = Data(spark, data_dir, out_dir)
+    files = inbox_files(spark, sheets_dir, any_sheet=True)
     lines, _ = concurrently(
         spark,
-        lambda: materialize(read_sheet_records(spark, sheets_dir, delimiter, any_sheet=True)),
-        lambda: report_unused_files(data.workspace, sheets_dir, any_sheet=True),
+        lambda: materialize(read_sheet_records(spark, sheets_dir, delimiter, any_sheet=True, files=files)),
+        lambda: report_unused_files(data.workspace, sheets_dir, any_sheet=True, files=files),
     )
     return sheets.with_known_stores(lines.select(*sheets.SHEET, "row_no", "encoding", "cells"), data.stores)
 

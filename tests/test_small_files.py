@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from shopshed.plans import editing
 from shopshed.sources import folders, sheet_files
-from tests.support import frame
+from tests.support import frame, hand_in, physical_plan, tuples, with_stored, write_tables
 
 LINES = "scenario_id string, row_no int, cells array<string>"
 
@@ -27,3 +28,11 @@ def test_a_task_reads_hundreds_of_sheets(spark, tmp_path):
     before, files = spark.conf.getAll, sheet_files._read_files(spark, str(tmp_path))
     assert files.count() == count and files.rdd.getNumPartitions() <= count / 100
     assert files.sparkSession is spark and spark.conf.getAll == before
+
+
+def test_an_import_scans_the_inbox_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", stores=[("Ñu",)])
+    inbox = hand_in(tmp_path / "inbox", "a", weights="z,Ñu,Ñu\nZ1,1,\n")
+    lines, stored = with_stored(lambda: editing.import_desktop_sheets(spark, data_dir, inbox))
+    assert tuples(lines, "row_no", "cells", "known_stores") == [(0, ["z", "Ñu", "Ñu"], 2), (1, ["Z1", "1", ""], 0)]
+    assert sum(physical_plan(rows).count("FileScan binaryFile") for rows in (lines, *stored)) == 1
