@@ -76,7 +76,7 @@ class Discovery:
         if former_formats is None:
             self.competitors = discovery.competitor_stores(*search, walkable=walkable)
         else:
-            self.changes = discovery.competitor_changes(*search, former_formats, walkable)
+            self.changes = materialize(discovery.competitor_changes(*search, former_formats, walkable))
             self.competitors = complete(self.changes, "store_pos").drop("change", "store_format")
 
     def publish(self) -> None:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from shopshed.jobs import JOBS
-from tests.support import defined, differences, shuffle_sizes, with_stored, write_tables
+from tests.support import defined, differences, physical_plan, shuffle_sizes, with_stored, write_tables
 
 BLOCKS, STORES = 400, 10
 
@@ -72,3 +74,10 @@ def test_closures_in_crowded_zones_give_the_same(spark, odd_dir, monkeypatch):
 
 def test_a_failed_scenario_is_left_out_without_shuffling_the_pairs(shuffles, tmp_path):
     assert max(shuffles("block_capture", town(tmp_path))) < BLOCKS * STORES
+
+
+def test_changed_competitors_are_ranked_once_for_all_lists_and_sheets(spark, tmp_path):
+    data_dir = town(tmp_path)
+    changes, stored = with_stored(lambda: JOBS["apply_format_choices"](spark, data_dir))
+    assert sum(bool(re.search(r"Window .*store#", physical_plan(rows))) for rows in (changes, *stored)) == 1
+    assert differences(changes.toArrow(), defined(data_dir, "apply_format_choices")) is None
