@@ -85,6 +85,7 @@ class Allocation:
     ``offers`` hold the area, ``scenario_id``, ``is_candidate``, ``store_lon``, ``store_lat``, ``factor`` and
     ``weight``. ``extent`` is a block table and a weight table, as cheap as may be, from which to spot hot zones.
     ``rows_per_id`` is the most rows that one block id is on, if that is known.
+    Blocks that are used in a ``single_pass`` are not stored, provided that their ids tell them apart.
     """
 
     def __init__(
@@ -94,17 +95,26 @@ class Allocation:
         extent: tuple[DataFrame, DataFrame],
         variants: Sequence[Variant] = (),
         rows_per_id: float = math.inf,
+        single_pass: bool = False,
     ) -> None:
         self.variants, self._rows_per_id = (SAVED, *variants), rows_per_id
+        by_id = single_pass and rows_per_id == 1
+        self._block = ["block_no", "block_id"] if by_id else ["block_no"]
         self.blocks, self.offers, self._tiling = concurrently(
             blocks.sparkSession,
-            lambda: numbered(blocks, "block_no"),
+            lambda: blocks.withColumn("block_no", F.hash("block_id")) if by_id else numbered(blocks, "block_no"),
             lambda: numbered(offers, "offer_no"),
             lambda: Tiling(*extent, ["zone_id"], together=["scenario_id"]),
         )
 
     @classmethod
-    def of(cls, inputs: Scenarios, variants: Sequence[Variant] = (), offers: DataFrame | None = None) -> Allocation:
+    def of(
+        cls,
+        inputs: Scenarios,
+        variants: Sequence[Variant] = (),
+        offers: DataFrame | None = None,
+        single_pass: bool = False,
+    ) -> Allocation:
         """Set up the model on scenarios. ``offers`` may stand in for their ``weighted_offers``.
 
         Weights alone set the scope, so the blocks of other zones are set aside before any further work.
@@ -126,7 +136,7 @@ class Allocation:
             blocks = area_blocks(distinct_blocks(blocks, repeated), marked.drop("count"))
             rows_per_id = measured(repeated, "most_rows") or 1
         offers = assign_areas(weighted_offers(inputs) if offers is None else offers, listed)
-        return cls(blocks, offers, (inputs.blocks, inputs.weights), variants, rows_per_id)
+        return cls(blocks, offers, (inputs.blocks, inputs.weights), variants, rows_per_id, single_pass)
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -138,7 +148,7 @@ class Allocation:
         ids_may_repeat = "shares_id" in self.blocks.columns
         lone = self.blocks.where("NOT shares_id") if ids_may_repeat else self.blocks
         pairs = self._with_pulls(self._tiling.join(lone, self.offers, AREA))
-        pairs = self._tiling.with_row_totals(pairs, ["block_no", "scenario_id", *AREA], **pulls)
+        pairs = self._tiling.with_row_totals(pairs, [*self._block, "scenario_id", *AREA], **pulls)
         if ids_may_repeat:
             pooled = self._pooled(self.blocks.where("shares_id"), pulls)
             pairs = pairs.select(*pooled.columns).unionByName(pooled)

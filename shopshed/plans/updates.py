@@ -22,7 +22,7 @@ from shopshed.operators.scenarios import (
     scenario_slice,
     weighted_offers,
 )
-from shopshed.partitioning import keys_of
+from shopshed.partitioning import input_bytes, keys_of
 from shopshed.plans.atlas import Atlas, catch_up, changed_zones
 from shopshed.plans.data import MODEL_TABLES, Data
 from shopshed.session import concurrently
@@ -71,7 +71,8 @@ class SavedBlocks:
     def load(self) -> SavedBlocks:
         """Replace the table with the accepted input blocks. Dependent tables will be built afresh."""
         loading = replace(self.states, notes={"loaded_as": self.states.versions.latest() + 1})
-        loading.overwrite(change_logs.as_states(cleaning.accept_blocks(self.data["blocks"])))
+        given = self.data["blocks"]
+        loading.overwrite(change_logs.as_states(cleaning.accept_blocks(given)), input_bytes(given))
         Atlas(self.data).keep_current()
         return self
 
@@ -145,8 +146,8 @@ class MaintainedCapture:
         table = replace(table, notes=table.notes | {"scenarios": self._editions})
         stale = None if stale is None else materialize(stale.distinct())
         inputs = self.data.afresh().scenarios().only(stale)
-        rows = self.result(inputs, Allocation.of(inputs, offers=scenario_slice(self._offers, stale)))
-        rows = rows.join(self._digests, "scenario_id")
+        allocation = Allocation.of(inputs, offers=scenario_slice(self._offers, stale), single_pass=True)
+        rows = self.result(inputs, allocation).join(self._digests, "scenario_id")
         if stale is None:
             table.overwrite(rows)
         else:

@@ -183,6 +183,12 @@ def with_stored(job: Callable[[], DataFrame]) -> tuple[DataFrame, list[DataFrame
         return job(), [call.args[0]._df for call in write.call_args_list]
 
 
+def with_bucketed(job: Callable[[], object]) -> tuple[object, list[DataFrame]]:
+    """The job's result, and the rows that it writes in buckets on the way."""
+    with patch.object(DataFrameWriter, "saveAsTable", autospec=True, side_effect=DataFrameWriter.saveAsTable) as write:
+        return job(), [call.args[0]._df for call in write.call_args_list]
+
+
 def shuffle_sizes(*frames: DataFrame) -> list[int]:
     """Compute the rows, and give the number of rows in each of their shuffles."""
 

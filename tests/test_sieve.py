@@ -9,7 +9,7 @@ from shopshed.operators.scenarios import listed_blocks
 from shopshed.plans.data import Data
 from shopshed.sources.saved_table import SavedTable
 from shopshed.sources.scratch import materialize
-from tests.support import defined, differences, shuffle_sizes, tuples, with_stored, write_tables
+from tests.support import defined, differences, shuffle_sizes, tuples, with_bucketed, with_stored, write_tables
 
 
 def blocks(spark, count, spend=1.0):
@@ -51,3 +51,20 @@ def test_the_model_sets_other_zones_aside_without_shuffling_their_blocks(spark,
     capture, stored = with_stored(lambda: demand_capture(Allocation.of(Data(spark, data_dir).scenarios())))
     assert differences(capture.toArrow(), defined(data_dir, "demand_capture").select(capture.columns)) is None
     assert max(shuffle_sizes(*stored)) < 100
+
+
+def test_kept_rows_stay_in_their_buckets_until_the_files_are_too_many(spark, tmp_path, as_if_large, monkeypatch):
+    def zoned(count, spend):
+        return blocks(spark, count, spend).selectExpr("block_id", "md5(concat(block_id, spend)) AS zone_id", "spend")
+
+    monkeypatch.setattr("shopshed.sources.saved_table.BUCKET_BYTES", 100_000)
+    table = SavedTable(spark, str(tmp_path), ["block_id"], cluster=["zone_id"]).overwrite(zoned(5_000, 1.0), 400_000)
+    _, written = with_bucketed(lambda: table.replace(zoned(20, 2.0).selectExpr("*", "'new' AS note")))
+    assert max(shuffle_sizes(*written)) < 100
+    assert tuples(table.read().groupBy("spend", "note").count()) == [(2.0, "new", 20), (1.0, None, 4_980)]
+    buckets = table.snapshot().buckets
+    assert all(table.read([n]).where(f"pmod(hash(zone_id), {buckets}) != {n}").isEmpty() for n in range(buckets))
+    monkeypatch.setattr("shopshed.sources.saved_table.FILES_PER_BUCKET", 2)
+    saved = table.replace(zoned(10, 3.0)).read()
+    assert len(saved.inputFiles()) == buckets
+    assert tuples(saved.groupBy("spend").count()) == [(2.0, 10), (3.0, 10), (1.0, 4_980)]
