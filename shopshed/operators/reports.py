@@ -44,9 +44,9 @@ def zone_totals(capture: DataFrame) -> DataFrame:
     )
 
 
-def zone_shares(capture: DataFrame) -> DataFrame:
-    """Add the zone's totals and each store's share of them."""
-    return capture.join(as_lookup(zone_totals(capture)), SCENARIO_ZONE).withColumns(
+def zone_shares(capture: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Add the ``zone_totals``, which may be given, and each store's share of them."""
+    return capture.join(as_lookup(zone_totals(capture) if totals is None else totals), SCENARIO_ZONE).withColumns(
         {
             "area_share": guarded_share("sales_area", "total_sales_area"),
             "capture_share": guarded_share("capture", "total_capture"),
@@ -62,7 +62,8 @@ def candidate_first(tagged: DataFrame) -> DataFrame:
 
 def zone_report(capture: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each store's share of the selling area and of the captured spending in every zone, candidate first."""
-    return candidate_first(tag_candidate(zone_shares(capture), candidates)).select(
+    # With the join by store out of the way, all steps by zone share one shuffle.
+    return candidate_first(zone_shares(tag_candidate(capture, candidates), zone_totals(capture))).select(
         *SCENARIO_ZONE_STORE,
         "zone_label",
         "is_candidate",

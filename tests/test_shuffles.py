@@ -7,7 +7,18 @@ import re
 import pytest
 
 from shopshed.jobs import JOBS
-from tests.support import defined, differences, physical_plan, shuffle_sizes, with_stored, write_tables
+from shopshed.operators import reports
+from shopshed.sources.scratch import materialize
+from tests.support import (
+    defined,
+    differences,
+    frame,
+    physical_plan,
+    session_settings,
+    shuffle_sizes,
+    with_stored,
+    write_tables,
+)
 
 BLOCKS, STORES = 400, 10
 
@@ -81,3 +92,13 @@ def test_changed_competitors_are_ranked_once_for_all_lists_and_sheets(spark, tmp
     changes, stored = with_stored(lambda: JOBS["apply_format_choices"](spark, data_dir))
     assert sum(bool(re.search(r"Window .*store#", physical_plan(rows))) for rows in (changes, *stored)) == 1
     assert differences(changes.toArrow(), defined(data_dir, "apply_format_choices")) is None
+
+
+def test_report_rows_are_shuffled_once_by_store_and_once_by_zone(spark):
+    names = "'a' AS scenario_id", "string(id % 5) AS zone_id", "string(id % 5) AS zone_label", "string(id) AS store"
+    measures = (f"1D AS {name}" for name in ("capture", "distance_km", "sales_area", "effective_factor"))
+    capture = materialize(spark.range(500).selectExpr(*names, *measures))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = reports.zone_report(capture, frame(spark, "sites", [("a", "7")]))
+        assert shuffle_sizes(report).count(500) == 2
+    assert report.where("is_candidate").select("store", "row_pos", "capture_share").collect() == [("7", 1, 0.01)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from shopshed.plans import editing
 from shopshed.sources import folders, sheet_files
-from tests.support import frame, hand_in, physical_plan, tuples, with_stored, write_tables
+from tests.support import frame, hand_in, physical_plan, session_settings, tuples, with_stored, write_tables
 
 LINES = "scenario_id string, row_no int, cells array<string>"
 
@@ -36,3 +36,14 @@ def test_an_import_scans_the_inbox_once(spark, tmp_path):
     lines, stored = with_stored(lambda: editing.import_desktop_sheets(spark, data_dir, inbox))
     assert tuples(lines, "row_no", "cells", "known_stores") == [(0, ["z", "Ñu", "Ñu"], 2), (1, ["Z1", "1", ""], 0)]
     assert sum(physical_plan(rows).count("FileScan binaryFile") for rows in (lines, *stored)) == 1
+
+
+def test_sheets_are_written_from_batches_and_may_span_several(spark, tmp_path, monkeypatch):
+    sizes = {"a": 1, "b": 7, "c": 3, "d": 2}
+    lines = frame(spark, LINES, [(name, n, [name, str(n)]) for name, size in sizes.items() for n in range(size)])
+    monkeypatch.setattr(type(lines), "rdd", None)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        sheet_files.write_sheet_files(lines, f"{tmp_path}/sheets")
+    assert {file.parent.name: file.read_text() for file in tmp_path.glob("sheets/*/*")} == {
+        f"scenario={name}": "".join(f"{name},{n}\n" for n in range(size)) for name, size in sizes.items()
+    }
