@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from shopshed.plans import editing
 from shopshed.sources import folders, sheet_files
 from tests.support import frame, hand_in, physical_plan, session_settings, tuples, with_stored, write_tables
@@ -47,3 +49,12 @@ def test_sheets_are_written_from_batches_and_may_span_several(spark, tmp_path, m
     assert {file.parent.name: file.read_text() for file in tmp_path.glob("sheets/*/*")} == {
         f"scenario={name}": "".join(f"{name},{n}\n" for n in range(size)) for name, size in sizes.items()
     }
+
+
+@pytest.mark.parametrize("delimiter", [",", "|", "\t", "\\", "d", "§"])
+def test_lines_without_quotes_are_simply_cut_at_the_delimiter(spark, delimiter):
+    text = 'a,b\r\n,1,\n\n"x,\ny\nz",""\rq"r,0\nlast'.replace(",", delimiter)
+    lines = sheet_files._split_lines(frame(spark, "value string", [(text,)]), delimiter)
+    expected = [["a", "b"], [None, "1", None], [None], [f"x{delimiter}\ny\nz", ""], ['q"r', "0"], ["last"]]
+    assert tuples(lines) == list(enumerate(expected))
+    assert "split(line" in physical_plan(lines)
