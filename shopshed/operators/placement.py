@@ -2,11 +2,12 @@
 
 All scenarios descend together. Each scan of the demand tries a few points per scenario and keeps the cheapest,
 and a scenario drops out as soon as the slope at its point proves it good enough. No task holds a scenario's
-blocks: everything a step needs is a sum.
+blocks: everything a step needs is a sum. The demand is stored once, in buckets, and only the points travel to it.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +18,10 @@ from shopshed.functions.geo import AXES, EARTH_RADIUS_M, HERE, SITE
 from shopshed.functions.numbers import or_zero
 from shopshed.operators.joins import fan_out_join, numbered
 from shopshed.operators.ordering import first_few
+from shopshed.partitioning import as_lookup
 from shopshed.session import concurrently
-from shopshed.sources.scratch import materialize
+from shopshed.sources.saved_table import MOST_BUCKETS
+from shopshed.sources.scratch import materialize, materialize_in_buckets
 
 # At slope s the cost is at most (1 + s) / (1 - s) times the least, so this keeps it within 0.1%.
 FLAT_ENOUGH = 4e-4
@@ -31,19 +34,32 @@ DAMPINGS = (0.2, 0.02, 0.002)
 REGION_EDGE = 0.5
 REGION_DIAMETER = 0.9
 SAME_START = 0.05
+# A scenario's blocks are dealt into slices of about so many, and the slices into buckets of about so many blocks.
+SLICE_BLOCKS, BUCKET_BLOCKS = 50_000, 1_000_000
+SLICE = ["site_no", "slice"]
 
 
 def best_positions(sites: DataFrame, zones: DataFrame, clean_blocks: DataFrame) -> DataFrame:
     """For each site with spending in its ``zones``: its mean distance to that spending, and the best point's."""
-    sites = numbered(sites.select("scenario_id", *geo.position_as(SITE)), "site_no")
-    blocks = clean_blocks.where(F.col("spend") > 0).select("zone_id", "spend", *HERE, *geo.unit_vector())
-    pairs = fan_out_join(blocks, zones.join(sites, "scenario_id").select("zone_id", "site_no", *SITE), ["zone_id"])
-    demand = materialize(pairs.select("site_no", "spend", *AXES, geo.distance_m(HERE, SITE).alias("site_m")))
-    current = demand.groupBy("site_no").agg(
-        F.count("*").alias("block_count"),
-        (F.sum(F.col("spend") * F.col("site_m")) / F.sum("spend")).alias("current_cost_m"),
-    )
-    current, best = concurrently(sites.sparkSession, lambda: materialize(current), lambda: _descend(demand))
+    spark, spending = sites.sparkSession, clean_blocks.where(F.col("spend") > 0).select("zone_id", "spend", *HERE)
+    blocks, zones = concurrently(spark, lambda: numbered(spending, "block_no"), lambda: materialize(zones))
+    zone_sizes = as_lookup(blocks.groupBy("zone_id").count())
+    sizes = zones.join(zone_sizes, "zone_id").groupBy("scenario_id").agg(F.sum("count").alias("block_count"))
+    sites = numbered(sites.select("scenario_id", *geo.position_as(SITE)).join(sizes, "scenario_id"), "site_no")
+    slice_count = F.ceil(F.col("block_count") / SLICE_BLOCKS)
+    slices = sites.select("site_no", *SITE, F.explode(F.sequence(F.lit(0), slice_count - 1)).alias("slice"))
+
+    reached = zones.join(sites, "scenario_id").select("zone_id", "site_no", "block_count")
+    own_slice = F.pmod(F.xxhash64("block_no"), slice_count).alias("slice")
+    pairs = fan_out_join(blocks, reached, ["zone_id"]).select("site_no", own_slice, "spend", *HERE)
+    buckets = math.ceil(sites.agg(or_zero(F.sum("block_count"))).first()[0] / BUCKET_BLOCKS)
+    buckets = min(max(buckets, spark.sparkContext.defaultParallelism), MOST_BUCKETS)
+    stored = materialize_in_buckets(pairs, SLICE, buckets)
+    demand = stored.select(*SLICE, "spend", *geo.unit_vector())
+
+    mean_distance = (F.sum(F.col("spend") * geo.distance_m(HERE, SITE)) / F.sum("spend")).alias("current_cost_m")
+    costs = stored.join(slices.hint("merge"), SLICE).groupBy("site_no").agg(mean_distance)
+    current, best = concurrently(spark, lambda: materialize(costs), lambda: _descend(demand, slices.select(SLICE)))
     best_cost_m = F.col("cost") * EARTH_RADIUS_M
     improves = best_cost_m < F.col("current_cost_m")
     return (
@@ -59,14 +75,14 @@ def best_positions(sites: DataFrame, zones: DataFrame, clean_blocks: DataFrame)
     )
 
 
-def _descend(demand: DataFrame) -> DataFrame:
+def _descend(demand: DataFrame, slices: DataFrame) -> DataFrame:
     """The cheapest point found for each site: ``lon``, ``lat`` and its ``cost`` in radians."""
     sums, steps = _sums(), _steps()
     trials = _placed(_starts(demand))
     visited: list[DataFrame] = []
     while not visited or not trials.isEmpty():
-        cheapest = first_few(_measure(demand, trials, sums), ["site_no", "start"], ["cost", "trial"], 1, "place")
-        visited.append(materialize(cheapest))
+        tried = _measure(demand, slices, trials, sums)
+        visited.append(materialize(first_few(tried, ["site_no", "start"], ["cost", "trial"], 1, "place")))
         trials = _placed(_unfinished(visited[-1]).select("site_no", "start", F.col("cost").alias("to_beat"), steps))
     return first_few(reduce(DataFrame.unionByName, visited), ["site_no"], ["cost", *HERE], 1, "place")
 
@@ -103,12 +119,12 @@ def _placed(trials: DataFrame) -> DataFrame:
     return numbered(trials.withColumns(dict(zip(HERE, position))).drop("towards").withColumns(bearings), "trial_no")
 
 
-def _measure(demand: DataFrame, trials: DataFrame, sums: list[Column]) -> DataFrame:
+def _measure(demand: DataFrame, slices: DataFrame, trials: DataFrame, sums: list[Column]) -> DataFrame:
     """The trials with their sums over the scenario's blocks."""
     along = (f"x * {way}[0] + y * {way}[1] + z * {way}[2] AS {way}ward" for way in ("up", "east", "north"))
     is_apart = f"aside > 0 AND angle > coalesce(to_beat, 0) * {UNDERFOOT} + 1e-14"
     pairs = (
-        fan_out_join(demand, trials, ["site_no"])
+        demand.join(trials.join(slices, "site_no").hint("merge"), SLICE)
         .selectExpr("trial_no", "to_beat", "spend", *AXES, *along)
         .selectExpr("*", "sqrt(eastward * eastward + northward * northward) AS aside")
         .selectExpr("*", "atan2(aside, upward) AS angle")

@@ -9,6 +9,7 @@ import pytest
 from shopshed.jobs import JOBS
 from shopshed.operators import reports
 from shopshed.sources.scratch import materialize
+from tests import guarantees
 from tests.support import (
     defined,
     differences,
@@ -102,3 +103,17 @@ def test_report_rows_are_shuffled_once_by_store_and_once_by_zone(spark):
         report = reports.zone_report(capture, frame(spark, "sites", [("a", "7")]))
         assert shuffle_sizes(report).count(500) == 2
     assert report.where("is_candidate").select("store", "row_pos", "capture_share").collect() == [("7", 1, 0.01)]
+
+
+def test_the_descent_leaves_the_demand_where_it_lies(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr("shopshed.operators.joins.TILE_SIDE", 500)
+    data_dir = town(tmp_path)
+    best, stored = with_stored(lambda: JOBS["best_site_position"](spark, data_dir))
+    guarantees.best_site_position(best.toPandas(), data_dir)
+    assert max(shuffle_sizes(*stored)) < 2 * BLOCKS
+
+
+def test_demand_in_many_slices_counts_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shopshed.operators.placement.SLICE_BLOCKS", 30)
+    data_dir = town(tmp_path)
+    guarantees.best_site_position(JOBS["best_site_position"](spark, data_dir).toPandas(), data_dir)
