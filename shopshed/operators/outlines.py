@@ -7,6 +7,7 @@ of intervals. Every shape is grown by half a cell, which closes the slivers.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from shopshed.operators.maps import crossing_lon, ring_sides, usable_outlines
 from shopshed.operators.ordering import with_position
 from shopshed.operators.scenarios import SCENARIO_ZONE, assign_areas, in_zones, listed_blocks
 from shopshed.partitioning import as_lookup, keys_of
+from shopshed.sieve import sifted
 from shopshed.sources.schemas import column_types
 from shopshed.sources.scratch import materialize
 
@@ -71,15 +73,29 @@ def trace_rings(runs: DataFrame) -> DataFrame:
 
     def join_paths(group: pa.Table) -> pa.Table:
         paths = group.select(columns)
-        unused, joined = {path["first"]: path for path in paths.to_pylist()}, []
-        loose_ends = unused.keys() - paths["next"].to_pylist()
-        for first in [*loose_ends, *unused]:
-            if path := unused.pop(first, None):
-                while onward := unused.pop(path["next"], None):
-                    path["corners"] += onward["corners"]
-                    path.update(next=onward["next"], area_km2=path["area_km2"] + onward["area_km2"])
-                joined.append(path)
-        return pa.Table.from_pylist(joined, paths.schema)
+        firsts, nexts = paths["first"].to_numpy(), paths["next"].to_numpy()
+        by_first = np.argsort(firsts)
+        found = by_first[np.searchsorted(firsts, nexts, sorter=by_first) % len(firsts)]
+        is_continued = firsts[found] == nexts
+        onward = np.where(is_continued, found, np.arange(len(firsts))).tolist()
+        loose_ends = np.setdiff1d(by_first, found[is_continued]).tolist()
+        is_unused, order, limits = [True] * len(firsts), [], [0]
+        for path in [*loose_ends, *range(len(firsts))]:
+            if is_unused[path]:
+                while is_unused[path]:
+                    order.append(path)
+                    is_unused[path], path = False, onward[path]
+                limits.append(len(order))
+        paths, limits = paths.take(order), np.array(limits)
+        corners, starts = paths["corners"].combine_chunks(), limits[:-1]
+        joined = {
+            "scenario_id": paths["scenario_id"].take(starts),
+            "first": paths["first"].take(starts),
+            "next": paths["next"].take(limits[1:] - 1),
+            "corners": pa.ListArray.from_arrays(corners.offsets.take(limits), corners.values, corners.type),
+            "area_km2": np.add.reduceat(paths["area_km2"].to_numpy(), starts),
+        }
+        return pa.table(joined, paths.schema)
 
     tile = [F.floor(axis / TILE_CELLS).alias(f"tile_{name}") for name, axis in zip("xy", _axes(F.col("first")))]
     by_tile = _boundary_steps(runs).select("*", *tile).groupBy("scenario_id", "tile_x", "tile_y")
@@ -143,7 +159,8 @@ def _polygon_text(corners: str) -> Column:
 
 
 def _scenario_runs(zones: DataFrame, rings: DataFrame, blocks: DataFrame, listed: DataFrame) -> DataFrame:
-    undrawn = in_zones(blocks, zones).join(rings, "zone_id", "left_anti")
+    without_outline = materialize(keys_of(zones, "zone_id").join(rings, "zone_id", "left_anti"))
+    undrawn = in_zones(sifted(blocks, without_outline, "zone_id"), without_outline)
     shapes = ring_runs(in_zones(rings, zones)).unionByName(block_runs(undrawn, ["zone_id"], FILLING_HALF_WIDTH_M))
     zone_runs = materialize(merge_runs(shapes, ["zone_id"]))
     whole = fan_out_join(zone_runs, zones.where("NOT is_partial").select(*SCENARIO_ZONE), ["zone_id"])

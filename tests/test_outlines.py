@@ -8,7 +8,8 @@ from pytest import approx
 from shopshed.operators import outlines
 from shopshed.operators.maps import locate_stores, parse_outlines
 from shopshed.sources.schemas import OUTLINE_SCHEMA
-from tests.support import frame, tuples
+from shopshed.sources.scratch import materialize
+from tests.support import frame, shuffle_sizes, tuples, with_stored
 
 
 def box(west, south, east, north):
@@ -101,3 +102,16 @@ def test_a_vast_outline_keeps_a_small_hole_and_a_trimmed_zone(spark):
     assert ladder.outline.count(",") == 12 and not ladder.is_hole
     assert hole.is_hole and hole.area_km2 == approx(0.195**2, rel=0.3)
     assert not trimmed.is_hole and trimmed.area_km2 == approx(0.147**2, rel=0.3)
+
+
+def test_only_the_blocks_of_zones_without_an_outline_are_shuffled(spark, as_if_large):
+    rows = [(f"b{n}", "drawn", "", n / 1e6, 0.005) for n in range(5_000)] + [("lone", "undrawn", "", 1.0, 0.0)]
+    inputs = (
+        frame(spark, "scenario_id string, zone_id string", [("a", "drawn"), ("a", "undrawn")]),
+        parse_outlines(frame(spark, OUTLINE_SCHEMA, [("drawn", box(0, 0, 0.01, 0.01))])),
+        materialize(frame(spark, "blocks", rows)),
+        frame(spark, "block_filter", [("other", "b1")]),
+    )
+    rings, stored = with_stored(lambda: outlines.trade_area_outlines(*inputs))
+    assert tuples(rings, "ring_no", "area_km2") == [(1, approx(1.14**2, rel=0.03)), (2, approx(0.197**2, rel=0.3))]
+    assert max(shuffle_sizes(*stored)) < 1_000
