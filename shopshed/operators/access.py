@@ -44,9 +44,11 @@ def nearest_stores(clean_blocks: DataFrame, stores: DataFrame, count: int = 3, r
     return reduce(DataFrame.unionByName, settled).select("block_id", "store_rank", "store", "distance_m")
 
 
-def unserved_blocks(clean_blocks: DataFrame, stores: DataFrame, reach_m: float = WALKING_M) -> DataFrame:
-    """The blocks with no store of any city or format strictly within reach."""
-    return out_of_reach(clean_blocks, stores.select(*position_as(STORE)), STORE, reach_m)
+def unserved_blocks(
+    clean_blocks: DataFrame, stores: DataFrame, reach_m: float = WALKING_M, extent: DataFrame | None = None
+) -> DataFrame:
+    """The blocks with no store of any city or format strictly within reach. ``extent`` may give them uncleaned."""
+    return out_of_reach(clean_blocks, stores.select(*position_as(STORE)), STORE, reach_m, extent)
 
 
 def underserved_zones(clean_blocks: DataFrame, stores: DataFrame, reach_m: float = WALKING_M) -> DataFrame:

@@ -1,20 +1,24 @@
 """Grouping neighbouring blocks, exactly, without comparing all the blocks of a dense spot.
 
 Space is cut into cubes whose diagonal is under one step. The blocks of a cube are then joined without being
-compared, and the graph has cubes for nodes, each with a bounded number of neighbours.
+compared, and the graph has cubes for nodes, each with a bounded number of neighbours. Tasks join them district by
+district, which leaves only the seams between those pieces to the search for components.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopshed.functions.geo import AXES, EARTH_RADIUS_M, HERE, distance_m, unit_vector
+from shopshed.functions.geo import AXES, EARTH_RADIUS_M, HERE, METRES_PER_DEGREE, distance_m, unit_vector
 from shopshed.functions.numbers import rounded_total
 from shopshed.operators.components import with_component
-from shopshed.operators.joins import fan_out_join, numbered
+from shopshed.operators.joins import fan_out_join
 from shopshed.operators.proximity import within_reach
 from shopshed.partitioning import as_lookup
 from shopshed.sources.scratch import materialize
@@ -23,6 +27,11 @@ PATCHES_PER_EDGE = 4
 # A cube's three indices are packed into one number, which holds for steps down to this.
 BITS_PER_AXIS = 21
 SHORTEST_STEP_M = 11.0
+PATCH, OTHER_PATCH = ["cube", "patch"], ["other_cube", "other_patch"]
+# On a grid this coarse, a patch is listed under about three cells instead of nine.
+REACHES_PER_CELL = 3
+# The cubes along the edge of a district. It must be a power of two.
+DISTRICT_CUBES = 64
 
 
 def block_clusters(clean_blocks: DataFrame, step_m: float = 150.0) -> DataFrame:
@@ -30,14 +39,17 @@ def block_clusters(clean_blocks: DataFrame, step_m: float = 150.0) -> DataFrame:
     if step_m < SHORTEST_STEP_M:
         raise ValueError(f"step_m must be at least {SHORTEST_STEP_M}")
     patches_per_radius = EARTH_RADIUS_M * math.sqrt(3) / (0.999 * step_m) * PATCHES_PER_EDGE
-    patch = F.struct(*(F.floor(F.col(axis) * patches_per_radius).alias(axis) for axis in AXES))
-    indices = (F.floor(F.col("patch")[axis] / PATCHES_PER_EDGE) for axis in AXES)
-    cube = sum(F.shiftleft(index, BITS_PER_AXIS * place) for place, index in enumerate(indices))
+    steps = [F.floor(F.col(axis) * patches_per_radius) for axis in AXES]
+    cube = sum(F.shiftleft(F.floor(step / PATCHES_PER_EDGE), BITS_PER_AXIS * place) for place, step in enumerate(steps))
+    patch = sum(F.pmod(step, F.lit(PATCHES_PER_EDGE)) * PATCHES_PER_EDGE**place for place, step in enumerate(steps))
     blocks = clean_blocks.select("block_id", "lon", "lat", "spend", *unit_vector())
-    blocks = materialize(blocks.withColumn("patch", patch).withColumn("cube", cube))
+    blocks = materialize(blocks.withColumns({"cube": cube, "patch": patch}).drop(*AXES))
 
-    edges = _cube_edges(blocks, step_m)
-    members = materialize(with_component(blocks.select("block_id", "spend", "cube"), "cube", edges))
+    pieces = materialize(_pieces(_cube_edges(blocks, step_m)))
+    own = pieces.select("cube", F.array_min("pieces").alias("piece"))
+    seams = pieces.select(F.array_min("pieces").alias("a"), F.explode("pieces").alias("b"))
+    placed = blocks.join(own, "cube", "left").select("block_id", "spend", F.coalesce("piece", "cube").alias("piece"))
+    members = materialize(with_component(placed, "piece", seams).drop("piece"))
     clusters = members.groupBy("component").agg(
         F.min("block_id").alias("cluster_id"),
         F.count("*").alias("cluster_blocks"),
@@ -53,26 +65,53 @@ def _cube_edges(blocks: DataFrame, step_m: float) -> DataFrame:
     A cube is cut into patches, and one block stands for each. Blocks themselves are compared only between two
     patches that miss a step by less than their own spread, and only if no other patches join the two cubes.
     """
-    diagonal = F.sqrt(sum(F.pow(F.max(axis) - F.min(axis), 2.0) for axis in AXES))
-    patches = numbered(
-        blocks.groupBy("patch", "cube")
-        .agg(F.min(F.struct("lon", "lat")).alias("anchor"), (diagonal * 1.001 * EARTH_RADIUS_M).alias("spread_m"))
-        .select("patch", "cube", "anchor.*", "spread_m"),
-        "patch_no",
+    height, width = (F.max(axis) - F.min(axis) for axis in ("lat", "lon"))
+    widest = F.cos(F.radians(F.greatest(F.min("lat"), -F.max("lat"), F.lit(0.0))))
+    # Across the 180th meridian the box around a patch's blocks is vast, but the patch itself is not.
+    spread = F.least(F.hypot(height, width * widest) * 1.001 * METRES_PER_DEGREE, F.lit(step_m / PATCHES_PER_EDGE))
+    patches = materialize(
+        blocks.groupBy(PATCH)
+        .agg(F.min(F.struct("lon", "lat")).alias("anchor"), spread.alias("spread_m"))
+        .select(*PATCH, "anchor.*", "spread_m")
     )
-    anchors = patches.drop("patch")
-    other, others = ("other_lon", "other_lat"), anchors.toDF(*(f"other_{name}" for name in anchors.columns))
+    other, others = ("other_lon", "other_lat"), patches.toDF(*(f"other_{name}" for name in patches.columns))
+    reach_m, ends = step_m * (1 + 2 / PATCHES_PER_EDGE), ["cube", "other_cube"]
     close = materialize(
-        within_reach(anchors, others, other, step_m * (1 + 2 / PATCHES_PER_EDGE))
+        within_reach(patches, others, other, reach_m, cell_m=REACHES_PER_CELL * reach_m)
         .where(F.col("cube") < F.col("other_cube"))
         .where(F.col("distance_m") - F.col("spread_m") - F.col("other_spread_m") < step_m)
-        .select(F.col("cube").alias("a"), F.col("other_cube").alias("b"), "patch_no", "other_patch_no", "distance_m")
+        .select(*PATCH, *OTHER_PATCH, (F.col("distance_m") < step_m).alias("is_certain"))
     )
-    certain = close.where(F.col("distance_m") < step_m).select("a", "b").distinct()
-    doubtful = materialize(close.where(F.col("distance_m") >= step_m).join(certain, ["a", "b"], "left_anti"))
+    certain = close.where("is_certain").select(ends)
+    doubtful = materialize(close.where("NOT is_certain").join(certain.distinct(), ends, "left_anti"))
     if doubtful.isEmpty():
         return certain
-    spots = blocks.join(patches.select("patch", "patch_no"), "patch").select("patch_no", "lon", "lat").distinct()
-    one_side = fan_out_join(spots, doubtful, ["patch_no"])
-    pairs = fan_out_join(one_side, spots.toDF("other_patch_no", *other), ["other_patch_no"])
-    return certain.unionByName(pairs.where(distance_m(HERE, other) < step_m).select("a", "b"))
+    spots = blocks.select(*PATCH, "lon", "lat").distinct()
+    one_side = fan_out_join(spots, doubtful, PATCH)
+    pairs = fan_out_join(one_side, spots.toDF(*OTHER_PATCH, *other), OTHER_PATCH)
+    return certain.unionByName(pairs.where(distance_m(HERE, other) < step_m).select(ends).distinct())
+
+
+def _pieces(edges: DataFrame) -> DataFrame:
+    """Each ``cube`` with the ``pieces`` that it is in: the connected parts of a batch of edges, by their least cube.
+
+    The edges of a district go together, so only the few cubes on its border or at a batch's end are in several.
+    """
+
+    def join_cubes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cubes, ends = np.unique(np.concatenate([end.to_numpy() for end in batch.columns]), return_inverse=True)
+            leader, ends = np.arange(len(cubes)), ends.reshape(2, -1)
+            while ends.size:
+                np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
+                while (leader != leader[leader]).any():
+                    leader = leader[leader]
+                ends = leader[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            yield pa.record_batch([cubes, cubes[leader]], ["cube", "piece"])
+
+    inside_district = sum((DISTRICT_CUBES - 1) << BITS_PER_AXIS * place for place in range(len(AXES)))
+    dealt = edges.withColumn("district", F.col("cube").bitwiseAND(~inside_district)).hint("rebalance", "district")
+    together = dealt.sortWithinPartitions("district", "cube").drop("district")
+    joined = together.mapInArrow(join_cubes, "cube long, piece long")
+    return joined.groupBy("cube").agg(F.collect_set("piece").alias("pieces"))

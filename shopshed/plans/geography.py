@@ -25,7 +25,7 @@ def underserved_zones(spark: SparkSession, data_dir: str, out_dir: str | None =
 def underserved_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join neighbouring blocks without a store in walking distance into pockets of unserved demand."""
     data = Data(spark, data_dir, out_dir)
-    return clusters.block_clusters(access.unserved_blocks(data.clean_blocks, data.stores))
+    return clusters.block_clusters(access.unserved_blocks(data.clean_blocks, data.stores, extent=data.blocks))
 
 
 def reconcile_store_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

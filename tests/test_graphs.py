@@ -10,7 +10,7 @@ from shopshed.operators import siting
 from shopshed.operators.clusters import block_clusters
 from shopshed.operators.components import with_component
 from shopshed.operators.siting import greedy_disjoint
-from tests.support import frame, in_order, metres, tuples
+from tests.support import frame, in_order, metres, session_settings, shuffle_sizes, tuples, with_stored
 
 
 def groups_of(nodes, edges):
@@ -72,3 +72,14 @@ def test_disjoint_selection_equals_a_best_first_pass(spark, monkeypatch):
             taken |= dict.fromkeys(zones, rank)
     rows = frame(spark, "site_rank bigint, zone_id string", ((rank, zone) for rank in claims for zone in claims[rank]))
     assert tuples(greedy_disjoint(rows), "zone_id", "site_rank") == in_order(taken.items())
+
+
+def test_scattered_blocks_are_clustered_with_few_copies_however_batches_cut_them(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("shopshed.operators.joins.TILE_SIDE", 500)
+    lon, lat = np.random.default_rng(3).uniform(-0.02, 0.02, (2, 1_000))
+    blocks = frame(spark, "blocks", [(str(n), "zone", "city", *point) for n, point in enumerate(zip(lon, lat))])
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
+        clusters, stored = with_stored(lambda: block_clusters(blocks))
+    expected = groups_of(range(1_000), np.argwhere(metres(lon[:, None], lat[:, None], lon, lat) < 150).tolist())
+    assert groups_in(tuples(clusters.selectExpr("int(block_id)", "cluster_id"))) == expected
+    assert max(shuffle_sizes(*stored)) < 4_000
