@@ -46,14 +46,25 @@ def _surroundings(data: Data, sites: DataFrame, single_site: bool) -> DataFrame
     return None
 
 
+def walkable_for_all(data: Data) -> DataFrame | None:
+    """The walkable stores of all zones, which depend on no scenario; None if the atlas has them."""
+    return None if Atlas(data).is_searchable() else materialize(discovery.walkable_stores(data.blocks, data.stores))
+
+
 class Discovery:
     """The zones and competitors of some sites, and the steps that save and export them.
 
-    Given ``former_formats``, ``changes`` says what difference the saved ones make.
+    Given ``former_formats``, ``changes`` says what difference the saved ones make. Several discoveries
+    may be given the same ``shared_walkable``, from ``walkable_for_all``.
     """
 
     def __init__(
-        self, data: Data, sites: DataFrame, single_site: bool = False, former_formats: DataFrame | None = None
+        self,
+        data: Data,
+        sites: DataFrame,
+        single_site: bool = False,
+        former_formats: DataFrame | None = None,
+        shared_walkable: DataFrame | None = None,
     ) -> None:
         self.workspace, atlas = data.workspace, Atlas(data.open("blocks", "stores", "store_zones", "formats"))
         if atlas.is_searchable():
@@ -70,7 +81,7 @@ class Discovery:
             self.zones, walkable = concurrently(
                 data.spark,
                 partial(find_zones, data, self.sites, around),
-                partial(discovery.walkable_in_advance, blocks, self.stores),
+                lambda: shared_walkable or discovery.walkable_in_advance(blocks, self.stores),
             )
         search = self.zones, blocks, self.stores, self.store_zones, self.sites, data.saved("formats")
         if former_formats is None:

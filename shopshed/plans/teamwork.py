@@ -15,7 +15,7 @@ from shopshed.functions.numbers import finite
 from shopshed.plans import editing
 from shopshed.plans.atlas import Atlas
 from shopshed.plans.data import SCENARIO_TABLES, Data
-from shopshed.plans.discovery import Discovery
+from shopshed.plans.discovery import Discovery, walkable_for_all
 from shopshed.session import concurrently
 from shopshed.sources.catalog import current_rows_sql
 from shopshed.sources.migrations import MULTI_SCENARIO_LAYOUT
@@ -66,8 +66,9 @@ def save_concurrent_edits(
         raise ValueError("it takes at least one analyst")
     data = Data(spark, data_dir, out_dir)
     lines, owner = editing.handed_in(data, sheets_dir, delimiter), F.pmod(F.xxhash64("scenario_id"), F.lit(analysts))
-    concurrently(spark, partial(_start_tables, data), Atlas(data).zone_index)
-    concurrently(spark, *(partial(_save_and_discover, data.afresh(), lines, owner == n) for n in range(analysts)))
+    shared = partial(walkable_for_all, data), partial(_start_tables, data), Atlas(data).zone_index
+    work = partial(_save_and_discover, walkable=concurrently(spark, *shared)[0])
+    concurrently(spark, *(partial(work, data.afresh(), lines, owner == n) for n in range(analysts)))
     return _overview(data)
 
 
@@ -76,9 +77,9 @@ def _start_tables(data: Data) -> None:
     concurrently(data.spark, *(partial(data.scenario_table, name) for name in SCENARIO_TABLES), *lists)
 
 
-def _save_and_discover(data: Data, lines: DataFrame, is_own: Column) -> None:
+def _save_and_discover(data: Data, lines: DataFrame, is_own: Column, walkable: DataFrame | None = None) -> None:
     editing.save_sheets(data, lines.where(is_own))
-    Discovery(data, data.saved("sites").where(is_own)).save_lists()
+    Discovery(data, data.saved("sites").where(is_own), shared_walkable=walkable).save_lists()
 
 
 def _overview(data: Data) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from shopshed.jobs import JOBS
-from shopshed.operators import reports
+from shopshed.operators import discovery, reports
 from shopshed.sources.scratch import materialize
 from tests import guarantees
 from tests.support import (
@@ -117,3 +118,11 @@ def test_demand_in_many_slices_counts_whole(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("shopshed.operators.placement.SLICE_BLOCKS", 30)
     data_dir = town(tmp_path)
     guarantees.best_site_position(JOBS["best_site_position"](spark, data_dir).toPandas(), data_dir)
+
+
+def test_analysts_share_one_search_for_walkable_stores(spark, tmp_path):
+    data_dir = town(tmp_path)
+    with patch.object(discovery, "walkable_stores", side_effect=discovery.walkable_stores) as search:
+        tables = JOBS["save_concurrent_edits"](spark, data_dir)
+    assert differences(tables.toArrow(), defined(data_dir, "save_concurrent_edits")) is None
+    assert search.call_count == 1
